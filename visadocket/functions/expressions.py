@@ -1,0 +1,27 @@
+"""Glue between expression text and the DataFrame API."""
+
+from collections.abc import Iterable
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def named(**expressions: str) -> list[Column]:
+    """One column per keyword, for ``select``, ``groupBy`` and ``agg``."""
+    return [F.expr(f"{expression} AS {name}") for name, expression in expressions.items()]
+
+
+def derive(rows: DataFrame, /, **expressions: str) -> DataFrame:
+    """Add one column per keyword, or replace the column of that name."""
+    return rows.withColumns({name: F.expr(text) for name, text in expressions.items()})
+
+
+def select_present(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Keep those of ``columns`` that exist, in the order given."""
+    present = set(rows.columns)
+    return rows.selectExpr(*(name for name in columns if name in present))
+
+
+def quoted(name: str) -> str:
+    """An identifier for a column whose name comes from a file and may hold any character."""
+    return "`" + name.replace("`", "``") + "`"
