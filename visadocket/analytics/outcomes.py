@@ -101,11 +101,12 @@ def refilings(filings: DataFrame, within_days: int = REFILING_DAYS) -> DataFrame
         f"{gap} BETWEEN 1 AND {within_days:d}",
         "closed.case_number != later.case_number",
     ]
+    nearest = f"min(struct({gap} AS gap_days, later.case_number, later.status))"
     return (
         closed.alias("closed")
         .join(candidates.alias("later"), F.expr(" AND ".join(follows)), "left")
         .groupBy("closed.case_number")
-        .agg(*named(best=f"min(struct({gap} AS gap_days, later.case_number, later.status))"))
+        .agg(*named(best=f"{nearest} FILTER (WHERE later.case_number IS NOT NULL)"))
         .selectExpr(
             "case_number",
             "best.case_number AS refiled_case_number",

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from visadocket.functions.expressions import named, select_present
+from visadocket.functions.expressions import derive, named, select_present
 from visadocket.operators.saved_selections import match_selections, resolve_years
 from visadocket.schema import CALENDAR, FISCAL, ID, TEXT, ddl
 from visadocket.sources.archive import unpack_files
@@ -37,7 +37,7 @@ def export_rows(selected: DataFrame) -> DataFrame:
 def export_filings(selected: DataFrame, year_type: str, year: int, output_dir: str) -> str:
     """Write one selection as a folder of CSV parts named after its year; return the path."""
     path = f"{output_dir}/{_NAME_PREFIX}{_NAME_SUFFIX % (year, _YEAR_TAGS[year_type])}"
-    write_csv(export_rows(selected), path)
+    _write(export_rows(selected), path)
     return path
 
 
@@ -61,7 +61,7 @@ def export_saved_selections(
     matches = match_selections(filings, selections).join(names, "selection_id")
     rows = select_present(matches, ["selection_id", "export", *EXPORT_COLUMNS])
     # Rebalancing merges small selections into one file each and splits large ones over tasks.
-    write_csv(rows.hint("rebalance", "selection_id"), output_dir, ["selection_id", "export"])
+    _write(rows.hint("rebalance", "selection_id"), output_dir, "selection_id", "export")
 
     header = export_rows(filings).columns
     schema = ddl({**dict.fromkeys(header, TEXT), "selection_id": ID, "export": TEXT})
@@ -81,3 +81,8 @@ def export_saved_selections(
         content=f"concat('{','.join(header)}', chr(10))",
     )
     return manifest.drop("export")
+
+
+def _write(rows: DataFrame, path: str, *partition_by: str) -> None:
+    """As text, the filing date keeps a fraction of a second if it has one."""
+    write_csv(derive(rows, primary_date="string(primary_date)"), path, partition_by)

@@ -1,7 +1,8 @@
 """The named queries stated a second time, as plain DuckDB SQL, to check results independently.
 
-``sql/<query>.sql`` reads the data folder's tables by name, and may build on the shared
-definitions in ``sql/shared/``.
+``sql/<query>.sql`` reads the data folder's tables by name. It may also read the views defined in
+``sql/shared/`` and call the one-argument macros in ``sql/macros/``; both are written out here, so
+that every query is a single statement.
 """
 
 import re
@@ -9,38 +10,31 @@ from pathlib import Path
 
 _FOLDER = Path(__file__).with_name("sql")
 
-# Each may use those before it.
-_SHARED = (
-    "typed_rows",
-    "conformed_rows",
-    "latest_rows",
-    "enriched",
-    "criteria",
-    "dated_criteria",
-    "matches",
-)
-
 
 def query_names() -> list[str]:
     """The queries that have SQL."""
-    return sorted(path.stem for path in _FOLDER.glob("*.sql"))
+    return sorted(_definitions("."))
 
 
 def query_sql(name: str) -> str:
-    """One self-contained statement: the query, preceded by the shared definitions that it uses."""
-    statement = f"SELECT * FROM (\n{_read(name)})"
-    definitions: list[str] = []
-    for shared in reversed(_SHARED):
-        if re.search(rf"\b(FROM|JOIN) {shared}\b", "".join([statement, *definitions])):
-            definitions.insert(0, f"{shared} AS (\n{_read(f'shared/{shared}')})")
-    return _expand(f"WITH {', '.join(definitions)}\n{statement}" if definitions else statement)
-
-
-def _read(name: str) -> str:
-    return (_FOLDER / f"{name}.sql").read_text(encoding="utf-8")
-
-
-def _expand(statement: str) -> str:
-    """Write out ``normalized(column)``, as a statement cannot define a macro of its own."""
-    body = _read("shared/normalized").strip()
-    return re.sub(r"normalized\(([\w.]+)\)", lambda call: body.replace("?", call[1]), statement)
+    """The self-contained statement for one query."""
+    statement = _definitions(".")[name]
+    if views := _views_used(statement, _definitions("shared")):
+        preamble = ", ".join(f"{view} AS (\n{body})" for view, body in views.items())
+        statement = f"WITH {preamble}\nSELECT * FROM (\n{statement})"
+    macros = _definitions("macros")
+    calls = re.compile(rf"\b({'|'.join(macros)})\((\w+)\)")
+    return calls.sub(lambda call: macros[call[1]].strip().replace("$1", call[2]), statement)
+
+
+def _definitions(folder: str) -> dict[str, str]:
+    return {path.stem: path.read_text("utf-8") for path in (_FOLDER / folder).glob("*.sql")}
+
+
+def _views_used(statement: str, shared: dict[str, str]) -> dict[str, str]:
+    """The shared views that a statement needs, each after those that it needs itself."""
+    used: dict[str, str] = {}
+    for view in re.findall(r"\b(?:FROM|JOIN) (\w+)", statement):
+        if view in shared:
+            used |= {**_views_used(shared[view], shared), view: shared[view]}
+    return used
