@@ -25,10 +25,10 @@ MISSING_MARKERS = (
     "-1.#QNAN",
 )
 
-# Spark's casts also accept texts such as '2023', '12d' and 'NaN', so a pattern guards each one.
-_ISO_DATE = r"\A *(?!0000)\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d)? *\z"
-_US_DATE = r"\A *(\d\d?)/(\d\d?)/(?!0000)(\d{4}) *\z"
-_DECIMAL = r"\A *[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *\z"
+# Spark's casts also accept texts such as '2023', '12d' and 'NaN', so each one has a guard.
+_ISO_DATE = r"\A *+(?!0000)\d\d\d\d-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d)?+ *+\z"
+_US_DATE = r"\A *+\d\d?+/\d\d?+/(?!0000)\d\d\d\d *+\z"
+_NUMBER_CHARACTERS = ".0123456789 +-eE"
 
 
 def is_missing(cell: str) -> str:
@@ -38,8 +38,12 @@ def is_missing(cell: str) -> str:
 
 
 def finite(number: str) -> str:
-    """The number, or null if it is NaN or infinite: multiplying those by zero gives NaN."""
-    return f"nanvl(({number}) + ({number}) * 0, NULL)"
+    """The number, or null if it is NaN or infinite.
+
+    The remainder by infinity leaves a finite number as it is and makes any other NaN, so the
+    number has to be evaluated only once.
+    """
+    return f"nanvl(({number}) % double('inf'), NULL)"
 
 
 def text_cell(cell: str) -> str:
@@ -49,15 +53,17 @@ def text_cell(cell: str) -> str:
 
 def date_cell(cell: str) -> str:
     """A zoneless timestamp from ``yyyy-MM-dd`` with an optional time, or from ``M/d/yyyy``."""
+    month_and_day = f"replace(ltrim(substring_index({cell}, '/', 2)), '/', '-')"
     return f"""try_cast(CASE
-        WHEN {cell} RLIKE r'{_ISO_DATE}' THEN {cell}
-        WHEN {cell} RLIKE r'{_US_DATE}' THEN regexp_replace({cell}, r'{_US_DATE}', '$3-$1-$2')
+        WHEN NOT contains({cell}, '/') THEN IF({cell} RLIKE r'{_ISO_DATE}', {cell}, NULL)
+        WHEN {cell} RLIKE r'{_US_DATE}' THEN concat(substr(rtrim({cell}), -4), '-', {month_and_day})
     END AS TIMESTAMP_NTZ)"""
 
 
 def number_cell(cell: str) -> str:
     """A finite double from decimal or exponent notation; '$1,000' is unreadable."""
-    return finite(f"IF({cell} RLIKE r'{_DECIMAL}', CAST({cell} AS DOUBLE), NULL)")
+    is_plain = f"trim(LEADING '{_NUMBER_CHARACTERS}' FROM {cell}) = ''"
+    return finite(f"try_cast(IF({is_plain}, {cell}, NULL) AS DOUBLE)")
 
 
 def whole_number(number: str) -> str:

@@ -9,8 +9,8 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
-from visadocket.operators.conform import add_helper_columns, tag_sources, type_cells
-from visadocket.operators.versions import latest_per_case
+from visadocket.operators.conform import add_helper_columns, tag_sources
+from visadocket.operators.versions import latest_from_cells
 from visadocket.schema import STORED_TYPES
 from visadocket.sources import workbooks
 from visadocket.sources.csv_table import write_csv
@@ -36,7 +36,7 @@ def clean_release_rows(
     release_rows: DataFrame, releases: DataFrame, output_dir: str, csv_copy: bool = True
 ) -> CleanTable:
     """Type the extracted sheet rows of all releases, keep each case's latest version and save."""
-    latest = latest_per_case(type_cells(release_rows))
+    latest = latest_from_cells(release_rows)
     return save_clean_table(tag_sources(latest, releases), output_dir, csv_copy)
 
 
@@ -47,7 +47,7 @@ def clean_workbook_files(files: DataFrame, output_dir: str) -> CleanTable:
     """
     decoded = workbooks.decode_workbooks(files).persist(StorageLevel.DISK_ONLY)
     try:
-        latest = latest_per_case(type_cells(workbooks.sheet_rows(decoded)), WORKBOOK_ORDER)
+        latest = latest_from_cells(workbooks.sheet_rows(decoded), WORKBOOK_ORDER)
         clean, _ = run_together(
             files.sparkSession,
             lambda: save_clean_table(latest, output_dir),

@@ -5,8 +5,8 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from visadocket.functions.expressions import named
-from visadocket.operators.conform import tag_sources, type_cells
-from visadocket.operators.versions import compare_with_stored, latest_per_case
+from visadocket.operators.conform import tag_sources
+from visadocket.operators.versions import compare_with_stored, latest_from_cells
 from visadocket.schema import FILING_TYPES, ID, ORIGIN_TYPES, STORED_TYPES
 from visadocket.sources.keyed_table import KeyedTable
 from visadocket.workspace import scratch_folder
@@ -31,7 +31,7 @@ class FilingStore:
         Only changed rows are written. Returns the whole table afterwards, with each row's
         ``merge_action``: 'inserted', 'updated' or 'kept'.
         """
-        incoming = tag_sources(latest_per_case(type_cells(release_rows)), releases)
+        incoming = tag_sources(latest_from_cells(release_rows), releases)
         compared = compare_with_stored(incoming, self.table.read(), tie_breakers=())
         number = max(self.table.commits(), default=-1) + 1
         self.table.commit(number, compared.where("merge_action != 'ignored'"), "merge_action")
@@ -75,7 +75,7 @@ class ReleaseLoader:
 
     def _stage(self, release_rows: DataFrame) -> DataFrame:
         """Each release's latest versions in a folder of its own, from one pass over the source."""
-        latest = latest_per_case(type_cells(release_rows), within=["release_id"])
+        latest = latest_from_cells(release_rows, within=["release_id"])
         folder = scratch_folder(self._spark, "staged-releases")
         latest.write.parquet(folder, partitionBy="release_id")
         return self._spark.read.schema(latest.schema).parquet(folder)

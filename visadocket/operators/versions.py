@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visadocket.functions.periods import VERSION_DATE
+from visadocket.operators.conform import type_cells
 from visadocket.operators.ranking import first_per_group
+from visadocket.schema import FILING_TYPES
 
 # Among versions of one date, the later release wins, then the later row.
 RELEASE_ORDER = ("release_id", "row_id")
@@ -41,6 +43,16 @@ def latest_per_case(
     return first_per_group(versions, ["case_number", *within], order)
 
 
+def latest_from_cells(
+    cells: DataFrame, tie_breakers: Sequence[str] = RELEASE_ORDER, within: Sequence[str] = ()
+) -> DataFrame:
+    """The typed latest versions of raw rows. Only the dates of superseded rows are ever parsed."""
+    dates = {name: FILING_TYPES[name] for name in ("decision_date", "received_date")}
+    others = {name: kind for name, kind in FILING_TYPES.items() if name not in dates}
+    keyed = type_cells(cells, {"case_number": others.pop("case_number"), **dates})
+    return type_cells(latest_per_case(keyed, tie_breakers, within=within), others)
+
+
 def compare_with_stored(
     incoming: DataFrame,
     stored: DataFrame,

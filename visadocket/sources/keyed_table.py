@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from visadocket.operators.ranking import first_per_group
 from visadocket.schema import ddl
+from visadocket.session import WIDE_ROW_SETTINGS, session_defaults
 from visadocket.sources.filesystem import FileSystem
 
 MAX_CHANGE_FOLDERS = 16
@@ -129,7 +130,8 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame) -> str:
         name = uuid.uuid4().hex
-        rows.write.parquet(f"{self._path}/data/{name}", compression="snappy")
+        with session_defaults(rows.sparkSession, WIDE_ROW_SETTINGS):
+            rows.write.parquet(f"{self._path}/data/{name}", compression="snappy")
         return name
 
     def _no_rows(self, types: Mapping[str, str]) -> DataFrame:

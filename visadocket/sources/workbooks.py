@@ -5,7 +5,7 @@ but the format limits a sheet to about a million rows, which bounds the work of
 """
 
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from itertools import chain, islice
 from typing import Any
@@ -55,8 +55,8 @@ def downloaded_files(reader: DataFrameReader | DataStreamReader, folder: str) ->
     )
 
 
-def tagged_files(spark: SparkSession, sources: Mapping[str, str]) -> DataFrame:
-    """Files of any name, from a file, folder or glob per source tag, oldest source first.
+def tagged_files(spark: SparkSession, sources: Sequence[tuple[str, str]]) -> DataFrame:
+    """Files of any name, from pairs of a source tag and a file, folder or glob, oldest first.
 
     A source's position is its ``release_id``; within it the path serves as ``workbook_id``.
     """
@@ -64,7 +64,7 @@ def tagged_files(spark: SparkSession, sources: Mapping[str, str]) -> DataFrame:
         workbook_files(spark.read, path).withColumns(
             {"release_id": F.lit(position), "workbook_id": F.col("path"), "source_tag": F.lit(tag)}
         )
-        for position, (tag, path) in enumerate(sources.items())
+        for position, (tag, path) in enumerate(sources)
     ]
     return reduce(DataFrame.unionByName, frames)
 

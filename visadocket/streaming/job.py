@@ -1,13 +1,13 @@
 """What all streaming jobs share: a checkpoint, a stored result, and exactly-once writes."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Mapping, Sequence
 from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from visadocket.session import WIDE_ROW_SETTINGS, session_defaults
 from visadocket.sources.keyed_table import KeyedTable
 
 # State that never expires must not live on the executors' heap.
@@ -29,7 +29,8 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
         """Start processing. By default the query stops once it has caught up with its source."""
         writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
-        with _defaults(self.spark, _STATE_SETTINGS):
+        # A query keeps its own copy of the settings that it starts with.
+        with session_defaults(self.spark, _STATE_SETTINGS | WIDE_ROW_SETTINGS):
             return writer.trigger(**(trigger or {"availableNow": True})).start()
 
     def catch_up(self, stream: DataFrame) -> None:
@@ -76,16 +77,3 @@ class UpsertJob(StreamJob):
 
     def result(self) -> DataFrame:
         return self.table.read()
-
-
-@contextmanager
-def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply the settings that the session leaves open. A query copies them when it starts."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in unset:
-            spark.conf.unset(key)
