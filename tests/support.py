@@ -5,16 +5,21 @@ from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
 from typing import Any
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from tests.awkward_tables import ARROW_TYPES
 from visadocket.operators.enrich import enrich
 from visadocket.schema import STORED_TYPES, ddl
+from visadocket.sources.filesystem import FileSystem
 from visadocket.sources.tables import TABLE_TYPES
 
+CRASH = "simulated crash"
+
 
 def frame(spark: SparkSession, types: Mapping[str, str], rows: Iterable[Mapping]) -> DataFrame:
     """A DataFrame of these columns; values that a row leaves out are null."""
@@ -98,3 +103,18 @@ def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]
         yield
     finally:
         spark.conf.set(key, earlier)
+
+
+@contextmanager
+def crash_before_publishing(manifest: str) -> Iterator[None]:
+    """Expect a job to die with a commit's rows written but its manifest not yet in place."""
+    publish = FileSystem.publish_text
+
+    def publish_or_crash(files: FileSystem, path: str, text: str) -> None:
+        if path.endswith(manifest):
+            raise RuntimeError(CRASH)
+        publish(files, path, text)
+
+    with patch.object(FileSystem, "publish_text", publish_or_crash):
+        with pytest.raises(Exception, match=CRASH):
+            yield

@@ -8,7 +8,6 @@ from visadocket.jobs.incremental import FilingStore, ReleaseLoader
 from visadocket.operators.conform import conform, tag_sources, type_cells
 from visadocket.schema import CELL_TYPES, CLEAN_TYPES, ORIGIN_TYPES
 from visadocket.sources import workbooks
-from visadocket.sources.archive import unpack_files
 from visadocket.sources.tables import read_table
 from visadocket.workspace import save_named, scratch_folder
 
@@ -94,6 +93,5 @@ def late_rows_by_release(spark: SparkSession, data_dir: str) -> DataFrame:
 def _unpack_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived downloads, unpacked into a shared folder and read from there."""
     folder = scratch_folder(spark, "downloads")
-    archive = read_table(spark, data_dir, "workbooks")
-    unpack_files(archive, folder, workbooks.DOWNLOAD_NAME, "file_bytes")
+    workbooks.unpack_downloads(read_table(spark, data_dir, "workbooks"), folder)
     return workbooks.downloaded_files(spark.read, folder)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from visadocket.operators.conform import type_cells
 from visadocket.schema import CLEAN_TYPES, NUMBER, TEXT, column_for_header, ddl
 
-_DIALECT = {"header": True, "escape": '"'}
+_DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
 _KNOWN_TYPES = {**CLEAN_TYPES, "wage_annual_from": NUMBER}
 
 
@@ -41,4 +41,6 @@ def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = N
     if types:
         return type_cells(read_csv_cells(spark, path, ddl(dict.fromkeys(types, TEXT))), types)
     cells = read_csv_cells(spark, path)
-    return type_cells(cells.toDF(*map(column_for_header, cells.columns)), _KNOWN_TYPES)
+    table = type_cells(cells.toDF(*map(column_for_header, cells.columns)), _KNOWN_TYPES)
+    # CSV cannot tell null from empty text, and a normalized name is never null.
+    return table.fillna("", [name for name in table.columns if name.endswith("_norm")])

@@ -9,6 +9,7 @@ from collections.abc import Iterator, Sequence
 from functools import reduce
 from itertools import chain, islice
 from typing import Any
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -17,10 +18,10 @@ from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
 
 from visadocket.schema import FILING_TYPES
+from visadocket.sources.archive import unpack_files
 from visadocket.sources.xlsx import DECODING_ERRORS, FirstSheet
 
-# How a download is named, so that its release and its order can be told from the file alone.
-DOWNLOAD_NAME = "concat(release_id, '_', workbook_id, '.xlsx')"
+# A download is named <release_id>_<workbook_id>.xlsx, so the file alone tells its place in order.
 _DOWNLOAD_PATTERN = r"/(-?\d+)_(-?\d+)\.xlsx\z"
 
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -36,8 +37,21 @@ _SUMMARY_FIELDS = {
 _ROW_FIELDS = {"sheet_row": pa.int32(), **dict.fromkeys(FILING_TYPES, pa.string())}
 
 
+def unpack_downloads(archive: DataFrame, folder: str, subfolder: str = "NULL") -> None:
+    """Write the files of a workbook archive under their download names.
+
+    ``subfolder`` is an expression that divides them further. An empty download is saved as a
+    single blank, so that it is rejected with a reason rather than passed over.
+    """
+    name = f"concat_ws('/', {subfolder}, concat(release_id, '_', workbook_id, '.xlsx'))"
+    unpack_files(archive, folder, name, "IF(length(file_bytes) > 0, file_bytes, binary(' '))")
+
+
 def workbook_files(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
-    """``path`` and ``content`` of every .xlsx file at or below a path, as a table or a stream."""
+    """``path`` and ``content`` of every .xlsx file at or below a path, as a table or a stream.
+
+    Spark's file sources pass over files of zero bytes.
+    """
     files = reader.load(
         path, "binaryFile", _FILE_SCHEMA, pathGlobFilter="*.xlsx", recursiveFileLookup=True
     )
@@ -59,14 +73,20 @@ def tagged_files(spark: SparkSession, sources: Sequence[tuple[str, str]]) -> Dat
     """Files of any name, from pairs of a source tag and a file, folder or glob, oldest first.
 
     A source's position is its ``release_id``; within it the path serves as ``workbook_id``.
+    Files of zero bytes are included, so that they are rejected with a reason.
     """
-    frames = [
-        workbook_files(spark.read, path).withColumns(
+
+    def tagged(position: int, tag: str, path: str) -> DataFrame:
+        files = workbook_files(spark.read, path)
+        if not (uris := files.inputFiles()):
+            raise FileNotFoundError(f"Source {tag} has no .xlsx file: {path}")
+        listed = pa.table({"path": [unquote(uri).replace(":///", ":/") for uri in uris]})
+        empty = spark.createDataFrame(listed).subtract(files.select("path"))
+        return files.union(empty.selectExpr("path", "binary('')")).withColumns(
             {"release_id": F.lit(position), "workbook_id": F.col("path"), "source_tag": F.lit(tag)}
         )
-        for position, (tag, path) in enumerate(sources)
-    ]
-    return reduce(DataFrame.unionByName, frames)
+
+    return reduce(DataFrame.union, (tagged(n, *source) for n, source in enumerate(sources)))
 
 
 def decode_workbooks(files: DataFrame) -> DataFrame:

@@ -9,10 +9,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from visadocket.schema import ddl
-from visadocket.sources.archive import unpack_files
 from visadocket.sources.filesystem import FileSystem
 from visadocket.sources.tables import TABLE_TYPES
-from visadocket.sources.workbooks import DOWNLOAD_NAME, downloaded_files
+from visadocket.sources.workbooks import downloaded_files, unpack_downloads
 from visadocket.streaming.job import StreamJob
 from visadocket.workspace import scratch_folder
 
@@ -46,8 +45,7 @@ def replay_release_rows(
 def replay_workbooks(archive: DataFrame, job: StreamJob, deliveries: int = DELIVERIES) -> DataFrame:
     """Run ``job`` over all files of a workbook archive and return its result."""
     folder = scratch_folder(job.spark, "replay")
-    name = f"concat({_next_delivery(deliveries)}, '/', {DOWNLOAD_NAME})"
-    unpack_files(archive, f"{folder}/pending", name, "file_bytes")
+    unpack_downloads(archive, f"{folder}/pending", subfolder=_next_delivery(deliveries))
     return _deliver(folder, job, workbook_stream)
 
 
