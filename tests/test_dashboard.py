@@ -11,6 +11,7 @@ from visadocket.analytics import dashboard
 from visadocket.jobs.dashboard import publish_dashboard
 from visadocket.jobs.export import EXPORT_COLUMNS, export_saved_selections
 from visadocket.operators.enrich import enrich
+from visadocket.operators.saved_selections import SavedSelections
 from visadocket.operators.selection import Selection, select_filings
 from visadocket.plans.dashboard import export_selection
 from visadocket.plans.saved_selections import saved_selection_kpis
@@ -105,8 +106,9 @@ def test_an_export_holds_exactly_the_returned_rows(spark, awkward_dir, tmp_path)
 def test_saved_exports_replace_earlier_ones_and_match_their_manifest(spark, awkward_dir, tmp_path):
     table = load_filings(spark, awkward_dir)
     selections = read_table(spark, awkward_dir, "selections")
-    export_saved_selections(table, selections.where("selection_id < 10"), str(tmp_path))
-    manifest = export_saved_selections(table, selections.where("selection_id >= 10"), str(tmp_path))
+    for saved in ("selection_id < 10", "selection_id >= 10"):
+        chosen = SavedSelections(selections.where(saved), years_from=table)
+        manifest = export_saved_selections(table, chosen, str(tmp_path))
     assert len(list(tmp_path.glob("selection_id=*"))) == 30
     for entry in manifest.collect():
         (folder,) = tmp_path.glob(f"selection_id={entry.selection_id}/*{entry.name_suffix}")
@@ -116,4 +118,4 @@ def test_saved_exports_replace_earlier_ones_and_match_their_manifest(spark, awkw
 
 def test_invalid_patterns_are_reported(spark, awkward_dir, caplog):
     assert saved_selection_kpis(spark, awkward_dir).count() == 40
-    assert "not a valid pattern" in caplog.text
+    assert "has an invalid pattern" in caplog.text

@@ -3,21 +3,16 @@
 from pyspark.sql import DataFrame
 
 from visadocket.analytics.dashboard import all_rankings, headline_figures
-from visadocket.operators.saved_selections import match_selections, resolve_years
+from visadocket.operators.saved_selections import SavedSelections
 
 
-def figures_per_selection(filings: DataFrame, selections: DataFrame) -> DataFrame:
+def figures_per_selection(filings: DataFrame, selections: SavedSelections) -> DataFrame:
     """The year and headline figures of each selection; one without matches has 0, 0 and null."""
-    selections = resolve_years(selections, filings)
-    figures = headline_figures(match_selections(filings, selections), ["selection_id"])
-    return (
-        selections.selectExpr("selection_id", "year_no")
-        .join(figures, "selection_id", "left")
-        .fillna({"filings": 0, "employers": 0})
-    )
+    figures = headline_figures(selections.match(filings), ["selection_id"])
+    years = selections.years().drop("year_type")
+    return years.join(figures, "selection_id", "left").fillna({"filings": 0, "employers": 0})
 
 
-def rankings_per_selection(filings: DataFrame, selections: DataFrame) -> DataFrame:
+def rankings_per_selection(filings: DataFrame, selections: SavedSelections) -> DataFrame:
     """The employer, job title and occupation rankings of each selection that has matches."""
-    matches = match_selections(filings, resolve_years(selections, filings))
-    return all_rankings(matches, ["selection_id"])
+    return all_rankings(selections.match(filings), ["selection_id"])

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from visadocket.operators.conform import add_helper_columns, tag_sources
 from visadocket.operators.versions import latest_from_cells
 from visadocket.schema import STORED_TYPES
+from visadocket.session import UNEVEN_FILE_SETTINGS, session_defaults
 from visadocket.sources import workbooks
 from visadocket.sources.csv_table import write_csv
 from visadocket.sources.parquet_table import write_by_year
@@ -65,7 +66,8 @@ def save_clean_table(filings: DataFrame, output_dir: str, csv_copy: bool = True)
     actions = [table.count]
     if csv_copy:
         actions.append(lambda: write_csv(table, f"{output_dir}/{STORED_FILINGS}.csv"))
-    row_count, *_ = run_together(filings.sparkSession, *actions)
+    with session_defaults(filings.sparkSession, UNEVEN_FILE_SETTINGS):
+        row_count, *_ = run_together(filings.sparkSession, *actions)
     log.info("Saved %d cases after deduplication to %s", row_count, output_dir)
     return CleanTable(table, row_count)
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from visadocket.functions.expressions import derive, named, select_present
-from visadocket.operators.saved_selections import match_selections, resolve_years
+from visadocket.operators.saved_selections import SavedSelections
 from visadocket.schema import CALENDAR, FISCAL, ID, TEXT, ddl
 from visadocket.sources.archive import unpack_files
 from visadocket.sources.csv_table import read_csv_cells, write_csv
@@ -42,23 +42,22 @@ def export_filings(selected: DataFrame, year_type: str, year: int, output_dir: s
 
 
 def export_saved_selections(
-    filings: DataFrame, selections: DataFrame, output_dir: str
+    filings: DataFrame, selections: SavedSelections, output_dir: str
 ) -> DataFrame:
     """Export every saved selection in one pass, replacing earlier exports; return a manifest.
 
     Each selection gets the folder ``selection_id=<id>/export=<name>``, with only a header if
     nothing matches. The manifest is counted from the written files, so it cannot disagree.
     """
-    selections = resolve_years(selections, filings)
     tag = f"IF(year_type = '{FISCAL}', '{_YEAR_TAGS[FISCAL]}', '{_YEAR_TAGS[CALENDAR]}')"
     suffix = f"IF(year_no IS NULL, NULL, format_string('{_NAME_SUFFIX}', year_no, {tag}))"
-    names = selections.selectExpr(
+    names = selections.years().selectExpr(
         "selection_id",
         f"{suffix} AS name_suffix",
         f"concat('{_NAME_PREFIX}', coalesce({suffix}, 'selection.csv')) AS export",
     )
 
-    matches = match_selections(filings, selections).join(names, "selection_id")
+    matches = selections.match(filings).join(names, "selection_id")
     rows = select_present(matches, ["selection_id", "export", *EXPORT_COLUMNS])
     # Rebalancing merges small selections into one file each and splits large ones over tasks.
     _write(rows.hint("rebalance", "selection_id"), output_dir, "selection_id", "export")

@@ -5,11 +5,10 @@ import logging
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from visadocket.functions.expressions import named
-from visadocket.operators.conform import tag_sources
-from visadocket.operators.versions import compare_with_stored, latest_from_cells
+from visadocket.operators.conform import tag_sources, type_cells
+from visadocket.operators.versions import KEY_TYPES, compare_with_stored, typed_changes
 from visadocket.schema import FILING_TYPES, ID, ORIGIN_TYPES, STORED_TYPES
 from visadocket.sources.keyed_table import KeyedTable
-from visadocket.workspace import scratch_folder
 
 log = logging.getLogger(__name__)
 
@@ -31,10 +30,9 @@ class FilingStore:
         Only changed rows are written. Returns the whole table afterwards, with each row's
         ``merge_action``: 'inserted', 'updated' or 'kept'.
         """
-        incoming = tag_sources(latest_from_cells(release_rows), releases)
-        compared = compare_with_stored(incoming, self.table.read(), tie_breakers=())
+        compared = compare_with_stored(type_cells(release_rows, KEY_TYPES), self.table.read())
         number = max(self.table.commits(), default=-1) + 1
-        self.table.commit(number, compared.where("merge_action != 'ignored'"), "merge_action")
+        self.table.commit(number, tag_sources(typed_changes(compared), releases), "merge_action")
         return self.table.read_with_actions(number)
 
 
@@ -49,22 +47,20 @@ class ReleaseLoader:
     _FIGURES = ("release_id", "rows_read", *(f"cases_{action}" for action in _ACTIONS))
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
         self.table = KeyedTable(spark, path, {**FILING_TYPES, **ORIGIN_TYPES}, ["case_number"])
 
     def load(self, release_rows: DataFrame, stop_after: int | None = None) -> list[int]:
         """Apply the unfinished releases, oldest first; return the ids of those applied.
 
-        ``stop_after`` ends the run after that many releases, to fit a maintenance window.
+        ``stop_after`` ends the run after that many releases, to fit a maintenance window. The
+        filter for each release reaches the scan, which skips the row groups of other releases.
         """
         # One row per quarterly release.
         sizes = dict(release_rows.groupBy("release_id").count().collect())
         pending = sorted(sizes.keys() - set(self.table.commits()))[:stop_after]
-        if pending:
-            in_run = f"release_id BETWEEN {pending[0]} AND {pending[-1]}"
-            staged = self._stage(release_rows.where(in_run))
-            for release_id in pending:
-                self._apply(release_id, sizes[release_id], staged)
+        versions = type_cells(release_rows, KEY_TYPES)
+        for release_id in pending:
+            self._apply(release_id, sizes[release_id], versions.where(f"release_id = {release_id}"))
         return pending
 
     def ledger(self) -> DataFrame:
@@ -73,21 +69,13 @@ class ReleaseLoader:
             "*", "sum(cases_inserted) OVER (ORDER BY release_id) AS table_rows"
         )
 
-    def _stage(self, release_rows: DataFrame) -> DataFrame:
-        """Each release's latest versions in a folder of its own, from one pass over the source."""
-        latest = latest_from_cells(release_rows, within=["release_id"])
-        folder = scratch_folder(self._spark, "staged-releases")
-        latest.write.parquet(folder, partitionBy="release_id")
-        return self._spark.read.schema(latest.schema).parquet(folder)
-
-    def _apply(self, release_id: int, rows_read: int, staged: DataFrame) -> None:
+    def _apply(self, release_id: int, rows_read: int, versions: DataFrame) -> None:
         tally = Observation()
         counts = {f"cases_{name}": f"count_if(merge_action = '{name}')" for name in self._ACTIONS}
-        incoming = staged.where(f"release_id = {release_id:d}")
-        compared = compare_with_stored(incoming, self.table.read()).observe(tally, *named(**counts))
+        compared = compare_with_stored(versions, self.table.read()).observe(tally, *named(**counts))
         self.table.commit(
             release_id,
-            compared.where("merge_action != 'ignored'"),
+            typed_changes(compared),
             "merge_action",
             notes=lambda: {"release_id": release_id, "rows_read": rows_read, **tally.get},
         )

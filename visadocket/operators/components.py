@@ -1,11 +1,9 @@
-"""Connected components by alternating small-star and large-star steps.
+"""Connected components by repeated small-star and large-star steps.
 
-The method is from Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). It never
-adds edges, and the number of steps grows with the logarithm of the longest chain.
+The steps are from Kiveris et al., "Connected Components in MapReduce and Beyond" (2014). They never
+add edges, and the number of passes grows with about the logarithm of the longest chain.
 """
 
-from itertools import cycle
-
 from pyspark.sql import DataFrame
 
 from visadocket.functions.expressions import named
@@ -35,13 +33,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Roots themselves have no row, so a left join and ``coalesce`` label every node.
     """
     links = edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
-    steps = cycle([_small_star, _large_star])
     while True:
         links = materialize(links.distinct(), "components")
         unsettled = Lookup(_unsettled_nodes(links))
         if unsettled.is_empty:
             return links
-        links = next(steps)(links, unsettled)
+        links = _large_star(_small_star(links, unsettled), unsettled)
 
 
 def _unsettled_nodes(links: DataFrame) -> DataFrame:

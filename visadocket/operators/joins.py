@@ -24,9 +24,14 @@ class Lookup:
         self._fits = size["total_bytes"] <= max_broadcast_bytes
 
     def join(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-        """Inner or left join: a broadcast that leaves ``rows`` in place if it fits, else salted."""
+        """Inner or left join: a broadcast that leaves ``rows`` in place if it fits, else salted.
+
+        A stream is not salted; the size of its batches limits what one key can hold.
+        """
         if self._fits:
             return rows.join(F.broadcast(self.table), list(keys), how)
+        if rows.isStreaming:
+            return rows.join(self.table, list(keys), how)
         return salted_join(rows, self.table, keys, how)
 
 
@@ -39,8 +44,10 @@ def salted_join(
 ) -> DataFrame:
     """Inner or left shuffle join in which each hot key of ``rows`` is cut into slices.
 
-    Only the lookup rows of hot keys are repeated, once per slice. There is at most one hot key
-    per ``rows_per_slice`` rows, and Spark broadcasts their list by its written size.
+    A row's slice follows from the partition it comes from. That is the same in a retried task, and
+    it spreads even identical rows. Only the lookup rows of hot keys are repeated, once per slice.
+    There is at most one hot key per ``rows_per_slice`` rows, and Spark broadcasts their list by
+    its written size.
     """
     keys = list(keys)
     hot_keys = materialize(
@@ -55,7 +62,7 @@ def salted_join(
         marked = side.alias("side").join(hot_keys.alias("hot"), is_hot, "left")
         return marked.selectExpr("side.*", f"{salt} AS _salt")
 
-    sliced = salted(rows, "pmod(hash(side.*), coalesce(_slices, 1))")
+    sliced = salted(rows, "pmod(spark_partition_id(), coalesce(_slices, 1))")
     repeated = salted(lookup, "explode(sequence(0, coalesce(_slices, 1) - 1))")
     return sliced.join(repeated, [*keys, "_salt"], how).drop("_salt")
 

@@ -2,28 +2,65 @@
 
 Each filing offers its year of both types, and both its own state and 'All', as join keys. It thus
 meets only the selections for its year and state, and the remaining filters run as the residual
-condition of that equi-join. Spark broadcasts the selections while their files are below the
-broadcast threshold; beyond it, adaptive execution splits the hot keys of the shuffle join.
+condition of that equi-join.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visadocket.functions.text import trimmed
+from visadocket.operators.joins import Lookup
 from visadocket.operators.selection import ALL_STATES, by_year_type
 from visadocket.schema import CALENDAR, FISCAL
 
-# Cheap tests come first; a null criterion is no filter.
+# A null criterion is no filter. Cheap tests come first, and a query without special characters
+# is searched as plain text, since a pattern that varies by row is compiled for every row.
 _OTHER_FILTERS = """
     (soc_prefix IS NULL OR startswith(soc_code, soc_prefix))
     AND (soc_titles IS NULL OR array_contains(soc_titles, soc_title_norm))
     AND (job_titles IS NULL OR array_contains(job_titles, job_title_norm))
-    AND (employer_query IS NULL OR employer_name_norm RLIKE employer_query)
-    AND (job_query IS NULL OR job_title_norm RLIKE job_query)"""
+    AND (employer_query IS NULL OR IF(employer_query_is_plain,
+        contains(employer_name_norm, employer_query), employer_name_norm RLIKE employer_query))
+    AND (job_query IS NULL OR IF(job_query_is_plain,
+        contains(job_title_norm, job_query), job_title_norm RLIKE job_query))"""
 
 
-def resolve_years(selections: DataFrame, filings: DataFrame) -> DataFrame:
-    """Settle ``year_type`` and add ``year_no``: the picked year, else the latest of its type."""
+class SavedSelections:
+    """A table of saved selections, checked and prepared once for matching.
+
+    Args:
+        selections: The saved selections.
+        years_from: Enriched filings, whose latest year stands in where none was picked. Without
+            them, years are ignored altogether.
+    """
+
+    def __init__(self, selections: DataFrame, years_from: DataFrame | None = None) -> None:
+        self._year_keys = [] if years_from is None else ["year_type", "year_no"]
+        if years_from is not None:
+            selections = _resolve_years(selections, years_from)
+        self._criteria = Lookup(_criteria(selections, self._year_keys))
+
+    def years(self) -> DataFrame:
+        """Each ``selection_id`` with its ``year_type`` and ``year_no``."""
+        return self._criteria.table.selectExpr("selection_id", *self._year_keys)
+
+    def invalid(self) -> DataFrame:
+        """The selections whose employer or job query is not a valid regular expression."""
+        invalid = self._criteria.table.where("NOT is_valid")
+        return invalid.selectExpr("selection_id", "employer_query", "job_query")
+
+    def match(self, filings: DataFrame) -> DataFrame:
+        """Each enriched filing once per valid selection that it matches. Works on streams too."""
+        states = f"stack(2, '{ALL_STATES}', nullif(worksite_state, '{ALL_STATES}'))"
+        offers = filings.selectExpr("*", f"{states} AS state_choice")
+        if self._year_keys:
+            offers = by_year_type(offers)
+        candidates = self._criteria.join(offers, ["state_choice", *self._year_keys])
+        criteria = set(self._criteria.table.columns) - {"selection_id"}
+        return candidates.where(_OTHER_FILTERS).drop(*criteria)
+
+
+def _resolve_years(selections: DataFrame, filings: DataFrame) -> DataFrame:
     calendar, fiscal = filings.selectExpr("max(received_year)", "max(fiscal_year)").first()
     is_fiscal = F.expr(f"year_type <=> '{FISCAL}'")
     return selections.withColumns(
@@ -34,43 +71,27 @@ def resolve_years(selections: DataFrame, filings: DataFrame) -> DataFrame:
     )
 
 
-def match_selections(filings: DataFrame, selections: DataFrame) -> DataFrame:
-    """Each enriched filing once per selection that it matches, with the ``selection_id``.
-
-    Years count only if ``selections`` went through :func:`resolve_years`. A selection with an
-    invalid pattern matches nothing. ``filings`` may be a stream.
-    """
-    keys = ["state_choice"]
-    offers = filings.selectExpr(
-        "*", f"stack(2, '{ALL_STATES}', nullif(worksite_state, '{ALL_STATES}')) AS state_choice"
-    )
-    if "year_no" in selections.columns:
-        keys += ["year_type", "year_no"]
-        offers = by_year_type(offers)
-    criteria = _criteria(selections).where("is_valid")
-    matches = offers.join(criteria, keys).where(_OTHER_FILTERS)
-    return matches.drop(*(name for name in criteria.columns if name != "selection_id"))
-
-
-def invalid_selections(selections: DataFrame) -> DataFrame:
-    """The selections whose employer or job query is not a valid regular expression."""
-    invalid = _criteria(selections).where("NOT is_valid")
-    return invalid.selectExpr("selection_id", "employer_query", "job_query")
-
-
-def _criteria(selections: DataFrame) -> DataFrame:
-    """The filters in the form in which they are compared, null where a filter is off."""
-    cleaned = selections.selectExpr(
-        *(name for name in ("selection_id", "year_type", "year_no") if name in selections.columns),
-        f"coalesce(worksite_state, '{ALL_STATES}') AS state_choice",
-        f"nullif(upper({trimmed('employer_query')}), '') AS employer_query",
-        f"nullif(upper({trimmed('job_query')}), '') AS job_query",
-        f"nullif({trimmed('soc_prefix')}, '') AS soc_prefix",
-        "IF(size(job_titles) > 0, job_titles, NULL) AS job_titles",
-        "IF(size(soc_titles) > 0, soc_titles, NULL) AS soc_titles",
-    )
+def _criteria(selections: DataFrame, year_keys: list[str]) -> DataFrame:
+    """The filters as they are compared. An invalid selection gets a null join key."""
+    queries = ("employer_query", "job_query")
     compiles = " AND ".join(
         f"try_reflect('java.util.regex.Pattern', 'compile', coalesce({query}, '')) IS NOT NULL"
-        for query in ("employer_query", "job_query")
+        for query in queries
+    )
+    return (
+        selections.selectExpr(
+            "selection_id",
+            *year_keys,
+            f"coalesce(worksite_state, '{ALL_STATES}') AS state",
+            *(f"nullif(upper({trimmed(query)}), '') AS {query}" for query in queries),
+            f"nullif({trimmed('soc_prefix')}, '') AS soc_prefix",
+            "IF(size(job_titles) > 0, job_titles, NULL) AS job_titles",
+            "IF(size(soc_titles) > 0, soc_titles, NULL) AS soc_titles",
+        )
+        .selectExpr("*", f"{compiles} AS is_valid")
+        .selectExpr(
+            "* EXCEPT (state)",
+            "IF(is_valid, state, NULL) AS state_choice",
+            *(rf"{query} RLIKE r'\A[\p{{L}}\p{{N}} ]*\z' AS {query}_is_plain" for query in queries),
+        )
     )
-    return cleaned.selectExpr("*", f"{compiles} AS is_valid")

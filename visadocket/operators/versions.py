@@ -17,6 +17,10 @@ from visadocket.schema import FILING_TYPES
 # Among versions of one date, the later release wins, then the later row.
 RELEASE_ORDER = ("release_id", "row_id")
 
+# The cells that must be typed before versions can be compared.
+KEY_TYPES = {name: FILING_TYPES[name] for name in ("case_number", "received_date", "decision_date")}
+_OTHER_TYPES = {name: kind for name, kind in FILING_TYPES.items() if name not in KEY_TYPES}
+
 
 def version_rank(tie_breakers: Sequence[str] = RELEASE_ORDER, undated_wins: bool = True) -> str:
     """A struct that is greater for a later version."""
@@ -43,37 +47,48 @@ def latest_per_case(
     return first_per_group(versions, ["case_number", *within], order)
 
 
-def latest_from_cells(
-    cells: DataFrame, tie_breakers: Sequence[str] = RELEASE_ORDER, within: Sequence[str] = ()
-) -> DataFrame:
-    """The typed latest versions of raw rows. Only the dates of superseded rows are ever parsed."""
-    dates = {name: FILING_TYPES[name] for name in ("decision_date", "received_date")}
-    others = {name: kind for name, kind in FILING_TYPES.items() if name not in dates}
-    keyed = type_cells(cells, {"case_number": others.pop("case_number"), **dates})
-    return type_cells(latest_per_case(keyed, tie_breakers, within=within), others)
+def latest_from_cells(cells: DataFrame, tie_breakers: Sequence[str] = RELEASE_ORDER) -> DataFrame:
+    """The typed latest versions of raw rows. Of superseded rows, only the dates are ever parsed."""
+    return type_cells(latest_per_case(type_cells(cells, KEY_TYPES), tie_breakers), _OTHER_TYPES)
 
 
 def compare_with_stored(
-    incoming: DataFrame,
-    stored: DataFrame,
-    tie_breakers: Sequence[str] = RELEASE_ORDER,
-    recall: Sequence[str] = (),
+    versions: DataFrame, stored: DataFrame, recall: Sequence[str] = ()
 ) -> DataFrame:
-    """Label each incoming case 'inserted', 'updated' or 'ignored' in ``merge_action``.
+    """Each case's latest incoming version, as 'inserted', 'updated' or 'ignored'.
+
+    One shuffle both deduplicates and compares: a case's stored row is ranked first and its best
+    incoming version second. Of the stored table only the version columns are read.
 
-    Both sides have one row per case. An incoming row that ties with the stored one replaces it.
-    Of the stored table only the version columns are read, plus those in ``recall``, which are
-    returned as ``stored_<name>``.
+    Args:
+        versions: Incoming rows with their ``KEY_TYPES`` typed. They gain a ``merge_action``.
+        stored: One row per case. A version that ties with it replaces it. Release and row count
+            in that comparison only if the table has them.
+        recall: Columns of the stored row to return as ``stored_<name>``.
     """
-    rank = version_rank(tie_breakers)
+    rank = version_rank([name for name in RELEASE_ORDER if name in stored.columns])
     known = stored.selectExpr(
-        f"{rank} AS stored_rank",
-        *(f"{name} AS stored_{name}" for name in ("case_number", *recall)),
+        "case_number", f"struct({', '.join([f'{rank} AS rank', *recall])}) AS stored"
     )
-    action = f"""CASE WHEN stored_rank IS NULL THEN 'inserted'
-        WHEN {rank} >= stored_rank THEN 'updated' ELSE 'ignored' END"""
+    incoming = versions.selectExpr("case_number", f"{version_rank()} AS rank", "struct(*) AS row")
+    rivals = incoming.unionByName(known, allowMissingColumns=True)
+
+    order = "rank DESC NULLS FIRST"
+    action = f"""CASE WHEN rival IS NULL THEN 'inserted'
+        WHEN {rank} >= rival.rank THEN 'updated' ELSE 'ignored' END"""
     return (
-        incoming.join(known, F.expr("case_number <=> stored_case_number"), "left")
-        .selectExpr("*", f"{action} AS merge_action")
-        .drop("stored_rank", "stored_case_number")
+        top_per_group(rivals, ["case_number"], order, 2)
+        .selectExpr("*", f"lag(stored) OVER (PARTITION BY case_number ORDER BY {order}) AS rival")
+        .where("row IS NOT NULL AND (list_rank = 1 OR rival IS NOT NULL)")
+        .selectExpr("row.*", "rival")
+        .selectExpr(
+            "* EXCEPT (rival)",
+            f"{action} AS merge_action",
+            *(f"rival.{name} AS stored_{name}" for name in recall),
+        )
     )
+
+
+def typed_changes(compared: DataFrame) -> DataFrame:
+    """The compared raw rows that change the table, with the rest of their cells typed."""
+    return type_cells(compared.where("merge_action != 'ignored'"), _OTHER_TYPES)

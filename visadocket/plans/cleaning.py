@@ -64,10 +64,10 @@ def read_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
 def workbook_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Before loading: which workbooks are broken, and which columns clash, lack or are extra."""
     files = read_table(spark, data_dir, "workbooks").selectExpr("workbook_id", "file_bytes content")
-    # Decoding costs far more than the files' size suggests, so a few large tasks would not do.
-    tasks = max(files.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
-    decoded = workbooks.decode_workbooks(files.repartition(tasks, "workbook_id"))
-    return workbooks.audit_headers(decoded)
+    # Decoding costs far more than the files' size suggests, so even a small archive is spread out.
+    if files.rdd.getNumPartitions() < (cores := spark.sparkContext.defaultParallelism):
+        files = files.repartition(cores, "workbook_id")
+    return workbooks.audit_headers(workbooks.decode_workbooks(files))
 
 
 def unreadable_cells(

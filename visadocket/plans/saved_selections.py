@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from visadocket.analytics.saved_selections import figures_per_selection, rankings_per_selection
 from visadocket.jobs.export import export_saved_selections
-from visadocket.operators.saved_selections import invalid_selections
+from visadocket.operators.saved_selections import SavedSelections
 from visadocket.sources.tables import load_filings, read_table
 from visadocket.workspace import scratch_folder
 
@@ -15,24 +15,25 @@ log = logging.getLogger(__name__)
 
 def saved_selection_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline figures of every saved selection. Invalid patterns are logged, not fatal."""
-    selections = read_table(spark, data_dir, "selections")
-    for invalid in invalid_selections(selections).toLocalIterator():
-        log.warning("Selection %d matches nothing: %r or %r is not a valid pattern", *invalid)
-    return figures_per_selection(load_filings(spark, data_dir), selections)
+    filings, selections = _load(spark, data_dir)
+    for invalid in selections.invalid().toLocalIterator():
+        log.warning("Selection %d has an invalid pattern: employer %r, job %r", *invalid)
+    return figures_per_selection(filings, selections)
 
 
 def saved_selection_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The top 25 employers, job titles and occupations of every saved selection."""
-    selections = read_table(spark, data_dir, "selections")
-    return rankings_per_selection(load_filings(spark, data_dir), selections)
+    return rankings_per_selection(*_load(spark, data_dir))
 
 
 def saved_selection_exports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Write a CSV export per saved selection into ``exports``, and return their manifest."""
-    return export_saved_selections(
-        load_filings(spark, data_dir),
-        read_table(spark, data_dir, "selections"),
-        f"{output_dir or scratch_folder(spark, 'saved-selections')}/exports",
-    )
+    folder = output_dir or scratch_folder(spark, "saved-selections")
+    return export_saved_selections(*_load(spark, data_dir), f"{folder}/exports")
+
+
+def _load(spark: SparkSession, data_dir: str) -> tuple[DataFrame, SavedSelections]:
+    filings = load_filings(spark, data_dir)
+    return filings, SavedSelections(read_table(spark, data_dir, "selections"), years_from=filings)

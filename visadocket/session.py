@@ -9,9 +9,14 @@ from pyspark.sql import SparkSession
 # compile. Without fusion it runs about twice as fast; narrow plans are not affected.
 WIDE_ROW_SETTINGS = {"spark.sql.codegen.maxFields": "30"}
 
+# A table divided by year mixes a few large files with many small ones. At the default cost per
+# file, the small ones count so much that all the large ones are packed into the same task.
+UNEVEN_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": str(256 * 1024)}
+
 # Only speed depends on these; every job gives the same result in any session.
 SETTINGS = {
     **WIDE_ROW_SETTINGS,
+    **UNEVEN_FILE_SETTINGS,
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

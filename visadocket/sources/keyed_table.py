@@ -118,7 +118,9 @@ class KeyedTable:
             changes = self._scan(folders[1:])
             same_key = " AND ".join(f"base.{key} <=> changed.{key}" for key in self._keys)
             kept = rows.alias("base").join(changes.alias("changed"), F.expr(same_key), "left_anti")
-            rows = kept.union(first_per_group(changes, self._keys, "_commit DESC"))
+            if folders[2:]:
+                changes = first_per_group(changes, self._keys, "_commit DESC")
+            rows = kept.union(changes)
         return rows.where("_action != 'deleted'")
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:

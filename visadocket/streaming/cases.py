@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from visadocket.functions import periods
 from visadocket.functions.expressions import named
 from visadocket.operators.conform import add_helper_columns, type_cells
-from visadocket.operators.versions import compare_with_stored, latest_per_case
-from visadocket.schema import DATE, FILING_TYPES, HELPER_TYPES, ID, ORIGIN_TYPES, TEXT
+from visadocket.operators.versions import KEY_TYPES, compare_with_stored, typed_changes
+from visadocket.schema import FILING_TYPES, HELPER_TYPES, ID, ORIGIN_TYPES, TEXT
 from visadocket.sources.keyed_table import KeyedTable
 from visadocket.streaming.job import UpsertJob
 
@@ -22,8 +22,8 @@ class LatestFilings(UpsertJob):
         return stream
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        changes = _winning_versions(type_cells(batch), self.table.read())
-        self.table.commit(number, add_helper_columns(changes), "merge_action")
+        compared = _compare(type_cells(batch, KEY_TYPES), self.table.read())
+        self.table.commit(number, add_helper_columns(typed_changes(compared)), "merge_action")
 
 
 class MonthlyTrend(UpsertJob):
@@ -35,12 +35,7 @@ class MonthlyTrend(UpsertJob):
 
     TYPES = {"received_month": TEXT, "filings": ID}
     KEYS = ("received_month",)
-    _VERSION_TYPES = {
-        "case_number": TEXT,
-        "received_date": DATE,
-        "decision_date": DATE,
-        **ORIGIN_TYPES,
-    }
+    _VERSION_TYPES = {**KEY_TYPES, **ORIGIN_TYPES}
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
@@ -53,7 +48,8 @@ class MonthlyTrend(UpsertJob):
 
     def apply(self, batch: DataFrame, number: int) -> None:
         if not self._cases.has_commit(number):
-            self._cases.commit(number, _winning_versions(batch, self._cases.read(), "month"))
+            compared = _compare(batch, self._cases.read(), "month")
+            self._cases.commit(number, compared.where("merge_action != 'ignored'"))
         moves = self._cases.changes(number).selectExpr("stack(2, month, 1L, stored_month, -1L)")
         counts = (
             self.table.read()
@@ -65,13 +61,12 @@ class MonthlyTrend(UpsertJob):
         self.table.commit(number, counts, "IF(filings = 0, 'deleted', 'upserted')")
 
 
-def _winning_versions(batch: DataFrame, stored: DataFrame, *recall: str) -> DataFrame:
-    """The versions in a typed batch that no stored or batched version beats.
+def _compare(batch: DataFrame, stored: DataFrame, *recall: str) -> DataFrame:
+    """Compare a batch with the stored versions.
 
     The table is first narrowed to the batch's cases. While the batch is small, Spark does that
     by broadcast, and the table's version columns are scanned but not shuffled.
     """
     arrived = batch.selectExpr("case_number AS arrived")
     rivals = stored.join(arrived, F.expr("case_number <=> arrived"), "left_semi")
-    compared = compare_with_stored(latest_per_case(batch), rivals, recall=recall)
-    return compared.where("merge_action != 'ignored'")
+    return compare_with_stored(batch, rivals, recall)

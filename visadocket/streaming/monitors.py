@@ -7,7 +7,7 @@ from visadocket.functions.expressions import named
 from visadocket.functions.periods import day_of
 from visadocket.operators.conform import type_cells
 from visadocket.operators.enrich import add_names_and_wage
-from visadocket.operators.saved_selections import match_selections
+from visadocket.operators.saved_selections import SavedSelections
 from visadocket.schema import ID, NUMBER, TEXT
 from visadocket.streaming.job import UpsertJob
 from visadocket.workspace import materialize
@@ -25,13 +25,13 @@ class SelectionAlerts(UpsertJob):
 
     def __init__(self, spark: SparkSession, folder: str, selections: DataFrame) -> None:
         super().__init__(spark, folder)
-        self._selections = selections
+        self._selections = SavedSelections(selections)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         searched = ("worksite_state", "soc_code", "employer_name", "job_title", "soc_title")
         rows = stream.selectExpr("row_id", "release_id", *searched).dropDuplicates(["row_id"])
         return (
-            match_selections(add_names_and_wage(type_cells(rows)), self._selections)
+            self._selections.match(add_names_and_wage(type_cells(rows)))
             .groupBy(*self.KEYS)
             .agg(*named(matched_rows="count(*)", last_row_id="max(row_id)"))
         )
