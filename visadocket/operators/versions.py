@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from visadocket.functions.periods import VERSION_DATE
 from visadocket.operators.conform import type_cells
-from visadocket.operators.ranking import first_per_group
+from visadocket.operators.ranking import first_per_group, top_per_group
 from visadocket.schema import FILING_TYPES
 
 # Among versions of one date, the later release wins, then the later row.
