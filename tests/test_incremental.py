@@ -23,7 +23,7 @@ def test_commits_replace_and_delete_rows_through_compaction(spark, tmp_path):
     expected = {}
     batches = [{"a": 1, None: 1}, {"a": 2, "b": 2}, {"a": 0, None: 3}, {"b": 0}, {"a": 5}, {}]
     for number, batch in enumerate(batches):
-        table.commit(number, changes(spark, batch), "IF(value = 0, 'deleted', 'upserted')")
+        table.commit(number, changes(spark, batch), "IF(value = 0, 'deleted', 'updated')")
         expected = {key: value for key, value in (expected | batch).items() if value}
         assert dict(tuples(table.read())) == expected
         assert table.read().count() == len(expected)

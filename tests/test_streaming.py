@@ -14,7 +14,7 @@ from visadocket.sources.tables import read_table
 from visadocket.streaming.cases import LatestFilings, MonthlyTrend
 from visadocket.streaming.ingest import RowHistory, WorkbookIngest
 from visadocket.streaming.monitors import EmployerBursts, SelectionAlerts, StateWindows
-from visadocket.streaming.replay import release_row_stream, workbook_stream
+from visadocket.streaming.sources import release_row_stream, workbook_stream
 
 
 @pytest.fixture

@@ -46,10 +46,11 @@ def competitors(
 ) -> DataFrame:
     """For each sizeable employer, ``k`` others with a similar mix of occupations and states."""
     counts = (
-        count_filings(filings.where(HAS_EMPLOYER), "employer_name_norm", "soc_code", "worksite_state")
+        count_filings(filings, "employer_name_norm", "soc_code", "worksite_state")
+        .where(HAS_EMPLOYER)
         .selectExpr(
             "employer_name_norm AS item",
-            "to_json(array(soc_code, worksite_state)) AS feature",
+            "xxhash64(soc_code, worksite_state) AS feature",
             "filings AS count",
             "sum(filings) OVER (PARTITION BY employer_name_norm) AS total",
         )

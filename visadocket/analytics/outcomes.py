@@ -104,7 +104,7 @@ def refilings(filings: DataFrame, within_days: int = REFILING_DAYS) -> DataFrame
     nearest = f"min(struct({gap} AS gap_days, later.case_number, later.status))"
     return (
         closed.alias("closed")
-        .join(candidates.alias("later"), F.expr(" AND ".join(follows)), "left")
+        .join(candidates.alias("later").hint("merge"), F.expr(" AND ".join(follows)), "left")
         .groupBy("closed.case_number")
         .agg(*named(best=f"{nearest} FILTER (WHERE later.case_number IS NOT NULL)"))
         .selectExpr(

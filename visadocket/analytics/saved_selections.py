@@ -3,14 +3,15 @@
 from pyspark.sql import DataFrame
 
 from visadocket.analytics.dashboard import all_rankings, headline_figures
+from visadocket.operators.joins import merge_summaries
 from visadocket.operators.saved_selections import SavedSelections
 
 
 def figures_per_selection(filings: DataFrame, selections: SavedSelections) -> DataFrame:
     """The year and headline figures of each selection; one without matches has 0, 0 and null."""
     figures = headline_figures(selections.match(filings), ["selection_id"])
-    years = selections.years().drop("year_type")
-    return years.join(figures, "selection_id", "left").fillna({"filings": 0, "employers": 0})
+    merged = merge_summaries(["selection_id"], selections.years().drop("year_type"), figures)
+    return merged.fillna({"filings": 0, "employers": 0})
 
 
 def rankings_per_selection(filings: DataFrame, selections: SavedSelections) -> DataFrame:

@@ -12,11 +12,11 @@ from visadocket.jobs.incremental import FilingStore, ReleaseLoader
 from visadocket.operators.selection import Selection
 from visadocket.plans.catalog import named_queries
 from visadocket.schema import CALENDAR, FISCAL
-from visadocket.session import build_session
+from visadocket.session import build_session, tuned
 from visadocket.sources.tables import STORED_FILINGS, load_filings, read_table
 from visadocket.sources.workbooks import tagged_files
 from visadocket.streaming.ingest import WorkbookIngest
-from visadocket.streaming.replay import workbook_stream
+from visadocket.streaming.sources import workbook_stream
 from visadocket.workspace import save_named
 
 Command = Callable[[SparkSession, Namespace], None]
@@ -29,7 +29,9 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("visadocket").setLevel(logging.INFO)
-    args.command(build_session(args.master), args)
+    spark = build_session(args.master)
+    with tuned(spark):
+        args.command(spark, args)
 
 
 def clean_workbooks(spark: SparkSession, args: Namespace) -> None:

@@ -29,12 +29,12 @@ MISSING_MARKERS = (
 _ISO_DATE = r"\A *+(?!0000)\d\d\d\d-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d)?+ *+\z"
 _US_DATE = r"\A *+\d\d?+/\d\d?+/(?!0000)\d\d\d\d *+\z"
 _NUMBER_CHARACTERS = ".0123456789 +-eE"
+_MARKER_LIST = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
 
 
 def is_missing(cell: str) -> str:
     """Whether the cell is null, empty or exactly a missing marker."""
-    markers = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
-    return f"({cell} IS NULL OR {cell} IN ({markers}))"
+    return f"({cell} IS NULL OR {cell} IN ({_MARKER_LIST}))"
 
 
 def finite(number: str) -> str:
@@ -48,7 +48,7 @@ def finite(number: str) -> str:
 
 def text_cell(cell: str) -> str:
     """The cell verbatim, with its padding and leading zeros, or null if it is missing."""
-    return f"IF({is_missing(cell)}, NULL, {cell})"
+    return f"IF({cell} IN ({_MARKER_LIST}), NULL, {cell})"
 
 
 def date_cell(cell: str) -> str:

@@ -25,3 +25,12 @@ def select_present(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
 def quoted(name: str) -> str:
     """An identifier for a column whose name comes from a file and may hold any character."""
     return "`" + name.replace("`", "``") + "`"
+
+
+def unfused(expression: str) -> str:
+    """The same value, in a form that keeps its projection out of whole-stage code generation.
+
+    Fused into one method, a projection that parses every filing column is too large for the JVM
+    to compile. Left alone it is split into small methods, and runs more than twice as fast.
+    """
+    return f"transform(array({expression}), value -> value)[0]"

@@ -6,18 +6,17 @@ The output folder is a data folder for the dashboard and every report.
 import logging
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from visadocket.operators.conform import add_helper_columns, tag_sources
 from visadocket.operators.versions import latest_from_cells
 from visadocket.schema import STORED_TYPES
-from visadocket.session import UNEVEN_FILE_SETTINGS, session_defaults
+from visadocket.session import tuned
 from visadocket.sources import workbooks
 from visadocket.sources.csv_table import write_csv
 from visadocket.sources.parquet_table import write_by_year
 from visadocket.sources.tables import STORED_FILINGS
-from visadocket.workspace import run_together, save_table
+from visadocket.workspace import computed_once, run_together, save_table
 
 log = logging.getLogger(__name__)
 
@@ -46,17 +45,11 @@ def clean_workbook_files(files: DataFrame, output_dir: str) -> CleanTable:
 
     A bad file does not stop the others; it is listed in ``rejected_workbooks.parquet``.
     """
-    decoded = workbooks.decode_workbooks(files).persist(StorageLevel.DISK_ONLY)
-    try:
+    with computed_once(workbooks.decode_workbooks(files)) as decoded:
+        with tuned(files.sparkSession, workbooks.DECODING_SETTINGS):
+            _list_rejected(decoded, f"{output_dir}/rejected_workbooks.parquet")
         latest = latest_from_cells(workbooks.sheet_rows(decoded), WORKBOOK_ORDER)
-        clean, _ = run_together(
-            files.sparkSession,
-            lambda: save_clean_table(latest, output_dir),
-            lambda: _list_rejected(decoded, f"{output_dir}/rejected_workbooks.parquet"),
-        )
-        return clean
-    finally:
-        decoded.unpersist()
+        return save_clean_table(latest, output_dir)
 
 
 def save_clean_table(filings: DataFrame, output_dir: str, csv_copy: bool = True) -> CleanTable:
@@ -66,7 +59,7 @@ def save_clean_table(filings: DataFrame, output_dir: str, csv_copy: bool = True)
     actions = [table.count]
     if csv_copy:
         actions.append(lambda: write_csv(table, f"{output_dir}/{STORED_FILINGS}.csv"))
-    with session_defaults(filings.sparkSession, UNEVEN_FILE_SETTINGS):
+    with tuned(filings.sparkSession):
         row_count, *_ = run_together(filings.sparkSession, *actions)
     log.info("Saved %d cases after deduplication to %s", row_count, output_dir)
     return CleanTable(table, row_count)

@@ -2,12 +2,12 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
-from visadocket.functions.expressions import named
-from visadocket.operators.conform import tag_sources, type_cells
-from visadocket.operators.versions import KEY_TYPES, compare_with_stored, typed_changes
-from visadocket.schema import FILING_TYPES, ID, ORIGIN_TYPES, STORED_TYPES
+from visadocket.operators.conform import tag_sources
+from visadocket.operators.versions import changes_from_cells
+from visadocket.schema import FILING_TYPES, ORIGIN_TYPES, STORED_TYPES
+from visadocket.session import tuned
 from visadocket.sources.keyed_table import KeyedTable
 
 log = logging.getLogger(__name__)
@@ -22,7 +22,7 @@ class FilingStore:
     def start_from(self, stored_filings: DataFrame) -> None:
         """Copy a table with one row per case into the store, unless it is already in use."""
         if not self.table.commits():
-            self.table.commit(0, stored_filings)
+            self.table.commit(0, stored_filings, "'inserted'")
 
     def merge(self, release_rows: DataFrame, releases: DataFrame) -> DataFrame:
         """Insert new cases and replace those whose incoming version is at least as late.
@@ -30,9 +30,9 @@ class FilingStore:
         Only changed rows are written. Returns the whole table afterwards, with each row's
         ``merge_action``: 'inserted', 'updated' or 'kept'.
         """
-        compared = compare_with_stored(type_cells(release_rows, KEY_TYPES), self.table.read())
+        changes = changes_from_cells(release_rows, self.table.read())
         number = max(self.table.commits(), default=-1) + 1
-        self.table.commit(number, tag_sources(typed_changes(compared), releases), "merge_action")
+        self.table.commit(number, tag_sources(changes, releases), "merge_action")
         return self.table.read_with_actions(number)
 
 
@@ -43,10 +43,8 @@ class ReleaseLoader:
     has left no trace and is simply applied again.
     """
 
-    _ACTIONS = ("inserted", "updated", "ignored")
-    _FIGURES = ("release_id", "rows_read", *(f"cases_{action}" for action in _ACTIONS))
-
     def __init__(self, spark: SparkSession, path: str) -> None:
+        self._spark = spark
         self.table = KeyedTable(spark, path, {**FILING_TYPES, **ORIGIN_TYPES}, ["case_number"])
 
     def load(self, release_rows: DataFrame, stop_after: int | None = None) -> list[int]:
@@ -58,25 +56,27 @@ class ReleaseLoader:
         # One row per quarterly release.
         sizes = dict(release_rows.groupBy("release_id").count().collect())
         pending = sorted(sizes.keys() - set(self.table.commits()))[:stop_after]
-        versions = type_cells(release_rows, KEY_TYPES)
-        for release_id in pending:
-            self._apply(release_id, sizes[release_id], versions.where(f"release_id = {release_id}"))
+        # A table in release order has each release in one stretch, which must still fill all cores.
+        splits = self._spark.sparkContext.defaultParallelism * max(len(sizes) // 2, 1)
+        with tuned(self._spark, {"spark.sql.files.minPartitionNum": str(splits)}):
+            for release_id in pending:
+                self._apply(release_rows, release_id, sizes[release_id])
         return pending
 
     def ledger(self) -> DataFrame:
         """What each finished release did, and the size of the table after it."""
-        return self.table.notes(dict.fromkeys(self._FIGURES, ID)).selectExpr(
-            "*", "sum(cases_inserted) OVER (ORDER BY release_id) AS table_rows"
+        return self.table.history("release_id", "rows_read").selectExpr(
+            "release_id",
+            "rows_read",
+            "inserted AS cases_inserted",
+            "updated AS cases_updated",
+            "ignored AS cases_ignored",
+            "sum(inserted) OVER (ORDER BY release_id) AS table_rows",
         )
 
-    def _apply(self, release_id: int, rows_read: int, versions: DataFrame) -> None:
-        tally = Observation()
-        counts = {f"cases_{name}": f"count_if(merge_action = '{name}')" for name in self._ACTIONS}
-        compared = compare_with_stored(versions, self.table.read()).observe(tally, *named(**counts))
-        self.table.commit(
-            release_id,
-            typed_changes(compared),
-            "merge_action",
-            notes=lambda: {"release_id": release_id, "rows_read": rows_read, **tally.get},
-        )
+    def _apply(self, release_rows: DataFrame, release_id: int, rows_read: int) -> None:
+        rows = release_rows.where(f"release_id = {release_id:d}")
+        changes = changes_from_cells(rows, self.table.read())
+        notes = {"release_id": release_id, "rows_read": rows_read}
+        self.table.commit(release_id, changes, "merge_action", **notes)
         log.info("Applied release %d", release_id)

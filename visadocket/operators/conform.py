@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from visadocket.functions import periods
 from visadocket.functions.cells import typed_cell
-from visadocket.functions.expressions import quoted
+from visadocket.functions.expressions import quoted, unfused
 from visadocket.functions.text import location
 from visadocket.schema import FILING_TYPES, column_for_header
 
+# No report reads this column, so it stays in a plan only when that plan keeps whole rows.
+_ONLY_IN_WHOLE_ROWS = "employer_country"
+
 
 def align_columns(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """``keep``, then the 38 filing columns as text, whatever layout ``rows`` has.
@@ -48,11 +51,11 @@ def stack_releases(releases: Mapping[str, DataFrame]) -> DataFrame:
 
 def type_cells(cells: DataFrame, types: Mapping[str, str] = FILING_TYPES) -> DataFrame:
     """Read the text columns named in ``types`` as typed values; other columns pass through."""
+    typed = {name: typed_cell(name, kind) for name, kind in types.items()}
+    if _ONLY_IN_WHOLE_ROWS in typed:
+        typed[_ONLY_IN_WHOLE_ROWS] = unfused(typed[_ONLY_IN_WHOLE_ROWS])
     return cells.selectExpr(
-        *(
-            f"{typed_cell(name, types[name])} AS {name}" if name in types else quoted(name)
-            for name in cells.columns
-        )
+        *(f"{typed[name]} AS {name}" if name in typed else quoted(name) for name in cells.columns)
     )
 
 

@@ -30,27 +30,28 @@ def nearest_neighbours(counts: DataFrame, k: int, quality: float = 1.0) -> DataF
     """
     if not 0 < quality <= 1:
         raise ValueError(f"quality must be above 0 and at most 1: {quality}")
-    weights = _unit_weights(materialize(counts, "counts"))
-    first_lists = materialize(_best(_cosines(_likely_pairs(weights, k), weights), k), "neighbours")
+    profiles = Lookup(_unit_weights(materialize(counts, "counts")))
+    likely = _cosines(_likely_pairs(profiles.table, k), profiles)
+    first_lists = materialize(_best(likely, k), "neighbours")
     bars = first_lists.groupBy("item").agg(
         *named(bar=f"IF(count(*) = {k:d}, min(similarity) / {quality!r}D, 0)")
     )
-    pair = ["item", "neighbour"]
-    contenders = _pairs_above_bar(weights, bars).join(first_lists, pair, "left_anti")
-    return _best(first_lists.unionByName(_cosines(contenders, weights)), k)
+    contenders = _best(_cosines(_pairs_above_bar(profiles.table, bars), profiles), k)
+    return _best(first_lists.union(contenders).dropDuplicates(["item", "neighbour"]), k)
 
 
 def _unit_weights(counts: DataFrame) -> DataFrame:
-    """Each profile at unit length, with its norm from each feature on as ``tail``."""
+    """Each profile at unit length, with its ``size`` and its norm from each feature on."""
     popularity = counts.groupBy("feature").agg(*named(items="count(*)"))
     squares = "sum(pow(count, 2)) OVER (PARTITION BY item {})"
     whole, tail = squares.format(""), squares.format("ORDER BY items DESC, feature")
-    weights = Lookup(popularity).join(counts, ["feature"])
-    return materialize(
-        weights.selectExpr(
-            "item", "feature", f"count / sqrt({whole}) AS weight", f"sqrt({tail} / {whole}) AS tail"
-        ),
-        "weights",
+    ordered = Lookup(popularity).join(counts, ["feature"])
+    return ordered.selectExpr(
+        "item",
+        "feature",
+        "count(*) OVER (PARTITION BY item) AS size",
+        f"count / sqrt({whole}) AS weight",
+        f"sqrt({tail} / {whole}) AS tail",
     )
 
 
@@ -66,11 +67,13 @@ def _likely_pairs(weights: DataFrame, k: int) -> DataFrame:
         )
         .selectExpr(
             "item",
+            "size",
             "stack(2, xxhash64(feature), weight, ~leading, leading_weight) AS (interest, strength)",
         )
     )
     keenest = top_per_group(interests, ["interest"], "strength DESC, item", k + 1)
-    return interests.join(keenest.selectExpr("interest", "item AS neighbour"), "interest")
+    partners = keenest.selectExpr("interest", "item AS neighbour", "size AS other_size")
+    return Lookup(partners).join(interests, ["interest"])
 
 
 def _pairs_above_bar(weights: DataFrame, bars: DataFrame) -> DataFrame:
@@ -84,6 +87,7 @@ def _pairs_above_bar(weights: DataFrame, bars: DataFrame) -> DataFrame:
         "feature",
         f"least(int(tail * {_NORM_LEVELS}), {top_level}) AS level",
         "item AS neighbour",
+        "size AS other_size",
         "tail AS other_tail",
     )
     probes = (
@@ -94,20 +98,30 @@ def _pairs_above_bar(weights: DataFrame, bars: DataFrame) -> DataFrame:
             "*", f"explode(sequence(int(bar / tail * {_NORM_LEVELS}), {top_level})) AS level"
         )
     )
-    pairs = salted_join(probes, partners, ["feature", "level"], rows_per_slice=_PROBES_PER_SLICE)
+    keys = ["feature", "level"]
+    pairs = salted_join(probes, partners, keys, "inner", _PROBES_PER_SLICE, spread_by="item")
     return pairs.where("tail * other_tail > bar")
 
 
-def _cosines(pairs: DataFrame, weights: DataFrame) -> DataFrame:
-    others = weights.selectExpr("item AS neighbour", "feature", "weight AS other_weight")
-    return (
+def _cosines(pairs: DataFrame, profiles: Lookup) -> DataFrame:
+    """The cosine of each pair, in both directions.
+
+    The shorter profile is looked up in the longer, so a giant costs no more than its partner.
+    """
+    ends = "struct(size, item), struct(other_size AS size, neighbour AS item)"
+    distinct_pairs = (
         pairs.where("item != neighbour")
-        .selectExpr("item", "neighbour")
+        .selectExpr(f"least({ends}).item AS item", f"greatest({ends}).item AS longer")
         .distinct()
-        .join(weights, "item")
-        .join(others, ["neighbour", "feature"])
-        .groupBy("item", "neighbour")
+    )
+    terms = profiles.join(distinct_pairs, ["item"]).selectExpr(
+        "item AS shorter", "longer AS item", "feature", "weight AS other_weight"
+    )
+    return (
+        profiles.join(terms, ["item", "feature"])
+        .groupBy("shorter", "item")
         .agg(*named(similarity="least(sum(weight * other_weight), 1)"))
+        .selectExpr("stack(2, shorter, item, item, shorter) AS (item, neighbour)", "similarity")
     )
 
 

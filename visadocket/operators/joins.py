@@ -13,12 +13,17 @@ MAX_BROADCAST_BYTES = 64 * 2**20
 ROWS_PER_SLICE = 1_000_000
 
 
+def row_bytes(columns: Sequence[str] = ("*",)) -> str:
+    """An expression for about the room that a row with these columns takes in a broadcast."""
+    return f"octet_length(to_json(struct({', '.join(columns)})))"
+
+
 class Lookup:
     """A derived table of unknown size, computed once and measured, to join to skewed rows."""
 
     def __init__(self, table: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> None:
         self.table, size = materialize_measured(
-            table, "lookup", total_bytes="coalesce(sum(octet_length(to_json(struct(*)))), 0)"
+            table, "lookup", total_bytes=f"coalesce(sum({row_bytes()}), 0)"
         )
         self.is_empty = size["total_bytes"] == 0
         self._fits = size["total_bytes"] <= max_broadcast_bytes
@@ -41,13 +46,14 @@ def salted_join(
     keys: Sequence[str],
     how: str = "inner",
     rows_per_slice: int = ROWS_PER_SLICE,
+    spread_by: str = "spark_partition_id()",
 ) -> DataFrame:
     """Inner or left shuffle join in which each hot key of ``rows`` is cut into slices.
 
-    A row's slice follows from the partition it comes from. That is the same in a retried task, and
-    it spreads even identical rows. Only the lookup rows of hot keys are repeated, once per slice.
-    There is at most one hot key per ``rows_per_slice`` rows, and Spark broadcasts their list by
-    its written size.
+    A row's slice follows from ``spread_by``. The default, the partition that the row comes from,
+    is the same in a retried task and spreads even identical rows. Only the lookup rows of hot keys
+    are repeated, once per slice. There is at most one hot key per ``rows_per_slice`` rows, and
+    Spark broadcasts their list by its written size. Neither side of the join is ever broadcast.
     """
     keys = list(keys)
     hot_keys = materialize(
@@ -62,9 +68,9 @@ def salted_join(
         marked = side.alias("side").join(hot_keys.alias("hot"), is_hot, "left")
         return marked.selectExpr("side.*", f"{salt} AS _salt")
 
-    sliced = salted(rows, "pmod(spark_partition_id(), coalesce(_slices, 1))")
+    sliced = salted(rows, f"pmod(xxhash64({spread_by}), coalesce(_slices, 1))")
     repeated = salted(lookup, "explode(sequence(0, coalesce(_slices, 1) - 1))")
-    return sliced.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    return sliced.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def merge_summaries(keys: Sequence[str], *summaries: DataFrame) -> DataFrame:

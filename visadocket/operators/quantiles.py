@@ -68,20 +68,22 @@ def _count_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame
 
 
 def _band_offsets(counts: DataFrame) -> DataFrame:
+    # Sorting by a leading number is much faster than comparing structs.
+    in_group = "PARTITION BY xxhash64(grp), grp"
     return (
         counts.groupBy("grp", "band")
         .agg(*named(band_size="sum(copies)"))
         .selectExpr(
             "*",
-            "sum(band_size) OVER (PARTITION BY grp ORDER BY band) - band_size AS band_start",
-            "sum(band_size) OVER (PARTITION BY grp) AS observations",
+            f"sum(band_size) OVER ({in_group} ORDER BY band) - band_size AS band_start",
+            f"sum(band_size) OVER ({in_group}) AS observations",
         )
     )
 
 
 def _rank_within_bands(counts: DataFrame, bands: DataFrame) -> DataFrame:
-    running = "sum(copies) OVER (PARTITION BY grp, band ORDER BY value)"
-    return counts.join(bands, ["grp", "band"]).selectExpr(
+    running = "sum(copies) OVER (PARTITION BY band, grp ORDER BY value)"
+    return counts.join(bands, ["band", "grp"]).selectExpr(
         "*", f"band_start + {running} - copies AS below"
     )
 

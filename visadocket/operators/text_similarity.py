@@ -23,7 +23,7 @@ def trigrams(text: str) -> str:
 
 
 def similar_pairs(texts: DataFrame, threshold: float) -> DataFrame:
-    """``a``, ``b`` and their Jaccard ``similarity``, with ``a < b``, from distinct ``text`` rows."""
+    """``a``, ``b`` and their Jaccard ``similarity``, with ``a < b``, from distinct ``text``."""
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must be above 0 and at most 1: {threshold}")
     least = f"{threshold}BD"
@@ -36,7 +36,8 @@ def similar_pairs(texts: DataFrame, threshold: float) -> DataFrame:
     index = _signatures(prefixes, overlap_as_smaller, f"size <= {_LONG_TEXT}").toDF(
         "other", "other_size", "other_reach", "signature"
     )
-    candidates = salted_join(probes, index, ["signature"], rows_per_slice=_PROBES_PER_SLICE).where(
+    met = salted_join(probes, index, ["signature"], "inner", _PROBES_PER_SLICE, spread_by="text")
+    candidates = met.where(
         f"""(other_size < size OR other_size = size AND other < text)
         AND least(reach, other_reach) * (1 + {least}) >= {least} * (size + other_size)"""
     )

@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from visadocket.functions.expressions import quoted
 from visadocket.functions.periods import VERSION_DATE
 from visadocket.operators.conform import type_cells
 from visadocket.operators.ranking import first_per_group, top_per_group
@@ -48,8 +49,17 @@ def latest_per_case(
 
 
 def latest_from_cells(cells: DataFrame, tie_breakers: Sequence[str] = RELEASE_ORDER) -> DataFrame:
-    """The typed latest versions of raw rows. Of superseded rows, only the dates are ever parsed."""
-    return type_cells(latest_per_case(type_cells(cells, KEY_TYPES), tie_breakers), _OTHER_TYPES)
+    """The typed latest versions of raw rows.
+
+    Only the cells that order versions are parsed before the shuffle. The others travel as one
+    struct, which Spark copies whole rather than cell by cell.
+    """
+    keys = [*KEY_TYPES, *tie_breakers]
+    packed = type_cells(cells, KEY_TYPES).selectExpr(
+        *keys, f"struct(* EXCEPT ({', '.join(keys)})) AS other_cells"
+    )
+    latest = latest_per_case(packed, tie_breakers).selectExpr(*keys, "other_cells.*")
+    return type_cells(latest.selectExpr(*map(quoted, cells.columns)), _OTHER_TYPES)
 
 
 def compare_with_stored(
@@ -89,6 +99,6 @@ def compare_with_stored(
     )
 
 
-def typed_changes(compared: DataFrame) -> DataFrame:
-    """The compared raw rows that change the table, with the rest of their cells typed."""
-    return type_cells(compared.where("merge_action != 'ignored'"), _OTHER_TYPES)
+def changes_from_cells(cells: DataFrame, stored: DataFrame) -> DataFrame:
+    """The typed latest versions of raw rows, each with its ``merge_action`` against ``stored``."""
+    return type_cells(compare_with_stored(type_cells(cells, KEY_TYPES), stored), _OTHER_TYPES)

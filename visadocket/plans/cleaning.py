@@ -9,7 +9,7 @@ from visadocket.operators.conform import conform, tag_sources, type_cells
 from visadocket.schema import CELL_TYPES, CLEAN_TYPES, ORIGIN_TYPES
 from visadocket.sources import workbooks
 from visadocket.sources.tables import read_table
-from visadocket.workspace import save_named, scratch_folder
+from visadocket.workspace import save_named, scratch_folder, temporary_folder
 
 
 def clean_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -92,6 +92,6 @@ def late_rows_by_release(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _unpack_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived downloads, unpacked into a shared folder and read from there."""
-    folder = scratch_folder(spark, "downloads")
+    folder = temporary_folder(spark, "downloads")
     workbooks.unpack_downloads(read_table(spark, data_dir, "workbooks"), folder)
     return workbooks.downloaded_files(spark.read, folder)

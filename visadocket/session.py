@@ -1,26 +1,27 @@
-"""A Spark session with the settings that the jobs are tuned for."""
+"""The Spark settings that the jobs are tuned for.
+
+Only speed depends on them; every job gives the same result in any session.
+"""
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-# Fused into one generated method, a projection of all filing columns is too large for the JVM to
-# compile. Without fusion it runs about twice as fast; narrow plans are not affected.
-WIDE_ROW_SETTINGS = {"spark.sql.codegen.maxFields": "30"}
-
-# A table divided by year mixes a few large files with many small ones. At the default cost per
-# file, the small ones count so much that all the large ones are packed into the same task.
-UNEVEN_FILE_SETTINGS = {"spark.sql.files.openCostInBytes": str(256 * 1024)}
+JOB_SETTINGS = {
+    # Fused into one generated method, operators over all filing columns are too large for the JVM
+    # to compile well. Without fusion they run about twice as fast; narrow plans are not affected.
+    "spark.sql.codegen.maxFields": "30",
+    # With a file open for each of a few output folders, a task need not sort its rows by folder.
+    "spark.sql.maxConcurrentOutputFileWriters": "32",
+    # Downloads and tables divided by year mix a few large files with many small ones. At the
+    # default cost per file, the small ones count so much that the large ones share one task.
+    "spark.sql.files.openCostInBytes": str(256 * 1024),
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
 
-# Only speed depends on these; every job gives the same result in any session.
-SETTINGS = {
-    **WIDE_ROW_SETTINGS,
-    **UNEVEN_FILE_SETTINGS,
+_APPLICATION_SETTINGS = {
     "spark.ui.enabled": "false",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -32,15 +33,16 @@ def build_session(
     builder = SparkSession.builder.appName("visadocket")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+    return builder.config(map={**_APPLICATION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
 @contextmanager
-def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """For the length of a ``with`` block, apply those settings that the session leaves open."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
+def tuned(spark: SparkSession, more: Mapping[str, str] | None = None) -> Iterator[None]:
+    """For the length of a ``with`` block, apply the job settings that the session leaves open."""
+    wanted = {**JOB_SETTINGS, **(more or {})}
+    unset = [key for key in wanted if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, settings[key])
+        spark.conf.set(key, wanted[key])
     try:
         yield
     finally:

@@ -29,10 +29,25 @@ class FileSystem:
         names = (entry.getPath().getName() for entry in self._hadoop.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def file_count(self, folder: str) -> int:
+        """The number of files at any depth below a folder."""
+        return self._hadoop.getContentSummary(self._path(folder)).getFileCount()
+
+    def total_bytes(self, folder: str) -> int:
+        """The size of all files at any depth below a folder."""
+        return self._hadoop.getContentSummary(self._path(folder)).getLength()
+
     def make_folder(self, folder: str) -> None:
         """Create a folder and its parents."""
         self._hadoop.mkdirs(self._path(folder))
 
+    def make_temporary_folder(self, folder: str) -> None:
+        """Create a folder that lasts until the application ends. An existing one is refused."""
+        if self.exists(folder):
+            raise FileExistsError(folder)
+        self.make_folder(folder)
+        self._hadoop.deleteOnExit(self._path(folder))
+
     def rename(self, source: str, target: str) -> None:
         """Give ``source`` a name that must still be free."""
         if self.exists(target):

@@ -1,25 +1,50 @@
 """A Parquet table with one row per key that jobs update in numbered, all-or-nothing commits.
 
-A commit writes only its changed rows, to a folder of its own, and then publishes a small JSON
-manifest naming the folders that make up the table. Readers follow the newest manifest. So a job
-that stops half-way leaves the earlier table readable, and its restart can tell from the manifests
-which commits are done. One job at a time may write to a table.
+Plain Parquet has no merge. So a commit writes only its changed rows, to a folder of its own, and
+then publishes a small JSON manifest naming the folders that make up the table. Readers follow the
+newest manifest. A job that stops half-way thus leaves the earlier table readable, and its restart
+can tell from the manifests which commits are done. One job at a time may write to a table.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from visadocket.operators.ranking import first_per_group
-from visadocket.schema import ddl
-from visadocket.session import WIDE_ROW_SETTINGS, session_defaults
+from visadocket.functions.expressions import named
+from visadocket.operators.joins import MAX_BROADCAST_BYTES, row_bytes
+from visadocket.schema import ID, TEXT, ddl
+from visadocket.session import tuned
 from visadocket.sources.filesystem import FileSystem
 
+# What a commit can do with a row. 'inserted' promises that the key is new; 'updated' is always safe.
+ACTIONS = ("inserted", "updated", "deleted", "ignored")
+
+# With more folders of changes than this, a commit rewrites the table as one folder.
 MAX_CHANGE_FOLDERS = 16
 
+_REPLACES = "merge_action IN ('updated', 'deleted')"
+
+
+@dataclass(frozen=True)
+class Manifest:
+    """The table as one commit left it.
+
+    Attributes:
+        folders: The base folder, followed by the folders of later changes.
+        replaced_key_bytes: The size of the keys that those changes update or delete.
+        changes: The folder with this commit's own rows.
+        figures: This commit's number of rows per action, and any notes of its writer.
+    """
+
+    folders: Sequence[str] = ()
+    replaced_key_bytes: int = 0
+    changes: str = ""
+    figures: Mapping[str, int] = field(default_factory=dict)
+
 
 class KeyedTable:
     """The table at ``path``, which need not exist yet. Null is a key like any other."""
@@ -48,92 +73,111 @@ class KeyedTable:
         """Whether that commit is finished."""
         return self._files.exists(self._manifest_path(number))
 
+    def stored_bytes(self) -> int:
+        """The size of the files that make up the current table."""
+        folders = self._current().folders
+        return sum(self._files.total_bytes(f"{self._path}/data/{name}") for name in folders)
+
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._resolve(self._folders()).drop("_commit", "_action")
+        return self._resolve(self._current()).drop("commit_no", "merge_action")
 
     def read_with_actions(self, number: int) -> DataFrame:
         """The rows after a commit, with what it did to each as ``merge_action``, else 'kept'."""
-        return self._resolve(self._manifest(number)["folders"]).selectExpr(
-            "* EXCEPT (_commit, _action)",
-            f"IF(_commit = {number:d}, _action, 'kept') AS merge_action",
+        return self._resolve(self._manifest(number)).selectExpr(
+            *self._types, f"IF(commit_no = {number:d}, merge_action, 'kept') AS merge_action"
         )
 
     def changes(self, number: int) -> DataFrame:
-        """The rows that one commit inserted or replaced."""
-        return self._resolve([self._manifest(number)["changes"]]).drop("_commit", "_action")
+        """The rows that one commit wrote, with their ``merge_action``."""
+        return self._scan([self._manifest(number).changes]).drop("commit_no")
 
-    def notes(self, types: Mapping[str, str]) -> DataFrame:
-        """One row per commit, with the notes that were saved along with it."""
-        manifests = f"{self._path}/commits"
-        if not self._files.exists(manifests):
+    def history(self, *notes: str) -> DataFrame:
+        """One row per commit: its number of rows for each of the ``ACTIONS``, and some notes."""
+        types = dict.fromkeys([*ACTIONS, *notes], ID)
+        if not self.commits():
             return self._no_rows(types)
-        return self._spark.read.json(manifests, f"notes struct<{ddl(types)}>").select("notes.*")
+        manifests = self._spark.read.json(f"{self._path}/commits", f"figures struct<{ddl(types)}>")
+        return manifests.select("figures.*")
 
     def commit(
-        self,
-        number: int,
-        changes: DataFrame,
-        action: str = "'upserted'",
-        notes: Callable[[], Mapping[str, int]] = dict,
+        self, number: int, changes: DataFrame, action: str = "'updated'", **notes: int
     ) -> None:
-        """Insert or replace one row per key.
+        """Insert, replace or delete rows.
 
         Args:
             number: Greater than the number of every earlier commit.
             changes: At most one row per key.
-            action: An expression that labels each change; 'deleted' removes the key.
-            notes: Called once the rows are written; its figures are published with them.
+            action: An expression that gives each row one of the ``ACTIONS``.
+            notes: Figures to publish together with the rows.
         """
         if any(done >= number for done in self.commits()):
             raise ValueError(f"{self._path} already has commit {number} or a later one")
-        marked = changes.selectExpr(*self._types, f"{number:d}L AS _commit", f"{action} AS _action")
-        written = self._write(marked)
-        folders = [*self._folders(), written]
-        if len(folders) > 1 + self._max_change_folders:
-            folders = [self._write(self._resolve(folders))]
-        manifest = {"folders": folders, "changes": written, "notes": notes()}
-        self._files.publish_text(self._manifest_path(number), json.dumps(manifest))
+        measured = Observation()
+        measures = named(
+            **{name: f"count_if(merge_action = '{name}')" for name in ACTIONS},
+            key_bytes=f"coalesce(sum(IF({_REPLACES}, {row_bytes(self._keys)}, 0)), 0)",
+        )
+        labelled = changes.selectExpr(*self._types, f"{action} AS merge_action")
+        written = self._write(number, labelled.observe(measured, *measures))
+
+        earlier, figures = self._current(), measured.get
+        manifest = Manifest(
+            folders=[*earlier.folders, written],
+            replaced_key_bytes=earlier.replaced_key_bytes + figures.pop("key_bytes"),
+            changes=written,
+            figures=figures | notes,
+        )
+        if len(earlier.folders) > self._max_change_folders:
+            base = self._write(number, self._resolve(manifest).drop("commit_no"))
+            manifest = replace(manifest, folders=[base], replaced_key_bytes=0)
+        self._files.publish_text(self._manifest_path(number), json.dumps(asdict(manifest)))
 
     def unused_folders(self) -> list[str]:
         """Folders left by stopped or compacted commits. Removing them is up to the owner."""
-        unused = set(self._files.names(f"{self._path}/data")) - set(self._folders())
-        return [f"{self._path}/data/{name}" for name in sorted(unused)]
+        data, current = f"{self._path}/data", self._current()
+        return [
+            f"{data}/{commit}/{attempt}"
+            for commit in self._files.names(data)
+            for attempt in self._files.names(f"{data}/{commit}")
+            if f"{commit}/{attempt}" not in (*current.folders, current.changes)
+        ]
 
     def _manifest_path(self, number: int) -> str:
         return f"{self._path}/commits/{number}.json"
 
-    def _manifest(self, number: int) -> dict:
-        return json.loads(self._files.read_text(self._manifest_path(number)))
+    def _manifest(self, number: int) -> Manifest:
+        return Manifest(**json.loads(self._files.read_text(self._manifest_path(number))))
 
-    def _folders(self) -> list[str]:
-        """The current base folder, followed by the folders of later changes."""
+    def _current(self) -> Manifest:
         commits = self.commits()
-        return self._manifest(commits[-1])["folders"] if commits else []
-
-    def _resolve(self, folders: Sequence[str]) -> DataFrame:
-        """Lay the changes over the base. While they are few, the base is not shuffled."""
-        rows = self._scan(folders[:1])
-        if folders[1:]:
-            changes = self._scan(folders[1:])
-            same_key = " AND ".join(f"base.{key} <=> changed.{key}" for key in self._keys)
-            kept = rows.alias("base").join(changes.alias("changed"), F.expr(same_key), "left_anti")
-            if folders[2:]:
-                changes = first_per_group(changes, self._keys, "_commit DESC")
-            rows = kept.union(changes)
-        return rows.where("_action != 'deleted'")
+        return self._manifest(commits[-1]) if commits else Manifest()
+
+    def _resolve(self, manifest: Manifest) -> DataFrame:
+        """The rows that no later commit replaced. While those are few, nothing is shuffled."""
+        rows = self._scan(manifest.folders)
+        if manifest.replaced_key_bytes:
+            later = self._scan(manifest.folders[1:]).where(_REPLACES).alias("later")
+            if manifest.replaced_key_bytes <= MAX_BROADCAST_BYTES:
+                later = F.broadcast(later)
+            same_key = " AND ".join(f"earlier.{key} <=> later.{key}" for key in self._keys)
+            is_replaced = F.expr(f"{same_key} AND earlier.commit_no < later.commit_no")
+            rows = rows.alias("earlier").join(later, is_replaced, "left_anti")
+        return rows.where("merge_action != 'deleted'")
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
-        types = {**self._types, "_commit": "bigint", "_action": "string"}
+        types = {**self._types, "merge_action": TEXT, "commit_no": ID}
         if not folders:
             return self._no_rows(types)
-        paths = (f"{self._path}/data/{name}" for name in folders)
-        return self._spark.read.schema(ddl(types)).parquet(*paths)
-
-    def _write(self, rows: DataFrame) -> str:
-        name = uuid.uuid4().hex
-        with session_defaults(rows.sparkSession, WIDE_ROW_SETTINGS):
-            rows.write.parquet(f"{self._path}/data/{name}", compression="snappy")
+        data = f"{self._path}/data"
+        reader = self._spark.read.schema(ddl({**types, "attempt": TEXT})).option("basePath", data)
+        return reader.parquet(*(f"{data}/{name}" for name in folders)).drop("attempt")
+
+    def _write(self, number: int, rows: DataFrame) -> str:
+        name = f"commit_no={number}/attempt={uuid.uuid4().hex}"
+        kept = rows.where("merge_action != 'ignored'")
+        with tuned(kept.sparkSession):
+            kept.write.parquet(f"{self._path}/data/{name}", compression="snappy")
         return name
 
     def _no_rows(self, types: Mapping[str, str]) -> DataFrame:

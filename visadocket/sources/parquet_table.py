@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from visadocket.functions.cells import whole_number
 from visadocket.functions.expressions import quoted
 from visadocket.schema import CLEAN_TYPES, DATE, NUMBER, YEAR, column_for_header
-from visadocket.session import WIDE_ROW_SETTINGS, session_defaults
+from visadocket.session import tuned
 
 # A fiscal year spans two calendar years, so a year of either type is at most two folders.
 YEAR_PARTITIONS = ["fiscal_year", "received_year"]
@@ -16,7 +16,7 @@ YEAR_PARTITIONS = ["fiscal_year", "received_year"]
 def write_by_year(filings: DataFrame, path: str) -> DataFrame:
     """Write Snappy Parquet divided by year, replacing earlier output; return the written table."""
     writer = filings.write.option("partitionOverwriteMode", "static")
-    with session_defaults(filings.sparkSession, WIDE_ROW_SETTINGS):
+    with tuned(filings.sparkSession):
         writer.parquet(path, mode="overwrite", partitionBy=YEAR_PARTITIONS, compression="snappy")
     written = filings.sparkSession.read.schema(filings.schema).parquet(path)
     return written.selectExpr(*map(quoted, filings.columns))

@@ -24,6 +24,12 @@ from visadocket.sources.xlsx import DECODING_ERRORS, FirstSheet
 # A download is named <release_id>_<workbook_id>.xlsx, so the file alone tells its place in order.
 _DOWNLOAD_PATTERN = r"/(-?\d+)_(-?\d+)\.xlsx\z"
 
+# Decoding takes about a second per two megabytes, so tasks get small and even shares of bytes.
+DECODING_SETTINGS = {
+    "spark.sql.files.openCostInBytes": str(4 * 1024),
+    "spark.sql.files.maxPartitionBytes": str(16 * 2**20),
+}
+
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _HEADERS = [name.upper() for name in FILING_TYPES]
 _ROWS_PER_BATCH = 10_000
@@ -160,5 +166,6 @@ def _decode_file(file: dict[str, Any], schema: pa.Schema) -> list[pa.RecordBatch
 def _record_batch(file: dict[str, Any], schema: pa.Schema, **columns: list) -> pa.RecordBatch:
     """The given columns, with the file's labels on every record and null in all other fields."""
     size = len(next(iter(columns.values())))
-    values = [columns.get(name) or [file.get(name)] * size for name in schema.names]
+    filled = {name: [label] * size for name, label in file.items()} | columns
+    values = [filled.get(field.name) or pa.nulls(size, field.type) for field in schema]
     return pa.record_batch(values, schema=schema)

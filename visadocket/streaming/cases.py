@@ -4,13 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visadocket.functions import periods
+from visadocket.functions.cells import text_cell
 from visadocket.functions.expressions import named
 from visadocket.operators.conform import add_helper_columns, type_cells
-from visadocket.operators.versions import KEY_TYPES, compare_with_stored, typed_changes
+from visadocket.operators.versions import KEY_TYPES, changes_from_cells, compare_with_stored
 from visadocket.schema import FILING_TYPES, HELPER_TYPES, ID, ORIGIN_TYPES, TEXT
 from visadocket.sources.keyed_table import KeyedTable
 from visadocket.streaming.job import UpsertJob
 
+# Up to this size, shuffling a table's version columns costs less than reading a batch twice.
+SMALL_TABLE_BYTES = 2**30
+
 
 class LatestFilings(UpsertJob):
     """The clean table, in which a case is replaced only by a later version."""
@@ -22,8 +26,8 @@ class LatestFilings(UpsertJob):
         return stream
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        compared = _compare(type_cells(batch, KEY_TYPES), self.table.read())
-        self.table.commit(number, add_helper_columns(typed_changes(compared)), "merge_action")
+        changes = changes_from_cells(batch, _stored_rivals(self.table, batch))
+        self.table.commit(number, add_helper_columns(changes), "merge_action")
 
 
 class MonthlyTrend(UpsertJob):
@@ -33,6 +37,7 @@ class MonthlyTrend(UpsertJob):
     first, along with the months that its cases leave; the counts then follow from that commit.
     """
 
+    READS = (*ORIGIN_TYPES, "case_number", *periods.FILING_DATE_SOURCES)
     TYPES = {"received_month": TEXT, "filings": ID}
     KEYS = ("received_month",)
     _VERSION_TYPES = {**KEY_TYPES, **ORIGIN_TYPES}
@@ -48,8 +53,8 @@ class MonthlyTrend(UpsertJob):
 
     def apply(self, batch: DataFrame, number: int) -> None:
         if not self._cases.has_commit(number):
-            compared = _compare(batch, self._cases.read(), "month")
-            self._cases.commit(number, compared.where("merge_action != 'ignored'"))
+            compared = compare_with_stored(batch, _stored_rivals(self._cases, batch), ["month"])
+            self._cases.commit(number, compared, "merge_action")
         moves = self._cases.changes(number).selectExpr("stack(2, month, 1L, stored_month, -1L)")
         counts = (
             self.table.read()
@@ -58,15 +63,16 @@ class MonthlyTrend(UpsertJob):
             .groupBy("received_month")
             .agg(*named(filings="sum(filings)"))
         )
-        self.table.commit(number, counts, "IF(filings = 0, 'deleted', 'upserted')")
+        self.table.commit(number, counts, "IF(filings = 0, 'deleted', 'updated')")
 
 
-def _compare(batch: DataFrame, stored: DataFrame, *recall: str) -> DataFrame:
-    """Compare a batch with the stored versions.
+def _stored_rivals(table: KeyedTable, batch: DataFrame) -> DataFrame:
+    """The stored rows to compare a batch with.
 
-    The table is first narrowed to the batch's cases. While the batch is small, Spark does that
+    A large table is first narrowed to the batch's cases. While the batch is small, Spark does that
     by broadcast, and the table's version columns are scanned but not shuffled.
     """
-    arrived = batch.selectExpr("case_number AS arrived")
-    rivals = stored.join(arrived, F.expr("case_number <=> arrived"), "left_semi")
-    return compare_with_stored(batch, rivals, recall)
+    if table.stored_bytes() <= SMALL_TABLE_BYTES:
+        return table.read()
+    arrived = batch.selectExpr(f"{text_cell('case_number')} AS arrived").distinct()
+    return table.read().join(arrived, F.expr("case_number <=> arrived"), "left_semi")

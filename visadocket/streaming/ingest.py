@@ -1,6 +1,5 @@
 """Append arriving sheet rows and workbook files to history tables, each exactly once."""
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -9,7 +8,7 @@ from visadocket.schema import CLEAN_TYPES, FILING_TYPES, HELPER_TYPES, ID, ORIGI
 from visadocket.sources import workbooks
 from visadocket.sources.filesystem import FileSystem
 from visadocket.streaming.job import StreamJob
-from visadocket.workspace import run_together
+from visadocket.workspace import computed_once
 
 
 class RowHistory(StreamJob):
@@ -40,6 +39,7 @@ class WorkbookIngest(StreamJob):
     replay of the batch overwrites.
     """
 
+    SETTINGS = workbooks.DECODING_SETTINGS
     _ORIGIN = {"workbook_id": ID, "sheet_row": "int", "release_id": ID}
     TYPES = {**_ORIGIN, **FILING_TYPES, **HELPER_TYPES, "path": TEXT}
     REJECTED_TYPES = {"workbook_id": ID, "path": TEXT, "status": TEXT, "reason": TEXT}
@@ -51,19 +51,13 @@ class WorkbookIngest(StreamJob):
 
     def append(self, decoded: DataFrame, number: int) -> None:
         """Write one batch of decoded workbooks."""
-
-        def write(rows: DataFrame, table: str) -> None:
-            rows.write.parquet(f"{self.folder}/{table}/batch={number}", mode="overwrite")
-
-        decoded.persist(StorageLevel.DISK_ONLY)
-        try:
-            run_together(
-                decoded.sparkSession,
-                lambda: write(conform(workbooks.sheet_rows(decoded)), "table"),
-                lambda: write(workbooks.rejected_workbooks(decoded), "rejected"),
-            )
-        finally:
-            decoded.unpersist()
+        tables = {
+            "rejected": workbooks.rejected_workbooks(decoded),
+            "table": conform(workbooks.sheet_rows(decoded)),
+        }
+        with computed_once(decoded):
+            for name, rows in tables.items():
+                rows.write.parquet(f"{self.folder}/{name}/batch={number}", mode="overwrite")
 
     def result(self) -> DataFrame:
         return self._read("table", self.TYPES)

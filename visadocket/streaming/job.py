@@ -7,7 +7,7 @@ from typing import Any, ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from visadocket.session import WIDE_ROW_SETTINGS, session_defaults
+from visadocket.session import tuned
 from visadocket.sources.keyed_table import KeyedTable
 
 # State that never expires must not live on the executors' heap.
@@ -16,26 +16,37 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 class StreamJob(ABC):
     """A job whose checkpoint and tables all lie in ``folder``. Starting it again resumes it."""
 
+    # The columns of its source that the job needs.
+    READS: ClassVar[Sequence[str]] = ("*",)
+    # Spark settings that suit this job in particular.
+    SETTINGS: ClassVar[Mapping[str, str]] = {}
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
 
     def start(self, stream: DataFrame, **trigger: Any) -> StreamingQuery:
         """Start processing. By default the query stops once it has caught up with its source."""
-        writer = self.writer(stream).option("checkpointLocation", f"{self.folder}/checkpoint")
+        writer = self.writer(stream.select(*self.READS))
+        writer = writer.trigger(**(trigger or {"availableNow": True}))
         # A query keeps its own copy of the settings that it starts with.
-        with session_defaults(self.spark, _STATE_SETTINGS | WIDE_ROW_SETTINGS):
-            return writer.trigger(**(trigger or {"availableNow": True})).start()
+        with tuned(self.spark, {**_STATE_SETTINGS, **self.SETTINGS}):
+            return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process all that has arrived since the last run, then stop."""
-        self.start(stream).awaitTermination()
+        # Spark would look up each of a backlog's many small files in a task of its own.
+        cores = str(self.spark.sparkContext.defaultParallelism)
+        with tuned(self.spark, {_LISTING_TASKS_SETTING: cores}):
+            self.start(stream).awaitTermination()
 
     @abstractmethod
     def writer(self, stream: DataFrame) -> DataStreamWriter:

@@ -6,7 +6,7 @@ from visadocket.analytics.geography import POSITIONS
 from visadocket.functions.expressions import named
 from visadocket.functions.periods import day_of
 from visadocket.operators.conform import type_cells
-from visadocket.operators.enrich import add_names_and_wage
+from visadocket.operators.enrich import NAME_COLUMNS, add_names_and_wage
 from visadocket.operators.saved_selections import SavedSelections
 from visadocket.schema import ID, NUMBER, TEXT
 from visadocket.streaming.job import UpsertJob
@@ -20,6 +20,7 @@ BURST_MIN_ROWS = 5
 class SelectionAlerts(UpsertJob):
     """How many rows of each release match each saved selection, whatever their year."""
 
+    READS = ("row_id", "release_id", "worksite_state", "soc_code", *NAME_COLUMNS)
     TYPES = {"selection_id": ID, "release_id": ID, "matched_rows": ID, "last_row_id": ID}
     KEYS = ("selection_id", "release_id")
 
@@ -28,18 +29,18 @@ class SelectionAlerts(UpsertJob):
         self._selections = SavedSelections(selections)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        searched = ("worksite_state", "soc_code", "employer_name", "job_title", "soc_title")
-        rows = stream.selectExpr("row_id", "release_id", *searched).dropDuplicates(["row_id"])
+        rows = type_cells(stream.dropDuplicates(["row_id"]))
         return (
-            self._selections.match(add_names_and_wage(type_cells(rows)))
+            self._selections.match(add_names_and_wage(rows))
             .groupBy(*self.KEYS)
             .agg(*named(matched_rows="count(*)", last_row_id="max(row_id)"))
         )
 
 
 class StateWindows(UpsertJob):
-    """Rows and requested positions per worksite state in four-week windows that start on Mondays."""
+    """Rows and requested positions per state in four-week windows that start on Mondays."""
 
+    READS = ("row_id", "received_date", "worksite_state", "total_worker_positions")
     TYPES = {
         "worksite_state": TEXT,
         "window_start": "date",
@@ -74,6 +75,7 @@ class EmployerBursts(UpsertJob):
     day first, so an employer has at most one row per calendar day in the window that merges them.
     """
 
+    READS = ("row_id", "received_date", "employer_name")
     TYPES = {"employer_name_norm": TEXT, "first_day": "date", "last_day": "date", "row_count": ID}
     KEYS = ("employer_name_norm", "first_day")
 
@@ -116,7 +118,7 @@ def _merged_bursts(pieces: DataFrame) -> DataFrame:
             f"max(last_day) {burst} AS last_day",
             f"sum(row_count) {burst} AS row_count",
             f"""CASE WHEN bool_and(is_stored) {burst} THEN NULL
-                WHEN opens THEN 'upserted' WHEN is_stored THEN 'deleted' END AS action""",
+                WHEN opens THEN 'updated' WHEN is_stored THEN 'deleted' END AS action""",
         )
         .where("action IS NOT NULL")
     )

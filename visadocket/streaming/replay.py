@@ -1,69 +1,56 @@
 """Feed stored tables to a streaming job, to backfill its tables before it goes live.
 
 The rows arrive unchanged, in several deliveries that each mix all releases. The job stops after
-each delivery and resumes from its checkpoint for the next, as a scheduled job would.
+the first delivery and resumes from its checkpoint for the others, as a scheduled job would.
 """
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from visadocket.schema import ddl
+from visadocket.session import tuned
 from visadocket.sources.filesystem import FileSystem
-from visadocket.sources.tables import TABLE_TYPES
-from visadocket.sources.workbooks import downloaded_files, unpack_downloads
+from visadocket.sources.workbooks import unpack_downloads
 from visadocket.streaming.job import StreamJob
-from visadocket.workspace import scratch_folder
+from visadocket.streaming.sources import release_row_stream, workbook_stream
+from visadocket.workspace import temporary_folder
 
 DELIVERIES = 3
 
-# A backlog is worked off in batches of at most this many bytes of input files.
-MAX_BATCH_BYTES = 64 * 2**30
+# Rows are dealt out in turn, which keeps deliveries even whatever the rows hold.
+_NEXT_DELIVERY = f"pmod(monotonically_increasing_id(), {DELIVERIES})"
 
 
-def release_row_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The release rows in Parquet files as they appear at any depth below ``folder``."""
-    reader = spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES)
-    return reader.schema(ddl(TABLE_TYPES["release_rows"])).parquet(folder, recursiveFileLookup=True)
+def replay_release_rows(release_rows: DataFrame, job: StreamJob) -> DataFrame:
+    """Run ``job`` over all of ``release_rows`` and return its result.
 
-
-def workbook_stream(spark: SparkSession, folder: str) -> DataFrame:
-    """The downloaded workbooks as they appear at any depth below ``folder``."""
-    return downloaded_files(spark.readStream.option("maxBytesPerTrigger", MAX_BATCH_BYTES), folder)
-
-
-def replay_release_rows(
-    release_rows: DataFrame, job: StreamJob, deliveries: int = DELIVERIES
-) -> DataFrame:
-    """Run ``job`` over all of ``release_rows`` and return its result."""
-    folder = scratch_folder(job.spark, "replay")
-    dealt = release_rows.selectExpr("*", f"{_next_delivery(deliveries)} AS delivery")
-    dealt.write.parquet(f"{folder}/pending", partitionBy="delivery")
+    Only the columns that the job reads are copied into the deliveries.
+    """
+    folder = temporary_folder(job.spark, "replay")
+    dealt = release_rows.selectExpr(*job.READS, f"{_NEXT_DELIVERY} AS delivery")
+    with tuned(job.spark):
+        dealt.write.parquet(f"{folder}/pending", partitionBy="delivery")
     return _deliver(folder, job, release_row_stream)
 
 
-def replay_workbooks(archive: DataFrame, job: StreamJob, deliveries: int = DELIVERIES) -> DataFrame:
+def replay_workbooks(archive: DataFrame, job: StreamJob) -> DataFrame:
     """Run ``job`` over all files of a workbook archive and return its result."""
-    folder = scratch_folder(job.spark, "replay")
-    unpack_downloads(archive, f"{folder}/pending", subfolder=_next_delivery(deliveries))
+    folder = temporary_folder(job.spark, "replay")
+    unpack_downloads(archive, f"{folder}/pending", subfolder=_NEXT_DELIVERY)
     return _deliver(folder, job, workbook_stream)
 
 
-def _next_delivery(deliveries: int) -> str:
-    """Deals rows out in turn, which keeps deliveries even whatever the rows hold."""
-    return f"pmod(monotonically_increasing_id(), {deliveries:d})"
-
-
 def _deliver(
-    folder: str, job: StreamJob, open_stream: Callable[[SparkSession, str], DataFrame]
+    folder: str, job: StreamJob, open_stream: Callable[[SparkSession, str, int], DataFrame]
 ) -> DataFrame:
+    pending, arrived = f"{folder}/pending", f"{folder}/arrived"
     files = FileSystem(job.spark, folder)
-    files.make_folder(f"{folder}/arrived")
-    stream = open_stream(job.spark, f"{folder}/arrived")
-    pending = files.names(f"{folder}/pending")
-    for number, name in enumerate(pending):
-        files.rename(f"{folder}/pending/{name}", f"{folder}/arrived/{number}")
-        job.catch_up(stream)
-    if not pending:
+    files.make_folder(arrived)
+    deliveries = list(enumerate(files.names(pending)))
+    batch_files = max((files.file_count(f"{pending}/{name}") for _, name in deliveries), default=0)
+    stream = open_stream(job.spark, arrived, batch_files)
+    for run in (deliveries[:1], deliveries[1:]):
+        for number, name in run:
+            files.rename(f"{pending}/{name}", f"{arrived}/{number}")
         job.catch_up(stream)
     return job.result()

@@ -2,14 +2,16 @@
 
 import tempfile
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
-from pyspark import inheritable_thread_target
+from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 
 from visadocket.functions.expressions import named
+from visadocket.sources.filesystem import FileSystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -28,6 +30,13 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/visadocket/{purpose}-{uuid.uuid4().hex}"
 
 
+def temporary_folder(spark: SparkSession, purpose: str) -> str:
+    """A new scratch folder for intermediate data, which is removed when the application ends."""
+    folder = scratch_folder(spark, purpose)
+    FileSystem(spark, folder).make_temporary_folder(folder)
+    return folder
+
+
 def save_table(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as Snappy Parquet, replacing earlier output, and return the written table."""
     rows.write.parquet(path, mode="overwrite", compression="snappy")
@@ -42,7 +51,7 @@ def save_named(rows: DataFrame, name: str, output_dir: str | None = None) -> Dat
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """Compute ``rows`` once. This cuts their lineage and tells the optimizer their true size."""
-    return save_table(rows, scratch_folder(rows.sparkSession, purpose))
+    return save_table(rows, temporary_folder(rows.sparkSession, purpose))
 
 
 def materialize_measured(
@@ -54,6 +63,15 @@ def materialize_measured(
     return table, observation.get
 
 
+@contextmanager
+def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
+    """Share ``rows`` among the actions of a ``with`` block. A lost part is simply computed again."""
+    try:
+        yield rows.persist(StorageLevel.DISK_ONLY)
+    finally:
+        rows.unpersist()
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions at once, so that none leaves the cluster idle."""
     with ThreadPoolExecutor(len(actions)) as pool:
