@@ -165,7 +165,8 @@ def _sheet_row(chance: random.Random) -> dict[str, str | None]:
         if kind == TEXT:
             return value
         if value is None or chance.random() < 0.05:
-            return _pick(chance, [None, *(BAD_DATES if kind == DATE else BAD_NUMBERS + ODD_NUMBERS)])
+            dirt = BAD_DATES if kind == DATE else BAD_NUMBERS + ODD_NUMBERS
+            return _pick(chance, [None, *dirt])
         if kind == NUMBER:
             return str(value)
         forms = ["%Y-%m-%d", " %Y-%m-%d ", "%Y-%m-%d %H:%M:%S", "%Y-%m-%dT%H:%M:%S", "%m/%d/%Y"]

@@ -2,9 +2,13 @@
 
 import pytest
 
-from tests.support import tuples
+from tests.awkward_tables import write_table
+from tests.support import assert_matches_sql, tuples
 from tests.xlsx_files import table
 from visadocket.cli import main
+from visadocket.plans.duckdb_sql import query_sql
+from visadocket.sources.parquet_table import read_parquet
+from visadocket.sources.tables import load_filings
 
 HEADER = ["CASE_NUMBER", "RECEIVED_DATE", "EMPLOYER_NAME", "WORKSITE_STATE"]
 
@@ -46,10 +50,38 @@ def test_commands_leave_their_results(tiny_dir, tmp_path, command, result):
 def test_watching_a_folder(spark, tmp_path):
     (tmp_path / "inbox").mkdir()
     (tmp_path / "inbox/1_1.xlsx").write_bytes(table(HEADER, ["A"]))
-    run(f"watch --folder {tmp_path}/inbox --output {tmp_path}/ingest")
+    run(f"watch workbooks --folder {tmp_path}/inbox --output {tmp_path}/ingest")
     assert tuples(spark.read.parquet(f"{tmp_path}/ingest/table"), "case_number") == [("A",)]
 
 
+def test_watching_rows_needs_the_tables_of_the_job(spark, tiny_dir, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    write_table(tmp_path / "inbox", "release_rows", [{"row_id": 1, "release_id": 20}] * 2)
+    command = f"watch history --folder {tmp_path}/inbox --output {tmp_path}/history"
+    with pytest.raises(SystemExit, match="releases"):
+        run(command)
+    run(f"{command} --data {tiny_dir}")
+    history = spark.read.parquet(f"{tmp_path}/history/table")
+    assert tuples(history, "row_id", "source_tag") == [(1, "FY2024_Q4")]
+
+
+def test_a_finished_load_publishes_the_clean_table(spark, tiny_dir, tmp_path):
+    run(f"load --data {tiny_dir} --output {tmp_path}/store --publish {tmp_path}/clean")
+    published = read_parquet(spark, f"{tmp_path}/clean/stored_filings.parquet")
+    assert_matches_sql(published, tiny_dir, query_sql("clean_releases"))
+
+
+@pytest.mark.parametrize(("option", "wage"), [("", None), ("--repair", 1000)])
+def test_a_merge_can_repair_cells_and_publish(spark, tmp_path, option, wage):
+    row = {"row_id": 1, "release_id": 1, "case_number": "B", "prevailing_wage": "$1,000"}
+    write_table(tmp_path, "release_rows", [row])
+    write_table(tmp_path, "stored_filings", [{"case_number": "A", "prevailing_wage": 5}])
+    write_table(tmp_path, "releases", [])
+    run(f"merge {option} --data {tmp_path} --output {tmp_path}/store --publish {tmp_path}/clean")
+    published = load_filings(spark, f"{tmp_path}/clean")
+    assert tuples(published, "case_number", "prevailing_wage") == [("A", 5), ("B", wage)]
+
+
 def test_a_source_needs_a_tag(capsys):
     with pytest.raises(SystemExit):
         run("clean-workbooks --source a.xlsx --output out")

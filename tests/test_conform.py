@@ -5,7 +5,14 @@ from datetime import datetime
 import pytest
 
 from tests.support import frame, release_rows, tuples
-from visadocket.operators.conform import align_columns, conform, stack_releases, type_cells
+from visadocket.jobs.clean import clean_tables
+from visadocket.operators.conform import (
+    align_columns,
+    conform,
+    repair_cells,
+    stack_releases,
+    type_cells,
+)
 from visadocket.operators.enrich import enrich
 from visadocket.operators.versions import latest_from_cells, latest_per_case
 from visadocket.schema import DATE, FILING_TYPES, HELPER_TYPES, TEXT, YEAR
@@ -43,13 +50,28 @@ def test_clashing_headers_are_an_error(spark):
         align_columns(spark.sql("SELECT 'a' AS job_title, 'b' AS `JOB_TITLE `"))
 
 
-def test_stacked_releases_keep_repeats_and_the_later_one_wins_ties(spark):
+def test_stacked_releases_keep_repeats_and_the_later_one_wins_ties(spark, tmp_path):
     older = spark.sql("SELECT * FROM VALUES ('A', 'x'), ('A', 'x') AS t(CASE_NUMBER, JOB_TITLE)")
     newer = spark.sql("SELECT 'y' AS visa_class, 'A' AS case_number")
-    stacked = stack_releases({"Q1": older, "Q2": newer})
-    assert stacked.count() == 3
-    latest = latest_from_cells(stacked)
-    assert tuples(latest, "source_tag", "job_title", "visa_class") == [("Q2", None, "y")]
+    assert stack_releases({"Q1": older, "Q2": newer}).count() == 3
+    clean = clean_tables({"Q1": older, "Q2": newer}, str(tmp_path))
+    assert clean.row_count == 1
+    assert tuples(clean.filings, "source_tag", "job_title", "visa_class") == [("Q2", None, "y")]
+
+
+@pytest.mark.parametrize(
+    ("column", "values"),
+    [
+        ("prevailing_wage", {" $1,234.50": 1234.5, "9 USD": 9, "Two": 2, "-1e3": -1000}),
+        ("prevailing_wage", dict.fromkeys(["12,34", "1.234,50", "12d", "-$5", "USD", "N/A", None])),
+        ("end_date", {"45200": datetime(2023, 10, 1), "1.10.2023": datetime(2023, 10, 1)}),
+        ("end_date", {"1/10/2023": datetime(2023, 1, 10), "31.02.2023": None, "2023": None}),
+        ("pw_oes_year", {"7/1/2025 - 6/30/2026": 2025, "2024": 2024}),
+    ],
+)
+def test_repairs_save_plain_cases_and_guess_nothing(spark, column, values):
+    repaired = type_cells(repair_cells(release_rows(spark, ({column: cell} for cell in values))))
+    assert tuples(repaired, "row_id", column) == list(enumerate(values.values()))
 
 
 @pytest.mark.parametrize("partitions", [1, 7])

@@ -27,7 +27,7 @@ ROWS = [
 
 
 def load_texts(spark, folder, *texts):
-    files = [{"file_id": n, "file_name": "a.csv", "file_text": text} for n, text in enumerate(texts)]
+    files = [{"file_id": n, "file_name": "a", "file_text": text} for n, text in enumerate(texts)]
     write_table(folder, "csv_files", files)
     return storage.load_csv_fallback(spark, str(folder))
 
@@ -75,9 +75,8 @@ def test_a_table_by_year_replaces_earlier_years_and_reads_back_unchanged(spark,
 
 def test_tables_saved_by_pandas_are_loaded(spark, tmp_path):
     moments = ["2024-03-10 02:30:00.000001999", "1969-12-31 23:59:59.999999500", None]
-    old = pd.DataFrame(
-        {"RECEIVED_DATE": pd.to_datetime(moments), "FISCAL_YEAR": [2024, 1970, None], "SOURCE": "Q1"}
-    )
+    dated = {"RECEIVED_DATE": pd.to_datetime(moments), "FISCAL_YEAR": [2024, 1970, None]}
+    old = pd.DataFrame({**dated, "SOURCE": "Q1"})
     old.to_parquet(tmp_path / "old.parquet", index=False)
     loaded = load_filings(spark, str(tmp_path), "old")
     assert tuples(loaded, "received_date", "fiscal_year", "typeof(fiscal_year)", "source_tag") == [

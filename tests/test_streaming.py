@@ -1,5 +1,6 @@
 """Streaming jobs give their batch result, wherever they crash and however late rows arrive."""
 
+import os
 from datetime import date
 from unittest.mock import patch
 
@@ -11,9 +12,11 @@ from tests.support import CRASH, assert_matches_sql, crash_before_publishing, tu
 from tests.xlsx_files import table
 from visadocket.plans.duckdb_sql import query_sql
 from visadocket.sources.tables import read_table
+from visadocket.streaming import cases
 from visadocket.streaming.cases import LatestFilings, MonthlyTrend
 from visadocket.streaming.ingest import RowHistory, WorkbookIngest
 from visadocket.streaming.monitors import EmployerBursts, SelectionAlerts, StateWindows
+from visadocket.streaming.replay import DELIVERIES, replay_release_rows
 from visadocket.streaming.sources import release_row_stream, workbook_stream
 
 
@@ -69,6 +72,20 @@ def test_crashes_around_a_commit_lose_and_double_nothing(
     assert_matches_sql(job.result(), awkward_dir, query_sql(query))
 
 
+@pytest.mark.parametrize(
+    ("job_type", "query"),
+    [(LatestFilings, "stream_latest_filings"), (MonthlyTrend, "stream_monthly_trend")],
+)
+def test_narrowing_a_large_table_to_each_batch_changes_nothing(
+    spark, awkward_dir, tmp_path, job_type, query
+):
+    job = job_type(spark, str(tmp_path))
+    with patch.object(cases, "SMALL_TABLE_BYTES", 0):
+        result = replay_release_rows(read_table(spark, awkward_dir, "release_rows"), job)
+    assert len(job.table.commits()) == DELIVERIES
+    assert_matches_sql(result, awkward_dir, query_sql(query))
+
+
 def test_a_redelivered_row_is_appended_once(spark, awkward_dir, tmp_path, deliver):
     releases = read_table(spark, awkward_dir, "releases")
     for row_ids in ([1, 1, 2], [3], [2, 4]):
@@ -81,7 +98,8 @@ def test_only_a_later_version_moves_a_case_to_another_month(spark, tmp_path, del
     job = MonthlyTrend(spark, str(tmp_path))
     steps = [("2024-02-01", "2024-02"), ("2024-01-01", "2024-02"), ("2024-03-01", "2024-03")]
     for row_id, (day, month) in enumerate(steps):
-        deliver(job, [{"row_id": row_id, "release_id": 1, "case_number": "A", "received_date": day}])
+        version = {"row_id": row_id, "release_id": 1, "case_number": "A", "received_date": day}
+        deliver(job, [version])
         assert tuples(job.result()) == [(month, 1)]
 
 
@@ -115,3 +133,12 @@ def test_each_arriving_workbook_is_taken_once(spark, tmp_path, inbox):
     rows = tuples(job.result(), "case_number", "release_id", "workbook_id")
     assert rows == [("A", 3, 1), ("B", None, None)]
     assert tuples(job.rejected(), "workbook_id", "status") == [(2, "unreadable")]
+
+
+def test_a_file_with_an_old_date_is_not_passed_over(spark, tmp_path, inbox):
+    job = WorkbookIngest(spark, str(tmp_path))
+    for case, modified in [("A", 1_700_000_000), ("B", 1_000_000_000)]:
+        (inbox / f"{case}.xlsx").write_bytes(table(["CASE_NUMBER"], [case]))
+        os.utime(inbox / f"{case}.xlsx", (modified, modified))
+        job.catch_up(workbook_stream(spark, str(inbox)))
+    assert tuples(job.result(), "case_number") == [("A",), ("B",)]

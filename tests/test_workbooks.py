@@ -11,7 +11,7 @@ import pytest
 from tests.awkward_tables import write_table
 from tests.support import assert_matches_sql, frame, tuples
 from tests.xlsx_files import row, table, text, workbook
-from visadocket.plans import cleaning, streams
+from visadocket.plans import cleaning, quality, streams
 from visadocket.plans.duckdb_sql import query_sql
 from visadocket.schema import CLEAN_TYPES, FILING_TYPES, ID
 from visadocket.sources import workbooks
@@ -34,7 +34,7 @@ FILES = {
 @pytest.fixture
 def archive_dir(tmp_path):
     files = [
-        {"workbook_id": number, "release_id": 1, "file_name": "../_same.xlsx", "file_bytes": content}
+        {"workbook_id": number, "release_id": 1, "file_name": "../_a.xlsx", "file_bytes": content}
         for number, content in FILES.items()
     ]
     write_table(tmp_path, "workbooks", files)
@@ -94,7 +94,7 @@ def test_rejected_files_give_no_rows_and_stop_nothing(spark, archive_dir):
 
 
 def test_header_audit(spark, archive_dir):
-    audit = cleaning.workbook_header_audit(spark, archive_dir)
+    audit = quality.workbook_header_audit(spark, archive_dir)
     figures = ("status", "data_rows", "array_size(missing_columns)", "extra_columns")
     assert tuples(audit, "workbook_id", *figures) == [
         (1, "ok", 2, 36, ["NOTE"]),
@@ -140,7 +140,7 @@ def test_no_sample_row_with_a_value_is_lost(spark, sample_dir):
                 sheet = archive.read("xl/" + re.search(r'"rId1".*?Target="(.*?)"', links)[1])
             rows = re.findall(r'<row r="(?!1").*?</row>', sheet.decode(), re.DOTALL)
             expected[file["workbook_id"]] = sum(bool(re.search("[^>]</[vt]>", r)) for r in rows)
-    audit = cleaning.workbook_header_audit(spark, sample_dir).where("status != 'unreadable'")
+    audit = quality.workbook_header_audit(spark, sample_dir).where("status != 'unreadable'")
     assert dict(tuples(audit, "workbook_id", "data_rows")) == expected
 
 

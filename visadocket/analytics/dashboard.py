@@ -1,4 +1,4 @@
-"""The figures of the dashboard. All take enriched filings, whole or already selected."""
+"""The figures of the dashboard. They take enriched filings, whole or already selected."""
 
 from collections.abc import Sequence
 from functools import reduce
@@ -83,15 +83,21 @@ def date_spans(filings: DataFrame, *keys: str) -> DataFrame:
     )
 
 
-def coverage_by_year(filings: DataFrame) -> DataFrame:
-    """Filings, date range and months with data per year; undated filings have a null year."""
-    by_month = filings.selectExpr("*", "month(primary_date) AS month")
-    months = date_spans(by_month, "received_year", "fiscal_year", "month")
+def month_spans(filings: DataFrame) -> DataFrame:
+    """The :func:`date_spans` of each month with both its years: all a page needs about dates."""
+    return date_spans(filings, "received_year", "fiscal_year", "received_month")
+
+
+def coverage_by_year(months: DataFrame) -> DataFrame:
+    """Filings, date range and months with data per year, from :func:`month_spans`.
+
+    Undated filings have a null year.
+    """
     totals = named(
         filings="sum(filings)",
         first_date="min(first_date)",
         last_date="max(last_date)",
-        months_covered="size(collect_set(month))",
+        months_covered="size(collect_set(received_month))",
     )
     return by_year_type(months).groupBy("year_type", "year_no").agg(*totals)
 
@@ -197,22 +203,23 @@ def preview(filings: DataFrame, size: int = PREVIEW_SIZE) -> DataFrame:
     return select_present(add_period_labels(numbered), ["row_no", *PREVIEW_COLUMNS])
 
 
-def panels(filings: DataFrame, selected: DataFrame, year_type: str) -> DataFrame:
+def panels(months: DataFrame, selected: DataFrame, year_type: str) -> DataFrame:
     """Every figure of a dashboard page as ``panel``, ``label``, ``detail`` and ``amount``.
 
-    The monthly trend covers all ``filings``, every other panel the ``selected`` ones. Quarters
-    are shown for fiscal years only.
+    The monthly trend comes from the :func:`month_spans` of the whole table, every other panel
+    from the ``selected`` filings. Quarters are shown for fiscal years only.
     """
 
     def entries(rows: DataFrame, panel: str, label: str, amount: str = "filings") -> DataFrame:
         return rows.selectExpr(f"'{panel}'", f"string({label})", "''", f"double({amount})")
 
     figures = headline_figures(selected).unpivot([], None, "figure", "amount")
+    trend = months.dropna(subset="received_month").groupBy("received_month")
     parts = [
         all_rankings(selected).selectExpr("panel", "label", "detail", "double(filings) AS amount"),
         entries(figures, "kpi", "figure", "amount"),
         entries(count_filings(selected, "worksite_state"), "state", "worksite_state"),
-        entries(count_filings(filings, "received_month"), "month", "received_month"),
+        entries(trend.agg(*named(filings="sum(filings)")), "month", "received_month"),
     ]
     if year_type == FISCAL:
         parts.append(entries(quarter_counts(selected), "quarter", "fiscal_quarter"))

@@ -1,6 +1,7 @@
 """What happened to cases between releases. All take typed release rows, repeats included."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from visadocket.functions import periods
 from visadocket.functions.expressions import named
@@ -8,6 +9,7 @@ from visadocket.functions.periods import VERSION_DATE
 from visadocket.functions.text import normalized
 from visadocket.operators.sequences import with_previous
 from visadocket.operators.versions import RELEASE_ORDER, latest_per_case, version_rank
+from visadocket.schema import FILING_TYPES
 
 
 def prefer_dated_versions(versions: DataFrame) -> DataFrame:
@@ -68,6 +70,37 @@ def version_history(versions: DataFrame) -> DataFrame:
     )
 
 
+def pending_changes(versions: DataFrame, stored: DataFrame) -> DataFrame:
+    """The stored filings that merging ``versions`` would alter, and in which columns.
+
+    Columns are listed by whether the merge would fill a null, clear a value or change one. A
+    reprint that replaces a filing with equal values is left out.
+    """
+    rank, whole = f"{version_rank(())} AS rank", f"struct({', '.join(FILING_TYPES)})"
+    old = stored.selectExpr("case_number", rank, f"{whole} AS before").alias("old")
+    new = latest_per_case(versions).selectExpr(
+        "case_number", *RELEASE_ORDER, rank, f"{whole} AS after"
+    )
+    replaces = F.expr("old.case_number <=> new.case_number AND new.rank >= old.rank")
+
+    def columns_where(test: str) -> str:
+        names = (f"IF({test.format(name)}, '{name}', NULL)" for name in FILING_TYPES)
+        return f"sort_array(array_compact(array({', '.join(names)})))"
+
+    return (
+        new.alias("new")
+        .join(old, replaces)
+        .where("before != after")
+        .selectExpr(
+            "new.case_number",
+            *RELEASE_ORDER,
+            f"{columns_where('before.{0} IS NULL AND after.{0} IS NOT NULL')} AS filled_columns",
+            f"{columns_where('before.{0} IS NOT NULL AND after.{0} IS NULL')} AS cleared_columns",
+            f"{columns_where('before.{0} != after.{0}')} AS changed_columns",
+        )
+    )
+
+
 def status_changes(versions: DataFrame) -> DataFrame:
     """How often, in how many cases and how soon one status follows another.
 

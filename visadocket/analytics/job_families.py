@@ -38,7 +38,8 @@ def title_families(filings: DataFrame, min_filings: int = 3) -> DataFrame:
     preference = """support IS NULL, is_part DESC, IF(support IS NULL, part_no, -word_count),
         support DESC, phrase"""
     phrases = Lookup(jobs).join(_phrases(titles), ["phrase"], "left")
-    chosen = first_per_group(phrases.where("is_part OR support > 0"), ["job_title_norm"], preference)
+    candidates = phrases.where("is_part OR support > 0")
+    chosen = first_per_group(candidates, ["job_title_norm"], preference)
     members = materialize(
         chosen.selectExpr("job_title_norm", "phrase AS family", "filings"), "families"
     )

@@ -4,27 +4,104 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
-from visadocket.functions.cells import date_cell, is_missing, number_cell
+from visadocket.functions.cells import date_cell, is_missing, number_cell, text_cell
 from visadocket.functions.expressions import named
 from visadocket.functions.periods import VERSION_DATE, day_of
+from visadocket.functions.repairs import REPAIRABLE_COLUMNS, repair_of
+from visadocket.functions.text import normalized
 from visadocket.operators.conform import type_cells
+from visadocket.operators.joins import Lookup
 from visadocket.schema import DATE, FILING_TYPES, NUMBER, TEXT
 
 _KINDS = {TEXT: "text", DATE: "date", NUMBER: "number"}
 
+# Columns that hold one of a few codes, whose mix changes little from one release to the next.
+CODED_COLUMNS = (
+    "case_status",
+    "visa_class",
+    "full_time_position",
+    "employer_state",
+    "worksite_state",
+    "wage_unit_of_pay",
+    "pw_unit_of_pay",
+    "pw_wage_level",
+)
+
 
 def find_unreadable_cells(release_rows: DataFrame) -> DataFrame:
     """Every date or number cell that holds something, yet becomes null when it is typed."""
-    fails = f"""IF(expected = 'date',
-        {date_cell("raw_value")} IS NULL, {number_cell("raw_value")} IS NULL)"""
     return (
         _cells(release_rows, (DATE, NUMBER))
-        .where(f"NOT {is_missing('raw_value')} AND {fails}")
+        .where(f"NOT {is_missing('raw_value')} AND NOT {_is_readable('raw_value')}")
         .selectExpr("row_id", "column_name", "release_id", "expected", "raw_value")
         .distinct()
     )
 
 
+def find_repairs(release_rows: DataFrame) -> DataFrame:
+    """The unreadable cells that a repair rule saves, with the ``rule`` and ``repaired_value``."""
+    cells = [
+        f"'{name}', '{_KINDS[FILING_TYPES[name]]}', {name}, {repair_of(name)}"
+        for name in REPAIRABLE_COLUMNS
+    ]
+    stacked = f"stack({len(cells)}, {', '.join(cells)}) AS (column_name, expected, raw_value, fix)"
+    repairs = (
+        release_rows.selectExpr("row_id", "release_id", stacked)
+        .where(f"fix IS NOT NULL AND {_is_readable('fix.text')}")
+        .selectExpr("* EXCEPT (expected, fix)", "fix.rule", "fix.text AS repaired_value")
+    )
+    return repairs.distinct()
+
+
+def find_split_cases(versions: DataFrame) -> DataFrame:
+    """Case numbers written in ways that differ only in padding or letter case.
+
+    Deduplication compares exact text, so each of the ``spellings`` counts as a filing of its own.
+    """
+    return (
+        versions.groupBy("case_number")
+        .count()
+        .groupBy(*named(case_number_norm=normalized("case_number")))
+        .agg(*named(spellings="count(*)", row_count="sum(count)"))
+        .where("spellings > 1 AND case_number_norm != ''")
+    )
+
+
+def measure_drift(release_rows: DataFrame) -> DataFrame:
+    """How far the mix of values in each coded column moved from one release to the next.
+
+    The ``drift`` is the share of rows that would need another value to restore the earlier mix. The
+    ``rising_value`` gained the most share, ``gain``; a missing value counts as empty text.
+    """
+    cells = [f"'{name}', coalesce({text_cell(name)}, '')" for name in CODED_COLUMNS]
+    stacked = f"stack({len(cells)}, {', '.join(cells)}) AS (column_name, value)"
+    keys = ["release_id", "column_name", "value"]
+    counts = release_rows.selectExpr("release_id", stacked).groupBy(*keys).count()
+    # One row per quarterly release.
+    sizes = release_rows.groupBy("release_id").agg(*named(size="count(*)"))
+    sequence = sizes.selectExpr(
+        "*",
+        "IF(row_number() OVER (ORDER BY release_id) > 1, release_id, NULL) AS as_later",
+        "lead(release_id) OVER (ORDER BY release_id) AS as_earlier",
+    )
+    roles = "stack(2, as_later, count / size, as_earlier, -count / size) AS (release_id, share)"
+    shifts = (
+        Lookup(sequence)
+        .join(counts, ["release_id"])
+        .selectExpr("column_name", "value", roles)
+        .where("release_id IS NOT NULL")
+        .groupBy(*keys)
+        .agg(*named(shift="sum(share)"))
+    )
+    return shifts.groupBy("release_id", "column_name").agg(
+        *named(
+            drift="sum(abs(shift)) / 2",
+            rising_value="min_by(value, struct(-shift, value))",
+            gain="max(shift)",
+        )
+    )
+
+
 def profile_columns(release_rows: DataFrame) -> DataFrame:
     """Per release and column: missing and unreadable cells, distinct values, longest cell.
 
@@ -79,6 +156,11 @@ def release_timeliness(release_rows: DataFrame, releases: DataFrame) -> DataFram
     )
 
 
+def _is_readable(cell: str) -> str:
+    """Whether a cell can be read as the ``expected`` date or number."""
+    return f"IF(expected = 'date', {date_cell(cell)} IS NOT NULL, {number_cell(cell)} IS NOT NULL)"
+
+
 def _cells(release_rows: DataFrame, types: Collection[str]) -> DataFrame:
     """One row per cell in the filing columns of the given types."""
     cells = [

@@ -1,5 +1,7 @@
 """What employers offer, compared with the prevailing wage and with each other."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from visadocket.analytics.employers import HAS_EMPLOYER
@@ -15,6 +17,9 @@ MIN_WAGES = 20
 # An offer counts as below the prevailing wage only under this ratio, since rates are rounded.
 UNDERPAID_RATIO = 0.99
 
+# The pay units that the application form offers.
+PAY_UNITS = ("Hour", "Week", "Bi-Weekly", "Month", "Year")
+
 _MARKET = ["fiscal_year", "soc_code"]
 _HAS_MARKET = "fiscal_year IS NOT NULL AND soc_code IS NOT NULL"
 
@@ -61,14 +66,14 @@ def offers_against_prevailing(filings: DataFrame) -> DataFrame:
     return merge_summaries(keys, counts, exact_median(ratios, keys, "ratio", "median_ratio"))
 
 
-def implausible_wages(filings: DataFrame, spread: float = 4) -> DataFrame:
+def implausible_wages(filings: DataFrame, spread: float = 4, keep: Sequence[str] = ()) -> DataFrame:
     """Filings that pay more than ``spread`` times, or less than that part of, the usual wage."""
     usual = (
         exact_quantiles(filings, ["soc_code"], "wage_annual_from", median_wage=0.5)
         .where(f"observations >= {MIN_WAGES} AND median_wage > 0")
         .drop("observations")
     )
-    wages = filings.selectExpr("case_number", "soc_code", "wage_annual_from")
+    wages = filings.selectExpr("case_number", "soc_code", "wage_annual_from", *keep)
     direction = f"""CASE WHEN wage_annual_from > median_wage * {spread}D THEN 'high'
         WHEN wage_annual_from < median_wage / {spread}D THEN 'low' END"""
     return (
@@ -79,6 +84,32 @@ def implausible_wages(filings: DataFrame, spread: float = 4) -> DataFrame:
     )
 
 
+def likely_pay_units(filings: DataFrame, tolerance: float = 2) -> DataFrame:
+    """For implausible wages, the pay unit that brings the rate closest to the usual wage.
+
+    A filing is listed only if that unit gets it within a factor of ``tolerance`` of the usual wage.
+    """
+    rate, unit = "wage_rate_of_pay_from", "wage_unit_of_pay"
+    wages = {name: annual_wage(rate, f"'{name}'", fix_biweekly=True) for name in PAY_UNITS}
+    options = (
+        f"struct(abs(ln({wage} / median_wage)) AS gap, '{name}' AS unit, {wage} AS wage)"
+        for name, wage in wages.items()
+    )
+    return (
+        implausible_wages(filings, keep=[rate, unit])
+        .selectExpr("*", f"least({', '.join(options)}) AS best")
+        .where(f"best.gap <= ln({tolerance}D)")
+        .selectExpr(
+            "case_number",
+            rate,
+            unit,
+            "median_wage",
+            "best.unit AS suggested_unit",
+            "best.wage AS suggested_wage",
+        )
+    )
+
+
 def market_position(filings: DataFrame) -> DataFrame:
     """Each employer's mean wage percentile among all filings for the same occupation and year."""
     offers = filings.where(_HAS_MARKET).selectExpr(

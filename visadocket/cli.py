@@ -6,23 +6,37 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from visadocket.jobs.clean import clean_release_rows, clean_workbook_files
+from visadocket.jobs.clean import clean_release_rows, clean_workbook_files, save_clean_table
 from visadocket.jobs.dashboard import clean_and_report, publish_dashboard
 from visadocket.jobs.incremental import FilingStore, ReleaseLoader
+from visadocket.operators.conform import repair_cells, tag_sources
 from visadocket.operators.selection import Selection
 from visadocket.plans.catalog import named_queries
 from visadocket.schema import CALENDAR, FISCAL
 from visadocket.session import build_session, tuned
 from visadocket.sources.tables import STORED_FILINGS, load_filings, read_table
 from visadocket.sources.workbooks import tagged_files
-from visadocket.streaming.ingest import WorkbookIngest
-from visadocket.streaming.sources import workbook_stream
+from visadocket.streaming.cases import LatestFilings, MonthlyTrend
+from visadocket.streaming.ingest import RowHistory, WorkbookIngest
+from visadocket.streaming.monitors import EmployerBursts, SelectionAlerts, StateWindows
+from visadocket.streaming.sources import release_row_stream, workbook_stream
 from visadocket.workspace import save_named
 
 Command = Callable[[SparkSession, Namespace], None]
 
 _YEAR_TYPES = {"calendar": CALENDAR, "fiscal": FISCAL}
 
+# Each streaming job, the source that it reads, and the tables of a data folder that it needs.
+_STREAM_JOBS = {
+    "workbooks": (WorkbookIngest, workbook_stream, ()),
+    "history": (RowHistory, release_row_stream, ("releases",)),
+    "latest": (LatestFilings, release_row_stream, ()),
+    "monthly-trend": (MonthlyTrend, release_row_stream, ()),
+    "alerts": (SelectionAlerts, release_row_stream, ("selections",)),
+    "state-windows": (StateWindows, release_row_stream, ()),
+    "bursts": (EmployerBursts, release_row_stream, ()),
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Row counts, rejections and model quality are logged."""
@@ -61,20 +75,31 @@ def merge(spark: SparkSession, args: Namespace) -> None:
     if not store.table.commits():
         store.start_from(read_table(spark, args.data, STORED_FILINGS))
     store.merge(*_release_tables(spark, args)).groupBy("merge_action").count().show()
+    if args.publish:
+        save_clean_table(store.table.read(), args.publish)
 
 
 def load(spark: SparkSession, args: Namespace) -> None:
     """Load releases one by one, skipping those that the ledger shows as finished."""
     loader = ReleaseLoader(spark, args.output)
-    loader.load(read_table(spark, args.data, "release_rows"), args.stop_after)
+    release_rows, releases = _release_tables(spark, args)
+    loader.load(release_rows, args.stop_after)
     loader.ledger().show(1000)
+    if args.publish:
+        save_clean_table(tag_sources(loader.table.read(), releases), args.publish)
 
 
 def watch(spark: SparkSession, args: Namespace) -> None:
-    """Append the rows of workbooks that have arrived in a folder since the last run."""
-    trigger = {"processingTime": args.every} if args.every else {}
-    job = WorkbookIngest(spark, args.output)
-    job.start(workbook_stream(spark, args.folder), **trigger).awaitTermination()
+    """Run a streaming job over the files that have arrived in a folder since its last run."""
+    job_type, open_stream, tables = _STREAM_JOBS[args.job]
+    if tables and not args.data:
+        raise SystemExit(f"The {args.job} job needs --data, a folder with: {', '.join(tables)}")
+    job = job_type(spark, args.output, *(read_table(spark, args.data, name) for name in tables))
+    stream = open_stream(spark, args.folder)
+    if args.every:
+        job.start(stream, processingTime=args.every).awaitTermination()
+    else:
+        job.catch_up(stream)
 
 
 def query(spark: SparkSession, args: Namespace) -> None:
@@ -105,21 +130,35 @@ def build_parser() -> ArgumentParser:
         metavar="TAG=PATH",
         help="a release's file, folder or glob; repeat for each release, oldest first",
     )
-    add(clean_releases)
+    _add_repair(add(clean_releases))
     _add_filters(add(dashboard)).add_argument(
         "--table", default=STORED_FILINGS, help="name of the table, without .parquet or .csv"
     )
-    _add_filters(add(refresh))
-    add(merge)
-    add(load).add_argument("--stop-after", type=int, metavar="N", help="releases to load at most")
+    _add_filters(_add_repair(add(refresh)))
+    _add_publish(_add_repair(add(merge)))
+    _add_publish(_add_repair(add(load))).add_argument(
+        "--stop-after", type=int, metavar="N", help="releases to load at most"
+    )
     watching = add(watch, reads_data=False)
-    watching.add_argument("--folder", required=True, help="where the .xlsx files arrive")
+    watching.add_argument("job", choices=list(_STREAM_JOBS))
+    watching.add_argument("--folder", required=True, help="where .xlsx or Parquet files arrive")
+    watching.add_argument("--data", help="folder with the releases or selections, if needed")
     watching.add_argument("--every", help="keep running, and look this often, e.g. '5 minutes'")
     names = list(named_queries())
     add(query).add_argument("name", choices=names, metavar="NAME", help=", ".join(names))
     return parser
 
 
+def _add_repair(options: ArgumentParser) -> ArgumentParser:
+    options.add_argument("--repair", action="store_true", help="read cells like $1,000 as well")
+    return options
+
+
+def _add_publish(options: ArgumentParser) -> ArgumentParser:
+    options.add_argument("--publish", metavar="FOLDER", help="also save the table for reports")
+    return options
+
+
 def _add_filters(options: ArgumentParser) -> ArgumentParser:
     filters = options.add_argument_group("filters")
     filters.add_argument("--year-type", choices=list(_YEAR_TYPES), default="calendar")
@@ -156,7 +195,8 @@ def _tagged_path(text: str) -> tuple[str, str]:
 
 
 def _release_tables(spark: SparkSession, args: Namespace) -> tuple[DataFrame, DataFrame]:
-    return read_table(spark, args.data, "release_rows"), read_table(spark, args.data, "releases")
+    rows = read_table(spark, args.data, "release_rows")
+    return repair_cells(rows) if args.repair else rows, read_table(spark, args.data, "releases")
 
 
 def _show_headline(panels: DataFrame) -> None:

@@ -4,11 +4,12 @@ The output folder is a data folder for the dashboard and every report.
 """
 
 import logging
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from visadocket.operators.conform import add_helper_columns, tag_sources
+from visadocket.operators.conform import add_helper_columns, stack_releases, tag_sources
 from visadocket.operators.versions import latest_from_cells
 from visadocket.schema import STORED_TYPES
 from visadocket.session import tuned
@@ -40,6 +41,11 @@ def clean_release_rows(
     return save_clean_table(tag_sources(latest, releases), output_dir, csv_copy)
 
 
+def clean_tables(releases: Mapping[str, DataFrame], output_dir: str) -> CleanTable:
+    """Clean tables of any layout, such as CSV extracts, given by source tag and oldest first."""
+    return save_clean_table(latest_from_cells(stack_releases(releases)), output_dir)
+
+
 def clean_workbook_files(files: DataFrame, output_dir: str) -> CleanTable:
     """Clean workbooks given as ``content``, ``release_id``, ``workbook_id`` and ``source_tag``.
 

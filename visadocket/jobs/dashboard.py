@@ -10,8 +10,9 @@ from visadocket.functions import periods
 from visadocket.functions.expressions import derive, select_present
 from visadocket.jobs.clean import clean_release_rows
 from visadocket.jobs.export import EXPORT_COLUMNS, export_filings
-from visadocket.operators.enrich import enrich
+from visadocket.operators.enrich import add_names_and_wage
 from visadocket.operators.selection import Selection, latest_year, select_filings
+from visadocket.session import tuned
 from visadocket.workspace import materialize, run_together, save_named
 
 # All that the panels, the preview and the export read from the selected filings.
@@ -34,37 +35,43 @@ class DashboardPage:
     export_path: str
     panels: DataFrame
     preview: DataFrame
+    wages: DataFrame
     years: DataFrame
+    coverage: DataFrame
     states: DataFrame
     titles: DataFrame
 
 
 def publish_dashboard(filings: DataFrame, selection: Selection, output_dir: str) -> DashboardPage:
-    """Save the panels, the preview, the three pick lists and the CSV export of a selection.
+    """Save every table of a page, and the CSV export of its selection.
 
     The filters run once; everything about the selection is read from that narrow result.
 
     Raises:
         ValueError: If no filing has a year.
     """
-    latest = latest_year(filings, selection.year_type)
-    if selection.year is None:
-        selection = replace(selection, year=latest)
-    selected = _materialize_selection(filings, selection)
-
-    caption = periods.period_label("first_day", "last_day")
-    tables = {
-        "panels": dashboard.panels(filings, selected, selection.year_type),
-        "preview": dashboard.preview(selected),
-        "years": derive(dashboard.year_choices(filings), caption=caption),
-        "states": dashboard.state_choices(filings),
-        "titles": dashboard.title_choices(filings),
-    }
-    export_path, *saved = run_together(
-        filings.sparkSession,
-        partial(export_filings, selected, selection.year_type, selection.year, output_dir),
-        *(partial(save_named, table, name, output_dir) for name, table in tables.items()),
-    )
+    with tuned(filings.sparkSession):
+        months = materialize(dashboard.month_spans(filings), "months")
+        latest = latest_year(months, selection.year_type)
+        if selection.year is None:
+            selection = replace(selection, year=latest)
+        selected = _materialize_selection(filings, selection)
+
+        caption = periods.period_label("first_day", "last_day")
+        tables = {
+            "panels": dashboard.panels(months, selected, selection.year_type),
+            "preview": dashboard.preview(selected),
+            "wages": dashboard.wage_bins(selected),
+            "years": derive(dashboard.year_choices(months), caption=caption),
+            "coverage": dashboard.coverage_by_year(months),
+            "states": dashboard.state_choices(filings),
+            "titles": dashboard.title_choices(filings),
+        }
+        export_path, *saved = run_together(
+            filings.sparkSession,
+            partial(export_filings, selected, selection.year_type, selection.year, output_dir),
+            *(partial(save_named, table, name, output_dir) for name, table in tables.items()),
+        )
     return DashboardPage(selection, export_path, **dict(zip(tables, saved)))
 
 
@@ -72,10 +79,12 @@ def clean_and_report(
     release_rows: DataFrame, releases: DataFrame, selection: Selection, output_dir: str
 ) -> DataFrame:
     """Clean the releases into a Parquet table, then save and return a page's panels from it."""
-    filings = enrich(clean_release_rows(release_rows, releases, output_dir, csv_copy=False).filings)
-    selected = _materialize_selection(filings, selection)
-    panels = dashboard.panels(filings, selected, selection.year_type)
-    return save_named(panels, "panels", output_dir)
+    clean = clean_release_rows(release_rows, releases, output_dir, csv_copy=False)
+    filings = add_names_and_wage(clean.filings)
+    with tuned(filings.sparkSession):
+        selected = _materialize_selection(filings, selection)
+        panels = dashboard.panels(dashboard.month_spans(filings), selected, selection.year_type)
+        return save_named(panels, "panels", output_dir)
 
 
 def _materialize_selection(filings: DataFrame, selection: Selection) -> DataFrame:

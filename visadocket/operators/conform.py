@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from visadocket.functions import periods
 from visadocket.functions.cells import typed_cell
-from visadocket.functions.expressions import quoted, unfused
+from visadocket.functions.expressions import derive, quoted, unfused
+from visadocket.functions.repairs import REPAIRABLE_COLUMNS, repair_of
 from visadocket.functions.text import location
 from visadocket.schema import FILING_TYPES, column_for_header
 
@@ -49,6 +50,12 @@ def stack_releases(releases: Mapping[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def repair_cells(cells: DataFrame) -> DataFrame:
+    """Rewrite cells such as '$1,000' and '31.12.2024', which typing would turn into null."""
+    repaired = {name: f"coalesce({repair_of(name)}.text, {name})" for name in REPAIRABLE_COLUMNS}
+    return derive(cells, **repaired)
+
+
 def type_cells(cells: DataFrame, types: Mapping[str, str] = FILING_TYPES) -> DataFrame:
     """Read the text columns named in ``types`` as typed values; other columns pass through."""
     typed = {name: typed_cell(name, kind) for name, kind in types.items()}

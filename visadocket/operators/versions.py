@@ -7,7 +7,6 @@ An undated row counts as the latest of all, and all rows without a case number f
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from visadocket.functions.expressions import quoted
 from visadocket.functions.periods import VERSION_DATE

@@ -12,6 +12,7 @@ from visadocket.plans import (
     history,
     market,
     models,
+    quality,
     saved_selections,
     storage,
     streams,
@@ -19,6 +20,7 @@ from visadocket.plans import (
 
 MODULES = (
     cleaning,
+    quality,
     storage,
     dashboard,
     saved_selections,

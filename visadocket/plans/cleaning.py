@@ -1,20 +1,21 @@
-"""From workbook files and sheet rows to the clean table, and the checks along the way."""
+"""From workbook files and sheet rows to the clean table."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from visadocket.analytics import quality
 from visadocket.jobs.clean import clean_release_rows, clean_workbook_files
 from visadocket.jobs.incremental import FilingStore, ReleaseLoader
+from visadocket.jobs.rebuild import rebuild_from_all_sources
 from visadocket.operators.conform import conform, tag_sources, type_cells
 from visadocket.schema import CELL_TYPES, CLEAN_TYPES, ORIGIN_TYPES
 from visadocket.sources import workbooks
+from visadocket.sources.saved_csv import read_archived_tables
 from visadocket.sources.tables import read_table
-from visadocket.workspace import save_named, scratch_folder, temporary_folder
+from visadocket.workspace import scratch_folder
 
 
 def clean_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn all workbook files into one typed row per case, saved as Parquet and CSV."""
-    files = tag_sources(_unpack_workbooks(spark, data_dir), read_table(spark, data_dir, "releases"))
+    files = tag_sources(_workbook_files(spark, data_dir), read_table(spark, data_dir, "releases"))
     return clean_workbook_files(files, output_dir or scratch_folder(spark, "clean")).filings
 
 
@@ -27,6 +28,20 @@ def clean_releases(spark: SparkSession, data_dir: str, output_dir: str | None =
     ).filings
 
 
+def rebuild_clean_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """One clean table from every source: old CSVs, stored filings, workbooks and sheet rows."""
+    return rebuild_from_all_sources(
+        saved_csv=read_archived_tables(read_table(spark, data_dir, "csv_files")),
+        stored=read_table(spark, data_dir, "stored_filings"),
+        workbook_files=_workbook_files(spark, data_dir),
+        release_rows=read_table(spark, data_dir, "release_rows"),
+        releases=read_table(spark, data_dir, "releases"),
+        output_dir=output_dir or scratch_folder(spark, "rebuild"),
+    ).filings
+
+
 def conform_release_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sheet row in the clean table's typed shape, with all versions and repeats kept."""
     rows = read_table(spark, data_dir, "release_rows")
@@ -57,41 +72,9 @@ def resume_release_load(
 
 def read_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The text cells of all workbook files, each row traceable to its file and sheet row."""
-    rows = workbooks.sheet_rows(workbooks.decode_workbooks(_unpack_workbooks(spark, data_dir)))
+    rows = workbooks.sheet_rows(workbooks.decode_workbooks(_workbook_files(spark, data_dir)))
     return type_cells(rows.drop("path", "release_id"), CELL_TYPES)
 
 
-def workbook_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Before loading: which workbooks are broken, and which columns clash, lack or are extra."""
-    files = read_table(spark, data_dir, "workbooks").selectExpr("workbook_id", "file_bytes content")
-    # Decoding costs far more than the files' size suggests, so even a small archive is spread out.
-    if files.rdd.getNumPartitions() < (cores := spark.sparkContext.defaultParallelism):
-        files = files.repartition(cores, "workbook_id")
-    return workbooks.audit_headers(workbooks.decode_workbooks(files))
-
-
-def unreadable_cells(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
-) -> DataFrame:
-    """Save every date and number cell that cleaning turns into null, so that it can be repaired."""
-    findings = quality.find_unreadable_cells(read_table(spark, data_dir, "release_rows"))
-    return save_named(findings, "unreadable_cells", output_dir)
-
-
-def release_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A profile of each column in each release, to spot a changed format or lost values."""
-    return quality.profile_columns(read_table(spark, data_dir, "release_rows"))
-
-
-def late_rows_by_release(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many rows of each release fall outside the quarter that it should cover."""
-    return quality.release_timeliness(
-        read_table(spark, data_dir, "release_rows"), read_table(spark, data_dir, "releases")
-    )
-
-
-def _unpack_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The archived downloads, unpacked into a shared folder and read from there."""
-    folder = temporary_folder(spark, "downloads")
-    workbooks.unpack_downloads(read_table(spark, data_dir, "workbooks"), folder)
-    return workbooks.downloaded_files(spark.read, folder)
+def _workbook_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    return workbooks.archived_files(read_table(spark, data_dir, "workbooks"))

@@ -127,7 +127,7 @@ def popular_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def year_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each year the table covers, and how many filings have no date."""
-    return dashboard.coverage_by_year(load_filings(spark, data_dir))
+    return dashboard.coverage_by_year(dashboard.month_spans(load_filings(spark, data_dir)))
 
 
 def selection_kpis(

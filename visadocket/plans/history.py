@@ -21,6 +21,12 @@ def case_version_history(
     return save_named(spans, "case_version_history", output_dir)
 
 
+def merge_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of the merge: which columns of which stored filings the releases would alter."""
+    stored = read_table(spark, data_dir, "stored_filings")
+    return history.pending_changes(_versions(spark, data_dir), stored)
+
+
 def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often and how soon cases go from one status to another."""
     return history.status_changes(_versions(spark, data_dir))

@@ -58,6 +58,11 @@ def wage_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return wages.implausible_wages(load_filings(spark, data_dir))
 
 
+def pay_unit_suggestions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The pay unit that was most likely meant, for outliers that another unit would explain."""
+    return wages.likely_pay_units(load_filings(spark, data_dir))
+
+
 def wage_market_position(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each employer pays above or below others for the same occupation and year."""
     return wages.market_position(load_filings(spark, data_dir))

@@ -1 +1,2 @@
-upper(replace(trim(regexp_replace(coalesce($1, ''), '[\t-\r\x1c-\x1f\x85\pZ]+', ' ', 'g'), ' '), 'ß', 'SS'))
+upper(replace(
+    trim(regexp_replace(coalesce($1, ''), '[\t-\r\x1c-\x1f\x85\pZ]+', ' ', 'g'), ' '), 'ß', 'SS'))

@@ -1,5 +1,5 @@
 -- stored_filings as the dashboard loads it.
-SELECT * REPLACE (CASE WHEN isfinite(wage_annual_from) THEN wage_annual_from END AS wage_annual_from)
+SELECT * REPLACE (finite(wage_annual_from) AS wage_annual_from)
 FROM (
     SELECT *,
         coalesce(received_date, decision_date, begin_date, original_cert_date, end_date)

@@ -5,12 +5,11 @@ from pyspark.sql import DataFrame, SparkSession
 from visadocket.analytics.dashboard import date_spans
 from visadocket.operators.conform import add_helper_columns
 from visadocket.schema import STORED_TYPES
-from visadocket.sources.archive import unpack_files
 from visadocket.sources.csv_table import read_csv, write_csv
 from visadocket.sources.parquet_table import YEAR_PARTITIONS, write_by_year
-from visadocket.sources.saved_csv import read_saved_tables
+from visadocket.sources.saved_csv import read_archived_tables
 from visadocket.sources.tables import STORED_FILINGS, load_filings, read_table
-from visadocket.workspace import scratch_folder, temporary_folder
+from visadocket.workspace import scratch_folder
 
 
 def load_stored_filings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,12 +19,7 @@ def load_stored_filings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_csv_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """The tables that were saved only as CSV, each completed with the helper columns it lacks."""
-    folder = temporary_folder(spark, "saved-csv")
-    archive = read_table(spark, data_dir, "csv_files")
-    unpack_files(archive, folder, "concat(file_id, '.csv')", "file_text")
-    return read_saved_tables(spark, folder).selectExpr(
-        "bigint(substring_index(file_name, '.', 1)) AS file_id", "* EXCEPT (file_name)"
-    )
+    return read_archived_tables(read_table(spark, data_dir, "csv_files"))
 
 
 def csv_round_trip(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

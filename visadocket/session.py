@@ -4,7 +4,7 @@ Only speed depends on them; every job gives the same result in any session.
 """
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -36,13 +36,17 @@ def build_session(
     return builder.config(map={**_APPLICATION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def tuned(spark: SparkSession, more: Mapping[str, str] | None = None) -> AbstractContextManager:
+    """The job settings, and any ``more``, as :func:`session_defaults`."""
+    return session_defaults(spark, {**JOB_SETTINGS, **(more or {})})
+
+
 @contextmanager
-def tuned(spark: SparkSession, more: Mapping[str, str] | None = None) -> Iterator[None]:
-    """For the length of a ``with`` block, apply the job settings that the session leaves open."""
-    wanted = {**JOB_SETTINGS, **(more or {})}
-    unset = [key for key in wanted if spark.conf.get(key, None) is None]
+def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the length of a ``with`` block, apply those settings that the session leaves open."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
     for key in unset:
-        spark.conf.set(key, wanted[key])
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:

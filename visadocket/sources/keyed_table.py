@@ -20,7 +20,7 @@ from visadocket.schema import ID, TEXT, ddl
 from visadocket.session import tuned
 from visadocket.sources.filesystem import FileSystem
 
-# What a commit can do with a row. 'inserted' promises that the key is new; 'updated' is always safe.
+# What a commit can do with a row. 'inserted' promises a new key; 'updated' is always safe.
 ACTIONS = ("inserted", "updated", "deleted", "ignored")
 
 # With more folders of changes than this, a commit rewrites the table as one folder.

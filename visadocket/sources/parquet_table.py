@@ -1,13 +1,11 @@
 """The filing table as Parquet, in the current layout and in the one that pandas wrote."""
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from visadocket.functions.cells import whole_number
 from visadocket.functions.expressions import quoted
 from visadocket.schema import CLEAN_TYPES, DATE, NUMBER, YEAR, column_for_header
-from visadocket.session import tuned
+from visadocket.session import session_defaults, tuned
 
 # A fiscal year spans two calendar years, so a year of either type is at most two folders.
 YEAR_PARTITIONS = ["fiscal_year", "received_year"]
@@ -28,12 +26,8 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     Tables that pandas saved have upper-case names, nanosecond timestamps and years as floats;
     these are converted. Columns outside the clean table's schema follow unchanged.
     """
-    try:
+    with session_defaults(spark, {"spark.sql.legacy.parquet.nanosAsLong": "true"}):
         table = spark.read.parquet(path)
-    except AnalysisException as error:
-        if error.getCondition() != "PARQUET_TYPE_ILLEGAL":
-            raise
-        table = spark.read.schema(_schema_with_nanoseconds(spark, path)).parquet(path)
 
     saved = {column_for_header(header): (header, kind) for header, kind in table.dtypes}
     wanted = {name: kind for name, kind in CLEAN_TYPES.items() if name in saved}
@@ -45,13 +39,6 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _schema_with_nanoseconds(spark: SparkSession, path: str) -> StructType:
-    """The schema with nanosecond timestamps as integers, found without changing ``spark``."""
-    probe = spark.newSession()
-    probe.conf.set("spark.sql.legacy.parquet.nanosAsLong", "true")
-    return probe.read.parquet(path).schema
-
-
 def _converted(header: str, saved_type: str, wanted_type: str) -> str:
     column = quoted(header)
     if saved_type == wanted_type:

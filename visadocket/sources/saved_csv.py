@@ -14,6 +14,8 @@ from visadocket.functions.expressions import derive
 from visadocket.operators.conform import type_cells
 from visadocket.operators.enrich import add_names_and_wage
 from visadocket.schema import CLEAN_TYPES
+from visadocket.sources.archive import unpack_files
+from visadocket.workspace import temporary_folder
 
 # A record runs up to the next line break outside quotes, a field up to the next such comma.
 _RECORD = r'(?:[^"\r\n]++|"[^"]*+")++'
@@ -53,6 +55,15 @@ def read_saved_tables(spark: SparkSession, folder: str) -> DataFrame:
     return add_names_and_wage(completed.drop("lacks"))
 
 
+def read_archived_tables(archive: DataFrame) -> DataFrame:
+    """The saved tables in an archive of ``file_id`` and ``file_text``, each row with its file."""
+    folder = temporary_folder(archive.sparkSession, "saved-csv")
+    unpack_files(archive, folder, "concat(file_id, '.csv')", "file_text")
+    return read_saved_tables(archive.sparkSession, folder).selectExpr(
+        "bigint(substring_index(file_name, '.', 1)) AS file_id", "* EXCEPT (file_name)"
+    )
+
+
 def _describe_files(spark: SparkSession, folder: str) -> DataFrame:
     """Per file: its records, the ``position`` of each column, and the helpers it ``lacks``."""
     texts = spark.read.text(folder, wholetext=True, pathGlobFilter="*.csv")

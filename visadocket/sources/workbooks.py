@@ -20,6 +20,7 @@ from pyspark.sql.streaming import DataStreamReader
 from visadocket.schema import FILING_TYPES
 from visadocket.sources.archive import unpack_files
 from visadocket.sources.xlsx import DECODING_ERRORS, FirstSheet
+from visadocket.workspace import temporary_folder
 
 # A download is named <release_id>_<workbook_id>.xlsx, so the file alone tells its place in order.
 _DOWNLOAD_PATTERN = r"/(-?\d+)_(-?\d+)\.xlsx\z"
@@ -75,6 +76,13 @@ def downloaded_files(reader: DataFrameReader | DataStreamReader, folder: str) ->
     )
 
 
+def archived_files(archive: DataFrame) -> DataFrame:
+    """The downloads in a workbook archive, unpacked into a shared folder and read from there."""
+    folder = temporary_folder(archive.sparkSession, "downloads")
+    unpack_downloads(archive, folder)
+    return downloaded_files(archive.sparkSession.read, folder)
+
+
 def tagged_files(spark: SparkSession, sources: Sequence[tuple[str, str]]) -> DataFrame:
     """Files of any name, from pairs of a source tag and a file, folder or glob, oldest first.
 

@@ -65,7 +65,7 @@ def materialize_measured(
 
 @contextmanager
 def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
-    """Share ``rows`` among the actions of a ``with`` block. A lost part is simply computed again."""
+    """Share ``rows`` among the actions of a ``with`` block. A lost part is computed again."""
     try:
         yield rows.persist(StorageLevel.DISK_ONLY)
     finally:
