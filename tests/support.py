@@ -10,7 +10,7 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tests.awkward_tables import ARROW_TYPES
 from visadocket.operators.enrich import enrich
@@ -38,10 +38,10 @@ def release_rows(spark: SparkSession, rows: Iterable[Mapping]) -> DataFrame:
     return frame(spark, TABLE_TYPES["release_rows"], numbered)
 
 
-def evaluate(spark: SparkSession, expression: str, kind: str, values: Iterable[Any]) -> list[Any]:
+def evaluate(spark: SparkSession, expression: Column, kind: str, values: Iterable[Any]) -> list:
     """The result of an expression over the column ``x`` for each of ``values``."""
     rows = frame(spark, {"x": kind}, ({"x": value} for value in values))
-    return [row[0] for row in rows.selectExpr(expression).collect()]
+    return [row[0] for row in rows.select(expression).collect()]
 
 
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:

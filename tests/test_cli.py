@@ -1,5 +1,7 @@
 """The command line, from files to saved results."""
 
+from datetime import datetime
+
 import pytest
 
 from tests.awkward_tables import write_table
@@ -47,6 +49,15 @@ def test_commands_leave_their_results(tiny_dir, tmp_path, command, result):
     assert (tmp_path / result).exists()
 
 
+@pytest.mark.parametrize(("option", "median"), [("", 52_000), ("--fix-biweekly", 26_000)])
+def test_a_dashboard_can_correct_biweekly_pay(spark, tmp_path, option, median):
+    pay = {"wage_rate_of_pay_from": 1000, "wage_unit_of_pay": "Bi-Weekly"}
+    write_table(tmp_path, "stored_filings", [{"received_date": datetime(2024, 1, 1), **pay}])
+    run(f"dashboard {option} --data {tmp_path} --output {tmp_path}/page")
+    panels = spark.read.parquet(f"{tmp_path}/page/panels.parquet")
+    assert tuples(panels.where("label = 'median_wage'"), "amount") == [(median,)]
+
+
 def test_watching_a_folder(spark, tmp_path):
     (tmp_path / "inbox").mkdir()
     (tmp_path / "inbox/1_1.xlsx").write_bytes(table(HEADER, ["A"]))

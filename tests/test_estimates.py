@@ -8,9 +8,9 @@ from itertools import product
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, duckdb_over, filings, tuples
-from visadocket.functions.expressions import derive
 from visadocket.models.denials import score_denial_risk
 from visadocket.models.forecast import forecast_filings, national_forecast
 from visadocket.models.occupations import predict_occupations
@@ -97,8 +97,8 @@ def test_wage_model_beats_the_median_without_seeing_the_answers(spark, sample_di
     assert error <= 0.7 * baseline
     assert backtest.metrics == pytest.approx({"log_error": error, "baseline_log_error": baseline})
 
-    other_wage = "IF(fiscal_year = 2024, least(wage_annual_from, 12345), wage_annual_from)"
-    altered = derive(table.where("wage_annual_from <= 1e6"), wage_annual_from=other_wage)
+    other_wage = F.expr("IF(fiscal_year = 2024, least(wage_annual_from, 12345), wage_annual_from)")
+    altered = table.where("wage_annual_from <= 1e6").withColumn("wage_annual_from", other_wage)
     assert_same_rows(
         tuples(predict_wages(altered, 2024).predictions, "case_number", "predicted_wage"),
         tuples(backtest.predictions, "case_number", "predicted_wage"),

@@ -9,6 +9,7 @@ from datetime import date, datetime, timedelta
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.support import evaluate
 from visadocket.functions import cells, names, periods, text, wages
@@ -79,14 +80,14 @@ def test_null_normalizes_to_empty_text(spark):
 
 def test_a_location_keeps_its_separator_but_a_place_needs_both_parts(spark):
     check(spark, text.location("x", "x"), TEXT, {" a": " a,  a", None: ", "})
-    check(spark, text.place("x", "'tx '"), TEXT, {" austin": "AUSTIN, TX", "\t": None, None: None})
+    check(spark, text.place("x", F.lit("tx ")), TEXT, {" a": "A, TX", "\t": None, None: None})
 
 
 @pytest.mark.parametrize(("fix_biweekly", "biweekly"), [(False, 520), (True, 260)])
 def test_annual_wage(spark, fix_biweekly, biweekly):
     expected = {"per Hour": 20800, "Week": 520, "Bi-Monthly": 260, "MONTH": 120, " yearly": 10}
     expected |= {"Bi-Weekly": biweekly, "Annual": None, None: None}
-    check(spark, wages.annual_wage("10D", "x", fix_biweekly), TEXT, expected)
+    check(spark, wages.annual_wage(F.lit(10.0), "x", fix_biweekly), TEXT, expected)
 
 
 def test_periods_of_a_date(spark):
@@ -99,21 +100,21 @@ def test_periods_of_a_date(spark):
         datetime(987, 4, 1): ("0987-04", 3, "FY987"),
         None: (None, None, None),
     }
-    check(spark, f"struct({', '.join(parts)})", DATE, expected)
+    check(spark, F.struct(*parts), DATE, expected)
 
 
 @pytest.mark.parametrize(
-    ("year_type", "year_of"), [(CALENDAR, periods.calendar_year), (FISCAL, periods.fiscal_year)]
+    ("year_type", "year_of"), [(CALENDAR, F.year), (FISCAL, periods.fiscal_year)]
 )
 def test_every_day_lies_within_the_bounds_of_its_year(spark, year_type, year_of):
-    first = periods.year_first_day(repr(year_type), year_of("x"))
-    last = periods.year_last_day(repr(year_type), year_of("x"))
+    first = periods.year_first_day(F.lit(year_type), year_of("x"))
+    last = periods.year_last_day(F.lit(year_type), year_of("x"))
     days = [date(2023, 1, 1) + timedelta(days) for days in range(731)]
-    assert all(evaluate(spark, f"x BETWEEN {first} AND {last}", "date", days))
+    assert all(evaluate(spark, F.col("x").between(first, last), "date", days))
 
 
 def test_period_caption(spark):
-    caption = periods.period_label("x", "x + 365")
+    caption = periods.period_label("x", F.date_add("x", 365))
     check(spark, caption, "date", {date(2023, 10, 1): "Oct 01, 2023 — Sep 30, 2024"})
 
 

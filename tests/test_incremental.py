@@ -23,8 +23,9 @@ from visadocket.sources.tables import read_table
 TYPES = {"key": TEXT, "value": ID}
 
 
-def changes(spark, values):
-    return frame(spark, TYPES, ({"key": key, "value": value} for key, value in values.items()))
+def changes(spark, values, action="'updated'"):
+    rows = frame(spark, TYPES, ({"key": key, "value": value} for key, value in values.items()))
+    return rows.selectExpr("*", f"{action} AS merge_action")
 
 
 def test_commits_replace_and_delete_rows_through_compaction(spark, tmp_path):
@@ -33,7 +34,7 @@ def test_commits_replace_and_delete_rows_through_compaction(spark, tmp_path):
     expected = {}
     batches = [{"a": 1, None: 1}, {"a": 2, "b": 2}, {"a": 0, None: 3}, {"b": 0}, {"a": 5}, {}]
     for number, batch in enumerate(batches):
-        table.commit(number, changes(spark, batch), "IF(value = 0, 'deleted', 'updated')")
+        table.commit(number, changes(spark, batch, "IF(value = 0, 'deleted', 'updated')"))
         expected = {key: value for key, value in (expected | batch).items() if value}
         assert dict(tuples(table.read())) == expected
         assert table.read().count() == len(expected)
@@ -43,11 +44,11 @@ def test_commits_replace_and_delete_rows_through_compaction(spark, tmp_path):
 @pytest.mark.parametrize(("limit", "join"), [(1000, "BroadcastHashJoin"), (1, "SortMergeJoin")])
 def test_replaced_keys_are_broadcast_only_while_they_are_few(spark, tmp_path, limit, join):
     table = KeyedTable(spark, str(tmp_path), TYPES, ["key"])
-    table.commit(0, changes(spark, {"a": 1, None: 1}), "'inserted'")
-    table.commit(1, changes(spark, {"b": 2}), "'inserted'")
+    table.commit(0, changes(spark, {"a": 1, None: 1}, "'inserted'"))
+    table.commit(1, changes(spark, {"b": 2}, "'inserted'"))
     assert "Join" not in plan_of(table.read())
 
-    table.commit(2, changes(spark, {"a": 0, None: 3}), "IF(value = 0, 'ignored', 'updated')")
+    table.commit(2, changes(spark, {"a": 0, None: 3}, "IF(value = 0, 'ignored', 'updated')"))
     with (
         patch.object(keyed_table, "MAX_BROADCAST_BYTES", limit),
         session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),

@@ -3,16 +3,24 @@
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visadocket.functions import periods
-from visadocket.functions.expressions import named, select_present
+from visadocket.functions.columns import has_values, select_present, stacked
+from visadocket.functions.measures import filing_count, filing_total
 from visadocket.operators.joins import merge_summaries
 from visadocket.operators.quantiles import exact_median
-from visadocket.operators.ranking import count_filings, rank_by_filings, top_counts, top_per_group
+from visadocket.operators.ranking import (
+    count_filings,
+    most_filings_first,
+    numbered,
+    top_counts,
+    top_per_group,
+    top_rows,
+)
 from visadocket.operators.selection import add_period_labels, by_year_type
-from visadocket.schema import CALENDAR, FISCAL
+from visadocket.schema import FISCAL, TEXT, YEAR_COLUMNS
 
 RANKING_SIZE = 25
 PICK_LIST_SIZE = 200
@@ -41,48 +49,54 @@ RANKING_KEYS = {
 
 def year_choices(filings: DataFrame) -> DataFrame:
     """The years of both types that have filings, with their bounds; the latest is the default."""
-    years = filings.selectExpr(
-        "collect_set(received_year) AS calendar_years", "collect_set(fiscal_year) AS fiscal_years"
-    )
-    both = f"stack(2, '{CALENDAR}', calendar_years, '{FISCAL}', fiscal_years)"
+    years = filings.agg(*(F.collect_set(name).alias(name) for name in YEAR_COLUMNS.values()))
     return (
-        years.selectExpr(f"{both} AS (year_type, years)")
-        .selectExpr("*", "explode(sort_array(years)) AS year_no")
-        .selectExpr(
+        by_year_type(years)
+        .select("year_type", F.sort_array("year_no").alias("years"))
+        .withColumn("year_no", F.explode("years"))
+        .select(
             "year_type",
             "year_no",
-            f"{periods.year_first_day('year_type', 'year_no')} AS first_day",
-            f"{periods.year_last_day('year_type', 'year_no')} AS last_day",
-            "year_no = array_max(years) AS is_default",
+            periods.year_first_day("year_type", "year_no").alias("first_day"),
+            periods.year_last_day("year_type", "year_no").alias("last_day"),
+            (F.col("year_no") == F.array_max("years")).alias("is_default"),
         )
     )
 
 
 def state_choices(filings: DataFrame) -> DataFrame:
     """The distinct worksite states as filed, ascending. Only that short list is sorted."""
-    return count_filings(filings, "worksite_state").selectExpr(
-        "worksite_state", "row_number() OVER (ORDER BY worksite_state) AS list_rank"
-    )
+    states = filings.select("worksite_state").where(has_values("worksite_state")).distinct()
+    return numbered(states, ["worksite_state"])
 
 
 def title_choices(filings: DataFrame, k: int = PICK_LIST_SIZE) -> DataFrame:
     """The ``k`` most frequent normalized job titles and occupation titles, from one scan."""
-    lists = ", ".join(
-        f"'{name}', {f'{name}_norm' if f'{name}_norm' in filings.columns else 'string(NULL)'}"
-        for name in ("job_title", "soc_title")
-    )
-    titles = filings.selectExpr(f"stack(2, {lists}) AS (list_name, title)")
-    counts = count_filings(titles, "list_name", "title")
-    return top_per_group(counts, ["list_name"], "filings DESC, title", k).drop("filings")
+
+    def entry(name: str) -> tuple[Column, Column]:
+        is_loaded = f"{name}_norm" in filings.columns
+        return F.lit(name), F.col(f"{name}_norm") if is_loaded else F.lit(None).cast(TEXT)
+
+    both = stacked(entry("job_title"), entry("soc_title")).alias("list_name", "title")
+    counts = count_filings(filings.select(both), "list_name", "title")
+    return top_per_group(counts, ["list_name"], most_filings_first("title"), k).drop("filings")
 
 
 def date_spans(filings: DataFrame, *keys: str) -> DataFrame:
     """Per group, the number of ``filings`` and the ``first_date`` and ``last_date`` of filing."""
     return filings.groupBy(*keys).agg(
-        *named(filings="count(*)", first_date="min(primary_date)", last_date="max(primary_date)")
+        filing_count(),
+        F.min("primary_date").alias("first_date"),
+        F.max("primary_date").alias("last_date"),
     )
 
 
+def merged_spans() -> list[Column]:
+    """The aggregates that turn :func:`date_spans` into those of coarser groups."""
+    first, last = F.min("first_date").alias("first_date"), F.max("last_date").alias("last_date")
+    return [filing_total(), first, last]
+
+
 def month_spans(filings: DataFrame) -> DataFrame:
     """The :func:`date_spans` of each month with both its years: all a page needs about dates."""
     return date_spans(filings, "received_year", "fiscal_year", "received_month")
@@ -93,13 +107,8 @@ def coverage_by_year(months: DataFrame) -> DataFrame:
 
     Undated filings have a null year.
     """
-    totals = named(
-        filings="sum(filings)",
-        first_date="min(first_date)",
-        last_date="max(last_date)",
-        months_covered="size(collect_set(received_month))",
-    )
-    return by_year_type(months).groupBy("year_type", "year_no").agg(*totals)
+    covered = F.size(F.collect_set("received_month")).alias("months_covered")
+    return by_year_type(months).groupBy("year_type", "year_no").agg(*merged_spans(), covered)
 
 
 def headline_figures(filings: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
@@ -111,7 +120,7 @@ def headline_figures(filings: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
         filings.groupBy(*keys, "employer_name_norm")
         .count()
         .groupBy(*keys)
-        .agg(*named(filings="coalesce(sum(count), 0)", employers="count(*)"))
+        .agg(F.zeroifnull(F.sum("count")).alias("filings"), F.count("*").alias("employers"))
     )
     medians = exact_median(filings, keys, "wage_annual_from", "median_wage")
     return merge_summaries(keys, counts, medians)
@@ -119,16 +128,17 @@ def headline_figures(filings: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 def headline_cube(filings: DataFrame) -> DataFrame:
     """The headline figures for each year of either type, per state and for all states."""
+    places = stacked((F.lit(True), F.lit(None)), (F.lit(False), "worksite_state"))
     cells = (
         by_year_type(filings)
-        .selectExpr(
+        .select(
             "year_type",
             "year_no",
             "employer_name_norm",
             "wage_annual_from",
-            "stack(2, true, NULL, false, worksite_state) AS (all_states, worksite_state)",
+            places.alias("all_states", "worksite_state"),
         )
-        .where("year_no IS NOT NULL AND (all_states OR worksite_state IS NOT NULL)")
+        .where(has_values("year_no") & (F.col("all_states") | has_values("worksite_state")))
     )
     return headline_figures(cells, ["year_type", "year_no", "all_states", "worksite_state"])
 
@@ -141,53 +151,44 @@ def ranking(filings: DataFrame, panel: str, k: int = RANKING_SIZE) -> DataFrame:
 def all_rankings(filings: DataFrame, keys: Sequence[str] = (), k: int = RANKING_SIZE) -> DataFrame:
     """Every ranking whose columns exist, per group, from one scan and one aggregation."""
     entries = [
-        f"'{panel}', {label}, {detail[0] if detail else repr('')}"
+        (F.lit(panel), label, detail[0] if detail else F.lit(""))
         for panel, (label, *detail) in RANKING_KEYS.items()
         if {label, *detail} <= set(filings.columns)
     ]
-    stacked = filings.selectExpr(
-        *keys, f"stack({len(entries)}, {', '.join(entries)}) AS (panel, label, detail)"
-    )
-    counts = count_filings(stacked, *keys, "panel", "label", "detail")
-    return top_per_group(counts, [*keys, "panel"], "filings DESC, label, detail", k).selectExpr(
-        *keys, "panel", "list_rank", "label", "detail", "filings"
-    )
+    labelled = filings.select(*keys, stacked(*entries).alias("panel", "label", "detail"))
+    counts = count_filings(labelled, *keys, "panel", "label", "detail")
+    ranked = top_per_group(counts, [*keys, "panel"], most_filings_first("label", "detail"), k)
+    return ranked.select(*keys, "panel", "list_rank", "label", "detail", "filings")
 
 
 def state_counts(filings: DataFrame) -> DataFrame:
     """Filings for every worksite state, largest first."""
-    return rank_by_filings(count_filings(filings, "worksite_state"), "worksite_state")
+    return numbered(count_filings(filings, "worksite_state"), most_filings_first("worksite_state"))
 
 
 def month_counts(filings: DataFrame) -> DataFrame:
     """Filings per month that has any, oldest first."""
-    first_day = periods.month_start("received_month")
-    return (
-        count_filings(filings, "received_month")
-        .selectExpr("received_month", f"{first_day} AS month_start", "filings")
-        .orderBy("month_start")
-    )
+    first_day = periods.month_start("received_month").alias("month_start")
+    counts = count_filings(filings, "received_month")
+    return counts.select("received_month", first_day, "filings").orderBy("month_start")
 
 
 def quarter_counts(filings: DataFrame) -> DataFrame:
     """Filings per fiscal quarter: always four rows, with zero for a quarter without any."""
     quarter = periods.fiscal_quarter("primary_date")
-    counts = ", ".join(f"count_if({quarter} = {number})" for number in (1, 2, 3, 4))
-    return (
-        filings.selectExpr(f"array({counts}) AS counts")
-        .selectExpr("posexplode(counts) AS (position, filings)")
-        .selectExpr("position + 1 AS fiscal_quarter", "filings")
-    )
+    counts = ((F.lit(number), F.count_if(quarter == number)) for number in (1, 2, 3, 4))
+    return filings.agg(stacked(*counts).alias("fiscal_quarter", "filings"))
 
 
 def wage_bins(filings: DataFrame, width: float = 10_000) -> DataFrame:
     """Filings per half-open bin of annual wage. Nothing is clipped; empty bins are left out."""
     if width <= 0:
         raise ValueError(f"The bin width must be positive: {width}")
-    start = f"wage_annual_from - pmod(wage_annual_from, {width}D)"
+    wage = F.col("wage_annual_from")
+    binned = filings.select((wage - F.pmod(wage, width)).alias("bin_start"))
     return (
-        count_filings(filings.selectExpr(f"{start} AS bin_start"), "bin_start")
-        .selectExpr("bin_start", f"bin_start + {width}D AS bin_end", "filings")
+        count_filings(binned, "bin_start")
+        .select("bin_start", (F.col("bin_start") + width).alias("bin_end"), "filings")
         .orderBy("bin_start")
     )
 
@@ -195,12 +196,11 @@ def wage_bins(filings: DataFrame, width: float = 10_000) -> DataFrame:
 def preview(filings: DataFrame, size: int = PREVIEW_SIZE) -> DataFrame:
     """The first filings by version date, then case number, numbered in ``row_no``."""
     dates = [name for name in ("decision_date", "received_date") if name in filings.columns]
-    keys = [f"coalesce({', '.join(dates or ['primary_date'])})"]
-    keys += ["case_number"] if "case_number" in filings.columns else []
-    order = ", ".join(f"{key} NULLS LAST" for key in keys)
-    first = filings.orderBy(*(F.expr(key).asc_nulls_last() for key in keys)).limit(size)
-    numbered = first.selectExpr("*", f"row_number() OVER (ORDER BY {order}) AS row_no")
-    return select_present(add_period_labels(numbered), ["row_no", *PREVIEW_COLUMNS])
+    order = [F.coalesce(*dates or ["primary_date"]).asc_nulls_last()]
+    if "case_number" in filings.columns:
+        order.append(F.asc_nulls_last("case_number"))
+    first = top_rows(filings, order, size).withColumnRenamed("list_rank", "row_no")
+    return select_present(add_period_labels(first), ["row_no", *PREVIEW_COLUMNS])
 
 
 def panels(months: DataFrame, selected: DataFrame, year_type: str) -> DataFrame:
@@ -211,16 +211,16 @@ def panels(months: DataFrame, selected: DataFrame, year_type: str) -> DataFrame:
     """
 
     def entries(rows: DataFrame, panel: str, label: str, amount: str = "filings") -> DataFrame:
-        return rows.selectExpr(f"'{panel}'", f"string({label})", "''", f"double({amount})")
+        return rows.select(F.lit(panel), F.col(label).cast(TEXT), F.lit(""), amount)
 
+    trend = months.where(has_values("received_month")).groupBy("received_month").agg(filing_total())
     figures = headline_figures(selected).unpivot([], None, "figure", "amount")
-    trend = months.dropna(subset="received_month").groupBy("received_month")
     parts = [
-        all_rankings(selected).selectExpr("panel", "label", "detail", "double(filings) AS amount"),
+        all_rankings(selected).drop("list_rank"),
         entries(figures, "kpi", "figure", "amount"),
         entries(count_filings(selected, "worksite_state"), "state", "worksite_state"),
-        entries(trend.agg(*named(filings="sum(filings)")), "month", "received_month"),
+        entries(trend, "month", "received_month"),
     ]
     if year_type == FISCAL:
         parts.append(entries(quarter_counts(selected), "quarter", "fiscal_quarter"))
-    return reduce(DataFrame.union, parts)
+    return reduce(DataFrame.union, parts).toDF("panel", "label", "detail", "amount")

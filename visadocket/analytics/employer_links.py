@@ -1,9 +1,11 @@
 """Which employer names belong together, and which employers hire alike."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from visadocket.analytics.employers import HAS_EMPLOYER
-from visadocket.functions.expressions import named
+from visadocket.analytics.employers import EMPLOYER
+from visadocket.functions.measures import filing_count, filing_total, has_employer
+from visadocket.functions.text import non_empty
 from visadocket.operators.components import connected_components, link_by_shared_key
 from visadocket.operators.cosine_neighbours import nearest_neighbours
 from visadocket.operators.joins import Lookup
@@ -15,29 +17,28 @@ from visadocket.workspace import materialize
 def groups_by_tax_number(filings: DataFrame) -> DataFrame:
     """Each name's group: all names that chains of shared tax numbers connect it with."""
     uses = materialize(
-        filings.groupBy(*named(node="employer_name_norm", tax_number="nullif(employer_fein, '')"))
-        .agg(*named(filings="count(*)"))
-        .where("node != ''"),
+        filings.where(has_employer())
+        .groupBy(F.col(EMPLOYER).alias("node"), non_empty("employer_fein").alias("tax_number"))
+        .agg(filing_count()),
         "tax-numbers",
     )
     roots = connected_components(link_by_shared_key(uses, "node", "tax_number"))
     names = (
         uses.groupBy("node")
-        .agg(*named(filings="sum(filings)"))
+        .agg(filing_total())
         .join(roots, "node", "left")
-        .selectExpr("node AS employer_name_norm", "coalesce(root, node) AS group_name", "filings")
+        .withColumn("group_name", F.coalesce("root", "node"))
     )
-    totals = named(group_names="count(*)", group_filings="sum(filings)")
-    return (
-        Lookup(names.groupBy("group_name").agg(*totals))
-        .join(names, ["group_name"])
-        .selectExpr("employer_name_norm", "group_name", "group_names", "group_filings")
+    groups = names.groupBy("group_name").agg(
+        F.count("*").alias("group_names"), F.sum("filings").alias("group_filings")
     )
+    members = Lookup(groups).join(names, ["group_name"])
+    return members.select(F.col("node").alias(EMPLOYER), *groups.columns)
 
 
 def similar_names(filings: DataFrame, threshold: float = 0.8) -> DataFrame:
     """All pairs of normalized names whose trigram sets have at least this Jaccard similarity."""
-    names = filings.selectExpr("employer_name_norm AS text").distinct()
+    names = filings.select(F.col(EMPLOYER).alias("text")).distinct()
     return similar_pairs(names, threshold).toDF("name_a", "name_b", "similarity")
 
 
@@ -46,15 +47,10 @@ def competitors(
 ) -> DataFrame:
     """For each sizeable employer, ``k`` others with a similar mix of occupations and states."""
     counts = (
-        count_filings(filings, "employer_name_norm", "soc_code", "worksite_state")
-        .where(HAS_EMPLOYER)
-        .selectExpr(
-            "employer_name_norm AS item",
-            "xxhash64(soc_code, worksite_state) AS feature",
-            "filings AS count",
-            "sum(filings) OVER (PARTITION BY employer_name_norm) AS total",
-        )
-        .where(f"total >= {min_filings:d}")
+        count_filings(filings.where(has_employer()), EMPLOYER, "soc_code", "worksite_state")
+        .withColumn("total", F.sum("filings").over(Window.partitionBy(EMPLOYER)))
+        .where(F.col("total") >= min_filings)
+        .select(EMPLOYER, F.xxhash64("soc_code", "worksite_state"), "filings")
     )
-    neighbours = nearest_neighbours(counts.drop("total"), k, quality)
-    return neighbours.toDF("employer_name_norm", "competitor", "similarity")
+    neighbours = nearest_neighbours(counts.toDF("item", "feature", "count"), k, quality)
+    return neighbours.toDF(EMPLOYER, "competitor", "similarity")

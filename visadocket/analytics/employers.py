@@ -4,53 +4,51 @@ Every report first counts per employer, so the largest employer costs no more th
 the steps that follow.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from visadocket.analytics.dashboard import RANKING_SIZE, date_spans
-from visadocket.functions.expressions import named
+from visadocket.analytics.dashboard import RANKING_SIZE, date_spans, merged_spans
+from visadocket.functions.columns import has_values
+from visadocket.functions.measures import filing_total, has_employer, most_filed
 from visadocket.functions.text import normalized
 from visadocket.operators.joins import merge_summaries
 from visadocket.operators.quantiles import exact_median
-from visadocket.operators.ranking import count_filings, top_per_group
+from visadocket.operators.ranking import count_filings, most_filings_first, top_per_group
 from visadocket.workspace import materialize
 
-HAS_EMPLOYER = "employer_name_norm != ''"
+EMPLOYER = "employer_name_norm"
 
 
 def name_variants(filings: DataFrame) -> DataFrame:
     """Employers filed under several raw spellings, with the most used one to display."""
-    spellings = count_filings(filings, "employer_name").selectExpr(
-        "*", f"{normalized('employer_name')} AS employer_name_norm"
-    )
-    figures = named(
-        spellings="count(*)",
-        filings="sum(filings)",
-        main_spelling="min_by(employer_name, struct(-filings, employer_name))",
-        main_filings="max(filings)",
+    return (
+        count_filings(filings, "employer_name")
+        .groupBy(normalized("employer_name").alias(EMPLOYER))
+        .agg(
+            F.count("*").alias("spellings"),
+            filing_total(),
+            most_filed("employer_name").alias("main_spelling"),
+            F.max("filings").alias("main_filings"),
+        )
+        .where(has_employer() & (F.col("spellings") > 1))
     )
-    employers = spellings.groupBy("employer_name_norm").agg(*figures)
-    return employers.where(f"{HAS_EMPLOYER} AND spellings > 1")
 
 
 def profiles(filings: DataFrame) -> DataFrame:
     """One row per employer: volume, active period, states, main occupation and median pay."""
-    key = "employer_name_norm"
-    filings = filings.where(HAS_EMPLOYER)
-    reach = named(
-        filings="sum(filings)",
-        first_date="min(first_date)",
-        last_date="max(last_date)",
-        states="count(worksite_state)",
+    filings = filings.where(has_employer())
+    activity = (
+        date_spans(filings, EMPLOYER, "worksite_state")
+        .groupBy(EMPLOYER)
+        .agg(*merged_spans(), F.count("worksite_state").alias("states"))
     )
-    activity = date_spans(filings, key, "worksite_state").groupBy(key).agg(*reach)
     occupation = (
-        count_filings(filings, key, "soc_code")
-        .groupBy(key)
-        .agg(*named(main_soc_code="min_by(soc_code, struct(-filings, soc_code))"))
+        count_filings(filings, EMPLOYER, "soc_code")
+        .groupBy(EMPLOYER)
+        .agg(most_filed("soc_code").alias("main_soc_code"))
     )
-    pay = exact_median(filings, [key], "wage_annual_from", "median_wage")
-    return merge_summaries([key], activity, occupation, pay)
+    pay = exact_median(filings, [EMPLOYER], "wage_annual_from", "median_wage")
+    return merge_summaries([EMPLOYER], activity, occupation, pay)
 
 
 def rank_changes(filings: DataFrame, before: int, after: int) -> DataFrame:
@@ -59,41 +57,42 @@ def rank_changes(filings: DataFrame, before: int, after: int) -> DataFrame:
     Employers are never sorted. A rank depends only on the count, and n filings allow at most
     sqrt(2n) different counts, so the ranks are a small table that is safe to broadcast.
     """
-    years = {"before": before, "after": after}
-    counts = {f"filings_{side}": f"count_if(fiscal_year = {years[side]:d})" for side in years}
+    year = F.col("fiscal_year")
     employers = materialize(
-        filings.where(f"fiscal_year IN ({before:d}, {after:d}) AND {HAS_EMPLOYER}")
-        .groupBy("employer_name_norm")
-        .agg(*named(**counts)),
+        filings.where(year.isin(before, after) & has_employer())
+        .groupBy(EMPLOYER)
+        .agg(
+            F.count_if(year == before).alias("filings_before"),
+            F.count_if(year == after).alias("filings_after"),
+        ),
         "employer-counts",
     )
-    ranked = employers
-    for side, count in zip(years, counts):
-        ahead = f"sum(count) OVER (ORDER BY {count} DESC) - count"
-        sizes = employers.where(f"{count} > 0").groupBy(count).count()
-        ranks = sizes.selectExpr(count, f"{ahead} + 1 AS rank_{side}")
-        ranked = ranked.join(F.broadcast(ranks), count, "left")
-    return ranked.selectExpr(
-        "employer_name_norm",
-        *counts,
-        "rank_before",
-        "rank_after",
-        "rank_before - rank_after AS rank_gain",
+
+    def ranks(count: str, rank: str) -> DataFrame:
+        sizes = employers.where(F.col(count) > 0).groupBy(count).count()
+        ahead = F.sum("count").over(Window.orderBy(F.desc(count))) - F.col("count")
+        return F.broadcast(sizes.select(count, (ahead + 1).alias(rank)))
+
+    return (
+        employers.join(ranks("filings_before", "rank_before"), "filings_before", "left")
+        .join(ranks("filings_after", "rank_after"), "filings_after", "left")
+        .select(*employers.columns, "rank_before", "rank_after")
+        .withColumn("rank_gain", F.col("rank_before") - F.col("rank_after"))
     )
 
 
 def cohort_retention(filings: DataFrame) -> DataFrame:
     """How many of the employers first seen in a fiscal year file in that and each later year."""
-    cohort_size = "max(employers) OVER (PARTITION BY cohort_year)"
+    cohort_size = F.max("employers").over(Window.partitionBy("cohort_year"))
     return (
-        filings.where(HAS_EMPLOYER)
-        .selectExpr("employer_name_norm", "fiscal_year")
+        filings.where(has_employer())
+        .select(EMPLOYER, "fiscal_year")
         .distinct()
-        .selectExpr("*", "min(fiscal_year) OVER (PARTITION BY employer_name_norm) AS cohort_year")
-        .where("fiscal_year IS NOT NULL")
+        .withColumn("cohort_year", F.min("fiscal_year").over(Window.partitionBy(EMPLOYER)))
+        .where(has_values("fiscal_year"))
         .groupBy("cohort_year", "fiscal_year")
-        .agg(*named(employers="count(*)"))
-        .selectExpr("*", f"employers / {cohort_size} AS retention")
+        .agg(F.count("*").alias("employers"))
+        .withColumn("retention", F.col("employers") / cohort_size)
     )
 
 
@@ -103,19 +102,20 @@ def concentration(filings: DataFrame) -> DataFrame:
     Both follow from how many employers have each count, so only those sizes are ordered.
     """
     market = ["fiscal_year", "soc_code"]
-    ahead = f"sum(employers) OVER (PARTITION BY {', '.join(market)} ORDER BY size DESC) - employers"
-    sizes = (
-        count_filings(filings.where(HAS_EMPLOYER), *market, "employer_name_norm")
-        .groupBy(*market, *named(size="filings"))
-        .agg(*named(employers="count(*)"))
-        .selectExpr("*", f"least(employers, greatest(4 - ({ahead}), 0)) AS in_top4")
-    )
-    return sizes.groupBy(*market).agg(
-        *named(
-            filings="sum(size * employers)",
-            employers="sum(employers)",
-            hhi="sum(pow(size, 2) * employers) / pow(sum(size * employers), 2)",
-            top4_share="sum(size * in_top4) / sum(size * employers)",
+    size, employers = F.col("size"), F.col("count")
+    ahead = F.sum(employers).over(Window.partitionBy(*market).orderBy(size.desc())) - employers
+    total = F.sum(size * employers)
+    return (
+        count_filings(filings.where(has_employer()), *market, EMPLOYER)
+        .groupBy(*market, F.col("filings").alias("size"))
+        .count()
+        .withColumn("in_top4", F.least(employers, F.greatest(4 - ahead, F.lit(0))))
+        .groupBy(*market)
+        .agg(
+            total.alias("filings"),
+            F.sum(employers).alias("employers"),
+            (F.sum(size**2 * employers) / total**2).alias("hhi"),
+            (F.sum(size * F.col("in_top4")) / total).alias("top4_share"),
         )
     )
 
@@ -124,8 +124,10 @@ def leaders_per_state_and_year(filings: DataFrame, k: int = RANKING_SIZE) -> Dat
     """The top ``k`` names as filed for every fiscal year and worksite state, with their share."""
     market = ["fiscal_year", "worksite_state"]
     counts = count_filings(filings, *market, "employer_name")
-    totals = counts.groupBy(*market).agg(*named(total="sum(filings)"))
-    leaders = top_per_group(counts, market, "filings DESC, employer_name", k)
-    return leaders.join(totals, market).selectExpr(
-        *market, "list_rank", "employer_name", "filings", "filings / total AS filing_share"
+    totals = counts.groupBy(*market).agg(F.sum("filings").alias("total"))
+    share = (F.col("filings") / F.col("total")).alias("filing_share")
+    return (
+        top_per_group(counts, market, most_filings_first("employer_name"), k)
+        .join(totals, market)
+        .select(*market, "list_rank", "employer_name", "filings", share)
     )

@@ -1,56 +1,57 @@
 """Where the work is, where it comes from, and how that changes."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from visadocket.analytics.dashboard import RANKING_SIZE, headline_figures
 from visadocket.functions import periods
-from visadocket.functions.cells import finite
-from visadocket.functions.expressions import named
+from visadocket.functions.columns import has_values
+from visadocket.functions.measures import filing_count, filing_total, position_total
+from visadocket.functions.names import industry_sector
 from visadocket.functions.text import normalized, place
 from visadocket.operators.joins import Lookup
 from visadocket.operators.pagerank import pagerank
-from visadocket.operators.ranking import count_filings, top_per_group
-
-POSITIONS = f"coalesce(sum({finite('total_worker_positions')}), 0)"
+from visadocket.operators.ranking import count_filings, most_filings_first, top_per_group
+from visadocket.operators.sequences import fill_gaps
 
 
 def flows_between_states(filings: DataFrame) -> DataFrame:
     """Yearly filings from employer state to worksite state, their share and the net flow."""
-    pair = "fiscal_year, least(from_state, to_state), greatest(from_state, to_state)"
-    opposite = f"sum(filings) OVER (PARTITION BY {pair}) - filings"
-    states = named(from_state=normalized("employer_state"), to_state=normalized("worksite_state"))
+    origin, target, count = F.col("from_state"), F.col("to_state"), F.col("filings")
+    same_origin = Window.partitionBy("fiscal_year", origin)
+    both_ways = Window.partitionBy("fiscal_year", F.sort_array(F.array(origin, target)))
+    opposite = F.sum(count).over(both_ways) - count
     return (
         count_filings(filings, "fiscal_year", "employer_state", "worksite_state")
-        .groupBy("fiscal_year", *states)
-        .agg(*named(filings="sum(filings)"))
-        .where("from_state != '' AND to_state != ''")
-        .selectExpr(
-            "*",
-            "filings / sum(filings) OVER (PARTITION BY fiscal_year, from_state) AS filing_share",
-            f"IF(from_state = to_state, 0, filings - ({opposite})) AS net_filings",
+        .groupBy(
+            "fiscal_year",
+            normalized("employer_state").alias("from_state"),
+            normalized("worksite_state").alias("to_state"),
         )
+        .agg(filing_total())
+        .where((origin != "") & (target != ""))
+        .withColumn("filing_share", count / F.sum(count).over(same_origin))
+        .withColumn("net_filings", F.when(origin == target, 0).otherwise(count - opposite))
     )
 
 
 def industry_demand(filings: DataFrame) -> DataFrame:
     """Per state and two-digit industry sector, its share there relative to its share overall."""
-    sector = r"nullif(regexp_extract(naics_code, r'\A[0-9]{2}', 0), '')"
     counts = (
-        filings.groupBy("worksite_state", *named(sector=sector))
-        .agg(*named(filings="count(*)", positions=POSITIONS))
-        .where("worksite_state IS NOT NULL AND sector IS NOT NULL")
+        filings.groupBy("worksite_state", industry_sector("naics_code").alias("sector"))
+        .agg(filing_count(), position_total())
+        .where(has_values("worksite_state", "sector"))
     )
+    count = F.col("filings")
     # Two digits allow at most 100 sectors.
     overall = (
         counts.groupBy("sector")
-        .agg(*named(filings="sum(filings)"))
-        .selectExpr("sector", "filings / sum(filings) OVER () AS overall_share")
-    )
-    state_share = "filings / sum(filings) OVER (PARTITION BY worksite_state)"
-    return counts.join(F.broadcast(overall), "sector").selectExpr(
-        *counts.columns, f"{state_share} / overall_share AS location_quotient"
+        .agg(filing_total())
+        .select("sector", (count / F.sum(count).over(Window.partitionBy())).alias("overall_share"))
     )
+    state_share = count / F.sum(count).over(Window.partitionBy("worksite_state"))
+    quotient = (state_share / F.col("overall_share")).alias("location_quotient")
+    return counts.join(F.broadcast(overall), "sector").select(*counts.columns, quotient)
 
 
 def leading_places(filings: DataFrame, k: int = RANKING_SIZE) -> DataFrame:
@@ -59,39 +60,25 @@ def leading_places(filings: DataFrame, k: int = RANKING_SIZE) -> DataFrame:
     Places are ranked first, so that the costly exact figures are computed for the leaders only.
     """
     keys = ["fiscal_year", "place"]
-    placed = filings.selectExpr(
-        "fiscal_year",
-        f"{place('worksite_city', 'worksite_state')} AS place",
-        "employer_name_norm",
-        "wage_annual_from",
-    )
-    ranked = top_per_group(count_filings(placed, *keys), ["fiscal_year"], "filings DESC, place", k)
-    leading = Lookup(ranked.drop("filings")).join(placed, keys)
+    placed = filings.withColumn("place", place("worksite_city", "worksite_state"))
+    counts = count_filings(placed, *keys)
+    leaders = top_per_group(counts, ["fiscal_year"], most_filings_first("place"), k)
+    leading = Lookup(leaders.drop("filings")).join(placed, keys)
     return headline_figures(leading, ["fiscal_year", "list_rank", "place"])
 
 
 def monthly_growth(filings: DataFrame) -> DataFrame:
     """A gap-free monthly series per state, with a 12-month total and growth on the year before."""
-    dated = filings.selectExpr("worksite_state", f"{periods.month_number('primary_date')} AS month")
+    dated = filings.withColumn("month", periods.month_number("primary_date"))
     counts = count_filings(dated, "worksite_state", "month")
-    series = (
-        counts.groupBy("worksite_state")
-        .agg(*named(counts="map_from_entries(collect_list(struct(month, filings)))"))
-        .withColumn("months", counts.selectExpr("sequence(min(month), max(month))").scalar())
-        .selectExpr(
-            "worksite_state",
-            """inline(transform(months,
-                month -> struct(month, coalesce(try_element_at(counts, month), 0))
-            )) AS (month, filings)""",
-        )
-    )
-    in_order = "PARTITION BY worksite_state ORDER BY month"
-    return series.selectExpr(
+    all_months = counts.agg(F.sequence(F.min("month"), F.max("month"))).scalar()
+    in_order = Window.partitionBy("worksite_state").orderBy("month")
+    return fill_gaps(counts, "worksite_state", "month", "filings", all_months).select(
         "worksite_state",
-        f"{periods.month_label(periods.numbered_month_start('month'))} AS received_month",
+        periods.month_label(periods.numbered_month_start("month")).alias("received_month"),
         "filings",
-        f"sum(filings) OVER ({in_order} ROWS 11 PRECEDING) AS filings_12m",
-        f"try_divide(filings, lag(filings, 12) OVER ({in_order})) - 1 AS growth",
+        F.sum("filings").over(in_order.rowsBetween(-11, 0)).alias("filings_12m"),
+        (F.try_divide("filings", F.lag("filings", 12).over(in_order)) - 1).alias("growth"),
     )
 
 
@@ -100,30 +87,26 @@ def active_positions(filings: DataFrame) -> DataFrame:
 
     Filings with the same first and last month are summed before their months are listed.
     """
-    terms = filings.where(f"{normalized('case_status')} = 'CERTIFIED'").selectExpr(
-        "worksite_state",
-        "total_worker_positions",
-        f"{periods.month_number('begin_date')} + int(day(begin_date) > 1) AS first_month",
-        f"{periods.month_number('end_date')} AS last_month",
-    )
+    first_month = periods.month_number(F.date_sub("begin_date", 1)) + 1
+    last_month = periods.month_number("end_date")
     return (
-        terms.where("worksite_state IS NOT NULL AND first_month <= last_month")
-        .groupBy("worksite_state", "first_month", "last_month")
-        .agg(*named(filings="count(*)", positions=POSITIONS))
-        .selectExpr("*", "explode(sequence(first_month, last_month)) AS month")
-        .groupBy("worksite_state", *named(month_start=periods.numbered_month_start("month")))
-        .agg(*named(filings="sum(filings)", positions="sum(positions)"))
+        filings.where(has_values("worksite_state") & (normalized("case_status") == "CERTIFIED"))
+        .groupBy("worksite_state", first_month.alias("first"), last_month.alias("last"))
+        .agg(filing_count(), position_total())
+        .where(F.col("first") <= F.col("last"))
+        .withColumn("month", F.explode(F.sequence("first", "last")))
+        .groupBy("worksite_state", periods.numbered_month_start("month").alias("month_start"))
+        .agg(filing_total(), F.sum("positions").alias("positions"))
     )
 
 
 def place_pull(filings: DataFrame) -> DataFrame:
     """PageRank of cities in the network of placements from employer city to worksite city."""
-    routes = count_filings(
-        filings, "employer_city", "employer_state", "worksite_city", "worksite_state"
-    )
-    ends = named(
-        source=place("employer_city", "employer_state"),
-        target=place("worksite_city", "worksite_state"),
+    origin, target = ("employer_city", "employer_state"), ("worksite_city", "worksite_state")
+    edges = (
+        count_filings(filings, *origin, *target)
+        .groupBy(place(*origin).alias("source"), place(*target).alias("target"))
+        .agg(F.sum("filings").alias("weight"))
+        .where(F.col("source") != F.col("target"))
     )
-    edges = routes.groupBy(*ends).agg(*named(weight="sum(filings)")).where("source != target")
     return pagerank(edges).withColumnRenamed("node", "place")

@@ -1,14 +1,15 @@
 """What happened to cases between releases. All take typed release rows, repeats included."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from visadocket.functions import periods
-from visadocket.functions.expressions import named
-from visadocket.functions.periods import VERSION_DATE
+from visadocket.functions.columns import has_values, same_keys, stacked
 from visadocket.functions.text import normalized
-from visadocket.operators.sequences import with_previous
-from visadocket.operators.versions import RELEASE_ORDER, latest_per_case, version_rank
+from visadocket.operators.sequences import fill_gaps, with_previous
+from visadocket.operators.versions import KEY_TYPES, RELEASE_ORDER, latest_per_case, version_rank
 from visadocket.schema import FILING_TYPES
 
 
@@ -17,22 +18,25 @@ def prefer_dated_versions(versions: DataFrame) -> DataFrame:
 
     The default rule lets an undated row win, so it differs exactly where a case has both kinds.
     """
-    rows = versions.selectExpr(
-        "case_number", *RELEASE_ORDER, "case_status", "received_date", "decision_date"
-    )
-    chosen = f"max(struct({version_rank(undated_wins=False)} AS rank, case_status))"
+    ranked = F.struct(version_rank(undated_wins=False).alias("rank"), "case_status")
+    is_dated = periods.version_date().isNotNull()
     return (
-        rows.distinct()
+        versions.select(*KEY_TYPES, *RELEASE_ORDER, "case_status")
+        .distinct()
         .groupBy("case_number")
-        .agg(*named(chosen=chosen, versions="count(*)", dated=f"count({VERSION_DATE})"))
-        .selectExpr(
+        .agg(
+            F.max(ranked).alias("chosen"),
+            F.count("*").alias("versions"),
+            (F.bool_or(is_dated) & F.bool_or(~is_dated)).alias("differs"),
+        )
+        .select(
             "case_number",
             "chosen.rank.row_id",
             "chosen.rank.release_id",
             "chosen.case_status",
             "chosen.rank.version_date",
             "versions",
-            "dated > 0 AND dated < versions AS differs",
+            "differs",
         )
     )
 
@@ -42,30 +46,29 @@ def current_spans(versions: DataFrame) -> DataFrame:
 
     A case is first cut down to one row per release, so its window is short however often it recurs.
     """
-    by_release = "OVER (PARTITION BY case_number ORDER BY release_id)"
+    by_release = Window.partitionBy("case_number").orderBy("release_id")
+    rank = version_rank()
     return (
         latest_per_case(versions, within=["release_id"])
-        .selectExpr("*", f"{version_rank()} <=> max({version_rank()}) {by_release} AS took_over")
-        .where("took_over")
-        .selectExpr(
-            "* EXCEPT (took_over)",
-            f"row_number() {by_release} AS version_no",
-            f"lead(release_id) {by_release} AS to_release_id",
-        )
+        .withColumn("best_so_far", F.max(rank).over(by_release))
+        .where(rank == F.col("best_so_far"))
+        .drop("best_so_far")
+        .withColumn("version_no", F.row_number().over(by_release))
+        .withColumn("to_release_id", F.lead("release_id").over(by_release))
     )
 
 
 def version_history(versions: DataFrame) -> DataFrame:
     """Which row stood for each numbered case from which release to which."""
-    return current_spans(versions.where("case_number IS NOT NULL")).selectExpr(
+    return current_spans(versions.where(has_values("case_number"))).select(
         "case_number",
         "version_no",
         "row_id",
-        "release_id AS from_release_id",
+        F.col("release_id").alias("from_release_id"),
         "to_release_id",
-        "to_release_id IS NULL AS is_current",
+        F.isnull("to_release_id").alias("is_current"),
         "case_status",
-        f"{VERSION_DATE} AS version_date",
+        periods.version_date().alias("version_date"),
         "wage_rate_of_pay_from",
     )
 
@@ -76,28 +79,22 @@ def pending_changes(versions: DataFrame, stored: DataFrame) -> DataFrame:
     Columns are listed by whether the merge would fill a null, clear a value or change one. A
     reprint that replaces a filing with equal values is left out.
     """
-    rank, whole = f"{version_rank(())} AS rank", f"struct({', '.join(FILING_TYPES)})"
-    old = stored.selectExpr("case_number", rank, f"{whole} AS before").alias("old")
-    new = latest_per_case(versions).selectExpr(
-        "case_number", *RELEASE_ORDER, rank, f"{whole} AS after"
-    )
-    replaces = F.expr("old.case_number <=> new.case_number AND new.rank >= old.rank")
-
-    def columns_where(test: str) -> str:
-        names = (f"IF({test.format(name)}, '{name}', NULL)" for name in FILING_TYPES)
-        return f"sort_array(array_compact(array({', '.join(names)})))"
-
-    return (
-        new.alias("new")
-        .join(old, replaces)
-        .where("before != after")
-        .selectExpr(
-            "new.case_number",
-            *RELEASE_ORDER,
-            f"{columns_where('before.{0} IS NULL AND after.{0} IS NOT NULL')} AS filled_columns",
-            f"{columns_where('before.{0} IS NOT NULL AND after.{0} IS NULL')} AS cleared_columns",
-            f"{columns_where('before.{0} != after.{0}')} AS changed_columns",
-        )
+    rank, whole = version_rank(()).alias("rank"), F.struct(*FILING_TYPES).alias("filing")
+    old = stored.select("case_number", rank, whole).alias("old")
+    new = latest_per_case(versions).select("case_number", *RELEASE_ORDER, rank, whole).alias("new")
+    replaces = same_keys("old", "new", ["case_number"]) & (F.col("new.rank") >= F.col("old.rank"))
+    before, after = F.col("old.filing"), F.col("new.filing")
+    cells = {name: (before[name], after[name]) for name in sorted(FILING_TYPES)}
+
+    def columns_where(test: Callable[[Column, Column], Column]) -> Column:
+        return F.array_compact(F.array(*(F.when(test(*cells[name]), name) for name in cells)))
+
+    return new.join(old, replaces & (before != after)).select(
+        "new.case_number",
+        *RELEASE_ORDER,
+        columns_where(lambda was, now: F.isnull(was) & F.isnotnull(now)).alias("filled_columns"),
+        columns_where(lambda was, now: F.isnotnull(was) & F.isnull(now)).alias("cleared_columns"),
+        columns_where(lambda was, now: was != now).alias("changed_columns"),
     )
 
 
@@ -106,26 +103,24 @@ def status_changes(versions: DataFrame) -> DataFrame:
 
     The median's working set is one counter per distinct number of days.
     """
-    dated = versions.selectExpr(
+    dated = versions.select(
         "case_number",
-        f"{VERSION_DATE} AS version_date",
+        periods.version_date().alias("version_date"),
         *RELEASE_ORDER,
-        f"{normalized('case_status')} AS status",
-    ).where("case_number IS NOT NULL AND version_date IS NOT NULL")
-    changes = (
+        normalized("case_status").alias("status"),
+    ).where(has_values("case_number", "version_date"))
+    before, after = F.col("previous.status"), F.col("status")
+    days = periods.days_between("previous.version_date", "version_date")
+    return (
         with_previous(dated.distinct(), ["case_number"], ["version_date", *RELEASE_ORDER])
-        .where("previous.status != status")
-        .selectExpr(
-            "case_number",
-            "previous.status AS from_status",
-            "status AS to_status",
-            f"{periods.days_between('previous.version_date', 'version_date')} AS days",
+        .where(before != after)
+        .groupBy(before.alias("from_status"), after.alias("to_status"))
+        .agg(
+            F.count("*").alias("transitions"),
+            F.count_distinct("case_number").alias("cases"),
+            F.median(days).alias("median_days"),
         )
     )
-    figures = named(
-        transitions="count(*)", cases="count(DISTINCT case_number)", median_days="median(days)"
-    )
-    return changes.groupBy("from_status", "to_status").agg(*figures)
 
 
 def restated_months(versions: DataFrame) -> DataFrame:
@@ -134,24 +129,19 @@ def restated_months(versions: DataFrame) -> DataFrame:
     A version adds one to its month when it takes over and takes one away when it is replaced, so
     a single pass over the cases serves every release.
     """
-    month = periods.month_label(periods.filing_date())
-    moves = current_spans(versions).selectExpr(
-        f"{month} AS received_month",
-        "stack(2, release_id, 1, to_release_id, -1) AS (release_id, change)",
-    )
+    month = periods.month_label(periods.filing_date()).alias("received_month")
+    moves = stacked(("release_id", F.lit(1)), ("to_release_id", F.lit(-1)))
     changes = (
-        moves.where("received_month IS NOT NULL AND release_id IS NOT NULL")
+        current_spans(versions)
+        .select(month, moves.alias("release_id", "move"))
+        .where(has_values("received_month", "release_id"))
         .groupBy("received_month", "release_id")
-        .agg(*named(change="sum(change)"))
-        .groupBy("received_month")
-        .agg(*named(changes="map_from_entries(collect_list(struct(release_id, change)))"))
+        .agg(F.sum("move").alias("filings_change"))
     )
-    release_ids = versions.selectExpr("collect_set(release_id)").scalar()
-    total = "sum(filings_change) OVER (PARTITION BY received_month ORDER BY release_id)"
+    all_releases = versions.agg(F.collect_set("release_id")).scalar()
+    total = F.sum("filings_change").over(Window.partitionBy("received_month").orderBy("release_id"))
     return (
-        changes.withColumn("release_ids", release_ids)
-        .selectExpr("received_month", "changes", "explode(release_ids) AS release_id")
-        .selectExpr("*", "coalesce(try_element_at(changes, release_id), 0) AS filings_change")
-        .selectExpr("release_id", "received_month", f"{total} AS filings", "filings_change")
-        .where("filings != 0 OR filings_change != 0")
+        fill_gaps(changes, "received_month", "release_id", "filings_change", all_releases)
+        .select("release_id", "received_month", total.alias("filings"), "filings_change")
+        .where((F.col("filings") != 0) | (F.col("filings_change") != 0))
     )

@@ -13,12 +13,14 @@ A description with only a name, or only a tax number, joins the most used descri
 Identities are the connected components of those links.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from visadocket.functions import names
-from visadocket.functions.expressions import named
-from visadocket.functions.periods import filing_date
-from visadocket.functions.text import normalized
+from visadocket.functions.columns import ColumnOrName, has_values, stacked
+from visadocket.functions.measures import filing_count, filing_total
+from visadocket.functions.periods import date_label, filing_date
+from visadocket.functions.text import non_empty, normalized
 from visadocket.operators.components import connected_components, link_by_shared_key
 from visadocket.operators.joins import Lookup
 from visadocket.workspace import materialize
@@ -27,7 +29,6 @@ EMPLOYER_FIELDS = ("employer_name", "employer_fein", "employer_postal_code", "na
 
 # Shorter names are too often one letter away from an unrelated one.
 _MIN_LENGTH_FOR_TYPOS = 8
-_DESCRIPTION = f"md5(to_json(array({', '.join(EMPLOYER_FIELDS)})))"
 
 
 def employer_identities(filings: DataFrame, evidence: DataFrame | None = None) -> DataFrame:
@@ -43,64 +44,89 @@ def employer_identities(filings: DataFrame, evidence: DataFrame | None = None) -
     descriptions = _descriptions(filings if evidence is None else evidence)
     links = link_by_shared_key(_match_keys(descriptions), "node", "match_key")
     roots = connected_components(links.union(_links_of_sparse_descriptions(descriptions)))
-    members = descriptions.join(roots, "node", "left").selectExpr(
-        "description", "name", "filings", "right(coalesce(root, node), 32) AS employer_id"
+    members = descriptions.join(roots, "node", "left").withColumn("root", F.nvl("root", "node"))
+    identities = Lookup(_identities(members)).join(members, ["root"])
+    described = filings.withColumn("description", _description())
+    return (
+        Lookup(identities.select("description", "employer_id", "employer_label"))
+        .join(described, ["description"], "left")
+        .drop("description")
     )
-    labels = (
-        members.groupBy("employer_id", "name")
-        .agg(*named(filings="sum(filings)"))
-        .groupBy("employer_id")
-        .agg(*named(employer_label="min_by(nullif(name, ''), struct(name = '', -filings, name))"))
-    )
-    identities = members.drop("name", "filings").join(labels, "employer_id")
-    described = filings.selectExpr("*", f"{_DESCRIPTION} AS description")
-    return Lookup(identities).join(described, ["description"], "left").drop("description")
+
+
+def _description() -> Column:
+    return F.md5(F.to_json(F.array(*EMPLOYER_FIELDS)))
 
 
 def _descriptions(filings: DataFrame) -> DataFrame:
-    """The distinct employer fields, cleaned. An earlier description has the smaller ``node``."""
-    first_day = f"coalesce(string(date(min({filing_date()}))), 'undated')"
+    """The distinct employer fields, cleaned. Storing them fixes their ``node`` numbers."""
     cleaned = (
         filings.groupBy(*EMPLOYER_FIELDS)
-        .agg(*named(filings="count(*)", first_day=first_day))
-        .selectExpr("*", f"{_DESCRIPTION} AS description", f"{normalized('employer_name')} AS name")
-        .selectExpr(
-            "description",
-            "concat(first_day, description) AS node",
+        .agg(filing_count(), date_label(F.min(filing_date())).alias("first_day"))
+        .withColumn("name", normalized("employer_name"))
+        .select(
+            F.monotonically_increasing_id().alias("node"),
+            _description().alias("description"),
             "filings",
+            "first_day",
             "name",
-            f"{names.name_aliases('name')} AS aliases",
-            f"{names.tax_number('employer_fein')} AS tax_number",
-            f"{names.postal_area('employer_postal_code')} AS area",
-            f"{names.industry_code('naics_code')} AS industry",
+            names.name_aliases("name").alias("aliases"),
+            names.tax_number("employer_fein").alias("tax_number"),
+            names.postal_area("employer_postal_code").alias("area"),
+            names.industry_code("naics_code").alias("industry"),
         )
     )
-    return materialize(cleaned, "descriptions").where("size(aliases) > 0 OR tax_number IS NOT NULL")
+    is_usable = (F.size("aliases") > 0) | has_values("tax_number")
+    return materialize(cleaned, "descriptions").where(is_usable)
+
+
+def _key(kind: str, *fields: ColumnOrName) -> Column:
+    """A text that is equal where all the fields are; null if any is missing."""
+    return F.when(has_values(*fields), F.concat_ws(" ", F.lit(kind), *fields))
 
 
 def _match_keys(descriptions: DataFrame) -> DataFrame:
-    """One key per pair of fields that suffices for a link; null if either field is missing."""
-    typos = f"""transform({names.typo_variants("get(aliases, 0)")},
-        variant -> concat('typo ', variant, ' ', area, ' ', industry))"""
-    keys = f"""concat(
-        array(concat('tax ', tax_number, ' ', area)),
-        transform(aliases, alias -> concat('name ', alias, ' ', tax_number)),
-        transform(aliases, alias -> concat('name ', alias, ' ', area)),
-        IF(length(get(aliases, 0)) >= {_MIN_LENGTH_FOR_TYPOS}, {typos}, array()))"""
-    return descriptions.selectExpr("node", f"explode({keys}) AS match_key")
+    """One key per set of fields that suffices for a link."""
+    legal_name = F.get("aliases", 0)
+    typos = F.when(F.length(legal_name) >= _MIN_LENGTH_FOR_TYPOS, names.typo_variants(legal_name))
+    keys = F.concat(
+        F.array(_key("tax", "tax_number", "area")),
+        F.transform("aliases", lambda alias: _key("name", alias, "tax_number")),
+        F.transform("aliases", lambda alias: _key("name", alias, "area")),
+        F.transform(
+            typos.otherwise(F.array()),
+            lambda variant: _key("typo", F.xxhash64(variant), "area", "industry"),
+        ),
+    )
+    return descriptions.select("node", F.explode(keys).alias("match_key"))
 
 
 def _links_of_sparse_descriptions(descriptions: DataFrame) -> DataFrame:
     """Edges from descriptions with a single usable field to the most used one that shares it."""
-    clues = descriptions.selectExpr(
-        "node",
-        "filings",
-        "area IS NULL AND (size(aliases) = 0 OR tax_number IS NULL) AS is_sparse",
-        "stack(2, concat('name ', get(aliases, 0)), concat('tax ', tax_number)) AS clue",
-    )
+    legal_name = F.get("aliases", 0)
+    is_sparse = F.isnull("area") & ~has_values(legal_name, "tax_number")
+    clue = stacked([_key("name", legal_name)], [_key("tax", "tax_number")])
+    clues = descriptions.withColumn("is_sparse", is_sparse).withColumn("clue", clue)
+    preference = F.struct("is_sparse", -F.col("filings"), "description")
     most_used = (
         clues.groupBy("clue")
-        .agg(*named(b="min_by(node, struct(is_sparse, -filings, node))", needed="max(is_sparse)"))
+        .agg(F.min_by("node", preference).alias("b"), F.bool_or("is_sparse").alias("needed"))
         .where("needed")
     )
-    return Lookup(most_used).join(clues.where("is_sparse"), ["clue"]).selectExpr("node AS a", "b")
+    links = Lookup(most_used).join(clues.where("is_sparse"), ["clue"])
+    return links.select(F.col("node").alias("a"), "b")
+
+
+def _identities(members: DataFrame) -> DataFrame:
+    """The id and label of each ``root``."""
+    age = F.struct(F.isnull("first_day"), "first_day", "description")
+    preference = F.struct(F.col("name") == "", -F.col("filings"), "name")
+    return (
+        members.groupBy("root", "name")
+        .agg(filing_total(), F.min(age).alias("age"))
+        .groupBy("root")
+        .agg(
+            F.min("age")["description"].alias("employer_id"),
+            F.min_by(non_empty("name"), preference).alias("employer_label"),
+        )
+    )

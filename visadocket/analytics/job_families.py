@@ -6,13 +6,16 @@ learnt from the data: a job is a phrase that is filed often enough as a title of
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from visadocket.functions.expressions import named
+from visadocket.functions.columns import has_values
 from visadocket.functions.names import title_parts
 from visadocket.operators.joins import Lookup
 from visadocket.operators.ranking import count_filings, first_per_group
 from visadocket.workspace import materialize
 
+_TITLE = "job_title_norm"
+
 # Within a longer part of a title, jobs of up to this many words are recognized.
 _LONGEST_PHRASE = 4
 
@@ -23,52 +26,43 @@ def title_families(filings: DataFrame, min_filings: int = 3) -> DataFrame:
     A title joins the known job that is a whole part of it, else the longest one found anywhere in
     it, the more common of equals. A title without a known job is named after its first part.
     """
-    titles = materialize(
-        count_filings(filings, "job_title_norm").selectExpr(
-            "*", f"{title_parts('job_title_norm')} AS parts"
-        ),
-        "titles",
-    ).where("job_title_norm != ''")
+    counts = count_filings(filings, _TITLE).withColumn("parts", title_parts(_TITLE))
+    titles = materialize(counts, "titles").where(F.col(_TITLE) != "")
     jobs = (
-        titles.where("size(parts) = 1")
-        .groupBy(*named(phrase="parts[0]"))
-        .agg(*named(support="sum(filings)"))
-        .where(f"support >= {min_filings:d}")
+        titles.where(F.size("parts") == 1)
+        .groupBy(F.get("parts", 0).alias("phrase"))
+        .agg(F.sum("filings").alias("support"))
+        .where(F.col("support") >= min_filings)
     )
-    preference = """support IS NULL, is_part DESC, IF(support IS NULL, part_no, -word_count),
-        support DESC, phrase"""
+
+    is_job = has_values("support")
+    longest_job_or_first_part = F.when(is_job, -F.col("word_count")).otherwise(F.col("part_no"))
+    preference = [~is_job, F.desc("is_part"), longest_job_or_first_part, F.desc("support")]
     phrases = Lookup(jobs).join(_phrases(titles), ["phrase"], "left")
-    candidates = phrases.where("is_part OR support > 0")
-    chosen = first_per_group(candidates, ["job_title_norm"], preference)
+    candidates = phrases.where(F.col("is_part") | is_job)
+    chosen = first_per_group(candidates, [_TITLE], [*preference, "phrase"])
     members = materialize(
-        chosen.selectExpr("job_title_norm", "phrase AS family", "filings"), "families"
+        chosen.select(_TITLE, F.col("phrase").alias("family"), "filings"), "families"
     )
-    totals = named(family_titles="count(*)", family_filings="sum(filings)")
-    return (
-        Lookup(members.groupBy("family").agg(*totals))
-        .join(members, ["family"])
-        .selectExpr(*members.columns, "family_titles", "family_filings")
+
+    totals = members.groupBy("family").agg(
+        F.count("*").alias("family_titles"), F.sum("filings").alias("family_filings")
     )
+    with_totals = Lookup(totals).join(members, ["family"])
+    return with_totals.select(*members.columns, "family_titles", "family_filings")
 
 
 def _phrases(titles: DataFrame) -> DataFrame:
     """Every part of every title, and every short run of words within a part."""
-    lengths = f"array_union(sequence(1, least(size(words), {_LONGEST_PHRASE})), array(size(words)))"
+    parts = F.when(F.size("parts") > 0, F.col("parts")).otherwise(F.array(_TITLE))
+    one, size, word_count = F.lit(1), F.size("words"), F.col("word_count")
+    lengths = F.array_union(F.sequence(one, F.least(size, F.lit(_LONGEST_PHRASE))), F.array(size))
     return (
-        titles.selectExpr(
-            "job_title_norm",
-            "filings",
-            "posexplode(IF(size(parts) > 0, parts, array(job_title_norm))) AS (part_no, part)",
-        )
-        .selectExpr("*", "split(part, ' ') AS words")
-        .selectExpr("*", f"explode({lengths}) AS word_count")
-        .selectExpr("*", "explode(sequence(1, size(words) - word_count + 1)) AS start")
-        .selectExpr(
-            "job_title_norm",
-            "filings",
-            "part_no",
-            "word_count",
-            "word_count = size(words) AS is_part",
-            "array_join(slice(words, start, word_count), ' ') AS phrase",
-        )
+        titles.select(_TITLE, "filings", F.posexplode(parts).alias("part_no", "part"))
+        .withColumn("words", F.split("part", " "))
+        .withColumn("word_count", F.explode(lengths))
+        .withColumn("start", F.explode(F.sequence(one, size - word_count + 1)))
+        .withColumn("is_part", word_count == size)
+        .withColumn("phrase", F.array_join(F.slice("words", "start", word_count), " "))
+        .drop("part", "words", "start")
     )

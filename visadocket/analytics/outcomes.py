@@ -1,14 +1,15 @@
 """What filings ask for and what becomes of them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visadocket.functions.cells import finite, number_cell
-from visadocket.functions.expressions import named
+from visadocket.functions.columns import has_values, stacked
+from visadocket.functions.measures import filing_count, has_employer
 from visadocket.functions.periods import day_of, days_between
 from visadocket.functions.text import normalized
 from visadocket.operators.ranking import top_per_group
-from visadocket.schema import FILING_TYPES, NUMBER
+from visadocket.schema import NUMBER_COLUMNS
 
 # Result column and the normalized status that it counts.
 STATUSES = {
@@ -36,18 +37,18 @@ def outcomes_by_visa_class(filings: DataFrame) -> DataFrame:
 
     The median's working set is one counter per distinct number of days.
     """
-    days = days_between("received_date", "coalesce(original_cert_date, decision_date)")
-    decided = filings.where("fiscal_year IS NOT NULL").selectExpr(
-        "fiscal_year", "visa_class", f"{normalized('case_status')} AS status", f"{days} AS days"
-    )
-    counts = {name: f"count_if(status = '{status}')" for name, status in STATUSES.items()}
-    return decided.groupBy("fiscal_year", "visa_class").agg(
-        *named(
-            filings="count(*)",
-            **counts,
-            other_status=" - ".join(["count(*)", *counts.values()]),
-            denial_rate=f"{counts['denied']} / count(*)",
-            median_days="median(days) FILTER (WHERE days >= 0)",
+    status, days = F.col("status"), F.col("days")
+    wait = days_between("received_date", F.coalesce("original_cert_date", "decision_date"))
+    return (
+        filings.where(has_values("fiscal_year"))
+        .withColumns({"status": normalized("case_status"), "days": wait})
+        .groupBy("fiscal_year", "visa_class")
+        .agg(
+            filing_count(),
+            *(F.count_if(status == text).alias(name) for name, text in STATUSES.items()),
+            F.count_if(~status.isin(*STATUSES.values())).alias("other_status"),
+            (F.count_if(status == STATUSES["denied"]) / F.count("*")).alias("denial_rate"),
+            F.median(F.when(days >= 0, days)).alias("median_days"),
         )
     )
 
@@ -55,17 +56,18 @@ def outcomes_by_visa_class(filings: DataFrame) -> DataFrame:
 def positions_by_ground(filings: DataFrame) -> DataFrame:
     """Each fiscal year's requested positions per ground, and each ground's share of them."""
 
-    def total(ground: str) -> str:
-        value = finite(ground) if FILING_TYPES[ground] == NUMBER else number_cell(ground)
-        return f"sum(greatest({value}, 0))"
+    def total(ground: str) -> Column:
+        value = finite(ground) if ground in NUMBER_COLUMNS else number_cell(ground)
+        return F.sum(F.greatest(value, F.lit(0))).alias(ground)
 
     return (
-        filings.where("fiscal_year IS NOT NULL")
+        filings.where(has_values("fiscal_year"))
         .groupBy("fiscal_year")
-        .agg(*named(**{ground: total(ground) for ground in GROUNDS}))
-        .selectExpr("*", f"{' + '.join(GROUNDS)} AS total")
-        .unpivot(["fiscal_year", "total"], None, "ground", "positions")
-        .selectExpr("* EXCEPT (total)", "try_divide(positions, total) AS position_share")
+        .agg(*map(total, GROUNDS))
+        .withColumn("total", sum(map(F.col, GROUNDS)))
+        .unpivot(["fiscal_year", "total"], GROUNDS, "ground", "positions")
+        .withColumn("position_share", F.try_divide("positions", "total"))
+        .drop("total")
     )
 
 
@@ -78,39 +80,37 @@ def refilings(filings: DataFrame, within_days: int = REFILING_DAYS) -> DataFrame
     candidates per day of the limit, however many filings its employer has.
     """
     job = ["employer_name_norm", "job_title_norm", "worksite_state"]
-    cases = filings.where(
-        """case_number IS NOT NULL AND worksite_state IS NOT NULL
-        AND employer_name_norm != '' AND job_title_norm != ''"""
-    ).selectExpr(
+    has_job = has_values("worksite_state") & has_employer() & (F.col("job_title_norm") != "")
+    cases = filings.select(
         *job,
         "case_number",
-        f"{normalized('case_status')} AS status",
-        f"unix_date({day_of('received_date')}) AS received_day",
-        f"unix_date({day_of('decision_date')}) AS decision_day",
+        normalized("case_status").alias("status"),
+        F.unix_date(day_of("received_date")).alias("received_day"),
+        F.unix_date(day_of("decision_date")).alias("decision_day"),
+    ).where(has_values("case_number"))
+    first_block = F.floor(F.col("decision_day") / within_days)
+    is_closed = F.col("status").isin(STATUSES["denied"], STATUSES["withdrawn"])
+    closed = cases.where(is_closed & has_values("decision_day") & has_job).withColumn(
+        "block", stacked([first_block], [first_block + 1])
     )
-    first_block = f"floor(decision_day / {within_days:d})"
-    closed = cases.where(
-        "status IN ('DENIED', 'WITHDRAWN') AND decision_day IS NOT NULL"
-    ).selectExpr("*", f"stack(2, {first_block}, {first_block} + 1) AS block")
-    candidates = top_per_group(cases, [*job, "received_day"], "case_number", 2)
+    candidates = top_per_group(cases, ["received_day", *job], ["case_number"], 2)
 
-    gap = "later.received_day - closed.decision_day"
+    gap = F.col("later.received_day") - F.col("closed.decision_day")
     follows = [
-        *(f"closed.{key} = later.{key}" for key in job),
-        f"closed.block = floor(later.received_day / {within_days:d})",
-        f"{gap} BETWEEN 1 AND {within_days:d}",
-        "closed.case_number != later.case_number",
+        *(F.col(f"closed.{key}") == F.col(f"later.{key}") for key in job),
+        F.col("block") == F.floor(F.col("later.received_day") / within_days),
+        gap.between(1, within_days),
+        F.col("closed.case_number") != F.col("later.case_number"),
     ]
-    nearest = f"min(struct({gap} AS gap_days, later.case_number, later.status))"
+    refiling = F.struct(
+        gap.alias("gap_days"),
+        F.col("later.case_number").alias("refiled_case_number"),
+        F.col("later.status").alias("refiled_status"),
+    )
     return (
         closed.alias("closed")
-        .join(candidates.alias("later").hint("merge"), F.expr(" AND ".join(follows)), "left")
+        .join(candidates.alias("later").hint("merge"), follows, "left")
         .groupBy("closed.case_number")
-        .agg(*named(best=f"{nearest} FILTER (WHERE later.case_number IS NOT NULL)"))
-        .selectExpr(
-            "case_number",
-            "best.case_number AS refiled_case_number",
-            "best.status AS refiled_status",
-            "best.gap_days",
-        )
+        .agg(F.min(F.when(gap.isNotNull(), refiling)).alias("next"))
+        .select("case_number", "next.refiled_case_number", "next.refiled_status", "next.gap_days")
     )

@@ -1,19 +1,18 @@
 """Checks on raw release rows that show what cleaning would lose or what a release got wrong."""
 
-from collections.abc import Collection
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from visadocket.functions.cells import date_cell, is_missing, number_cell, text_cell
-from visadocket.functions.expressions import named
-from visadocket.functions.periods import VERSION_DATE, day_of
-from visadocket.functions.repairs import REPAIRABLE_COLUMNS, repair_of
-from visadocket.functions.text import normalized
+from visadocket.functions.columns import any_of, has_values, stacked
+from visadocket.functions.periods import day_of, version_date
+from visadocket.functions.repairs import REPAIRS
+from visadocket.functions.text import normalized, or_empty
 from visadocket.operators.conform import type_cells
 from visadocket.operators.joins import Lookup
-from visadocket.schema import DATE, FILING_TYPES, NUMBER, TEXT
-
-_KINDS = {TEXT: "text", DATE: "date", NUMBER: "number"}
+from visadocket.schema import DATE_COLUMNS, FILING_TYPES, NUMBER_COLUMNS
 
 # Columns that hold one of a few codes, whose mix changes little from one release to the next.
 CODED_COLUMNS = (
@@ -30,27 +29,24 @@ CODED_COLUMNS = (
 
 def find_unreadable_cells(release_rows: DataFrame) -> DataFrame:
     """Every date or number cell that holds something, yet becomes null when it is typed."""
+    expected = F.when(_is_date_column(), "date").otherwise("number").alias("expected")
     return (
-        _cells(release_rows, (DATE, NUMBER))
-        .where(f"NOT {is_missing('raw_value')} AND NOT {_is_readable('raw_value')}")
-        .selectExpr("row_id", "column_name", "release_id", "expected", "raw_value")
+        _cells(release_rows, [*DATE_COLUMNS, *NUMBER_COLUMNS])
+        .where(~_is_readable("raw_value") & ~is_missing("raw_value"))
+        .select("row_id", "column_name", "release_id", expected, "raw_value")
         .distinct()
     )
 
 
-def find_repairs(release_rows: DataFrame) -> DataFrame:
+def suggest_repairs(unreadable: DataFrame) -> DataFrame:
     """The unreadable cells that a repair rule saves, with the ``rule`` and ``repaired_value``."""
-    cells = [
-        f"'{name}', '{_KINDS[FILING_TYPES[name]]}', {name}, {repair_of(name)}"
-        for name in REPAIRABLE_COLUMNS
-    ]
-    stacked = f"stack({len(cells)}, {', '.join(cells)}) AS (column_name, expected, raw_value, fix)"
-    repairs = (
-        release_rows.selectExpr("row_id", "release_id", stacked)
-        .where(f"fix IS NOT NULL AND {_is_readable('fix.text')}")
-        .selectExpr("* EXCEPT (expected, fix)", "fix.rule", "fix.text AS repaired_value")
+    column = F.col("column_name")
+    attempts = (
+        (F.lit(rule.name), F.when(column.isin(*rule.columns), rule.apply("raw_value")))
+        for rule in REPAIRS
     )
-    return repairs.distinct()
+    tried = unreadable.select("*", stacked(*attempts).alias("rule", "repaired_value"))
+    return tried.where(_is_readable("repaired_value")).drop("expected")
 
 
 def find_split_cases(versions: DataFrame) -> DataFrame:
@@ -61,9 +57,9 @@ def find_split_cases(versions: DataFrame) -> DataFrame:
     return (
         versions.groupBy("case_number")
         .count()
-        .groupBy(*named(case_number_norm=normalized("case_number")))
-        .agg(*named(spellings="count(*)", row_count="sum(count)"))
-        .where("spellings > 1 AND case_number_norm != ''")
+        .groupBy(normalized("case_number").alias("case_number_norm"))
+        .agg(F.count("*").alias("spellings"), F.sum("count").alias("row_count"))
+        .where((F.col("spellings") > 1) & (F.col("case_number_norm") != ""))
     )
 
 
@@ -73,32 +69,30 @@ def measure_drift(release_rows: DataFrame) -> DataFrame:
     The ``drift`` is the share of rows that would need another value to restore the earlier mix. The
     ``rising_value`` gained the most share, ``gain``; a missing value counts as empty text.
     """
-    cells = [f"'{name}', coalesce({text_cell(name)}, '')" for name in CODED_COLUMNS]
-    stacked = f"stack({len(cells)}, {', '.join(cells)}) AS (column_name, value)"
-    keys = ["release_id", "column_name", "value"]
-    counts = release_rows.selectExpr("release_id", stacked).groupBy(*keys).count()
+    value = or_empty(text_cell("raw_value")).alias("value")
+    counts = _cells(release_rows, CODED_COLUMNS).groupBy("release_id", "column_name", value).count()
     # One row per quarterly release.
-    sizes = release_rows.groupBy("release_id").agg(*named(size="count(*)"))
-    sequence = sizes.selectExpr(
-        "*",
-        "IF(row_number() OVER (ORDER BY release_id) > 1, release_id, NULL) AS as_later",
-        "lead(release_id) OVER (ORDER BY release_id) AS as_earlier",
+    in_order = Window.orderBy("release_id")
+    releases = (
+        release_rows.groupBy("release_id")
+        .agg(F.count("*").alias("size"))
+        .withColumn("unless_first", F.when(F.row_number().over(in_order) > 1, F.col("release_id")))
+        .withColumn("next", F.lead("release_id").over(in_order))
     )
-    roles = "stack(2, as_later, count / size, as_earlier, -count / size) AS (release_id, share)"
+    share = F.col("count") / F.col("size")
+    signed = stacked(("unless_first", share), ("next", -share)).alias("release_id", "share")
     shifts = (
-        Lookup(sequence)
+        Lookup(releases)
         .join(counts, ["release_id"])
-        .selectExpr("column_name", "value", roles)
-        .where("release_id IS NOT NULL")
-        .groupBy(*keys)
-        .agg(*named(shift="sum(share)"))
+        .select("column_name", "value", signed)
+        .where(has_values("release_id"))
+        .groupBy("release_id", "column_name", "value")
+        .agg(F.sum("share").alias("shift"))
     )
     return shifts.groupBy("release_id", "column_name").agg(
-        *named(
-            drift="sum(abs(shift)) / 2",
-            rising_value="min_by(value, struct(-shift, value))",
-            gain="max(shift)",
-        )
+        (F.sum(F.abs("shift")) / 2).alias("drift"),
+        F.min_by("value", F.struct(-F.col("shift"), "value")).alias("rising_value"),
+        F.max("shift").alias("gain"),
     )
 
 
@@ -107,29 +101,29 @@ def profile_columns(release_rows: DataFrame) -> DataFrame:
 
     Equal cells are counted before they are typed, so each distinct text is parsed once.
     """
-    texts = (
-        _cells(release_rows, _KINDS)
-        .groupBy("release_id", "column_name", "expected", "raw_value")
-        .agg(*named(cells="count(*)"))
-        .selectExpr("*", f"{is_missing('raw_value')} AS missing")
-    )
-    typed = named(
-        text_value="IF(expected = 'text' AND NOT missing, raw_value, NULL)",
-        date_value=f"IF(expected = 'date', {date_cell('raw_value')}, NULL)",
-        number_value=f"IF(expected = 'number', {number_cell('raw_value')}, NULL)",
-    )
-    values = texts.groupBy("release_id", "column_name", "missing", *typed).agg(
-        *named(cells="sum(cells)", max_length="max(length(raw_value))")
-    )
-    readable = "(text_value IS NOT NULL OR date_value IS NOT NULL OR number_value IS NOT NULL)"
-    return values.groupBy("release_id", "column_name").agg(
-        *named(
-            row_count="sum(cells)",
-            missing_cells="sum(IF(missing, cells, 0))",
-            unreadable_cells=f"sum(IF(missing OR {readable}, 0, cells))",
-            distinct_values=f"count_if({readable})",
-            max_length="max(max_length) FILTER (WHERE NOT missing)",
+    keys = ["release_id", "column_name"]
+    is_date, is_number = _is_date_column(), F.col("column_name").isin(*NUMBER_COLUMNS)
+    values = (
+        _cells(release_rows, list(FILING_TYPES))
+        .groupBy(*keys, "raw_value")
+        .count()
+        .groupBy(
+            *keys,
+            is_missing("raw_value").alias("missing"),
+            F.when(~is_date & ~is_number, text_cell("raw_value")).alias("text"),
+            F.when(is_date, date_cell("raw_value")).alias("date"),
+            F.when(is_number, number_cell("raw_value")).alias("number"),
         )
+        .agg(F.sum("count").alias("cells"), F.max(F.length("raw_value")).alias("length"))
+    )
+    missing, cells = F.col("missing"), F.col("cells")
+    readable = any_of(map(F.isnotnull, ("text", "date", "number")))
+    return values.groupBy(*keys).agg(
+        F.sum(cells).alias("row_count"),
+        F.sum(F.when(missing, cells).otherwise(0)).alias("missing_cells"),
+        F.sum(F.when(missing | readable, 0).otherwise(cells)).alias("unreadable_cells"),
+        F.count_if(readable).alias("distinct_values"),
+        F.max(F.when(~missing, F.col("length"))).alias("max_length"),
     )
 
 
@@ -138,35 +132,42 @@ def release_timeliness(release_rows: DataFrame, releases: DataFrame) -> DataFram
 
     The median's working set is one counter per distinct day, which the calendar keeps small.
     """
-    dates = release_rows.selectExpr("release_id", "row_id", "received_date", "decision_date")
-    rows = type_cells(dates).selectExpr("release_id", "row_id", f"{day_of(VERSION_DATE)} AS day")
-    days = rows.distinct().groupBy("release_id", "day").agg(*named(row_count="count(*)"))
-    timing = """CASE WHEN day IS NULL THEN 'undated' WHEN day < period_start THEN 'late'
-        WHEN day > period_end THEN 'early' ELSE 'on_time' END"""
-    counts = {
-        f"{name}_rows": f"sum(IF(timing = '{name}', row_count, 0))"
+    days = (
+        type_cells(release_rows.select("release_id", "row_id", "received_date", "decision_date"))
+        .select("release_id", "row_id", day_of(version_date()).alias("day"))
+        .distinct()
+        .groupBy("release_id", "day")
+        .count()
+    )
+    day, count = F.col("day"), F.col("count")
+    timing = (
+        F.when(day.isNull(), "undated")
+        .when(day < F.col("period_start"), "late")
+        .when(day > F.col("period_end"), "early")
+        .otherwise("on_time")
+    )
+    counts = (
+        F.sum(F.when(timing == name, count).otherwise(0)).alias(f"{name}_rows")
         for name in ("on_time", "late", "early", "undated")
-    }
-    days_late = "IF(timing = 'late', datediff(period_start, day), NULL)"
+    )
+    days_late = F.when(timing == "late", F.datediff("period_start", day))
     return (
         days.join(releases, "release_id")
-        .selectExpr("*", f"{timing} AS timing")
         .groupBy("release_id", "source_tag")
-        .agg(*named(**counts, median_days_late=f"percentile({days_late}, 0.5, row_count)"))
+        .agg(*counts, F.percentile(days_late, 0.5, count).alias("median_days_late"))
     )
 
 
-def _is_readable(cell: str) -> str:
-    """Whether a cell can be read as the ``expected`` date or number."""
-    return f"IF(expected = 'date', {date_cell(cell)} IS NOT NULL, {number_cell(cell)} IS NOT NULL)"
+def _cells(release_rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row per cell of these columns."""
+    return release_rows.unpivot(["row_id", "release_id"], columns, "column_name", "raw_value")
+
+
+def _is_date_column() -> Column:
+    return F.col("column_name").isin(*DATE_COLUMNS)
 
 
-def _cells(release_rows: DataFrame, types: Collection[str]) -> DataFrame:
-    """One row per cell in the filing columns of the given types."""
-    cells = [
-        f"'{name}', '{_KINDS[kind]}', {name}"
-        for name, kind in FILING_TYPES.items()
-        if kind in types
-    ]
-    stacked = f"stack({len(cells)}, {', '.join(cells)}) AS (column_name, expected, raw_value)"
-    return release_rows.selectExpr("row_id", "release_id", stacked)
+def _is_readable(cell: str) -> Column:
+    """Whether a cell can be read as the date or number that its column expects."""
+    is_date = F.when(_is_date_column(), date_cell(cell).isNotNull())
+    return is_date.otherwise(number_cell(cell).isNotNull())

@@ -1,13 +1,14 @@
 """Approximate figures from mergeable sketches, whose size does not grow with the data."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from visadocket.functions import periods
-from visadocket.functions.expressions import named
+from visadocket.functions.columns import has_values
+from visadocket.functions.measures import filing_count, filing_total
 
-# 2^14 HyperLogLog registers give a standard error of 0.8%. Names are hashed first because the
-# sketch would skip the empty one.
-_EMPLOYER_SKETCH = "hll_sketch_agg(xxhash64(employer_name_norm), 14)"
+# 2^14 HyperLogLog registers give a standard error of 0.8%.
+_EMPLOYER_SKETCH_BITS = 14
 
 # A KLL sketch of this size places a value within about 0.3% of its true rank.
 _WAGE_SKETCH_SIZE = 1000
@@ -19,38 +20,41 @@ def sketched_cube(filings: DataFrame) -> DataFrame:
     Filings are sketched once at the finest level, and the subtotals merge those sketches.
     """
     keys = ["fiscal_year", "worksite_state", "soc_code"]
-    sketches = named(
-        filings="count(*)",
-        wages="count(wage_annual_from)",
-        employer_sketch=_EMPLOYER_SKETCH,
-        wage_sketch=f"kll_sketch_agg_double(wage_annual_from, {_WAGE_SKETCH_SIZE})",
-    )
-    wages = f"kll_merge_agg_double(wage_sketch, {_WAGE_SKETCH_SIZE})"
-    figures = named(
-        filings="sum(filings)",
-        employers="hll_sketch_estimate(hll_union_agg(employer_sketch))",
-        median_wage=f"IF(sum(wages) > 0, kll_sketch_get_quantile_double({wages}, 0.5D), NULL)",
+    wages = F.kll_merge_agg_double("wage_sketch", _WAGE_SKETCH_SIZE)
+    median = F.when(F.sum("wages") > 0, F.kll_sketch_get_quantile_double(wages, F.lit(0.5)))
+    employers = F.hll_sketch_estimate(F.hll_union_agg("employer_sketch"))
+    return (
+        filings.where(has_values(*keys))
+        .groupBy(*keys)
+        .agg(
+            filing_count(),
+            _employer_sketch(),
+            F.count("wage_annual_from").alias("wages"),
+            F.kll_sketch_agg_double("wage_annual_from", _WAGE_SKETCH_SIZE).alias("wage_sketch"),
+        )
+        .cube(*keys)
+        .agg(filing_total(), employers.alias("employers"), median.alias("median_wage"))
     )
-    return filings.dropna(subset=keys).groupBy(*keys).agg(*sketches).cube(*keys).agg(*figures)
 
 
 def monthly_summaries(filings: DataFrame) -> DataFrame:
     """One row per state and month, to store: its filings and a sketch of its employers."""
     return (
-        filings.where("worksite_state IS NOT NULL AND primary_date IS NOT NULL")
-        .groupBy("worksite_state", *named(month=periods.month_number("primary_date")))
-        .agg(*named(filings="count(*)", employer_sketch=_EMPLOYER_SKETCH))
+        filings.where(has_values("worksite_state", "primary_date"))
+        .groupBy("worksite_state", periods.month_number("primary_date").alias("month"))
+        .agg(filing_count(), _employer_sketch())
     )
 
 
 def rolling_employers(summaries: DataFrame) -> DataFrame:
     """Filings and distinct employers of the last twelve months, from monthly summaries alone."""
-    last_year = "OVER (PARTITION BY worksite_state ORDER BY month RANGE 11 PRECEDING)"
-    return summaries.selectExpr(
+    last_year = Window.partitionBy("worksite_state").orderBy("month").rangeBetween(-11, 0)
+    employers = F.hll_sketch_estimate(F.hll_union_agg("employer_sketch").over(last_year))
+    return summaries.select(
         "worksite_state",
-        f"{periods.month_label(periods.numbered_month_start('month'))} AS received_month",
-        f"sum(filings) {last_year} AS filings_12m",
-        f"hll_sketch_estimate(hll_union_agg(employer_sketch) {last_year}) AS employers_12m",
+        periods.month_label(periods.numbered_month_start("month")).alias("received_month"),
+        F.sum("filings").over(last_year).alias("filings_12m"),
+        employers.alias("employers_12m"),
     )
 
 
@@ -65,12 +69,17 @@ def frequent_job_titles(
     if not 0 < error <= min_share:
         raise ValueError("error must be positive and at most min_share")
     threshold = min_share - error / 2
-    counters, longest_list = int(10 / error), int(2 / threshold)
+    longest_list, counters = F.lit(int(2 / threshold)), F.lit(int(10 / error))
+    top = F.call_function("approx_top_k", "job_title_norm", longest_list, counters)
     return (
-        filings.selectExpr(
-            "count(*) AS total", f"approx_top_k(job_title_norm, {longest_list}, {counters}) AS top"
-        )
-        .selectExpr("total", "inline(top) AS (job_title_norm, filings)")
-        .where(f"filings >= {threshold}D * total")
+        filings.agg(F.count("*").alias("total"), top.alias("top"))
+        .select("total", F.inline("top").alias("job_title_norm", "filings"))
+        .where(F.col("filings") >= threshold * F.col("total"))
         .drop("total")
     )
+
+
+def _employer_sketch() -> Column:
+    """Names are hashed first, because the sketch would skip the empty one."""
+    sketch = F.hll_sketch_agg(F.xxhash64("employer_name_norm"), _EMPLOYER_SKETCH_BITS)
+    return sketch.alias("employer_sketch")

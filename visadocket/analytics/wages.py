@@ -1,13 +1,15 @@
 """What employers offer, compared with the prevailing wage and with each other."""
 
+import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from visadocket.analytics.employers import HAS_EMPLOYER
 from visadocket.functions.cells import finite
-from visadocket.functions.expressions import named
-from visadocket.functions.wages import HAS_PLAUSIBLE_WAGE, annual_wage, periods_per_year
+from visadocket.functions.columns import has_values, stacked
+from visadocket.functions.measures import filing_count, filing_total, has_employer
+from visadocket.functions.wages import annual_wage, has_plausible_wage, periods_per_year
 from visadocket.operators.joins import Lookup, merge_summaries
 from visadocket.operators.quantiles import exact_median, exact_quantiles, value_ranks
 
@@ -21,25 +23,22 @@ UNDERPAID_RATIO = 0.99
 PAY_UNITS = ("Hour", "Week", "Bi-Weekly", "Month", "Year")
 
 _MARKET = ["fiscal_year", "soc_code"]
-_HAS_MARKET = "fiscal_year IS NOT NULL AND soc_code IS NOT NULL"
 
 
 def biweekly_comparison(filings: DataFrame) -> DataFrame:
     """Per pay unit, the factor and median wage with and without the bi-weekly correction."""
-    unit = "wage_unit_of_pay"
-    both_rules = f"stack(2, false, {annual_wage()}, true, {annual_wage(fix_biweekly=True)})"
-    wages = filings.selectExpr(unit, f"{both_rules} AS (corrected, wage)")
-    medians = exact_median(wages, [unit, "corrected"], "wage", "median").selectExpr(
+    unit, corrected, median = "wage_unit_of_pay", F.col("corrected"), F.col("median")
+    both_rules = stacked(*((F.lit(fix), annual_wage(fix_biweekly=fix)) for fix in (False, True)))
+    wages = filings.select(unit, both_rules.alias("corrected", "wage"))
+    medians = exact_median(wages, [unit, "corrected"], "wage", "median").select(
         unit,
-        "IF(corrected, NULL, median) AS median_wage",
-        "IF(corrected, median, NULL) AS corrected_median_wage",
+        F.when(~corrected, median).alias("median_wage"),
+        F.when(corrected, median).alias("corrected_median_wage"),
     )
     units = filings.groupBy(unit).agg(
-        *named(
-            filings="count(*)",
-            factor=periods_per_year(unit),
-            corrected_factor=periods_per_year(unit, fix_biweekly=True),
-        )
+        filing_count(),
+        periods_per_year(unit).alias("factor"),
+        periods_per_year(unit, fix_biweekly=True).alias("corrected_factor"),
     )
     return merge_summaries([unit], units, medians)
 
@@ -47,40 +46,36 @@ def biweekly_comparison(filings: DataFrame) -> DataFrame:
 def percentiles_by_occupation(filings: DataFrame) -> DataFrame:
     """Exact annual wage percentiles per fiscal year and occupation code."""
     fractions = {f"p{percent}": percent / 100 for percent in (10, 25, 50, 75, 90)}
-    table = exact_quantiles(filings.where(_HAS_MARKET), _MARKET, "wage_annual_from", **fractions)
+    offers = filings.where(has_values(*_MARKET))
+    table = exact_quantiles(offers, _MARKET, "wage_annual_from", **fractions)
     return table.withColumnRenamed("observations", "filings")
 
 
 def offers_against_prevailing(filings: DataFrame) -> DataFrame:
     """Per fiscal year and skill level, the median ratio to the prevailing wage and offers below."""
     keys = ["fiscal_year", "pw_wage_level"]
-    floor = annual_wage("prevailing_wage", "pw_unit_of_pay")
-    ratios = (
-        filings.selectExpr(*keys, "wage_annual_from AS offer", f"{floor} AS floor")
-        .where("fiscal_year IS NOT NULL AND offer > 0 AND floor > 0")
-        .selectExpr(*keys, f"{finite('offer / floor')} AS ratio")
-    )
-    counts = ratios.groupBy(*keys).agg(
-        *named(filings="count(*)", underpaid=f"count_if(ratio < {UNDERPAID_RATIO}D)")
-    )
+    offer, floor = F.col("wage_annual_from"), annual_wage("prevailing_wage", "pw_unit_of_pay")
+    comparable = filings.where(has_values("fiscal_year") & (offer > 0) & (floor > 0))
+    ratios = comparable.select(*keys, finite(offer / floor).alias("ratio"))
+    underpaid = F.count_if(F.col("ratio") < UNDERPAID_RATIO).alias("underpaid")
+    counts = ratios.groupBy(*keys).agg(filing_count(), underpaid)
     return merge_summaries(keys, counts, exact_median(ratios, keys, "ratio", "median_ratio"))
 
 
 def implausible_wages(filings: DataFrame, spread: float = 4, keep: Sequence[str] = ()) -> DataFrame:
     """Filings that pay more than ``spread`` times, or less than that part of, the usual wage."""
+    wage, median = F.col("wage_annual_from"), F.col("median_wage")
     usual = (
         exact_quantiles(filings, ["soc_code"], "wage_annual_from", median_wage=0.5)
-        .where(f"observations >= {MIN_WAGES} AND median_wage > 0")
+        .where((F.col("observations") >= MIN_WAGES) & (median > 0))
         .drop("observations")
     )
-    wages = filings.selectExpr("case_number", "soc_code", "wage_annual_from", *keep)
-    direction = f"""CASE WHEN wage_annual_from > median_wage * {spread}D THEN 'high'
-        WHEN wage_annual_from < median_wage / {spread}D THEN 'low' END"""
+    direction = F.when(wage > median * spread, "high").when(wage < median / spread, "low")
     return (
         Lookup(usual)
-        .join(wages, ["soc_code"])
-        .selectExpr(*wages.columns, "median_wage", f"{direction} AS direction")
-        .where("direction IS NOT NULL")
+        .join(filings, ["soc_code"])
+        .select("case_number", "soc_code", wage, *keep, median, direction.alias("direction"))
+        .where(has_values("direction"))
     )
 
 
@@ -89,55 +84,50 @@ def likely_pay_units(filings: DataFrame, tolerance: float = 2) -> DataFrame:
 
     A filing is listed only if that unit gets it within a factor of ``tolerance`` of the usual wage.
     """
-    rate, unit = "wage_rate_of_pay_from", "wage_unit_of_pay"
-    wages = {name: annual_wage(rate, f"'{name}'", fix_biweekly=True) for name in PAY_UNITS}
-    options = (
-        f"struct(abs(ln({wage} / median_wage)) AS gap, '{name}' AS unit, {wage} AS wage)"
-        for name, wage in wages.items()
-    )
-    return (
-        implausible_wages(filings, keep=[rate, unit])
-        .selectExpr("*", f"least({', '.join(options)}) AS best")
-        .where(f"best.gap <= ln({tolerance}D)")
-        .selectExpr(
-            "case_number",
-            rate,
-            unit,
-            "median_wage",
-            "best.unit AS suggested_unit",
-            "best.wage AS suggested_wage",
+
+    def option(unit: str) -> Column:
+        wage = annual_wage(unit=F.lit(unit), fix_biweekly=True)
+        return F.struct(
+            F.abs(F.ln(wage / F.col("median_wage"))).alias("gap"),
+            F.lit(unit).alias("suggested_unit"),
+            wage.alias("suggested_wage"),
         )
+
+    filed = ["wage_rate_of_pay_from", "wage_unit_of_pay"]
+    return (
+        implausible_wages(filings, keep=filed)
+        .withColumn("best", F.least(*map(option, PAY_UNITS)))
+        .where(F.col("best.gap") <= math.log(tolerance))
+        .select("case_number", *filed, "median_wage", "best.suggested_unit", "best.suggested_wage")
     )
 
 
 def market_position(filings: DataFrame) -> DataFrame:
     """Each employer's mean wage percentile among all filings for the same occupation and year."""
-    offers = filings.where(_HAS_MARKET).selectExpr(
-        *_MARKET, "round(wage_annual_from) AS wage", "employer_name_norm"
-    )
-    percentiles = value_ranks(offers, _MARKET, "wage").selectExpr(
-        *_MARKET, "wage", "(below + copies / 2) / observations AS percentile"
-    )
-    counts = offers.where(HAS_EMPLOYER).groupBy(*offers.columns).count()
+    offer = [*_MARKET, "wage"]
+    offers = filings.where(has_values(*_MARKET)).withColumn("wage", F.round("wage_annual_from"))
+    percentile = (F.col("below") + F.col("copies") / 2) / F.col("observations")
+    percentiles = value_ranks(offers, _MARKET, "wage").select(*offer, percentile.alias("rank"))
+    counts = offers.where(has_employer()).groupBy(*offer, "employer_name_norm").agg(filing_count())
+    mean = F.sum(F.col("filings") * F.col("rank")) / F.sum("filings")
     return (
         Lookup(percentiles)
-        .join(counts, [*_MARKET, "wage"])
+        .join(counts, offer)
         .groupBy("employer_name_norm")
-        .agg(*named(filings="sum(count)", mean_percentile="sum(count * percentile) / sum(count)"))
+        .agg(filing_total(), mean.alias("mean_percentile"))
     )
 
 
 def growth_by_occupation(filings: DataFrame) -> DataFrame:
     """The yearly growth factor of each occupation, from a least-squares line through log wages."""
-    figures = named(
-        filings="count(*)",
-        yearly_factor="exp(regr_slope(ln(wage_annual_from), fiscal_year))",
-        spans_years="min(fiscal_year) < max(fiscal_year)",
-    )
     return (
-        filings.where(f"{_HAS_MARKET} AND {HAS_PLAUSIBLE_WAGE}")
+        filings.where(has_values(*_MARKET) & has_plausible_wage())
         .groupBy("soc_code")
-        .agg(*figures)
-        .where(f"filings >= {MIN_WAGES} AND spans_years")
+        .agg(
+            filing_count(),
+            F.exp(F.regr_slope(F.ln("wage_annual_from"), "fiscal_year")).alias("yearly_factor"),
+            (F.min("fiscal_year") < F.max("fiscal_year")).alias("spans_years"),
+        )
+        .where((F.col("filings") >= MIN_WAGES) & F.col("spans_years"))
         .drop("spans_years")
     )

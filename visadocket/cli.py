@@ -10,6 +10,7 @@ from visadocket.jobs.clean import clean_release_rows, clean_workbook_files, save
 from visadocket.jobs.dashboard import clean_and_report, publish_dashboard
 from visadocket.jobs.incremental import FilingStore, ReleaseLoader
 from visadocket.operators.conform import repair_cells, tag_sources
+from visadocket.operators.enrich import correct_biweekly_wages
 from visadocket.operators.selection import Selection
 from visadocket.plans.catalog import named_queries
 from visadocket.schema import CALENDAR, FISCAL
@@ -61,6 +62,8 @@ def clean_releases(spark: SparkSession, args: Namespace) -> None:
 def dashboard(spark: SparkSession, args: Namespace) -> None:
     """Save every table of a dashboard page, and the CSV export of its selection."""
     filings = load_filings(spark, args.data, args.table)
+    if args.fix_biweekly:
+        filings = correct_biweekly_wages(filings)
     _show_headline(publish_dashboard(filings, _selection(args), args.output).panels)
 
 
@@ -131,9 +134,9 @@ def build_parser() -> ArgumentParser:
         help="a release's file, folder or glob; repeat for each release, oldest first",
     )
     _add_repair(add(clean_releases))
-    _add_filters(add(dashboard)).add_argument(
-        "--table", default=STORED_FILINGS, help="name of the table, without .parquet or .csv"
-    )
+    page = _add_filters(add(dashboard))
+    page.add_argument("--table", default=STORED_FILINGS, help="its name without .parquet or .csv")
+    page.add_argument("--fix-biweekly", action="store_true", help="count bi-weekly pay 26 times")
     _add_filters(_add_repair(add(refresh)))
     _add_publish(_add_repair(add(merge)))
     _add_publish(_add_repair(add(load))).add_argument(

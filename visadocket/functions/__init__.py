@@ -1,7 +1,4 @@
-"""Scalar rules of the filing data.
+"""Scalar rules of the filing data, from Spark's built-in functions alone.
 
-Each function takes column names or other Spark SQL expressions as text and returns an expression
-as text. The results nest, and fit ``selectExpr``, ``where``, ``F.expr`` and ``spark.sql`` alike.
-Text reaches the JVM in one call, where a 45-column projection built from ``Column`` objects takes
-thousands. Values typed by users never pass through here; they enter plans as literals.
+Like those, each takes columns or column names and returns a ``Column``.
 """

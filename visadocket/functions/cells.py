@@ -1,5 +1,11 @@
 """Typing of text cells. A cell that cannot be read becomes null; it never fails a job."""
 
+import math
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from visadocket.functions.columns import ColumnOrName, as_column
 from visadocket.schema import DATE, NUMBER, TEXT, YEAR
 
 # Whole-cell texts that spreadsheets and CSV exports use for "no value".
@@ -29,54 +35,58 @@ MISSING_MARKERS = (
 _ISO_DATE = r"\A *+(?!0000)\d\d\d\d-\d\d-\d\d(?:[ T]\d\d:\d\d:\d\d)?+ *+\z"
 _US_DATE = r"\A *+\d\d?+/\d\d?+/(?!0000)\d\d\d\d *+\z"
 _NUMBER_CHARACTERS = ".0123456789 +-eE"
-_MARKER_LIST = ", ".join(f"'{marker}'" for marker in MISSING_MARKERS)
 
 
-def is_missing(cell: str) -> str:
+def is_missing(cell: ColumnOrName) -> Column:
     """Whether the cell is null, empty or exactly a missing marker."""
-    return f"({cell} IS NULL OR {cell} IN ({_MARKER_LIST}))"
+    cell = as_column(cell)
+    return cell.isNull() | cell.isin(*MISSING_MARKERS)
 
 
-def finite(number: str) -> str:
+def finite(number: ColumnOrName) -> Column:
     """The number, or null if it is NaN or infinite.
 
     The remainder by infinity leaves a finite number as it is and makes any other NaN, so the
     number has to be evaluated only once.
     """
-    return f"nanvl(({number}) % double('inf'), NULL)"
+    return F.nanvl(as_column(number) % math.inf, F.lit(None))
 
 
-def text_cell(cell: str) -> str:
+def text_cell(cell: ColumnOrName) -> Column:
     """The cell verbatim, with its padding and leading zeros, or null if it is missing."""
-    return f"IF({cell} IN ({_MARKER_LIST}), NULL, {cell})"
+    cell = as_column(cell)
+    return F.when(~cell.isin(*MISSING_MARKERS), cell)
 
 
-def date_cell(cell: str) -> str:
+def date_cell(cell: ColumnOrName) -> Column:
     """A zoneless timestamp from ``yyyy-MM-dd`` with an optional time, or from ``M/d/yyyy``."""
-    month_and_day = f"replace(ltrim(substring_index({cell}, '/', 2)), '/', '-')"
-    return f"""try_cast(CASE
-        WHEN NOT contains({cell}, '/') THEN IF({cell} RLIKE r'{_ISO_DATE}', {cell}, NULL)
-        WHEN {cell} RLIKE r'{_US_DATE}' THEN concat(substr(rtrim({cell}), -4), '-', {month_and_day})
-    END AS TIMESTAMP_NTZ)"""
+    cell = as_column(cell)
+    year = F.substring(F.rtrim(cell), -4, 4)
+    month_and_day = F.replace(F.ltrim(F.substring_index(cell, "/", 2)), F.lit("/"), F.lit("-"))
+    from_us_form = F.when(cell.rlike(_US_DATE), F.concat_ws("-", year, month_and_day))
+    iso_form = F.when(cell.contains("/"), from_us_form).when(cell.rlike(_ISO_DATE), cell)
+    return iso_form.try_cast(DATE)
 
 
-def number_cell(cell: str) -> str:
+def number_cell(cell: ColumnOrName) -> Column:
     """A finite double from decimal or exponent notation; '$1,000' is unreadable."""
-    is_plain = f"trim(LEADING '{_NUMBER_CHARACTERS}' FROM {cell}) = ''"
-    return finite(f"try_cast(IF({is_plain}, {cell}, NULL) AS DOUBLE)")
+    cell = as_column(cell)
+    is_plain = F.ltrim(cell, F.lit(_NUMBER_CHARACTERS)) == ""
+    return finite(F.when(is_plain, cell).try_cast(NUMBER))
 
 
-def whole_number(number: str) -> str:
+def whole_number(number: ColumnOrName) -> Column:
     """The double as an integer, or null if it has a fraction or is out of range."""
-    return f"IF({number} = rint({number}), try_cast({number} AS INT), NULL)"
+    number = as_column(number)
+    return F.when(number == F.rint(number), number.try_cast("int"))
 
 
-def year_cell(cell: str) -> str:
+def year_cell(cell: ColumnOrName) -> Column:
     """An integer from a cell such as '2023' or '2023.0'."""
     return whole_number(number_cell(cell))
 
 
-def typed_cell(cell: str, data_type: str) -> str:
+def typed_cell(cell: ColumnOrName, data_type: str) -> Column:
     """The cell read as one of the schema's types."""
     readers = {TEXT: text_cell, DATE: date_cell, NUMBER: number_cell, YEAR: year_cell}
     return readers[data_type](cell)

@@ -1,4 +1,12 @@
-"""Comparable forms of employer names, tax numbers and job titles. Inputs are normalized text."""
+"""Comparable forms of employer names, codes and job titles. Names and titles come normalized."""
+
+from itertools import chain
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from visadocket.functions.columns import ColumnOrName, as_column
+from visadocket.functions.text import non_empty
 
 # Words that give only the legal form of a company.
 LEGAL_FORMS = "CO COMPANY CORP CORPORATION INC INCORPORATED LIMITED LLC LLP LP LTD PC PLC PLLC"
@@ -38,51 +46,64 @@ _TITLE_BREAK = r'[,;:()\[\]"/\\|–—]| - '
 _NOT_ALPHANUMERIC = r"[^\p{L}\p{N}]"
 
 
-def name_aliases(name: str) -> str:
+def name_aliases(name: ColumnOrName) -> Column:
     """The legal name and any trade names, each without legal form, spaces and punctuation."""
-    legal_form = rf"\b(?:{_any_of(LEGAL_FORMS)})\b"
-    return f"""array_remove(transform(split(replace({name}, '.'), r'{_ALSO_KNOWN_AS}'),
-        part -> regexp_replace(part, r'{legal_form}|{_NOT_ALPHANUMERIC}', '')), '')"""
+    filler = rf"\b(?:{_either(LEGAL_FORMS)})\b|{_NOT_ALPHANUMERIC}"
+    parts = F.split(F.replace(name, F.lit(".")), _ALSO_KNOWN_AS)
+    return F.array_remove(F.transform(parts, lambda part: F.regexp_replace(part, filler, "")), "")
 
 
-def typo_variants(text: str) -> str:
-    """Hashes of the text and of each way to leave out one character.
+def typo_variants(text: ColumnOrName) -> Column:
+    """The text, and each way to leave out one of its characters.
 
-    Two texts share one if they differ by one added, dropped or wrong character, or one swap.
+    Two texts share a variant if they differ by one added, dropped or wrong character, or one swap.
     """
-    return f"""array_distinct(transform(sequence(1, length({text}) + 1),
-        position -> xxhash64(overlay({text}, '', position, 1))))"""
+    positions = F.sequence(F.lit(1), F.length(text) + 1)
+    return F.array_distinct(F.transform(positions, lambda at: F.overlay(text, F.lit(""), at, 1)))
 
 
-def tax_number(fein: str) -> str:
+def tax_number(fein: ColumnOrName) -> Column:
     """The nine digits of a tax number; null for a malformed one or a filler like 99-9999999."""
-    digits = f"regexp_replace({fein}, '[^0-9]', '')"
-    return rf"nullif(regexp_extract({digits}, r'\A(?!(\d)\1{{8}})\d{{9}}\z', 0), '')"
+    digits = F.regexp_replace(fein, "[^0-9]", "")
+    return non_empty(F.regexp_extract(digits, r"\A(?!(\d)\1{8})\d{9}\z", 0))
 
 
-def postal_area(postal_code: str) -> str:
+def postal_area(postal_code: ColumnOrName) -> Column:
     """The five-digit ZIP code, without a ZIP+4 suffix; null for anything else."""
-    return rf"nullif(regexp_extract({postal_code}, r'\A\s*(\d{{5}})', 1), '')"
+    return non_empty(F.regexp_extract(postal_code, r"\A\s*(\d{5})", 1))
 
 
-def industry_code(naics_code: str) -> str:
+def industry_code(naics_code: ColumnOrName) -> Column:
     """The six-digit industry code; null if it is cut or malformed."""
-    return rf"nullif(regexp_extract({naics_code}, r'\A\s*(\d{{6}})\s*\z', 1), '')"
+    return non_empty(F.regexp_extract(naics_code, r"\A\s*(\d{6})\s*\z", 1))
+
+
+def industry_sector(naics_code: ColumnOrName) -> Column:
+    """The first two characters of an industry code, or null unless both are digits."""
+    return non_empty(F.regexp_extract(naics_code, r"\A\d\d", 0))
 
 
-def title_parts(title: str) -> str:
+def is_occupation_code(soc_code: ColumnOrName) -> Column:
+    """Whether the text is a whole occupation code, such as '15-1211.00'."""
+    return as_column(soc_code).rlike(r"\A\d\d-\d{4}\.\d\d\z")
+
+
+def title_parts(title: ColumnOrName) -> Column:
     """The parts of a job title, spelled out and without seniority, grades and punctuation.
 
     A seniority word stays where it is the job itself, as in 'RESEARCH ASSOCIATE'.
     """
-    spelled_out = " ".join(f"WHEN '{short}' THEN '{full}'" for short, full in ABBREVIATIONS.items())
-    words = rf"""array_join(transform(regexp_extract_all(part, r'[\p{{L}}\p{{N}}+#]+', 0),
-        word -> CASE word {spelled_out} ELSE word END), ' ')"""
-    rank = rf"\A(?:(?:{_any_of(SENIORITY_WORDS)}) )++"
-    grade = rf"(?:\A| )(?:(?:LEVEL|TIER) )?(?:{_any_of(GRADES)})\z"
-    return f"""array_remove(transform(split({title}, r'{_TITLE_BREAK}'),
-        part -> regexp_replace(regexp_replace({words}, r'{grade}', ''), r'{rank}', '')), '')"""
+    full_forms = F.create_map(*map(F.lit, chain.from_iterable(ABBREVIATIONS.items())))
+    rank = rf"\A(?:(?:{_either(SENIORITY_WORDS)}) )++"
+    grade = rf"(?:\A| )(?:(?:LEVEL|TIER) )?(?:{_either(GRADES)})\z"
+
+    def bare_job(part: Column) -> Column:
+        words = F.regexp_extract_all(part, F.lit(r"[\p{L}\p{N}+#]+"), 0)
+        full = F.transform(words, lambda word: F.coalesce(F.try_element_at(full_forms, word), word))
+        return F.regexp_replace(F.regexp_replace(F.array_join(full, " "), grade, ""), rank, "")
+
+    return F.array_remove(F.transform(F.split(title, _TITLE_BREAK), bare_job), "")
 
 
-def _any_of(words: str) -> str:
+def _either(words: str) -> str:
     return "|".join(words.split())

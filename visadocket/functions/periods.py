@@ -2,7 +2,11 @@
 
 from collections.abc import Collection
 
-from visadocket.schema import FISCAL
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from visadocket.functions.columns import ColumnOrName, as_column
+from visadocket.schema import DATE, FISCAL
 
 # The dates that can stand for the day of filing, best first.
 FILING_DATE_SOURCES = (
@@ -13,82 +17,87 @@ FILING_DATE_SOURCES = (
     "end_date",
 )
 
-# The date that orders the versions of one case.
-VERSION_DATE = "coalesce(decision_date, received_date)"
+# The U.S. federal fiscal year starts on October 1, this many days before its calendar year.
+_FISCAL_LEAD_DAYS = 92
 
 
-def filing_date(columns: Collection[str] = FILING_DATE_SOURCES) -> str:
+def filing_date(columns: Collection[str] = FILING_DATE_SOURCES) -> Column:
     """The first date that a filing has, among the date columns that its table has."""
     dates = [name for name in FILING_DATE_SOURCES if name in columns]
-    return f"coalesce({', '.join(dates)})" if dates else "CAST(NULL AS TIMESTAMP_NTZ)"
+    return F.coalesce(*dates) if dates else F.lit(None).cast(DATE)
 
 
-def calendar_year(date: str) -> str:
-    """The calendar year of a date."""
-    return f"year({date})"
+def version_date() -> Column:
+    """The date that orders the versions of one case."""
+    return F.coalesce("decision_date", "received_date")
 
 
-def fiscal_year(date: str) -> str:
-    """The U.S. federal fiscal year, in which October to December count towards the next year."""
-    return f"(year({date}) + CAST(quarter({date}) = 4 AS INT))"
+def fiscal_year(date: ColumnOrName) -> Column:
+    """The fiscal year, in which October to December count towards the next year."""
+    return F.year(F.date_add(date, _FISCAL_LEAD_DAYS))
 
 
-def fiscal_quarter(date: str) -> str:
+def fiscal_quarter(date: ColumnOrName) -> Column:
     """1 for October to December, up to 4 for July to September."""
-    return f"quarter(add_months({date}, 3))"
+    return F.quarter(date) % 4 + 1
 
 
-def fiscal_label(year: str) -> str:
+def fiscal_label(year: ColumnOrName) -> Column:
     """A label such as 'FY2024'."""
-    return f"concat('FY', CAST({year} AS STRING))"
+    return F.concat(F.lit("FY"), as_column(year).cast("string"))
 
 
-def day_of(date: str) -> str:
+def day_of(date: ColumnOrName) -> Column:
     """The date without its time of day."""
-    return f"CAST({date} AS DATE)"
+    return as_column(date).cast("date")
 
 
-def days_between(earlier: str, later: str) -> str:
+def days_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
     """Calendar days from one date to another, ignoring the time of day."""
-    return f"datediff({day_of(later)}, {day_of(earlier)})"
+    return F.datediff(day_of(later), day_of(earlier))
 
 
-def date_label(date: str) -> str:
+def date_label(date: ColumnOrName) -> Column:
     """The day as ``yyyy-MM-dd``."""
-    return f"CAST({day_of(date)} AS STRING)"
+    return day_of(date).cast("string")
 
 
-def month_label(date: str) -> str:
+def month_label(date: ColumnOrName) -> Column:
     """The month as ``yyyy-MM``."""
-    return f"concat(lpad(year({date}), 4, '0'), '-', lpad(month({date}), 2, '0'))"
+    return F.concat(F.lpad(F.year(date), 4, "0"), F.lit("-"), F.lpad(F.month(date), 2, "0"))
 
 
-def month_start(label: str) -> str:
+def month_start(label: ColumnOrName) -> Column:
     """The first day of a ``yyyy-MM`` month."""
-    return f"try_cast(concat({label}, '-01') AS DATE)"
+    return F.concat(label, F.lit("-01")).try_cast("date")
 
 
-def month_number(date: str) -> str:
+def month_number(date: ColumnOrName) -> Column:
     """Months since year 0, for ranges and window frames over months."""
-    return f"(year({date}) * 12 + month({date}) - 1)"
+    return F.year(date) * 12 + F.month(date) - 1
 
 
-def numbered_month_start(number: str) -> str:
+def numbered_month_start(number: ColumnOrName) -> Column:
     """The first day of the month with this :func:`month_number`."""
-    return f"add_months(DATE'0000-01-01', {number})"
+    return F.add_months(_new_year(F.lit(0)), number)
 
 
-def year_first_day(year_type: str, year: str) -> str:
+def year_first_day(year_type: ColumnOrName, year: ColumnOrName) -> Column:
     """January 1 of a calendar year, or October 1 of the year before a fiscal year."""
-    return f"IF({year_type} = '{FISCAL}', make_date({year} - 1, 10, 1), make_date({year}, 1, 1))"
+    lead = F.when(as_column(year_type) == FISCAL, _FISCAL_LEAD_DAYS).otherwise(0)
+    return F.date_sub(_new_year(year), lead)
 
 
-def year_last_day(year_type: str, year: str) -> str:
+def year_last_day(year_type: ColumnOrName, year: ColumnOrName) -> Column:
     """December 31 of a calendar year, or September 30 of a fiscal year."""
-    return f"IF({year_type} = '{FISCAL}', make_date({year}, 9, 30), make_date({year}, 12, 31))"
+    return F.date_sub(year_first_day(year_type, as_column(year) + 1), 1)
 
 
-def period_label(first_day: str, last_day: str) -> str:
+def period_label(first_day: ColumnOrName, last_day: ColumnOrName) -> Column:
     """A caption such as 'Oct 01, 2023 — Sep 30, 2024'."""
-    first, last = (f"date_format({day}, 'MMM dd, yyyy')" for day in (first_day, last_day))
-    return f"concat({first}, ' — ', {last})"
+    first, last = (F.date_format(day, "MMM dd, yyyy") for day in (first_day, last_day))
+    return F.concat(first, F.lit(" — "), last)
+
+
+def _new_year(year: ColumnOrName) -> Column:
+    return F.make_date(year, F.lit(1), F.lit(1))

@@ -4,61 +4,64 @@ Each rule covers a form whose meaning is beyond doubt. None matches a cell that
 is, and anything that would take a guess, such as '12d' or 'see note', is left alone.
 """
 
-from collections.abc import Collection
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from visadocket.schema import DATE, FILING_TYPES, NUMBER
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-_DATES = [name for name, kind in FILING_TYPES.items() if kind == DATE]
-_NUMBERS = [name for name, kind in FILING_TYPES.items() if kind == NUMBER]
-_NUMBER_WORDS = "one|two|three|four|five|six|seven|eight|nine|ten"
+from visadocket.functions.columns import ColumnOrName
+from visadocket.schema import DATE_COLUMNS, NUMBER_COLUMNS
+
+_NUMBER_WORDS = ["one", "two", "three", "four", "five", "six", "seven", "eight", "nine", "ten"]
 
 
 @dataclass(frozen=True)
 class Repair:
-    """In ``columns``, a ``{cell}`` that ``pattern`` matches whole becomes its ``rewrite``."""
+    """In ``columns``, a cell that ``pattern`` matches whole becomes its ``rewrite``."""
 
-    columns: Collection[str]
+    name: str
+    columns: Sequence[str]
     pattern: str
-    rewrite: str
+    rewrite: Callable[[Column], Column]
+
+    def apply(self, cell: ColumnOrName) -> Column:
+        """The cell's new text, or null if this rule does not fit it."""
+        text = F.trim(cell)
+        return F.when(text.rlike(rf"\A(?:{self.pattern})\z"), self.rewrite(text).cast("string"))
 
 
-REPAIRS = {
-    # A date that lost its style in a spreadsheet, between 1982 and 2064.
-    "serial_day": Repair(_DATES, r"[345]\d{4}", "string(DATE'1899-12-30' + int({cell}))"),
-    "day_first": Repair(
-        _DATES,
+REPAIRS = (
+    # A date between 1982 and 2064 that lost its style in a spreadsheet.
+    Repair(
+        "serial_day",
+        DATE_COLUMNS,
+        r"[345]\d{4}",
+        lambda text: F.date_add(F.lit("1899-12-30"), text.try_cast("int")),
+    ),
+    Repair(
+        "day_first",
+        DATE_COLUMNS,
         r"\d\d?\.\d\d?\.\d{4}",
-        r"regexp_replace({cell}, r'(\d+)\.(\d+)\.', '$2/$1/')",
+        lambda text: F.regexp_replace(text, r"(\d+)\.(\d+)\.", "$2/$1/"),
     ),
-    "money": Repair(
-        _NUMBERS,
+    Repair(
+        "money",
+        NUMBER_COLUMNS,
         r"(?=.*[$,U])\$?(?:\d{1,3}(?:,\d{3})++|\d+)(?:\.\d+)?(?: USD)?",
-        "regexp_replace({cell}, '[^0-9.]', '')",
+        lambda text: F.regexp_replace(text, "[^0-9.]", ""),
     ),
-    "number_word": Repair(
-        _NUMBERS,
-        f"(?i){_NUMBER_WORDS}",
-        f"string(array_position(split('{_NUMBER_WORDS}', '[|]'), lower({{cell}})))",
+    Repair(
+        "number_word",
+        NUMBER_COLUMNS,
+        "(?i)" + "|".join(_NUMBER_WORDS),
+        lambda text: F.array_position(F.lit(_NUMBER_WORDS), F.lower(text)),
     ),
     # A wage survey given by its period of validity is named after the year in which that starts.
-    "survey_period": Repair(
+    Repair(
+        "survey_period",
         ["pw_oes_year"],
         r"\d\d?/\d\d?/\d{4} - \d\d?/\d\d?/\d{4}",
-        "right(substring_index({cell}, ' ', 1), 4)",
+        lambda text: F.regexp_extract(text, r"\d{4}", 0),
     ),
-}
-
-REPAIRABLE_COLUMNS = (*_DATES, *_NUMBERS)
-
-
-def repair_of(column: str) -> str:
-    """A struct of the ``rule`` that fits a column's cell and its new ``text``, or null."""
-    cell = f"trim({column})"
-    branches = (
-        rf"""WHEN {cell} RLIKE r'\A(?:{repair.pattern})\z'
-        THEN struct('{name}' AS rule, {repair.rewrite.format(cell=cell)} AS text)"""
-        for name, repair in REPAIRS.items()
-        if column in repair.columns
-    )
-    return f"(CASE {' '.join(branches)} END)"
+)

@@ -1,29 +1,46 @@
 """Normalized names and place labels."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from visadocket.functions.columns import ColumnOrName, as_column
+
 # Unicode white space, plus the separator controls U+001C to U+001F.
 _SPACE = r"[\s\x1c-\x1f]"
+# Printable ASCII words with one blank after each, except perhaps the last.
+_PLAIN_WORDS = r"\A(?:[!-~]++ ?+)*+\z"
+
+
+def or_empty(text: ColumnOrName) -> Column:
+    """The text, or empty text for null."""
+    return F.coalesce(text, F.lit(""))
+
+
+def non_empty(text: ColumnOrName) -> Column:
+    """The text, or null if it is empty."""
+    return F.nullif(text, F.lit(""))
 
 
-def trimmed(text: str) -> str:
+def trimmed(text: ColumnOrName) -> Column:
     """The text without outer white space of any kind; Spark's ``trim`` removes only blanks."""
-    return rf"regexp_replace({text}, r'(?U)\A{_SPACE}+|{_SPACE}+\z', '')"
+    return F.regexp_replace(text, rf"(?U)\A{_SPACE}+|{_SPACE}+\z", "")
 
 
-def normalized(text: str) -> str:
+def normalized(text: ColumnOrName) -> Column:
     """The text trimmed, with single inner spaces, in upper case. Null becomes empty text.
 
-    Most values are printable ASCII with single spaces and skip the costly replacement.
+    Most values are plain words and skip the costly replacement.
     """
-    is_plain = rf"{text} RLIKE r'\A[ -~]*+\z' AND NOT contains({text}, '  ')"
-    collapsed = f"IF({is_plain}, {text}, regexp_replace({text}, r'(?U){_SPACE}+', ' '))"
-    return f"coalesce(upper(trim({collapsed})), '')"
+    text = as_column(text)
+    respaced = F.regexp_replace(text, rf"(?U){_SPACE}+", " ")
+    return or_empty(F.upper(F.trim(F.when(text.rlike(_PLAIN_WORDS), text).otherwise(respaced))))
 
 
-def location(city: str, state: str) -> str:
+def location(city: ColumnOrName, state: ColumnOrName) -> Column:
     """'city, state' as filed. The separator stays when either part is null."""
-    return f"concat(coalesce({city}, ''), ', ', coalesce({state}, ''))"
+    return F.concat_ws(", ", or_empty(city), or_empty(state))
 
 
-def place(city: str, state: str) -> str:
+def place(city: ColumnOrName, state: ColumnOrName) -> Column:
     """Normalized 'CITY, STATE' to group by, or null unless both parts are known."""
-    return f"concat(nullif({normalized(city)}, ''), ', ', nullif({normalized(state)}, ''))"
+    return F.concat(non_empty(normalized(city)), F.lit(", "), non_empty(normalized(state)))

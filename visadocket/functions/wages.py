@@ -1,15 +1,19 @@
 """Pay rates converted to a yearly amount."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 from visadocket.functions.cells import finite
+from visadocket.functions.columns import ColumnOrName, as_column
 
 # Pay periods per year. The first of these words that a pay unit contains decides.
 PERIODS_PER_YEAR = {"hour": 2080, "week": 52, "bi": 26, "month": 12, "year": 1}
 
-# Annual wages outside this range nearly always come from a wrong pay unit; estimates skip them.
-HAS_PLAUSIBLE_WAGE = "wage_annual_from BETWEEN 10000 AND 1000000"
+# Annual wages outside this range nearly always come from a wrong pay unit.
+PLAUSIBLE_WAGES = (10_000, 1_000_000)
 
 
-def periods_per_year(unit: str, fix_biweekly: bool = False) -> str:
+def periods_per_year(unit: ColumnOrName, fix_biweekly: bool = False) -> Column:
     """How many times a year a rate in this unit is paid, or null for an unknown unit.
 
     'Bi-Weekly' contains 'week' and so counts 52 times, twice the truth. That is the default
@@ -18,14 +22,19 @@ def periods_per_year(unit: str, fix_biweekly: bool = False) -> str:
     words = list(PERIODS_PER_YEAR)
     if fix_biweekly:
         words.sort(key=lambda word: word != "bi")
-    branches = " ".join(
-        f"WHEN contains(lower({unit}), '{word}') THEN {PERIODS_PER_YEAR[word]}" for word in words
-    )
-    return f"CASE {branches} END"
+    unit = F.lower(unit)
+    return F.coalesce(*(F.when(unit.contains(word), PERIODS_PER_YEAR[word]) for word in words))
 
 
 def annual_wage(
-    rate: str = "wage_rate_of_pay_from", unit: str = "wage_unit_of_pay", fix_biweekly: bool = False
-) -> str:
+    rate: ColumnOrName = "wage_rate_of_pay_from",
+    unit: ColumnOrName = "wage_unit_of_pay",
+    fix_biweekly: bool = False,
+) -> Column:
     """The unrounded yearly amount, or null without a finite rate and a known unit."""
-    return finite(f"{rate} * {periods_per_year(unit, fix_biweekly)}")
+    return finite(as_column(rate) * periods_per_year(unit, fix_biweekly))
+
+
+def has_plausible_wage() -> Column:
+    """Whether a filing's annual wage is fit to base an estimate on."""
+    return F.col("wage_annual_from").between(*PLAUSIBLE_WAGES)

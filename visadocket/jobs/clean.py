@@ -60,7 +60,7 @@ def clean_workbook_files(files: DataFrame, output_dir: str) -> CleanTable:
 
 def save_clean_table(filings: DataFrame, output_dir: str, csv_copy: bool = True) -> CleanTable:
     """Add the helper columns and write Parquet by year, plus a CSV copy of the written rows."""
-    clean = add_helper_columns(filings.selectExpr(*STORED_TYPES))
+    clean = add_helper_columns(filings.select(*STORED_TYPES))
     table = write_by_year(clean, f"{output_dir}/{STORED_FILINGS}.parquet")
     actions = [table.count]
     if csv_copy:

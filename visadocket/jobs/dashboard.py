@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 
 from visadocket.analytics import dashboard
 from visadocket.functions import periods
-from visadocket.functions.expressions import derive, select_present
+from visadocket.functions.columns import select_present
 from visadocket.jobs.clean import clean_release_rows
 from visadocket.jobs.export import EXPORT_COLUMNS, export_filings
-from visadocket.operators.enrich import add_names_and_wage
+from visadocket.operators.enrich import add_annual_wage, add_normalized_names
 from visadocket.operators.selection import Selection, latest_year, select_filings
 from visadocket.session import tuned
 from visadocket.workspace import materialize, run_together, save_named
@@ -62,7 +62,7 @@ def publish_dashboard(filings: DataFrame, selection: Selection, output_dir: str)
             "panels": dashboard.panels(months, selected, selection.year_type),
             "preview": dashboard.preview(selected),
             "wages": dashboard.wage_bins(selected),
-            "years": derive(dashboard.year_choices(months), caption=caption),
+            "years": dashboard.year_choices(months).withColumn("caption", caption),
             "coverage": dashboard.coverage_by_year(months),
             "states": dashboard.state_choices(filings),
             "titles": dashboard.title_choices(filings),
@@ -80,7 +80,7 @@ def clean_and_report(
 ) -> DataFrame:
     """Clean the releases into a Parquet table, then save and return a page's panels from it."""
     clean = clean_release_rows(release_rows, releases, output_dir, csv_copy=False)
-    filings = add_names_and_wage(clean.filings)
+    filings = add_annual_wage(add_normalized_names(clean.filings))
     with tuned(filings.sparkSession):
         selected = _materialize_selection(filings, selection)
         panels = dashboard.panels(dashboard.month_spans(filings), selected, selection.year_type)

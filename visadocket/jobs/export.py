@@ -1,10 +1,11 @@
 """CSV exports of selected filings. Executors write the files; no row is collected."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from visadocket.functions.expressions import derive, named, select_present
+from visadocket.functions.columns import has_values, select_present
 from visadocket.operators.saved_selections import SavedSelections
-from visadocket.schema import CALENDAR, FISCAL, ID, TEXT, ddl
+from visadocket.schema import CALENDAR, DATE, FISCAL, ID, TEXT, ddl
 from visadocket.sources.archive import unpack_files
 from visadocket.sources.csv_table import read_csv_cells, write_csv
 from visadocket.workspace import materialize
@@ -49,14 +50,7 @@ def export_saved_selections(
     Each selection gets the folder ``selection_id=<id>/export=<name>``, with only a header if
     nothing matches. The manifest is counted from the written files, so it cannot disagree.
     """
-    tag = f"IF(year_type = '{FISCAL}', '{_YEAR_TAGS[FISCAL]}', '{_YEAR_TAGS[CALENDAR]}')"
-    suffix = f"IF(year_no IS NULL, NULL, format_string('{_NAME_SUFFIX}', year_no, {tag}))"
-    names = selections.years().selectExpr(
-        "selection_id",
-        f"{suffix} AS name_suffix",
-        f"concat('{_NAME_PREFIX}', coalesce({suffix}, 'selection.csv')) AS export",
-    )
-
+    names = _export_names(selections.years())
     matches = selections.match(filings).join(names, "selection_id")
     rows = select_present(matches, ["selection_id", "export", *EXPORT_COLUMNS])
     # Rebalancing merges small selections into one file each and splits large ones over tasks.
@@ -64,24 +58,35 @@ def export_saved_selections(
 
     header = export_rows(filings).columns
     schema = ddl({**dict.fromkeys(header, TEXT), "selection_id": ID, "export": TEXT})
-    written = (
-        read_csv_cells(filings.sparkSession, output_dir, schema)
-        .selectExpr("selection_id", "try_cast(primary_date AS TIMESTAMP_NTZ) AS day")
-        .groupBy("selection_id")
-        .agg(*named(row_count="count(*)", first_date="min(day)", last_date="max(day)"))
-    )
+    written = _count_records(read_csv_cells(filings.sparkSession, output_dir, schema))
     manifest = materialize(
         names.join(written, "selection_id", "left").fillna({"row_count": 0}), "manifest"
     )
     unpack_files(
-        manifest.where("row_count = 0"),
+        manifest.where(F.col("row_count") == 0),
         output_dir,
-        name="concat('selection_id=', selection_id, '/export=', export, '/part-00000.csv')",
-        content=f"concat('{','.join(header)}', chr(10))",
+        name=F.format_string("selection_id=%d/export=%s/part-00000.csv", "selection_id", "export"),
+        content=F.lit(",".join(header) + "\n"),
     )
     return manifest.drop("export")
 
 
+def _export_names(years: DataFrame) -> DataFrame:
+    tag = F.when(F.col("year_type") == FISCAL, _YEAR_TAGS[FISCAL]).otherwise(_YEAR_TAGS[CALENDAR])
+    suffix = F.when(has_values("year_no"), F.format_string(_NAME_SUFFIX, "year_no", tag))
+    name = F.concat(F.lit(_NAME_PREFIX), suffix.otherwise("selection.csv"))
+    return years.select("selection_id", suffix.alias("name_suffix"), name.alias("export"))
+
+
+def _count_records(records: DataFrame) -> DataFrame:
+    filed = F.col("primary_date").try_cast(DATE)
+    return records.groupBy("selection_id").agg(
+        F.count("*").alias("row_count"),
+        F.min(filed).alias("first_date"),
+        F.max(filed).alias("last_date"),
+    )
+
+
 def _write(rows: DataFrame, path: str, *partition_by: str) -> None:
     """As text, the filing date keeps a fraction of a second if it has one."""
-    write_csv(derive(rows, primary_date="string(primary_date)"), path, partition_by)
+    write_csv(rows.withColumn("primary_date", F.col("primary_date").cast(TEXT)), path, partition_by)

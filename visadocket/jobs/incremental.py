@@ -2,7 +2,8 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from visadocket.operators.conform import tag_sources
 from visadocket.operators.versions import changes_from_cells
@@ -22,7 +23,7 @@ class FilingStore:
     def start_from(self, stored_filings: DataFrame) -> None:
         """Copy a table with one row per case into the store, unless it is already in use."""
         if not self.table.commits():
-            self.table.commit(0, stored_filings, "'inserted'")
+            self.table.commit(0, stored_filings.withColumn("merge_action", F.lit("inserted")))
 
     def merge(self, release_rows: DataFrame, releases: DataFrame) -> DataFrame:
         """Insert new cases and replace those whose incoming version is at least as late.
@@ -32,7 +33,7 @@ class FilingStore:
         """
         changes = changes_from_cells(release_rows, self.table.read())
         number = max(self.table.commits(), default=-1) + 1
-        self.table.commit(number, tag_sources(changes, releases), "merge_action")
+        self.table.commit(number, tag_sources(changes, releases))
         return self.table.read_with_actions(number)
 
 
@@ -65,18 +66,16 @@ class ReleaseLoader:
 
     def ledger(self) -> DataFrame:
         """What each finished release did, and the size of the table after it."""
-        return self.table.history("release_id", "rows_read").selectExpr(
+        actions = ("inserted", "updated", "ignored")
+        return self.table.history("release_id", "rows_read").select(
             "release_id",
             "rows_read",
-            "inserted AS cases_inserted",
-            "updated AS cases_updated",
-            "ignored AS cases_ignored",
-            "sum(inserted) OVER (ORDER BY release_id) AS table_rows",
+            *(F.col(action).alias(f"cases_{action}") for action in actions),
+            F.sum("inserted").over(Window.orderBy("release_id")).alias("table_rows"),
         )
 
     def _apply(self, release_rows: DataFrame, release_id: int, rows_read: int) -> None:
-        rows = release_rows.where(f"release_id = {release_id:d}")
+        rows = release_rows.where(F.col("release_id") == release_id)
         changes = changes_from_cells(rows, self.table.read())
-        notes = {"release_id": release_id, "rows_read": rows_read}
-        self.table.commit(release_id, changes, "merge_action", **notes)
+        self.table.commit(release_id, changes, release_id=release_id, rows_read=rows_read)
         log.info("Applied release %d", release_id)

@@ -3,6 +3,7 @@
 from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from visadocket.jobs.clean import CleanTable, save_clean_table
 from visadocket.operators.conform import tag_sources, type_cells
@@ -31,14 +32,16 @@ def rebuild_from_all_sources(
 
     workbook_rows = sheet_rows(decode_workbooks(workbook_files))
     versions = (
-        _with_precedence(saved_csv, "0L, file_id, record_no"),
-        _with_precedence(stored, "1L"),
-        _with_precedence(released(workbook_rows), "2L, release_id, 0, workbook_id, sheet_row"),
-        _with_precedence(released(release_rows), "2L, release_id, 1, row_id"),
+        _with_precedence(saved_csv, 0, "file_id", "record_no"),
+        _with_precedence(stored, 1),
+        _with_precedence(released(workbook_rows), 2, "release_id", 0, "workbook_id", "sheet_row"),
+        _with_precedence(released(release_rows), 2, "release_id", 1, "row_id"),
     )
     latest = latest_per_case(reduce(DataFrame.union, versions), ["precedence"])
     return save_clean_table(latest, output_dir, csv_copy=False)
 
 
-def _with_precedence(filings: DataFrame, order: str) -> DataFrame:
-    return filings.selectExpr(*STORED_TYPES, f"array({order}) AS precedence")
+def _with_precedence(filings: DataFrame, *order: int | str) -> DataFrame:
+    """The stored columns, and an array of these ranks and columns in which the greater wins."""
+    parts = (F.lit(part) if isinstance(part, int) else part for part in order)
+    return filings.select(*STORED_TYPES, F.array(*parts).alias("precedence"))

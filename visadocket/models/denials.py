@@ -2,36 +2,44 @@
 
 from datetime import date
 
-from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
+from visadocket.analytics.outcomes import STATUSES
+from visadocket.analytics.wages import UNDERPAID_RATIO
 from visadocket.functions.cells import finite
-from visadocket.functions.expressions import named
-from visadocket.functions.periods import days_between
+from visadocket.functions.names import is_occupation_code
+from visadocket.functions.periods import day_of, days_between
 from visadocket.functions.text import normalized
 from visadocket.functions.wages import annual_wage
 from visadocket.models.evaluation import Backtest
-from visadocket.models.occupations import WELL_FORMED_CODE
 from visadocket.workspace import materialize, materialize_measured
 
 # A filing may cover three years at most, and be filed six months ahead at most.
-WARNING_SIGNS = {
-    "underpaid": "pay_ratio < 0.99",
-    "far_underpaid": "pay_ratio < 0.5",
-    "pay_unknown": "pay_ratio IS NULL",
-    "term_too_long": "term_days > 1096",
-    "term_reversed": "term_days < 0",
-    "term_unknown": "term_days IS NULL",
-    "start_out_of_range": f"{days_between('received_date', 'begin_date')} NOT BETWEEN 0 AND 183",
-    "many_positions": f"{finite('total_worker_positions')} >= 10",
-    "no_tax_number": "employer_fein IS NULL",
-    "no_employer": "employer_name IS NULL",
-    "no_worksite": "worksite_state IS NULL",
-    "no_wage_level": "pw_wage_level IS NULL",
-    "bad_code": f"soc_code IS NULL OR NOT {WELL_FORMED_CODE}",
-}
+_LONGEST_TERM_DAYS = 1096
+_LONGEST_LEAD_DAYS = 183
+
+
+def warning_signs() -> dict[str, Column]:
+    """What may be wrong with a filing, given its ``pay_ratio``, ``term_days`` and ``lead_days``."""
+    pay_ratio, term_days = F.col("pay_ratio"), F.col("term_days")
+    return {
+        "underpaid": pay_ratio < UNDERPAID_RATIO,
+        "far_underpaid": pay_ratio < 0.5,
+        "pay_unknown": pay_ratio.isNull(),
+        "term_too_long": term_days > _LONGEST_TERM_DAYS,
+        "term_reversed": term_days < 0,
+        "term_unknown": term_days.isNull(),
+        "start_out_of_range": ~F.col("lead_days").between(0, _LONGEST_LEAD_DAYS),
+        "many_positions": finite("total_worker_positions") >= 10,
+        "no_tax_number": F.isnull("employer_fein"),
+        "no_employer": F.isnull("employer_name"),
+        "no_worksite": F.isnull("worksite_state"),
+        "no_wage_level": F.isnull("pw_wage_level"),
+        "bad_code": F.isnull("soc_code") | ~is_occupation_code("soc_code"),
+    }
 
 
 def score_denial_risk(filings: DataFrame, cutoff: date) -> Backtest:
@@ -43,29 +51,23 @@ def score_denial_risk(filings: DataFrame, cutoff: date) -> Backtest:
     Raises:
         ValueError: If no decided filing precedes ``cutoff``.
     """
-    decided = _with_signs(filings)
-    is_training = f"received_date < TIMESTAMP_NTZ'{cutoff.isoformat()}'"
+    signs = {name: F.when(sign, 1).otherwise(0) for name, sign in warning_signs().items()}
+    decided = _decided(filings).withColumns(signs)
+    is_training = day_of("received_date") < F.lit(cutoff)
+    label = F.col("denied").cast("int").alias("label")
     patterns, seen = materialize_measured(
-        decided.where(is_training).groupBy(*WARNING_SIGNS, *named(label="int(denied)")).count(),
-        "denial-patterns",
-        patterns="count(*)",
+        decided.where(is_training).groupBy(*signs, label).count(), "denials", size=F.count("*")
     )
-    if not seen["patterns"]:
+    if not seen["size"]:
         raise ValueError(f"There are no decided filings before {cutoff} to learn from")
 
-    stages = [
-        VectorAssembler(inputCols=list(WARNING_SIGNS), outputCol="features"),
-        LogisticRegression(weightCol="count", regParam=0.001, tol=1e-4),
-    ]
-    model = Pipeline(stages=stages).fit(patterns).stages[-1]
-    terms = (f"{weight}D * {sign}" for sign, weight in zip(WARNING_SIGNS, model.coefficients))
-    log_odds = f"double('{model.intercept}') + {' + '.join(terms)}"
-    predictions = materialize(
-        decided.where(f"NOT {is_training}").selectExpr(
-            "case_number", "denied", f"1 / (1 + exp(-({log_odds}))) AS risk"
-        ),
-        "denial-predictions",
-    )
+    features = VectorAssembler(inputCols=list(signs), outputCol="features").transform(patterns)
+    model = LogisticRegression(weightCol="count", regParam=0.001, tol=1e-4).fit(features)
+    # The model itself cannot be sent to tasks, as its training summary holds the session.
+    terms = (F.col(sign) * float(weight) for sign, weight in zip(signs, model.coefficients))
+    risk = (1 / (1 + F.exp(-sum(terms, model.intercept)))).alias("risk")
+    scored = decided.where(~is_training).select("case_number", "denied", risk)
+    predictions = materialize(scored, "denial-predictions")
     return Backtest("denial model", predictions, {"auc": area_under_curve(predictions)})
 
 
@@ -74,29 +76,26 @@ def area_under_curve(predictions: DataFrame) -> float | None:
 
     Only distinct risks are ordered, of which there is at most one per combination of signs.
     """
-    levels = predictions.groupBy("risk").agg(
-        *named(denied="count_if(denied)", certified="count_if(NOT denied)")
+    denied, certified = F.col("denied"), F.col("certified")
+    levels = (
+        predictions.groupBy("risk")
+        .agg(F.count_if(denied).alias("denied"), F.count_if(~denied).alias("certified"))
+        .withColumn("beaten", F.sum(certified).over(Window.orderBy("risk")) - certified / 2)
     )
-    beaten = "sum(certified) OVER (ORDER BY risk) - certified / 2"
-    area = "try_divide(sum(denied * beaten), double(sum(denied)) * sum(certified))"
-    return levels.selectExpr("*", f"{beaten} AS beaten").selectExpr(area).first()[0]
+    pairs = F.sum(denied).cast("double") * F.sum(certified)
+    return levels.agg(F.try_divide(F.sum(denied * F.col("beaten")), pairs)).first()[0]
 
 
-def _with_signs(filings: DataFrame) -> DataFrame:
-    offer = annual_wage(fix_biweekly=True)
+def _decided(filings: DataFrame) -> DataFrame:
+    """The filings that were denied or certified, with the figures that the signs rest on."""
+    status = normalized("case_status")
+    outcomes = [STATUSES[name] for name in ("denied", "certified", "certified_withdrawn")]
     floor = annual_wage("prevailing_wage", "pw_unit_of_pay", fix_biweekly=True)
-    return (
-        filings.selectExpr(
-            "*",
-            f"{normalized('case_status')} AS status",
-            f"try_divide({offer}, {floor}) AS pay_ratio",
-            f"{days_between('begin_date', 'end_date')} AS term_days",
-        )
-        .where("status IN ('DENIED', 'CERTIFIED', 'CERTIFIED - WITHDRAWN')")
-        .selectExpr(
-            "case_number",
-            "received_date",
-            "status = 'DENIED' AS denied",
-            *(f"IF({condition}, 1, 0) AS {sign}" for sign, condition in WARNING_SIGNS.items()),
-        )
+    return filings.where(status.isin(outcomes)).withColumns(
+        {
+            "denied": status == STATUSES["denied"],
+            "pay_ratio": F.try_divide(annual_wage(fix_biweekly=True), floor),
+            "term_days": days_between("begin_date", "end_date"),
+            "lead_days": days_between("received_date", "begin_date"),
+        }
     )

@@ -8,9 +8,10 @@ from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from visadocket.functions import periods
-from visadocket.functions.expressions import named
+from visadocket.functions.columns import has_values
 from visadocket.models.evaluation import Backtest
 from visadocket.operators.ranking import count_filings
 from visadocket.workspace import materialize, materialize_measured
@@ -28,41 +29,30 @@ def forecast_filings(filings: DataFrame, start: date) -> Backtest:
     state's previous twelve months evenly.
     """
     origin = start.year * 12 + start.month - 1
-    ahead = f"{periods.month_number('primary_date')} - {origin} AS ahead"
-    counts = materialize(
-        count_filings(filings.selectExpr("worksite_state", ahead), "worksite_state", "ahead"),
-        "state-months",
-    )
+    dated = filings.withColumn("ahead", periods.month_number("primary_date") - origin)
+    counts = materialize(count_filings(dated, "worksite_state", "ahead"), "state-months")
     # One row per calendar month.
-    history = dict(counts.where("ahead < 0").groupBy("ahead").sum("filings").collect())
-    national = ", ".join(f"{total!r}D" for total in national_forecast(history))
-
-    weight = f"filings * pow({_YEARLY_DECAY}D, (-ahead - 1) DIV 12)"
+    history = dict(counts.where(F.col("ahead") < 0).groupBy("ahead").sum("filings").collect())
     total_weight = sum(_weight(month) * count for month, count in history.items())
-    states = counts.groupBy("worksite_state").agg(
-        *named(
-            share=f"sum({weight}) FILTER (WHERE ahead < 0) / {float(total_weight)!r}D",
-            baseline="sum(IF(ahead BETWEEN -12 AND -1, filings, 0)) / 12",
-            actual="map_from_entries(collect_list(struct(ahead, filings)))",
-        )
-    )
-    month = periods.month_label(periods.numbered_month_start(f"{origin} + ahead"))
+
+    each_month = F.posexplode(F.lit(national_forecast(history))).alias("ahead", "national")
+    month = periods.month_label(periods.numbered_month_start(F.col("ahead") + origin))
     months = (
-        states.where("share IS NOT NULL")
-        .selectExpr("*", f"posexplode(array({national})) AS (ahead, national)")
-        .selectExpr(
+        _state_figures(counts, total_weight)
+        .select("*", each_month)
+        .select(
             "worksite_state",
-            f"{month} AS received_month",
-            "coalesce(try_element_at(actual, ahead), 0) AS filings",
-            "share * national AS forecast",
+            month.alias("received_month"),
+            F.zeroifnull(F.try_element_at("actual", "ahead")).alias("filings"),
+            (F.col("share") * F.col("national")).alias("forecast"),
             "baseline",
         )
     )
     predictions, metrics = materialize_measured(
         months,
         "forecast",
-        error="sum(abs(forecast - filings))",
-        baseline_error="sum(abs(baseline - filings))",
+        error=F.sum(F.abs(F.col("forecast") - F.col("filings"))),
+        baseline_error=F.sum(F.abs(F.col("baseline") - F.col("filings"))),
     )
     return Backtest("filing forecast", predictions.drop("baseline"), metrics)
 
@@ -85,5 +75,20 @@ def national_forecast(history: Mapping[int, int]) -> list[float]:
     return [level * share / sum(season) for share in season]
 
 
+def _state_figures(counts: DataFrame, total_weight: float) -> DataFrame:
+    """Each known state's ``share`` of the nation, its ``baseline`` and its ``actual`` counts."""
+    ahead, count = F.col("ahead"), F.col("filings")
+    weighted = count * F.pow(_YEARLY_DECAY, F.floor((-ahead - 1) / 12))
+    return (
+        counts.groupBy("worksite_state")
+        .agg(
+            (F.sum(F.when(ahead < 0, weighted)) / total_weight).alias("share"),
+            (F.sum(F.when(ahead.between(-12, -1), count).otherwise(0)) / 12).alias("baseline"),
+            F.map_from_entries(F.collect_list(F.struct(ahead, count))).alias("actual"),
+        )
+        .where(has_values("share"))
+    )
+
+
 def _weight(month: int) -> float:
     return _YEARLY_DECAY ** ((-month - 1) // 12)

@@ -6,14 +6,16 @@ Counting and joining is all it takes, however many codes and phrases there are.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from visadocket.functions.expressions import named
+from visadocket.functions.measures import filing_total, most_filed
+from visadocket.functions.names import is_occupation_code
 from visadocket.models.evaluation import Backtest
 from visadocket.operators.joins import Lookup
 from visadocket.operators.ranking import count_filings, first_per_group
 from visadocket.workspace import materialize_measured
 
-WELL_FORMED_CODE = r"soc_code RLIKE r'\A[0-9]{2}-[0-9]{4}\.[0-9]{2}\z'"
+_TITLE = "job_title_norm"
 
 # Added to a phrase's number of filings, so that a few agreeing filings do not look like certainty.
 _DOUBT = 2
@@ -24,46 +26,42 @@ def predict_occupations(filings: DataFrame, fiscal_year: int) -> Backtest:
 
     The metric is the accuracy on those of the year's filings whose own code is well formed.
     """
-    titled = filings.where("job_title_norm != ''")
-    rules = learn_rules(titled.where(f"fiscal_year < {fiscal_year:d} AND {WELL_FORMED_CODE}"))
-    suggested = suggest_codes(titled.where(f"fiscal_year = {fiscal_year:d}"), rules)
+    year, has_title = F.col("fiscal_year"), F.col(_TITLE) != ""
+    has_code = is_occupation_code("soc_code")
+    rules = learn_rules(filings.where((year < fiscal_year) & has_code & has_title))
+    suggested = suggest_codes(filings.where((year == fiscal_year) & has_title), rules)
+    is_right = F.col("soc_code") == F.col("predicted_soc_code")
     predictions, metrics = materialize_measured(
-        suggested.selectExpr("case_number", "soc_code", "predicted_soc_code"),
+        suggested.select("case_number", "soc_code", "predicted_soc_code"),
         "occupation-predictions",
-        accuracy=f"avg(IF({WELL_FORMED_CODE}, int(soc_code = predicted_soc_code), NULL))",
+        accuracy=F.avg(F.when(has_code, is_right.cast("int"))),
     )
     return Backtest("occupation model", predictions, metrics)
 
 
 def learn_rules(filings: DataFrame) -> DataFrame:
     """One row per ``phrase``, with its ``predicted_soc_code`` and ``reliability``."""
-    rule = named(
-        predicted_soc_code="min_by(soc_code, struct(-filings, soc_code))",
-        reliability=f"max(filings) / (sum(filings) + {_DOUBT})",
-    )
+    reliability = F.max("filings") / (F.sum("filings") + _DOUBT)
     return (
-        _with_phrases(count_filings(filings, "job_title_norm", "soc_code"))
+        _with_phrases(count_filings(filings, _TITLE, "soc_code"))
         .groupBy("phrase", "soc_code")
-        .agg(*named(filings="sum(filings)"))
+        .agg(filing_total())
         .groupBy("phrase")
-        .agg(*rule)
+        .agg(most_filed("soc_code").alias("predicted_soc_code"), reliability.alias("reliability"))
     )
 
 
 def suggest_codes(filings: DataFrame, rules: DataFrame) -> DataFrame:
     """``filings`` with a ``predicted_soc_code``, which is worked out once per distinct title."""
-    phrases = _with_phrases(filings.select("job_title_norm").distinct())
-    applicable = Lookup(rules).join(phrases, ["phrase"])
-    best = first_per_group(applicable, ["job_title_norm"], "reliability DESC, predicted_soc_code")
-    codes = best.selectExpr("job_title_norm", "predicted_soc_code")
-    return Lookup(codes).join(filings, ["job_title_norm"], "left")
+    applicable = Lookup(rules).join(_with_phrases(filings.select(_TITLE).distinct()), ["phrase"])
+    best = first_per_group(applicable, [_TITLE], [F.desc("reliability"), "predicted_soc_code"])
+    return Lookup(best.select(_TITLE, "predicted_soc_code")).join(filings, [_TITLE], "left")
 
 
 def _with_phrases(titles: DataFrame) -> DataFrame:
     """One row per phrase of a title. The empty phrase is in all, and so gives the fallback."""
-    words = r"regexp_extract_all(job_title_norm, r'[\p{L}+#]+', 0)"
-    pairs = "transform(words, (word, index) -> concat_ws(' ', word, get(words, index + 1)))"
-    phrases = f"array_distinct(concat(array('', concat('=', job_title_norm)), words, {pairs}))"
-    return titles.selectExpr("*", f"{words} AS words").selectExpr(
-        "* EXCEPT (words)", f"explode({phrases}) AS phrase"
-    )
+    words = F.regexp_extract_all(_TITLE, F.lit(r"[\p{L}+#]+"), 0)
+    pairs = F.transform("words", lambda word, at: F.concat_ws(" ", word, F.get("words", at + 1)))
+    nothing_and_whole = F.array(F.lit(""), F.concat(F.lit("="), _TITLE))
+    phrases = F.array_distinct(F.concat(nothing_and_whole, "words", pairs))
+    return titles.withColumn("words", words).withColumn("phrase", F.explode(phrases)).drop("words")

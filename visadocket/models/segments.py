@@ -2,48 +2,45 @@
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visadocket.analytics.employers import HAS_EMPLOYER
-from visadocket.functions.expressions import named
-from visadocket.functions.wages import HAS_PLAUSIBLE_WAGE
+from visadocket.functions.measures import filing_count, has_employer
+from visadocket.functions.wages import has_plausible_wage
 from visadocket.operators.joins import merge_summaries
 from visadocket.operators.quantiles import exact_median
 from visadocket.workspace import materialize_measured
 
-_FEATURES = {"size": "ln(filings)", "pay": "ln(median_wage)", "away": "away_share"}
-
 
 def segment_employers(
     filings: DataFrame, segments: int = 5, min_filings: int = 5, seed: int = 1
 ) -> DataFrame:
     """Each employer with enough plausible wages, its figures and its k-means ``segment``."""
+    traits = {"size": F.ln("filings"), "pay": F.ln("median_wage"), "away": F.col("away_share")}
     employers, spread = materialize_measured(
-        _employer_figures(filings).where(f"filings >= {min_filings:d}"),
+        _employer_figures(filings).where(F.col("filings") >= min_filings),
         "employer-figures",
-        employers="count(*)",
-        **{f"{name}_mean": f"avg({value})" for name, value in _FEATURES.items()},
-        **{f"{name}_deviation": f"stddev_pop({value})" for name, value in _FEATURES.items()},
+        employers=F.count("*"),
+        **{f"{name}_mean": F.avg(value) for name, value in traits.items()},
+        **{f"{name}_deviation": F.stddev_pop(value) for name, value in traits.items()},
     )
     if not spread["employers"]:
-        return employers.selectExpr("*", "0 AS segment")
+        return employers.withColumn("segment", F.lit(0))
 
-    def standardized(name: str) -> str:
+    def standardized(name: str) -> Column:
         mean, deviation = spread[f"{name}_mean"], spread[f"{name}_deviation"]
-        return f"({_FEATURES[name]} - {mean!r}D) / {deviation!r}D" if deviation else "0D"
+        return (traits[name] - mean) / deviation if deviation else F.lit(0.0)
 
-    features = array_to_vector(F.expr(f"array({', '.join(map(standardized, _FEATURES))})"))
-    points = employers.withColumn("features", features)
+    points = employers.withColumn("features", array_to_vector(F.array(*map(standardized, traits))))
     model = KMeans(k=segments, seed=seed, maxIter=50, tol=0.01, predictionCol="segment").fit(points)
     return model.transform(points).drop("features")
 
 
 def _employer_figures(filings: DataFrame) -> DataFrame:
     key = ["employer_name_norm"]
-    offers = filings.where(f"{HAS_EMPLOYER} AND {HAS_PLAUSIBLE_WAGE}")
-    away_share = "count_if(worksite_state != employer_state) / count(*)"
-    counts = offers.groupBy(*key).agg(*named(filings="count(*)", away_share=away_share))
+    offers = filings.where(has_plausible_wage() & has_employer())
+    away_share = F.count_if(F.col("worksite_state") != F.col("employer_state")) / F.count("*")
+    counts = offers.groupBy(*key).agg(filing_count(), away_share.alias("away_share"))
     medians = exact_median(offers, key, "wage_annual_from", "median_wage")
     figures = merge_summaries(key, counts, medians)
-    return figures.selectExpr(*key, "filings", "median_wage", "away_share")
+    return figures.select(*key, "filings", "median_wage", "away_share")

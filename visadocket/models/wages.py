@@ -7,26 +7,17 @@ gives the same fit as the single filings would, from a table that barely grows w
 from pyspark.ml import Pipeline
 from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visadocket.functions.expressions import named
-from visadocket.functions.text import normalized
-from visadocket.functions.wages import HAS_PLAUSIBLE_WAGE
+from visadocket.functions.columns import ColumnOrName, has_values
+from visadocket.functions.measures import filing_count, filing_total
+from visadocket.functions.text import normalized, or_empty
+from visadocket.functions.wages import has_plausible_wage
 from visadocket.models.evaluation import Backtest
 from visadocket.operators.quantiles import exact_median
 from visadocket.workspace import materialize_measured, run_together
 
-# Codes enter at several depths, so that a rare or unseen one falls back on its group.
-_TRAITS = {
-    "occupation": "left(trim(soc_code), 7)",
-    "occupation_family": "left(trim(soc_code), 6)",
-    "occupation_group": "left(trim(soc_code), 2)",
-    "state": normalized("worksite_state"),
-    "level": normalized("pw_wage_level"),
-    "sector": "left(trim(naics_code), 2)",
-}
-
 # With this few effects, the regression is solved from the normal equations in a single pass.
 _EFFECTS = 600
 
@@ -39,14 +30,11 @@ def predict_wages(filings: DataFrame, fiscal_year: int) -> Backtest:
     Raises:
         ValueError: If no earlier year has a plausible wage.
     """
-    traits = (f"concat('{name}=', coalesce({value}, ''))" for name, value in _TRAITS.items())
-    offers = filings.where(HAS_PLAUSIBLE_WAGE).selectExpr(
-        "case_number",
-        "wage_annual_from",
-        f"fiscal_year - {fiscal_year:d} AS years_ahead",
-        f"array({', '.join(traits)}) AS traits",
+    wage, years_ahead = F.col("wage_annual_from"), F.col("fiscal_year") - fiscal_year
+    offers = filings.where(has_plausible_wage()).withColumns(
+        {"years_ahead": years_ahead, "traits": _wage_traits()}
     )
-    training = offers.where("years_ahead < 0")
+    training = offers.where(years_ahead < 0)
     (cells, _), baseline = run_together(
         filings.sparkSession,
         lambda: _mean_log_wages(training, "traits", "years_ahead"),
@@ -60,12 +48,12 @@ def predict_wages(filings: DataFrame, fiscal_year: int) -> Backtest:
         VectorAssembler(inputCols=["effects", "years_ahead"], outputCol="features"),
         LinearRegression(labelCol="log_wage", weightCol="filings", regParam=0.003),
     ]
-    scored = Pipeline(stages=stages).fit(cells).transform(offers.where("years_ahead = 0"))
+    scored = Pipeline(stages=stages).fit(cells).transform(offers.where(years_ahead == 0))
     predictions, metrics = materialize_measured(
-        scored.selectExpr("case_number", "wage_annual_from", "exp(prediction) AS predicted_wage"),
+        scored.select("case_number", wage, F.exp("prediction").alias("predicted_wage")),
         "wage-predictions",
-        log_error="avg(abs(ln(predicted_wage / wage_annual_from)))",
-        baseline_log_error=f"avg(abs(ln({baseline.wage!r}D / wage_annual_from)))",
+        log_error=F.avg(F.abs(F.ln(F.col("predicted_wage") / wage))),
+        baseline_log_error=F.avg(F.abs(F.ln(baseline.wage / wage))),
     )
     return Backtest("wage model", predictions, metrics)
 
@@ -77,32 +65,47 @@ def state_premiums(filings: DataFrame) -> DataFrame:
     state, with no occupation and a log wage of zero, adds that effect's square to the loss and
     makes the solution unique.
     """
-    known = f"soc_code IS NOT NULL AND worksite_state IS NOT NULL AND {HAS_PLAUSIBLE_WAGE}"
-    cells, cell_count = _mean_log_wages(filings.where(known), "soc_code", "worksite_state")
-    state = "concat('state=', worksite_state)"
-    states = cells.groupBy("worksite_state").agg(
-        *named(filings="sum(filings)", traits=f"array({state})")
-    )
-    if not cell_count:
-        return states.selectExpr("worksite_state", "filings", "1D AS wage_factor")
-
-    observations = cells.selectExpr(
-        f"array({state}, concat('occupation=', soc_code)) AS traits", "log_wage", "filings"
-    ).union(states.selectExpr("traits", "0D", "1L"))
+    keys = ("soc_code", "worksite_state")
+    cells, size = _mean_log_wages(filings.where(has_values(*keys) & has_plausible_wage()), *keys)
+    state, occupation = _trait("state", "worksite_state"), _trait("occupation", "soc_code")
+    states = cells.groupBy("worksite_state").agg(filing_total(), F.array(state).alias("traits"))
+    if not size:
+        return states.select("worksite_state", "filings", F.lit(1.0).alias("wage_factor"))
+
+    observations = cells.select(F.array(state, occupation).alias("traits"), "log_wage", "filings")
+    penalties = states.select("traits", F.lit(0.0), F.lit(1))
     stages = [
         CountVectorizer(inputCol="traits", outputCol="features", vocabSize=2**31 - 1),
         LinearRegression(
             labelCol="log_wage", weightCol="filings", fitIntercept=False, tol=1e-14, maxIter=1000
         ),
     ]
-    effects = Pipeline(stages=stages).fit(observations).transform(states)
+    effects = Pipeline(stages=stages).fit(observations.union(penalties)).transform(states)
     # At the optimum the state effects sum to zero. The loss is flattest in that direction, so
     # centring removes the main error of the iterative solver that takes over for many effects.
-    centred = F.col("prediction") - effects.selectExpr("avg(prediction)").scalar()
+    centred = F.col("prediction") - effects.agg(F.avg("prediction")).scalar()
     return effects.select("worksite_state", "filings", F.exp(centred).alias("wage_factor"))
 
 
+def _wage_traits() -> Column:
+    """Codes enter at several depths, so that a rare or unseen one falls back on its group."""
+    occupation = F.trim("soc_code")
+    return F.array(
+        _trait("occupation", occupation.substr(1, 7)),
+        _trait("occupation_family", occupation.substr(1, 6)),
+        _trait("occupation_group", occupation.substr(1, 2)),
+        _trait("state", normalized("worksite_state")),
+        _trait("level", normalized("pw_wage_level")),
+        _trait("sector", F.trim("naics_code").substr(1, 2)),
+    )
+
+
+def _trait(name: str, value: ColumnOrName) -> Column:
+    return F.concat(F.lit(f"{name}="), or_empty(value))
+
+
 def _mean_log_wages(filings: DataFrame, *keys: str) -> tuple[DataFrame, int]:
-    means = named(log_wage="avg(ln(wage_annual_from))", filings="count(*)")
-    cells, size = materialize_measured(filings.groupBy(*keys).agg(*means), "wages", n="count(*)")
-    return cells, size["n"]
+    mean = F.avg(F.ln("wage_annual_from")).alias("log_wage")
+    means = filings.groupBy(*keys).agg(mean, filing_count())
+    cells, size = materialize_measured(means, "wages", cells=F.count("*"))
+    return cells, size["cells"]

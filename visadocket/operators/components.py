@@ -5,8 +5,9 @@ add edges, and the number of passes grows with about the logarithm of the longes
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from visadocket.functions.expressions import named
+from visadocket.functions.columns import has_values, stacked
 from visadocket.operators.joins import Lookup
 from visadocket.workspace import materialize
 
@@ -18,13 +19,13 @@ def link_by_shared_key(members: DataFrame, node: str, key: str) -> DataFrame:
     costs a million edges rather than all their pairs.
     """
     smallest = (
-        members.where(f"{key} IS NOT NULL")
+        members.where(has_values(key))
         .groupBy(key)
-        .agg(*named(b=f"min({node})", greatest=f"max({node})"))
-        .where("b < greatest")
+        .agg(F.min(node).alias("b"), F.max(node).alias("greatest"))
+        .where(F.col("b") < F.col("greatest"))
         .drop("greatest")
     )
-    return Lookup(smallest).join(members, [key]).selectExpr(f"{node} AS a", "b")
+    return Lookup(smallest).join(members, [key]).select(F.col(node).alias("a"), "b")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -32,7 +33,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Roots themselves have no row, so a left join and ``coalesce`` label every node.
     """
-    links = edges.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
+    links = edges.where(F.col("a") != F.col("b")).select(
+        F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")
+    )
     while True:
         links = materialize(links.distinct(), "components")
         unsettled = Lookup(_unsettled_nodes(links))
@@ -44,23 +47,24 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _unsettled_nodes(links: DataFrame) -> DataFrame:
     """Nodes that are neither the centre nor a plain leaf of a star, and their least neighbour."""
     return (
-        links.selectExpr("stack(2, node, root, root, NULL) AS (pivot, smaller)")
+        links.select(stacked(("node", "root"), ("root", F.lit(None))).alias("pivot", "smaller"))
         .groupBy("pivot")
-        .agg(*named(least_neighbour="min(smaller)", degree="count(*)"))
-        .where("least_neighbour IS NOT NULL AND degree > 1")
+        .agg(F.min("smaller").alias("least_neighbour"), F.count("*").alias("degree"))
+        .where(has_values("least_neighbour") & (F.col("degree") > 1))
         .drop("degree")
     )
 
 
 def _small_star(links: DataFrame, unsettled: Lookup) -> DataFrame:
     """Attach the smaller neighbours of each node to the least of them."""
-    marked = unsettled.join(links.selectExpr("*", "node AS pivot"), ["pivot"], "left")
-    return marked.selectExpr(
-        "IF(root > least_neighbour, root, node) AS node", "coalesce(least_neighbour, root) AS root"
+    node, root, least = F.col("node"), F.col("root"), F.col("least_neighbour")
+    return unsettled.join(links.withColumn("pivot", node), ["pivot"], "left").select(
+        F.when(root > least, root).otherwise(node).alias("node"),
+        F.coalesce(least, root).alias("root"),
     )
 
 
 def _large_star(links: DataFrame, unsettled: Lookup) -> DataFrame:
     """Attach the greater neighbours of each node to its least neighbour."""
-    marked = unsettled.join(links.selectExpr("*", "root AS pivot"), ["pivot"], "left")
-    return marked.selectExpr("node", "coalesce(least_neighbour, root) AS root")
+    marked = unsettled.join(links.withColumn("pivot", F.col("root")), ["pivot"], "left")
+    return marked.select("node", F.coalesce("least_neighbour", "root").alias("root"))

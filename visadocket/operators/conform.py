@@ -2,17 +2,18 @@
 
 from collections import Counter
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import cache, reduce
 
-from pyspark.sql import DataFrame
+from pyspark import SparkContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visadocket.functions import periods
 from visadocket.functions.cells import typed_cell
-from visadocket.functions.expressions import derive, quoted, unfused
-from visadocket.functions.repairs import REPAIRABLE_COLUMNS, repair_of
+from visadocket.functions.columns import quoted, unfused
+from visadocket.functions.repairs import REPAIRS
 from visadocket.functions.text import location
-from visadocket.schema import FILING_TYPES, column_for_header
+from visadocket.schema import DATE_COLUMNS, FILING_TYPES, NUMBER_COLUMNS, TEXT, column_for_header
 
 # No report reads this column, so it stays in a plan only when that plan keeps whole rows.
 _ONLY_IN_WHOLE_ROWS = "employer_country"
@@ -24,12 +25,12 @@ def align_columns(rows: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     Headers match without regard to case and padding. Absent columns are null and others are
     dropped. Two headers for one filing column are an error, since either could be the right one.
     """
-    named = Counter(column_for_header(header) for header in rows.columns)
-    if clashes := [name for name in FILING_TYPES if named[name] > 1]:
+    uses = Counter(map(column_for_header, rows.columns))
+    if clashes := [name for name in FILING_TYPES if uses[name] > 1]:
         raise ValueError(f"More than one header names {', '.join(clashes)}")
-    source = {column_for_header(header): quoted(header) for header in rows.columns}
-    return rows.selectExpr(
-        *keep, *(f"CAST({source.get(name, 'NULL')} AS STRING) AS {name}" for name in FILING_TYPES)
+    found = {column_for_header(header): F.col(quoted(header)) for header in rows.columns}
+    return rows.select(
+        *keep, *(found.get(name, F.lit(None)).cast(TEXT).alias(name) for name in FILING_TYPES)
     )
 
 
@@ -41,8 +42,9 @@ def stack_releases(releases: Mapping[str, DataFrame]) -> DataFrame:
     """
 
     def tagged(release_id: int, tag: str, rows: DataFrame) -> DataFrame:
-        row_id = "row_id" if "row_id" in rows.columns else "xxhash64(to_json(struct(*)))"
-        return align_columns(rows, keep=[f"{row_id} AS row_id"]).withColumns(
+        if "row_id" not in rows.columns:
+            rows = rows.withColumn("row_id", F.xxhash64(F.to_json(F.struct("*"))))
+        return align_columns(rows, keep=["row_id"]).withColumns(
             {"release_id": F.lit(release_id).cast("bigint"), "source_tag": F.lit(tag)}
         )
 
@@ -52,29 +54,30 @@ def stack_releases(releases: Mapping[str, DataFrame]) -> DataFrame:
 
 def repair_cells(cells: DataFrame) -> DataFrame:
     """Rewrite cells such as '$1,000' and '31.12.2024', which typing would turn into null."""
-    repaired = {name: f"coalesce({repair_of(name)}.text, {name})" for name in REPAIRABLE_COLUMNS}
-    return derive(cells, **repaired)
+
+    def repaired(name: str) -> Column:
+        return F.coalesce(*(rule.apply(name) for rule in REPAIRS if name in rule.columns), name)
+
+    return cells.withColumns({name: repaired(name) for name in (*DATE_COLUMNS, *NUMBER_COLUMNS)})
 
 
 def type_cells(cells: DataFrame, types: Mapping[str, str] = FILING_TYPES) -> DataFrame:
     """Read the text columns named in ``types`` as typed values; other columns pass through."""
-    typed = {name: typed_cell(name, kind) for name, kind in types.items()}
-    if _ONLY_IN_WHOLE_ROWS in typed:
-        typed[_ONLY_IN_WHOLE_ROWS] = unfused(typed[_ONLY_IN_WHOLE_ROWS])
-    return cells.selectExpr(
-        *(f"{typed[name]} AS {name}" if name in typed else quoted(name) for name in cells.columns)
-    )
+    context = cells.sparkSession.sparkContext
+    present = [name for name in cells.columns if name in types]
+    return cells.withColumns({name: _typed_column(context, name, types[name]) for name in present})
 
 
 def add_helper_columns(filings: DataFrame) -> DataFrame:
     """Append the filing date, its calendar year, month and fiscal year, and both locations."""
-    return filings.selectExpr("*", f"{periods.filing_date()} AS primary_date").selectExpr(
-        "*",
-        f"{periods.calendar_year('primary_date')} AS received_year",
-        f"{periods.month_label('primary_date')} AS received_month",
-        f"{periods.fiscal_year('primary_date')} AS fiscal_year",
-        f"{location('worksite_city', 'worksite_state')} AS worksite_location",
-        f"{location('employer_city', 'employer_state')} AS employer_location",
+    return filings.withColumn("primary_date", periods.filing_date()).withColumns(
+        {
+            "received_year": F.year("primary_date"),
+            "received_month": periods.month_label("primary_date"),
+            "fiscal_year": periods.fiscal_year("primary_date"),
+            "worksite_location": location("worksite_city", "worksite_state"),
+            "employer_location": location("employer_city", "employer_state"),
+        }
     )
 
 
@@ -83,9 +86,16 @@ def tag_sources(rows: DataFrame, releases: DataFrame) -> DataFrame:
 
     Spark broadcasts the release list as long as its files are below the broadcast threshold.
     """
-    return rows.join(releases.selectExpr("release_id", "source_tag"), "release_id", "left")
+    return rows.join(releases.select("release_id", "source_tag"), "release_id", "left")
 
 
 def conform(cells: DataFrame) -> DataFrame:
     """Type the filing columns and append the helper columns. No row is ever rejected."""
     return add_helper_columns(type_cells(cells))
+
+
+@cache
+def _typed_column(_context: SparkContext, name: str, data_type: str) -> Column:
+    """Built once per Spark context, since streams and loads type all columns for every batch."""
+    typed = typed_cell(name, data_type)
+    return unfused(typed) if name == _ONLY_IN_WHOLE_ROWS else typed

@@ -7,9 +7,10 @@ that two profiles share, their cosine is at most the product of their norms from
 that everyone has comes last, where that product is small for all but true neighbours.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from visadocket.functions.expressions import named
+from visadocket.functions.columns import stacked
 from visadocket.operators.joins import Lookup, salted_join
 from visadocket.operators.ranking import top_per_group
 from visadocket.workspace import materialize
@@ -33,74 +34,66 @@ def nearest_neighbours(counts: DataFrame, k: int, quality: float = 1.0) -> DataF
     profiles = Lookup(_unit_weights(materialize(counts, "counts")))
     likely = _cosines(_likely_pairs(profiles.table, k), profiles)
     first_lists = materialize(_best(likely, k), "neighbours")
-    bars = first_lists.groupBy("item").agg(
-        *named(bar=f"IF(count(*) = {k:d}, min(similarity) / {quality!r}D, 0)")
-    )
+    bar = F.when(F.count("*") == k, F.min("similarity") / quality)
+    bars = first_lists.groupBy("item").agg(bar.alias("bar"))
     contenders = _best(_cosines(_pairs_above_bar(profiles.table, bars), profiles), k)
     return _best(first_lists.union(contenders).dropDuplicates(["item", "neighbour"]), k)
 
 
 def _unit_weights(counts: DataFrame) -> DataFrame:
     """Each profile at unit length, with its ``size`` and its norm from each feature on."""
-    popularity = counts.groupBy("feature").agg(*named(items="count(*)"))
-    squares = "sum(pow(count, 2)) OVER (PARTITION BY item {})"
-    whole, tail = squares.format(""), squares.format("ORDER BY items DESC, feature")
+    popularity = counts.groupBy("feature").agg(F.count("*").alias("items"))
+    profile = Window.partitionBy("item")
+    squares = F.sum(F.pow("count", 2))
+    whole, tail = squares.over(profile), squares.over(profile.orderBy(F.desc("items"), "feature"))
     ordered = Lookup(popularity).join(counts, ["feature"])
-    return ordered.selectExpr(
+    return ordered.select(
         "item",
         "feature",
-        "count(*) OVER (PARTITION BY item) AS size",
-        f"count / sqrt({whole}) AS weight",
-        f"sqrt({tail} / {whole}) AS tail",
+        F.count("*").over(profile).alias("size"),
+        (F.col("count") / F.sqrt(whole)).alias("weight"),
+        F.sqrt(tail / whole).alias("tail"),
     )
 
 
 def _likely_pairs(weights: DataFrame, k: int) -> DataFrame:
     """Each item with those most given to one of its leading features, or to the first few."""
-    so_far = "OVER (PARTITION BY item ORDER BY list_rank)"
+    so_far = Window.partitionBy("item").orderBy("list_rank")
+    both_kinds = stacked((F.xxhash64("feature"), "weight"), ("first_few", "their_weight"))
     interests = (
-        top_per_group(weights, ["item"], "weight DESC, tail", _LEADING_FEATURES)
-        .selectExpr(
-            "*",
-            f"bit_xor(xxhash64(feature)) {so_far} AS leading",
-            f"sqrt(sum(weight * weight) {so_far}) AS leading_weight",
-        )
-        .selectExpr(
-            "item",
-            "size",
-            "stack(2, xxhash64(feature), weight, ~leading, leading_weight) AS (interest, strength)",
-        )
+        top_per_group(weights, ["item"], [F.desc("weight"), "tail"], _LEADING_FEATURES)
+        .withColumn("first_few", F.bitwise_not(F.bit_xor(F.xxhash64("feature")).over(so_far)))
+        .withColumn("their_weight", F.sqrt(F.sum(F.pow("weight", 2)).over(so_far)))
+        .select("item", "size", both_kinds.alias("interest", "strength"))
+    )
+    keenest = top_per_group(interests, ["interest"], [F.desc("strength"), "item"], k + 1)
+    partners = keenest.select("interest", "item", "size").toDF(
+        "interest", "neighbour", "other_size"
     )
-    keenest = top_per_group(interests, ["interest"], "strength DESC, item", k + 1)
-    partners = keenest.selectExpr("interest", "item AS neighbour", "size AS other_size")
     return Lookup(partners).join(interests, ["interest"])
 
 
 def _pairs_above_bar(weights: DataFrame, bars: DataFrame) -> DataFrame:
-    """Every pair whose cosine may exceed the item's bar.
+    """Every pair whose cosine may exceed the item's bar, which is zero until its list is full.
 
     The partner's tail norm, in coarse levels, is part of the join key, so pairs that fall far
     short are never formed.
     """
-    top_level = _NORM_LEVELS - 1
-    partners = weights.selectExpr(
+    tail, bar = F.col("tail"), F.zeroifnull("bar")
+    top_level = F.lit(_NORM_LEVELS - 1)
+    partners = weights.select(
         "feature",
-        f"least(int(tail * {_NORM_LEVELS}), {top_level}) AS level",
-        "item AS neighbour",
-        "size AS other_size",
-        "tail AS other_tail",
-    )
-    probes = (
-        weights.join(bars, "item", "left")
-        .fillna({"bar": 0.0})
-        .where("tail > bar")
-        .selectExpr(
-            "*", f"explode(sequence(int(bar / tail * {_NORM_LEVELS}), {top_level})) AS level"
-        )
+        F.least((tail * _NORM_LEVELS).cast("int"), top_level).alias("level"),
+        F.col("item").alias("neighbour"),
+        F.col("size").alias("other_size"),
+        tail.alias("other_tail"),
     )
+    levels = F.sequence((bar / tail * _NORM_LEVELS).cast("int"), top_level)
+    probes = weights.join(bars, "item", "left").where(tail > bar)
+    probes = probes.withColumn("level", F.explode(levels))
     keys = ["feature", "level"]
     pairs = salted_join(probes, partners, keys, "inner", _PROBES_PER_SLICE, spread_by="item")
-    return pairs.where("tail * other_tail > bar")
+    return pairs.where(tail * F.col("other_tail") > bar)
 
 
 def _cosines(pairs: DataFrame, profiles: Lookup) -> DataFrame:
@@ -108,22 +101,28 @@ def _cosines(pairs: DataFrame, profiles: Lookup) -> DataFrame:
 
     The shorter profile is looked up in the longer, so a giant costs no more than its partner.
     """
-    ends = "struct(size, item), struct(other_size AS size, neighbour AS item)"
+    other_end = F.struct(F.col("other_size").alias("size"), F.col("neighbour").alias("item"))
+    ends = (F.struct("size", "item"), other_end)
     distinct_pairs = (
-        pairs.where("item != neighbour")
-        .selectExpr(f"least({ends}).item AS item", f"greatest({ends}).item AS longer")
+        pairs.where(F.col("item") != F.col("neighbour"))
+        .select(F.least(*ends)["item"].alias("item"), F.greatest(*ends)["item"].alias("longer"))
         .distinct()
     )
-    terms = profiles.join(distinct_pairs, ["item"]).selectExpr(
-        "item AS shorter", "longer AS item", "feature", "weight AS other_weight"
+    terms = (
+        profiles.join(distinct_pairs, ["item"])
+        .select("item", "longer", "feature", "weight")
+        .toDF("shorter", "item", "feature", "other_weight")
     )
+    dot_product = F.sum(F.col("weight") * F.col("other_weight"))
+    both_ways = stacked(("shorter", "item"), ("item", "shorter")).alias("item", "neighbour")
     return (
         profiles.join(terms, ["item", "feature"])
         .groupBy("shorter", "item")
-        .agg(*named(similarity="least(sum(weight * other_weight), 1)"))
-        .selectExpr("stack(2, shorter, item, item, shorter) AS (item, neighbour)", "similarity")
+        .agg(F.least(dot_product, F.lit(1.0)).alias("similarity"))
+        .select(both_ways, "similarity")
     )
 
 
 def _best(cosines: DataFrame, k: int) -> DataFrame:
-    return top_per_group(cosines, ["item"], "similarity DESC, neighbour", k).drop("list_rank")
+    closest_first = [F.desc("similarity"), "neighbour"]
+    return top_per_group(cosines, ["item"], closest_first, k).drop("list_rank")

@@ -1,18 +1,20 @@
 """Add the columns that reports need to a loaded table, keeping any that it already has."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from visadocket.functions import periods
-from visadocket.functions.expressions import derive
+from visadocket.functions.columns import has_values
 from visadocket.functions.text import normalized
 from visadocket.functions.wages import annual_wage
+from visadocket.schema import NUMBER
 
 NAME_COLUMNS = ("employer_name", "job_title", "soc_title")
 
 
 def enrich(filings: DataFrame) -> DataFrame:
     """Add the filing date, its periods, normalized names and the annual wage where absent."""
-    return add_names_and_wage(add_periods(filings))
+    return add_annual_wage(add_normalized_names(add_periods(filings)))
 
 
 def add_periods(filings: DataFrame) -> DataFrame:
@@ -25,26 +27,37 @@ def add_periods(filings: DataFrame) -> DataFrame:
     saved = set(filings.columns)
 
     def lacks(year: str) -> bool:
-        return year not in saved or filings.where(f"{year} IS NOT NULL").isEmpty()
+        return year not in saved or filings.where(has_values(year)).isEmpty()
 
     missing = {}
     if lacks("received_year"):
-        missing["received_year"] = periods.calendar_year("primary_date")
+        missing["received_year"] = F.year("primary_date")
     if "received_year" in missing or "received_month" not in saved:
         missing["received_month"] = periods.month_label("primary_date")
     if lacks("fiscal_year"):
         missing["fiscal_year"] = periods.fiscal_year("primary_date")
     if "primary_date" not in saved:
-        filings = filings.selectExpr("*", f"{periods.filing_date(saved)} AS primary_date")
-    return derive(filings, **missing)
+        filings = filings.withColumn("primary_date", periods.filing_date(saved))
+    return filings.withColumns(missing)
 
 
-def add_names_and_wage(filings: DataFrame) -> DataFrame:
-    """Add a ``_norm`` column for each name column there is, and ``wage_annual_from``."""
+def add_normalized_names(filings: DataFrame) -> DataFrame:
+    """Add a ``_norm`` column for each name column there is."""
     saved = set(filings.columns)
-    wanted = {f"{name}_norm": normalized(name) for name in NAME_COLUMNS if name in saved}
+    wanted = [name for name in NAME_COLUMNS if name in saved and f"{name}_norm" not in saved]
+    return filings.withColumns({f"{name}_norm": normalized(name) for name in wanted})
+
+
+def add_annual_wage(filings: DataFrame) -> DataFrame:
+    """Add ``wage_annual_from``, which is null throughout if the table has no pay columns."""
+    saved = set(filings.columns)
+    if "wage_annual_from" in saved:
+        return filings
     has_pay = {"wage_rate_of_pay_from", "wage_unit_of_pay"} <= saved
-    wanted["wage_annual_from"] = annual_wage() if has_pay else "CAST(NULL AS DOUBLE)"
-    return filings.selectExpr(
-        "*", *(f"{text} AS {name}" for name, text in wanted.items() if name not in saved)
-    )
+    wage = annual_wage() if has_pay else F.lit(None).cast(NUMBER)
+    return filings.withColumn("wage_annual_from", wage)
+
+
+def correct_biweekly_wages(filings: DataFrame) -> DataFrame:
+    """Replace the annual wage by one that counts bi-weekly pay 26 times a year."""
+    return filings.withColumn("wage_annual_from", annual_wage(fix_biweekly=True))

@@ -1,21 +1,21 @@
 """Joins that stay balanced when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visadocket.functions.expressions import named
+from visadocket.functions.columns import same_keys
 from visadocket.workspace import materialize, materialize_measured
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 ROWS_PER_SLICE = 1_000_000
 
 
-def row_bytes(columns: Sequence[str] = ("*",)) -> str:
-    """An expression for about the room that a row with these columns takes in a broadcast."""
-    return f"octet_length(to_json(struct({', '.join(columns)})))"
+def row_bytes(columns: Sequence[str]) -> Column:
+    """About the room that a row with these columns takes in a broadcast."""
+    return F.octet_length(F.to_json(F.struct(*columns)))
 
 
 class Lookup:
@@ -23,10 +23,10 @@ class Lookup:
 
     def __init__(self, table: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> None:
         self.table, size = materialize_measured(
-            table, "lookup", total_bytes=f"coalesce(sum({row_bytes()}), 0)"
+            table, "lookup", total_bytes=F.sum(row_bytes(table.columns))
         )
-        self.is_empty = size["total_bytes"] == 0
-        self._fits = size["total_bytes"] <= max_broadcast_bytes
+        self.is_empty = size["total_bytes"] is None
+        self._fits = self.is_empty or size["total_bytes"] <= max_broadcast_bytes
 
     def join(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """Inner or left join: a broadcast that leaves ``rows`` in place if it fits, else salted.
@@ -46,30 +46,26 @@ def salted_join(
     keys: Sequence[str],
     how: str = "inner",
     rows_per_slice: int = ROWS_PER_SLICE,
-    spread_by: str = "spark_partition_id()",
+    spread_by: str | None = None,
 ) -> DataFrame:
     """Inner or left shuffle join in which each hot key of ``rows`` is cut into slices.
 
-    A row's slice follows from ``spread_by``. The default, the partition that the row comes from,
-    is the same in a retried task and spreads even identical rows. Only the lookup rows of hot keys
-    are repeated, once per slice. There is at most one hot key per ``rows_per_slice`` rows, and
-    Spark broadcasts their list by its written size. Neither side of the join is ever broadcast.
+    A row's slice follows from its ``spread_by`` column, or else from the partition it comes from,
+    which is the same in a retried task and spreads even identical rows. Only the lookup rows of
+    hot keys are repeated, once per slice. There is at most one hot key per ``rows_per_slice`` rows,
+    and Spark broadcasts their list by its written size. Neither side of the join is broadcast.
     """
-    keys = list(keys)
-    hot_keys = materialize(
-        rows.groupBy(*keys)
-        .agg(*named(_slices=f"CAST(ceil(count(*) / {rows_per_slice:d}) AS INT)"))
-        .where("_slices > 1"),
-        "hot-keys",
-    )
-    is_hot = F.expr(" AND ".join(f"side.{key} <=> hot.{key}" for key in keys))
-
-    def salted(side: DataFrame, salt: str) -> DataFrame:
+    slices = F.ceil(F.count("*") / rows_per_slice).alias("_slices")
+    hot_keys = materialize(rows.groupBy(*keys).agg(slices).where(F.col("_slices") > 1), "hot-keys")
+    slice_count = F.coalesce("_slices", F.lit(1))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        is_hot = same_keys("side", "hot", keys)
         marked = side.alias("side").join(hot_keys.alias("hot"), is_hot, "left")
-        return marked.selectExpr("side.*", f"{salt} AS _salt")
+        return marked.select("side.*", salt.alias("_salt"))
 
-    sliced = salted(rows, f"pmod(xxhash64({spread_by}), coalesce(_slices, 1))")
-    repeated = salted(lookup, "explode(sequence(0, coalesce(_slices, 1) - 1))")
+    sliced = salted(rows, F.pmod(F.xxhash64(spread_by or F.spark_partition_id()), slice_count))
+    repeated = salted(lookup, F.explode(F.sequence(F.lit(0), slice_count - 1)))
     return sliced.join(repeated.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
@@ -78,6 +74,6 @@ def merge_summaries(keys: Sequence[str], *summaries: DataFrame) -> DataFrame:
 
     Null keys match each other, and no keys at all give exactly one row.
     """
-    stacked = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), summaries)
-    figures = {name: f"max({name})" for name in stacked.columns if name not in keys}
-    return stacked.groupBy(*keys).agg(*named(**figures))
+    rows = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), summaries)
+    figures = [F.max(name).alias(name) for name in rows.columns if name not in keys]
+    return rows.groupBy(*keys).agg(*figures)

@@ -1,17 +1,18 @@
-"""Weighted PageRank by power iteration, with one shuffle per step and no value collected.
+"""Weighted PageRank by power iteration, with one shuffle per step and no score collected.
 
 Random jumps, and all that leaves a node without outgoing edges, are routed through an extra hub
 node that links to every node. The shares of the real nodes in that walk are exactly their
-PageRank, and a step needs no global sum, so several steps run as one Spark job.
+PageRank, and a step needs no global sum, so several steps run as one Spark query.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from visadocket.functions.expressions import named
+from visadocket.functions.columns import stacked
 from visadocket.workspace import materialize, materialize_measured
 
-_HUB = "''"
-_STEPS_PER_JOB = 6
+_HUB = ""
+_STEPS_PER_QUERY = 6
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
@@ -26,39 +27,43 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
     if not 0 < damping < 1:
         raise ValueError(f"damping must lie between 0 and 1: {damping}")
     edges = materialize(edges, "edges")
-    ends = edges.selectExpr("stack(2, source, 0L, weight, target, weight, 0L) AS (node, ins, outs)")
+    into_dead_ends = F.when(F.col("outbound") == 0, F.col("inbound")).otherwise(0)
     nodes, graph = materialize_measured(
-        ends.groupBy("node").agg(*named(inbound="sum(ins)", outbound="sum(outs)")),
+        _nodes(edges),
         "nodes",
-        size="count(*)",
-        dead_end_share="sum(IF(outbound = 0, inbound, 0)) / sum(inbound)",
+        size=F.count("*"),
+        dead_end_share=F.sum(into_dead_ends) / F.sum("inbound"),
     )
     if not graph["size"]:
-        return nodes.selectExpr("node", "0D AS score", "inbound", "outbound")
+        return nodes.select("node", F.lit(0.0).alias("score"), "inbound", "outbound")
 
     # Any value below 1 gives the same scores. They settle fastest if the hub keeps about the
     # share that the nodes hand to it in each step.
     hub_keeps = min(1 - damping * (1 - graph["dead_end_share"]), 0.9)
     moves = _moves(edges, nodes, damping, hub_keeps, graph["size"])
     scores, total = _iterate(materialize(moves, "moves"), tolerance)
-    return nodes.join(scores, "node").selectExpr(
-        "node", f"score / {total!r}D AS score", "inbound", "outbound"
-    )
+    share = (F.col("score") / total).alias("score")
+    return nodes.join(scores, "node").select("node", share, "inbound", "outbound")
+
+
+def _nodes(edges: DataFrame) -> DataFrame:
+    ends = stacked(("source", F.lit(None), "weight"), ("target", "weight", F.lit(None)))
+    totals = (F.zeroifnull(F.sum(side)).alias(side) for side in ("inbound", "outbound"))
+    return edges.select(ends.alias("node", "inbound", "outbound")).groupBy("node").agg(*totals)
 
 
 def _moves(
     edges: DataFrame, nodes: DataFrame, damping: float, hub_keeps: float, size: int
 ) -> DataFrame:
     """The ``chance`` of each move from ``node`` to ``target``."""
-    along_edges = edges.join(nodes, edges["source"] == nodes["node"]).selectExpr(
-        "node", "target", f"{damping!r}D * weight / outbound AS chance"
-    )
-    through_hub = nodes.selectExpr(
-        f"""stack(2, node, {_HUB}, IF(outbound = 0, 1D, {1 - damping!r}D),
-            {_HUB}, node, {(1 - hub_keeps) / size!r}D)"""
+    hub = F.lit(_HUB)
+    along_edges = edges.join(nodes, edges["source"] == nodes["node"]).select(
+        "node", "target", (damping * F.col("weight") / F.col("outbound")).alias("chance")
     )
-    at_hub = edges.sparkSession.sql(f"SELECT {_HUB}, {_HUB}, {hub_keeps!r}D")
-    return along_edges.union(through_hub).union(at_hub)
+    to_hub = ("node", hub, F.when(F.col("outbound") == 0, 1.0).otherwise(1 - damping))
+    from_hub = (hub, "node", F.lit((1 - hub_keeps) / size))
+    at_hub = edges.sparkSession.range(1, numPartitions=1).select(hub, hub, F.lit(hub_keeps))
+    return along_edges.union(nodes.select(stacked(to_hub, from_hub))).union(at_hub)
 
 
 def _iterate(moves: DataFrame, tolerance: float) -> tuple[DataFrame, float]:
@@ -66,20 +71,22 @@ def _iterate(moves: DataFrame, tolerance: float) -> tuple[DataFrame, float]:
 
     ``lagging`` is the same walk one step behind, which gives the last step's change for free.
     """
-    scores = moves.where(f"node = {_HUB}").selectExpr(
-        "target AS node", "chance AS score", f"double(target = {_HUB}) AS lagging"
+    target, chance = F.col("target"), F.col("chance")
+    scores = moves.where(F.col("node") == _HUB).select(
+        target.alias("node"),
+        chance.alias("score"),
+        (target == _HUB).cast("double").alias("lagging"),
     )
-    by_target = named(node="target")
-    arrivals = named(score="sum(score * chance)", lagging="sum(lagging * chance)")
+    arrivals = [F.sum(F.col(walk) * chance).alias(walk) for walk in ("score", "lagging")]
     while True:
-        for _ in range(_STEPS_PER_JOB):
+        for _ in range(_STEPS_PER_QUERY):
             departures = moves.join(scores.hint("shuffle_hash"), "node")
-            scores = departures.groupBy(*by_target).agg(*arrivals)
+            scores = departures.groupBy(target.alias("node")).agg(*arrivals)
         scores, progress = materialize_measured(
             scores,
             "scores",
-            change="max(abs(1 - lagging / score))",
-            total=f"sum(IF(node = {_HUB}, 0, score))",
+            change=F.max(F.abs(1 - F.col("lagging") / F.col("score"))),
+            total=F.sum(F.when(F.col("node") != _HUB, F.col("score"))),
         )
         if progress["change"] <= tolerance:
             return scores, progress["total"]

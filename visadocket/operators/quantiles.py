@@ -7,12 +7,12 @@ band totals are ordered per group; values are ordered within their band.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from visadocket.functions.expressions import named
+from visadocket.functions.columns import any_of
 
-# Never decreases as the value grows, and takes fewer than 1.5 million values over all doubles.
-_BAND = "CAST(signum(value) * log1p(abs(value)) * 1024 AS INT)"
+_BANDS_PER_LOG_UNIT = 1024
 
 
 def value_ranks(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
@@ -22,8 +22,8 @@ def value_ranks(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     it, and the group's number of ``observations``. Values must be finite; nulls are skipped.
     """
     counts = _count_values(rows, keys, value)
-    return _rank_within_bands(counts, _band_offsets(counts)).selectExpr(
-        *_unpacked(keys), f"value AS {value}", "copies", "below", "observations"
+    return _rank_within_bands(counts, _band_offsets(counts)).select(
+        *_unpacked(keys), F.col("value").alias(value), "copies", "below", "observations"
     )
 
 
@@ -35,19 +35,14 @@ def exact_quantiles(
     Values must be finite. Nulls are skipped, so a group without values has no row. A null key is
     a group like any other.
     """
-    positions = {name: f"{share!r}D * (observations - 1)" for name, share in fractions.items()}
+    positions = {name: (F.col("observations") - 1) * share for name, share in fractions.items()}
     counts = _count_values(rows, keys, value)
-    wanted_bands = _band_offsets(counts).where(
-        " OR ".join(
-            f"ceil({position}) >= band_start AND floor({position}) < band_start + band_size"
-            for position in positions.values()
-        )
-    )
+    wanted_bands = _band_offsets(counts).where(any_of(map(_is_in_band, positions.values())))
     return (
         _rank_within_bands(counts, wanted_bands)
         .groupBy("grp", "observations")
-        .agg(*named(**{name: _interpolated(position) for name, position in positions.items()}))
-        .selectExpr(*_unpacked(keys), "observations", *fractions)
+        .agg(*(_interpolated(position).alias(name) for name, position in positions.items()))
+        .select(*_unpacked(keys), "observations", *fractions)
     )
 
 
@@ -57,44 +52,53 @@ def exact_median(rows: DataFrame, keys: Sequence[str], value: str, name: str) ->
 
 
 def _count_values(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Copies per group and value. The keys travel as a struct, in which nulls compare equal."""
-    group = f"struct({', '.join(keys)})" if keys else "true"
+    """Copies per group and value. The keys travel as a struct, in which nulls compare equal.
+
+    The band is declared never null, so that no join adds a filter here and all readers of these
+    counts share one scan.
+    """
+    group = F.struct(*keys) if keys else F.lit(True)
+    # Never decreases as the value grows, and takes fewer than 1.5 million values over all doubles.
+    band = (F.signum("value") * F.log1p(F.abs("value")) * _BANDS_PER_LOG_UNIT).cast("int")
     return (
-        rows.groupBy(*named(grp=group, value=f"CAST({value} AS DOUBLE)"))
-        .agg(*named(copies=f"count({value})"))
-        .where("copies > 0")
-        .selectExpr("*", f"coalesce({_BAND}, 0) AS band")
+        rows.groupBy(group.alias("grp"), F.col(value).cast("double").alias("value"))
+        .agg(F.count(value).alias("copies"))
+        .where(F.col("copies") > 0)
+        .withColumn("band", F.coalesce(band, F.lit(0)))
     )
 
 
 def _band_offsets(counts: DataFrame) -> DataFrame:
     # Sorting by a leading number is much faster than comparing structs.
-    in_group = "PARTITION BY xxhash64(grp), grp"
-    return (
-        counts.groupBy("grp", "band")
-        .agg(*named(band_size="sum(copies)"))
-        .selectExpr(
-            "*",
-            f"sum(band_size) OVER ({in_group} ORDER BY band) - band_size AS band_start",
-            f"sum(band_size) OVER ({in_group}) AS observations",
-        )
+    group = Window.partitionBy(F.xxhash64("grp"), "grp")
+    sizes = counts.groupBy("grp", "band").agg(F.sum("copies").alias("band_size"))
+    return sizes.withColumns(
+        {
+            "band_start": F.sum("band_size").over(group.orderBy("band")) - F.col("band_size"),
+            "observations": F.sum("band_size").over(group),
+        }
     )
 
 
+def _is_in_band(position: Column) -> Column:
+    start = F.col("band_start")
+    return (F.ceil(position) >= start) & (F.floor(position) < start + F.col("band_size"))
+
+
 def _rank_within_bands(counts: DataFrame, bands: DataFrame) -> DataFrame:
-    running = "sum(copies) OVER (PARTITION BY band, grp ORDER BY value)"
-    return counts.join(bands, ["band", "grp"]).selectExpr(
-        "*", f"band_start + {running} - copies AS below"
-    )
+    running = F.sum("copies").over(Window.partitionBy("band", "grp").orderBy("value"))
+    below = F.col("band_start") + running - F.col("copies")
+    return counts.join(bands, ["band", "grp"]).withColumn("below", below)
 
 
-def _interpolated(position: str) -> str:
-    lower, upper = (
-        f"max(IF(below <= {side}({position}), value, NULL))" for side in ("floor", "ceil")
-    )
-    weight = f"({position} - floor({position}))"
-    return f"IF({lower} = {upper}, {lower}, {lower} * (1 - {weight}) + {upper} * {weight})"
+def _interpolated(position: Column) -> Column:
+    def value_at(rank: Column) -> Column:
+        return F.max(F.when(F.col("below") <= rank, F.col("value")))
+
+    lower, upper = value_at(F.floor(position)), value_at(F.ceil(position))
+    weight = position - F.floor(position)
+    return F.when(lower == upper, lower).otherwise(lower * (1 - weight) + upper * weight)
 
 
 def _unpacked(keys: Sequence[str]) -> list[str]:
-    return [f"grp.{key} AS {key}" for key in keys]
+    return [f"grp.{key}" for key in keys]

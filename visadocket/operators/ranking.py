@@ -2,40 +2,52 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from visadocket.functions.expressions import named
+from visadocket.functions.columns import ColumnOrName, has_values
+from visadocket.functions.measures import filing_count
 
 
 def count_filings(filings: DataFrame, *keys: str) -> DataFrame:
     """Rows per combination of ``keys``, as ``filings``. Rows with a null key are left out."""
-    known = " AND ".join(f"{key} IS NOT NULL" for key in keys)
-    return filings.where(known).groupBy(*keys).agg(*named(filings="count(*)"))
+    return filings.where(has_values(*keys)).groupBy(*keys).agg(filing_count())
 
 
-def rank_by_filings(counts: DataFrame, *keys: str) -> DataFrame:
-    """Sort a short list of counts, largest first, and number it from 1 in ``list_rank``."""
-    order = ", ".join(["filings DESC", *keys])
-    return counts.selectExpr("*", f"row_number() OVER (ORDER BY {order}) AS list_rank")
+def most_filings_first(*keys: str) -> list[ColumnOrName]:
+    """The order of every ranking."""
+    return [F.desc("filings"), *keys]
+
+
+def numbered(short_list: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
+    """Sort a list that is short enough for one task, and number it from 1 in ``list_rank``."""
+    return short_list.withColumn("list_rank", F.row_number().over(Window.orderBy(*order)))
+
+
+def top_rows(rows: DataFrame, order: Sequence[ColumnOrName], k: int) -> DataFrame:
+    """The first ``k`` rows, numbered in ``list_rank``. Each task passes on only its own first."""
+    return numbered(rows.orderBy(*order).limit(k), order)
 
 
 def top_counts(filings: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
-    """The ``k`` most frequent combinations of ``keys``; each task passes on only its own best."""
-    best = count_filings(filings, *keys).orderBy(F.desc("filings"), *keys).limit(k)
-    return rank_by_filings(best, *keys)
+    """The ``k`` most frequent combinations of ``keys``."""
+    return top_rows(count_filings(filings, *keys), most_filings_first(*keys), k)
 
 
-def top_per_group(rows: DataFrame, group: Sequence[str], order: str, k: int) -> DataFrame:
-    """The first ``k`` rows of each group by an ``ORDER BY`` list, numbered in ``list_rank``.
+def top_per_group(
+    rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], k: int
+) -> DataFrame:
+    """The first ``k`` rows of each group, numbered in ``list_rank``.
 
     Spark applies the limit on both sides of the shuffle, so even a group that holds most of the
     table sends no more than ``k`` rows from each task.
     """
-    rank = f"row_number() OVER (PARTITION BY {', '.join(group)} ORDER BY {order})"
-    return rows.selectExpr("*", f"{rank} AS list_rank").where(f"list_rank <= {k:d}")
+    rank = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
+    return rows.withColumn("list_rank", rank).where(F.col("list_rank") <= k)
 
 
-def first_per_group(rows: DataFrame, group: Sequence[str], order: str) -> DataFrame:
-    """The first row of each group by an ``ORDER BY`` list, whole."""
+def first_per_group(
+    rows: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName]
+) -> DataFrame:
+    """The first row of each group, whole."""
     return top_per_group(rows, group, order, 1).drop("list_rank")

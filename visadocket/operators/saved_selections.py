@@ -5,24 +5,17 @@ meets only the selections for its year and state, and the remaining filters run
 condition of that equi-join.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visadocket.functions.text import trimmed
+from visadocket.functions.columns import all_of, stacked
+from visadocket.functions.text import non_empty, or_empty, trimmed
 from visadocket.operators.joins import Lookup
 from visadocket.operators.selection import ALL_STATES, by_year_type
 from visadocket.schema import CALENDAR, FISCAL
 
-# A null criterion is no filter. Cheap tests come first, and a query without special characters
-# is searched as plain text, since a pattern that varies by row is compiled for every row.
-_OTHER_FILTERS = """
-    (soc_prefix IS NULL OR startswith(soc_code, soc_prefix))
-    AND (soc_titles IS NULL OR array_contains(soc_titles, soc_title_norm))
-    AND (job_titles IS NULL OR array_contains(job_titles, job_title_norm))
-    AND (employer_query IS NULL OR IF(employer_query_is_plain,
-        contains(employer_name_norm, employer_query), employer_name_norm RLIKE employer_query))
-    AND (job_query IS NULL OR IF(job_query_is_plain,
-        contains(job_title_norm, job_query), job_title_norm RLIKE job_query))"""
+# Each query of a selection and the column that it searches.
+_QUERIES = {"employer_query": "employer_name_norm", "job_query": "job_title_norm"}
 
 
 class SavedSelections:
@@ -42,27 +35,27 @@ class SavedSelections:
 
     def years(self) -> DataFrame:
         """Each ``selection_id`` with its ``year_type`` and ``year_no``."""
-        return self._criteria.table.selectExpr("selection_id", *self._year_keys)
+        return self._criteria.table.select("selection_id", *self._year_keys)
 
     def invalid(self) -> DataFrame:
         """The selections whose employer or job query is not a valid regular expression."""
-        invalid = self._criteria.table.where("NOT is_valid")
-        return invalid.selectExpr("selection_id", "employer_query", "job_query")
+        return self._criteria.table.where(~F.col("is_valid")).select("selection_id", *_QUERIES)
 
     def match(self, filings: DataFrame) -> DataFrame:
         """Each enriched filing once per valid selection that it matches. Works on streams too."""
-        states = f"stack(2, '{ALL_STATES}', nullif(worksite_state, '{ALL_STATES}'))"
-        offers = filings.selectExpr("*", f"{states} AS state_choice")
+        everywhere = F.lit(ALL_STATES)
+        states = stacked([everywhere], [F.nullif("worksite_state", everywhere)])
+        offers = filings.withColumn("state_choice", states)
         if self._year_keys:
             offers = by_year_type(offers)
         candidates = self._criteria.join(offers, ["state_choice", *self._year_keys])
         criteria = set(self._criteria.table.columns) - {"selection_id"}
-        return candidates.where(_OTHER_FILTERS).drop(*criteria)
+        return candidates.where(_passes_other_filters()).drop(*criteria)
 
 
 def _resolve_years(selections: DataFrame, filings: DataFrame) -> DataFrame:
-    calendar, fiscal = filings.selectExpr("max(received_year)", "max(fiscal_year)").first()
-    is_fiscal = F.expr(f"year_type <=> '{FISCAL}'")
+    calendar, fiscal = filings.agg(F.max("received_year"), F.max("fiscal_year")).first()
+    is_fiscal = F.col("year_type") == FISCAL
     return selections.withColumns(
         {
             "year_type": F.when(is_fiscal, FISCAL).otherwise(CALENDAR),
@@ -72,26 +65,40 @@ def _resolve_years(selections: DataFrame, filings: DataFrame) -> DataFrame:
 
 
 def _criteria(selections: DataFrame, year_keys: list[str]) -> DataFrame:
-    """The filters as they are compared. An invalid selection gets a null join key."""
-    queries = ("employer_query", "job_query")
-    compiles = " AND ".join(
-        f"try_reflect('java.util.regex.Pattern', 'compile', coalesce({query}, '')) IS NOT NULL"
-        for query in queries
-    )
+    """The filters as they are compared; null is no filter. An invalid selection joins nothing."""
+
+    def compiles(query: str) -> Column:
+        method = (F.lit("java.util.regex.Pattern"), F.lit("compile"))
+        return F.try_reflect(*method, or_empty(query)).isNotNull()
+
+    lists = ("job_titles", "soc_titles")
+    is_plain = {f"{name}_is_plain": F.col(name).rlike(r"\A[\p{L}\p{N} ]*\z") for name in _QUERIES}
     return (
-        selections.selectExpr(
+        selections.select(
             "selection_id",
             *year_keys,
-            f"coalesce(worksite_state, '{ALL_STATES}') AS state",
-            *(f"nullif(upper({trimmed(query)}), '') AS {query}" for query in queries),
-            f"nullif({trimmed('soc_prefix')}, '') AS soc_prefix",
-            "IF(size(job_titles) > 0, job_titles, NULL) AS job_titles",
-            "IF(size(soc_titles) > 0, soc_titles, NULL) AS soc_titles",
-        )
-        .selectExpr("*", f"{compiles} AS is_valid")
-        .selectExpr(
-            "* EXCEPT (state)",
-            "IF(is_valid, state, NULL) AS state_choice",
-            *(rf"{query} RLIKE r'\A[\p{{L}}\p{{N}} ]*\z' AS {query}_is_plain" for query in queries),
+            F.coalesce("worksite_state", F.lit(ALL_STATES)).alias("state_choice"),
+            *(non_empty(F.upper(trimmed(name))).alias(name) for name in _QUERIES),
+            non_empty(trimmed("soc_prefix")).alias("soc_prefix"),
+            *(F.when(F.size(name) > 0, F.col(name)).alias(name) for name in lists),
         )
+        .withColumns({"is_valid": all_of(map(compiles, _QUERIES)), **is_plain})
+        .withColumn("state_choice", F.when(F.col("is_valid"), F.col("state_choice")))
     )
+
+
+def _passes_other_filters() -> Column:
+    """The filters besides year and state, cheapest first.
+
+    A query without special characters is searched as plain text, since a pattern that varies by
+    row is compiled for every row.
+    """
+    tests = {
+        "soc_prefix": F.startswith("soc_code", "soc_prefix"),
+        "soc_titles": F.array_contains("soc_titles", F.col("soc_title_norm")),
+        "job_titles": F.array_contains("job_titles", F.col("job_title_norm")),
+    }
+    for query, text in _QUERIES.items():
+        as_plain_text = F.when(F.col(f"{query}_is_plain"), F.contains(text, query))
+        tests[query] = as_plain_text.otherwise(F.regexp_like(text, query))
+    return all_of(F.isnull(criterion) | passes for criterion, passes in tests.items())

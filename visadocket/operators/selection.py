@@ -2,14 +2,13 @@
 
 from collections.abc import Collection, Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visadocket.functions import periods
-from visadocket.schema import CALENDAR, FISCAL, YEAR_COLUMNS
+from visadocket.functions.columns import all_of, stacked
+from visadocket.schema import CALENDAR, YEAR_COLUMNS
 
 ALL_STATES = "All"
 
@@ -72,7 +71,7 @@ class Selection:
 
 def latest_year(filings: DataFrame, year_type: str) -> int:
     """The greatest year of a type, which is the default choice."""
-    year = filings.selectExpr(f"max({YEAR_COLUMNS[year_type]})").first()[0]
+    year = filings.agg(F.max(YEAR_COLUMNS[year_type])).first()[0]
     if year is None:
         raise ValueError("No filing has a date, so there is no year to report on")
     return year
@@ -82,22 +81,23 @@ def select_filings(filings: DataFrame, selection: Selection) -> DataFrame:
     """The enriched filings that match. Undated filings belong to no year and never do."""
     year = selection.year
     if year is None:
-        year = filings.selectExpr(f"max({selection.year_column})").scalar()
+        year = filings.agg(F.max(selection.year_column)).scalar()
     in_year = F.col(selection.year_column) == year
-    return filings.where(reduce(and_, selection.conditions(filings.columns), in_year))
+    return filings.where(all_of([in_year, *selection.conditions(filings.columns)]))
 
 
 def by_year_type(rows: DataFrame) -> DataFrame:
     """Each row twice: with its calendar year and with its fiscal year as ``year_no``."""
-    both = f"stack(2, '{CALENDAR}', received_year, '{FISCAL}', fiscal_year)"
-    return rows.selectExpr("*", f"{both} AS (year_type, year_no)")
+    both = stacked(*((F.lit(year_type), column) for year_type, column in YEAR_COLUMNS.items()))
+    return rows.select("*", both.alias("year_type", "year_no"))
 
 
 def add_period_labels(filings: DataFrame) -> DataFrame:
     """Append the filing day as text, its fiscal quarter and a label such as 'FY2024'."""
-    return filings.selectExpr(
-        "*",
-        f"{periods.date_label('primary_date')} AS primary_date_str",
-        f"{periods.fiscal_quarter('primary_date')} AS fiscal_quarter",
-        f"{periods.fiscal_label('fiscal_year')} AS fy_label",
+    return filings.withColumns(
+        {
+            "primary_date_str": periods.date_label("primary_date"),
+            "fiscal_quarter": periods.fiscal_quarter("primary_date"),
+            "fy_label": periods.fiscal_label("fiscal_year"),
+        }
     )

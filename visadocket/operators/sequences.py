@@ -1,13 +1,28 @@
-"""``lag`` for groups that are too large for one task."""
+"""Ordered series: filling their gaps, and ``lag`` for groups that are too large for one task."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from visadocket.functions.expressions import named
 from visadocket.workspace import materialize
 
 
+def fill_gaps(counts: DataFrame, key: str, period: str, count: str, periods: Column) -> DataFrame:
+    """A row for each ``key`` and each item of the array ``periods``, with a missing count as zero.
+
+    ``counts`` has at most one row per key and period, so the calendar bounds a key's series.
+    """
+    known = F.map_from_entries(F.collect_list(F.struct(period, count))).alias("known")
+    return (
+        counts.groupBy(key)
+        .agg(known)
+        .withColumn("periods", periods)
+        .withColumn(period, F.explode("periods"))
+        .select(key, period, F.zeroifnull(F.try_element_at("known", period)).alias(count))
+    )
+
+
 def with_previous(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], slices: int | None = None
 ) -> DataFrame:
@@ -26,19 +41,20 @@ def with_previous(
     position = [*keys, *order]
     ranged = rows.repartitionByRange(*([slices] if slices else []), *position)
     # Range bounds come from a sample, so the slices are stored before anything relies on them.
-    sliced = materialize(ranged.selectExpr("*", "spark_partition_id() AS slice"), "slices")
+    sliced = materialize(ranged.withColumn("slice", F.spark_partition_id()), "slices")
 
-    whole_row = f"struct({', '.join(rows.columns)})"
+    whole_row = F.struct(*rows.columns)
+    next_slice = F.lead("slice").over(Window.orderBy("slice"))
     carried_over = (
         sliced.groupBy("slice")
-        .agg(*named(last_row=f"max_by({whole_row}, struct({', '.join(position)}))"))
-        .selectExpr("last_row.*", "lead(slice) OVER (ORDER BY slice) AS slice", "true AS is_copy")
+        .agg(F.max_by(whole_row, F.struct(*position)).alias("last_row"))
+        .select("last_row.*", next_slice.alias("slice"), F.lit(True).alias("is_copy"))
     )
-    window = f"PARTITION BY slice, {', '.join(keys)} ORDER BY {', '.join(order)}"
+    in_slice = Window.partitionBy("slice", *keys).orderBy(*order)
     return (
-        sliced.selectExpr("*", "false AS is_copy")
+        sliced.withColumn("is_copy", F.lit(False))
         .unionByName(carried_over)
-        .selectExpr("*", f"lag({whole_row}) OVER ({window}) AS previous")
-        .where("NOT is_copy")
+        .withColumn("previous", F.lag(whole_row).over(in_slice))
+        .where(~F.col("is_copy"))
         .drop("slice", "is_copy")
     )

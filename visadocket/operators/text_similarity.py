@@ -6,9 +6,12 @@ trigrams ordered from rare to common, two similar texts must share two of their
 trigrams, such as those of 'CORPORATION', sort last and never bring texts together.
 """
 
-from pyspark.sql import DataFrame
+from fractions import Fraction
 
-from visadocket.functions.expressions import named
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from visadocket.functions.columns import ColumnOrName
 from visadocket.operators.joins import Lookup, salted_join
 from visadocket.workspace import materialize
 
@@ -17,66 +20,86 @@ _LONG_TEXT = 80
 _PROBES_PER_SLICE = 2_000
 
 
-def trigrams(text: str) -> str:
-    """An expression for the distinct runs of three code points in a text."""
-    return f"array_distinct(regexp_extract_all({text}, '(?s)(?=(...)).', 1))"
+def trigrams(text: ColumnOrName) -> Column:
+    """The distinct runs of three code points in a text."""
+    return F.array_distinct(F.regexp_extract_all(text, F.lit("(?s)(?=(...))."), 1))
 
 
 def similar_pairs(texts: DataFrame, threshold: float) -> DataFrame:
     """``a``, ``b`` and their Jaccard ``similarity``, with ``a < b``, from distinct ``text``."""
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must be above 0 and at most 1: {threshold}")
-    least = f"{threshold}BD"
+    # As a fraction, the threshold keeps the pairs that meet it exactly.
+    least = Fraction(threshold).limit_denominator()
+    shared = F.size(F.array_intersect(trigrams("a"), trigrams("b")))
+    return (
+        _candidates(materialize(texts, "texts"), least)
+        .withColumn("shared", shared)
+        .where(F.col("shared") >= _part_of(F.col("sizes"), least / (1 + least)))
+        .withColumn("similarity", F.col("shared") / (F.col("sizes") - F.col("shared")))
+        .select("a", "b", "similarity")
+    )
+
+
+def _candidates(texts: DataFrame, least: Fraction) -> DataFrame:
+    """The pairs ``a``, ``b`` that may be similar enough, with the sum of their ``sizes``."""
+    size, other_size = F.col("size"), F.col("other_size")
     # The fewest trigrams that a text shares with a partner, as the larger and the smaller one.
-    overlap_as_larger = f"ceil({least} * size)"
-    overlap_as_smaller = f"ceil(2 * {least} * size / (1 + {least}))"
+    overlap_as_larger = _part_of(size, least)
+    overlap_as_smaller = _part_of(size, 2 * least / (1 + least))
 
-    prefixes = _rarest_trigrams(materialize(texts, "texts"), overlap_as_larger)
-    probes = _signatures(prefixes, overlap_as_larger, f"{least} * size <= {_LONG_TEXT}")
-    index = _signatures(prefixes, overlap_as_smaller, f"size <= {_LONG_TEXT}").toDF(
+    prefixes = _rarest_trigrams(texts, overlap_as_larger)
+    probes = _signatures(prefixes, overlap_as_larger, overlap_as_larger <= _LONG_TEXT)
+    index = _signatures(prefixes, overlap_as_smaller, size <= _LONG_TEXT).toDF(
         "other", "other_size", "other_reach", "signature"
     )
-    met = salted_join(probes, index, ["signature"], "inner", _PROBES_PER_SLICE, spread_by="text")
-    candidates = met.where(
-        f"""(other_size < size OR other_size = size AND other < text)
-        AND least(reach, other_reach) * (1 + {least}) >= {least} * (size + other_size)"""
-    )
+    is_larger = (size > other_size) | ((size == other_size) & (F.col("text") > F.col("other")))
+    needed = _part_of(size + other_size, least / (1 + least))
     return (
-        candidates.selectExpr(
-            "least(text, other) AS a", "greatest(text, other) AS b", "size + other_size AS sizes"
+        salted_join(probes, index, ["signature"], "inner", _PROBES_PER_SLICE, spread_by="text")
+        .where(is_larger & (F.least("reach", "other_reach") >= needed))
+        .select(
+            F.least("text", "other").alias("a"),
+            F.greatest("text", "other").alias("b"),
+            (size + other_size).alias("sizes"),
         )
         .distinct()
-        .selectExpr("*", f"size(array_intersect({trigrams('a')}, {trigrams('b')})) AS shared")
-        .where(f"shared * (1 + {least}) >= {least} * sizes")
-        .selectExpr("a", "b", "shared / (sizes - shared) AS similarity")
     )
 
 
-def _rarest_trigrams(texts: DataFrame, overlap: str) -> DataFrame:
-    """Per text, its ``size`` and the ``prefix`` that holds two of any ``overlap`` trigrams.
+def _part_of(count: Column, share: Fraction) -> Column:
+    """That share of a count, rounded up."""
+    return F.ceil(count * share.numerator / share.denominator)
+
+
+def _prefix(tokens: ColumnOrName, overlap: Column) -> Column:
+    """The shortest start of a list that holds two of any ``overlap`` of the text's trigrams."""
+    return F.slice(tokens, 1, (F.col("size") - overlap + 2).cast("int"))
+
+
+def _rarest_trigrams(texts: DataFrame, overlap: Column) -> DataFrame:
+    """Per text, its ``size`` and its ``prefix`` of rarest trigrams.
 
     An empty token ends every list, so that a single shared trigram makes a pair as well.
     """
-    tokens = texts.selectExpr("text", f"explode({trigrams('text')}) AS token")
+    tokens = texts.withColumn("token", F.explode(trigrams("text")))
     counted = Lookup(tokens.groupBy("token").count()).join(tokens, ["token"])
-    ordered = counted.groupBy("text").agg(
-        *named(size="int(count(*))", tokens="sort_array(collect_list(struct(count, token))).token")
-    )
-    prefix = f"slice(array_append(tokens, ''), 1, int(size - {overlap}) + 2)"
-    return materialize(ordered.selectExpr("text", "size", f"{prefix} AS prefix"), "prefixes")
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "token"))).getField("token")
+    ordered = counted.groupBy("text").agg(F.count("*").alias("size"), rarest_first.alias("tokens"))
+    prefix = _prefix(F.array_append("tokens", ""), overlap)
+    return materialize(ordered.select("text", "size", prefix.alias("prefix")), "prefixes")
 
 
-def _signatures(prefixes: DataFrame, overlap: str, use_pairs: str) -> DataFrame:
+def _signatures(prefixes: DataFrame, overlap: Column, use_pairs: Column) -> DataFrame:
     """A text's signatures, each with the greatest overlap in ``reach`` if it is the first match."""
-    tokens = prefixes.selectExpr(
-        "*", f"posexplode(slice(prefix, 1, int(size - {overlap}) + 2)) AS (position, token)"
-    )
+    tokens = prefixes.select("*", F.posexplode(_prefix("prefix", overlap)).alias("at", "token"))
+    remaining = F.col("size") - F.col("at")
     pairs = (
         tokens.where(use_pairs)
-        .selectExpr("*", "explode(slice(prefix, 1, position)) AS earlier")
-        .selectExpr("text", "size", "size - position + 1", "xxhash64(earlier, token)")
+        .withColumn("earlier", F.explode(F.slice("prefix", 1, "at")))
+        .select("text", "size", remaining + 1, F.xxhash64("earlier", "token"))
     )
-    singles = tokens.where(f"size > {_LONG_TEXT}").selectExpr(
-        "text", "size", "size - position", "xxhash64(token)"
+    singles = tokens.where(F.col("size") > _LONG_TEXT).select(
+        "text", "size", remaining, F.xxhash64("token")
     )
     return pairs.union(singles).toDF("text", "size", "reach", "signature")

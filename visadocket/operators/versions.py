@@ -6,10 +6,10 @@ An undated row counts as the latest of all, and all rows without a case number f
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from visadocket.functions.expressions import quoted
-from visadocket.functions.periods import VERSION_DATE
+from visadocket.functions.periods import version_date
 from visadocket.operators.conform import type_cells
 from visadocket.operators.ranking import first_per_group, top_per_group
 from visadocket.schema import FILING_TYPES
@@ -22,10 +22,11 @@ KEY_TYPES = {name: FILING_TYPES[name] for name in ("case_number", "received_date
 _OTHER_TYPES = {name: kind for name, kind in FILING_TYPES.items() if name not in KEY_TYPES}
 
 
-def version_rank(tie_breakers: Sequence[str] = RELEASE_ORDER, undated_wins: bool = True) -> str:
+def version_rank(tie_breakers: Sequence[str] = RELEASE_ORDER, undated_wins: bool = True) -> Column:
     """A struct that is greater for a later version."""
-    dating = f"{VERSION_DATE} IS {'' if undated_wins else 'NOT '}NULL AS preferred"
-    return f"struct({', '.join([dating, f'{VERSION_DATE} AS version_date', *tie_breakers])})"
+    date = version_date()
+    preferred = date.isNull() if undated_wins else date.isNotNull()
+    return F.struct(preferred.alias("preferred"), date.alias("version_date"), *tie_breakers)
 
 
 def latest_per_case(
@@ -42,23 +43,19 @@ def latest_per_case(
         undated_wins: If false, an undated row is kept only when the case has no dated one.
         within: Keep a version per value of these columns, such as one per release.
     """
-    by_date = f"{VERSION_DATE} DESC NULLS {'FIRST' if undated_wins else 'LAST'}"
-    order = ", ".join([by_date, *(f"{column} DESC" for column in tie_breakers)])
-    return first_per_group(versions, ["case_number", *within], order)
+    latest_first = version_rank(tie_breakers, undated_wins).desc()
+    return first_per_group(versions, ["case_number", *within], [latest_first])
 
 
 def latest_from_cells(cells: DataFrame, tie_breakers: Sequence[str] = RELEASE_ORDER) -> DataFrame:
     """The typed latest versions of raw rows.
 
-    Only the cells that order versions are parsed before the shuffle. The others travel as one
+    Only the cells that order versions are parsed before the shuffle. The row travels as one
     struct, which Spark copies whole rather than cell by cell.
     """
-    keys = [*KEY_TYPES, *tie_breakers]
-    packed = type_cells(cells, KEY_TYPES).selectExpr(
-        *keys, f"struct(* EXCEPT ({', '.join(keys)})) AS other_cells"
-    )
-    latest = latest_per_case(packed, tie_breakers).selectExpr(*keys, "other_cells.*")
-    return type_cells(latest.selectExpr(*map(quoted, cells.columns)), _OTHER_TYPES)
+    keyed = type_cells(cells, KEY_TYPES)
+    packed = keyed.select(*KEY_TYPES, *tie_breakers, F.struct("*").alias("row"))
+    return type_cells(latest_per_case(packed, tie_breakers).select("row.*"), _OTHER_TYPES)
 
 
 def compare_with_stored(
@@ -76,25 +73,23 @@ def compare_with_stored(
         recall: Columns of the stored row to return as ``stored_<name>``.
     """
     rank = version_rank([name for name in RELEASE_ORDER if name in stored.columns])
-    known = stored.selectExpr(
-        "case_number", f"struct({', '.join([f'{rank} AS rank', *recall])}) AS stored"
+    known = stored.select("case_number", F.struct(rank.alias("rank"), *recall).alias("stored"))
+    incoming = versions.select(
+        "case_number", version_rank().alias("rank"), F.struct("*").alias("row")
     )
-    incoming = versions.selectExpr("case_number", f"{version_rank()} AS rank", "struct(*) AS row")
-    rivals = incoming.unionByName(known, allowMissingColumns=True)
+    contenders = incoming.unionByName(known, allowMissingColumns=True)
 
-    order = "rank DESC NULLS FIRST"
-    action = f"""CASE WHEN rival IS NULL THEN 'inserted'
-        WHEN {rank} >= rival.rank THEN 'updated' ELSE 'ignored' END"""
+    order = F.desc_nulls_first("rank")
+    has_rival = F.isnotnull("rival")
+    action = F.when(~has_rival, "inserted").when(rank >= F.col("rival.rank"), "updated")
     return (
-        top_per_group(rivals, ["case_number"], order, 2)
-        .selectExpr("*", f"lag(stored) OVER (PARTITION BY case_number ORDER BY {order}) AS rival")
-        .where("row IS NOT NULL AND (list_rank = 1 OR rival IS NOT NULL)")
-        .selectExpr("row.*", "rival")
-        .selectExpr(
-            "* EXCEPT (rival)",
-            f"{action} AS merge_action",
-            *(f"rival.{name} AS stored_{name}" for name in recall),
-        )
+        top_per_group(contenders, ["case_number"], [order], 2)
+        .withColumn("rival", F.lag("stored").over(Window.partitionBy("case_number").orderBy(order)))
+        .where(F.isnotnull("row") & ((F.col("list_rank") == 1) | has_rival))
+        .select("row.*", "rival")
+        .withColumn("merge_action", action.otherwise("ignored"))
+        .withColumns({f"stored_{name}": F.col(f"rival.{name}") for name in recall})
+        .drop("rival")
     )
 
 

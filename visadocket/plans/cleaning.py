@@ -46,7 +46,7 @@ def conform_release_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every sheet row in the clean table's typed shape, with all versions and repeats kept."""
     rows = read_table(spark, data_dir, "release_rows")
     tagged = tag_sources(rows, read_table(spark, data_dir, "releases"))
-    return conform(tagged).selectExpr(*ORIGIN_TYPES, *CLEAN_TYPES)
+    return conform(tagged).select(*ORIGIN_TYPES, *CLEAN_TYPES)
 
 
 def upsert_releases(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -84,14 +84,14 @@ def search_employer_and_job(
     """The filings whose employer and job title match two patterns, with their fiscal labels."""
     labels = ("primary_date_str", "fiscal_quarter", "fy_label")
     found = add_period_labels(_selected(spark, data_dir, selection))
-    return found.selectExpr("case_number", "employer_name", "job_title", *labels)
+    return found.select("case_number", "employer_name", "job_title", *labels)
 
 
 def search_job_titles_literal(
     spark: SparkSession, data_dir: str, selection: Selection = CPP_JOBS
 ) -> DataFrame:
     """The filings whose job title holds a plain text, such as 'C++', with employer and pay."""
-    return _selected(spark, data_dir, selection).selectExpr(
+    return _selected(spark, data_dir, selection).select(
         "case_number", "job_title", "job_title_norm", "employer_name", "wage_annual_from"
     )
 

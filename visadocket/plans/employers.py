@@ -61,5 +61,5 @@ def resolve_employer_identities(spark: SparkSession, data_dir: str) -> DataFrame
     versions = type_cells(read_table(spark, data_dir, "release_rows")).unionByName(
         read_table(spark, data_dir, "stored_filings"), allowMissingColumns=True
     )
-    cases = latest_per_case(versions).selectExpr("case_number", *EMPLOYER_FIELDS)
+    cases = latest_per_case(versions).select("case_number", *EMPLOYER_FIELDS)
     return employer_identities(cases, evidence=versions)

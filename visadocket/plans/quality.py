@@ -11,7 +11,8 @@ from visadocket.workspace import save_named
 
 def workbook_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Before loading: which workbooks are broken, and which columns clash, lack or are extra."""
-    files = read_table(spark, data_dir, "workbooks").selectExpr("workbook_id", "file_bytes content")
+    archive = read_table(spark, data_dir, "workbooks")
+    files = archive.select("workbook_id", archive["file_bytes"].alias("content"))
     # Decoding costs far more than the files' size suggests, so even a small archive is spread out.
     if files.rdd.getNumPartitions() < (cores := spark.sparkContext.defaultParallelism):
         files = files.repartition(cores, "workbook_id")
@@ -28,7 +29,8 @@ def unreadable_cells(
 
 def cell_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unreadable cells that repairs would save, to review before turning them on."""
-    return quality.find_repairs(read_table(spark, data_dir, "release_rows"))
+    findings = quality.find_unreadable_cells(read_table(spark, data_dir, "release_rows"))
+    return quality.suggest_repairs(findings)
 
 
 def split_case_numbers(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -60,6 +60,9 @@ HELPER_TYPES = {
     "employer_location": TEXT,
 }
 
+DATE_COLUMNS = tuple(name for name, kind in FILING_TYPES.items() if kind == DATE)
+NUMBER_COLUMNS = tuple(name for name, kind in FILING_TYPES.items() if kind == NUMBER)
+
 CELL_TYPES = dict.fromkeys(FILING_TYPES, TEXT)
 ORIGIN_TYPES = {"row_id": ID, "release_id": ID}
 STORED_TYPES = {**FILING_TYPES, "source_tag": TEXT}

@@ -6,12 +6,12 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from visadocket.sources.filesystem import FileSystem
 
 
-def unpack_files(archive: DataFrame, folder: str, name: str, content: str) -> None:
+def unpack_files(archive: DataFrame, folder: str, name: Column, content: Column) -> None:
     """Write one file per row, from the executors.
 
     Each file is written under a hidden name and then renamed, so neither a lost nor a repeated
@@ -20,8 +20,8 @@ def unpack_files(archive: DataFrame, folder: str, name: str, content: str) -> No
     Args:
         archive: One row per file.
         folder: Where the files go.
-        name: An expression for the file's path below ``folder``.
-        content: An expression for its bytes, or its text to save as UTF-8.
+        name: The file's path below ``folder``.
+        content: Its bytes, or its text to save as UTF-8.
     """
     files = FileSystem(archive.sparkSession, folder)
     files.make_folder(folder)
@@ -40,5 +40,5 @@ def unpack_files(archive: DataFrame, folder: str, name: str, content: str) -> No
                 storage.move(draft, path)
             yield batch.select(["name"])
 
-    contents = archive.selectExpr(f"{name} AS name", f"CAST({content} AS BINARY) AS content")
+    contents = archive.select(name.alias("name"), content.cast("binary").alias("content"))
     contents.mapInArrow(write, "name string").write.save(format="noop", mode="append")

@@ -11,14 +11,15 @@ import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visadocket.functions.expressions import named
+from visadocket.functions.columns import same_keys
 from visadocket.operators.joins import MAX_BROADCAST_BYTES, row_bytes
 from visadocket.schema import ID, TEXT, ddl
 from visadocket.session import tuned
 from visadocket.sources.filesystem import FileSystem
+from visadocket.workspace import observed
 
 # What a commit can do with a row. 'inserted' promises a new key; 'updated' is always safe.
 ACTIONS = ("inserted", "updated", "deleted", "ignored")
@@ -26,7 +27,7 @@ ACTIONS = ("inserted", "updated", "deleted", "ignored")
 # With more folders of changes than this, a commit rewrites the table as one folder.
 MAX_CHANGE_FOLDERS = 16
 
-_REPLACES = "merge_action IN ('updated', 'deleted')"
+_REPLACING = ["updated", "deleted"]
 
 
 @dataclass(frozen=True)
@@ -84,9 +85,9 @@ class KeyedTable:
 
     def read_with_actions(self, number: int) -> DataFrame:
         """The rows after a commit, with what it did to each as ``merge_action``, else 'kept'."""
-        return self._resolve(self._manifest(number)).selectExpr(
-            *self._types, f"IF(commit_no = {number:d}, merge_action, 'kept') AS merge_action"
-        )
+        action = F.when(F.col("commit_no") == number, F.col("merge_action")).otherwise("kept")
+        rows = self._resolve(self._manifest(number))
+        return rows.withColumn("merge_action", action).drop("commit_no")
 
     def changes(self, number: int) -> DataFrame:
         """The rows that one commit wrote, with their ``merge_action``."""
@@ -100,31 +101,28 @@ class KeyedTable:
         manifests = self._spark.read.json(f"{self._path}/commits", f"figures struct<{ddl(types)}>")
         return manifests.select("figures.*")
 
-    def commit(
-        self, number: int, changes: DataFrame, action: str = "'updated'", **notes: int
-    ) -> None:
+    def commit(self, number: int, changes: DataFrame, **notes: int) -> None:
         """Insert, replace or delete rows.
 
         Args:
             number: Greater than the number of every earlier commit.
-            changes: At most one row per key.
-            action: An expression that gives each row one of the ``ACTIONS``.
+            changes: At most one row per key, with one of the ``ACTIONS`` as ``merge_action``.
             notes: Figures to publish together with the rows.
         """
         if any(done >= number for done in self.commits()):
             raise ValueError(f"{self._path} already has commit {number} or a later one")
-        measured = Observation()
-        measures = named(
-            **{name: f"count_if(merge_action = '{name}')" for name in ACTIONS},
-            key_bytes=f"coalesce(sum(IF({_REPLACES}, {row_bytes(self._keys)}, 0)), 0)",
+        action = F.col("merge_action")
+        rows, measured = observed(
+            changes.select(*self._types, action),
+            **{name: F.count_if(action == name) for name in ACTIONS},
+            key_bytes=F.sum(F.when(action.isin(_REPLACING), row_bytes(self._keys))),
         )
-        labelled = changes.selectExpr(*self._types, f"{action} AS merge_action")
-        written = self._write(number, labelled.observe(measured, *measures))
+        written = self._write(number, rows)
 
         earlier, figures = self._current(), measured.get
         manifest = Manifest(
             folders=[*earlier.folders, written],
-            replaced_key_bytes=earlier.replaced_key_bytes + figures.pop("key_bytes"),
+            replaced_key_bytes=earlier.replaced_key_bytes + (figures.pop("key_bytes") or 0),
             changes=written,
             figures=figures | notes,
         )
@@ -155,15 +153,15 @@ class KeyedTable:
 
     def _resolve(self, manifest: Manifest) -> DataFrame:
         """The rows that no later commit replaced. While those are few, nothing is shuffled."""
-        rows = self._scan(manifest.folders)
+        rows, action = self._scan(manifest.folders), F.col("merge_action")
         if manifest.replaced_key_bytes:
-            later = self._scan(manifest.folders[1:]).where(_REPLACES).alias("later")
+            later = self._scan(manifest.folders[1:]).where(action.isin(_REPLACING)).alias("later")
             if manifest.replaced_key_bytes <= MAX_BROADCAST_BYTES:
                 later = F.broadcast(later)
-            same_key = " AND ".join(f"earlier.{key} <=> later.{key}" for key in self._keys)
-            is_replaced = F.expr(f"{same_key} AND earlier.commit_no < later.commit_no")
+            is_older = F.col("earlier.commit_no") < F.col("later.commit_no")
+            is_replaced = same_keys("earlier", "later", self._keys) & is_older
             rows = rows.alias("earlier").join(later, is_replaced, "left_anti")
-        return rows.where("merge_action != 'deleted'")
+        return rows.where(action != "deleted")
 
     def _scan(self, folders: Sequence[str]) -> DataFrame:
         types = {**self._types, "merge_action": TEXT, "commit_no": ID}
@@ -175,11 +173,11 @@ class KeyedTable:
 
     def _write(self, number: int, rows: DataFrame) -> str:
         name = f"commit_no={number}/attempt={uuid.uuid4().hex}"
-        kept = rows.where("merge_action != 'ignored'")
+        kept = rows.where(F.col("merge_action") != "ignored")
         with tuned(kept.sparkSession):
             kept.write.parquet(f"{self._path}/data/{name}", compression="snappy")
         return name
 
     def _no_rows(self, types: Mapping[str, str]) -> DataFrame:
-        columns = ", ".join(f"CAST(NULL AS {kind}) AS {name}" for name, kind in types.items())
-        return self._spark.sql(f"SELECT {columns} LIMIT 0")
+        row = F.lit(None).cast(f"struct<{ddl(types)}>").alias("row")
+        return self._spark.range(0).limit(0).select(row).select("row.*")

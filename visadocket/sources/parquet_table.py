@@ -1,9 +1,10 @@
 """The filing table as Parquet, in the current layout and in the one that pandas wrote."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from visadocket.functions.cells import whole_number
-from visadocket.functions.expressions import quoted
+from visadocket.functions.columns import quoted
 from visadocket.schema import CLEAN_TYPES, DATE, NUMBER, YEAR, column_for_header
 from visadocket.session import session_defaults, tuned
 
@@ -17,7 +18,7 @@ def write_by_year(filings: DataFrame, path: str) -> DataFrame:
     with tuned(filings.sparkSession):
         writer.parquet(path, mode="overwrite", partitionBy=YEAR_PARTITIONS, compression="snappy")
     written = filings.sparkSession.read.schema(filings.schema).parquet(path)
-    return written.selectExpr(*map(quoted, filings.columns))
+    return written.select(*map(quoted, filings.columns))
 
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
@@ -34,18 +35,16 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     wanted |= {name: kind for name, (_, kind) in saved.items() if name not in CLEAN_TYPES}
     if list(wanted.items()) == table.dtypes:
         return table
-    return table.selectExpr(
-        *(f"{_converted(*saved[name], kind)} AS {quoted(name)}" for name, kind in wanted.items())
-    )
+    return table.select(*(_converted(*saved[name], wanted[name]).alias(name) for name in wanted))
 
 
-def _converted(header: str, saved_type: str, wanted_type: str) -> str:
-    column = quoted(header)
+def _converted(header: str, saved_type: str, wanted_type: str) -> Column:
+    column = F.col(quoted(header))
     if saved_type == wanted_type:
         return column
     if (saved_type, wanted_type) == ("bigint", DATE):
-        microseconds = f"({column} - pmod({column}, 1000)) DIV 1000"
-        return f"timestampadd(MICROSECOND, {microseconds}, TIMESTAMP_NTZ'1970-01-01')"
+        microseconds = F.call_function("div", column - F.pmod(column, 1000), F.lit(1000))
+        return F.timestamp_add("MICROSECOND", microseconds, F.lit("1970-01-01").cast(DATE))
     if (saved_type, wanted_type) == (NUMBER, YEAR):
         return whole_number(column)
-    return f"try_cast({column} AS {wanted_type})"
+    return column.try_cast(wanted_type)

@@ -6,13 +6,13 @@ without a shuffle, which helper columns the file lacks. A file must fit in a tas
 large table with a single header is better read by :func:`visadocket.sources.csv_table.read_csv`.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from visadocket.functions import periods
 from visadocket.functions.cells import year_cell
-from visadocket.functions.expressions import derive
 from visadocket.operators.conform import type_cells
-from visadocket.operators.enrich import add_names_and_wage
+from visadocket.operators.enrich import add_annual_wage, add_normalized_names
 from visadocket.schema import CLEAN_TYPES
 from visadocket.sources.archive import unpack_files
 from visadocket.workspace import temporary_folder
@@ -20,6 +20,8 @@ from visadocket.workspace import temporary_folder
 # A record runs up to the next line break outside quotes, a field up to the next such comma.
 _RECORD = r'(?:[^"\r\n]++|"[^"]*+")++'
 _FIELD = r',((?:"[^"]*+")++|[^,]*+)'
+_BYTE_ORDER_MARK = "\ufeff"
+_COLUMNS = list(CLEAN_TYPES)
 
 
 def read_saved_tables(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,75 +31,86 @@ def read_saved_tables(spark: SparkSession, folder: str) -> DataFrame:
     if their column is absent, and a year also if its column holds no value at all; a derived
     calendar year renews the month. Locations are never derived.
     """
-    records = (
+    each_record = F.posexplode("records").alias("record_no", "record")
+    cells = (
         _describe_files(spark, folder)
-        .selectExpr("file_name", "position", "lacks", "posexplode(records) AS (record_no, record)")
-        .where("record_no > 0")
-        .selectExpr("* EXCEPT (record)", f"{_fields('record')} AS fields")
+        .select("file_name", "positions", "lacks", each_record)
+        .where(F.col("record_no") > 0)
+        .withColumn("fields", _fields(F.col("record")))
+        .withColumns({name: _field_of(F.col("fields"), name) for name in _COLUMNS})
+        .drop("positions", "record", "fields")
     )
-    cells = records.selectExpr(
-        "file_name",
-        "record_no",
-        "lacks",
-        *(f"{_field_of('fields', name)} AS {name}" for name in CLEAN_TYPES),
-    )
-    dated = derive(
-        type_cells(cells, CLEAN_TYPES),
-        primary_date=f"IF(lacks.primary_date, {periods.filing_date()}, primary_date)",
-    )
-    year, month = periods.calendar_year("primary_date"), periods.month_label("primary_date")
-    completed = derive(
-        dated,
-        received_year=f"IF(lacks.received_year, {year}, received_year)",
-        received_month=f"IF(lacks.received_year OR lacks.received_month, {month}, received_month)",
-        fiscal_year=f"IF(lacks.fiscal_year, {periods.fiscal_year('primary_date')}, fiscal_year)",
-    )
-    return add_names_and_wage(completed.drop("lacks"))
+    return add_annual_wage(add_normalized_names(_complete_helpers(type_cells(cells, CLEAN_TYPES))))
 
 
 def read_archived_tables(archive: DataFrame) -> DataFrame:
     """The saved tables in an archive of ``file_id`` and ``file_text``, each row with its file."""
     folder = temporary_folder(archive.sparkSession, "saved-csv")
-    unpack_files(archive, folder, "concat(file_id, '.csv')", "file_text")
-    return read_saved_tables(archive.sparkSession, folder).selectExpr(
-        "bigint(substring_index(file_name, '.', 1)) AS file_id", "* EXCEPT (file_name)"
-    )
+    unpack_files(archive, folder, F.format_string("%d.csv", "file_id"), F.col("file_text"))
+    file_id = F.substring_index("file_name", ".", 1).cast("bigint").alias("file_id")
+    return read_saved_tables(archive.sparkSession, folder).select(file_id, "*").drop("file_name")
 
 
 def _describe_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Per file: its records, the ``position`` of each column, and the helpers it ``lacks``."""
-    texts = spark.read.text(folder, wholetext=True, pathGlobFilter="*.csv")
-    first_record = r"lower(replace(get(records, 0), '\uFEFF'))"
-    header = f"""transform({_fields(first_record)},
-        title -> IF(trim(title) = 'source', 'source_tag', trim(title)))"""
-    positions = (f"int(array_position(header, '{name}')) - 1 AS {name}" for name in CLEAN_TYPES)
-    lacks = f"""struct(
-        position.primary_date < 0 AS primary_date,
-        position.received_month < 0 AS received_month,
-        {_has_no_year("received_year")} AS received_year,
-        {_has_no_year("fiscal_year")} AS fiscal_year)"""
+    """Per file: its records, the ``positions`` of the columns, and the helpers it ``lacks``."""
+    header = F.lower(F.replace(F.get("records", 0), F.lit(_BYTE_ORDER_MARK)))
+
+    def column_named(title: Column) -> Column:
+        return F.when(F.trim(title) == "source", "source_tag").otherwise(F.trim(title))
+
+    def has_no_year(name: str) -> Column:
+        def has_year(record: Column) -> Column:
+            return year_cell(_field_of(_fields(record), name)).isNotNull()
+
+        return (_position(name) < 0) | ~F.exists("records", has_year)
+
+    lacks = F.struct(
+        *((_position(name) < 0).alias(name) for name in ("primary_date", "received_month")),
+        *(has_no_year(name).alias(name) for name in ("received_year", "fiscal_year")),
+    )
+    positions = F.transform(F.lit(_COLUMNS), lambda name: F.array_position("header", name) - 1)
+    records = F.regexp_extract_all("value", F.lit(_RECORD), 0)
     return (
-        texts.selectExpr(
-            "_metadata.file_name", f"regexp_extract_all(value, r'{_RECORD}', 0) AS records"
-        )
-        .selectExpr("*", f"{header} AS header")
-        .selectExpr("*", f"struct({', '.join(positions)}) AS position")
-        .selectExpr("*", f"{lacks} AS lacks")
+        spark.read.text(folder, wholetext=True, pathGlobFilter="*.csv")
+        .select("_metadata.file_name", records.alias("records"))
+        .withColumn("header", F.transform(_fields(header), column_named))
+        .withColumn("positions", positions.cast("array<int>"))
+        .withColumn("lacks", lacks)
     )
 
 
-def _has_no_year(name: str) -> str:
-    year = year_cell(_field_of(_fields("record"), name))
-    return f"(position.{name} < 0 OR NOT exists(records, record -> {year} IS NOT NULL))"
+def _complete_helpers(rows: DataFrame) -> DataFrame:
+    def completed(name: str, derived: Column) -> Column:
+        return F.when(F.col("lacks")[name], derived).otherwise(F.col(name))
 
+    month = periods.month_label("primary_date")
+    renewed_month = F.when(F.col("lacks.received_year"), month)
+    dated = rows.withColumn("primary_date", completed("primary_date", periods.filing_date()))
+    return dated.withColumns(
+        {
+            "received_year": completed("received_year", F.year("primary_date")),
+            "received_month": renewed_month.otherwise(completed("received_month", month)),
+            "fiscal_year": completed("fiscal_year", periods.fiscal_year("primary_date")),
+        }
+    ).drop("lacks")
 
-def _fields(record: str) -> str:
+
+def _fields(record: Column) -> Column:
     """The fields of a record, with their quoting removed."""
-    unquoted = """replace(substring(field, 2, length(field) - 2), '""', '"')"""
-    return f"""transform(regexp_extract_all(concat(',', {record}), r'{_FIELD}', 1),
-        field -> IF(startswith(field, '"'), {unquoted}, field))"""
+
+    def unquoted(field: Column) -> Column:
+        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+        return F.when(field.startswith('"'), inner).otherwise(field)
+
+    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), 1)
+    return F.transform(fields, unquoted)
+
+
+def _position(name: str) -> Column:
+    """Where a file has this column, or -1."""
+    return F.get("positions", _COLUMNS.index(name))
 
 
-def _field_of(fields: str, name: str) -> str:
+def _field_of(fields: Column, name: str) -> Column:
     """The field of one column; null if the file has no such column."""
-    return f"get({fields}, position.{name})"
+    return F.get(fields, _position(name))

@@ -12,7 +12,7 @@ from typing import Any
 from urllib.parse import unquote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 from pyspark.sql.streaming import DataStreamReader
@@ -44,14 +44,15 @@ _SUMMARY_FIELDS = {
 _ROW_FIELDS = {"sheet_row": pa.int32(), **dict.fromkeys(FILING_TYPES, pa.string())}
 
 
-def unpack_downloads(archive: DataFrame, folder: str, subfolder: str = "NULL") -> None:
+def unpack_downloads(archive: DataFrame, folder: str, *subfolders: Column) -> None:
     """Write the files of a workbook archive under their download names.
 
-    ``subfolder`` is an expression that divides them further. An empty download is saved as a
-    single blank, so that it is rejected with a reason rather than passed over.
+    ``subfolders`` divide them further. An empty download is saved as a single blank, so that it is
+    rejected with a reason rather than passed over.
     """
-    name = f"concat_ws('/', {subfolder}, concat(release_id, '_', workbook_id, '.xlsx'))"
-    unpack_files(archive, folder, name, "IF(length(file_bytes) > 0, file_bytes, binary(' '))")
+    name = F.format_string("%d_%d.xlsx", "release_id", "workbook_id")
+    content = F.when(F.length("file_bytes") > 0, F.col("file_bytes")).otherwise(F.lit(b" "))
+    unpack_files(archive, folder, F.concat_ws("/", *subfolders, name), content)
 
 
 def workbook_files(reader: DataFrameReader | DataStreamReader, path: str) -> DataFrame:
@@ -62,18 +63,16 @@ def workbook_files(reader: DataFrameReader | DataStreamReader, path: str) -> Dat
     files = reader.load(
         path, "binaryFile", _FILE_SCHEMA, pathGlobFilter="*.xlsx", recursiveFileLookup=True
     )
-    return files.selectExpr("path", "content")
+    return files.select("path", "content")
 
 
 def downloaded_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """Files named ``<release_id>_<workbook_id>.xlsx``, with both ids; null for other names."""
-    release, workbook = (
-        f"try_cast(regexp_extract(path, r'{_DOWNLOAD_PATTERN}', {group}) AS BIGINT)"
-        for group in (1, 2)
-    )
-    return workbook_files(reader, folder).selectExpr(
-        "*", f"{release} AS release_id", f"{workbook} AS workbook_id"
-    )
+    ids = {
+        name: F.regexp_extract("path", _DOWNLOAD_PATTERN, group).try_cast("bigint")
+        for group, name in enumerate(("release_id", "workbook_id"), start=1)
+    }
+    return workbook_files(reader, folder).withColumns(ids)
 
 
 def archived_files(archive: DataFrame) -> DataFrame:
@@ -96,7 +95,7 @@ def tagged_files(spark: SparkSession, sources: Sequence[tuple[str, str]]) -> Dat
             raise FileNotFoundError(f"Source {tag} has no .xlsx file: {path}")
         listed = pa.table({"path": [unquote(uri).replace(":///", ":/") for uri in uris]})
         empty = spark.createDataFrame(listed).subtract(files.select("path"))
-        return files.union(empty.selectExpr("path", "binary('')")).withColumns(
+        return files.union(empty.withColumn("content", F.lit(b""))).withColumns(
             {"release_id": F.lit(position), "workbook_id": F.col("path"), "source_tag": F.lit(tag)}
         )
 
@@ -127,24 +126,21 @@ def decode_workbooks(files: DataFrame) -> DataFrame:
 
 def sheet_rows(decoded: DataFrame) -> DataFrame:
     """The rows of accepted workbooks: ``sheet_row`` and the 38 filing columns as raw text."""
-    return decoded.where("status IS NULL").drop(*_SUMMARY_FIELDS)
+    return decoded.where(F.isnull("status")).drop(*_SUMMARY_FIELDS)
 
 
 def rejected_workbooks(decoded: DataFrame) -> DataFrame:
     """The files that gave no rows because they are unreadable or their headers clash, and why."""
-    return decoded.where("status != 'ok'").drop("headers", "data_rows", *_ROW_FIELDS)
+    return decoded.where(F.col("status") != "ok").drop("headers", "data_rows", *_ROW_FIELDS)
 
 
 def audit_headers(decoded: DataFrame) -> DataFrame:
     """Per file: its status, its number of rows, and the columns that it lacks or has extra."""
-    expected = f"split('{' '.join(_HEADERS)}', ' ')"
+    expected = F.lit(_HEADERS)
     return (
-        decoded.where("status IS NOT NULL")
-        .selectExpr(
-            "*",
-            f"sort_array(array_except({expected}, headers)) AS missing_columns",
-            f"sort_array(array_except(headers, {expected})) AS extra_columns",
-        )
+        decoded.where(F.isnotnull("status"))
+        .withColumn("missing_columns", F.sort_array(F.array_except(expected, "headers")))
+        .withColumn("extra_columns", F.sort_array(F.array_except("headers", expected)))
         .drop("reason", "headers", *_ROW_FIELDS)
     )
 

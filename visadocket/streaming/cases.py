@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from visadocket.functions import periods
 from visadocket.functions.cells import text_cell
-from visadocket.functions.expressions import named
+from visadocket.functions.columns import has_values, stacked
+from visadocket.functions.measures import filing_total
 from visadocket.operators.conform import add_helper_columns, type_cells
 from visadocket.operators.versions import KEY_TYPES, changes_from_cells, compare_with_stored
 from visadocket.schema import FILING_TYPES, HELPER_TYPES, ID, ORIGIN_TYPES, TEXT
@@ -27,7 +28,7 @@ class LatestFilings(UpsertJob):
 
     def apply(self, batch: DataFrame, number: int) -> None:
         changes = changes_from_cells(batch, _stored_rivals(self.table, batch))
-        self.table.commit(number, add_helper_columns(changes), "merge_action")
+        self.table.commit(number, add_helper_columns(changes))
 
 
 class MonthlyTrend(UpsertJob):
@@ -48,22 +49,23 @@ class MonthlyTrend(UpsertJob):
         self._cases = KeyedTable(spark, f"{folder}/cases", types, ["case_number"])
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        dated = type_cells(stream).selectExpr("*", f"{periods.filing_date()} AS filed")
-        return dated.selectExpr(*self._VERSION_TYPES, f"{periods.month_label('filed')} AS month")
+        dated = type_cells(stream).withColumn("filed", periods.filing_date())
+        return dated.select(*self._VERSION_TYPES, periods.month_label("filed").alias("month"))
 
     def apply(self, batch: DataFrame, number: int) -> None:
         if not self._cases.has_commit(number):
             compared = compare_with_stored(batch, _stored_rivals(self._cases, batch), ["month"])
-            self._cases.commit(number, compared, "merge_action")
-        moves = self._cases.changes(number).selectExpr("stack(2, month, 1L, stored_month, -1L)")
+            self._cases.commit(number, compared)
+        moves = stacked(("month", F.lit(1)), ("stored_month", F.lit(-1)))
+        action = F.when(F.col("filings") == 0, "deleted").otherwise("updated")
         counts = (
             self.table.read()
-            .union(moves)
-            .where("received_month IS NOT NULL")
+            .union(self._cases.changes(number).select(moves))
+            .where(has_values("received_month"))
             .groupBy("received_month")
-            .agg(*named(filings="sum(filings)"))
+            .agg(filing_total())
         )
-        self.table.commit(number, counts, "IF(filings = 0, 'deleted', 'updated')")
+        self.table.commit(number, counts.withColumn("merge_action", action))
 
 
 def _stored_rivals(table: KeyedTable, batch: DataFrame) -> DataFrame:
@@ -74,5 +76,5 @@ def _stored_rivals(table: KeyedTable, batch: DataFrame) -> DataFrame:
     """
     if table.stored_bytes() <= SMALL_TABLE_BYTES:
         return table.read()
-    arrived = batch.selectExpr(f"{text_cell('case_number')} AS arrived").distinct()
-    return table.read().join(arrived, F.expr("case_number <=> arrived"), "left_semi")
+    arrived = batch.select(text_cell("case_number").alias("arrived")).distinct()
+    return table.read().join(arrived, F.equal_null("case_number", "arrived"), "left_semi")

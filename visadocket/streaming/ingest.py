@@ -25,7 +25,7 @@ class RowHistory(StreamJob):
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         rows = conform(tag_sources(stream.dropDuplicates(["row_id"]), self._releases))
-        writer = rows.selectExpr(*self.TYPES).writeStream
+        writer = rows.select(*self.TYPES).writeStream
         return writer.format("parquet").option("path", f"{self.folder}/table")
 
     def result(self) -> DataFrame:

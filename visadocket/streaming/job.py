@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from visadocket.session import tuned
@@ -73,7 +74,7 @@ class UpsertJob(StreamJob):
 
     def apply(self, batch: DataFrame, number: int) -> None:
         """Commit one batch. By default its rows replace those with the same key."""
-        self.table.commit(number, batch)
+        self.table.commit(number, batch.withColumn("merge_action", F.lit("updated")))
 
     def apply_once(self, batch: DataFrame, number: int) -> None:
         """Apply a batch, unless it is being replayed after a crash that followed its commit."""

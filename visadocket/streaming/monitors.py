@@ -1,12 +1,13 @@
 """Running figures about arriving release rows. Each row counts once, and every version counts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from visadocket.analytics.geography import POSITIONS
-from visadocket.functions.expressions import named
+from visadocket.functions.columns import has_values
+from visadocket.functions.measures import has_employer, position_total
 from visadocket.functions.periods import day_of
 from visadocket.operators.conform import type_cells
-from visadocket.operators.enrich import NAME_COLUMNS, add_names_and_wage
+from visadocket.operators.enrich import NAME_COLUMNS, add_normalized_names
 from visadocket.operators.saved_selections import SavedSelections
 from visadocket.schema import ID, NUMBER, TEXT
 from visadocket.streaming.job import UpsertJob
@@ -31,9 +32,9 @@ class SelectionAlerts(UpsertJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         rows = type_cells(stream.dropDuplicates(["row_id"]))
         return (
-            self._selections.match(add_names_and_wage(rows))
+            self._selections.match(add_normalized_names(rows))
             .groupBy(*self.KEYS)
-            .agg(*named(matched_rows="count(*)", last_row_id="max(row_id)"))
+            .agg(F.count("*").alias("matched_rows"), F.max("row_id").alias("last_row_id"))
         )
 
 
@@ -51,20 +52,17 @@ class StateWindows(UpsertJob):
     KEYS = ("worksite_state", "window_start")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        rows = type_cells(stream).selectExpr(
-            "row_id",
-            "worksite_state",
-            "total_worker_positions",
-            f"trunc({day_of('received_date')}, 'week') AS monday",
-        )
-        starts = ", ".join(f"monday - {7 * week}" for week in range(WINDOW_WEEKS))
+        monday = F.trunc(day_of("received_date"), "week")
+        starts = F.array(*(F.date_sub("monday", 7 * week) for week in range(WINDOW_WEEKS)))
         return (
-            rows.where("worksite_state IS NOT NULL AND monday IS NOT NULL")
+            type_cells(stream)
+            .select("row_id", "worksite_state", "total_worker_positions", monday.alias("monday"))
+            .where(has_values("worksite_state", "monday"))
             .dropDuplicates(["row_id"])
-            .selectExpr("*", f"explode(array({starts})) AS window_start")
+            .withColumn("window_start", F.explode(starts))
             .groupBy(*self.KEYS)
-            .agg(*named(row_count="count(*)", positions=POSITIONS))
-            .selectExpr("*", f"window_start + {7 * WINDOW_WEEKS} AS window_end")
+            .agg(F.count("*").alias("row_count"), position_total())
+            .withColumn("window_end", F.date_add("window_start", 7 * WINDOW_WEEKS))
         )
 
 
@@ -81,21 +79,23 @@ class EmployerBursts(UpsertJob):
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return (
-            add_names_and_wage(type_cells(stream))
-            .selectExpr("row_id", "employer_name_norm", f"{day_of('received_date')} AS first_day")
-            .where("employer_name_norm != '' AND first_day IS NOT NULL")
+            add_normalized_names(type_cells(stream))
+            .select("row_id", "employer_name_norm", day_of("received_date").alias("first_day"))
+            .where(has_employer() & has_values("first_day"))
             .dropDuplicates(["row_id"])
         )
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        days = batch.groupBy(*self.KEYS).agg(*named(last_day="first_day", row_count="count(*)"))
-        days = materialize(days, "burst-days")
+        days = batch.groupBy(*self.KEYS, F.col("first_day").alias("last_day"))
+        days = materialize(days.agg(F.count("*").alias("row_count")), "burst-days")
         affected = self.table.read().join(days, "employer_name_norm", "left_semi")
-        pieces = days.selectExpr("*", "false AS is_stored").union(affected.selectExpr("*", "true"))
-        self.table.commit(number, _merged_bursts(pieces), "action")
+        pieces = days.withColumn("is_stored", F.lit(False)).unionByName(
+            affected.withColumn("is_stored", F.lit(True))
+        )
+        self.table.commit(number, _merged_bursts(pieces))
 
     def result(self) -> DataFrame:
-        return self.table.read().where(f"row_count >= {BURST_MIN_ROWS}")
+        return self.table.read().where(F.col("row_count") >= BURST_MIN_ROWS)
 
 
 def _merged_bursts(pieces: DataFrame) -> DataFrame:
@@ -104,21 +104,24 @@ def _merged_bursts(pieces: DataFrame) -> DataFrame:
     The first piece of a burst that gained a day is rewritten to span all of it, and its other
     stored pieces are deleted.
     """
-    in_order = "PARTITION BY employer_name_norm ORDER BY first_day, is_stored DESC"
-    reached = f"max(last_day) OVER ({in_order} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
-    burst = "OVER (PARTITION BY employer_name_norm, burst_no)"
+    in_order = Window.partitionBy("employer_name_norm").orderBy("first_day", F.desc("is_stored"))
+    reached = F.max("last_day").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    opens = F.coalesce(F.datediff("first_day", reached) > BURST_GAP_DAYS, F.lit(True))
+    burst = Window.partitionBy("employer_name_norm", "burst_no")
+    is_stored = F.col("is_stored")
+    action = (
+        F.when(F.bool_and(is_stored).over(burst), "ignored")
+        .when(F.col("opens"), F.when(is_stored, "updated").otherwise("inserted"))
+        .otherwise(F.when(is_stored, "deleted").otherwise("ignored"))
+    )
     return (
-        pieces.selectExpr(
-            "*", f"coalesce(datediff(first_day, {reached}) > {BURST_GAP_DAYS}, true) AS opens"
-        )
-        .selectExpr("*", f"count_if(opens) OVER ({in_order}) AS burst_no")
-        .selectExpr(
+        pieces.withColumn("opens", opens)
+        .withColumn("burst_no", F.count_if("opens").over(in_order))
+        .select(
             "employer_name_norm",
             "first_day",
-            f"max(last_day) {burst} AS last_day",
-            f"sum(row_count) {burst} AS row_count",
-            f"""CASE WHEN bool_and(is_stored) {burst} THEN NULL
-                WHEN opens THEN 'updated' WHEN is_stored THEN 'deleted' END AS action""",
+            F.max("last_day").over(burst).alias("last_day"),
+            F.sum("row_count").over(burst).alias("row_count"),
+            action.alias("merge_action"),
         )
-        .where("action IS NOT NULL")
     )

@@ -6,7 +6,8 @@ the first delivery and resumes from its checkpoint for the others, as a schedule
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from visadocket.session import tuned
 from visadocket.sources.filesystem import FileSystem
@@ -17,9 +18,6 @@ from visadocket.workspace import temporary_folder
 
 DELIVERIES = 3
 
-# Rows are dealt out in turn, which keeps deliveries even whatever the rows hold.
-_NEXT_DELIVERY = f"pmod(monotonically_increasing_id(), {DELIVERIES})"
-
 
 def replay_release_rows(release_rows: DataFrame, job: StreamJob) -> DataFrame:
     """Run ``job`` over all of ``release_rows`` and return its result.
@@ -27,7 +25,7 @@ def replay_release_rows(release_rows: DataFrame, job: StreamJob) -> DataFrame:
     Only the columns that the job reads are copied into the deliveries.
     """
     folder = temporary_folder(job.spark, "replay")
-    dealt = release_rows.selectExpr(*job.READS, f"{_NEXT_DELIVERY} AS delivery")
+    dealt = release_rows.select(*job.READS, _next_delivery().alias("delivery"))
     with tuned(job.spark):
         dealt.write.parquet(f"{folder}/pending", partitionBy="delivery")
     return _deliver(folder, job, release_row_stream)
@@ -36,10 +34,15 @@ def replay_release_rows(release_rows: DataFrame, job: StreamJob) -> DataFrame:
 def replay_workbooks(archive: DataFrame, job: StreamJob) -> DataFrame:
     """Run ``job`` over all files of a workbook archive and return its result."""
     folder = temporary_folder(job.spark, "replay")
-    unpack_downloads(archive, f"{folder}/pending", subfolder=_NEXT_DELIVERY)
+    unpack_downloads(archive, f"{folder}/pending", _next_delivery())
     return _deliver(folder, job, workbook_stream)
 
 
+def _next_delivery() -> Column:
+    """Deals rows out in turn, which keeps deliveries even whatever the rows hold."""
+    return F.monotonically_increasing_id() % DELIVERIES
+
+
 def _deliver(
     folder: str, job: StreamJob, open_stream: Callable[[SparkSession, str, int], DataFrame]
 ) -> DataFrame:

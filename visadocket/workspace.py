@@ -8,9 +8,8 @@ from contextlib import contextmanager
 from typing import Any
 
 from pyspark import StorageLevel, inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
-from visadocket.functions.expressions import named
 from visadocket.sources.filesystem import FileSystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -55,12 +54,18 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 
 def materialize_measured(
-    rows: DataFrame, purpose: str, **aggregates: str
+    rows: DataFrame, purpose: str, **aggregates: Column
 ) -> tuple[DataFrame, dict[str, Any]]:
     """Materialize ``rows`` and evaluate some aggregates over them in the same pass."""
+    rows, observation = observed(rows, **aggregates)
+    return materialize(rows, purpose), observation.get
+
+
+def observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, Observation]:
+    """``rows``, and an observation that holds the aggregates once they have been written."""
     observation = Observation()
-    table = materialize(rows.observe(observation, *named(**aggregates)), purpose)
-    return table, observation.get
+    figures = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    return rows.observe(observation, *figures), observation
 
 
 @contextmanager
