@@ -1,7 +1,9 @@
 """Reading and cleaning workbook files. Broken files here are made up and damaged on purpose."""
 
 import io
+import random
 import re
+from collections import Counter
 from datetime import datetime
 from zipfile import ZipFile, is_zipfile
 
@@ -42,6 +44,11 @@ def archive_dir(tmp_path):
     return str(tmp_path)
 
 
+def texts_of(content):
+    sheet = FirstSheet(content)
+    return [(row_no, {at: sheet.text(cells[at]) for at in cells}) for row_no, cells in sheet.rows()]
+
+
 @pytest.mark.parametrize(
     ("cell", "expected"),
     [
@@ -63,18 +70,37 @@ def archive_dir(tmp_path):
 )
 def test_cell_as_text(cell, expected):
     shared = ["<r><t>rich </t></r><r><t>text</t></r><rPh><t>reading aid</t></rPh>"]
-    assert list(FirstSheet(workbook(row(cell), shared=shared)).rows()) == [(1, {1: expected})]
+    assert texts_of(workbook(row(cell), shared=shared)) == [(1, {1: expected})]
 
 
 def test_dates_from_1904():
-    sheet = FirstSheet(workbook(row('<c s="1"><v>1.5</v></c>'), from_1904=True))
-    assert list(sheet.rows()) == [(1, {1: "1904-01-02 12:00:00"})]
+    content = workbook(row('<c s="1"><v>1.5</v></c>'), from_1904=True)
+    assert texts_of(content) == [(1, {1: "1904-01-02 12:00:00"})]
 
 
 def test_skipped_cells_and_rows_keep_their_positions():
     sparse = row('<c r="AB7"><v>1</v></c>', "<c><v>2</v></c>", number=7)
-    sheet = FirstSheet(workbook(row('<c s="1"/>', text("")), sparse, row(text("x"))))
-    assert list(sheet.rows()) == [(7, {28: "1", 29: "2"}), (8, {1: "x"})]
+    content = workbook(row('<c s="1"/>', text("")), sparse, row(text("x")))
+    assert texts_of(content) == [(7, {28: "1", 29: "2"}), (8, {1: "x"})]
+
+
+def test_texts_longer_than_one_read_stay_whole():
+    long_texts = [f"{number} " * 20_000 for number in range(3)]
+    rows = (row(f'<c t="s"><v>{at}</v></c>', text(value)) for at, value in enumerate(long_texts))
+    content = workbook(*rows, shared=[f"<t>{value}</t>" for value in long_texts])
+    assert texts_of(content) == [(n, {1: value, 2: value}) for n, value in enumerate(long_texts, 1)]
+
+
+def test_any_damage_at_most_rejects_the_file(spark):
+    chance = random.Random(5)
+    contents = [workbook(row(text("x"), number=10**30)), workbook(row('<c t="s"><v>9</v></c>'))]
+    for _ in range(500):
+        damaged = bytearray(GOOD)
+        damaged[chance.randrange(len(GOOD))] = chance.randrange(256)
+        contents.append(bytes(damaged))
+    files = frame(spark, {"content": "binary"}, ({"content": content} for content in contents))
+    statuses = Counter(tuples(workbooks.audit_headers(workbooks.decode_workbooks(files)), "status"))
+    assert (statuses.keys(), statuses.total()) == ({("ok",), ("unreadable",)}, len(contents))
 
 
 def test_a_sheet_longer_than_one_batch_is_read_whole(spark):

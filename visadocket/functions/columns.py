@@ -1,14 +1,17 @@
 """Small helpers for building columns and conditions."""
 
-from collections.abc import Iterable, Sequence
-from functools import reduce
+from collections.abc import Callable, Iterable, Sequence
+from functools import cache, reduce, wraps
 from itertools import chain
 from operator import and_, or_
+from typing import TypeVar
 
+from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ColumnOrName = Column | str
+Built = TypeVar("Built")
 
 
 def as_column(column: ColumnOrName) -> Column:
@@ -52,6 +55,16 @@ def select_present(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     return rows.select(*(name for name in columns if name in present))
 
 
+def built_once(build: Callable[..., Built]) -> Callable[..., Built]:
+    """Keep the columns that a function builds for the life of the Spark context.
+
+    Every step of an expression is a call into the JVM, and those for a whole filing add up to a
+    third of a second, which streams and loads would spend again on each batch.
+    """
+    remembered = cache(lambda _context, *args: build(*args))
+    return wraps(build)(lambda *args: remembered(SparkContext.getOrCreate(), *args))
+
+
 def unfused(column: Column) -> Column:
     """The same value, in a form that keeps its projection out of whole-stage code generation.
 

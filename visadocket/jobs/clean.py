@@ -52,7 +52,7 @@ def clean_workbook_files(files: DataFrame, output_dir: str) -> CleanTable:
     A bad file does not stop the others; it is listed in ``rejected_workbooks.parquet``.
     """
     with computed_once(workbooks.decode_workbooks(files)) as decoded:
-        with tuned(files.sparkSession, workbooks.DECODING_SETTINGS):
+        with tuned(files.sparkSession, workbooks.decoding_settings(files.sparkSession)):
             _list_rejected(decoded, f"{output_dir}/rejected_workbooks.parquet")
         latest = latest_from_cells(workbooks.sheet_rows(decoded), WORKBOOK_ORDER)
         return save_clean_table(latest, output_dir)

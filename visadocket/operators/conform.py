@@ -2,18 +2,23 @@
 
 from collections import Counter
 from collections.abc import Mapping, Sequence
-from functools import cache, reduce
+from functools import reduce
 
-from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visadocket.functions import periods
 from visadocket.functions.cells import typed_cell
-from visadocket.functions.columns import quoted, unfused
+from visadocket.functions.columns import built_once, quoted, unfused
+from visadocket.functions.derived import derived_columns
 from visadocket.functions.repairs import REPAIRS
-from visadocket.functions.text import location
-from visadocket.schema import DATE_COLUMNS, FILING_TYPES, NUMBER_COLUMNS, TEXT, column_for_header
+from visadocket.schema import (
+    DATE_COLUMNS,
+    FILING_TYPES,
+    HELPER_TYPES,
+    NUMBER_COLUMNS,
+    TEXT,
+    column_for_header,
+)
 
 # No report reads this column, so it stays in a plan only when that plan keeps whole rows.
 _ONLY_IN_WHOLE_ROWS = "employer_country"
@@ -63,22 +68,14 @@ def repair_cells(cells: DataFrame) -> DataFrame:
 
 def type_cells(cells: DataFrame, types: Mapping[str, str] = FILING_TYPES) -> DataFrame:
     """Read the text columns named in ``types`` as typed values; other columns pass through."""
-    context = cells.sparkSession.sparkContext
     present = [name for name in cells.columns if name in types]
-    return cells.withColumns({name: _typed_column(context, name, types[name]) for name in present})
+    return cells.withColumns({name: _typed_column(name, types[name]) for name in present})
 
 
 def add_helper_columns(filings: DataFrame) -> DataFrame:
     """Append the filing date, its calendar year, month and fiscal year, and both locations."""
-    return filings.withColumn("primary_date", periods.filing_date()).withColumns(
-        {
-            "received_year": F.year("primary_date"),
-            "received_month": periods.month_label("primary_date"),
-            "fiscal_year": periods.fiscal_year("primary_date"),
-            "worksite_location": location("worksite_city", "worksite_state"),
-            "employer_location": location("employer_city", "employer_state"),
-        }
-    )
+    filing_date, *others = HELPER_TYPES
+    return filings.withColumns(derived_columns([filing_date])).withColumns(derived_columns(others))
 
 
 def tag_sources(rows: DataFrame, releases: DataFrame) -> DataFrame:
@@ -94,8 +91,7 @@ def conform(cells: DataFrame) -> DataFrame:
     return add_helper_columns(type_cells(cells))
 
 
-@cache
-def _typed_column(_context: SparkContext, name: str, data_type: str) -> Column:
-    """Built once per Spark context, since streams and loads type all columns for every batch."""
+@built_once
+def _typed_column(name: str, data_type: str) -> Column:
     typed = typed_cell(name, data_type)
     return unfused(typed) if name == _ONLY_IN_WHOLE_ROWS else typed

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from visadocket.functions import periods
 from visadocket.functions.columns import has_values
-from visadocket.functions.text import normalized
+from visadocket.functions.derived import derived_column, derived_columns
+from visadocket.functions.periods import filing_date
 from visadocket.functions.wages import annual_wage
 from visadocket.schema import NUMBER
 
@@ -29,23 +29,23 @@ def add_periods(filings: DataFrame) -> DataFrame:
     def lacks(year: str) -> bool:
         return year not in saved or filings.where(has_values(year)).isEmpty()
 
-    missing = {}
+    missing = []
     if lacks("received_year"):
-        missing["received_year"] = F.year("primary_date")
+        missing.append("received_year")
     if "received_year" in missing or "received_month" not in saved:
-        missing["received_month"] = periods.month_label("primary_date")
+        missing.append("received_month")
     if lacks("fiscal_year"):
-        missing["fiscal_year"] = periods.fiscal_year("primary_date")
+        missing.append("fiscal_year")
     if "primary_date" not in saved:
-        filings = filings.withColumn("primary_date", periods.filing_date(saved))
-    return filings.withColumns(missing)
+        filings = filings.withColumn("primary_date", filing_date(saved))
+    return filings.withColumns(derived_columns(missing))
 
 
 def add_normalized_names(filings: DataFrame) -> DataFrame:
     """Add a ``_norm`` column for each name column there is."""
     saved = set(filings.columns)
-    wanted = [name for name in NAME_COLUMNS if name in saved and f"{name}_norm" not in saved]
-    return filings.withColumns({f"{name}_norm": normalized(name) for name in wanted})
+    wanted = [f"{name}_norm" for name in NAME_COLUMNS if name in saved]
+    return filings.withColumns(derived_columns(name for name in wanted if name not in saved))
 
 
 def add_annual_wage(filings: DataFrame) -> DataFrame:
@@ -54,7 +54,7 @@ def add_annual_wage(filings: DataFrame) -> DataFrame:
     if "wage_annual_from" in saved:
         return filings
     has_pay = {"wage_rate_of_pay_from", "wage_unit_of_pay"} <= saved
-    wage = annual_wage() if has_pay else F.lit(None).cast(NUMBER)
+    wage = derived_column("wage_annual_from") if has_pay else F.lit(None).cast(NUMBER)
     return filings.withColumn("wage_annual_from", wage)
 
 

@@ -6,8 +6,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visadocket.functions import periods
 from visadocket.functions.columns import all_of, stacked
+from visadocket.functions.derived import derived_columns
 from visadocket.schema import CALENDAR, YEAR_COLUMNS
 
 ALL_STATES = "All"
@@ -94,10 +94,4 @@ def by_year_type(rows: DataFrame) -> DataFrame:
 
 def add_period_labels(filings: DataFrame) -> DataFrame:
     """Append the filing day as text, its fiscal quarter and a label such as 'FY2024'."""
-    return filings.withColumns(
-        {
-            "primary_date_str": periods.date_label("primary_date"),
-            "fiscal_quarter": periods.fiscal_quarter("primary_date"),
-            "fy_label": periods.fiscal_label("fiscal_year"),
-        }
-    )
+    return filings.withColumns(derived_columns(["primary_date_str", "fiscal_quarter", "fy_label"]))

@@ -43,19 +43,14 @@ def latest_per_case(
         undated_wins: If false, an undated row is kept only when the case has no dated one.
         within: Keep a version per value of these columns, such as one per release.
     """
-    latest_first = version_rank(tie_breakers, undated_wins).desc()
-    return first_per_group(versions, ["case_number", *within], [latest_first])
+    by_date = F.desc_nulls_first if undated_wins else F.desc_nulls_last
+    latest_first = [by_date(version_date()), *map(F.desc, tie_breakers)]
+    return first_per_group(versions, ["case_number", *within], latest_first)
 
 
 def latest_from_cells(cells: DataFrame, tie_breakers: Sequence[str] = RELEASE_ORDER) -> DataFrame:
-    """The typed latest versions of raw rows.
-
-    Only the cells that order versions are parsed before the shuffle. The row travels as one
-    struct, which Spark copies whole rather than cell by cell.
-    """
-    keyed = type_cells(cells, KEY_TYPES)
-    packed = keyed.select(*KEY_TYPES, *tie_breakers, F.struct("*").alias("row"))
-    return type_cells(latest_per_case(packed, tie_breakers).select("row.*"), _OTHER_TYPES)
+    """The typed latest versions of raw rows. Of superseded rows, only the dates are ever parsed."""
+    return type_cells(latest_per_case(type_cells(cells, KEY_TYPES), tie_breakers), _OTHER_TYPES)
 
 
 def compare_with_stored(

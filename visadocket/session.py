@@ -12,8 +12,6 @@ JOB_SETTINGS = {
     # Fused into one generated method, operators over all filing columns are too large for the JVM
     # to compile well. Without fusion they run about twice as fast; narrow plans are not affected.
     "spark.sql.codegen.maxFields": "30",
-    # With a file open for each of a few output folders, a task need not sort its rows by folder.
-    "spark.sql.maxConcurrentOutputFileWriters": "32",
     # Downloads and tables divided by year mix a few large files with many small ones. At the
     # default cost per file, the small ones count so much that the large ones share one task.
     "spark.sql.files.openCostInBytes": str(256 * 1024),
@@ -36,6 +34,11 @@ def build_session(
     return builder.config(map={**_APPLICATION_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether all tasks run in one process on this machine."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def tuned(spark: SparkSession, more: Mapping[str, str] | None = None) -> AbstractContextManager:
     """The job settings, and any ``more``, as :func:`session_defaults`."""
     return session_defaults(spark, {**JOB_SETTINGS, **(more or {})})

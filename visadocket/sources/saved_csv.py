@@ -9,8 +9,9 @@ large table with a single header is better read by :func:`visadocket.sources.csv
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visadocket.functions import periods
 from visadocket.functions.cells import year_cell
+from visadocket.functions.columns import any_of
+from visadocket.functions.derived import derived_column
 from visadocket.operators.conform import type_cells
 from visadocket.operators.enrich import add_annual_wage, add_normalized_names
 from visadocket.schema import CLEAN_TYPES
@@ -80,19 +81,17 @@ def _describe_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _complete_helpers(rows: DataFrame) -> DataFrame:
-    def completed(name: str, derived: Column) -> Column:
-        return F.when(F.col("lacks")[name], derived).otherwise(F.col(name))
-
-    month = periods.month_label("primary_date")
-    renewed_month = F.when(F.col("lacks.received_year"), month)
-    dated = rows.withColumn("primary_date", completed("primary_date", periods.filing_date()))
-    return dated.withColumns(
-        {
-            "received_year": completed("received_year", F.year("primary_date")),
-            "received_month": renewed_month.otherwise(completed("received_month", month)),
-            "fiscal_year": completed("fiscal_year", periods.fiscal_year("primary_date")),
-        }
-    ).drop("lacks")
+    def completed(name: str, *causes: str) -> Column:
+        is_lacking = any_of(F.col("lacks")[cause] for cause in (name, *causes))
+        return F.when(is_lacking, derived_column(name)).otherwise(F.col(name))
+
+    periods = {
+        "received_year": completed("received_year"),
+        "received_month": completed("received_month", "received_year"),
+        "fiscal_year": completed("fiscal_year"),
+    }
+    dated = rows.withColumn("primary_date", completed("primary_date"))
+    return dated.withColumns(periods).drop("lacks")
 
 
 def _fields(record: Column) -> Column:

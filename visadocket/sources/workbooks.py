@@ -25,12 +25,6 @@ from visadocket.workspace import temporary_folder
 # A download is named <release_id>_<workbook_id>.xlsx, so the file alone tells its place in order.
 _DOWNLOAD_PATTERN = r"/(-?\d+)_(-?\d+)\.xlsx\z"
 
-# Decoding takes about a second per two megabytes, so tasks get small and even shares of bytes.
-DECODING_SETTINGS = {
-    "spark.sql.files.openCostInBytes": str(4 * 1024),
-    "spark.sql.files.maxPartitionBytes": str(16 * 2**20),
-}
-
 _FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 _HEADERS = [name.upper() for name in FILING_TYPES]
 _ROWS_PER_BATCH = 10_000
@@ -102,6 +96,15 @@ def tagged_files(spark: SparkSession, sources: Sequence[tuple[str, str]]) -> Dat
     return reduce(DataFrame.union, (tagged(n, *source) for n, source in enumerate(sources)))
 
 
+def decoding_settings(spark: SparkSession) -> dict[str, str]:
+    """Decoding takes about a second per megabyte, so tasks get small and even shares of bytes."""
+    return {
+        "spark.sql.files.openCostInBytes": str(4 * 1024),
+        "spark.sql.files.maxPartitionBytes": str(16 * 2**20),
+        "spark.sql.files.minPartitionNum": str(3 * spark.sparkContext.defaultParallelism),
+    }
+
+
 def decode_workbooks(files: DataFrame) -> DataFrame:
     """Decode the ``content`` of each file into one summary record and its sheet rows.
 
@@ -147,27 +150,31 @@ def audit_headers(decoded: DataFrame) -> DataFrame:
 
 def _decode_file(file: dict[str, Any], schema: pa.Schema) -> list[pa.RecordBatch]:
     """All records of one file. None is passed on early, as damage further down rejects it whole."""
-    rows = FirstSheet(file["content"]).rows()
+    sheet = FirstSheet(file["content"])
+    rows = sheet.rows()
     top = dict(islice(rows, 1))
-    titles = {column: (text or "").strip().upper() for column, text in top.pop(1, {}).items()}
+    header = top.pop(1, {})
+    titles = {column: (sheet.text(cell) or "").strip().upper() for column, cell in header.items()}
     uses = Counter(filter(None, titles.values()))
-    position = {title: column for column, title in titles.items()}
+    wanted = {title.lower(): column for column, title in titles.items() if title in _HEADERS}
 
-    body, batches = chain(top.items(), rows), []
+    body = (
+        [number, *[sheet.text(cells[at]) if at in cells else None for at in wanted.values()]]
+        for number, cells in chain(top.items(), rows)
+    )
+    batches = []
     while chunk := list(islice(body, _ROWS_PER_BATCH)):
-        columns = {"sheet_row": [number for number, _ in chunk]}
-        for name, column in zip(FILING_TYPES, map(position.get, _HEADERS)):
-            columns[name] = [cells.get(column) for _, cells in chunk]
+        columns = dict(zip(["sheet_row", *wanted], zip(*chunk)))
         batches.append(_record_batch(file, schema, **columns))
 
     summary = {"headers": [list(uses)], "data_rows": [sum(map(len, batches))]}
-    if clashes := [header for header in _HEADERS if uses[header] > 1]:
+    if clashes := [title for title in _HEADERS if uses[title] > 1]:
         reason = f"More than one header names {', '.join(clashes)}"
         return [_record_batch(file, schema, status=["clash"], reason=[reason], **summary)]
     return [_record_batch(file, schema, status=["ok"], **summary), *batches]
 
 
-def _record_batch(file: dict[str, Any], schema: pa.Schema, **columns: list) -> pa.RecordBatch:
+def _record_batch(file: dict[str, Any], schema: pa.Schema, **columns: Sequence) -> pa.RecordBatch:
     """The given columns, with the file's labels on every record and null in all other fields."""
     size = len(next(iter(columns.values())))
     filled = {name: [label] * size for name, label in file.items()} | columns

@@ -6,7 +6,9 @@ import re
 import zlib
 from collections.abc import Iterator
 from datetime import datetime, timedelta
+from functools import cache
 from xml.etree import ElementTree
+from xml.etree.ElementTree import Element
 from zipfile import BadZipFile, ZipFile
 
 # What a cut-off, damaged or foreign file can raise while it is decoded.
@@ -16,6 +18,7 @@ DECODING_ERRORS = (
     EOFError,
     LookupError,
     OSError,
+    OverflowError,
     RuntimeError,
     ValueError,
     zlib.error,
@@ -25,6 +28,7 @@ DECODING_ERRORS = (
 _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 59)}
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 _ZERO_FRACTION = re.compile(r"(?<=\d)\.0*$")
+_CHUNK_BYTES = 16 * 1024
 
 
 class FirstSheet:
@@ -45,24 +49,24 @@ class FirstSheet:
         self._sheet_part = parts[attributes["id"]]
         self._day_zero = datetime(1904, 1, 1) if from_1904 else datetime(1899, 12, 30)
         self._date_styles = self._find_date_styles(parts["styles"]) if "styles" in parts else set()
-        shared = self._stream(parts["sharedStrings"], "si") if "sharedStrings" in parts else ()
+        shared = self._stream(parts["sharedStrings"], "*", "si") if "sharedStrings" in parts else ()
         self._shared_texts = [self._joined_runs(item) for item in shared]
 
-    def rows(self) -> Iterator[tuple[int, dict[int, str | None]]]:
-        """Each row that holds a value: its number, and its texts by column. Errors are None."""
-        row_number = 0
-        for row in self._stream(self._sheet_part, "row"):
+    def rows(self) -> Iterator[tuple[int, dict[int, Element]]]:
+        """Each row that holds a value or an error: its number, and its cells by column."""
+        row_number, column_number = 0, cache(_column_number)
+        for row in self._stream(self._sheet_part, "*/{*}sheetData", "row"):
             row_number = int(row.get("r", row_number + 1))
             cells, column = {}, 0
             for cell in row.findall(self._namespace + "c"):
                 address = cell.get("r")
-                column = _column_number(address) if address else column + 1
-                if (text := self._cell_text(cell)) != "":
-                    cells[column] = text
-            if cells:
+                column = column_number(address.rstrip("0123456789")) if address else column + 1
+                cells[column] = cell
+            if any(self.text(cell) != "" for cell in cells.values()):
                 yield row_number, cells
 
-    def _cell_text(self, cell: ElementTree.Element) -> str | None:
+    def text(self, cell: Element) -> str | None:
+        """A cell's value as text: the saved result of a formula, and None for an error."""
         kind = cell.get("t", "n")
         if kind == "inlineStr":
             return "".join(map(self._joined_runs, cell.findall(self._namespace + "is")))
@@ -90,9 +94,11 @@ class FirstSheet:
         except OverflowError:
             return None
 
-    def _joined_runs(self, item: ElementTree.Element) -> str:
-        runs = [item, *item.findall(self._namespace + "r")]
-        return "".join(run.findtext(self._namespace + "t", "") for run in runs)
+    def _joined_runs(self, item: Element) -> str:
+        text = item.findtext(self._namespace + "t", "")
+        for run in item.findall(self._namespace + "r"):
+            text += run.findtext(self._namespace + "t", "")
+        return text
 
     def _find_date_styles(self, part: str) -> set[str]:
         styles = self._parse(part)
@@ -115,22 +121,30 @@ class FirstSheet:
             parts[link.attrib["Id"]] = parts[posixpath.basename(link.attrib["Type"])] = target
         return parts
 
-    def _parse(self, part: str) -> ElementTree.Element:
+    def _parse(self, part: str) -> Element:
         return ElementTree.fromstring(self._archive.read(part))
 
-    def _stream(self, part: str, tag: str) -> Iterator[ElementTree.Element]:
-        """The elements of one kind in a large part, each freed after use."""
-        wanted = self._namespace + tag
+    def _stream(self, part: str, parent_path: str, tag: str) -> Iterator[Element]:
+        """The children of one element in a large part, each taken out of the tree once complete.
+
+        This is twice as fast as ``iterparse``, which returns to Python for every element.
+        """
+        builder = ElementTree.TreeBuilder()
+        document = builder.start("document", {})
+        parser = ElementTree.XMLParser(target=builder)
         with self._archive.open(part) as stream:
-            for _, element in ElementTree.iterparse(stream):
-                if element.tag == wanted:
-                    yield element
-                    element.clear()
+            while chunk := stream.read(_CHUNK_BYTES):
+                parser.feed(chunk)
+                for parent in document.findall(parent_path):
+                    yield from (item for item in parent[:-1] if item.tag == self._namespace + tag)
+                    del parent[:-1]
+        parser.close()
+        yield from document.iterfind(f"{parent_path}/{self._namespace}{tag}")
 
 
-def _column_number(address: str) -> int:
-    """1 for 'A7', 27 for 'AA7'."""
+def _column_number(letters: str) -> int:
+    """1 for 'A', 27 for 'AA'."""
     number = 0
-    for letter in address.rstrip("0123456789"):
+    for letter in letters:
         number = number * 26 + ord(letter) - ord("A") + 1
     return number

@@ -39,11 +39,13 @@ class WorkbookIngest(StreamJob):
     replay of the batch overwrites.
     """
 
-    SETTINGS = workbooks.DECODING_SETTINGS
     _ORIGIN = {"workbook_id": ID, "sheet_row": "int", "release_id": ID}
     TYPES = {**_ORIGIN, **FILING_TYPES, **HELPER_TYPES, "path": TEXT}
     REJECTED_TYPES = {"workbook_id": ID, "path": TEXT, "status": TEXT, "reason": TEXT}
 
+    def settings(self) -> dict[str, str]:
+        return super().settings() | workbooks.decoding_settings(self.spark)
+
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         for table in ("table", "rejected"):
             FileSystem(self.spark, self.folder).make_folder(f"{self.folder}/{table}")

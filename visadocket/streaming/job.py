@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from visadocket.session import tuned
+from visadocket.session import is_local, tuned
 from visadocket.sources.keyed_table import KeyedTable
 
 # State that never expires must not live on the executors' heap.
@@ -19,7 +19,9 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-_LISTING_TASKS_SETTING = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
+# A checkpoint fixes the number of partitions for good, and a cluster may still grow.
+_MIN_STATE_PARTITIONS = 200
 
 
 class StreamJob(ABC):
@@ -27,8 +29,6 @@ class StreamJob(ABC):
 
     # The columns of its source that the job needs.
     READS: ClassVar[Sequence[str]] = ("*",)
-    # Spark settings that suit this job in particular.
-    SETTINGS: ClassVar[Mapping[str, str]] = {}
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -39,16 +39,26 @@ class StreamJob(ABC):
         writer = self.writer(stream.select(*self.READS))
         writer = writer.trigger(**(trigger or {"availableNow": True}))
         # A query keeps its own copy of the settings that it starts with.
-        with tuned(self.spark, {**_STATE_SETTINGS, **self.SETTINGS}):
+        with tuned(self.spark, self.settings()):
             return writer.start(checkpointLocation=f"{self.folder}/checkpoint")
 
     def catch_up(self, stream: DataFrame) -> None:
         """Process all that has arrived since the last run, then stop."""
-        # Spark would look up each of a backlog's many small files in a task of its own.
-        cores = str(self.spark.sparkContext.defaultParallelism)
-        with tuned(self.spark, {_LISTING_TASKS_SETTING: cores}):
+        # Unlike the query, its source looks up settings in the caller's session for every batch.
+        with tuned(self.spark, self.settings()):
             self.start(stream).awaitTermination()
 
+    def settings(self) -> dict[str, str]:
+        """The Spark settings that suit this job, for those that the session leaves open."""
+        cores = self.spark.sparkContext.defaultParallelism
+        partitions = cores if is_local(self.spark) else max(cores, _MIN_STATE_PARTITIONS)
+        return {
+            **_STATE_SETTINGS,
+            "spark.sql.shuffle.partitions": str(partitions),
+            # Spark would look up each of a backlog's many small files in a task of its own.
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(partitions),
+        }
+
     @abstractmethod
     def writer(self, stream: DataFrame) -> DataStreamWriter:
         """The job's transformation of the stream, and its sink."""

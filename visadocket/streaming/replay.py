@@ -13,7 +13,7 @@ from visadocket.session import tuned
 from visadocket.sources.filesystem import FileSystem
 from visadocket.sources.workbooks import unpack_downloads
 from visadocket.streaming.job import StreamJob
-from visadocket.streaming.sources import release_row_stream, workbook_stream
+from visadocket.streaming.sources import MAX_BATCH_BYTES, release_row_stream, workbook_stream
 from visadocket.workspace import temporary_folder
 
 DELIVERIES = 3
@@ -26,7 +26,8 @@ def replay_release_rows(release_rows: DataFrame, job: StreamJob) -> DataFrame:
     """
     folder = temporary_folder(job.spark, "replay")
     dealt = release_rows.select(*job.READS, _next_delivery().alias("delivery"))
-    with tuned(job.spark):
+    # With a file open for each delivery, a task need not sort its rows by delivery first.
+    with tuned(job.spark, {"spark.sql.maxConcurrentOutputFileWriters": str(DELIVERIES + 1)}):
         dealt.write.parquet(f"{folder}/pending", partitionBy="delivery")
     return _deliver(folder, job, release_row_stream)
 
@@ -50,7 +51,10 @@ def _deliver(
     files = FileSystem(job.spark, folder)
     files.make_folder(arrived)
     deliveries = list(enumerate(files.names(pending)))
-    batch_files = max((files.file_count(f"{pending}/{name}") for _, name in deliveries), default=0)
+    # A delivery is one batch, unless it is so large that the usual limit on a batch splits it.
+    batch_files = 0
+    if deliveries and files.total_bytes(pending) <= DELIVERIES * MAX_BATCH_BYTES:
+        batch_files = max(files.file_count(f"{pending}/{name}") for _, name in deliveries)
     stream = open_stream(job.spark, arrived, batch_files)
     for run in (deliveries[:1], deliveries[1:]):
         for number, name in run:

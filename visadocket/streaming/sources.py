@@ -7,8 +7,9 @@ from visadocket.schema import ddl
 from visadocket.sources.tables import TABLE_TYPES
 from visadocket.sources.workbooks import downloaded_files
 
-# A backlog is worked off in batches of at most this many bytes of input files.
-MAX_BATCH_BYTES = 64 * 2**30
+# A backlog is worked off in batches of at most this many bytes of input files. That also bounds
+# the copies of a redelivered row that one task has to drop.
+MAX_BATCH_BYTES = 16 * 2**30
 
 # By default Spark skips a file dated a week before the newest one, as a copied download can be.
 _ANY_FILE_AGE = "36500d"

@@ -10,6 +10,7 @@ from typing import Any
 from pyspark import StorageLevel, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
+from visadocket.session import is_local
 from visadocket.sources.filesystem import FileSystem
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -23,7 +24,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """
     root = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if spark.sparkContext.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise ValueError(f"Set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         root = tempfile.gettempdir()
     return f"{root.rstrip('/')}/visadocket/{purpose}-{uuid.uuid4().hex}"
