@@ -109,9 +109,10 @@ def test_saved_exports_replace_earlier_ones_and_match_their_manifest(spark, awkw
     for saved in ("selection_id < 10", "selection_id >= 10"):
         chosen = SavedSelections(selections.where(saved), years_from=table)
         manifest = export_saved_selections(table, chosen, str(tmp_path))
-    assert len(list(tmp_path.glob("selection_id=*"))) == 30
+    exports = tmp_path / "exports"
+    assert len(list(exports.glob("selection_id=*"))) == 30
     for entry in manifest.collect():
-        (folder,) = tmp_path.glob(f"selection_id={entry.selection_id}/*{entry.name_suffix}")
+        (folder,) = exports.glob(f"selection_id={entry.selection_id}/*{entry.name_suffix}")
         assert list(folder.glob("part-*"))
         assert len(exported_records(folder)) == entry.row_count
 

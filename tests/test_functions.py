@@ -65,6 +65,11 @@ def test_finite(spark):
     assert evaluate(spark, cells.finite("x"), NUMBER, values) == [None] * 4 + values[4:]
 
 
+def test_halves_round_away_from_zero(spark):
+    expected = {0.5: 1, 2.5: 3, -2.5: -3, 0.49999999999999994: 0, 7.6: 8, 1e300: 1e300, None: None}
+    check(spark, cells.rounded("x"), NUMBER, expected)
+
+
 @settings(max_examples=10, deadline=None, database=None)
 @given(st.lists(st.text([*SPACES, *"aZ.ßéǆﬁ​\U0001f600"]), min_size=30, max_size=60))
 def test_normalizing_agrees_with_python(spark, values):

@@ -13,6 +13,7 @@ from visadocket.operators.joins import Lookup
 from visadocket.operators.pagerank import pagerank
 from visadocket.operators.ranking import count_filings, most_filings_first, top_per_group
 from visadocket.operators.sequences import fill_gaps
+from visadocket.workspace import materialize
 
 
 def flows_between_states(filings: DataFrame) -> DataFrame:
@@ -58,12 +59,14 @@ def leading_places(filings: DataFrame, k: int = RANKING_SIZE) -> DataFrame:
     """The ``k`` worksite cities with the most filings per fiscal year, with employers and pay.
 
     Places are ranked first, so that the costly exact figures are computed for the leaders only.
+    Each spelling of a place is normalized once.
     """
-    keys = ["fiscal_year", "place"]
-    placed = filings.withColumn("place", place("worksite_city", "worksite_state"))
-    counts = count_filings(placed, *keys)
-    leaders = top_per_group(counts, ["fiscal_year"], most_filings_first("place"), k)
-    leading = Lookup(leaders.drop("filings")).join(placed, keys)
+    as_filed, keys = ["fiscal_year", "worksite_city", "worksite_state"], ["fiscal_year", "place"]
+    counts = count_filings(filings, *as_filed)
+    spellings = materialize(counts.withColumn("place", place(*as_filed[1:])), "places")
+    totals = spellings.where(has_values("place")).groupBy(*keys).agg(filing_total())
+    leaders = top_per_group(totals, ["fiscal_year"], most_filings_first("place"), k)
+    leading = Lookup(spellings.join(leaders, keys).drop("filings")).join(filings, as_filed)
     return headline_figures(leading, ["fiscal_year", "list_rank", "place"])
 
 

@@ -6,9 +6,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visadocket.functions.cells import finite
+from visadocket.functions.cells import finite, rounded
 from visadocket.functions.columns import has_values, stacked
-from visadocket.functions.measures import filing_count, filing_total, has_employer
+from visadocket.functions.measures import filing_count, has_employer
 from visadocket.functions.wages import annual_wage, has_plausible_wage, periods_per_year
 from visadocket.operators.joins import Lookup, merge_summaries
 from visadocket.operators.quantiles import exact_median, exact_quantiles, value_ranks
@@ -105,16 +105,14 @@ def likely_pay_units(filings: DataFrame, tolerance: float = 2) -> DataFrame:
 def market_position(filings: DataFrame) -> DataFrame:
     """Each employer's mean wage percentile among all filings for the same occupation and year."""
     offer = [*_MARKET, "wage"]
-    offers = filings.where(has_values(*_MARKET)).withColumn("wage", F.round("wage_annual_from"))
+    offers = filings.withColumn("wage", rounded("wage_annual_from"))
     percentile = (F.col("below") + F.col("copies") / 2) / F.col("observations")
-    percentiles = value_ranks(offers, _MARKET, "wage").select(*offer, percentile.alias("rank"))
-    counts = offers.where(has_employer()).groupBy(*offer, "employer_name_norm").agg(filing_count())
-    mean = F.sum(F.col("filings") * F.col("rank")) / F.sum("filings")
+    ranks = value_ranks(offers.where(has_values(*_MARKET)), _MARKET, "wage")
     return (
-        Lookup(percentiles)
-        .join(counts, offer)
+        Lookup(ranks.select(*offer, percentile.alias("percentile")))
+        .join(offers.where(has_employer()), offer)
         .groupBy("employer_name_norm")
-        .agg(filing_total(), mean.alias("mean_percentile"))
+        .agg(filing_count(), F.avg("percentile").alias("mean_percentile"))
     )
 
 

@@ -52,6 +52,12 @@ def finite(number: ColumnOrName) -> Column:
     return F.nanvl(as_column(number) % math.inf, F.lit(None))
 
 
+def rounded(number: ColumnOrName) -> Column:
+    """The nearest whole number, halves away from zero. Only those need the slow ``round``."""
+    number = as_column(number)
+    return F.when(F.abs(number - F.rint(number)) == 0.5, F.round(number)).otherwise(F.rint(number))
+
+
 def text_cell(cell: ColumnOrName) -> Column:
     """The cell verbatim, with its padding and leading zeros, or null if it is missing."""
     cell = as_column(cell)

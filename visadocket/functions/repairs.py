@@ -57,9 +57,9 @@ REPAIRS = (
         "(?i)" + "|".join(_NUMBER_WORDS),
         lambda text: F.array_position(F.lit(_NUMBER_WORDS), F.lower(text)),
     ),
-    # A wage survey given by its period of validity is named after the year in which that starts.
+    # A wage year given as its period of validity is named after the year in which that starts.
     Repair(
-        "survey_period",
+        "wage_period",
         ["pw_oes_year"],
         r"\d\d?/\d\d?/\d{4} - \d\d?/\d\d?/\d{4}",
         lambda text: F.regexp_extract(text, r"\d{4}", 0),

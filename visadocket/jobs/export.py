@@ -8,7 +8,7 @@ from visadocket.operators.saved_selections import SavedSelections
 from visadocket.schema import CALENDAR, DATE, FISCAL, ID, TEXT, ddl
 from visadocket.sources.archive import unpack_files
 from visadocket.sources.csv_table import read_csv_cells, write_csv
-from visadocket.workspace import materialize
+from visadocket.workspace import save_named
 
 # The columns of an export, in file order.
 EXPORT_COLUMNS = (
@@ -47,24 +47,25 @@ def export_saved_selections(
 ) -> DataFrame:
     """Export every saved selection in one pass, replacing earlier exports; return a manifest.
 
-    Each selection gets the folder ``selection_id=<id>/export=<name>``, with only a header if
-    nothing matches. The manifest is counted from the written files, so it cannot disagree.
+    Each selection gets the folder ``exports/selection_id=<id>/export=<name>``, with only a header
+    if nothing matches. The manifest is counted from the written files, so it cannot disagree, and
+    is saved beside them as ``export_manifest.parquet``.
     """
+    folder = f"{output_dir}/exports"
     names = _export_names(selections.years())
     matches = selections.match(filings).join(names, "selection_id")
     rows = select_present(matches, ["selection_id", "export", *EXPORT_COLUMNS])
     # Rebalancing merges small selections into one file each and splits large ones over tasks.
-    _write(rows.hint("rebalance", "selection_id"), output_dir, "selection_id", "export")
+    _write(rows.hint("rebalance", "selection_id"), folder, "selection_id", "export")
 
     header = export_rows(filings).columns
     schema = ddl({**dict.fromkeys(header, TEXT), "selection_id": ID, "export": TEXT})
-    written = _count_records(read_csv_cells(filings.sparkSession, output_dir, schema))
-    manifest = materialize(
-        names.join(written, "selection_id", "left").fillna({"row_count": 0}), "manifest"
-    )
+    written = _count_records(read_csv_cells(filings.sparkSession, folder, schema))
+    entries = names.join(written, "selection_id", "left").fillna({"row_count": 0})
+    manifest = save_named(entries, "export_manifest", output_dir)
     unpack_files(
         manifest.where(F.col("row_count") == 0),
-        output_dir,
+        folder,
         name=F.format_string("selection_id=%d/export=%s/part-00000.csv", "selection_id", "export"),
         content=F.lit(",".join(header) + "\n"),
     )

@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 
 from visadocket.functions.columns import ColumnOrName, has_values
 from visadocket.functions.measures import filing_count, filing_total
+from visadocket.functions.names import industry_sector
 from visadocket.functions.text import normalized, or_empty
 from visadocket.functions.wages import has_plausible_wage
 from visadocket.models.evaluation import Backtest
+from visadocket.operators.joins import Lookup
 from visadocket.operators.quantiles import exact_median
 from visadocket.workspace import materialize_measured, run_together
 
@@ -30,15 +32,18 @@ def predict_wages(filings: DataFrame, fiscal_year: int) -> Backtest:
     Raises:
         ValueError: If no earlier year has a plausible wage.
     """
-    wage, years_ahead = F.col("wage_annual_from"), F.col("fiscal_year") - fiscal_year
-    offers = filings.where(has_plausible_wage()).withColumns(
-        {"years_ahead": years_ahead, "traits": _wage_traits()}
+    wage, years_ahead = F.col("wage_annual_from"), F.col("years_ahead")
+    sector = industry_sector("naics_code").alias("sector")
+    offers = filings.where(has_plausible_wage()).select(
+        "case_number",
+        wage,
+        F.struct("soc_code", "worksite_state", "pw_wage_level", sector).alias("job"),
+        (F.col("fiscal_year") - fiscal_year).alias("years_ahead"),
     )
-    training = offers.where(years_ahead < 0)
     (cells, _), baseline = run_together(
         filings.sparkSession,
-        lambda: _mean_log_wages(training, "traits", "years_ahead"),
-        exact_median(training, [], "wage_annual_from", "wage").first,
+        lambda: _mean_log_wages(offers, "job", "years_ahead"),
+        exact_median(offers.where(years_ahead < 0), [], "wage_annual_from", "wage").first,
     )
     if baseline is None:
         raise ValueError(f"There are no wages before fiscal year {fiscal_year} to learn from")
@@ -48,9 +53,12 @@ def predict_wages(filings: DataFrame, fiscal_year: int) -> Backtest:
         VectorAssembler(inputCols=["effects", "years_ahead"], outputCol="features"),
         LinearRegression(labelCol="log_wage", weightCol="filings", regParam=0.003),
     ]
-    scored = Pipeline(stages=stages).fit(cells).transform(offers.where(years_ahead == 0))
+    cells = cells.withColumn("traits", _job_traits())
+    model = Pipeline(stages=stages).fit(cells.where(years_ahead < 0))
+    jobs = model.transform(cells.where(years_ahead == 0).drop("log_wage"))
+    expected = Lookup(jobs.select("job", F.exp("prediction").alias("predicted_wage")))
     predictions, metrics = materialize_measured(
-        scored.select("case_number", wage, F.exp("prediction").alias("predicted_wage")),
+        expected.join(offers.where(years_ahead == 0), ["job"]).drop("job", "years_ahead"),
         "wage-predictions",
         log_error=F.avg(F.abs(F.ln(F.col("predicted_wage") / wage))),
         baseline_log_error=F.avg(F.abs(F.ln(baseline.wage / wage))),
@@ -87,16 +95,16 @@ def state_premiums(filings: DataFrame) -> DataFrame:
     return effects.select("worksite_state", "filings", F.exp(centred).alias("wage_factor"))
 
 
-def _wage_traits() -> Column:
+def _job_traits() -> Column:
     """Codes enter at several depths, so that a rare or unseen one falls back on its group."""
-    occupation = F.trim("soc_code")
+    occupation = F.trim("job.soc_code")
     return F.array(
         _trait("occupation", occupation.substr(1, 7)),
         _trait("occupation_family", occupation.substr(1, 6)),
         _trait("occupation_group", occupation.substr(1, 2)),
-        _trait("state", normalized("worksite_state")),
-        _trait("level", normalized("pw_wage_level")),
-        _trait("sector", F.trim("naics_code").substr(1, 2)),
+        _trait("state", normalized("job.worksite_state")),
+        _trait("level", normalized("job.pw_wage_level")),
+        _trait("sector", "job.sector"),
     )
 
 

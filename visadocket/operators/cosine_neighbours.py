@@ -99,7 +99,8 @@ def _pairs_above_bar(weights: DataFrame, bars: DataFrame) -> DataFrame:
 def _cosines(pairs: DataFrame, profiles: Lookup) -> DataFrame:
     """The cosine of each pair, in both directions.
 
-    The shorter profile is looked up in the longer, so a giant costs no more than its partner.
+    The shorter profile is looked up in the longer, so a giant costs no more than its partner, and
+    no join key has more rows than there are items.
     """
     other_end = F.struct(F.col("other_size").alias("size"), F.col("neighbour").alias("item"))
     ends = (F.struct("size", "item"), other_end)
@@ -109,14 +110,14 @@ def _cosines(pairs: DataFrame, profiles: Lookup) -> DataFrame:
         .distinct()
     )
     terms = (
-        profiles.join(distinct_pairs, ["item"])
+        distinct_pairs.join(profiles.hinted(), "item")
         .select("item", "longer", "feature", "weight")
         .toDF("shorter", "item", "feature", "other_weight")
     )
     dot_product = F.sum(F.col("weight") * F.col("other_weight"))
     both_ways = stacked(("shorter", "item"), ("item", "shorter")).alias("item", "neighbour")
     return (
-        profiles.join(terms, ["item", "feature"])
+        terms.join(profiles.hinted(), ["feature", "item"])
         .groupBy("shorter", "item")
         .agg(F.least(dot_product, F.lit(1.0)).alias("similarity"))
         .select(both_ways, "similarity")

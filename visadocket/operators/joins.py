@@ -11,11 +11,12 @@ from visadocket.workspace import materialize, materialize_measured
 
 MAX_BROADCAST_BYTES = 64 * 2**20
 ROWS_PER_SLICE = 1_000_000
+_HASH_ENTRY_BYTES = 48
 
 
 def row_bytes(columns: Sequence[str]) -> Column:
     """About the room that a row with these columns takes in a broadcast."""
-    return F.octet_length(F.to_json(F.struct(*columns)))
+    return F.octet_length(F.to_json(F.struct(*columns))) + _HASH_ENTRY_BYTES
 
 
 class Lookup:
@@ -28,15 +29,17 @@ class Lookup:
         self.is_empty = size["total_bytes"] is None
         self._fits = self.is_empty or size["total_bytes"] <= max_broadcast_bytes
 
+    def hinted(self) -> DataFrame:
+        """The table for a plain join, marked for broadcast if it fits and against it if not."""
+        return self.table.hint("broadcast" if self._fits else "merge")
+
     def join(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """Inner or left join: a broadcast that leaves ``rows`` in place if it fits, else salted.
 
         A stream is not salted; the size of its batches limits what one key can hold.
         """
-        if self._fits:
-            return rows.join(F.broadcast(self.table), list(keys), how)
-        if rows.isStreaming:
-            return rows.join(self.table, list(keys), how)
+        if self._fits or rows.isStreaming:
+            return rows.join(self.hinted(), list(keys), how)
         return salted_join(rows, self.table, keys, how)
 
 

@@ -29,9 +29,9 @@ def saved_selection_rankings(spark: SparkSession, data_dir: str) -> DataFrame:
 def saved_selection_exports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Write a CSV export per saved selection into ``exports``, and return their manifest."""
+    """Write a CSV export per saved selection, and return their manifest."""
     folder = output_dir or scratch_folder(spark, "saved-selections")
-    return export_saved_selections(*_load(spark, data_dir), f"{folder}/exports")
+    return export_saved_selections(*_load(spark, data_dir), folder)
 
 
 def _load(spark: SparkSession, data_dir: str) -> tuple[DataFrame, SavedSelections]:

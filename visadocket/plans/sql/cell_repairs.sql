@@ -20,7 +20,7 @@ WITH cells AS (
     UNION ALL
     SELECT *, 'number_word', word_value::VARCHAR FROM cells WHERE NOT is_date AND word_value > 0
     UNION ALL
-    SELECT *, 'survey_period', regexp_extract(cell, '\d{4}')
+    SELECT *, 'wage_period', regexp_extract(cell, '\d{4}')
     FROM cells WHERE column_name = 'pw_oes_year'
         AND regexp_full_match(cell, '\d\d?/\d\d?/\d{4} - \d\d?/\d\d?/\d{4}')
 )
