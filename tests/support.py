@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 from pathlib import Path
 from typing import Any
 from unittest.mock import patch
@@ -14,7 +14,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from tests.awkward_tables import ARROW_TYPES
 from visadocket.operators.enrich import enrich
+from visadocket.operators.joins import BROADCAST_LIMIT_SETTING
 from visadocket.schema import STORED_TYPES, ddl
+from visadocket.session import session_defaults
 from visadocket.sources.filesystem import FileSystem
 from visadocket.sources.tables import TABLE_TYPES
 
@@ -94,15 +96,10 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
-@contextmanager
-def session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Change one setting for the length of a ``with`` block."""
-    earlier = spark.conf.get(key)
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.set(key, earlier)
+def broadcast_limit(spark: SparkSession, total_bytes: int) -> AbstractContextManager:
+    """Within a ``with`` block, broadcast only measured tables, and only up to this size."""
+    automatic = "spark.sql.autoBroadcastJoinThreshold"
+    return session_defaults(spark, {BROADCAST_LIMIT_SETTING: str(total_bytes), automatic: "-1"})
 
 
 @contextmanager

@@ -1,6 +1,7 @@
 """The command line, from files to saved results."""
 
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
@@ -8,6 +9,7 @@ from tests.awkward_tables import write_table
 from tests.support import assert_matches_sql, tuples
 from tests.xlsx_files import table
 from visadocket.cli import main
+from visadocket.plans.catalog import named_queries
 from visadocket.plans.duckdb_sql import query_sql
 from visadocket.sources.parquet_table import read_parquet
 from visadocket.sources.tables import load_filings
@@ -97,3 +99,8 @@ def test_a_source_needs_a_tag(capsys):
     with pytest.raises(SystemExit):
         run("clean-workbooks --source a.xlsx --output out")
     assert "TAG=PATH" in capsys.readouterr().err
+
+
+def test_the_readme_lists_every_named_query():
+    readme = (Path(__file__).parents[1] / "README.md").read_text("utf-8")
+    assert [name for name in named_queries() if f"| `{name}` |" not in readme] == []

@@ -79,6 +79,12 @@ def test_normalizing_agrees_with_python(spark, values):
     assert evaluate(spark, text.trimmed("x"), TEXT, values) == [value.strip() for value in values]
 
 
+def test_a_very_long_text_is_normalized_to_its_end(spark):
+    words = "word " * 200_000
+    expected = {words: words.strip().upper(), f"{words}\t end": f"{words}end".upper()}
+    check(spark, text.normalized("x"), TEXT, expected)
+
+
 def test_null_normalizes_to_empty_text(spark):
     check(spark, text.normalized("x"), TEXT, {None: ""})
 

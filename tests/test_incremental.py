@@ -1,22 +1,19 @@
 """Keyed tables, merges and the resumable load, stopped at their worst moments."""
 
-from unittest.mock import patch
-
 import pytest
 
 from tests.support import (
     assert_matches_sql,
+    broadcast_limit,
     crash_before_publishing,
     frame,
     plan_of,
-    session_setting,
     tuples,
 )
 from visadocket.jobs.incremental import FilingStore, ReleaseLoader
 from visadocket.operators.versions import latest_from_cells
 from visadocket.plans.duckdb_sql import query_sql
 from visadocket.schema import ID, TEXT
-from visadocket.sources import keyed_table
 from visadocket.sources.keyed_table import KeyedTable
 from visadocket.sources.tables import read_table
 
@@ -49,10 +46,7 @@ def test_replaced_keys_are_broadcast_only_while_they_are_few(spark, tmp_path, li
     assert "Join" not in plan_of(table.read())
 
     table.commit(2, changes(spark, {"a": 0, None: 3}, "IF(value = 0, 'ignored', 'updated')"))
-    with (
-        patch.object(keyed_table, "MAX_BROADCAST_BYTES", limit),
-        session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
-    ):
+    with broadcast_limit(spark, limit):
         assert join in plan_of(table.read())
         assert tuples(table.read()) == [(None, 3), ("a", 1), ("b", 2)]
     assert tuples(table.history(), "sum(inserted)", "sum(updated)", "sum(ignored)") == [(3, 1, 1)]

@@ -7,7 +7,7 @@ from itertools import combinations, pairwise
 import numpy as np
 import pytest
 
-from tests.support import assert_same_rows, frame, in_order, plan_of, session_setting, tuples
+from tests.support import assert_same_rows, broadcast_limit, frame, in_order, plan_of, tuples
 from visadocket.operators.components import connected_components, link_by_shared_key
 from visadocket.operators.cosine_neighbours import nearest_neighbours
 from visadocket.operators.joins import Lookup, merge_summaries, salted_join
@@ -69,8 +69,8 @@ def test_salted_and_lookup_joins_equal_a_plain_join(spark, chance, how):
     expected = tuples(rows.join(lookup, "key", how))
     assert tuples(salted_join(rows, lookup, ["key"], how, rows_per_slice=10)) == expected
     for limit, broadcasts in [(10_000, True), (10, False)]:
-        with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
-            joined = Lookup(lookup, limit).join(rows, ["key"], how)
+        with broadcast_limit(spark, limit):
+            joined = Lookup(lookup).join(rows, ["key"], how)
             assert ("BroadcastHashJoin" in plan_of(joined)) == broadcasts
             assert tuples(joined) == expected
 

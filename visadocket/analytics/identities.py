@@ -89,14 +89,12 @@ def _match_keys(descriptions: DataFrame) -> DataFrame:
     """One key per set of fields that suffices for a link."""
     legal_name = F.get("aliases", 0)
     typos = F.when(F.length(legal_name) >= _MIN_LENGTH_FOR_TYPOS, names.typo_variants(legal_name))
+    business = ("area", "industry")
     keys = F.concat(
         F.array(_key("tax", "tax_number", "area")),
         F.transform("aliases", lambda alias: _key("name", alias, "tax_number")),
         F.transform("aliases", lambda alias: _key("name", alias, "area")),
-        F.transform(
-            typos.otherwise(F.array()),
-            lambda variant: _key("typo", F.xxhash64(variant), "area", "industry"),
-        ),
+        F.transform(typos.otherwise(F.array()), lambda typo: _key("typo", typo, *business)),
     )
     return descriptions.select("node", F.explode(keys).alias("match_key"))
 
@@ -111,9 +109,9 @@ def _links_of_sparse_descriptions(descriptions: DataFrame) -> DataFrame:
     most_used = (
         clues.groupBy("clue")
         .agg(F.min_by("node", preference).alias("b"), F.bool_or("is_sparse").alias("needed"))
-        .where("needed")
+        .where(F.col("needed"))
     )
-    links = Lookup(most_used).join(clues.where("is_sparse"), ["clue"])
+    links = Lookup(most_used).join(clues.where(is_sparse), ["clue"])
     return links.select(F.col("node").alias("a"), "b")
 
 

@@ -54,12 +54,13 @@ def name_aliases(name: ColumnOrName) -> Column:
 
 
 def typo_variants(text: ColumnOrName) -> Column:
-    """The text, and each way to leave out one of its characters.
+    """Hashes of the text and of each way to leave out one of its characters.
 
     Two texts share a variant if they differ by one added, dropped or wrong character, or one swap.
     """
     positions = F.sequence(F.lit(1), F.length(text) + 1)
-    return F.array_distinct(F.transform(positions, lambda at: F.overlay(text, F.lit(""), at, 1)))
+    variants = F.transform(positions, lambda at: F.xxhash64(F.overlay(text, F.lit(""), at, 1)))
+    return F.array_distinct(variants)
 
 
 def tax_number(fein: ColumnOrName) -> Column:

@@ -3,13 +3,14 @@
 from collections.abc import Sequence
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visadocket.functions.columns import same_keys
 from visadocket.workspace import materialize, materialize_measured
 
-MAX_BROADCAST_BYTES = 64 * 2**20
+BROADCAST_LIMIT_SETTING = "spark.visadocket.maxBroadcastBytes"
+DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 ROWS_PER_SLICE = 1_000_000
 _HASH_ENTRY_BYTES = 48
 
@@ -19,15 +20,20 @@ def row_bytes(columns: Sequence[str]) -> Column:
     return F.octet_length(F.to_json(F.struct(*columns))) + _HASH_ENTRY_BYTES
 
 
+def may_broadcast(spark: SparkSession, total_bytes: int) -> bool:
+    """Whether a table whose :func:`row_bytes` have this sum is small enough to broadcast."""
+    return total_bytes <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
 class Lookup:
     """A derived table of unknown size, computed once and measured, to join to skewed rows."""
 
-    def __init__(self, table: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> None:
+    def __init__(self, table: DataFrame) -> None:
         self.table, size = materialize_measured(
             table, "lookup", total_bytes=F.sum(row_bytes(table.columns))
         )
         self.is_empty = size["total_bytes"] is None
-        self._fits = self.is_empty or size["total_bytes"] <= max_broadcast_bytes
+        self._fits = may_broadcast(table.sparkSession, size["total_bytes"] or 0)
 
     def hinted(self) -> DataFrame:
         """The table for a plain join, marked for broadcast if it fits and against it if not."""

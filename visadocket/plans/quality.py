@@ -16,7 +16,7 @@ def workbook_header_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     # Decoding costs far more than the files' size suggests, so even a small archive is spread out.
     if files.rdd.getNumPartitions() < (cores := spark.sparkContext.defaultParallelism):
         files = files.repartition(cores, "workbook_id")
-    return workbooks.audit_headers(workbooks.decode_workbooks(files))
+    return workbooks.audit_headers(workbooks.decode_workbooks(files, with_rows=False))
 
 
 def unreadable_cells(

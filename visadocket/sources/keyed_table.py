@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visadocket.functions.columns import same_keys
-from visadocket.operators.joins import MAX_BROADCAST_BYTES, row_bytes
+from visadocket.operators.joins import may_broadcast, row_bytes
 from visadocket.schema import ID, TEXT, ddl
 from visadocket.session import tuned
 from visadocket.sources.filesystem import FileSystem
@@ -156,7 +156,7 @@ class KeyedTable:
         rows, action = self._scan(manifest.folders), F.col("merge_action")
         if manifest.replaced_key_bytes:
             later = self._scan(manifest.folders[1:]).where(action.isin(_REPLACING)).alias("later")
-            if manifest.replaced_key_bytes <= MAX_BROADCAST_BYTES:
+            if may_broadcast(self._spark, manifest.replaced_key_bytes):
                 later = F.broadcast(later)
             is_older = F.col("earlier.commit_no") < F.col("later.commit_no")
             is_replaced = same_keys("earlier", "later", self._keys) & is_older

@@ -32,7 +32,8 @@ def read_saved_tables(spark: SparkSession, folder: str) -> DataFrame:
     if their column is absent, and a year also if its column holds no value at all; a derived
     calendar year renews the month. Locations are never derived.
     """
-    each_record = F.posexplode("records").alias("record_no", "record")
+    # For the inner form, Spark would add a filter that splits each text twice more.
+    each_record = F.posexplode_outer("records").alias("record_no", "record")
     cells = (
         _describe_files(spark, folder)
         .select("file_name", "positions", "lacks", each_record)
@@ -69,7 +70,7 @@ def _describe_files(spark: SparkSession, folder: str) -> DataFrame:
         *((_position(name) < 0).alias(name) for name in ("primary_date", "received_month")),
         *(has_no_year(name).alias(name) for name in ("received_year", "fiscal_year")),
     )
-    positions = F.transform(F.lit(_COLUMNS), lambda name: F.array_position("header", name) - 1)
+    positions = F.array(*(F.array_position("header", name) - 1 for name in _COLUMNS))
     records = F.regexp_extract_all("value", F.lit(_RECORD), 0)
     return (
         spark.read.text(folder, wholetext=True, pathGlobFilter="*.csv")

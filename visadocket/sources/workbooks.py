@@ -105,11 +105,12 @@ def decoding_settings(spark: SparkSession) -> dict[str, str]:
     }
 
 
-def decode_workbooks(files: DataFrame) -> DataFrame:
+def decode_workbooks(files: DataFrame, with_rows: bool = True) -> DataFrame:
     """Decode the ``content`` of each file into one summary record and its sheet rows.
 
     The other columns of ``files`` are repeated on every record. :func:`sheet_rows`,
-    :func:`rejected_workbooks` and :func:`audit_headers` pick their part of the result.
+    :func:`rejected_workbooks` and :func:`audit_headers` pick their part of the result. The last
+    two need no rows, which are then only counted.
     """
     labels = to_arrow_schema(files.drop("content").schema)
     schema = pa.schema([*labels, *_SUMMARY_FIELDS.items(), *_ROW_FIELDS.items()])
@@ -119,7 +120,7 @@ def decode_workbooks(files: DataFrame) -> DataFrame:
             for index in range(batch.num_rows):
                 (file,) = batch.slice(index, 1).to_pylist()
                 try:
-                    yield from _decode_file(file, schema)
+                    yield from _decode_file(file, schema, with_rows)
                 except DECODING_ERRORS as error:
                     reason = f"{type(error).__name__}: {error}"
                     yield _record_batch(file, schema, status=["unreadable"], reason=[reason])
@@ -148,30 +149,32 @@ def audit_headers(decoded: DataFrame) -> DataFrame:
     )
 
 
-def _decode_file(file: dict[str, Any], schema: pa.Schema) -> list[pa.RecordBatch]:
+def _decode_file(file: dict[str, Any], schema: pa.Schema, with_rows: bool) -> list[pa.RecordBatch]:
     """All records of one file. None is passed on early, as damage further down rejects it whole."""
     sheet = FirstSheet(file["content"])
     rows = sheet.rows()
     top = dict(islice(rows, 1))
     header = top.pop(1, {})
+    body = chain(top.items(), rows)
+
     titles = {column: (sheet.text(cell) or "").strip().upper() for column, cell in header.items()}
     uses = Counter(filter(None, titles.values()))
-    wanted = {title.lower(): column for column, title in titles.items() if title in _HEADERS}
+    summary = {"status": ["ok"], "headers": [list(uses)]}
+    if clashes := ", ".join(title for title in _HEADERS if uses[title] > 1):
+        summary |= {"status": ["clash"], "reason": [f"More than one header names {clashes}"]}
+    if clashes or not with_rows:
+        return [_record_batch(file, schema, data_rows=[sum(1 for _ in body)], **summary)]
 
-    body = (
+    wanted = {title.lower(): column for column, title in titles.items() if title in _HEADERS}
+    records = (
         [number, *[sheet.text(cells[at]) if at in cells else None for at in wanted.values()]]
-        for number, cells in chain(top.items(), rows)
+        for number, cells in body
     )
     batches = []
-    while chunk := list(islice(body, _ROWS_PER_BATCH)):
+    while chunk := list(islice(records, _ROWS_PER_BATCH)):
         columns = dict(zip(["sheet_row", *wanted], zip(*chunk)))
         batches.append(_record_batch(file, schema, **columns))
-
-    summary = {"headers": [list(uses)], "data_rows": [sum(map(len, batches))]}
-    if clashes := [title for title in _HEADERS if uses[title] > 1]:
-        reason = f"More than one header names {', '.join(clashes)}"
-        return [_record_batch(file, schema, status=["clash"], reason=[reason], **summary)]
-    return [_record_batch(file, schema, status=["ok"], **summary), *batches]
+    return [_record_batch(file, schema, data_rows=[sum(map(len, batches))], **summary), *batches]
 
 
 def _record_batch(file: dict[str, Any], schema: pa.Schema, **columns: Sequence) -> pa.RecordBatch:

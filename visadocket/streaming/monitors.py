@@ -11,7 +11,7 @@ from visadocket.operators.enrich import NAME_COLUMNS, add_normalized_names
 from visadocket.operators.saved_selections import SavedSelections
 from visadocket.schema import ID, NUMBER, TEXT
 from visadocket.streaming.job import UpsertJob
-from visadocket.workspace import materialize
+from visadocket.workspace import computed_once
 
 WINDOW_WEEKS = 4
 BURST_GAP_DAYS = 3
@@ -86,13 +86,13 @@ class EmployerBursts(UpsertJob):
         )
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        days = batch.groupBy(*self.KEYS, F.col("first_day").alias("last_day"))
-        days = materialize(days.agg(F.count("*").alias("row_count")), "burst-days")
-        affected = self.table.read().join(days, "employer_name_norm", "left_semi")
-        pieces = days.withColumn("is_stored", F.lit(False)).unionByName(
-            affected.withColumn("is_stored", F.lit(True))
-        )
-        self.table.commit(number, _merged_bursts(pieces))
+        by_day = batch.groupBy(*self.KEYS, F.col("first_day").alias("last_day"))
+        with computed_once(by_day.agg(F.count("*").alias("row_count"))) as days:
+            affected = self.table.read().join(days, "employer_name_norm", "left_semi")
+            pieces = days.withColumn("is_stored", F.lit(False)).unionByName(
+                affected.withColumn("is_stored", F.lit(True))
+            )
+            self.table.commit(number, _merged_bursts(pieces))
 
     def result(self) -> DataFrame:
         return self.table.read().where(F.col("row_count") >= BURST_MIN_ROWS)
