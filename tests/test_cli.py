@@ -44,6 +44,7 @@ def test_from_workbooks_to_a_filtered_dashboard(spark, tmp_path, caplog):
         ("merge", "commits/1.json"),
         ("load --stop-after 1", "commits/20.json"),
         ("query top_employers", "top_employers.parquet"),
+        ("query monthly_filing_forecast", "monthly_filing_forecast/forecast_metrics.json"),
     ],
 )
 def test_commands_leave_their_results(tiny_dir, tmp_path, command, result):

@@ -2,6 +2,8 @@
 
 from datetime import datetime
 
+import pytest
+
 from tests.awkward_tables import write_table
 from tests.support import tuples
 from tests.xlsx_files import table
@@ -63,3 +65,11 @@ def test_every_sample_case_keeps_its_latest_date(spark, sample_dir):
 
 def test_empty_sources_give_an_empty_table(spark, empty_dir):
     assert cleaning.rebuild_clean_table(spark, empty_dir).isEmpty()
+
+
+@pytest.mark.parametrize("rewrite", [cleaning.rebuild_clean_table, storage.year_partitioned_store])
+def test_a_table_is_never_rewritten_onto_itself(spark, tmp_path, rewrite):
+    write_table(tmp_path, "stored_filings", [{"case_number": "A"}])
+    with pytest.raises(ValueError, match="its own input"):
+        rewrite(spark, str(tmp_path), f"file://{tmp_path}/")
+    assert read_table(spark, str(tmp_path), "stored_filings").count() == 1

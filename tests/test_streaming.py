@@ -10,13 +10,14 @@ import pytest
 from tests.awkward_tables import write_table
 from tests.support import CRASH, assert_matches_sql, crash_before_publishing, tuples
 from tests.xlsx_files import table
+from visadocket.plans import streams
 from visadocket.plans.duckdb_sql import query_sql
 from visadocket.sources.tables import read_table
 from visadocket.streaming import cases
 from visadocket.streaming.cases import LatestFilings, MonthlyTrend
 from visadocket.streaming.ingest import RowHistory, WorkbookIngest
 from visadocket.streaming.monitors import EmployerBursts, SelectionAlerts, StateWindows
-from visadocket.streaming.replay import DELIVERIES, replay_release_rows
+from visadocket.streaming.replay import DELIVERIES, replay_release_rows, replay_workbooks
 from visadocket.streaming.sources import release_row_stream, workbook_stream
 
 
@@ -86,6 +87,30 @@ def test_narrowing_a_large_table_to_each_batch_changes_nothing(
     assert_matches_sql(result, awkward_dir, query_sql(query))
 
 
+def test_a_backfilled_job_goes_on_with_a_live_folder(spark, awkward_dir, tmp_path, deliver):
+    rows = pq.read_table(f"{awkward_dir}/release_rows.parquet").to_pylist()
+    write_table(tmp_path, "release_rows", rows[:900])
+    streams.stream_state_windows(spark, str(tmp_path), str(tmp_path / "job"))
+    job = StateWindows(spark, str(tmp_path / "job"))
+    deliver(job, rows[800:])
+    assert_matches_sql(job.result(), awkward_dir, query_sql("stream_state_windows"))
+
+
+def test_a_crashed_backfill_is_finished_by_running_it_again(spark, tmp_path):
+    files = [
+        {"workbook_id": number, "release_id": 1, "file_bytes": table(["CASE_NUMBER"], [case])}
+        for number, case in enumerate("ABCDE")
+    ]
+    write_table(tmp_path, "workbooks", files)
+    archive = read_table(spark, str(tmp_path), "workbooks")
+    job = WorkbookIngest(spark, str(tmp_path / "job"))
+    with patch.object(job, "append", crashing_after(job.append)):
+        with pytest.raises(Exception, match=CRASH):
+            replay_workbooks(archive, job)
+    for _ in range(2):
+        assert tuples(replay_workbooks(archive, job), "case_number") == list(zip("ABCDE"))
+
+
 def test_a_redelivered_row_is_appended_once(spark, awkward_dir, tmp_path, deliver):
     releases = read_table(spark, awkward_dir, "releases")
     for row_ids in ([1, 1, 2], [3], [2, 4]):

@@ -1,5 +1,6 @@
 """Clean and analyse employers' work-visa filings on Apache Spark."""
 
+import inspect
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
@@ -76,7 +77,7 @@ def merge(spark: SparkSession, args: Namespace) -> None:
     """Merge new releases into a store, which starts as a copy of the stored filings."""
     store = FilingStore(spark, args.output)
     if not store.table.commits():
-        store.start_from(read_table(spark, args.data, STORED_FILINGS))
+        store.start_from(load_filings(spark, args.data))
     store.merge(*_release_tables(spark, args)).groupBy("merge_action").count().show()
     if args.publish:
         save_clean_table(store.table.read(), args.publish)
@@ -107,7 +108,10 @@ def watch(spark: SparkSession, args: Namespace) -> None:
 
 def query(spark: SparkSession, args: Namespace) -> None:
     """Run a named query with its default settings, and save the result as Parquet."""
-    save_named(named_queries()[args.name](spark, args.data), args.name, args.output).show()
+    run = named_queries()[args.name]
+    saves_more = "output_dir" in inspect.signature(run).parameters
+    options = {"output_dir": f"{args.output}/{args.name}"} if saves_more else {}
+    save_named(run(spark, args.data, **options), args.name, args.output).show()
 
 
 def build_parser() -> ArgumentParser:

@@ -1 +1 @@
-"""Estimates learnt from enriched filings. Predictive models are judged on a later period."""
+"""Estimates learnt from enriched filings. Predictive models are tested on a later period."""

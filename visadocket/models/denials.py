@@ -68,7 +68,7 @@ def score_denial_risk(filings: DataFrame, cutoff: date) -> Backtest:
     risk = (1 / (1 + F.exp(-sum(terms, model.intercept)))).alias("risk")
     scored = decided.where(~is_training).select("case_number", "denied", risk)
     predictions = materialize(scored, "denial-predictions")
-    return Backtest("denial model", predictions, {"auc": area_under_curve(predictions)})
+    return Backtest("denial", predictions, {"auc": area_under_curve(predictions)})
 
 
 def area_under_curve(predictions: DataFrame) -> float | None:

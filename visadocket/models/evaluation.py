@@ -5,19 +5,26 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from visadocket.workspace import scratch_folder
 
 log = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class Backtest:
-    """Held-out predictions and their quality. A metric is ``None`` if nothing could be judged."""
+    """Held-out predictions and their quality. A metric is ``None`` without rows to measure it."""
 
     model: str
     predictions: DataFrame
     metrics: Mapping[str, float | None]
 
-    def report(self) -> DataFrame:
-        """Log the metrics and return the predictions."""
-        log.info("Held-out results of the %s: %s", self.model, dict(self.metrics))
+    def report(self, output_dir: str | None = None) -> DataFrame:
+        """Log the metrics, save them as ``<model>_metrics.json``, and return the predictions."""
+        spark = self.predictions.sparkSession
+        path = f"{output_dir or scratch_folder(spark, self.model)}/{self.model}_metrics.json"
+        figures = (F.lit(value).cast("double").alias(name) for name, value in self.metrics.items())
+        spark.range(1, numPartitions=1).select(*figures).write.json(path, mode="overwrite")
+        log.info("Held-out results of the %s model: %s", self.model, dict(self.metrics))
         return self.predictions

@@ -54,7 +54,7 @@ def forecast_filings(filings: DataFrame, start: date) -> Backtest:
         error=F.sum(F.abs(F.col("forecast") - F.col("filings"))),
         baseline_error=F.sum(F.abs(F.col("baseline") - F.col("filings"))),
     )
-    return Backtest("filing forecast", predictions.drop("baseline"), metrics)
+    return Backtest("forecast", predictions.drop("baseline"), metrics)
 
 
 def national_forecast(history: Mapping[int, int]) -> list[float]:

@@ -36,7 +36,7 @@ def predict_occupations(filings: DataFrame, fiscal_year: int) -> Backtest:
         "occupation-predictions",
         accuracy=F.avg(F.when(has_code, is_right.cast("int"))),
     )
-    return Backtest("occupation model", predictions, metrics)
+    return Backtest("occupation", predictions, metrics)
 
 
 def learn_rules(filings: DataFrame) -> DataFrame:

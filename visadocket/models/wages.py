@@ -63,7 +63,7 @@ def predict_wages(filings: DataFrame, fiscal_year: int) -> Backtest:
         log_error=F.avg(F.abs(F.ln(F.col("predicted_wage") / wage))),
         baseline_log_error=F.avg(F.abs(F.ln(baseline.wage / wage))),
     )
-    return Backtest("wage model", predictions, metrics)
+    return Backtest("wage", predictions, metrics)
 
 
 def state_premiums(filings: DataFrame) -> DataFrame:

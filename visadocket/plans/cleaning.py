@@ -10,7 +10,7 @@ from visadocket.schema import CELL_TYPES, CLEAN_TYPES, ORIGIN_TYPES
 from visadocket.sources import workbooks
 from visadocket.sources.saved_csv import read_archived_tables
 from visadocket.sources.tables import read_table
-from visadocket.workspace import scratch_folder
+from visadocket.workspace import scratch_folder, separate_folder
 
 
 def clean_workbooks(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -33,12 +33,12 @@ def rebuild_clean_table(
 ) -> DataFrame:
     """One clean table from every source: old CSVs, stored filings, workbooks and sheet rows."""
     return rebuild_from_all_sources(
+        output_dir=separate_folder(spark, output_dir, data_dir),
         saved_csv=read_archived_tables(read_table(spark, data_dir, "csv_files")),
         stored=read_table(spark, data_dir, "stored_filings"),
         workbook_files=_workbook_files(spark, data_dir),
         release_rows=read_table(spark, data_dir, "release_rows"),
         releases=read_table(spark, data_dir, "releases"),
-        output_dir=output_dir or scratch_folder(spark, "rebuild"),
     ).filings
 
 

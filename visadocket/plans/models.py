@@ -1,4 +1,4 @@
-"""Estimates and predictions. Held-out quality is logged by ``visadocket.models.evaluation``."""
+"""Estimates and predictions. Held-out quality is logged, and saved in ``output_dir``."""
 
 from datetime import date
 
@@ -12,9 +12,11 @@ from visadocket.models.wages import predict_wages, state_premiums
 from visadocket.sources.tables import load_filings
 
 
-def wage_model(spark: SparkSession, data_dir: str, fiscal_year: int = 2024) -> DataFrame:
+def wage_model(
+    spark: SparkSession, data_dir: str, fiscal_year: int = 2024, output_dir: str | None = None
+) -> DataFrame:
     """The wage to expect for each filing of a fiscal year, learnt from the years before."""
-    return predict_wages(load_filings(spark, data_dir), fiscal_year).report()
+    return predict_wages(load_filings(spark, data_dir), fiscal_year).report(output_dir)
 
 
 def state_wage_premiums(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,17 +25,20 @@ def state_wage_premiums(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def occupation_from_job_title(
-    spark: SparkSession, data_dir: str, fiscal_year: int = 2024
+    spark: SparkSession, data_dir: str, fiscal_year: int = 2024, output_dir: str | None = None
 ) -> DataFrame:
     """The occupation code that each title of a fiscal year suggests, to mend missing codes."""
-    return predict_occupations(load_filings(spark, data_dir), fiscal_year).report()
+    return predict_occupations(load_filings(spark, data_dir), fiscal_year).report(output_dir)
 
 
 def denial_risk_model(
-    spark: SparkSession, data_dir: str, cutoff: date = date(2023, 10, 1)
+    spark: SparkSession,
+    data_dir: str,
+    cutoff: date = date(2023, 10, 1),
+    output_dir: str | None = None,
 ) -> DataFrame:
     """The risk of denial for each filing received from ``cutoff`` on, beside its outcome."""
-    return score_denial_risk(load_filings(spark, data_dir), cutoff).report()
+    return score_denial_risk(load_filings(spark, data_dir), cutoff).report(output_dir)
 
 
 def employer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +47,10 @@ def employer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_filing_forecast(
-    spark: SparkSession, data_dir: str, start: date = date(2023, 7, 1)
+    spark: SparkSession,
+    data_dir: str,
+    start: date = date(2023, 7, 1),
+    output_dir: str | None = None,
 ) -> DataFrame:
     """A twelve-month forecast of each state's filings, beside what happened."""
-    return forecast_filings(load_filings(spark, data_dir), start).report()
+    return forecast_filings(load_filings(spark, data_dir), start).report(output_dir)

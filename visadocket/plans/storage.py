@@ -9,7 +9,7 @@ from visadocket.sources.csv_table import read_csv, write_csv
 from visadocket.sources.parquet_table import YEAR_PARTITIONS, write_by_year
 from visadocket.sources.saved_csv import read_archived_tables
 from visadocket.sources.tables import STORED_FILINGS, load_filings, read_table
-from visadocket.workspace import scratch_folder
+from visadocket.workspace import scratch_folder, separate_folder
 
 
 def load_stored_filings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,6 +33,6 @@ def year_partitioned_store(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Save the table divided by year, so that a selection reads only its own; list the parts."""
-    path = f"{output_dir or scratch_folder(spark, 'by-year')}/{STORED_FILINGS}.parquet"
+    path = f"{separate_folder(spark, output_dir, data_dir)}/{STORED_FILINGS}.parquet"
     written = write_by_year(add_helper_columns(read_table(spark, data_dir, STORED_FILINGS)), path)
     return date_spans(written, *YEAR_PARTITIONS)

@@ -1,4 +1,7 @@
-"""Backfills of the streaming jobs: each replays a whole table and returns the job's result."""
+"""Backfills of the streaming jobs: each replays a whole table and returns the job's result.
+
+A job that is then started on the same ``output_dir`` goes on from there with a live source.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,45 +13,59 @@ from visadocket.streaming.replay import replay_release_rows, replay_workbooks
 from visadocket.workspace import scratch_folder
 
 
-def stream_workbook_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_workbook_ingest(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The typed rows of workbook files that arrive in a folder, each file taken once."""
-    job = WorkbookIngest(spark, scratch_folder(spark, "workbook-ingest"))
+    job = WorkbookIngest(spark, output_dir or scratch_folder(spark, "workbook-ingest"))
     return replay_workbooks(read_table(spark, data_dir, "workbooks"), job).drop("path")
 
 
-def stream_conform_append(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_conform_append(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """A typed history of arriving rows, in which a redelivered row appears only once."""
     releases = read_table(spark, data_dir, "releases")
-    job = RowHistory(spark, scratch_folder(spark, "row-history"), releases)
+    job = RowHistory(spark, output_dir or scratch_folder(spark, "row-history"), releases)
     return replay_release_rows(read_table(spark, data_dir, "release_rows"), job)
 
 
-def stream_latest_filings(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_latest_filings(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """The clean table, kept current as rows arrive in any order."""
-    job = LatestFilings(spark, scratch_folder(spark, "latest-filings"))
+    job = LatestFilings(spark, output_dir or scratch_folder(spark, "latest-filings"))
     return replay_release_rows(read_table(spark, data_dir, "release_rows"), job)
 
 
-def stream_monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_monthly_trend(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Monthly counts that move a case when a later version changes its month."""
-    job = MonthlyTrend(spark, scratch_folder(spark, "monthly-trend"))
+    job = MonthlyTrend(spark, output_dir or scratch_folder(spark, "monthly-trend"))
     return replay_release_rows(read_table(spark, data_dir, "release_rows"), job)
 
 
-def stream_selection_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_selection_alerts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """For each saved selection, how many arriving rows of each release concern it."""
     selections = read_table(spark, data_dir, "selections")
-    job = SelectionAlerts(spark, scratch_folder(spark, "alerts"), selections)
+    job = SelectionAlerts(spark, output_dir or scratch_folder(spark, "alerts"), selections)
     return replay_release_rows(read_table(spark, data_dir, "release_rows"), job)
 
 
-def stream_state_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_state_windows(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Rows and positions per state in moving four-week windows, corrected by late rows."""
-    job = StateWindows(spark, scratch_folder(spark, "state-windows"))
+    job = StateWindows(spark, output_dir or scratch_folder(spark, "state-windows"))
     return replay_release_rows(read_table(spark, data_dir, "release_rows"), job)
 
 
-def stream_employer_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_employer_bursts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Bursts of filing by one employer, joined when a late row closes the gap between them."""
-    job = EmployerBursts(spark, scratch_folder(spark, "bursts"))
+    job = EmployerBursts(spark, output_dir or scratch_folder(spark, "bursts"))
     return replay_release_rows(read_table(spark, data_dir, "release_rows"), job)

@@ -1,9 +1,11 @@
 """Feed stored tables to a streaming job, to backfill its tables before it goes live.
 
 The rows arrive unchanged, in several deliveries that each mix all releases. The job stops after
-the first delivery and resumes from its checkpoint for the others, as a scheduled job would.
+the first delivery and resumes from its checkpoint for the others, as a scheduled job would. The
+deliveries are staged once, in the job's own folder, so a second replay only finishes the first.
 """
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,7 +16,6 @@ from visadocket.sources.filesystem import FileSystem
 from visadocket.sources.workbooks import unpack_downloads
 from visadocket.streaming.job import StreamJob
 from visadocket.streaming.sources import MAX_BATCH_BYTES, release_row_stream, workbook_stream
-from visadocket.workspace import temporary_folder
 
 DELIVERIES = 3
 
@@ -24,19 +25,23 @@ def replay_release_rows(release_rows: DataFrame, job: StreamJob) -> DataFrame:
 
     Only the columns that the job reads are copied into the deliveries.
     """
-    folder = temporary_folder(job.spark, "replay")
-    dealt = release_rows.select(*job.READS, _next_delivery().alias("delivery"))
-    # With a file open for each delivery, a task need not sort its rows by delivery first.
-    with tuned(job.spark, {"spark.sql.maxConcurrentOutputFileWriters": str(DELIVERIES + 1)}):
-        dealt.write.parquet(f"{folder}/pending", partitionBy="delivery")
-    return _deliver(folder, job, release_row_stream)
+
+    def stage(folder: str) -> None:
+        dealt = release_rows.select(*job.READS, _next_delivery().alias("delivery"))
+        # With a file open for each delivery, a task need not sort its rows by delivery first.
+        with tuned(job.spark, {"spark.sql.maxConcurrentOutputFileWriters": str(DELIVERIES + 1)}):
+            dealt.write.parquet(folder, partitionBy="delivery")
+
+    return _replay(job, stage, release_row_stream)
 
 
 def replay_workbooks(archive: DataFrame, job: StreamJob) -> DataFrame:
     """Run ``job`` over all files of a workbook archive and return its result."""
-    folder = temporary_folder(job.spark, "replay")
-    unpack_downloads(archive, f"{folder}/pending", _next_delivery())
-    return _deliver(folder, job, workbook_stream)
+
+    def stage(folder: str) -> None:
+        unpack_downloads(archive, folder, _next_delivery())
+
+    return _replay(job, stage, workbook_stream)
 
 
 def _next_delivery() -> Column:
@@ -44,20 +49,28 @@ def _next_delivery() -> Column:
     return F.monotonically_increasing_id() % DELIVERIES
 
 
-def _deliver(
-    folder: str, job: StreamJob, open_stream: Callable[[SparkSession, str, int], DataFrame]
+def _replay(
+    job: StreamJob,
+    stage: Callable[[str], None],
+    open_stream: Callable[[SparkSession, str, int], DataFrame],
 ) -> DataFrame:
+    folder = f"{job.folder}/replay"
     pending, arrived = f"{folder}/pending", f"{folder}/arrived"
     files = FileSystem(job.spark, folder)
     files.make_folder(arrived)
-    deliveries = list(enumerate(files.names(pending)))
+    if not files.exists(pending):
+        draft = f"{folder}/draft-{uuid.uuid4().hex}"
+        stage(draft)
+        files.rename(draft, pending)
+
     # A delivery is one batch, unless it is so large that the usual limit on a batch splits it.
-    batch_files = 0
-    if deliveries and files.total_bytes(pending) <= DELIVERIES * MAX_BATCH_BYTES:
-        batch_files = max(files.file_count(f"{pending}/{name}") for _, name in deliveries)
+    deliveries, batch_files = files.names(pending), 0
+    if deliveries and files.total_bytes(pending) <= len(deliveries) * MAX_BATCH_BYTES:
+        batch_files = max(files.file_count(f"{pending}/{name}") for name in deliveries)
+
     stream = open_stream(job.spark, arrived, batch_files)
     for run in (deliveries[:1], deliveries[1:]):
-        for number, name in run:
-            files.rename(f"{pending}/{name}", f"{arrived}/{number}")
+        for name in run:
+            files.rename(f"{pending}/{name}", f"{arrived}/{name.removeprefix('delivery=')}")
         job.catch_up(stream)
     return job.result()

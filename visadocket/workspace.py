@@ -30,6 +30,18 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{root.rstrip('/')}/visadocket/{purpose}-{uuid.uuid4().hex}"
 
 
+def separate_folder(spark: SparkSession, output_dir: str | None, data_dir: str) -> str:
+    """A folder for a new version of a table in ``data_dir``; by default a scratch folder.
+
+    Raises:
+        ValueError: If it is ``data_dir`` itself, where Spark would delete the table unread.
+    """
+    folder = output_dir or scratch_folder(spark, "rewritten")
+    if len({FileSystem(spark, path).uri(path) for path in (folder, data_dir)}) == 1:
+        raise ValueError(f"The output would replace its own input in {data_dir}")
+    return folder
+
+
 def temporary_folder(spark: SparkSession, purpose: str) -> str:
     """A new scratch folder for intermediate data, which is removed when the application ends."""
     folder = scratch_folder(spark, purpose)
