@@ -1,6 +1,7 @@
 WITH stored AS (
     FROM (SELECT case_number AS case_key, coalesce(decision_date, received_date) AS version_date,
-        COLUMNS(* EXCLUDE (source_tag))::VARCHAR FROM stored_filings)
+        CASE WHEN typeof(COLUMNS(*)) = 'DOUBLE' AND COLUMNS(*)::VARCHAR = '-0.0' THEN '0.0'
+            ELSE COLUMNS(*)::VARCHAR END FROM stored_filings)
     UNPIVOT INCLUDE NULLS (
         before FOR column_name IN (COLUMNS(* EXCLUDE (case_key, version_date))))
 ), incoming AS (

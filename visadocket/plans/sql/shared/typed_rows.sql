@@ -1,4 +1,5 @@
 -- release_rows with missing markers as null, and dates and numbers typed.
+-- Adding zero turns -0.0 into 0.0, so that equal numbers are equal as text too.
 WITH cells AS (
     SELECT row_id, release_id,
         list_filter([COLUMNS(* EXCLUDE (row_id, release_id))], lambda cell: NOT is_marker(cell))[1]
@@ -16,7 +17,7 @@ WITH cells AS (
         END,
         try_cast(regexp_extract(
             COLUMNS('^total_|_employment$|^change_|^wage_rate|^prevailing|_year$'),
-            '^ *([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?) *$', 1) AS DOUBLE)
+            '^ *([+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?) *$', 1) AS DOUBLE) + 0
     FROM cells
 )
 SELECT
