@@ -42,7 +42,7 @@ def test_from_workbooks_to_a_filtered_dashboard(spark, tmp_path, caplog):
         ("clean-releases", "stored_filings.csv"),
         ("refresh --year-type fiscal --job engineer", "panels.parquet"),
         ("merge", "commits/1.json"),
-        ("load --stop-after 1", "commits/20.json"),
+        ("load --stop-after 1", "commits/0.json"),
         ("query top_employers", "top_employers.parquet"),
         ("query monthly_filing_forecast", "monthly_filing_forecast/forecast_metrics.json"),
     ],

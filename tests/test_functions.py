@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support import evaluate
-from visadocket.functions import cells, names, periods, text, wages
+from visadocket.functions import cells, names, numbers, periods, text, wages
 from visadocket.schema import CALENDAR, DATE, FISCAL, NUMBER, TEXT
 
 SPACES = [chr(code) for code in range(sys.maxunicode) if chr(code).isspace()]
@@ -62,12 +62,12 @@ def test_years_must_be_whole(spark):
 
 def test_finite(spark):
     values = [math.inf, -math.inf, math.nan, None, -1.5, 5e-324, 1.7e308]
-    assert evaluate(spark, cells.finite("x"), NUMBER, values) == [None] * 4 + values[4:]
+    assert evaluate(spark, numbers.finite("x"), NUMBER, values) == [None] * 4 + values[4:]
 
 
 def test_halves_round_away_from_zero(spark):
     expected = {0.5: 1, 2.5: 3, -2.5: -3, 0.49999999999999994: 0, 7.6: 8, 1e300: 1e300, None: None}
-    check(spark, cells.rounded("x"), NUMBER, expected)
+    check(spark, numbers.rounded("x"), NUMBER, expected)
 
 
 @settings(max_examples=10, deadline=None, database=None)

@@ -80,7 +80,7 @@ def test_a_stopped_or_repeated_merge_does_no_harm(spark, awkward_dir, tmp_path):
 
 def test_a_load_resumes_after_a_half_applied_release(spark, awkward_dir, tmp_path):
     rows = read_table(spark, awkward_dir, "release_rows")
-    with crash_before_publishing("commits/3.json"):
+    with crash_before_publishing("commits/2.json"):
         ReleaseLoader(spark, str(tmp_path)).load(rows)
 
     loader = ReleaseLoader(spark, str(tmp_path))
@@ -91,3 +91,13 @@ def test_a_load_resumes_after_a_half_applied_release(spark, awkward_dir, tmp_pat
     assert_matches_sql(loader.ledger(), awkward_dir, query_sql("resume_release_load"))
     table = loader.table.read()
     assert tuples(table) == tuples(latest_from_cells(rows), *table.columns)
+
+
+def test_a_release_that_turns_up_late_gives_the_same_table(spark, awkward_dir, tmp_path):
+    rows = read_table(spark, awkward_dir, "release_rows").where("release_id <= 3")
+    loader = ReleaseLoader(spark, str(tmp_path))
+    assert loader.load(rows.where("release_id != 2")) == [1, 3]
+    assert loader.load(rows) == [2]
+    table = loader.table.read()
+    assert tuples(table) == tuples(latest_from_cells(rows), *table.columns)
+    assert tuples(loader.ledger().where("release_id = 2"), "table_rows") == [(table.count(),)]

@@ -3,9 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visadocket.functions.cells import finite, number_cell
+from visadocket.functions.cells import number_cell
 from visadocket.functions.columns import has_values, stacked
 from visadocket.functions.measures import filing_count, has_employer
+from visadocket.functions.numbers import finite
 from visadocket.functions.periods import day_of, days_between
 from visadocket.functions.text import normalized
 from visadocket.operators.ranking import top_per_group

@@ -6,14 +6,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visadocket.functions.cells import finite, rounded
 from visadocket.functions.columns import has_values, stacked
 from visadocket.functions.measures import filing_count, has_employer
+from visadocket.functions.numbers import finite, rounded
 from visadocket.functions.wages import annual_wage, has_plausible_wage, periods_per_year
 from visadocket.operators.joins import Lookup, merge_summaries
 from visadocket.operators.quantiles import exact_median, exact_quantiles, value_ranks
 
-# An occupation is judged only from at least this many wages.
+# An occupation needs at least this many wages for its figures to count.
 MIN_WAGES = 20
 
 # An offer counts as below the prevailing wage only under this ratio, since rates are rounded.

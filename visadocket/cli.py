@@ -45,9 +45,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = build_parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("visadocket").setLevel(logging.INFO)
-    spark = build_session(args.master)
-    with tuned(spark):
-        args.command(spark, args)
+    args.command(build_session(args.master), args)
 
 
 def clean_workbooks(spark: SparkSession, args: Namespace) -> None:
@@ -111,7 +109,9 @@ def query(spark: SparkSession, args: Namespace) -> None:
     run = named_queries()[args.name]
     saves_more = "output_dir" in inspect.signature(run).parameters
     options = {"output_dir": f"{args.output}/{args.name}"} if saves_more else {}
-    save_named(run(spark, args.data, **options), args.name, args.output).show()
+    result = run(spark, args.data, **options)
+    with tuned(spark):
+        save_named(result, args.name, args.output).show()
 
 
 def build_parser() -> ArgumentParser:

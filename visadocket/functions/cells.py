@@ -1,11 +1,10 @@
 """Typing of text cells. A cell that cannot be read becomes null; it never fails a job."""
 
-import math
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from visadocket.functions.columns import ColumnOrName, as_column
+from visadocket.functions.numbers import finite, whole_number
 from visadocket.schema import DATE, NUMBER, TEXT, YEAR
 
 # Whole-cell texts that spreadsheets and CSV exports use for "no value".
@@ -43,21 +42,6 @@ def is_missing(cell: ColumnOrName) -> Column:
     return cell.isNull() | cell.isin(*MISSING_MARKERS)
 
 
-def finite(number: ColumnOrName) -> Column:
-    """The number, or null if it is NaN or infinite.
-
-    The remainder by infinity leaves a finite number as it is and makes any other NaN, so the
-    number has to be evaluated only once.
-    """
-    return F.nanvl(as_column(number) % math.inf, F.lit(None))
-
-
-def rounded(number: ColumnOrName) -> Column:
-    """The nearest whole number, halves away from zero. Only those need the slow ``round``."""
-    number = as_column(number)
-    return F.when(F.abs(number - F.rint(number)) == 0.5, F.round(number)).otherwise(F.rint(number))
-
-
 def text_cell(cell: ColumnOrName) -> Column:
     """The cell verbatim, with its padding and leading zeros, or null if it is missing."""
     cell = as_column(cell)
@@ -81,12 +65,6 @@ def number_cell(cell: ColumnOrName) -> Column:
     return finite(F.when(is_plain, cell).try_cast(NUMBER))
 
 
-def whole_number(number: ColumnOrName) -> Column:
-    """The double as an integer, or null if it has a fraction or is out of range."""
-    number = as_column(number)
-    return F.when(number == F.rint(number), number.try_cast("int"))
-
-
 def year_cell(cell: ColumnOrName) -> Column:
     """An integer from a cell such as '2023' or '2023.0'."""
     return whole_number(number_cell(cell))

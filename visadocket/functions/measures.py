@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from visadocket.functions.cells import finite
+from visadocket.functions.numbers import finite
 
 
 def filing_count() -> Column:

@@ -3,8 +3,8 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from visadocket.functions.cells import finite
 from visadocket.functions.columns import ColumnOrName, as_column
+from visadocket.functions.numbers import finite
 
 # Pay periods per year. The first of these words that a pay unit contains decides.
 PERIODS_PER_YEAR = {"hour": 2080, "week": 52, "bi": 26, "month": 12, "year": 1}

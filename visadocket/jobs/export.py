@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visadocket.functions.columns import has_values, select_present
+from visadocket.operators.joins import Lookup
 from visadocket.operators.saved_selections import SavedSelections
 from visadocket.schema import CALENDAR, DATE, FISCAL, ID, TEXT, ddl
 from visadocket.sources.archive import unpack_files
@@ -52,8 +53,8 @@ def export_saved_selections(
     is saved beside them as ``export_manifest.parquet``.
     """
     folder = f"{output_dir}/exports"
-    names = _export_names(selections.years())
-    matches = selections.match(filings).join(names, "selection_id")
+    names = Lookup(_export_names(selections.years()))
+    matches = names.join(selections.match(filings), ["selection_id"])
     rows = select_present(matches, ["selection_id", "export", *EXPORT_COLUMNS])
     # Rebalancing merges small selections into one file each and splits large ones over tasks.
     _write(rows.hint("rebalance", "selection_id"), folder, "selection_id", "export")
@@ -61,7 +62,7 @@ def export_saved_selections(
     header = export_rows(filings).columns
     schema = ddl({**dict.fromkeys(header, TEXT), "selection_id": ID, "export": TEXT})
     written = _count_records(read_csv_cells(filings.sparkSession, folder, schema))
-    entries = names.join(written, "selection_id", "left").fillna({"row_count": 0})
+    entries = names.table.join(written, "selection_id", "left").fillna({"row_count": 0})
     manifest = save_named(entries, "export_manifest", output_dir)
     unpack_files(
         manifest.where(F.col("row_count") == 0),

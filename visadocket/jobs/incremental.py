@@ -32,7 +32,7 @@ class FilingStore:
         ``merge_action``: 'inserted', 'updated' or 'kept'.
         """
         changes = changes_from_cells(release_rows, self.table.read())
-        number = max(self.table.commits(), default=-1) + 1
+        number = self.table.next_commit()
         self.table.commit(number, tag_sources(changes, releases))
         return self.table.read_with_actions(number)
 
@@ -41,7 +41,8 @@ class ReleaseLoader:
     """Loads releases one by one, in a way that can be stopped and restarted at any moment.
 
     A release's rows and its ledger entry become visible in one commit, so a half-applied release
-    has left no trace and is simply applied again.
+    has left no trace and is simply applied again. A release that turns up after later ones is
+    loaded like any other, and displaces none of their rows that are later versions.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -54,9 +55,10 @@ class ReleaseLoader:
         ``stop_after`` ends the run after that many releases, to fit a maintenance window. The
         filter for each release reaches the scan, which skips the row groups of other releases.
         """
-        # One row per quarterly release.
+        # Both have one row per quarterly release.
         sizes = dict(release_rows.groupBy("release_id").count().collect())
-        pending = sorted(sizes.keys() - set(self.table.commits()))[:stop_after]
+        finished = {entry.release_id for entry in self.table.history("release_id").collect()}
+        pending = sorted(sizes.keys() - finished)[:stop_after]
         # A table in release order has each release in one stretch, which must still fill all cores.
         splits = self._spark.sparkContext.defaultParallelism * max(len(sizes) // 2, 1)
         with tuned(self._spark, {"spark.sql.files.minPartitionNum": str(splits)}):
@@ -67,15 +69,17 @@ class ReleaseLoader:
     def ledger(self) -> DataFrame:
         """What each finished release did, and the size of the table after it."""
         actions = ("inserted", "updated", "ignored")
-        return self.table.history("release_id", "rows_read").select(
+        return self.table.history("load_no", "release_id", "rows_read").select(
             "release_id",
             "rows_read",
             *(F.col(action).alias(f"cases_{action}") for action in actions),
-            F.sum("inserted").over(Window.orderBy("release_id")).alias("table_rows"),
+            F.sum("inserted").over(Window.orderBy("load_no")).alias("table_rows"),
         )
 
     def _apply(self, release_rows: DataFrame, release_id: int, rows_read: int) -> None:
         rows = release_rows.where(F.col("release_id") == release_id)
         changes = changes_from_cells(rows, self.table.read())
-        self.table.commit(release_id, changes, release_id=release_id, rows_read=rows_read)
+        number = self.table.next_commit()
+        notes = {"load_no": number, "release_id": release_id, "rows_read": rows_read}
+        self.table.commit(number, changes, **notes)
         log.info("Applied release %d", release_id)

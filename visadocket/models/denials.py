@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from visadocket.analytics.outcomes import STATUSES
 from visadocket.analytics.wages import UNDERPAID_RATIO
-from visadocket.functions.cells import finite
 from visadocket.functions.names import is_occupation_code
+from visadocket.functions.numbers import finite
 from visadocket.functions.periods import day_of, days_between
 from visadocket.functions.text import normalized
 from visadocket.functions.wages import annual_wage

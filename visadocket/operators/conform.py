@@ -1,4 +1,4 @@
-"""Bring sheet rows of any layout into the one typed filing schema. Nothing here shuffles."""
+"""Bring sheet rows of any layout into the one typed filing schema."""
 
 from collections import Counter
 from collections.abc import Mapping, Sequence
@@ -11,6 +11,7 @@ from visadocket.functions.cells import typed_cell
 from visadocket.functions.columns import built_once, quoted, unfused
 from visadocket.functions.derived import derived_columns
 from visadocket.functions.repairs import REPAIRS
+from visadocket.operators.joins import Lookup
 from visadocket.schema import (
     DATE_COLUMNS,
     FILING_TYPES,
@@ -79,11 +80,8 @@ def add_helper_columns(filings: DataFrame) -> DataFrame:
 
 
 def tag_sources(rows: DataFrame, releases: DataFrame) -> DataFrame:
-    """Append the ``source_tag`` of each row's release, null for an unknown release.
-
-    Spark broadcasts the release list as long as its files are below the broadcast threshold.
-    """
-    return rows.join(releases.select("release_id", "source_tag"), "release_id", "left")
+    """Append the ``source_tag`` of each row's release, null for an unknown release."""
+    return Lookup(releases.select("release_id", "source_tag")).join(rows, ["release_id"], "left")
 
 
 def conform(cells: DataFrame) -> DataFrame:

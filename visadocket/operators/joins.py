@@ -26,7 +26,7 @@ def may_broadcast(spark: SparkSession, total_bytes: int) -> bool:
 
 
 class Lookup:
-    """A derived table of unknown size, computed once and measured, to join to skewed rows."""
+    """A table of unknown size, computed once and measured, to join to skewed rows."""
 
     def __init__(self, table: DataFrame) -> None:
         self.table, size = materialize_measured(

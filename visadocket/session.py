@@ -20,6 +20,8 @@ JOB_SETTINGS = {
 
 _APPLICATION_SETTINGS = {
     "spark.ui.enabled": "false",
+    # Loads and streams repeat the same plans, with more generated classes than Spark would keep.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

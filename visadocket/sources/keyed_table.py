@@ -70,6 +70,10 @@ class KeyedTable:
         names = self._files.names(f"{self._path}/commits")
         return sorted(int(name.removesuffix(".json")) for name in names)
 
+    def next_commit(self) -> int:
+        """The least number that a new commit may have."""
+        return max(self.commits(), default=-1) + 1
+
     def has_commit(self, number: int) -> bool:
         """Whether that commit is finished."""
         return self._files.exists(self._manifest_path(number))
@@ -109,7 +113,7 @@ class KeyedTable:
             changes: At most one row per key, with one of the ``ACTIONS`` as ``merge_action``.
             notes: Figures to publish together with the rows.
         """
-        if any(done >= number for done in self.commits()):
+        if number < self.next_commit():
             raise ValueError(f"{self._path} already has commit {number} or a later one")
         action = F.col("merge_action")
         rows, measured = observed(

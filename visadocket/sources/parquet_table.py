@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visadocket.functions.cells import whole_number
 from visadocket.functions.columns import quoted
+from visadocket.functions.numbers import whole_number
 from visadocket.schema import CLEAN_TYPES, DATE, NUMBER, YEAR, column_for_header
 from visadocket.session import session_defaults, tuned
 

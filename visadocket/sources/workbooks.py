@@ -101,7 +101,7 @@ def decoding_settings(spark: SparkSession) -> dict[str, str]:
     return {
         "spark.sql.files.openCostInBytes": str(4 * 1024),
         "spark.sql.files.maxPartitionBytes": str(16 * 2**20),
-        "spark.sql.files.minPartitionNum": str(3 * spark.sparkContext.defaultParallelism),
+        "spark.sql.files.minPartitionNum": str(2 * spark.sparkContext.defaultParallelism),
     }
 
 
