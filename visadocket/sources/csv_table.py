@@ -6,25 +6,25 @@ from pyspark.sql import DataFrame, SparkSession
 
 from visadocket.operators.conform import type_cells
 from visadocket.schema import CLEAN_TYPES, NUMBER, TEXT, column_for_header, ddl
+from visadocket.session import tuned
 
 _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
+_WRITE_OPTIONS = {
+    "lineSep": "\n",
+    "emptyValue": "",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
+    "partitionOverwriteMode": "static",
+}
 _KNOWN_TYPES = {**CLEAN_TYPES, "wage_annual_from": NUMBER}
 
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write a folder of CSV parts, replacing earlier output. Padding and line breaks are kept."""
-    rows.write.partitionBy(*partition_by).save(
-        path,
-        format="csv",
-        mode="overwrite",
-        partitionOverwriteMode="static",
-        lineSep="\n",
-        emptyValue="",
-        ignoreLeadingWhiteSpace=False,
-        ignoreTrailingWhiteSpace=False,
-        timestampNTZFormat="yyyy-MM-dd HH:mm:ss",
-        **_DIALECT,
-    )
+    writer = rows.write.partitionBy(*partition_by).options(**_DIALECT, **_WRITE_OPTIONS)
+    with tuned(rows.sparkSession):
+        writer.csv(path, mode="overwrite")
 
 
 def read_csv_cells(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
