@@ -11,9 +11,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.awkward_tables import write_table
-from tests.support import filings, frame, in_order, tuples
+from tests.support import assert_matches_sql, filings, frame, in_order, tuples
 from visadocket.operators.conform import type_cells
 from visadocket.plans import storage
+from visadocket.plans.catalog import named_queries
+from visadocket.plans.duckdb_sql import query_sql
 from visadocket.schema import CELL_TYPES, ID, TEXT
 from visadocket.sources.csv_table import read_csv, read_csv_cells, write_csv
 from visadocket.sources.parquet_table import read_parquet, write_by_year
@@ -73,6 +75,12 @@ def test_a_table_by_year_replaces_earlier_years_and_reads_back_unchanged(spark,
         assert (written.dtypes, tuples(written)) == (saved.dtypes, tuples(saved))
 
 
+@pytest.mark.parametrize("name", ["csv_round_trip", "dashboard_report", "year_partitioned_store"])
+def test_a_table_by_year_serves_as_a_data_folder(spark, tiny_dir, tmp_path, name):
+    storage.year_partitioned_store(spark, tiny_dir, str(tmp_path))
+    assert_matches_sql(named_queries()[name](spark, str(tmp_path)), tiny_dir, query_sql(name))
+
+
 def test_tables_saved_by_pandas_are_loaded(spark, tmp_path):
     moments = ["2024-03-10 02:30:00.000001999", "1969-12-31 23:59:59.999999500", None]
     dated = {"RECEIVED_DATE": pd.to_datetime(moments), "FISCAL_YEAR": [2024, 1970, None]}

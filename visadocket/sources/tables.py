@@ -36,8 +36,10 @@ TABLE_TYPES = {
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The declared columns of one table; any others in its files are never read."""
-    return spark.read.schema(ddl(TABLE_TYPES[name])).parquet(f"{data_dir}/{name}.parquet")
+    """The declared columns of one table; any others in its files or folder names are left out."""
+    types = TABLE_TYPES[name]
+    table = spark.read.schema(ddl(types)).parquet(f"{data_dir}/{name}.parquet")
+    return table if table.columns == list(types) else table.select(*types)
 
 
 def load_filings(spark: SparkSession, data_dir: str, name: str = STORED_FILINGS) -> DataFrame:
