@@ -17,11 +17,6 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.repeat(starts - offsets[:-1], lengths) + np.arange(offsets[-1])
 
 
-def continues_character(utf8: np.ndarray) -> np.ndarray:
-    """Which UTF-8 bytes are not the first of their character."""
-    return (utf8 & 0xC0) == 0x80
-
-
 class Ragged(NamedTuple):
     """Row ``i`` is ``values[offsets[i]:offsets[i + 1]]``."""
 

@@ -14,16 +14,18 @@ import pyarrow as pa
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
+from visadocket.llm.characters import CharacterTable, character_before
 from visadocket.llm.ragged import Ragged, offsets_of
 from visadocket.llm.tasks import PerWorker, slices
 
 ID_TYPE = "<u4"
-WORD_OPENERS = b" \n.,"
+WORD_OPENERS = " \n.,"
 CACHE_BYTES = 128 * 2**20
 _CACHE_ENTRY_BYTES = 140
 _LIBRARY_CALL_BYTES = 16 * 2**10
 
-# The steps of a tokenizer file that never join a letter or digit to one of WORD_OPENERS after it.
+# Steps of a tokenizer file under which a break before one of WORD_OPENERS depends only on the
+# character before it.
 _LOCAL_NORMALIZERS = (
     {"type": "NFC"},
     {"type": "Lowercase"},
@@ -57,19 +59,21 @@ class WordCache:
 
     Args:
         encode_words: The ids of each of some words.
-        may_cut: ``may_cut[a, b]`` says that no token holds byte ``a`` followed by byte ``b``.
-            Texts are cut there if ``b`` is one of ``WORD_OPENERS``.
+        may_cut: Whether a cut between a character and one of ``WORD_OPENERS`` changes no token.
         max_bytes: Frequent words turn up early, so a full cache simply takes no more.
     """
 
     def __init__(
         self,
         encode_words: Callable[[list[str]], Ragged],
-        may_cut: np.ndarray,
+        may_cut: Callable[[str, str], bool],
         max_bytes: int = CACHE_BYTES,
     ) -> None:
         self._encode_words = encode_words
-        self._may_cut = may_cut
+        self._cuts_before = {
+            ord(opener): CharacterTable(lambda last, opener=opener: may_cut(last, opener))
+            for opener in WORD_OPENERS
+        }
         self._room = max_bytes
         self._known: dict[bytes, bytes] = {}
 
@@ -81,9 +85,10 @@ class WordCache:
         return Ragged(ids.values, ids.offsets[first_words])
 
     def _word_starts(self, utf8: np.ndarray) -> np.ndarray:
-        marks = np.logical_or.reduce([utf8 == opener for opener in WORD_OPENERS])
-        at = np.flatnonzero(marks)
-        marks[at] = self._may_cut[utf8[at - 1], utf8[at]]
+        marks = np.zeros(len(utf8), bool)
+        for opener, cuts in self._cuts_before.items():
+            at = np.flatnonzero(utf8 == opener)
+            marks[at] = cuts.at(utf8, character_before(utf8, at))
         return marks
 
     def _ids_of(self, words: pa.BinaryArray) -> pa.BinaryArray:
@@ -112,16 +117,24 @@ class JsonEncoder:
         self._library.no_truncation()
         self._library.no_padding()
         self.greatest_id = max(self._library.get_vocab().values())
-        may_cut = np.zeros((256, 256), bool)
-        if _works_word_by_word(json.loads(definition)):
-            may_cut[[bytes([byte]).isalnum() for byte in range(256)]] = True
-        self._words = WordCache(self._encode_words, may_cut)
+        self._word_by_word = _works_word_by_word(json.loads(definition))
+        self._words = WordCache(self._encode_words, self._may_cut)
 
     def encode(self, texts: pa.Array, end_id: int) -> Ragged:
         """The ids of each text, followed by ``end_id``."""
         ids = self._words.encode(Ragged.of_bytes(texts))
         return Ragged(np.insert(ids.values, ids.offsets[1:], end_id), offsets_of(ids.lengths + 1))
 
+    def _may_cut(self, last: str, opener: str) -> bool:
+        if not self._word_by_word or last.isspace():
+            return False
+        return self._split(2 * last + opener) == self._split(2 * last) + self._split(opener)
+
+    def _split(self, text: str) -> list[str]:
+        if self._library.normalizer is not None:
+            text = self._library.normalizer.normalize_str(text)
+        return [word for word, _ in self._library.pre_tokenizer.pre_tokenize_str(text)]
+
     def _encode_words(self, words: list[str]) -> Ragged:
         tokens = self._library.encode(words, is_pretokenized=True, add_special_tokens=False)
         counts = np.bincount(np.array(tokens.word_ids, np.int64), minlength=len(words))
@@ -135,7 +148,7 @@ def _works_word_by_word(definition: dict) -> bool:
         all(step in _LOCAL_NORMALIZERS for step in normalizer.get("normalizers", [normalizer]))
         and splitter.get("pretokenizers", [splitter]) in _LOCAL_SPLITTERS
         and all(
-            is_plain_literal(token) and set(token["content"].encode()).isdisjoint(WORD_OPENERS)
+            is_plain_literal(token) and set(token["content"]).isdisjoint(WORD_OPENERS)
             for token in definition["added_tokens"]
         )
     )
