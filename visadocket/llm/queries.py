@@ -4,17 +4,23 @@ Texts and id arrays are reported as digests, so that two runs or two clusters ca
 cheaply. Where plain SQL can state a result, a constant beside the query does so for DuckDB.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from visadocket.llm import exact_dedup, packing, token_store, warc
+from visadocket.llm import chat, exact_dedup, packing, quality, token_store, warc
+from visadocket.llm.embedding_dedup import near_duplicate_vectors
+from visadocket.llm.jaccard_join import JaccardJoin
+from visadocket.llm.sentence_pieces import encode_pieces
+from visadocket.llm.subword_model import SubwordModel
 from visadocket.llm.tables import read_corpus_table
 from visadocket.llm.tasks import text_or_empty
+from visadocket.llm.token_counts import count_tokens
 from visadocket.llm.tokenization import tokenizer_path
 from visadocket.workspace import temporary_folder
 
 BYTE_BPE = "byte_bpe_50k.json"
 WORD_BPE = "word_bpe_49k.json"
+PIECE_BPE = "piece_bpe_32k.model"
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,3 +86,73 @@ def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, how many have exactly its text and which of them stays."""
     docs = read_corpus_table(spark, data_dir, "documents")
     return exact_dedup.exact_duplicates(docs, [F.sha2(text_or_empty(), 256).alias("text_sha256")])
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, its class of near copies and the number of them that it is linked to."""
+    return JaccardJoin().classes(read_corpus_table(spark, data_dir, "documents"))
+
+
+def near_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each vector, its component under a cosine of 0.95 and its number of links."""
+    return near_duplicate_vectors(read_corpus_table(spark, data_dir, "embeddings"))
+
+
+def piece_round_trip(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's SentencePiece ids, what they decode to, and how many bytes they cover."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    return encode_pieces(docs, tokenizer_path(PIECE_BPE, tokenizer_dir), with_decoded=True).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.btrim(F.to_json("ids"), F.lit("[]")), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+        (F.element_at("byte_offsets", -1) - F.get("byte_offsets", 0)).alias("covered_bytes"),
+    )
+
+
+def token_counts(
+    spark: SparkSession, data_dir: str, limit: int = 512, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Each document's size in bytes and tokens, and whether it has more than ``limit`` tokens."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    counts = count_tokens(docs, tokenizer_path(BYTE_BPE, tokenizer_dir))
+    return counts.withColumn("over_limit", F.col("n_tokens") > limit)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score. ``held_out`` marks those whose label the model never saw."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    model = quality_model(docs, read_corpus_table(spark, data_dir, "labels"))
+    scores = quality.score_quality(docs, model)
+    return scores.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
+
+
+def quality_model(docs: DataFrame, labels: DataFrame) -> SubwordModel:
+    """A classifier that leaves a fixed third of the labels unseen, to measure it on."""
+    return quality.train_quality_model(docs, labels.where(~_is_held_out()))
+
+
+def _is_held_out() -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+
+
+def chat_report(events: DataFrame) -> DataFrame:
+    """Fold and render a chat log, and report the turns and trained text read back from the output."""
+    rendered = chat.render(chat.fold_events(events))
+    read_back = rendered.select(
+        "conv_id",
+        "formatted",
+        chat.parse_turns(rendered.formatted).alias("turns"),
+        F.array_join(chat.masked_texts(rendered.formatted, rendered.loss_mask), "").alias("trained"),
+    )
+    lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
+    return read_back.select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+        F.length("trained").cast("long").alias("loss_chars"),
+        F.sha2("trained", 256).alias("loss_sha256"),
+        F.length("formatted").cast("long").alias("formatted_chars"),
+    )

@@ -47,8 +47,13 @@ class Ragged(NamedTuple):
 
     def take(self, rows: np.ndarray) -> "Ragged":
         """The given rows, in that order."""
-        lengths = self.lengths[rows]
-        return Ragged(self.values[ranges(self.offsets[rows], lengths)], offsets_of(lengths))
+        starts = self.offsets[rows]
+        lengths = self.offsets[rows + 1] - starts
+        return Ragged(self.values[ranges(starts, lengths)], offsets_of(lengths))
+
+    def keep(self, marks: np.ndarray) -> "Ragged":
+        """All rows with only the marked values."""
+        return Ragged(self.values[marks], offsets_of(marks)[self.offsets])
 
     def split(self, cut_before: np.ndarray) -> tuple["Ragged", np.ndarray]:
         """Cut the rows before the marked values: the parts, and each row's offset among them."""
