@@ -191,6 +191,34 @@ def test_national_forecast_continues_season_and_growth():
     assert national_forecast({}) == [0] * 12
 
 
+@pytest.mark.parametrize(("damping", "total"), [(1, 48_000), (0.5, 33_941), (0, 24_000)])
+def test_a_doubling_history_is_damped_but_not_clamped(damping, total):
+    history = dict(zip(range(-24, 0), [1000] * 12 + [2000] * 12))
+    assert sum(national_forecast(history, damping)) == pytest.approx(total, abs=1)
+
+
+def test_the_oldest_part_of_a_year_counts_for_the_season():
+    history = dict.fromkeys(range(-14, 0), 1000) | {-14: 500, -13: 2000}
+    *_, usual, low, high = national_forecast(history)
+    assert low < 0.9 * usual < 1.2 * usual < high
+
+
+def test_forecast_is_well_ahead_of_the_baseline_with_many_filings(spark, large_dir):
+    metrics = forecast_filings(load_filings(spark, large_dir), date(2023, 7, 1)).metrics
+    assert metrics["error"] <= 0.8 * metrics["baseline_error"]
+
+
+def test_a_rare_occupation_keeps_its_effect_among_many(spark):
+    def offer(code, wage, year=2022):
+        dated = {"soc_code": code, "received_date": datetime(year, 1, 1)}
+        return dated | {"wage_rate_of_pay_from": wage, "wage_unit_of_pay": "Year"}
+
+    common = [offer(f"15-{n:04}.00", 40_000 + 40 * n) for n in range(700) for _ in range(4)]
+    rare = [offer("15-0001.07", 400_000, year) for year in (2022, 2022, 2022, 2023)]
+    (row,) = predict_wages(filings(spark, common + rare), 2023).predictions.collect()
+    assert row.predicted_wage == pytest.approx(400_000, rel=0.1)
+
+
 @pytest.mark.parametrize(
     ("name", "condition"),
     [

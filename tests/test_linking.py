@@ -58,6 +58,29 @@ def test_identities_need_two_agreeing_fields_and_last(spark):
     assert at_first["original"].employer_id == resolved["moved"].employer_id
 
 
+def test_evidence_rather_than_length_decides_about_a_typo(spark):
+    names = {"Zyx": "12-0000001", "Zxy": None, "Zyw": "34-0000002"}
+    resolved = identities(spark, {n: (n, fein, "11111", "336415") for n, fein in names.items()})
+    ids = {name: row.employer_id for name, row in resolved.items()}
+    assert ids["Zyx"] != ids["Zyw"]
+    assert ids["Zxy"] in (ids["Zyx"], ids["Zyw"])
+
+
+def test_a_late_row_with_an_earlier_date_changes_no_id(spark, tmp_path):
+    def ids(*spellings, registry=None):
+        rows = [
+            {"employer_name": name, "employer_fein": "12-0000001", "received_date": datetime(2020, n, 1)}
+            for name, n in spellings
+        ]
+        table = filings(spark, rows)
+        if not registry:
+            table = table.selectExpr("*", "IF(employer_name = 'Acme Inc', 9, 10) AS release_id")
+        return set(tuples(employer_identities(table, registry=registry), "employer_id"))
+
+    first, late = ("Acme Inc", 3), ("ACME INC", 2)
+    assert ids(first, registry=str(tmp_path)) == ids(late, registry=str(tmp_path)) == ids(first, late)
+
+
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])
 def test_every_case_is_resolved_once(spark, request, folder):
     data_dir = request.getfixturevalue(folder)
@@ -69,6 +92,7 @@ def test_every_case_is_resolved_once(spark, request, folder):
 
 
 def test_title_families(spark):
+    long_job = "SOFTWARE QUALITY ASSURANCE TEST ENGINEER"
     families = {
         "Software Engineer": "SOFTWARE ENGINEER",
         "Sr. Software Engr II, Payments [Req 17]": "SOFTWARE ENGINEER",
@@ -80,6 +104,11 @@ def test_title_families(spark):
         "Senior Associate": "ASSOCIATE",
         "C++ Dev / Tools": "C++ DEVELOPER",
         "???": "???",
+        "Senior, Data Wrangler": "DATA WRANGLER",
+        "Sr/Data Wrangler": "DATA WRANGLER",
+        "Chief of Staff": "CHIEF OF STAFF",
+        **{f"Lead Generation Specialist {n}": "LEAD GENERATION SPECIALIST" for n in "123"},
+        **{f"{start} {long_job}": long_job for start in ("Senior", "Junior", "Staff", "Payments")},
     }
     rows = [{"job_title": title} for title in [*families, None, " "]]
     result = title_families(filings(spark, rows))
@@ -100,15 +129,17 @@ def test_families_shorten_the_sample_list_without_mixing_occupations(spark, samp
     assert codes.max(axis=1).sum() / codes.values.sum() > 0.75
 
 
-def test_sample_competitors_are_nearly_the_true_ones(spark, sample_dir):
-    rows = load_filings(spark, sample_dir).where("employer_name_norm != ''")
+@pytest.mark.parametrize("folder", ["sample_dir", "large_dir"])
+def test_sample_competitors_are_nearly_the_true_ones(spark, request, folder):
+    data_dir = request.getfixturevalue(folder)
+    rows = load_filings(spark, data_dir).where("employer_name_norm != ''")
     rows = rows.select("employer_name_norm", "soc_code", "worksite_state").dropna().toPandas()
     profiles = pd.crosstab(rows.employer_name_norm, [rows.soc_code, rows.worksite_state])
     profiles = profiles[profiles.sum(axis=1) >= 20]
     units = profiles.div(np.linalg.norm(profiles, axis=1), axis=0)
     cosines = units @ units.T - np.eye(len(units))
 
-    listed = tuples(employers.competing_employers(spark, sample_dir))
+    listed = tuples(employers.competing_employers(spark, data_dir))
     assert_same_rows(listed, [(a, b, cosines.at[a, b]) for a, b, _ in listed])
     assert len(listed) <= 5 * len(units)
     assert sum(row[2] for row in listed) >= 0.9 * np.sort(cosines.values)[:, -5:].sum()

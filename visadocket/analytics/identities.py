@@ -6,11 +6,12 @@ are linked when two independent fields agree:
 
 * the tax number and the postal code, which follows a change of name;
 * a legal or trade name and the tax number, which follows a move;
-* a legal or trade name and the postal code, which follows a new or missing tax number;
-* the name but for one typo, the postal code and the industry.
+* a legal or trade name and the postal code, which follows a new or missing tax number.
 
-A description with only a name, or only a tax number, joins the most used description that has it.
-Identities are the connected components of those links.
+Weaker clues attach a description to just one other, so they never join two employers. One without a
+tax number joins a description with its postal code, its industry and its name but for a typo. One
+with only a name, or only a tax number, joins the most used description that has it. Identities are
+the connected components of all those links.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -23,27 +24,34 @@ from visadocket.functions.periods import date_label, filing_date
 from visadocket.functions.text import non_empty, normalized
 from visadocket.operators.components import connected_components, link_by_shared_key
 from visadocket.operators.joins import Lookup
+from visadocket.operators.ranking import first_per_group
+from visadocket.operators.versions import RELEASE_ORDER
+from visadocket.schema import ID, TEXT
+from visadocket.sources.keyed_table import KeyedTable
 from visadocket.workspace import materialize
 
 EMPLOYER_FIELDS = ("employer_name", "employer_fein", "employer_postal_code", "naics_code")
 
-# Shorter names are too often one letter away from an unrelated one.
-_MIN_LENGTH_FOR_TYPOS = 8
 
-
-def employer_identities(filings: DataFrame, evidence: DataFrame | None = None) -> DataFrame:
+def employer_identities(
+    filings: DataFrame, evidence: DataFrame | None = None, registry: str | None = None
+) -> DataFrame:
     """``filings`` with an ``employer_id`` and the ``employer_label``, its most used name.
 
-    The id comes from the employer's earliest description, so later releases do not change it
-    unless they show two employers to be one. It is null without either name or tax number.
+    The id comes from the description that arrived first: by run, then by release and row where the
+    rows have them, and only then by date. So later rows change no id, whatever their dates, unless
+    they show two employers to be one. It is null without either name or tax number.
 
     Args:
         filings: The typed filings to label.
         evidence: The rows to learn from, if more than ``filings``: superseded versions, say.
+        registry: A folder that remembers every description and its arrival from run to run. With
+            it, an id also outlasts the rows that founded it.
     """
-    descriptions = _descriptions(filings if evidence is None else evidence)
+    sightings = _sightings(filings if evidence is None else evidence)
+    descriptions = _descriptions(_registered(sightings, registry) if registry else sightings)
     links = link_by_shared_key(_match_keys(descriptions), "node", "match_key")
-    roots = connected_components(links.union(_links_of_sparse_descriptions(descriptions)))
+    roots = connected_components(links.union(_weak_links(descriptions)))
     members = descriptions.join(roots, "node", "left").withColumn("root", F.nvl("root", "node"))
     identities = Lookup(_identities(members)).join(members, ["root"])
     described = filings.withColumn("description", _description())
@@ -58,17 +66,41 @@ def _description() -> Column:
     return F.md5(F.to_json(F.array(*EMPLOYER_FIELDS)))
 
 
-def _descriptions(filings: DataFrame) -> DataFrame:
-    """The distinct employer fields, cleaned. Storing them fixes their ``node`` numbers."""
+def _sightings(filings: DataFrame) -> DataFrame:
+    """The distinct employer fields, their filings, and their ``arrival`` as a text that sorts."""
+    position = (
+        F.lpad(F.coalesce(F.col(name).cast(TEXT), F.lit("")), 20, " ")
+        for name in RELEASE_ORDER
+        if name in filings.columns
+    )
+    day = F.coalesce(date_label(filing_date()), F.lit("undated"))
+    return filings.groupBy(*EMPLOYER_FIELDS).agg(
+        filing_count(), F.lit(0).cast(ID).alias("run"), F.min(F.concat(*position, day)).alias("arrival")
+    )
+
+
+def _registered(sightings: DataFrame, folder: str) -> DataFrame:
+    """Add the new sightings to the registry, and return all that it holds."""
+    types = {**dict.fromkeys(["description", *EMPLOYER_FIELDS, "arrival"], TEXT), "run": ID}
+    table = KeyedTable(sightings.sparkSession, folder, types, ["description"])
+    seen = materialize(sightings.withColumn("description", _description()), "sightings")
+    run = table.next_commit()
+    new = seen.join(table.read(), "description", "left_anti")
+    table.commit(run, new.withColumns({"run": F.lit(run).cast(ID), "merge_action": F.lit("inserted")}))
+    counted = table.read().join(seen.select("description", "filings"), "description", "left")
+    return counted.fillna({"filings": 0})
+
+
+def _descriptions(sightings: DataFrame) -> DataFrame:
+    """The sightings with cleaned fields. Storing them fixes their ``node`` numbers."""
     cleaned = (
-        filings.groupBy(*EMPLOYER_FIELDS)
-        .agg(filing_count(), date_label(F.min(filing_date())).alias("first_day"))
-        .withColumn("name", normalized("employer_name"))
+        sightings.withColumn("name", normalized("employer_name"))
         .select(
             F.monotonically_increasing_id().alias("node"),
             _description().alias("description"),
             "filings",
-            "first_day",
+            "run",
+            "arrival",
             "name",
             names.name_aliases("name").alias("aliases"),
             names.tax_number("employer_fein").alias("tax_number"),
@@ -87,37 +119,46 @@ def _key(kind: str, *fields: ColumnOrName) -> Column:
 
 def _match_keys(descriptions: DataFrame) -> DataFrame:
     """One key per set of fields that suffices for a link."""
-    legal_name = F.get("aliases", 0)
-    typos = F.when(F.length(legal_name) >= _MIN_LENGTH_FOR_TYPOS, names.typo_variants(legal_name))
-    business = ("area", "industry")
     keys = F.concat(
         F.array(_key("tax", "tax_number", "area")),
         F.transform("aliases", lambda alias: _key("name", alias, "tax_number")),
         F.transform("aliases", lambda alias: _key("name", alias, "area")),
-        F.transform(typos.otherwise(F.array()), lambda typo: _key("typo", typo, *business)),
     )
     return descriptions.select("node", F.explode(keys).alias("match_key"))
 
 
-def _links_of_sparse_descriptions(descriptions: DataFrame) -> DataFrame:
-    """Edges from descriptions with a single usable field to the most used one that shares it."""
-    legal_name = F.get("aliases", 0)
-    is_sparse = F.isnull("area") & ~has_values(legal_name, "tax_number")
-    clue = stacked([_key("name", legal_name)], [_key("tax", "tax_number")])
-    clues = descriptions.withColumn("is_sparse", is_sparse).withColumn("clue", clue)
-    preference = F.struct("is_sparse", -F.col("filings"), "description")
-    most_used = (
-        clues.groupBy("clue")
-        .agg(F.min_by("node", preference).alias("b"), F.bool_or("is_sparse").alias("needed"))
-        .where(F.col("needed"))
+def _weak_links(descriptions: DataFrame) -> DataFrame:
+    """An edge from each description that lacks fields to the best one that shares a clue with it.
+
+    A tax number is evidence against a typo: with the postal code it would have made a link already.
+    """
+    legal_name, has_number = F.get("aliases", 0), has_values("tax_number")
+    is_sparse = F.isnull("area") & ~(has_values(legal_name) & has_number)
+    single_fields = F.array(_key("name", legal_name), _key("tax", "tax_number"))
+    typos = F.transform(
+        names.typo_variants(legal_name), lambda typo: _key("typo", typo, "area", "industry")
+    )
+
+    def clues(keys: Column, is_seeking: Column) -> DataFrame:
+        rank = F.struct(is_seeking.alias("seeks"), (-F.col("filings")).alias("rarity"), "description")
+        offer = F.struct(rank.alias("rank"), "node").alias("offer")
+        return descriptions.select(F.explode(F.array_compact(keys)).alias("clue"), offer)
+
+    found = clues(single_fields, is_sparse).union(clues(typos, ~has_number))
+    best = (
+        found.groupBy("clue")
+        .agg(F.min("offer").alias("best"), F.max("offer").alias("worst"))
+        .where(F.col("worst.rank.seeks") & (F.col("best") != F.col("worst")))
+        .drop("worst")
     )
-    links = Lookup(most_used).join(clues.where(is_sparse), ["clue"])
-    return links.select(F.col("node").alias("a"), "b")
+    offers = Lookup(best).join(found.where("offer.rank.seeks"), ["clue"])
+    chosen = first_per_group(offers, ["offer.node"], ["best"])
+    return chosen.select(F.col("offer.node").alias("a"), F.col("best.node").alias("b"))
 
 
 def _identities(members: DataFrame) -> DataFrame:
     """The id and label of each ``root``."""
-    age = F.struct(F.isnull("first_day"), "first_day", "description")
+    age = F.struct("run", "arrival", "description")
     preference = F.struct(F.col("name") == "", -F.col("filings"), "name")
     return (
         members.groupBy("root", "name")

@@ -3,22 +3,20 @@
 Rules spell out abbreviations and remove seniority. What is a team name and what is the job is
 learnt from the data: a job is a phrase that is filed often enough as a title of its own. So
 'Sr. Software Engr II, Payments' and 'Payments - Software Engineer' both become SOFTWARE ENGINEER.
+A word such as LEAD counts as a rank only before a job that is also filed without one.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visadocket.functions.columns import has_values
-from visadocket.functions.names import title_parts
+from visadocket.functions.names import title_parts, without_rank
 from visadocket.operators.joins import Lookup
 from visadocket.operators.ranking import count_filings, first_per_group
 from visadocket.workspace import materialize
 
 _TITLE = "job_title_norm"
 
-# Within a longer part of a title, jobs of up to this many words are recognized.
-_LONGEST_PHRASE = 4
-
 
 def title_families(filings: DataFrame, min_filings: int = 3) -> DataFrame:
     """Each non-empty normalized title with its ``family`` and the filings of both.
@@ -28,18 +26,13 @@ def title_families(filings: DataFrame, min_filings: int = 3) -> DataFrame:
     """
     counts = count_filings(filings, _TITLE).withColumn("parts", title_parts(_TITLE))
     titles = materialize(counts, "titles").where(F.col(_TITLE) != "")
-    jobs = (
-        titles.where(F.size("parts") == 1)
-        .groupBy(F.get("parts", 0).alias("phrase"))
-        .agg(F.sum("filings").alias("support"))
-        .where(F.col("support") >= min_filings)
-    )
+    jobs = Lookup(_known_jobs(titles, min_filings))
 
     is_job = has_values("support")
     longest_job_or_first_part = F.when(is_job, -F.col("word_count")).otherwise(F.col("part_no"))
     preference = [~is_job, F.desc("is_part"), longest_job_or_first_part, F.desc("support")]
-    phrases = Lookup(jobs).join(_phrases(titles), ["phrase"], "left")
-    candidates = phrases.where(F.col("is_part") | is_job)
+    phrases = jobs.join(_phrases(titles, jobs.table), ["phrase"], "left")
+    candidates = phrases.where(F.col("is_fallback") | is_job)
     chosen = first_per_group(candidates, [_TITLE], [*preference, "phrase"])
     members = materialize(
         chosen.select(_TITLE, F.col("phrase").alias("family"), "filings"), "families"
@@ -52,17 +45,43 @@ def title_families(filings: DataFrame, min_filings: int = 3) -> DataFrame:
     return with_totals.select(*members.columns, "family_titles", "family_filings")
 
 
-def _phrases(titles: DataFrame) -> DataFrame:
-    """Every part of every title, and every short run of words within a part."""
-    parts = F.when(F.size("parts") > 0, F.col("parts")).otherwise(F.array(_TITLE))
-    one, size, word_count = F.lit(1), F.size("words"), F.col("word_count")
-    lengths = F.array_union(F.sequence(one, F.least(size, F.lit(_LONGEST_PHRASE))), F.array(size))
+def _known_jobs(titles: DataFrame, min_filings: int) -> DataFrame:
+    """Each ``phrase`` that is filed often enough as a whole title, with or without a rank."""
+    part = F.get("parts", 0).alias("part")
+    plain = titles.where(F.size("parts") == 1).select(part, "filings")
+    plain = plain.withColumn("bare", without_rank("part"))
+    unranked = plain.where(F.col("part") == F.col("bare")).select("bare", F.col("part").alias("job"))
     return (
-        titles.select(_TITLE, "filings", F.posexplode(parts).alias("part_no", "part"))
-        .withColumn("words", F.split("part", " "))
-        .withColumn("word_count", F.explode(lengths))
-        .withColumn("start", F.explode(F.sequence(one, size - word_count + 1)))
-        .withColumn("is_part", word_count == size)
-        .withColumn("phrase", F.array_join(F.slice("words", "start", word_count), " "))
-        .drop("part", "words", "start")
+        Lookup(unranked.distinct())
+        .join(plain, ["bare"], "left")
+        .groupBy(F.coalesce("job", "part").alias("phrase"))
+        .agg(F.sum("filings").alias("support"))
+        .where(F.col("support") >= min_filings)
+    )
+
+
+def _phrases(titles: DataFrame, jobs: DataFrame) -> DataFrame:
+    """Every part of every title, and every run of words in a part that could be a known job.
+
+    At each word, only the lengths of the jobs that start with that word are tried.
+    """
+    job_words = F.split("phrase", " ")
+    lengths = jobs.groupBy(job_words[0].alias("word")).agg(
+        F.collect_set(F.size(job_words)).alias("lengths")
+    )
+    all_parts = F.when(F.size("parts") > 0, F.col("parts")).otherwise(F.array(_TITLE))
+    parts = titles.select(_TITLE, "filings", F.posexplode(all_parts).alias("part_no", "part"))
+    parts = parts.withColumns({"words": F.split("part", " "), "bare": without_rank("part")})
+    start, word_count = F.col("start"), F.col("word_count")
+    runs = (
+        Lookup(lengths)
+        .join(parts.select("*", F.posexplode("words").alias("start", "word")), ["word"])
+        .withColumn("word_count", F.explode("lengths"))
+        .where(start + word_count <= F.size("words"))
+        .withColumn("phrase", F.array_join(F.slice("words", start + 1, word_count), " "))
+        .withColumn("is_fallback", F.lit(False))
     )
+    whole = {"phrase": F.col("part"), "word_count": F.size("words"), "is_fallback": F.lit(True)}
+    is_part = F.col("phrase").isin(F.col("part"), F.col("bare")).alias("is_part")
+    columns = [_TITLE, "filings", "part_no", *whole, is_part]
+    return runs.select(columns).union(parts.withColumns(whole).select(columns))

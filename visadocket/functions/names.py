@@ -12,9 +12,12 @@ from visadocket.functions.text import non_empty
 LEGAL_FORMS = "CO COMPANY CORP CORPORATION INC INCORPORATED LIMITED LLC LLP LP LTD PC PLC PLLC"
 
 # Words and grades that give only the seniority of a job.
-SENIORITY_WORDS = "ASSOCIATE CHIEF JUNIOR LEAD PRINCIPAL SENIOR STAFF"
+SENIORITY_WORDS = "JUNIOR SENIOR"
 GRADES = "I II III IV V 1 2 3 4 5"
 
+# Words that give a rank in some titles and belong to the job in others, as in 'CHIEF OF STAFF'.
+RANK_WORDS = "ASSOCIATE CHIEF LEAD PRINCIPAL STAFF"
+
 # Short forms that are common in job titles.
 ABBREVIATIONS = {
     "ADMIN": "ADMINISTRATOR",
@@ -92,7 +95,7 @@ def is_occupation_code(soc_code: ColumnOrName) -> Column:
 def title_parts(title: ColumnOrName) -> Column:
     """The parts of a job title, spelled out and without seniority, grades and punctuation.
 
-    A seniority word stays where it is the job itself, as in 'RESEARCH ASSOCIATE'.
+    A part that holds only seniority or rank is left out, unless the title has no other.
     """
     full_forms = F.create_map(*map(F.lit, chain.from_iterable(ABBREVIATIONS.items())))
     rank = rf"\A(?:(?:{_either(SENIORITY_WORDS)}) )++"
@@ -103,7 +106,18 @@ def title_parts(title: ColumnOrName) -> Column:
         full = F.transform(words, lambda word: F.coalesce(F.try_element_at(full_forms, word), word))
         return F.regexp_replace(F.regexp_replace(F.array_join(full, " "), grade, ""), rank, "")
 
-    return F.array_remove(F.transform(F.split(title, _TITLE_BREAK), bare_job), "")
+    def without_mere_ranks(parts: Column) -> Column:
+        jobs = F.filter(parts, lambda part: without_rank(F.concat(part, F.lit(" "))) != "")
+        return F.when(F.size(jobs) > 0, jobs).otherwise(parts)
+
+    parts = F.array_remove(F.transform(F.split(title, _TITLE_BREAK), bare_job), "")
+    # As the item of an array, the parts are computed once rather than at each use.
+    return F.transform(F.array(parts), without_mere_ranks)[0]
+
+
+def without_rank(part: ColumnOrName) -> Column:
+    """A part of a title without the words at its start that may give a rank."""
+    return F.regexp_replace(part, rf"\A(?:(?:{_either(f'{SENIORITY_WORDS} {RANK_WORDS}')}) )++", "")
 
 
 def _either(words: str) -> str:

@@ -4,6 +4,7 @@ A forecast is the national total, times the month's share of a year, times the s
 the nation. Most states file too little for a season or trend of their own to be more than noise.
 """
 
+import math
 from collections.abc import Mapping
 from datetime import date
 
@@ -18,15 +19,14 @@ from visadocket.workspace import materialize, materialize_measured
 
 # The part of its weight that a filing keeps with each year of age.
 _YEARLY_DECAY = 0.8
-# The greatest factor by which the national total is expected to grow or shrink in a year.
-_MAX_GROWTH = 1.25
+DAMPING = 0.9
 
 
-def forecast_filings(filings: DataFrame, start: date) -> Backtest:
+def forecast_filings(filings: DataFrame, start: date, damping: float = DAMPING) -> Backtest:
     """Forecast the twelve months from the month of ``start``, from earlier filings only.
 
     The metrics are the summed absolute error of the forecast, and of a baseline that spreads each
-    state's previous twelve months evenly.
+    state's previous twelve months evenly. For ``damping``, see :func:`national_forecast`.
     """
     origin = start.year * 12 + start.month - 1
     dated = filings.withColumn("ahead", periods.month_number("primary_date") - origin)
@@ -35,7 +35,8 @@ def forecast_filings(filings: DataFrame, start: date) -> Backtest:
     history = dict(counts.where(F.col("ahead") < 0).groupBy("ahead").sum("filings").collect())
     total_weight = sum(_weight(month) * count for month, count in history.items())
 
-    each_month = F.posexplode(F.lit(national_forecast(history))).alias("ahead", "national")
+    national = national_forecast(history, damping)
+    each_month = F.posexplode(F.lit(national)).alias("ahead", "national")
     month = periods.month_label(periods.numbered_month_start(F.col("ahead") + origin))
     months = (
         _state_figures(counts, total_weight)
@@ -57,24 +58,37 @@ def forecast_filings(filings: DataFrame, start: date) -> Backtest:
     return Backtest("forecast", predictions.drop("baseline"), metrics)
 
 
-def national_forecast(history: Mapping[int, int]) -> list[float]:
-    """The next twelve monthly totals, from totals by month, where -1 is the last month seen."""
-    whole_years = max(-min(history, default=0) // 12, 1)
-    years = [
-        [history.get(month, 0) for month in range(-12 * (age + 1), -12 * age)]
-        for age in range(whole_years)
-    ]
-    level = sum(years[0])
-    if whole_years > 1 and sum(years[1]):
-        level *= min(max(level / sum(years[1]), 1 / _MAX_GROWTH), _MAX_GROWTH)
+def national_forecast(history: Mapping[int, int], damping: float = DAMPING) -> list[float]:
+    """The next twelve monthly totals, from totals by month, where -1 is the last month seen.
+
+    The last year's total grows by the yearly trend to the power of ``damping``: 1 continues the
+    trend and 0 ignores it. Trend and season are fitted over all months, recent ones counting more.
+    """
+    growth = _yearly_growth(history)
+    last_year = dict.fromkeys(range(-12, 0), 0)
+    level = sum(history.get(month, 0) for month in last_year) * growth**damping
     # One extra filing per month keeps a month that has had none from being ruled out.
-    season = [
-        1 + sum(count * _YEARLY_DECAY**age for age, count in enumerate(same_months))
-        for same_months in zip(*years)
-    ]
+    seen, exposure = [1.0] * 12, [0.0] * 12
+    for month, count in {**last_year, **history}.items():
+        # Each year stands for its own level, so a part of a year distorts no month's share.
+        age = (-month - 1) // 12
+        weight = (_YEARLY_DECAY * min(growth, 1)) ** age
+        seen[month % 12] += weight * count
+        exposure[month % 12] += (_YEARLY_DECAY / max(growth, 1)) ** age
+    season = [count / years for count, years in zip(seen, exposure)]
     return [level * share / sum(season) for share in season]
 
 
+def _yearly_growth(history: Mapping[int, int]) -> float:
+    """The geometric mean of each month's ratio to a year earlier, weighted by its precision."""
+    logs = weights = 0.0
+    for month, count in history.items():
+        if count and (earlier := history.get(month - 12)):
+            weight = _weight(month) * count * earlier / (count + earlier)
+            logs, weights = logs + weight * math.log(count / earlier), weights + weight
+    return math.exp(logs / weights) if weights else 1.0
+
+
 def _state_figures(counts: DataFrame, total_weight: float) -> DataFrame:
     """Each known state's ``share`` of the nation, its ``baseline`` and its ``actual`` counts."""
     ahead, count = F.col("ahead"), F.col("filings")

@@ -20,8 +20,8 @@ from visadocket.operators.joins import Lookup
 from visadocket.operators.quantiles import exact_median
 from visadocket.workspace import materialize_measured, run_together
 
-# With this few effects, the regression is solved from the normal equations in a single pass.
-_EFFECTS = 600
+# Every trait gets an effect. Spark solves for a few thousand in one pass, and iterates beyond that.
+_ALL_TRAITS = 2**31 - 1
 
 
 def predict_wages(filings: DataFrame, fiscal_year: int) -> Backtest:
@@ -49,7 +49,7 @@ def predict_wages(filings: DataFrame, fiscal_year: int) -> Backtest:
         raise ValueError(f"There are no wages before fiscal year {fiscal_year} to learn from")
 
     stages = [
-        CountVectorizer(inputCol="traits", outputCol="effects", vocabSize=_EFFECTS),
+        CountVectorizer(inputCol="traits", outputCol="effects", vocabSize=_ALL_TRAITS),
         VectorAssembler(inputCols=["effects", "years_ahead"], outputCol="features"),
         LinearRegression(labelCol="log_wage", weightCol="filings", regParam=0.003),
     ]
@@ -83,7 +83,7 @@ def state_premiums(filings: DataFrame) -> DataFrame:
     observations = cells.select(F.array(state, occupation).alias("traits"), "log_wage", "filings")
     penalties = states.select("traits", F.lit(0.0), F.lit(1))
     stages = [
-        CountVectorizer(inputCol="traits", outputCol="features", vocabSize=2**31 - 1),
+        CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_ALL_TRAITS),
         LinearRegression(
             labelCol="log_wage", weightCol="filings", fitIntercept=False, tol=1e-14, maxIter=1000
         ),
@@ -99,6 +99,7 @@ def _job_traits() -> Column:
     """Codes enter at several depths, so that a rare or unseen one falls back on its group."""
     occupation = F.trim("job.soc_code")
     return F.array(
+        _trait("speciality", occupation),
         _trait("occupation", occupation.substr(1, 7)),
         _trait("occupation_family", occupation.substr(1, 6)),
         _trait("occupation_group", occupation.substr(1, 2)),

@@ -56,10 +56,12 @@ def competing_employers(spark: SparkSession, data_dir: str) -> DataFrame:
     return employer_links.competitors(load_filings(spark, data_dir))
 
 
-def resolve_employer_identities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A lasting employer identity for every stored or newly released case."""
+def resolve_employer_identities(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """A lasting employer identity for every case. ``output_dir`` carries them from run to run."""
     versions = type_cells(read_table(spark, data_dir, "release_rows")).unionByName(
         read_table(spark, data_dir, "stored_filings"), allowMissingColumns=True
     )
     cases = latest_per_case(versions).select("case_number", *EMPLOYER_FIELDS)
-    return employer_identities(cases, evidence=versions)
+    return employer_identities(cases, evidence=versions, registry=output_dir)
