@@ -3,11 +3,13 @@
 import random
 from collections import defaultdict
 from itertools import combinations, pairwise
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
 from tests.support import assert_same_rows, broadcast_limit, frame, in_order, plan_of, tuples
+from visadocket.operators import cosine_neighbours
 from visadocket.operators.components import connected_components, link_by_shared_key
 from visadocket.operators.cosine_neighbours import nearest_neighbours
 from visadocket.operators.joins import Lookup, merge_summaries, salted_join
@@ -131,6 +133,15 @@ def test_pagerank_solves_the_linear_system(spark, chance):
     )
 
 
+def test_pagerank_joins_no_key_that_all_nodes_share(spark):
+    ring = [(str(node), str((node + 1) % 200), 1) for node in range(200)]
+    with patch.object(Lookup, "join", autospec=True, side_effect=Lookup.join) as spy:
+        scores = pagerank(table(spark, ring, source=TEXT, target=TEXT, weight=ID))
+    assert_same_rows(tuples(scores, "score"), [(1 / 200,)] * 200)
+    _, joined, keys = spy.call_args.args
+    assert joined.groupBy(keys).count().where("count > 1").isEmpty()
+
+
 @pytest.mark.parametrize("threshold", [0.5, 0.8, 1.0])
 def test_similar_pairs_misses_nothing(spark, chance, threshold):
     texts = {"", "ab", "aaa", "aaaa", "abab", "baba", "\U0001f600" * 3, "\U0001f600" * 5}
@@ -168,3 +179,22 @@ def test_every_neighbour_list_has_the_promised_quality(spark, chance, quality):
     assert sorted(lists) == list(range(119))
     for item, listed in lists.items():
         assert all(np.sort(listed) >= quality * np.sort(cosines[item])[-3:] - 1e-9)
+
+
+def test_neighbour_search_grows_with_the_items_although_all_share_a_feature(spark, chance):
+    scored = {}
+    for items in (300, 3000):
+        counts = np.zeros((items, 400), dtype=int)
+        counts[:, 0] = 2
+        for profile in counts:
+            np.add.at(profile, chance.choices(range(400), [1 / (5 + n) for n in range(400)], k=8), 1)
+        rows = [(item, feature, counts[item, feature]) for item, feature in zip(*counts.nonzero())]
+        with patch.object(cosine_neighbours, "_cosines", wraps=cosine_neighbours._cosines) as spy:
+            lists = tuples(nearest_neighbours(table(spark, rows, item=ID, feature=ID, count=ID), 5))
+        pairs = (call.args[0].select("item", "neighbour") for call in spy.call_args_list)
+        scored[items] = sum(offered.distinct().count() for offered in pairs)
+
+        units = counts / np.linalg.norm(counts, axis=1, keepdims=True)
+        best = np.sort(units @ units.T - np.eye(items))[:, -5:]
+        assert sum(similarity for *_, similarity in lists) >= 0.9 * best.sum()
+    assert scored[3000] <= 15 * scored[300]

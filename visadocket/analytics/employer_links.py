@@ -43,9 +43,12 @@ def similar_names(filings: DataFrame, threshold: float = 0.8) -> DataFrame:
 
 
 def competitors(
-    filings: DataFrame, k: int = 5, min_filings: int = 20, quality: float = 0.9
+    filings: DataFrame, k: int = 5, min_filings: int = 20, quality: float | None = None
 ) -> DataFrame:
-    """For each sizeable employer, ``k`` others with a similar mix of occupations and states."""
+    """For each sizeable employer, ``k`` others with a similar mix of occupations and states.
+
+    The lists are approximate; for ``quality``, see :func:`nearest_neighbours`.
+    """
     counts = (
         count_filings(filings.where(has_employer()), EMPLOYER, "soc_code", "worksite_state")
         .withColumn("total", F.sum("filings").over(Window.partitionBy(EMPLOYER)))

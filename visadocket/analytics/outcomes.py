@@ -9,6 +9,7 @@ from visadocket.functions.measures import filing_count, has_employer
 from visadocket.functions.numbers import finite
 from visadocket.functions.periods import day_of, days_between
 from visadocket.functions.text import normalized
+from visadocket.operators.joins import Lookup
 from visadocket.operators.ranking import top_per_group
 from visadocket.schema import NUMBER_COLUMNS
 
@@ -75,10 +76,9 @@ def positions_by_ground(filings: DataFrame) -> DataFrame:
 def refilings(filings: DataFrame, within_days: int = REFILING_DAYS) -> DataFrame:
     """For each denied or withdrawn filing, the next one for the same employer, title and state.
 
-    This is an as-of join with a bounded fan-out. Per day, only the smallest case number can be
-    the answer, or the second smallest when the first is the closed filing itself. Time is cut
-    into blocks of ``within_days``, of which a closed filing needs two. So it meets at most four
-    candidates per day of the limit, however many filings its employer has.
+    This is an as-of join in which the calendar bounds every key. Only the first candidate can be
+    the answer, or the second when the first is the closed filing itself. Those two are found once
+    per job and decision day, and then joined back to however many filings share them.
     """
     job = ["employer_name_norm", "job_title_norm", "worksite_state"]
     has_job = has_values("worksite_state") & has_employer() & (F.col("job_title_norm") != "")
@@ -89,29 +89,39 @@ def refilings(filings: DataFrame, within_days: int = REFILING_DAYS) -> DataFrame
         F.unix_date(day_of("received_date")).alias("received_day"),
         F.unix_date(day_of("decision_date")).alias("decision_day"),
     ).where(has_values("case_number"))
-    first_block = F.floor(F.col("decision_day") / within_days)
     is_closed = F.col("status").isin(STATUSES["denied"], STATUSES["withdrawn"])
-    closed = cases.where(is_closed & has_values("decision_day") & has_job).withColumn(
-        "block", stacked([first_block], [first_block + 1])
+    closed = cases.where(is_closed & has_values("decision_day") & has_job)
+    decisions = closed.select(*job, "decision_day").distinct()
+    others = F.filter("first_two", lambda later: later.refiled_case_number != F.col("case_number"))
+    return (
+        Lookup(_first_two_after(decisions, cases, job, within_days))
+        .join(closed, decisions.columns, "left")
+        .withColumn("next", F.get(others, 0))
+        .select("case_number", "next.refiled_case_number", "next.refiled_status", "next.gap_days")
     )
-    candidates = top_per_group(cases, ["received_day", *job], ["case_number"], 2)
-
-    gap = F.col("later.received_day") - F.col("closed.decision_day")
-    follows = [
-        *(F.col(f"closed.{key}") == F.col(f"later.{key}") for key in job),
-        F.col("block") == F.floor(F.col("later.received_day") / within_days),
-        gap.between(1, within_days),
-        F.col("closed.case_number") != F.col("later.case_number"),
-    ]
+
+
+def _first_two_after(
+    decisions: DataFrame, cases: DataFrame, job: list[str], within_days: int
+) -> DataFrame:
+    """The ``first_two`` cases of the job that were received soon after each ``decision_day``.
+
+    Time is cut into blocks of ``within_days``, of which a decision needs two. A block has at most
+    one decision and two candidates per day.
+    """
+    first_block = F.floor(F.col("decision_day") / within_days)
+    candidates = top_per_group(cases.drop("decision_day"), ["received_day", *job], ["case_number"], 2)
+    candidates = candidates.withColumn("block", F.floor(F.col("received_day") / within_days))
+    gap = F.col("received_day") - F.col("decision_day")
     refiling = F.struct(
         gap.alias("gap_days"),
-        F.col("later.case_number").alias("refiled_case_number"),
-        F.col("later.status").alias("refiled_status"),
+        F.col("case_number").alias("refiled_case_number"),
+        F.col("status").alias("refiled_status"),
     )
     return (
-        closed.alias("closed")
-        .join(candidates.alias("later").hint("merge"), follows, "left")
-        .groupBy("closed.case_number")
-        .agg(F.min(F.when(gap.isNotNull(), refiling)).alias("next"))
-        .select("case_number", "next.refiled_case_number", "next.refiled_status", "next.gap_days")
+        decisions.withColumn("block", stacked([first_block], [first_block + 1]))
+        .join(candidates.hint("merge"), [*job, "block"])
+        .where(gap.between(1, within_days))
+        .groupBy(*job, "decision_day")
+        .agg(F.slice(F.sort_array(F.collect_list(refiling)), 1, 2).alias("first_two"))
     )

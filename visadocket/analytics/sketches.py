@@ -13,6 +13,9 @@ _EMPLOYER_SKETCH_BITS = 14
 # A KLL sketch of this size places a value within about 0.3% of its true rank.
 _WAGE_SKETCH_SIZE = 1000
 
+# The sketches of a million scan tasks are merged in two levels of about a thousand each.
+_MERGE_GROUPS = 1024
+
 
 def sketched_cube(filings: DataFrame) -> DataFrame:
     """Headline figures for all subtotals of fiscal year, state and occupation; null means all.
@@ -70,9 +73,15 @@ def frequent_job_titles(
         raise ValueError("error must be positive and at most min_share")
     threshold = min_share - error / 2
     longest_list, counters = F.lit(int(2 / threshold)), F.lit(int(10 / error))
-    top = F.call_function("approx_top_k", "job_title_norm", longest_list, counters)
+    sketch = F.call_function("approx_top_k_accumulate", "job_title_norm", counters)
+    merged = F.call_function("approx_top_k_combine", "sketch", counters)
+    top = F.call_function("approx_top_k_estimate", "sketch", longest_list)
     return (
-        filings.agg(F.count("*").alias("total"), top.alias("top"))
+        filings.groupBy((F.spark_partition_id() % _MERGE_GROUPS).alias("merge_group"))
+        .agg(F.count("*").alias("total"), sketch.alias("sketch"))
+        .groupBy(F.lit(True))
+        .agg(F.sum("total").alias("total"), merged.alias("sketch"))
+        .withColumn("top", top)
         .select("total", F.inline("top").alias("job_title_norm", "filings"))
         .where(F.col("filings") >= threshold * F.col("total"))
         .drop("total")

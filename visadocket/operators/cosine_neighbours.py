@@ -1,10 +1,13 @@
-"""Nearest neighbours among sparse count profiles, with a guaranteed quality.
+"""Nearest neighbours among sparse count profiles, for work in proportion to their number.
 
-A first pass compares each item with a few likely neighbours, which sets the bar that any better
-one must clear. A second pass finds every item that can still clear it, by the prefix bound of
-Anastasiu and Karypis, "L2AP" (2014). Features are ordered from rare to common; if f is the first
-that two profiles share, their cosine is at most the product of their norms from f on. A feature
-that everyone has comes last, where that product is small for all but true neighbours.
+Each item is first compared with a few others that lean on one of its features or share a hashed
+signature of the whole profile. Its list then improves through the neighbours of its neighbours,
+until the sum of all similarities stops rising (Dong, Charikar and Li, "Efficient K-Nearest Neighbor
+Graph Construction for Generic Similarity Measures", 2011).
+
+On request a last pass guarantees each list, by the prefix bound of Anastasiu and Karypis, "L2AP"
+(2014). Features are ordered from rare to common; if f is the first that two profiles share, their
+cosine is at most the product of their norms from f on. That pass grows faster than the items do.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -13,31 +16,45 @@ from pyspark.sql import functions as F
 from visadocket.functions.columns import stacked
 from visadocket.operators.joins import Lookup, salted_join
 from visadocket.operators.ranking import top_per_group
-from visadocket.workspace import materialize
+from visadocket.workspace import materialize, materialize_measured
 
-_LEADING_FEATURES = 6
+_SIGNATURES = 6
 _NORM_LEVELS = 8
 _PROBES_PER_SLICE = 2_000
 
 
-def nearest_neighbours(counts: DataFrame, k: int, quality: float = 1.0) -> DataFrame:
+def nearest_neighbours(
+    counts: DataFrame, k: int, quality: float | None = None, min_gain: float = 0.005
+) -> DataFrame:
     """Up to ``k`` rows ``item``, ``neighbour``, ``similarity`` per item; cosines are exact.
 
     Args:
         counts: ``item``, ``feature`` and a positive ``count``, one row per pair.
         k: The length of each list.
-        quality: Each listed similarity is at least this part of the true one at its rank. At 1
-            the lists are exact; less saves work wherever the neighbours are close anyway.
+        quality: If given, each listed similarity is at least this part of the true one at its
+            rank. At 1 the lists are exact.
+        min_gain: Refinement ends once a pass raises the sum of similarities by less than this part.
     """
-    if not 0 < quality <= 1:
+    if quality is not None and not 0 < quality <= 1:
         raise ValueError(f"quality must be above 0 and at most 1: {quality}")
     profiles = Lookup(_unit_weights(materialize(counts, "counts")))
-    likely = _cosines(_likely_pairs(profiles.table, k), profiles)
-    first_lists = materialize(_best(likely, k), "neighbours")
-    bar = F.when(F.count("*") == k, F.min("similarity") / quality)
-    bars = first_lists.groupBy("item").agg(bar.alias("bar"))
-    contenders = _best(_cosines(_pairs_above_bar(profiles.table, bars), profiles), k)
-    return _best(first_lists.union(contenders).dropDuplicates(["item", "neighbour"]), k)
+
+    def improved(lists: DataFrame | None, pairs: DataFrame) -> tuple[DataFrame, float]:
+        best = _best(_cosines(pairs, profiles), k).withColumn("is_new", F.lit(True))
+        if lists is not None:
+            both = lists.withColumn("is_new", F.lit(False)).union(best).groupBy("item", "neighbour")
+            best = _best(both.agg(*(F.min(name).alias(name) for name in best.columns[2:])), k)
+        best, figures = materialize_measured(best, "neighbours", total=F.sum("similarity"))
+        return best, figures["total"] or 0.0
+
+    (lists, total), earlier = improved(None, _likely_pairs(profiles.table, k)), 0.0
+    while total > earlier * (1 + min_gain):
+        earlier = total
+        lists, total = improved(lists, _neighbours_of_neighbours(lists, profiles.table, k))
+    if quality is not None:
+        bar = F.when(F.count("*") == k, F.min("similarity") / quality).alias("bar")
+        lists, _ = improved(lists, _pairs_above_bar(profiles.table, lists.groupBy("item").agg(bar)))
+    return lists.drop("is_new")
 
 
 def _unit_weights(counts: DataFrame) -> DataFrame:
@@ -57,22 +74,54 @@ def _unit_weights(counts: DataFrame) -> DataFrame:
 
 
 def _likely_pairs(weights: DataFrame, k: int) -> DataFrame:
-    """Each item with those most given to one of its leading features, or to the first few."""
-    so_far = Window.partitionBy("item").orderBy("list_rank")
-    both_kinds = stacked((F.xxhash64("feature"), "weight"), ("first_few", "their_weight"))
-    interests = (
-        top_per_group(weights, ["item"], [F.desc("weight"), "tail"], _LEADING_FEATURES)
-        .withColumn("first_few", F.bitwise_not(F.bit_xor(F.xxhash64("feature")).over(so_far)))
-        .withColumn("their_weight", F.sqrt(F.sum(F.pow("weight", 2)).over(so_far)))
-        .select("item", "size", both_kinds.alias("interest", "strength"))
-    )
+    """Each item with the ``k`` others most given to each of its features, and one per signature."""
+    features = weights.select("item", "size", F.xxhash64("feature"), "weight")
+    interests = _signatures(weights).withColumn("places", F.lit(2))
+    interests = interests.union(features.withColumn("places", F.lit(k + 1)))
     keenest = top_per_group(interests, ["interest"], [F.desc("strength"), "item"], k + 1)
+    keenest = keenest.where(F.col("list_rank") <= F.col("places"))
     partners = keenest.select("interest", "item", "size").toDF(
         "interest", "neighbour", "other_size"
     )
     return Lookup(partners).join(interests, ["interest"])
 
 
+def _signatures(weights: DataFrame) -> DataFrame:
+    """Hashes of sets of two and of three features, drawn from each whole profile by weight.
+
+    A feature has the same luck in every profile, so profiles that are alike draw the same sets.
+    """
+    luck = (F.pmod(F.xxhash64("draw", "feature"), 2**30) + 0.5) / 2**30
+    order = [-F.ln(luck) / F.pow("weight", 2), "feature"]
+    so_far = Window.partitionBy("item", "draw").orderBy("list_rank")
+    draws = weights.withColumn("draw", F.explode(F.lit(list(range(_SIGNATURES)))))
+    return (
+        top_per_group(draws, ["item", "draw"], order, 3)
+        .withColumn("interest", F.bit_xor(F.xxhash64("feature")).over(so_far))
+        .withColumn("strength", F.sqrt(F.sum(F.pow("weight", 2)).over(so_far)))
+        .where(F.col("list_rank") > 1)
+        .groupBy("item", "size", "interest")
+        .agg(F.max("strength").alias("strength"))
+    )
+
+
+def _neighbours_of_neighbours(lists: DataFrame, weights: DataFrame, k: int) -> DataFrame:
+    """The new pairs among each item's own ``k`` neighbours and the ``k`` closest that list it."""
+    listed_by = _best(lists.toDF("neighbour", "item", "similarity", "is_new"), k)
+    sizes = weights.select(F.col("item").alias("neighbour"), "size").distinct()
+    circles = (
+        Lookup(sizes)
+        .join(lists.unionByName(listed_by), ["neighbour"])
+        .groupBy("item")
+        .agg(F.collect_set(F.struct("neighbour", "size", "is_new")).alias("circle"))
+    )
+    return (
+        circles.select("circle", F.inline("circle").alias("item", "size", "is_new"))
+        .select("*", F.inline("circle").alias("neighbour", "other_size", "other_is_new"))
+        .where("is_new OR other_is_new")
+    )
+
+
 def _pairs_above_bar(weights: DataFrame, bars: DataFrame) -> DataFrame:
     """Every pair whose cosine may exceed the item's bar, which is zero until its list is full.
 

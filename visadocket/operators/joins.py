@@ -26,14 +26,17 @@ def may_broadcast(spark: SparkSession, total_bytes: int) -> bool:
 
 
 class Lookup:
-    """A table of unknown size, computed once and measured, to join to skewed rows."""
+    """A table of unknown size, computed once and measured, to join to skewed rows.
 
-    def __init__(self, table: DataFrame) -> None:
-        self.table, size = materialize_measured(
-            table, "lookup", total_bytes=F.sum(row_bytes(table.columns))
+    Any ``aggregates`` are evaluated in the same pass, and their values kept in ``figures``.
+    """
+
+    def __init__(self, table: DataFrame, **aggregates: Column) -> None:
+        self.table, self.figures = materialize_measured(
+            table, "lookup", total_bytes=F.sum(row_bytes(table.columns)), **aggregates
         )
-        self.is_empty = size["total_bytes"] is None
-        self._fits = may_broadcast(table.sparkSession, size["total_bytes"] or 0)
+        self.is_empty = self.figures["total_bytes"] is None
+        self._fits = may_broadcast(table.sparkSession, self.figures["total_bytes"] or 0)
 
     def hinted(self) -> DataFrame:
         """The table for a plain join, marked for broadcast if it fits and against it if not."""

@@ -1,18 +1,15 @@
-"""Weighted PageRank by power iteration, with one shuffle per step and no score collected.
+"""Weighted PageRank by power iteration, with no score collected.
 
-Random jumps, and all that leaves a node without outgoing edges, are routed through an extra hub
-node that links to every node. The shares of the real nodes in that walk are exactly their
-PageRank, and a step needs no global sum, so several steps run as one Spark query.
+A step passes scores along the edges only. What it loses, to random jumps and at nodes without
+outgoing edges, is one number, which the next step adds to every node in equal parts.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visadocket.functions.columns import stacked
-from visadocket.workspace import materialize, materialize_measured
-
-_HUB = ""
-_STEPS_PER_QUERY = 6
+from visadocket.operators.joins import Lookup
+from visadocket.workspace import materialize
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
@@ -22,28 +19,19 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -
         edges: ``source``, ``target`` and a positive ``weight``, one row per pair, so that no node
             has more edges than there are nodes. Nodes are non-empty texts.
         damping: The chance of following an edge rather than jumping.
-        tolerance: Stop once a step changes no score by more than this part of it.
+        tolerance: Stop once a step changes no score by more than about this part of it.
     """
     if not 0 < damping < 1:
         raise ValueError(f"damping must lie between 0 and 1: {damping}")
     edges = materialize(edges, "edges")
-    into_dead_ends = F.when(F.col("outbound") == 0, F.col("inbound")).otherwise(0)
-    nodes, graph = materialize_measured(
-        _nodes(edges),
-        "nodes",
-        size=F.count("*"),
-        dead_end_share=F.sum(into_dead_ends) / F.sum("inbound"),
-    )
-    if not graph["size"]:
-        return nodes.select("node", F.lit(0.0).alias("score"), "inbound", "outbound")
-
-    # Any value below 1 gives the same scores. They settle fastest if the hub keeps about the
-    # share that the nodes hand to it in each step.
-    hub_keeps = min(1 - damping * (1 - graph["dead_end_share"]), 0.9)
-    moves = _moves(edges, nodes, damping, hub_keeps, graph["size"])
-    scores, total = _iterate(materialize(moves, "moves"), tolerance)
-    share = (F.col("score") / total).alias("score")
-    return nodes.join(scores, "node").select("node", share, "inbound", "outbound")
+    scores = Lookup(_nodes(edges).withColumn("received", F.lit(0.0)), size=F.count("*"))
+    size = max(scores.figures["size"], 1)
+    even_share, change = 1 / size, 1.0
+    while change > tolerance:
+        scores = _step(edges, scores, even_share, damping)
+        even_share, change = (1 - scores.figures["passed"]) / size, scores.figures["change"]
+    score = (F.col("received") + even_share).alias("score")
+    return scores.table.select("node", score, "inbound", "outbound")
 
 
 def _nodes(edges: DataFrame) -> DataFrame:
@@ -52,41 +40,17 @@ def _nodes(edges: DataFrame) -> DataFrame:
     return edges.select(ends.alias("node", "inbound", "outbound")).groupBy("node").agg(*totals)
 
 
-def _moves(
-    edges: DataFrame, nodes: DataFrame, damping: float, hub_keeps: float, size: int
-) -> DataFrame:
-    """The ``chance`` of each move from ``node`` to ``target``."""
-    hub = F.lit(_HUB)
-    along_edges = edges.join(nodes, edges["source"] == nodes["node"]).select(
-        "node", "target", (damping * F.col("weight") / F.col("outbound")).alias("chance")
+def _step(edges: DataFrame, scores: Lookup, even_share: float, damping: float) -> Lookup:
+    """What each node has ``received`` after one more step; its score is that plus the even share."""
+    received = F.col("received")
+    flow = damping * (received + even_share) * F.col("weight") / F.col("outbound")
+    flows = scores.join(edges.withColumnRenamed("source", "node"), ["node"])
+    arrivals = flows.select(F.col("target").alias("node"), flow.alias("received")).unionByName(
+        scores.table.drop("before").withColumnRenamed("received", "before"), allowMissingColumns=True
     )
-    to_hub = ("node", hub, F.when(F.col("outbound") == 0, 1.0).otherwise(1 - damping))
-    from_hub = (hub, "node", F.lit((1 - hub_keeps) / size))
-    at_hub = edges.sparkSession.range(1, numPartitions=1).select(hub, hub, F.lit(hub_keeps))
-    return along_edges.union(nodes.select(stacked(to_hub, from_hub))).union(at_hub)
-
-
-def _iterate(moves: DataFrame, tolerance: float) -> tuple[DataFrame, float]:
-    """The settled scores, and their sum without the hub.
-
-    ``lagging`` is the same walk one step behind, which gives the last step's change for free.
-    """
-    target, chance = F.col("target"), F.col("chance")
-    scores = moves.where(F.col("node") == _HUB).select(
-        target.alias("node"),
-        chance.alias("score"),
-        (target == _HUB).cast("double").alias("lagging"),
+    totals = (F.zeroifnull(F.sum(name)).alias(name) for name in arrivals.columns[1:])
+    return Lookup(
+        arrivals.groupBy("node").agg(*totals),
+        passed=F.zeroifnull(F.sum(received)),
+        change=F.zeroifnull(F.max(F.abs(received - F.col("before")) / (received + even_share))),
     )
-    arrivals = [F.sum(F.col(walk) * chance).alias(walk) for walk in ("score", "lagging")]
-    while True:
-        for _ in range(_STEPS_PER_QUERY):
-            departures = moves.join(scores.hint("shuffle_hash"), "node")
-            scores = departures.groupBy(target.alias("node")).agg(*arrivals)
-        scores, progress = materialize_measured(
-            scores,
-            "scores",
-            change=F.max(F.abs(1 - F.col("lagging") / F.col("score"))),
-            total=F.sum(F.when(F.col("node") != _HUB, F.col("score"))),
-        )
-        if progress["change"] <= tolerance:
-            return scores, progress["total"]
