@@ -1,5 +1,8 @@
 """Keyed tables, merges and the resumable load, stopped at their worst moments."""
 
+from pathlib import Path
+from unittest.mock import patch
+
 import pytest
 
 from tests.support import (
@@ -14,6 +17,7 @@ from visadocket.jobs.incremental import FilingStore, ReleaseLoader
 from visadocket.operators.versions import latest_from_cells
 from visadocket.plans.duckdb_sql import query_sql
 from visadocket.schema import ID, TEXT
+from visadocket.sources import keyed_table
 from visadocket.sources.keyed_table import KeyedTable
 from visadocket.sources.tables import read_table
 
@@ -52,6 +56,39 @@ def test_replaced_keys_are_broadcast_only_while_they_are_few(spark, tmp_path, li
     assert tuples(table.history(), "sum(inserted)", "sum(updated)", "sum(ignored)") == [(3, 1, 1)]
 
 
+def numbered_rows(spark, count):
+    return spark.range(count).selectExpr("string(id) key", "id value", "'inserted' merge_action")
+
+
+def test_small_commits_never_rewrite_the_base(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), TYPES, ["key"])
+    table.commit(0, numbered_rows(spark, 1000))
+    base, expected = table.folders()[0], {str(n): n for n in range(1000)}
+    for number in range(1, 41):
+        key, action = str(number // 3), ["updated", "deleted", "inserted"][number % 3]
+        table.commit(number, spark.sql(f"SELECT '{key}' key, -{number}L value, '{action}' merge_action"))
+        expected[key] = None if action == "deleted" else -number
+        assert table.folders()[0] == base
+        assert len(table.folders()) <= 17
+
+    unused = table.unused_folders()
+    assert KeyedTable(spark, str(tmp_path), TYPES, ["key"]).remove_unused_folders() == unused
+    assert table.remove_unused_folders() == []
+    assert len(unused) > 30 and not any(Path(folder).exists() for folder in unused)
+    assert tuples(table.read()) == sorted(row for row in expected.items() if row[1] is not None)
+
+
+def test_a_batch_opens_only_its_own_buckets(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), TYPES, ["key"])
+    with patch.object(keyed_table, "ROWS_PER_BUCKET", 100):
+        table.commit(0, numbered_rows(spark, 3000))
+        table.commit(1, changes(spark, {None: 0} | {str(n): -n for n in range(0, 600, 2)}))
+    assert [folder.buckets for folder in table.folders()] == [32, 4]
+    near = table.read_near(changes(spark, {"7": 0, "8": 0, None: 0}).select("key"))
+    assert tuples(near) == [(None, 0), ("7", 7), ("8", -8)]
+    assert len({Path(file).parent for file in near.inputFiles() if "bucket=" in file}) <= 6
+
+
 def test_a_commit_number_cannot_be_used_again(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), TYPES, ["key"])
     table.commit(10, changes(spark, {"a": 1}))
@@ -69,13 +106,13 @@ def test_a_stopped_or_repeated_merge_does_no_harm(spark, awkward_dir, tmp_path):
     store.start_from(stored)
     with crash_before_publishing("commits/1.json"):
         store.merge(rows, releases)
-    assert_matches_sql(store.table.read(), awkward_dir, "FROM stored_filings")
+    assert_matches_sql(store.filings(), awkward_dir, "FROM stored_filings")
 
     merged = f"SELECT * EXCLUDE (merge_action) FROM ({query_sql('upsert_releases')})"
     for _ in range(2):
         store.start_from(stored)
         store.merge(rows, releases)
-        assert_matches_sql(store.table.read(), awkward_dir, merged)
+        assert_matches_sql(store.filings(), awkward_dir, merged)
 
 
 def test_a_load_resumes_after_a_half_applied_release(spark, awkward_dir, tmp_path):

@@ -2,6 +2,7 @@
 
 import os
 from datetime import date
+from functools import partial
 from unittest.mock import patch
 
 import pyarrow.parquet as pq
@@ -12,8 +13,8 @@ from tests.support import CRASH, assert_matches_sql, crash_before_publishing, tu
 from tests.xlsx_files import table
 from visadocket.plans import streams
 from visadocket.plans.duckdb_sql import query_sql
+from visadocket.sources import keyed_table
 from visadocket.sources.tables import read_table
-from visadocket.streaming import cases
 from visadocket.streaming.cases import LatestFilings, MonthlyTrend
 from visadocket.streaming.ingest import RowHistory, WorkbookIngest
 from visadocket.streaming.monitors import EmployerBursts, SelectionAlerts, StateWindows
@@ -62,7 +63,8 @@ def test_crashes_around_a_commit_lose_and_double_nothing(
     spark, awkward_dir, tmp_path, deliver, job_type, tables, query
 ):
     rows = pq.read_table(f"{awkward_dir}/release_rows.parquet").to_pylist()
-    job = job_type(spark, str(tmp_path), *(read_table(spark, awkward_dir, name) for name in tables))
+    readers = (partial(read_table, spark, awkward_dir, name) for name in tables)
+    job = job_type(spark, str(tmp_path), *readers)
     deliver(job, rows[:400])
     with crash_before_publishing("table/commits/1.json"):
         deliver(job, rows[400:900])
@@ -75,13 +77,17 @@ def test_crashes_around_a_commit_lose_and_double_nothing(
 
 @pytest.mark.parametrize(
     ("job_type", "query"),
-    [(LatestFilings, "stream_latest_filings"), (MonthlyTrend, "stream_monthly_trend")],
+    [
+        (LatestFilings, "stream_latest_filings"),
+        (MonthlyTrend, "stream_monthly_trend"),
+        (EmployerBursts, "stream_employer_bursts"),
+    ],
 )
 def test_narrowing_a_large_table_to_each_batch_changes_nothing(
     spark, awkward_dir, tmp_path, job_type, query
 ):
     job = job_type(spark, str(tmp_path))
-    with patch.object(cases, "SMALL_TABLE_BYTES", 0):
+    with patch.object(keyed_table, "ROWS_PER_BUCKET", 50):
         result = replay_release_rows(read_table(spark, awkward_dir, "release_rows"), job)
     assert len(job.table.commits()) == DELIVERIES
     assert_matches_sql(result, awkward_dir, query_sql(query))
@@ -112,13 +118,38 @@ def test_a_crashed_backfill_is_finished_by_running_it_again(spark, tmp_path):
 
 
 def test_a_redelivered_row_is_appended_once(spark, awkward_dir, tmp_path, deliver):
-    releases = read_table(spark, awkward_dir, "releases")
+    releases = partial(read_table, spark, awkward_dir, "releases")
     for row_ids in ([1, 1, 2], [3], [2, 4]):
         job = RowHistory(spark, str(tmp_path), releases)
         deliver(job, [{"row_id": row_id, "release_id": 1} for row_id in row_ids])
     assert tuples(job.result(), "row_id", "source_tag") == [(n, "R1") for n in (1, 2, 3, 4)]
 
 
+def test_running_jobs_see_releases_and_selections_that_are_added_later(spark, tmp_path, inbox):
+    def arrive(number):
+        known = range(1, number + 1)
+        write_table(tmp_path, "releases", [{"release_id": n, "source_tag": f"R{n}"} for n in known])
+        write_table(tmp_path, "selections", [{"selection_id": n} for n in known])
+        write_table(tmp_path, "release_rows", [{"row_id": number, "release_id": number}])
+        (tmp_path / "release_rows.parquet").rename(inbox / f"{number}.parquet")
+
+    read = partial(read_table, spark, str(tmp_path))
+    history = RowHistory(spark, str(tmp_path / "history"), partial(read, "releases"))
+    alerts = SelectionAlerts(spark, str(tmp_path / "alerts"), partial(read, "selections"))
+    stream = release_row_stream(spark, str(inbox))
+    running = [job.start(stream, processingTime="100 milliseconds") for job in (history, alerts)]
+    try:
+        for number in (0, 1, 2):
+            arrive(number)
+            for query in running:
+                query.processAllAvailable()
+    finally:
+        for query in running:
+            query.stop()
+    assert tuples(history.result(), "row_id", "source_tag") == [(0, None), (1, "R1"), (2, "R2")]
+    assert tuples(alerts.result()) == [(1, 1, 1, 1), (1, 2, 1, 2), (2, 2, 1, 2)]
+
+
 def test_only_a_later_version_moves_a_case_to_another_month(spark, tmp_path, deliver):
     job = MonthlyTrend(spark, str(tmp_path))
     steps = [("2024-02-01", "2024-02"), ("2024-01-01", "2024-02"), ("2024-03-01", "2024-03")]

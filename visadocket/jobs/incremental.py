@@ -5,25 +5,41 @@ import logging
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from visadocket.operators.conform import tag_sources
-from visadocket.operators.versions import changes_from_cells
+from visadocket.functions.cells import text_cell
+from visadocket.operators.conform import tag_sources, type_cells
+from visadocket.operators.joins import Lookup
+from visadocket.operators.versions import changes_from_cells, latest_per_case
 from visadocket.schema import FILING_TYPES, ORIGIN_TYPES, STORED_TYPES
 from visadocket.session import tuned
 from visadocket.sources.keyed_table import KeyedTable
+from visadocket.workspace import materialize
 
 log = logging.getLogger(__name__)
 
 
+def stored_rivals(table: KeyedTable, batch: DataFrame) -> DataFrame:
+    """The rows of a table of cases that a batch of release rows must be compared with."""
+    return table.read_near(batch.select(text_cell("case_number").alias("case_number")))
+
+
 class FilingStore:
-    """The stored filings as a table that new releases are merged into."""
+    """The stored filings as a table that releases are merged into, and can be taken out of again.
+
+    Each row remembers the release and sheet row that it came from.
+    """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = KeyedTable(spark, path, STORED_TYPES, ["case_number"])
+        self.table = KeyedTable(spark, path, {**STORED_TYPES, **ORIGIN_TYPES}, ["case_number"])
+
+    def filings(self) -> DataFrame:
+        """The current filings."""
+        return self.table.read().select(*STORED_TYPES)
 
     def start_from(self, stored_filings: DataFrame) -> None:
         """Copy a table with one row per case into the store, unless it is already in use."""
         if not self.table.commits():
-            self.table.commit(0, stored_filings.withColumn("merge_action", F.lit("inserted")))
+            rows = _without_origin(stored_filings).withColumn("merge_action", F.lit("inserted"))
+            self.table.commit(0, rows)
 
     def merge(self, release_rows: DataFrame, releases: DataFrame) -> DataFrame:
         """Insert new cases and replace those whose incoming version is at least as late.
@@ -31,10 +47,46 @@ class FilingStore:
         Only changed rows are written. Returns the whole table afterwards, with each row's
         ``merge_action``: 'inserted', 'updated' or 'kept'.
         """
-        changes = changes_from_cells(release_rows, self.table.read())
+        changes = changes_from_cells(release_rows, stored_rivals(self.table, release_rows))
         number = self.table.next_commit()
         self.table.commit(number, tag_sources(changes, releases))
-        return self.table.read_with_actions(number)
+        return self.table.read_with_actions(number).drop(*ORIGIN_TYPES)
+
+    def retract(
+        self, release_id: int, stored_filings: DataFrame, release_rows: DataFrame, releases: DataFrame
+    ) -> DataFrame:
+        """Leave the table as if a release had never arrived, and return what that changed.
+
+        Each case that the release decided is 'restored' to its latest version among the given
+        sources, or 'removed' if it has none. The table is rewritten, so that none of its current
+        files holds a retracted row. Superseded folders are removed if this object wrote them; those
+        of earlier runs are logged for their owner to remove.
+        """
+        is_retracted = F.col("release_id") == release_id
+        # As a struct, the null case number joins like any other.
+        case = F.struct("case_number").alias("case")
+        decided = self.table.read().where(is_retracted)
+        affected = Lookup(decided.select(case, F.col("row_id").alias("retracted_row_id")))
+        others = tag_sources(type_cells(release_rows.where(~is_retracted)), releases)
+        versions = _without_origin(stored_filings).unionByName(others).select("*", case)
+        winners = latest_per_case(affected.join(versions, ["case"]).drop("retracted_row_id"))
+        changes = materialize(
+            affected.table.join(winners.withColumn("retract_action", F.lit("restored")), "case", "left")
+            .withColumn("case_number", F.col("case.case_number"))
+            .fillna({"retract_action": "removed"}),
+            "retraction",
+        )
+        action = F.when(F.col("retract_action") == "removed", "deleted").otherwise("updated")
+        number = self.table.next_commit()
+        self.table.commit(number, changes.withColumn("merge_action", action), rewrite=True)
+        for folder in self.table.remove_unused_folders():
+            log.warning("%s is no longer in use, and may hold retracted rows", folder)
+        return changes.select(*STORED_TYPES, "retract_action", "retracted_row_id")
+
+
+def _without_origin(stored_filings: DataFrame) -> DataFrame:
+    unknown = (F.lit(None).cast(kind).alias(name) for name, kind in ORIGIN_TYPES.items())
+    return stored_filings.select(*STORED_TYPES, *unknown)
 
 
 class ReleaseLoader:
@@ -78,7 +130,7 @@ class ReleaseLoader:
 
     def _apply(self, release_rows: DataFrame, release_id: int, rows_read: int) -> None:
         rows = release_rows.where(F.col("release_id") == release_id)
-        changes = changes_from_cells(rows, self.table.read())
+        changes = changes_from_cells(rows, stored_rivals(self.table, rows))
         number = self.table.next_commit()
         notes = {"load_no": number, "release_id": release_id, "rows_read": rows_read}
         self.table.commit(number, changes, **notes)

@@ -3,6 +3,8 @@
 A job that is then started on the same ``output_dir`` goes on from there with a live source.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from visadocket.sources.tables import read_table
@@ -25,7 +27,7 @@ def stream_conform_append(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """A typed history of arriving rows, in which a redelivered row appears only once."""
-    releases = read_table(spark, data_dir, "releases")
+    releases = partial(read_table, spark, data_dir, "releases")
     job = RowHistory(spark, output_dir or scratch_folder(spark, "row-history"), releases)
     return replay_release_rows(read_table(spark, data_dir, "release_rows"), job)
 
@@ -50,7 +52,7 @@ def stream_selection_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """For each saved selection, how many arriving rows of each release concern it."""
-    selections = read_table(spark, data_dir, "selections")
+    selections = partial(read_table, spark, data_dir, "selections")
     job = SelectionAlerts(spark, output_dir or scratch_folder(spark, "alerts"), selections)
     return replay_release_rows(read_table(spark, data_dir, "release_rows"), job)
 

@@ -2,6 +2,7 @@
 
 import posixpath
 import uuid
+from collections.abc import Iterable
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
@@ -13,6 +14,7 @@ class FileSystem:
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._hadoop = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._own_folders: set[str] = set()
 
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at ``path``."""
@@ -41,13 +43,24 @@ class FileSystem:
         """Create a folder and its parents."""
         self._hadoop.mkdirs(self._path(folder))
 
-    def make_temporary_folder(self, folder: str) -> None:
-        """Create a folder that lasts until the application ends. An existing one is refused."""
+    def make_own_folder(self, folder: str) -> None:
+        """Create a folder that this object may remove again. An existing one is refused."""
         if self.exists(folder):
             raise FileExistsError(folder)
         self.make_folder(folder)
+        self._own_folders.add(folder)
+
+    def make_temporary_folder(self, folder: str) -> None:
+        """Create a folder that lasts until the application ends. An existing one is refused."""
+        self.make_own_folder(folder)
         self._hadoop.deleteOnExit(self._path(folder))
 
+    def remove_own(self, folders: Iterable[str]) -> None:
+        """Remove those of ``folders`` that this object created, and never any other."""
+        for folder in self._own_folders.intersection(folders):
+            self._hadoop.delete(self._path(folder), True)
+            self._own_folders.remove(folder)
+
     def rename(self, source: str, target: str) -> None:
         """Give ``source`` a name that must still be free."""
         if self.exists(target):

@@ -4,18 +4,22 @@ Plain Parquet has no merge. So a commit writes only its changed rows, to a folde
 then publishes a small JSON manifest naming the folders that make up the table. Readers follow the
 newest manifest. A job that stops half-way thus leaves the earlier table readable, and its restart
 can tell from the manifests which commits are done. One job at a time may write to a table.
+
+The cost of a commit follows its batch, not the table. A large folder is divided into buckets by a
+hash of the first key, and a batch opens only its own buckets. A folder is rewritten only once the
+later ones amount to a quarter of it; until then, small folders are merged with each other.
 """
 
 import json
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, field, replace
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visadocket.functions.columns import same_keys
-from visadocket.operators.joins import may_broadcast, row_bytes
+from visadocket.operators.joins import Lookup, may_broadcast, row_bytes
 from visadocket.schema import ID, TEXT, ddl
 from visadocket.session import tuned
 from visadocket.sources.filesystem import FileSystem
@@ -24,27 +28,20 @@ from visadocket.workspace import observed
 # What a commit can do with a row. 'inserted' promises a new key; 'updated' is always safe.
 ACTIONS = ("inserted", "updated", "deleted", "ignored")
 
-# With more folders of changes than this, a commit rewrites the table as one folder.
 MAX_CHANGE_FOLDERS = 16
+ROWS_PER_BUCKET = 1_000_000
 
+_REWRITE_SHARE = 0.25
 _REPLACING = ["updated", "deleted"]
 
 
-@dataclass(frozen=True)
-class Manifest:
-    """The table as one commit left it.
-
-    Attributes:
-        folders: The base folder, followed by the folders of later changes.
-        replaced_key_bytes: The size of the keys that those changes update or delete.
-        changes: The folder with this commit's own rows.
-        figures: This commit's number of rows per action, and any notes of its writer.
-    """
+class Folder(NamedTuple):
+    """Rows written together. ``key_bytes`` is the size of the keys that replace earlier rows."""
 
-    folders: Sequence[str] = ()
-    replaced_key_bytes: int = 0
-    changes: str = ""
-    figures: Mapping[str, int] = field(default_factory=dict)
+    name: str
+    rows: int
+    key_bytes: int
+    buckets: int = 1
 
 
 class KeyedTable:
@@ -78,24 +75,36 @@ class KeyedTable:
         """Whether that commit is finished."""
         return self._files.exists(self._manifest_path(number))
 
-    def stored_bytes(self) -> int:
-        """The size of the files that make up the current table."""
-        folders = self._current().folders
-        return sum(self._files.total_bytes(f"{self._path}/data/{name}") for name in folders)
+    def folders(self, number: int | None = None) -> list[Folder]:
+        """The folders that make up the table, oldest first, now or after an earlier commit."""
+        number = self.next_commit() - 1 if number is None else number
+        return [Folder(*saved) for saved in self._manifest(number)["folders"]] if number >= 0 else []
 
     def read(self) -> DataFrame:
         """The current rows."""
-        return self._resolve(self._current()).drop("commit_no", "merge_action")
+        return self._live(self._resolve(self.folders()))
+
+    def read_near(self, first_keys: DataFrame) -> DataFrame:
+        """At least those current rows whose first key is in the only column of ``first_keys``.
+
+        Only their buckets are opened. A table that is too small for buckets is returned whole.
+        """
+        folders = self.folders()
+        finest = max((folder.buckets for folder in folders), default=1)
+        if finest == 1:
+            return self._live(self._resolve(folders))
+        hashes = first_keys.select(F.xxhash64(*first_keys.columns).alias("key_hash")).distinct()
+        wanted = Lookup(hashes, buckets=F.collect_set(F.pmod("key_hash", finest)))
+        return self._live(self._resolve(folders, wanted))
 
     def read_with_actions(self, number: int) -> DataFrame:
         """The rows after a commit, with what it did to each as ``merge_action``, else 'kept'."""
         action = F.when(F.col("commit_no") == number, F.col("merge_action")).otherwise("kept")
-        rows = self._resolve(self._manifest(number))
-        return rows.withColumn("merge_action", action).drop("commit_no")
+        return self._live(self._resolve(self.folders(number)), action.alias("merge_action"))
 
     def changes(self, number: int) -> DataFrame:
         """The rows that one commit wrote, with their ``merge_action``."""
-        return self._scan([self._manifest(number).changes]).drop("commit_no")
+        return self._scan([Folder(*self._manifest(number)["changes"])]).drop("commit_no")
 
     def history(self, *notes: str) -> DataFrame:
         """One row per commit: its number of rows for each of the ``ACTIONS``, and some notes."""
@@ -105,82 +114,108 @@ class KeyedTable:
         manifests = self._spark.read.json(f"{self._path}/commits", f"figures struct<{ddl(types)}>")
         return manifests.select("figures.*")
 
-    def commit(self, number: int, changes: DataFrame, **notes: int) -> None:
+    def commit(self, number: int, changes: DataFrame, rewrite: bool = False, **notes: int) -> None:
         """Insert, replace or delete rows.
 
         Args:
             number: Greater than the number of every earlier commit.
             changes: At most one row per key, with one of the ``ACTIONS`` as ``merge_action``.
+            rewrite: Rewrite the whole table, so that no folder in use holds a replaced row.
             notes: Figures to publish together with the rows.
         """
         if number < self.next_commit():
             raise ValueError(f"{self._path} already has commit {number} or a later one")
-        action = F.col("merge_action")
-        rows, measured = observed(
-            changes.select(*self._types, action),
-            **{name: F.count_if(action == name) for name in ACTIONS},
-            key_bytes=F.sum(F.when(action.isin(_REPLACING), row_bytes(self._keys))),
-        )
-        written = self._write(number, rows)
-
-        earlier, figures = self._current(), measured.get
-        manifest = Manifest(
-            folders=[*earlier.folders, written],
-            replaced_key_bytes=earlier.replaced_key_bytes + (figures.pop("key_bytes") or 0),
-            changes=written,
-            figures=figures | notes,
-        )
-        if len(earlier.folders) > self._max_change_folders:
-            base = self._write(number, self._resolve(manifest).drop("commit_no"))
-            manifest = replace(manifest, folders=[base], replaced_key_bytes=0)
-        self._files.publish_text(self._manifest_path(number), json.dumps(asdict(manifest)))
+        written, figures = self._write(changes.withColumn("commit_no", F.lit(number).cast(ID)))
+        folders = [*self.folders(), written]
+        first = 0 if rewrite else self._first_to_rewrite(folders)
+        if first < len(folders):
+            rows = self._resolve(folders[first:])
+            if first == 0:
+                rows = rows.where(F.col("merge_action") != "deleted")
+            size = sum(folder.rows for folder in folders[first:])
+            folders[first:] = [self._write(rows, 1 << (size // ROWS_PER_BUCKET).bit_length())[0]]
+        manifest = {"folders": folders, "changes": written, "figures": figures | notes}
+        self._files.publish_text(self._manifest_path(number), json.dumps(manifest))
 
     def unused_folders(self) -> list[str]:
-        """Folders left by stopped or compacted commits. Removing them is up to the owner."""
-        data, current = f"{self._path}/data", self._current()
-        return [
-            f"{data}/{commit}/{attempt}"
-            for commit in self._files.names(data)
-            for attempt in self._files.names(f"{data}/{commit}")
-            if f"{commit}/{attempt}" not in (*current.folders, current.changes)
-        ]
+        """Folders left by stopped or compacted commits. Only readers of older commits need them."""
+        used = {folder.name for folder in self.folders()}
+        if used:
+            used.add(Folder(*self._manifest(self.commits()[-1])["changes"]).name)
+        data = f"{self._path}/data"
+        return [f"{data}/{name}" for name in self._files.names(data) if name not in used]
+
+    def remove_unused_folders(self) -> list[str]:
+        """Remove the unused folders that this object wrote. Return the others, for their owner."""
+        self._files.remove_own(self.unused_folders())
+        return self.unused_folders()
+
+    def _first_to_rewrite(self, folders: Sequence[Folder]) -> int:
+        """From which folder on to merge, if there are too many or the newest needs buckets."""
+        is_large = folders[-1].rows >= ROWS_PER_BUCKET
+        if is_large or len(folders) > self._max_change_folders + 1:
+            for index, folder in enumerate(folders[:-1]):
+                if sum(later.rows for later in folders[index + 1 :]) >= _REWRITE_SHARE * folder.rows:
+                    return index
+        return len(folders) - is_large
 
     def _manifest_path(self, number: int) -> str:
         return f"{self._path}/commits/{number}.json"
 
-    def _manifest(self, number: int) -> Manifest:
-        return Manifest(**json.loads(self._files.read_text(self._manifest_path(number))))
+    def _manifest(self, number: int) -> dict:
+        return json.loads(self._files.read_text(self._manifest_path(number)))
 
-    def _current(self) -> Manifest:
-        commits = self.commits()
-        return self._manifest(commits[-1]) if commits else Manifest()
+    def _live(self, rows: DataFrame, *more: Column) -> DataFrame:
+        return rows.where(F.col("merge_action") != "deleted").select(*self._types, *more)
 
-    def _resolve(self, manifest: Manifest) -> DataFrame:
+    def _resolve(self, folders: Sequence[Folder], wanted: Lookup | None = None) -> DataFrame:
         """The rows that no later commit replaced. While those are few, nothing is shuffled."""
-        rows, action = self._scan(manifest.folders), F.col("merge_action")
-        if manifest.replaced_key_bytes:
-            later = self._scan(manifest.folders[1:]).where(action.isin(_REPLACING)).alias("later")
-            if may_broadcast(self._spark, manifest.replaced_key_bytes):
-                later = F.broadcast(later)
-            is_older = F.col("earlier.commit_no") < F.col("later.commit_no")
-            is_replaced = same_keys("earlier", "later", self._keys) & is_older
-            rows = rows.alias("earlier").join(later, is_replaced, "left_anti")
-        return rows.where(action != "deleted")
-
-    def _scan(self, folders: Sequence[str]) -> DataFrame:
+        rows = self._scan(folders, wanted)
+        if not (key_bytes := sum(folder.key_bytes for folder in folders[1:])):
+            return rows
+        later = self._scan(folders[1:], wanted).where(F.col("merge_action").isin(_REPLACING))
+        if may_broadcast(self._spark, key_bytes):
+            later = F.broadcast(later)
+        is_older = F.col("earlier.commit_no") < F.col("later.commit_no")
+        is_replaced = same_keys("earlier", "later", self._keys) & is_older
+        return rows.alias("earlier").join(later.alias("later"), is_replaced, "left_anti")
+
+    def _scan(self, folders: Sequence[Folder], wanted: Lookup | None = None) -> DataFrame:
         types = {**self._types, "merge_action": TEXT, "commit_no": ID}
-        if not folders:
+        if not (paths := [path for folder in folders for path in self._paths(folder, wanted)]):
             return self._no_rows(types)
-        data = f"{self._path}/data"
-        reader = self._spark.read.schema(ddl({**types, "attempt": TEXT})).option("basePath", data)
-        return reader.parquet(*(f"{data}/{name}" for name in folders)).drop("attempt")
-
-    def _write(self, number: int, rows: DataFrame) -> str:
-        name = f"commit_no={number}/attempt={uuid.uuid4().hex}"
-        kept = rows.where(F.col("merge_action") != "ignored")
+        rows = self._spark.read.schema(ddl(types)).parquet(*paths, recursiveFileLookup=True)
+        if wanted is None:
+            return rows
+        return rows.join(wanted.hinted(), F.xxhash64(self._keys[0]) == F.col("key_hash"), "semi")
+
+    def _paths(self, folder: Folder, wanted: Lookup | None) -> list[str]:
+        """Numbers of buckets are powers of two, so a fine bucket lies within one coarse one."""
+        path = f"{self._path}/data/{folder.name}"
+        if wanted is None or folder.buckets == 1:
+            return [path]
+        names = {f"bucket={bucket % folder.buckets}" for bucket in wanted.figures["buckets"]}
+        return [f"{path}/{name}" for name in self._files.names(path) if name in names]
+
+    def _write(self, rows: DataFrame, buckets: int = 1) -> tuple[Folder, dict[str, int]]:
+        """A new folder with all but the ignored rows, and the number of rows per action."""
+        name, action = uuid.uuid4().hex, F.col("merge_action")
+        rows, measured = observed(
+            rows.select(*self._types, action, "commit_no"),
+            **{kind: F.count_if(action == kind) for kind in ACTIONS},
+            key_bytes=F.sum(F.when(action.isin(_REPLACING), row_bytes(self._keys))),
+        )
+        kept = rows.where(action != "ignored")
+        writer = kept.write
+        if buckets > 1:
+            kept = kept.withColumn("bucket", F.pmod(F.xxhash64(self._keys[0]), buckets))
+            writer = kept.hint("rebalance", "bucket").write.partitionBy("bucket")
+        self._files.make_own_folder(f"{self._path}/data/{name}")
         with tuned(kept.sparkSession):
-            kept.write.parquet(f"{self._path}/data/{name}", compression="snappy")
-        return name
+            writer.parquet(f"{self._path}/data/{name}", mode="append", compression="snappy")
+        figures = measured.get
+        key_bytes = figures.pop("key_bytes") or 0
+        return Folder(name, sum(figures.values()) - figures["ignored"], key_bytes, buckets), figures
 
     def _no_rows(self, types: Mapping[str, str]) -> DataFrame:
         row = F.lit(None).cast(f"struct<{ddl(types)}>").alias("row")

@@ -4,18 +4,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visadocket.functions import periods
-from visadocket.functions.cells import text_cell
 from visadocket.functions.columns import has_values, stacked
 from visadocket.functions.measures import filing_total
+from visadocket.jobs.incremental import stored_rivals
 from visadocket.operators.conform import add_helper_columns, type_cells
 from visadocket.operators.versions import KEY_TYPES, changes_from_cells, compare_with_stored
 from visadocket.schema import FILING_TYPES, HELPER_TYPES, ID, ORIGIN_TYPES, TEXT
 from visadocket.sources.keyed_table import KeyedTable
 from visadocket.streaming.job import UpsertJob
 
-# Up to this size, shuffling a table's version columns costs less than reading a batch twice.
-SMALL_TABLE_BYTES = 2**30
-
 
 class LatestFilings(UpsertJob):
     """The clean table, in which a case is replaced only by a later version."""
@@ -27,7 +24,7 @@ class LatestFilings(UpsertJob):
         return stream
 
     def apply(self, batch: DataFrame, number: int) -> None:
-        changes = changes_from_cells(batch, _stored_rivals(self.table, batch))
+        changes = changes_from_cells(batch, stored_rivals(self.table, batch))
         self.table.commit(number, add_helper_columns(changes))
 
 
@@ -54,7 +51,7 @@ class MonthlyTrend(UpsertJob):
 
     def apply(self, batch: DataFrame, number: int) -> None:
         if not self._cases.has_commit(number):
-            compared = compare_with_stored(batch, _stored_rivals(self._cases, batch), ["month"])
+            compared = compare_with_stored(batch, stored_rivals(self._cases, batch), ["month"])
             self._cases.commit(number, compared)
         moves = stacked(("month", F.lit(1)), ("stored_month", F.lit(-1)))
         action = F.when(F.col("filings") == 0, "deleted").otherwise("updated")
@@ -66,15 +63,3 @@ class MonthlyTrend(UpsertJob):
             .agg(filing_total())
         )
         self.table.commit(number, counts.withColumn("merge_action", action))
-
-
-def _stored_rivals(table: KeyedTable, batch: DataFrame) -> DataFrame:
-    """The stored rows to compare a batch with.
-
-    A large table is first narrowed to the batch's cases. While the batch is small, Spark does that
-    by broadcast, and the table's version columns are scanned but not shuffled.
-    """
-    if table.stored_bytes() <= SMALL_TABLE_BYTES:
-        return table.read()
-    arrived = batch.select(text_cell("case_number").alias("arrived")).distinct()
-    return table.read().join(arrived, F.equal_null("case_number", "arrived"), "left_semi")

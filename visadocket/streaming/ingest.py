@@ -1,5 +1,7 @@
 """Append arriving sheet rows and workbook files to history tables, each exactly once."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -11,32 +13,48 @@ from visadocket.streaming.job import StreamJob
 from visadocket.workspace import computed_once
 
 
-class RowHistory(StreamJob):
+class _AppendJob(StreamJob):
+    """A job whose batches each get a folder in its tables, which a replay overwrites."""
+
+    def _write(self, table: str, rows: DataFrame, number: int) -> None:
+        rows.write.parquet(f"{self.folder}/{table}/batch={number}", mode="overwrite")
+
+    def _read(self, table: str, types: dict[str, str]) -> DataFrame:
+        FileSystem(self.spark, self.folder).make_folder(f"{self.folder}/{table}")
+        return self.spark.read.schema(ddl(types)).parquet(f"{self.folder}/{table}").drop("batch")
+
+
+class RowHistory(_AppendJob):
     """Types release rows and appends every version of every case, dropping redelivered rows.
 
-    The state holds only the ids of the rows seen.
+    The state holds only the ids of the rows seen. ``read_releases`` is called for every batch, so
+    a release that is listed while the job runs tags its rows.
     """
 
     TYPES = {**ORIGIN_TYPES, **CLEAN_TYPES}
 
-    def __init__(self, spark: SparkSession, folder: str, releases: DataFrame) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, read_releases: Callable[[], DataFrame]
+    ) -> None:
         super().__init__(spark, folder)
-        self._releases = releases
+        self._read_releases = read_releases
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        rows = conform(tag_sources(stream.dropDuplicates(["row_id"]), self._releases))
-        writer = rows.select(*self.TYPES).writeStream
-        return writer.format("parquet").option("path", f"{self.folder}/table")
+        return stream.dropDuplicates(["row_id"]).writeStream.foreachBatch(self.append)
+
+    def append(self, batch: DataFrame, number: int) -> None:
+        """Write one batch of new rows."""
+        rows = conform(tag_sources(batch, self._read_releases()))
+        self._write("table", rows.select(*self.TYPES), number)
 
     def result(self) -> DataFrame:
-        return self.spark.read.schema(ddl(self.TYPES)).parquet(f"{self.folder}/table")
+        return self._read("table", self.TYPES)
 
 
-class WorkbookIngest(StreamJob):
+class WorkbookIngest(_AppendJob):
     """Appends the typed rows of downloaded workbooks, and lists the files that it rejects.
 
-    Each file is decoded once for both tables. A batch has a folder of its own in each, which a
-    replay of the batch overwrites.
+    Each file is decoded once for both tables.
     """
 
     _ORIGIN = {"workbook_id": ID, "sheet_row": "int", "release_id": ID}
@@ -47,19 +65,13 @@ class WorkbookIngest(StreamJob):
         return super().settings() | workbooks.decoding_settings(self.spark)
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        for table in ("table", "rejected"):
-            FileSystem(self.spark, self.folder).make_folder(f"{self.folder}/{table}")
         return workbooks.decode_workbooks(stream).writeStream.foreachBatch(self.append)
 
     def append(self, decoded: DataFrame, number: int) -> None:
         """Write one batch of decoded workbooks."""
-        tables = {
-            "rejected": workbooks.rejected_workbooks(decoded),
-            "table": conform(workbooks.sheet_rows(decoded)),
-        }
         with computed_once(decoded):
-            for name, rows in tables.items():
-                rows.write.parquet(f"{self.folder}/{name}/batch={number}", mode="overwrite")
+            self._write("rejected", workbooks.rejected_workbooks(decoded), number)
+            self._write("table", conform(workbooks.sheet_rows(decoded)), number)
 
     def result(self) -> DataFrame:
         return self._read("table", self.TYPES)
@@ -67,6 +79,3 @@ class WorkbookIngest(StreamJob):
     def rejected(self) -> DataFrame:
         """The files that gave no rows, and why."""
         return self._read("rejected", self.REJECTED_TYPES)
-
-    def _read(self, table: str, types: dict[str, str]) -> DataFrame:
-        return self.spark.read.schema(ddl(types)).parquet(f"{self.folder}/{table}").drop("batch")

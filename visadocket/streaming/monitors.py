@@ -1,5 +1,7 @@
 """Running figures about arriving release rows. Each row counts once, and every version counts."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,23 +21,41 @@ BURST_MIN_ROWS = 5
 
 
 class SelectionAlerts(UpsertJob):
-    """How many rows of each release match each saved selection, whatever their year."""
+    """How many rows of each release match each saved selection, whatever their year.
+
+    ``read_selections`` is called for every batch, so a selection counts from when it is saved.
+    """
 
     READS = ("row_id", "release_id", "worksite_state", "soc_code", *NAME_COLUMNS)
     TYPES = {"selection_id": ID, "release_id": ID, "matched_rows": ID, "last_row_id": ID}
     KEYS = ("selection_id", "release_id")
 
-    def __init__(self, spark: SparkSession, folder: str, selections: DataFrame) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, read_selections: Callable[[], DataFrame]
+    ) -> None:
         super().__init__(spark, folder)
-        self._selections = SavedSelections(selections)
+        self._read_selections = read_selections
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        rows = type_cells(stream.dropDuplicates(["row_id"]))
-        return (
-            self._selections.match(add_normalized_names(rows))
-            .groupBy(*self.KEYS)
-            .agg(F.count("*").alias("matched_rows"), F.max("row_id").alias("last_row_id"))
-        )
+        return add_normalized_names(type_cells(stream.dropDuplicates(["row_id"])))
+
+    def apply(self, batch: DataFrame, number: int) -> None:
+        # The batch must be evaluated even without any selection, or its row ids are not saved.
+        with computed_once(batch):
+            batch.count()
+            matches = SavedSelections(self._read_selections()).match(batch)
+            totals = (
+                self.table.read()
+                .withColumn("is_new", F.lit(False))
+                .union(matches.select(*self.KEYS, F.lit(1), "row_id", F.lit(True)))
+                .groupBy(*self.KEYS)
+                .agg(
+                    F.sum("matched_rows").alias("matched_rows"),
+                    F.max("last_row_id").alias("last_row_id"),
+                    F.when(F.bool_or("is_new"), "updated").otherwise("ignored").alias("merge_action"),
+                )
+            )
+            self.table.commit(number, totals)
 
 
 class StateWindows(UpsertJob):
@@ -88,7 +108,8 @@ class EmployerBursts(UpsertJob):
     def apply(self, batch: DataFrame, number: int) -> None:
         by_day = batch.groupBy(*self.KEYS, F.col("first_day").alias("last_day"))
         with computed_once(by_day.agg(F.count("*").alias("row_count"))) as days:
-            affected = self.table.read().join(days, "employer_name_norm", "left_semi")
+            stored = self.table.read_near(days.select("employer_name_norm"))
+            affected = stored.join(days, "employer_name_norm", "left_semi")
             pieces = days.withColumn("is_stored", F.lit(False)).unionByName(
                 affected.withColumn("is_stored", F.lit(True))
             )
