@@ -142,7 +142,8 @@ def test_cleaning_saves_both_formats_and_the_rejections(spark, archive_dir, tmp_
         (None, None, None, "Q1"),
         ("A", "later download", datetime(2024, 1, 2), "Q1"),
     ]
-    assert tuples(read_csv(spark, str(output / "stored_filings.csv"))) == tuples(clean)
+    copy = read_csv(spark, str(output / "stored_filings.csv"), dict(clean.dtypes))
+    assert tuples(copy) == tuples(clean)
     rejected = spark.read.parquet(str(output / "rejected_workbooks.parquet"))
     assert tuples(rejected.where("reason != ''"), "workbook_id") == [(2,), (3,), (4,), (5,), (8,)]
 

@@ -4,12 +4,14 @@ import inspect
 import logging
 from argparse import ArgumentParser, ArgumentTypeError, Namespace
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from visadocket.jobs.clean import clean_release_rows, clean_workbook_files, save_clean_table
 from visadocket.jobs.dashboard import clean_and_report, publish_dashboard
 from visadocket.jobs.incremental import FilingStore, ReleaseLoader
+from visadocket.jobs.validate import validate_and_publish_rows
 from visadocket.operators.conform import repair_cells, tag_sources
 from visadocket.operators.enrich import correct_biweekly_wages
 from visadocket.operators.selection import Selection
@@ -78,7 +80,22 @@ def merge(spark: SparkSession, args: Namespace) -> None:
         store.start_from(load_filings(spark, args.data))
     store.merge(*_release_tables(spark, args)).groupBy("merge_action").count().show()
     if args.publish:
-        save_clean_table(store.table.read(), args.publish)
+        save_clean_table(store.filings(), args.publish)
+
+
+def retract(spark: SparkSession, args: Namespace) -> None:
+    """Take a release out of a store again; its cases fall back to their other versions."""
+    store = FilingStore(spark, args.output)
+    changes = store.retract(args.release, load_filings(spark, args.data), *_release_tables(spark, args))
+    changes.groupBy("retract_action").count().show()
+    if args.publish:
+        save_clean_table(store.filings(), args.publish)
+
+
+def validate(spark: SparkSession, args: Namespace) -> None:
+    """Quarantine faulty sheet rows, and publish each case's latest sound version."""
+    outcomes = validate_and_publish_rows(*_release_tables(spark, args), args.output)
+    outcomes.groupBy("outcome").count().show()
 
 
 def load(spark: SparkSession, args: Namespace) -> None:
@@ -96,7 +113,8 @@ def watch(spark: SparkSession, args: Namespace) -> None:
     job_type, open_stream, tables = _STREAM_JOBS[args.job]
     if tables and not args.data:
         raise SystemExit(f"The {args.job} job needs --data, a folder with: {', '.join(tables)}")
-    job = job_type(spark, args.output, *(read_table(spark, args.data, name) for name in tables))
+    readers = (partial(read_table, spark, args.data, name) for name in tables)
+    job = job_type(spark, args.output, *readers)
     stream = open_stream(spark, args.folder)
     if args.every:
         job.start(stream, processingTime=args.every).awaitTermination()
@@ -142,7 +160,11 @@ def build_parser() -> ArgumentParser:
     page.add_argument("--table", default=STORED_FILINGS, help="its name without .parquet or .csv")
     page.add_argument("--fix-biweekly", action="store_true", help="count bi-weekly pay 26 times")
     _add_filters(_add_repair(add(refresh)))
+    _add_repair(add(validate))
     _add_publish(_add_repair(add(merge)))
+    _add_publish(_add_repair(add(retract))).add_argument(
+        "--release", type=int, required=True, metavar="ID", help="the release to take out"
+    )
     _add_publish(_add_repair(add(load))).add_argument(
         "--stop-after", type=int, metavar="N", help="releases to load at most"
     )

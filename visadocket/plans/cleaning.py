@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from visadocket.jobs.clean import clean_release_rows, clean_workbook_files
 from visadocket.jobs.incremental import FilingStore, ReleaseLoader
 from visadocket.jobs.rebuild import rebuild_from_all_sources
+from visadocket.jobs.validate import validate_and_publish_rows
 from visadocket.operators.conform import conform, tag_sources, type_cells
 from visadocket.schema import CELL_TYPES, CLEAN_TYPES, ORIGIN_TYPES
 from visadocket.sources import workbooks
@@ -58,6 +59,31 @@ def upsert_releases(spark: SparkSession, data_dir: str, output_dir: str | None =
     )
 
 
+def retract_release(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, release_id: int = 23
+) -> DataFrame:
+    """Merge all releases into a copy of the stored table, take one out again, and log the changes."""
+    stored, rows, releases = (
+        read_table(spark, data_dir, name) for name in ("stored_filings", "release_rows", "releases")
+    )
+    store = FilingStore(spark, output_dir or scratch_folder(spark, "store"))
+    store.start_from(stored)
+    if not store.table.has_commit(1):
+        store.merge(rows, releases)
+    return store.retract(release_id, stored, rows, releases)
+
+
+def validate_and_publish(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Quarantine faulty sheet rows, publish the latest sound versions, and account for each row."""
+    return validate_and_publish_rows(
+        read_table(spark, data_dir, "release_rows"),
+        read_table(spark, data_dir, "releases"),
+        output_dir or scratch_folder(spark, "validated"),
+    )
+
+
 def resume_release_load(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, first_run: int = 3
 ) -> DataFrame:

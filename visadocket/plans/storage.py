@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from visadocket.analytics.dashboard import date_spans
+from visadocket.jobs.star_schema import StarSchema
 from visadocket.operators.conform import add_helper_columns
 from visadocket.schema import STORED_TYPES
 from visadocket.sources.csv_table import read_csv, write_csv
@@ -36,3 +37,14 @@ def year_partitioned_store(
     path = f"{separate_folder(spark, output_dir, data_dir)}/{STORED_FILINGS}.parquet"
     written = write_by_year(add_helper_columns(read_table(spark, data_dir, STORED_FILINGS)), path)
     return date_spans(written, *YEAR_PARTITIONS)
+
+
+def publish_star_schema(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Save the stored and newly released filings as facts and dimensions whose keys last."""
+    star = StarSchema(spark, output_dir or scratch_folder(spark, "star"))
+    star.start_from(read_table(spark, data_dir, STORED_FILINGS))
+    star.merge(read_table(spark, data_dir, "release_rows"))
+    star.check_keys()
+    return star.flattened()

@@ -1,14 +1,13 @@
 """Turn a table of whole files, such as a download archive, into a folder of files."""
 
-import posixpath
-import uuid
 from collections.abc import Iterator
+from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 
 from visadocket.sources.filesystem import FileSystem
+from visadocket.sources.shared_files import published_file
 
 
 def unpack_files(archive: DataFrame, folder: str, name: Column, content: Column) -> None:
@@ -25,19 +24,13 @@ def unpack_files(archive: DataFrame, folder: str, name: Column, content: Column)
     """
     files = FileSystem(archive.sparkSession, folder)
     files.make_folder(folder)
-    uri = files.uri(folder).replace("s3a://", "s3://", 1)
+    uri = files.uri(folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        storage, root = fs.FileSystem.from_uri(uri)
         for batch in batches:
             for file_name, file_content in zip(*batch.columns):
-                path = f"{root}/{file_name.as_py()}"
-                parent = posixpath.dirname(path)
-                draft = f"{parent}/.draft-{uuid.uuid4().hex}"
-                storage.create_dir(parent)
-                with storage.open_output_stream(draft) as stream:
+                with published_file(f"{uri}/{quote(file_name.as_py())}") as stream:
                     stream.write(file_content.as_buffer())
-                storage.move(draft, path)
             yield batch.select(["name"])
 
     contents = archive.select(name.alias("name"), content.cast("binary").alias("content"))

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from visadocket.operators.conform import type_cells
-from visadocket.schema import CLEAN_TYPES, NUMBER, TEXT, column_for_header, ddl
+from visadocket.schema import TEXT, ddl
 from visadocket.session import tuned
 
 _DIALECT = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
@@ -17,7 +17,6 @@ _WRITE_OPTIONS = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss",
     "partitionOverwriteMode": "static",
 }
-_KNOWN_TYPES = {**CLEAN_TYPES, "wage_annual_from": NUMBER}
 
 
 def write_csv(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
@@ -32,15 +31,6 @@ def read_csv_cells(spark: SparkSession, path: str, schema: str | None = None) ->
     return spark.read.csv(path, schema=schema, multiLine=True, enforceSchema=False, **_DIALECT)
 
 
-def read_csv(spark: SparkSession, path: str, types: Mapping[str, str] | None = None) -> DataFrame:
-    """Read CSV files with one common header as a typed table.
-
-    With ``types``, the header must name exactly those columns. Without, the header decides which
-    columns there are, and those of the clean table get their usual types.
-    """
-    if types:
-        return type_cells(read_csv_cells(spark, path, ddl(dict.fromkeys(types, TEXT))), types)
-    cells = read_csv_cells(spark, path)
-    table = type_cells(cells.toDF(*map(column_for_header, cells.columns)), _KNOWN_TYPES)
-    # CSV cannot tell null from empty text, and a normalized name is never null.
-    return table.fillna("", [name for name in table.columns if name.endswith("_norm")])
+def read_csv(spark: SparkSession, path: str, types: Mapping[str, str]) -> DataFrame:
+    """Read CSV files as a typed table. Their header must name exactly the columns of ``types``."""
+    return type_cells(read_csv_cells(spark, path, ddl(dict.fromkeys(types, TEXT))), types)

@@ -1,116 +1,103 @@
-"""Read a folder of separately saved CSV tables, each with its own header.
+"""Read CSV tables that were saved separately, each with its own header.
 
-Spark's CSV reader applies one header to all files and cannot number a file's records. So each
-file is read as one text and split by built-in functions. That also settles, in the same pass and
-without a shuffle, which helper columns the file lacks. A file must fit in a task's memory; one
-large table with a single header is better read by :func:`visadocket.sources.csv_table.read_csv`.
+Spark's CSV reader applies one header to all files, cannot number a file's records, and rewrites
+quoted line breaks in CRLF files. So tasks stream each file through Python's CSV parser, in batches
+of bounded size. The cells are stored once, which lets many tasks type even a single large file, and
+every later figure read them without parsing again.
 """
 
+import csv
+import io
+from collections.abc import Iterator
+from itertools import islice
+from operator import itemgetter
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from visadocket.functions.cells import year_cell
-from visadocket.functions.columns import any_of
 from visadocket.functions.derived import derived_column
+from visadocket.functions.text import or_empty
 from visadocket.operators.conform import type_cells
-from visadocket.operators.enrich import add_annual_wage, add_normalized_names
-from visadocket.schema import CLEAN_TYPES
+from visadocket.operators.enrich import NAME_COLUMNS
+from visadocket.operators.joins import Lookup
+from visadocket.schema import CLEAN_TYPES, NUMBER, TEXT, YEAR_COLUMNS, column_for_header
+from visadocket.session import tuned
 from visadocket.sources.archive import unpack_files
-from visadocket.workspace import temporary_folder
+from visadocket.sources.shared_files import list_files, open_file
+from visadocket.workspace import materialize_measured, temporary_folder
 
-# A record runs up to the next line break outside quotes, a field up to the next such comma.
-_RECORD = r'(?:[^"\r\n]++|"[^"]*+")++'
-_FIELD = r',((?:"[^"]*+")++|[^,]*+)'
-_BYTE_ORDER_MARK = "\ufeff"
-_COLUMNS = list(CLEAN_TYPES)
+_NORMALIZED = [f"{name}_norm" for name in NAME_COLUMNS]
+_TYPES = {**CLEAN_TYPES, **dict.fromkeys(_NORMALIZED, TEXT), "wage_annual_from": NUMBER}
+_DERIVED = {"primary_date", "received_month", *YEAR_COLUMNS.values(), *_TYPES.keys() - CLEAN_TYPES}
+# In ``header``, a file has one bit for each of its columns.
+_BITS = {name: 1 << position for position, name in enumerate(_TYPES)}
+_ORIGIN = {"uri": pa.string(), "file_name": pa.string(), "header": pa.int64(), "record_no": pa.int32()}
+_RECORDS = pa.schema({**_ORIGIN, **dict.fromkeys(_TYPES, pa.string())})
+_RECORDS_PER_BATCH = 5000
 
 
-def read_saved_tables(spark: SparkSession, folder: str) -> DataFrame:
+def read_saved_tables(spark: SparkSession, path: str, all_columns: bool = True) -> DataFrame:
     """One enriched row per record of every .csv file, with its ``file_name`` and ``record_no``.
 
-    Saved helper values stay, gaps included. Per file, the filing date and the month are derived
-    if their column is absent, and a year also if its column holds no value at all; a derived
-    calendar year renews the month. Locations are never derived.
+    Saved helper values stay, gaps included. Per file, a helper is derived if its column is absent,
+    and a year also if its column holds no value at all; a derived calendar year renews the month.
+    Locations are never derived. Without ``all_columns``, those that no file has are left out.
     """
-    # For the inner form, Spark would add a filter that splits each text twice more.
-    each_record = F.posexplode_outer("records").alias("record_no", "record")
-    cells = (
-        _describe_files(spark, folder)
-        .select("file_name", "positions", "lacks", each_record)
-        .where(F.col("record_no") > 0)
-        .withColumn("fields", _fields(F.col("record")))
-        .withColumns({name: _field_of(F.col("fields"), name) for name in _COLUMNS})
-        .drop("positions", "record", "fields")
-    )
-    return add_annual_wage(add_normalized_names(_complete_helpers(type_cells(cells, CLEAN_TYPES))))
+    parsed = list_files(spark, path, "*.csv").mapInArrow(_parse, from_arrow_schema(_RECORDS))
+    with tuned(spark):
+        cells, found = materialize_measured(parsed, "csv-cells", headers=F.bit_or("header"))
+    has_years = (F.count(year_cell(name)).alias(f"{name}s") for name in YEAR_COLUMNS.values())
+    years = Lookup(cells.groupBy("uri").agg(*has_years))
+    rows = _completed(type_cells(years.join(cells, ["uri"]), _TYPES))
+    present = -1 if all_columns or not found["headers"] else found["headers"]
+    columns = [name for name, bit in _BITS.items() if bit & present or name in _DERIVED]
+    return rows.select("file_name", "record_no", *columns)
 
 
 def read_archived_tables(archive: DataFrame) -> DataFrame:
     """The saved tables in an archive of ``file_id`` and ``file_text``, each row with its file."""
     folder = temporary_folder(archive.sparkSession, "saved-csv")
-    unpack_files(archive, folder, F.format_string("%d.csv", "file_id"), F.col("file_text"))
+    unpack_tables(archive, folder)
     file_id = F.substring_index("file_name", ".", 1).cast("bigint").alias("file_id")
     return read_saved_tables(archive.sparkSession, folder).select(file_id, "*").drop("file_name")
 
 
-def _describe_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Per file: its records, the ``positions`` of the columns, and the helpers it ``lacks``."""
-    header = F.lower(F.replace(F.get("records", 0), F.lit(_BYTE_ORDER_MARK)))
-
-    def column_named(title: Column) -> Column:
-        return F.when(F.trim(title) == "source", "source_tag").otherwise(F.trim(title))
-
-    def has_no_year(name: str) -> Column:
-        def has_year(record: Column) -> Column:
-            return year_cell(_field_of(_fields(record), name)).isNotNull()
-
-        return (_position(name) < 0) | ~F.exists("records", has_year)
-
-    lacks = F.struct(
-        *((_position(name) < 0).alias(name) for name in ("primary_date", "received_month")),
-        *(has_no_year(name).alias(name) for name in ("received_year", "fiscal_year")),
-    )
-    positions = F.array(*(F.array_position("header", name) - 1 for name in _COLUMNS))
-    records = F.regexp_extract_all("value", F.lit(_RECORD), 0)
-    return (
-        spark.read.text(folder, wholetext=True, pathGlobFilter="*.csv")
-        .select("_metadata.file_name", records.alias("records"))
-        .withColumn("header", F.transform(_fields(header), column_named))
-        .withColumn("positions", positions.cast("array<int>"))
-        .withColumn("lacks", lacks)
-    )
-
-
-def _complete_helpers(rows: DataFrame) -> DataFrame:
-    def completed(name: str, *causes: str) -> Column:
-        is_lacking = any_of(F.col("lacks")[cause] for cause in (name, *causes))
-        return F.when(is_lacking, derived_column(name)).otherwise(F.col(name))
-
-    periods = {
-        "received_year": completed("received_year"),
-        "received_month": completed("received_month", "received_year"),
-        "fiscal_year": completed("fiscal_year"),
-    }
-    dated = rows.withColumn("primary_date", completed("primary_date"))
-    return dated.withColumns(periods).drop("lacks")
+def unpack_tables(archive: DataFrame, folder: str) -> None:
+    """Write each ``file_text`` of an archive as ``<file_id>.csv``."""
+    unpack_files(archive, folder, F.format_string("%d.csv", "file_id"), F.col("file_text"))
 
 
-def _fields(record: Column) -> Column:
-    """The fields of a record, with their quoting removed."""
+def _parse(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    csv.field_size_limit(2**31 - 1)
+    records = (record for batch in files for file in batch.to_pylist() for record in _records(**file))
+    while chunk := list(islice(records, _RECORDS_PER_BATCH)):
+        yield pa.record_batch(list(zip(*chunk)), schema=_RECORDS)
 
-    def unquoted(field: Column) -> Column:
-        inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-        return F.when(field.startswith('"'), inner).otherwise(field)
 
-    fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_FIELD), 1)
-    return F.transform(fields, unquoted)
+def _records(uri: str, file_name: str) -> Iterator[tuple]:
+    """The rows of ``_RECORDS`` for one file. Blank lines are no records."""
+    with io.TextIOWrapper(open_file(uri), "utf-8-sig", "replace", newline="") as text:
+        lines = filter(None, csv.reader(text))
+        header = list(map(column_for_header, next(lines, [])))
+        bits = sum(bit for name, bit in _BITS.items() if name in header)
+        pick = itemgetter(*(header.index(name) if name in header else -1 for name in _TYPES))
+        for number, fields in enumerate(lines, 1):
+            padded = fields + [None] * max(len(header) - len(fields), 1)
+            yield uri, file_name, bits, number, *pick(padded)
 
 
-def _position(name: str) -> Column:
-    """Where a file has this column, or -1."""
-    return F.get("positions", _COLUMNS.index(name))
+def _completed(rows: DataFrame) -> DataFrame:
+    lacks = {name: F.col("header").bitwiseAND(_BITS[name]) == 0 for name in _DERIVED}
+    lacks |= {name: F.col(f"{name}s") == 0 for name in YEAR_COLUMNS.values()}
+    lacks["received_month"] |= lacks["received_year"]
 
+    def completed(name: str) -> Column:
+        # CSV cannot tell null from empty text, and a normalized name is never null.
+        saved = or_empty(name) if name in _NORMALIZED else F.col(name)
+        return F.when(lacks[name], derived_column(name)).otherwise(saved)
 
-def _field_of(fields: Column, name: str) -> Column:
-    """The field of one column; null if the file has no such column."""
-    return F.get(fields, _position(name))
+    dated = rows.withColumn("primary_date", completed("primary_date"))
+    return dated.withColumns({name: completed(name) for name in _DERIVED - {"primary_date"}})

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from visadocket.operators.enrich import enrich
 from visadocket.schema import CELL_TYPES, ID, ORIGIN_TYPES, STORED_TYPES, TEXT, YEAR, ddl
-from visadocket.sources.csv_table import read_csv
+from visadocket.sources.editions import current_edition
 from visadocket.sources.filesystem import FileSystem
 from visadocket.sources.parquet_table import read_parquet
+from visadocket.sources.saved_csv import read_saved_tables
 
 STORED_FILINGS = "stored_filings"
 
@@ -45,13 +46,14 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def load_filings(spark: SparkSession, data_dir: str, name: str = STORED_FILINGS) -> DataFrame:
     """The enriched filing table, from ``<name>.parquet`` if that exists, else ``<name>.csv``.
 
-    A corrupt Parquet table is an error. Falling back would hide the damage behind a CSV copy that
-    may be out of date.
+    The CSV form is one file, or a folder of files whose headers may differ. A corrupt Parquet table
+    is an error. Falling back would hide the damage behind a CSV copy that may be out of date.
     """
+    data_dir = current_edition(spark, data_dir)
     files = FileSystem(spark, data_dir)
     parquet, csv = f"{data_dir}/{name}.parquet", f"{data_dir}/{name}.csv"
     if files.exists(parquet):
         return enrich(read_parquet(spark, parquet))
     if files.exists(csv):
-        return enrich(read_csv(spark, csv))
+        return read_saved_tables(spark, csv, all_columns=False).drop("file_name", "record_no")
     raise FileNotFoundError(f"Neither {parquet} nor {csv} exists")
