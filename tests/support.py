@@ -10,6 +10,7 @@ from unittest.mock import patch
 import duckdb
 import pyarrow as pa
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from tests.awkward_tables import ARROW_TYPES
@@ -115,3 +116,16 @@ def crash_before_publishing(manifest: str) -> Iterator[None]:
     with patch.object(FileSystem, "publish_text", publish_or_crash):
         with pytest.raises(Exception, match=CRASH):
             yield
+
+
+def failing_once(rows: DataFrame) -> DataFrame:
+    """The same rows, from tasks whose first attempt dies after passing some of them on."""
+
+    def pass_on(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise RuntimeError("simulated loss of an executor")
+
+    packed = rows.selectExpr("struct(*) AS row")
+    return packed.mapInArrow(pass_on, packed.schema).select("row.*")

@@ -1,35 +1,30 @@
 """Results stay right when tasks fail half-way and when nothing is small enough to broadcast."""
 
+from contextlib import ExitStack
+
 import pytest
-from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_same_rows, broadcast_limit, tuples
+from tests.support import (
+    assert_matches_sql,
+    assert_same_rows,
+    broadcast_limit,
+    failing_once,
+    tuples,
+)
 from visadocket.analytics.history import status_changes
 from visadocket.jobs.clean import clean_release_rows
 from visadocket.operators.conform import type_cells
 from visadocket.plans.catalog import named_queries
 from visadocket.plans.duckdb_sql import query_sql
 from visadocket.schema import STORED_TYPES
-from visadocket.session import JOB_SETTINGS
+from visadocket.session import JOB_SETTINGS, tuned
 from visadocket.sources.archive import unpack_files
 from visadocket.sources.filesystem import FileSystem
 from visadocket.sources.keyed_table import KeyedTable
 from visadocket.sources.tables import read_table
 
 
-def failing_once(rows):
-    """The same rows, from tasks whose first attempt dies after passing some of them on."""
-
-    def pass_on(batches):
-        for batch in batches:
-            yield batch
-            if TaskContext.get().attemptNumber() == 0:
-                raise RuntimeError("simulated loss of an executor")
-
-    return rows.mapInArrow(pass_on, rows.schema)
-
-
 def test_retried_tasks_are_neither_written_nor_counted_twice(spark, awkward_dir, tmp_path):
     stored = read_table(spark, awkward_dir, "stored_filings")
     table = KeyedTable(spark, str(tmp_path), STORED_TYPES, ["case_number"])
@@ -57,6 +52,7 @@ def test_a_retry_unpacks_each_file_once(spark, tmp_path):
     "name",
     [
         "employer_groups",
+        "refiled_cases",
         "release_drift",
         "saved_selection_rankings",
         "similar_employer_names",
@@ -93,6 +89,14 @@ def test_a_job_leaves_the_settings_of_the_session_as_they_were(spark, tiny_dir):
     assert not any(spark.conf.get(key, None) for key in JOB_SETTINGS)
 
 
+def test_overlapping_jobs_keep_their_settings_until_the_last_one_ends(spark):
+    with ExitStack() as second:
+        with tuned(spark):
+            second.enter_context(tuned(spark))
+        assert {key: spark.conf.get(key) for key in JOB_SETTINGS} == JOB_SETTINGS
+    assert not any(spark.conf.get(key, None) for key in JOB_SETTINGS)
+
+
 def test_an_existing_folder_is_never_marked_for_removal(spark, tmp_path):
     with pytest.raises(FileExistsError):
         FileSystem(spark, str(tmp_path)).make_temporary_folder(str(tmp_path))

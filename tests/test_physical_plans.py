@@ -6,6 +6,7 @@ from types import SimpleNamespace
 import pytest
 
 from tests.support import plan_of
+from visadocket.operators.conform import type_cells
 from visadocket.operators.selection import Selection, select_filings
 from visadocket.operators.versions import latest_from_cells
 from visadocket.plans import cleaning, dashboard, storage
@@ -70,6 +71,26 @@ def test_no_python_and_no_product_in_the_plan(spark, tiny_dir, name):
     assert not re.search("EvalPython|InArrow|InPandas|CartesianProduct|NestedLoopJoin", plan)
 
 
+def test_only_whole_rows_are_typed_outside_fused_code(spark, tiny_dir):
+    typed = type_cells(read_table(spark, tiny_dir, "release_rows"))
+    assert plan_of(typed).startswith("Project")
+    assert plan_of(typed.select("case_number", "received_date")).startswith("*(1) Project")
+
+
+def test_title_sketches_are_merged_in_two_levels(spark, tiny_dir):
+    plan = plan_of(named_queries()["approx_frequent_job_titles"](spark, tiny_dir))
+    assert re.search(r"partial_approx_top_k_combine(?s:.*)Exchange hashpartitioning", plan)
+
+
+def test_closed_filings_are_not_shuffled_to_find_their_refilings(spark, tiny_dir):
+    assert shuffles(plan_of(named_queries()["refiled_cases"](spark, tiny_dir))) == 0
+
+
+def test_saved_selections_are_matched_only_once_for_their_figures(spark, tiny_dir):
+    figures = named_queries()["saved_selection_kpis"](spark, tiny_dir)
+    assert not any("stored_filings" in file for file in figures.inputFiles())
+
+
 def test_scratch_folders_lie_in_the_shared_folder(spark):
     assert scratch_folder(spark, "x").startswith(spark.conf.get("spark.checkpoint.dir"))
 

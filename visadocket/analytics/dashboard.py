@@ -39,6 +39,10 @@ PREVIEW_COLUMNS = (
     "wage_annual_from",
 )
 
+# The column that each pick list offers.
+TITLE_LISTS = {"job_title": "job_title_norm", "soc_title": "soc_title_norm"}
+PICK_LISTS = {**TITLE_LISTS, "state": "worksite_state"}
+
 # What each ranking counts by: a label and, for occupations, a detail.
 RANKING_KEYS = {
     "employer": ("employer_name",),
@@ -70,16 +74,21 @@ def state_choices(filings: DataFrame) -> DataFrame:
     return numbered(states, ["worksite_state"])
 
 
-def title_choices(filings: DataFrame, k: int = PICK_LIST_SIZE) -> DataFrame:
-    """The ``k`` most frequent normalized job titles and occupation titles, from one scan."""
+def choice_counts(filings: DataFrame, lists: Sequence[str] = tuple(PICK_LISTS)) -> DataFrame:
+    """The filings of each ``choice`` of each ``list_name``, from one scan."""
 
     def entry(name: str) -> tuple[Column, Column]:
-        is_loaded = f"{name}_norm" in filings.columns
-        return F.lit(name), F.col(f"{name}_norm") if is_loaded else F.lit(None).cast(TEXT)
+        column = PICK_LISTS[name]
+        return F.lit(name), F.col(column) if column in filings.columns else F.lit(None).cast(TEXT)
+
+    entries = stacked(*map(entry, lists)).alias("list_name", "choice")
+    return count_filings(filings.select(entries), "list_name", "choice")
+
 
-    both = stacked(entry("job_title"), entry("soc_title")).alias("list_name", "title")
-    counts = count_filings(filings.select(both), "list_name", "title")
-    return top_per_group(counts, ["list_name"], most_filings_first("title"), k).drop("filings")
+def title_choices(counts: DataFrame, k: int = PICK_LIST_SIZE) -> DataFrame:
+    """The ``k`` most frequent job titles and occupation titles, from :func:`choice_counts`."""
+    titles = counts.where(F.col("list_name").isin(*TITLE_LISTS)).withColumnRenamed("choice", "title")
+    return top_per_group(titles, ["list_name"], most_filings_first("title"), k).drop("filings")
 
 
 def date_spans(filings: DataFrame, *keys: str) -> DataFrame:

@@ -53,12 +53,17 @@ def find_split_cases(versions: DataFrame) -> DataFrame:
     """Case numbers written in ways that differ only in padding or letter case.
 
     Deduplication compares exact text, so each of the ``spellings`` counts as a filing of its own.
+    They are listed in ``case_numbers``.
     """
     return (
         versions.groupBy("case_number")
         .count()
         .groupBy(normalized("case_number").alias("case_number_norm"))
-        .agg(F.count("*").alias("spellings"), F.sum("count").alias("row_count"))
+        .agg(
+            F.count("*").alias("spellings"),
+            F.sum("count").alias("row_count"),
+            F.sort_array(F.collect_list("case_number")).alias("case_numbers"),
+        )
         .where((F.col("spellings") > 1) & (F.col("case_number_norm") != ""))
     )
 

@@ -5,11 +5,13 @@ from pyspark.sql import DataFrame
 from visadocket.analytics.dashboard import all_rankings, headline_figures
 from visadocket.operators.joins import merge_summaries
 from visadocket.operators.saved_selections import SavedSelections
+from visadocket.workspace import materialize
 
 
 def figures_per_selection(filings: DataFrame, selections: SavedSelections) -> DataFrame:
     """The year and headline figures of each selection; one without matches has 0, 0 and null."""
-    figures = headline_figures(selections.match(filings), ["selection_id"])
+    matches = selections.match(filings).select("selection_id", "employer_name_norm", "wage_annual_from")
+    figures = headline_figures(materialize(matches, "matches"), ["selection_id"])
     merged = merge_summaries(["selection_id"], selections.years().drop("year_type"), figures)
     return merged.fillna({"filings": 0, "employers": 0})
 

@@ -55,7 +55,12 @@ def publish_dashboard(filings: DataFrame, selection: Selection, output_dir: str)
         latest = latest_year(months, selection.year_type)
         if selection.year is None:
             selection = replace(selection, year=latest)
-        selected = _materialize_selection(filings, selection)
+        selected, choices = run_together(
+            filings.sparkSession,
+            partial(_materialize_selection, filings, selection),
+            partial(materialize, dashboard.choice_counts(filings), "choices"),
+        )
+        states = choices.where("list_name = 'state'").withColumnRenamed("choice", "worksite_state")
 
         caption = periods.period_label("first_day", "last_day")
         tables = {
@@ -64,8 +69,8 @@ def publish_dashboard(filings: DataFrame, selection: Selection, output_dir: str)
             "wages": dashboard.wage_bins(selected),
             "years": dashboard.year_choices(months).withColumn("caption", caption),
             "coverage": dashboard.coverage_by_year(months),
-            "states": dashboard.state_choices(filings),
-            "titles": dashboard.title_choices(filings),
+            "states": dashboard.state_choices(states),
+            "titles": dashboard.title_choices(choices),
         }
         export_path, *saved = run_together(
             filings.sparkSession,

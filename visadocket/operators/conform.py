@@ -11,7 +11,6 @@ from visadocket.functions.cells import typed_cell
 from visadocket.functions.columns import built_once, quoted, unfused
 from visadocket.functions.derived import derived_columns
 from visadocket.functions.repairs import REPAIRS
-from visadocket.operators.joins import Lookup
 from visadocket.schema import (
     DATE_COLUMNS,
     FILING_TYPES,
@@ -80,8 +79,11 @@ def add_helper_columns(filings: DataFrame) -> DataFrame:
 
 
 def tag_sources(rows: DataFrame, releases: DataFrame) -> DataFrame:
-    """Append the ``source_tag`` of each row's release, null for an unknown release."""
-    return Lookup(releases.select("release_id", "source_tag")).join(rows, ["release_id"], "left")
+    """Append the ``source_tag`` of each row's release, null for an unknown release.
+
+    There are four releases a year, and Spark broadcasts their list by the size of its file.
+    """
+    return rows.join(releases.select("release_id", "source_tag"), "release_id", "left")
 
 
 def conform(cells: DataFrame) -> DataFrame:

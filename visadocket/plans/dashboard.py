@@ -12,8 +12,9 @@ from visadocket.operators.selection import (
     select_filings,
 )
 from visadocket.schema import CALENDAR, FISCAL
-from visadocket.sources.tables import load_filings, read_table
-from visadocket.workspace import save_named, scratch_folder
+from visadocket.sources.saved_csv import unpack_tables
+from visadocket.sources.tables import STORED_FILINGS, load_filings, read_table
+from visadocket.workspace import save_named, scratch_folder, temporary_folder
 
 OPENING_PAGE = Selection(CALENDAR)
 RUNNING_FISCAL_YEAR = Selection(FISCAL)
@@ -63,6 +64,18 @@ def releases_to_dashboard(
     )
 
 
+def csv_files_to_dashboard(
+    spark: SparkSession,
+    data_dir: str,
+    selection: Selection = CALENDAR_2023,
+    output_dir: str | None = None,
+) -> DataFrame:
+    """Save a whole dashboard page from the tables that exist only as CSV; return its panels."""
+    csv_only = temporary_folder(spark, "csv-only")
+    unpack_tables(read_table(spark, data_dir, "csv_files"), f"{csv_only}/{STORED_FILINGS}.csv")
+    return dashboard_report(spark, csv_only, selection, output_dir)
+
+
 def export_selection(
     spark: SparkSession,
     data_dir: str,
@@ -122,7 +135,8 @@ def available_states(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def popular_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 200 job titles and 200 occupation titles to choose from."""
-    return dashboard.title_choices(load_filings(spark, data_dir))
+    counts = dashboard.choice_counts(load_filings(spark, data_dir), list(dashboard.TITLE_LISTS))
+    return dashboard.title_choices(counts)
 
 
 def year_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

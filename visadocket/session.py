@@ -3,6 +3,8 @@
 Only speed depends on them; every job gives the same result in any session.
 """
 
+import threading
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 
@@ -25,6 +27,10 @@ _APPLICATION_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# How many running jobs rely on each default that the library has set, by session and setting.
+_users: Counter[tuple[int, str]] = Counter()
+_users_lock = threading.Lock()
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -48,12 +54,23 @@ def tuned(spark: SparkSession, more: Mapping[str, str] | None = None) -> Abstrac
 
 @contextmanager
 def session_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """For the length of a ``with`` block, apply those settings that the session leaves open."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    """For the length of a ``with`` block, apply those settings that the session leaves open.
+
+    Jobs may overlap in threads. A setting goes only when the last job that relies on it ends.
+    """
+    with _users_lock:
+        for key, value in settings.items():
+            if spark.conf.get(key, None) is None:
+                spark.conf.set(key, value)
+                _users.setdefault((id(spark), key), 0)
+        held = [(id(spark), key) for key in settings if (id(spark), key) in _users]
+        _users.update(held)
     try:
         yield
     finally:
-        for key in unset:
-            spark.conf.unset(key)
+        with _users_lock:
+            _users.subtract(held)
+            for session, key in held:
+                if not _users[session, key]:
+                    del _users[session, key]
+                    spark.conf.unset(key)
