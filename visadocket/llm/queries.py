@@ -54,9 +54,8 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
     folder = output_dir or temporary_folder(spark, "warc")
     warc.write_archives(read_corpus_table(spark, data_dir, "pages"), folder)
     figures = {"payload_bytes": F.length("payload").cast("long"), "payload_digest": F.sha1("payload")}
-    records = warc.read_archives(spark, folder).withColumns(figures).drop("payload")
-    resolved = warc.resolve_revisits(records, tuple(figures))
-    return resolved.select("page_id", *figures, "record_type", "refers_to")
+    records = warc.read_archives(spark, folder, figures)
+    return records.select("page_id", *figures, "record_type", "refers_to")
 
 
 def stored_token_ids(

@@ -12,14 +12,14 @@ import itertools
 import string
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -53,7 +53,7 @@ _SCANNED = pa.schema(
     {
         **dict.fromkeys([*_TEXT_HEADERS, "archive", "problem"], pa.string()),
         **dict.fromkeys(_NUMBER_HEADERS, pa.int64()),
-        "block": pa.binary(),
+        **dict.fromkeys(["block", "payload"], pa.binary()),
     }
 )
 _DESCRIPTION = "page_id url captured_at record_type record_id refers_to_id archive".split()
@@ -106,39 +106,45 @@ def write_archives(
     written.write.save(format="noop", mode="append")
 
 
-def read_archives(spark: SparkSession, folder: str) -> DataFrame:
+def read_archives(
+    spark: SparkSession, folder: str, of_payload: Mapping[str, Column] | None = None
+) -> DataFrame:
     """The responses and revisits in a folder's ``.warc`` and ``.warc.gz`` files.
 
     The columns are ``page_id``, ``url``, ``captured_at``, ``record_type``, ``record_id``,
-    ``refers_to_id``, ``archive``, ``payload`` and ``problem``. A revisit has no payload of its
-    own; see :func:`resolve_revisits`. Damage never stops the job. It gives a row without payload,
-    whose ``problem`` is 'missing segment', 'wrong total length', 'broken framing' or, for the rest
-    of a file, 'unreadable archive'.
+    ``refers_to_id``, ``archive``, ``problem``, ``payload`` and ``refers_to``. A revisit has the
+    payload of its response and that page's id as ``refers_to``, or nulls if the folder lacks it.
+
+    Damage never stops the job. It gives a row without payload, whose ``problem`` is 'missing
+    segment', 'wrong total length', 'broken framing' or, for the rest of a file, 'unreadable archive'.
+
+    Args:
+        spark: The session.
+        folder: Where the archives lie, at any depth.
+        of_payload: Expressions over ``payload`` to return in its place. They are evaluated as the
+            archives are read, so that only their results are stored and joined.
     """
+    wanted = of_payload or {"payload": F.col("payload")}
+    results = [value.alias(name) for name, value in wanted.items()]
     paths = (
         spark.read.format("binaryFile")
         .options(pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
         .load(folder)
         .select(F.col("_metadata.file_path").alias("uri"))
     )
-    records = materialize(paths.mapInArrow(_scan, from_arrow_schema(_SCANNED)), "warc-records")
-    is_whole = F.col("segment").isNull()
-    blocks = (
-        records.where(is_whole)
-        .select(*_DESCRIPTION, "block", "problem")
-        .unionByName(_reassembled(records.where(~is_whole)))
-        .withColumnRenamed("block", "payload")
-    )
-    return blocks.mapInArrow(_without_framing, blocks.schema.toNullable())
+    scanned = paths.mapInArrow(_scan, from_arrow_schema(_SCANNED))
+    others = [name for name in scanned.columns if name != "payload"]
+    records = materialize(scanned.select(*others, *results), "warc-records")
 
+    is_whole = F.col("segment").isNull()
+    blocks = _reassembled(records.where(~is_whole)).withColumnRenamed("block", "payload")
+    decoded = blocks.mapInArrow(_without_framing, blocks.schema.toNullable())
+    joined = materialize(decoded.select(*_DESCRIPTION, "problem", *results), "warc-joined")
+    whole = records.where(is_whole).select(joined.columns)
+    return _with_revisits_resolved(whole.union(joined), wanted)
 
-def resolve_revisits(records: DataFrame, inherited: tuple[str, ...] = ("payload",)) -> DataFrame:
-    """Give each revisit the ``inherited`` columns of its response, and that page as ``refers_to``.
 
-    They are null if the response is not among ``records``. To move less data, first replace the
-    payload by what is needed of it.
-    """
-    records = materialize(records, "warc-captures")
+def _with_revisits_resolved(records: DataFrame, inherited: Iterable[str]) -> DataFrame:
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     revisits, others = records.where(is_revisit), records.where(~is_revisit)
     wanted = revisits.select(F.col("refers_to_id").alias("record_id")).distinct()
@@ -211,7 +217,7 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for uri in itertools.chain.from_iterable(batch["uri"].to_pylist() for batch in batches):
         for row in _archive_rows(uri):
             rows.append(row)
-            size += len(row.get("block", b"")) + len(uri)
+            size += len(row.get("block") or row.get("payload") or b"") + len(uri)
             if size >= SLICE_BYTES:
                 yield pa.RecordBatch.from_pylist(rows, _SCANNED)
                 rows, size = [], 0
@@ -220,7 +226,7 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _archive_rows(uri: str) -> Iterator[dict]:
-    """The records of one file, streamed, so that its size does not matter."""
+    """The records of one file, streamed. Segments keep their block, and others are decoded."""
     with open_file(uri) as file:
         raw = io.BufferedReader(file, SLICE_BYTES)
         stream = gzip.open(raw) if file.read_at(2, 0) == _GZIP_MAGIC else raw
@@ -230,7 +236,8 @@ def _archive_rows(uri: str) -> Iterator[dict]:
                 if headers.get("warc-type") in ("response", "revisit", "continuation"):
                     row = {column: headers.get(name) for column, name in _TEXT_HEADERS.items()}
                     row |= {c: int(headers[n]) for c, n in _NUMBER_HEADERS.items() if n in headers}
-                    yield {**row, "archive": uri, "block": block}
+                    row |= {"block": block} if "segment" in row else _decoded(row, block)
+                    yield {**row, "archive": uri}
         except (ValueError, EOFError, gzip.BadGzipFile, zlib.error):
             yield {"archive": uri, "problem": "unreadable archive"}
 
@@ -262,13 +269,15 @@ def _reassembled(segments: DataFrame) -> DataFrame:
 def _without_framing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Replace the block in the column ``payload`` by the payload itself."""
     for batch in batches:
-        for rows in slices(batch["payload"].fill_null(b"")):
-            part = batch[rows]
-            payloads, problems = [], []
-            for row in part.select(["record_type", "payload", "problem"]).to_pylist():
-                is_sound = row["record_type"] == "response" and row["problem"] is None
-                payload = warc_format.response_payload(row["payload"]) if is_sound else None
-                payloads.append(payload)
-                problems.append("broken framing" if is_sound and payload is None else row["problem"])
-            decoded = {"payload": pa.array(payloads, "binary"), "problem": pa.array(problems, "str")}
-            yield pa.record_batch({**dict(zip(part.column_names, part.columns)), **decoded})
+        schema = pa.schema([field.with_nullable(True) for field in batch.schema])
+        for rows in slices(batch["payload"]):
+            decoded = [row | _decoded(row, row["payload"]) for row in batch[rows].to_pylist()]
+            yield pa.RecordBatch.from_pylist(decoded, schema)
+
+
+def _decoded(record: dict, block: bytes) -> dict:
+    """The ``payload`` and ``problem`` of a record with this whole block."""
+    if record["record_type"] != "response" or record.get("problem"):
+        return {"payload": None, "problem": record.get("problem")}
+    payload = warc_format.response_payload(block)
+    return {"payload": payload, "problem": "broken framing" if payload is None else None}
