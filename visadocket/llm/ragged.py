@@ -26,11 +26,11 @@ class Ragged(NamedTuple):
     @classmethod
     def of_bytes(cls, column: pa.Array, dtype: str = "u1") -> "Ragged":
         """A view of a string or binary column without nulls, read as numbers of type ``dtype``."""
-        column = column.cast(pa.large_binary())
         _, offsets, data = column.buffers()
-        offsets = np.frombuffer(offsets, np.int64, len(column) + 1, 8 * column.offset)
+        width = 8 if column.type in (pa.large_string(), pa.large_binary()) else 4
+        offsets = np.frombuffer(offsets, f"i{width}", len(column) + 1, width * column.offset)
         values = np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]].view(dtype)
-        return cls(values, (offsets - offsets[0]) // values.itemsize)
+        return cls(values, np.subtract(offsets, offsets[0], dtype=np.int64) // values.itemsize)
 
     @property
     def lengths(self) -> np.ndarray:

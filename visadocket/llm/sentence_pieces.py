@@ -117,8 +117,9 @@ class PieceCodec:
         rows = (row.values.to_numpy().tolist() for row in ids)
         return pa.array([self._decoder.decode(row) if row else "" for row in rows], pa.string())
 
-    def _segment(self, words: list[str]) -> Ragged:
-        ids = pa.array(self._segmenter.encode(words, num_threads=1), pa.list_(pa.uint32()))
+    def _segment(self, words: pa.StringArray) -> Ragged:
+        encoded = self._segmenter.encode(list(words.to_numpy(zero_copy_only=False)), num_threads=1)
+        ids = pa.array(encoded, pa.list_(pa.uint32()))
         return Ragged(ids.values.to_numpy().astype(ID_TYPE), ids.offsets.to_numpy())
 
     def _lengths(self, ids: Ragged, normalized: Ragged) -> np.ndarray:

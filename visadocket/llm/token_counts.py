@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from tokenizers.pre_tokenizers import ByteLevel
 
 from visadocket.llm.merge_transducer import MAX_STATES, Merges, MergeTransducer
+from visadocket.llm.plain_words import merge_pairs, token_bytes
 from visadocket.llm.ragged import Ragged, offsets_of
 from visadocket.llm.split_transducer import SplitTransducer
 from visadocket.llm.tasks import PerWorker, map_texts
@@ -51,7 +52,8 @@ class TokenCounter:
         parsed = json.loads(definition)
         split = ByteLevel(add_prefix_space=False).pre_tokenize_str
         self._splitter = SplitTransducer(lambda text: len(split(text)) == 1)
-        self._merger = MergeTransducer(Merges(_byte_merges(parsed["model"]["merges"])), max_states)
+        merges = [(token_bytes(a), token_bytes(b)) for a, b in merge_pairs(parsed["model"])]
+        self._merger = MergeTransducer(Merges(merges), max_states)
         added = sorted((token["content"] for token in parsed["added_tokens"]), key=len, reverse=True)
         self._added = "|".join(map(re.escape, added))
 
@@ -71,14 +73,6 @@ class TokenCounter:
         return Ragged(counts[coded.indices.to_numpy()], first_words).sums()
 
 
-def _byte_merges(merges: list) -> list[tuple[bytes, bytes]]:
-    """The merges as bytes. The file shows a byte that is not printable as U+0100 and onwards."""
-    hidden = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]
-    unhide = dict(enumerate(hidden, 256))
-    pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in merges)
-    return [tuple(part.translate(unhide).encode("latin-1") for part in pair) for pair in pairs]
-
-
 def _is_plain_byte_level(definition: dict) -> bool:
     splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
     return (

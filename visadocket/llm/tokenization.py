@@ -15,14 +15,15 @@ from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
 from visadocket.llm.characters import CharacterTable, character_before
+from visadocket.llm.plain_words import PlainWords, merges_by_rank
 from visadocket.llm.ragged import Ragged, offsets_of
 from visadocket.llm.tasks import PerWorker, slices
 
 ID_TYPE = "<u4"
 WORD_OPENERS = " \n.,"
-CACHE_BYTES = 128 * 2**20
+CACHE_BYTES = 64 * 2**20
 _CACHE_ENTRY_BYTES = 140
-_LIBRARY_CALL_BYTES = 16 * 2**10
+_LIBRARY_CALL_BYTES = 128 * 2**10
 
 # Steps of a tokenizer file under which a break before one of WORD_OPENERS depends only on the
 # character before it.
@@ -38,10 +39,8 @@ _WORDS_WITHOUT_SPACES = {
     "behavior": "Removed",
     "invert": True,
 }
-_LOCAL_SPLITTERS = (
-    [{**_BYTE_LEVEL, "use_regex": True}],
-    [_WORDS_WITHOUT_SPACES, {**_BYTE_LEVEL, "use_regex": False}],
-)
+_KEEPS_SPACES = [{**_BYTE_LEVEL, "use_regex": True}]
+_DROPS_SPACES = [_WORDS_WITHOUT_SPACES, {**_BYTE_LEVEL, "use_regex": False}]
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -65,7 +64,7 @@ class WordCache:
 
     def __init__(
         self,
-        encode_words: Callable[[list[str]], Ragged],
+        encode_words: Callable[[pa.StringArray], Ragged],
         may_cut: Callable[[str, str], bool],
         max_bytes: int = CACHE_BYTES,
     ) -> None:
@@ -95,11 +94,11 @@ class WordCache:
         keys = words.to_numpy(zero_copy_only=False)
         ids = np.fromiter(map(self._known.get, keys), object, len(keys))
         unknown = np.flatnonzero(np.equal(ids, None))
-        for part in slices(words.take(unknown), _LIBRARY_CALL_BYTES):
-            at = unknown[part]
-            new = self._encode_words([key.decode() for key in keys[at]])
+        new_words = words.take(unknown).cast(pa.string())
+        for part in slices(new_words, _LIBRARY_CALL_BYTES):
+            at, new = unknown[part], self._encode_words(new_words[part])
             ids[at] = new.to_binary().to_numpy(zero_copy_only=False)
-            size = len(at) * _CACHE_ENTRY_BYTES + sum(map(len, keys[at])) + new.values.nbytes
+            size = len(at) * _CACHE_ENTRY_BYTES + new_words[part].nbytes + new.values.nbytes
             if size <= self._room:
                 self._room -= size
                 self._known.update(zip(keys[at], ids[at]))
@@ -116,8 +115,11 @@ class JsonEncoder:
         self._library = Tokenizer.from_str(definition)
         self._library.no_truncation()
         self._library.no_padding()
-        self.greatest_id = max(self._library.get_vocab().values())
-        self._word_by_word = _works_word_by_word(json.loads(definition))
+        parsed = json.loads(definition)
+        self._word_by_word = _works_word_by_word(parsed)
+        self._plain = None
+        if self._word_by_word and merges_by_rank(parsed["model"], self._library):
+            self._plain = PlainWords(parsed["model"], self._library)
         self._words = WordCache(self._encode_words, self._may_cut)
 
     def encode(self, texts: pa.Array, end_id: int) -> Ragged:
@@ -135,7 +137,17 @@ class JsonEncoder:
             text = self._library.normalizer.normalize_str(text)
         return [word for word, _ in self._library.pre_tokenizer.pre_tokenize_str(text)]
 
-    def _encode_words(self, words: list[str]) -> Ragged:
+    def _encode_words(self, words: pa.StringArray) -> Ragged:
+        if self._plain is None:
+            return self._ask_library(words.to_pylist())
+        is_plain = self._plain.accepts(words)
+        plain = self._plain.encode(words.filter(is_plain))
+        others = self._ask_library(words.filter(~is_plain).to_pylist())
+        both = pa.concat_arrays([plain.to_binary(), others.to_binary()])
+        places = np.where(is_plain, np.cumsum(is_plain), is_plain.sum() + np.cumsum(~is_plain)) - 1
+        return Ragged.of_bytes(both.take(places), ID_TYPE)
+
+    def _ask_library(self, words: list[str]) -> Ragged:
         tokens = self._library.encode(words, is_pretokenized=True, add_special_tokens=False)
         counts = np.bincount(np.array(tokens.word_ids, np.int64), minlength=len(words))
         return Ragged(np.array(tokens.ids, ID_TYPE), offsets_of(counts))
@@ -144,9 +156,11 @@ class JsonEncoder:
 def _works_word_by_word(definition: dict) -> bool:
     normalizer = definition["normalizer"] or {"normalizers": []}
     splitter = definition["pre_tokenizer"] or {}
+    marks_ends = definition["model"].get("end_of_word_suffix")
     return (
         all(step in _LOCAL_NORMALIZERS for step in normalizer.get("normalizers", [normalizer]))
-        and splitter.get("pretokenizers", [splitter]) in _LOCAL_SPLITTERS
+        and splitter.get("pretokenizers", [splitter])
+        == (_DROPS_SPACES if marks_ends else _KEEPS_SPACES)
         and all(
             is_plain_literal(token) and set(token["content"]).isdisjoint(WORD_OPENERS)
             for token in definition["added_tokens"]
