@@ -25,7 +25,7 @@ from visadocket.llm.tokenization import shared_encoder
 from visadocket.workspace import materialize
 
 CAPACITY = 2048
-PIECES_PER_SLICE = 4096
+SLICES = 2**14
 
 
 class Placement(NamedTuple):
@@ -71,13 +71,12 @@ def cut_pieces(
     return map_texts(docs, cut, "doc_id long, piece int, start long, length long, ids binary")
 
 
-def pack_pieces(
-    pieces: DataFrame, capacity: int = CAPACITY, pieces_per_slice: int = PIECES_PER_SLICE
-) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, slices: int = SLICES) -> DataFrame:
     """Give each piece its ``sequence_id`` and its ``offset`` there; a sequence has no holes.
 
     ``pieces`` needs ``doc_id``, ``piece`` and ``length``. Other columns pass through, except that
     the two new ones replace any of the same name. The result does not depend on partitioning.
+    However common a length is, no group of pieces is more than about one of ``slices`` equal parts.
 
     Raises:
         ValueError: If a length is null or not between 1 and ``capacity``.
@@ -97,7 +96,7 @@ def pack_pieces(
     offset = F.col("first_offset") + number % per_sequence * F.col("length")
     placed = F.col("row").withField("sequence_id", sequence_id).withField("offset", offset)
     return (
-        _ranked_by_length(stored, counts, pieces_per_slice)
+        _ranked_by_length(stored, counts, slices)
         .join(F.broadcast(plan), "length")
         .where((rank >= F.col("first_rank")) & (rank < F.col("end_rank")))
         .select(placed.alias("row"))
@@ -119,19 +118,22 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     )
 
 
-def _ranked_by_length(
-    stored: DataFrame, counts: Mapping[int, int], pieces_per_slice: int
-) -> DataFrame:
-    """Number the pieces of each length from 0. A common length is numbered in hashed slices."""
-    slices = [-(-counts.get(n, 1) // pieces_per_slice) for n in range(max(counts, default=0) + 1)]
-    slice_count = F.lit(np.array(slices, np.int32))[F.col("length").cast("int")]
-    sliced = stored.withColumn("slice", F.pmod(F.xxhash64("row.doc_id", "row.piece"), slice_count))
-    earlier = F.sum("count").over(Window.partitionBy("length").orderBy("slice")) - F.col("count")
-    firsts = sliced.groupBy("length", "slice").count().withColumn("earlier", earlier)
+def _ranked_by_length(stored: DataFrame, counts: Mapping[int, int], slices: int) -> DataFrame:
+    """Number the pieces of each length from 0. Each length is hashed into its share of ``slices``."""
+    by_length = np.zeros(max(counts, default=0) + 1)
+    by_length[list(counts)] = list(counts.values())
+    shares = np.ceil(by_length * slices / max(by_length.sum(), 1)).astype(np.int32)
+    share = F.lit(shares)[F.col("length").cast("int")]
+    sliced = stored.withColumn("slice", F.pmod(F.xxhash64("row.doc_id", "row.piece"), share))
+
+    # One row per slice, and one more per length from rounding up, whatever the corpus.
+    sizes = sliced.groupBy("length", "slice").count().toArrow().to_pandas().sort_values("slice")
+    sizes["earlier"] = sizes.groupby("length")["count"].cumsum() - sizes["count"]
+    firsts = stored.sparkSession.createDataFrame(pa.Table.from_pandas(sizes, preserve_index=False))
     in_slice = Window.partitionBy("length", "slice").orderBy(
         "row.doc_id", "row.piece", F.xxhash64(F.col("row").cast("string"))
     )
-    return sliced.join(firsts.hint("shuffle_hash"), ["length", "slice"]).select(
+    return sliced.join(F.broadcast(firsts), ["length", "slice"]).select(
         "row", "length", (F.col("earlier") + F.row_number().over(in_slice) - 1).alias("rank")
     )
 
