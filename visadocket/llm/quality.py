@@ -1,6 +1,5 @@
 """Learn which documents are good from a labelled sample, and score a whole corpus."""
 
-import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,7 +25,8 @@ def train_quality_model(
     """Fit a model on the whole texts of a bounded sample of the labelled documents.
 
     Only the text is an input. Labels other than 0 and 1, and labels of unknown documents, are
-    ignored; of conflicting labels the 1 counts. Without any label, every score is 0.5.
+    ignored; of conflicting labels the 1 counts. Rows that share an id are one example. Without any
+    label, every score is 0.5.
 
     Args:
         docs: ``doc_id`` and ``text``.
@@ -45,7 +45,12 @@ def train_quality_model(
         .orderBy(draw)
         .limit(sample_docs)
     )
-    sample = id_and_text(docs).join(F.broadcast(chosen), "doc_id").select(draw, "label", "text")
+    sample = (
+        id_and_text(docs)
+        .join(F.broadcast(chosen), "doc_id")
+        .groupBy(draw, "label")
+        .agg(F.max("text").alias("text"))
+    )
 
     def featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
@@ -62,7 +67,7 @@ def train_quality_model(
     fitted = (
         sample.mapInArrow(featurize, "draw long, label int, buckets binary, shares binary")
         .repartition(1)
-        .sortWithinPartitions("draw", "buckets")
+        .sortWithinPartitions("draw")
         .mapInArrow(fit, "embeddings binary, output binary")
         .collect()
     )
@@ -98,12 +103,10 @@ def _score(docs: DataFrame, model: SubwordModel) -> Column:
 
 
 def _examples(batches: Iterator[pa.RecordBatch], room: int) -> Iterator[Example]:
-    """One example for each draw, until ``room`` features are taken."""
-    parts = (batch[part].to_pylist() for batch in batches for part in slices(batch["shares"]))
-    rows = itertools.chain.from_iterable(parts)
-    for _, repeats in itertools.groupby(rows, lambda row: row["draw"]):
-        row = next(repeats)
-        if room > 0:
-            buckets = np.frombuffer(row["buckets"], np.int32)
-            room -= len(buckets)
-            yield Example(buckets, np.frombuffer(row["shares"], np.float32), row["label"])
+    """The first examples, until ``room`` features are taken."""
+    for batch in batches:
+        for label, buckets, shares in zip(batch["label"], batch["buckets"], batch["shares"]):
+            if room > 0:
+                buckets = np.frombuffer(buckets.as_py(), np.int32)
+                room -= len(buckets)
+                yield Example(buckets, np.frombuffer(shares.as_py(), np.float32), label.as_py())

@@ -1,20 +1,15 @@
-"""What the operators' Python tasks share: bounded slices of texts, models and shared files."""
+"""What the operators' Python tasks share: bounded slices of texts, and one model per worker."""
 
-import posixpath
-import uuid
 from collections.abc import Callable, Iterable, Iterator
-from contextlib import contextmanager
 from typing import Any
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 SLICE_BYTES = 2 * 2**20
-_WRITE_BUFFER_BYTES = 2**20
 
 
 def text_or_empty(column: str = "text") -> Column:
@@ -70,23 +65,3 @@ class PerWorker:
         if "built" not in slot:
             slot["built"] = self._build(slot["source"])
         return slot["built"]
-
-
-def open_file(uri: str) -> pa.NativeFile:
-    """Open a file in shared storage for reading at any position."""
-    storage, path = _locate(uri)
-    return storage.open_input_file(path)
-
-
-@contextmanager
-def published_file(uri: str) -> Iterator[pa.NativeFile]:
-    """Write a file that appears only when complete, so that lost or repeated tasks do no harm."""
-    storage, path = _locate(uri)
-    draft = f"{posixpath.dirname(path)}/.draft-{uuid.uuid4().hex}"
-    with storage.open_output_stream(draft, None, _WRITE_BUFFER_BYTES) as stream:
-        yield stream
-    storage.move(draft, path)
-
-
-def _locate(uri: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(uri.replace("s3a://", "s3://", 1))

@@ -26,17 +26,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from visadocket.llm.ragged import Ragged, offsets_of
-from visadocket.llm.tasks import (
-    SLICE_BYTES,
-    PerWorker,
-    id_and_text,
-    map_texts,
-    open_file,
-    published_file,
-    text_slices,
-)
+from visadocket.llm.tasks import SLICE_BYTES, PerWorker, id_and_text, map_texts, text_slices
 from visadocket.llm.tokenization import ID_TYPE, shared_encoder
 from visadocket.sources.filesystem import FileSystem
+from visadocket.sources.shared_files import open_file, published_file
 
 DICTIONARY_BYTES = 112 * 2**10
 SAMPLE_DOCS = 4000

@@ -24,9 +24,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from visadocket.llm import warc_format
-from visadocket.llm.tasks import SLICE_BYTES, open_file, published_file, slices, text_or_empty
+from visadocket.llm.tasks import SLICE_BYTES, slices, text_or_empty
 from visadocket.operators.joins import Lookup
 from visadocket.sources.filesystem import FileSystem
+from visadocket.sources.shared_files import list_files, open_file, published_file
 from visadocket.workspace import materialize
 
 MIN_REVISIT_BYTES = 1000
@@ -126,12 +127,7 @@ def read_archives(
     """
     wanted = of_payload or {"payload": F.col("payload")}
     results = [value.alias(name) for name, value in wanted.items()]
-    paths = (
-        spark.read.format("binaryFile")
-        .options(pathGlobFilter="*.{warc,warc.gz}", recursiveFileLookup=True)
-        .load(folder)
-        .select(F.col("_metadata.file_path").alias("uri"))
-    )
+    paths = list_files(spark, folder, "*.{warc,warc.gz}")
     scanned = paths.mapInArrow(_scan, from_arrow_schema(_SCANNED))
     others = [name for name in scanned.columns if name != "payload"]
     records = materialize(scanned.select(*others, *results), "warc-records")
