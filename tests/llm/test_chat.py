@@ -11,7 +11,7 @@ from visadocket.llm import chat, queries
 
 EVENTS = "conv_id long, turn long, seq long, kind string, role string, text string"
 MESSAGES = "conv_id long, turn long, role string, text string"
-CONTROL_PARTS = ["#", "###", "\\", "\\h", "b", "e", "n", "</turn>", "</turn", ">", ":", "\n", " ", "é😀"]
+CONTROL_PARTS = [*"#\\ben>:\n é😀", "###", "\\h", "</turn>", "</turn"]
 
 
 def table(spark, rows, schema):

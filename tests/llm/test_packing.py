@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.support import ODD_TEXTS, documents, library_ids, prose
 from tests.support import failing_once, in_order, tuples
@@ -77,14 +78,14 @@ def test_a_hot_length_and_repeated_rows_are_placed_alike_in_any_partitioning(spa
     placed = tuples(pack_pieces(pieces.coalesce(1), 20, slices=16))
     assert placed == tuples(pack_pieces(pieces.repartition(5), 20, slices=16))
     assert [row[:5] for row in placed] == in_order(row[:5] for row in rows)
-    fills = gapless_fills((sequence, offset, length) for _, _, length, _, _, offset, sequence in placed)
+    fills = gapless_fills((sequence, at, length) for _, _, length, _, _, at, sequence in placed)
     assert fills == fills_one_by_one([row[2] for row in rows], 20)
 
 
 @pytest.mark.parametrize("length", [None, 0, 21])
 def test_impossible_pieces_are_refused(spark, length):
     with pytest.raises(ValueError, match="from 1 to 20"):
-        pack_pieces(spark.createDataFrame([(1, 0, length)], "doc_id long, piece int, length long"), 20)
+        pack_pieces(spark.range(1).withColumn("length", F.lit(length).cast("long")), 20)
 
 
 def test_no_documents_give_no_pieces(spark):

@@ -56,7 +56,8 @@ def test_odd_rows_and_labels(spark):
     taught = [(n, prose(n, 40) if n % 2 else junk(n)) for n in range(100, 160)]
     spoilt_late = f"{prose(0, 20_000)} {' '.join(map(junk, range(6000)))}"
     docs = documents(spark, [*taught, *taught[:4], *enumerate(ODD_TEXTS), (None, spoilt_late)])
-    marks = [(n, n % 2) for n, _ in taught] + [(101, 0), (0, 0), (1, None), (2, 7), (None, 1), (9999, 1)]
+    marks = [(n, n % 2) for n, _ in taught]
+    marks += [(101, 0), (0, 0), (1, None), (2, 7), (None, 1), (9999, 1)]
     model = quality.train_quality_model(docs, labels(spark, marks))
     scores = tuples(quality.score_quality(docs, model))
     assert len(scores) == docs.count()

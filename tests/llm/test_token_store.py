@@ -25,7 +25,8 @@ def write(docs, folder, end_id=1, **options):
 
 
 def test_odd_rows_come_back_in_order_with_wide_ids(spark, tmp_path):
-    rows = [(None, "no id"), (-4, "twice"), (-4, "twice"), *enumerate([*ODD_TEXTS, prose(0, 400_000)])]
+    rows = [(None, "no id"), (-4, "twice"), (-4, "twice")]
+    rows += enumerate([*ODD_TEXTS, prose(0, 400_000)])
     folder = tmp_path / "100% sure é"
     write(failing_once(documents(spark, reversed(rows))), folder, end_id=70_000, shards=4)
     ids = [stored_ids(text, end_id=70_000) for _, text in rows]

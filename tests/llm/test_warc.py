@@ -80,9 +80,10 @@ def test_segments_are_joined_across_files_and_damage_is_reported(spark, tmp_path
     block = HEAD + b"4\r\n\xff\x00\xc3\xa9\r\n0\r\n\r\n"
     first, second, third = block[:-10], block[-10:-8], block[-8:]
     size = len(block)
-    folded = b"WARC/1.0\r\nWARC-Type:\r\n response\r\nWARC-Record-ID: plain\r\nContent-Length: 2\r\n"
+    folded = b"WARC/1.0\r\nWARC-Type:\r\n response\r\nWARC-Record-ID: plain\r\n"
+    folded += b"Content-Length: 2\r\n\r\nhi"
     files = {
-        "a.warc": [segment("ok", 3, third, size), segment("gap", 3, third, size), folded + b"\r\nhi"],
+        "a.warc": [segment("ok", 3, third, size), segment("gap", 3, third, size), folded],
         "b.warc.gz": [
             *(segment(name, 1, first) for name in ("ok", "gap", "open", "short")),
             *(segment(name, 2, second) for name in ("ok", "ok", "open")),
@@ -116,4 +117,5 @@ def test_no_pages_give_no_records(spark, tmp_path):
 
 
 def test_sample_pages_match_their_sql(spark, tiny_dir):
-    assert_matches_sql(queries.archived_pages(spark, tiny_dir), tiny_dir, queries.ARCHIVED_PAGES_SQL)
+    archived = queries.archived_pages(spark, tiny_dir)
+    assert_matches_sql(archived, tiny_dir, queries.ARCHIVED_PAGES_SQL)

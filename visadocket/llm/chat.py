@@ -67,7 +67,7 @@ def fold_events(events: DataFrame) -> DataFrame:
 def render(
     messages: DataFrame, trained_roles: Sequence[str] = ("assistant",), part: Column | None = None
 ) -> DataFrame:
-    """One row per conversation: ``conv_id``, ``part``, the ``formatted`` text and its ``loss_mask``.
+    """Per conversation: ``conv_id``, ``part``, the ``formatted`` text and its ``loss_mask``.
 
     The mask lists the ``start`` and ``length``, in UTF-8 bytes from 0, of each text of the
     ``trained_roles``. Messages go by ``turn``, with a null turn first and ties by role and text.

@@ -105,7 +105,7 @@ def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, slices: int = SLICE
 
 
 def assemble_sequences(placed: DataFrame) -> DataFrame:
-    """One row per sequence: ``sequence_id``, its ``ids``, and its ``pieces`` for attention masks."""
+    """Per sequence: ``sequence_id``, its ``ids``, and its ``pieces`` for attention masks."""
     parts = F.array_sort(F.collect_list(F.struct("offset", "doc_id", "piece", "length", "ids")))
     return (
         placed.groupBy("sequence_id")
@@ -119,7 +119,7 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
 
 
 def _ranked_by_length(stored: DataFrame, counts: Mapping[int, int], slices: int) -> DataFrame:
-    """Number the pieces of each length from 0. Each length is hashed into its share of ``slices``."""
+    """Number the pieces of each length from 0, hashed into that length's share of ``slices``."""
     by_length = np.zeros(max(counts, default=0) + 1)
     by_length[list(counts)] = list(counts.values())
     shares = np.ceil(by_length * slices / max(by_length.sum(), 1)).astype(np.int32)

@@ -44,7 +44,7 @@ class CharacterMap:
     def longest_matches(
         self, utf8: np.ndarray, starts: np.ndarray, limits: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The longest rule at each start, if any: its length, and its replacement's place and length.
+        """At each start, the length of the longest rule, and its replacement's place and length.
 
         All starts walk the trie together, one byte per step, and none reads beyond its limit.
         """

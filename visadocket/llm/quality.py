@@ -54,7 +54,8 @@ def train_quality_model(
 
     def featurize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in text_slices(batches):
-            buckets, shares = zip(*((b.tobytes(), s.tobytes()) for b, s in recipe.bags(part["text"])))
+            bags = (map(np.ndarray.tobytes, bag) for bag in recipe.bags(part["text"]))
+            buckets, shares = zip(*bags)
             yield pa.record_batch(
                 {"draw": part["draw"], "label": part["label"], "buckets": buckets, "shares": shares}
             )
@@ -86,7 +87,7 @@ def score_quality(docs: DataFrame, model: SubwordModel) -> DataFrame:
 def keep_good_documents(
     docs: DataFrame, model: SubwordModel, accept_from: float = ACCEPT_FROM
 ) -> DataFrame:
-    """The rows, with all their columns, that score at least ``accept_from``. Nothing is shuffled."""
+    """The whole rows that score at least ``accept_from``. Nothing is shuffled."""
     return docs.where(_score(docs, model) >= accept_from)
 
 

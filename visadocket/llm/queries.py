@@ -53,7 +53,10 @@ def archived_pages(spark: SparkSession, data_dir: str, output_dir: str | None =
     """Write ``pages`` as WARC archives, and report each page's payload as read back from them."""
     folder = output_dir or temporary_folder(spark, "warc")
     warc.write_archives(read_corpus_table(spark, data_dir, "pages"), folder)
-    figures = {"payload_bytes": F.length("payload").cast("long"), "payload_digest": F.sha1("payload")}
+    figures = {
+        "payload_bytes": F.length("payload").cast("long"),
+        "payload_digest": F.sha1("payload"),
+    }
     records = warc.read_archives(spark, folder, figures)
     return records.select("page_id", *figures, "record_type", "refers_to")
 
@@ -138,20 +141,20 @@ def _is_held_out() -> Column:
 
 
 def chat_report(events: DataFrame) -> DataFrame:
-    """Fold and render a chat log, and report the turns and trained text read back from the output."""
+    """Fold and render a chat log; report the turns and trained text read back from the output."""
     rendered = chat.render(chat.fold_events(events))
     read_back = rendered.select(
         "conv_id",
         "formatted",
         chat.parse_turns(rendered.formatted).alias("turns"),
-        F.array_join(chat.masked_texts(rendered.formatted, rendered.loss_mask), "").alias("trained"),
+        F.array_join(chat.masked_texts(F.col("formatted"), F.col("loss_mask")), "").alias("loss"),
     )
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
     return read_back.select(
         "conv_id",
         F.size("turns").cast("long").alias("n_turns"),
         F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("trained").cast("long").alias("loss_chars"),
-        F.sha2("trained", 256).alias("loss_sha256"),
+        F.length("loss").cast("long").alias("loss_chars"),
+        F.sha2("loss", 256).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"),
     )

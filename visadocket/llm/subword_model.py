@@ -29,7 +29,7 @@ class Example(NamedTuple):
 
 @dataclass(frozen=True)
 class Recipe:
-    """The shape of a model, which has ``2 ** bucket_bits * dimension`` weights, and its training."""
+    """The shape of a model, with ``2 ** bucket_bits * dimension`` weights, and its training."""
 
     bucket_bits: int = 18
     dimension: int = 8

@@ -54,7 +54,8 @@ class TokenCounter:
         self._splitter = SplitTransducer(lambda text: len(split(text)) == 1)
         merges = [(token_bytes(a), token_bytes(b)) for a, b in merge_pairs(parsed["model"])]
         self._merger = MergeTransducer(Merges(merges), max_states)
-        added = sorted((token["content"] for token in parsed["added_tokens"]), key=len, reverse=True)
+        contents = (token["content"] for token in parsed["added_tokens"])
+        added = sorted(contents, key=len, reverse=True)
         self._added = "|".join(map(re.escape, added))
 
     def count(self, texts: pa.Array) -> np.ndarray:

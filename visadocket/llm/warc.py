@@ -117,7 +117,8 @@ def read_archives(
     payload of its response and that page's id as ``refers_to``, or nulls if the folder lacks it.
 
     Damage never stops the job. It gives a row without payload, whose ``problem`` is 'missing
-    segment', 'wrong total length', 'broken framing' or, for the rest of a file, 'unreadable archive'.
+    segment', 'wrong total length', 'broken framing' or, for the rest of a file, 'unreadable
+    archive'.
 
     Args:
         spark: The session.

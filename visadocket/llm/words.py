@@ -34,7 +34,7 @@ def extend_hashes(hashes: np.ndarray, following: np.ndarray) -> np.ndarray:
 
 
 def shingles(words: Ragged, size: int) -> Ragged:
-    """Every run of ``size`` word indexes in each text; a shorter text is one run, padded with -1."""
+    """Every run of ``size`` word indexes in each text. A shorter text is padded with -1."""
     padding = np.maximum(size - words.lengths, 0)
     padded = np.insert(words.values, np.repeat(words.offsets[1:], padding), -1)
     counts = words.lengths + padding - size + 1
