@@ -16,7 +16,8 @@ from visadocket.workspace import materialize
 
 def filter_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a classifier, trained on the folder's ``labels``, rejects."""
-    return keep_good_documents(docs, quality_model(docs, read_corpus_table(spark, sf_dir, "labels")))
+    labels = read_corpus_table(spark, sf_dir, "labels")
+    return keep_good_documents(docs, quality_model(docs, labels))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
