@@ -66,7 +66,7 @@ def test_small_commits_never_rewrite_the_base(spark, tmp_path):
     base, expected = table.folders()[0], {str(n): n for n in range(1000)}
     for number in range(1, 41):
         key, action = str(number // 3), ["updated", "deleted", "inserted"][number % 3]
-        table.commit(number, spark.sql(f"SELECT '{key}' key, -{number}L value, '{action}' merge_action"))
+        table.commit(number, changes(spark, {key: -number}, f"'{action}'"))
         expected[key] = None if action == "deleted" else -number
         assert table.folders()[0] == base
         assert len(table.folders()) <= 17

@@ -69,7 +69,7 @@ def test_evidence_rather_than_length_decides_about_a_typo(spark):
 def test_a_late_row_with_an_earlier_date_changes_no_id(spark, tmp_path):
     def ids(*spellings, registry=None):
         rows = [
-            {"employer_name": name, "employer_fein": "12-0000001", "received_date": datetime(2020, n, 1)}
+            dict(employer_name=name, employer_fein="12-0000001", received_date=datetime(2020, n, 1))
             for name, n in spellings
         ]
         table = filings(spark, rows)
@@ -78,7 +78,8 @@ def test_a_late_row_with_an_earlier_date_changes_no_id(spark, tmp_path):
         return set(tuples(employer_identities(table, registry=registry), "employer_id"))
 
     first, late = ("Acme Inc", 3), ("ACME INC", 2)
-    assert ids(first, registry=str(tmp_path)) == ids(late, registry=str(tmp_path)) == ids(first, late)
+    registry = str(tmp_path)
+    assert ids(first, registry=registry) == ids(late, registry=registry) == ids(first, late)
 
 
 @pytest.mark.parametrize("folder", ["sample_dir", "awkward_dir"])

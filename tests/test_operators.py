@@ -187,7 +187,8 @@ def test_neighbour_search_grows_with_the_items_although_all_share_a_feature(spar
         counts = np.zeros((items, 400), dtype=int)
         counts[:, 0] = 2
         for profile in counts:
-            np.add.at(profile, chance.choices(range(400), [1 / (5 + n) for n in range(400)], k=8), 1)
+            drawn = chance.choices(range(400), [1 / (5 + n) for n in range(400)], k=8)
+            np.add.at(profile, drawn, 1)
         rows = [(item, feature, counts[item, feature]) for item, feature in zip(*counts.nonzero())]
         with patch.object(cosine_neighbours, "_cosines", wraps=cosine_neighbours._cosines) as spy:
             lists = tuples(nearest_neighbours(table(spark, rows, item=ID, feature=ID, count=ID), 5))

@@ -29,16 +29,18 @@ def test_only_a_complete_edition_replaces_the_earlier_one(spark, awkward_dir, tm
         validate.validate_and_publish_rows(rows, sources(spark, awkward_dir)[2], str(tmp_path))
 
     def published():
-        quarantine = spark.read.parquet(f"{current_edition(spark, str(tmp_path))}/quarantine.parquet")
+        clean, edition = load_filings(spark, str(tmp_path)), current_edition(spark, str(tmp_path))
+        quarantine = spark.read.parquet(f"{edition}/quarantine.parquet")
         return (
-            tuples(load_filings(spark, str(tmp_path)), "case_number", "received_month", "source_tag"),
+            tuples(clean, "case_number", "received_month", "source_tag"),
             tuples(quarantine, "case_number", "wage_rate_of_pay_from", "faults"),
         )
 
     publish("A")
     with crash_before_publishing("published/2"):
         publish("B")
-    with patch.object(validate, "tag_sources", lambda rows, _: rows.selectExpr("*", "'' source_tag").limit(0)):
+    no_rows = sources(spark, awkward_dir)[0].limit(0)
+    with patch.object(validate, "tag_sources", return_value=no_rows):
         with pytest.raises(RuntimeError, match="2 rows arrived, but 1"):
             publish("B")
     assert published() == ([("A", "2024-01", "R1")], [("A", " 0", ["wage_not_positive"])])
@@ -53,7 +55,8 @@ def test_star_keys_last_and_lead_to_the_merged_filings(spark, request, tmp_path,
     star = StarSchema(spark, str(tmp_path))
 
     def members():
-        return {(name, *row) for name, table in star.dimensions.items() for row in tuples(table.read())}
+        tables = star.dimensions.items()
+        return {(name, *row) for name, table in tables for row in tuples(table.read())}
 
     star.start_from(stored)
     first_members = members()
@@ -88,7 +91,8 @@ def test_a_retraction_leaves_no_trace_of_the_release(spark, awkward_dir, tmp_pat
 
     for is_repeated in (False, True):
         assert store.retract(3, stored, rows, releases).isEmpty() == is_repeated
-        assert tuples(store.filings(), "to_json(struct(*))") == tuples(never.filings(), "to_json(struct(*))")
+        whole_row = "to_json(struct(*))"
+        assert tuples(store.filings(), whole_row) == tuples(never.filings(), whole_row)
         every_file = spark.read.parquet(str(tmp_path / "store/data"), recursiveFileLookup=True)
         assert every_file.where("release_id = 3").isEmpty()
 

@@ -27,12 +27,13 @@ def report(spark, folder):
 
 def store(folder, columns, *rows):
     """Stored filings; unless a row says otherwise, yearly pay for one job in California in 2023."""
-    usual = dict(received_date="2023-03-01", soc_code="1", worksite_state="CA", wage_unit_of_pay="Year")
+    usual = dict(soc_code="1", worksite_state="CA", wage_unit_of_pay="Year")
+    usual["received_date"] = "2023-03-01"
     filings = [
         {"case_number": str(number), **usual, **dict(zip(columns.split(), row))}
         for number, row in enumerate(rows)
     ]
-    dated = [row | {name: day(row[name]) for name in DATE_COLUMNS if row.get(name)} for row in filings]
+    dated = [row | {key: day(row[key]) for key in DATE_COLUMNS if row.get(key)} for row in filings]
     write_table(folder, "stored_filings", dated)
 
 
@@ -43,7 +44,8 @@ def release(folder, columns, *rows):
 
 def test_merge_preview(folder, report):
     columns = "case_number received_date job_title employer_city"
-    store(folder, columns, *((case, "2023-03-01", "Cook", None) for case in ("tie", "stale", "same")))
+    cases = ("tie", "stale", "same")
+    store(folder, columns, *((case, "2023-03-01", "Cook", None) for case in cases))
     unchanged = ("1", "CA", "Year", 1)
     release(
         folder,
@@ -68,7 +70,8 @@ def test_release_drift(folder, report):
 
 def test_split_case_numbers(folder, report):
     store(folder, "case_number", ["I-1"], ["I-2"], [" "])
-    release(folder, "case_number release_id", *((n, 1) for n in ("i-1", " I-1", "i-1", "I-2", "\t")))
+    cases = ("i-1", " I-1", "i-1", "I-2", "\t")
+    release(folder, "case_number release_id", *((case, 1) for case in cases))
     assert tuples(report("split_case_numbers")) == [("I-1", 3, 4, [" I-1", "I-1", "i-1"])]
 
 
@@ -78,14 +81,16 @@ def test_outliers_and_their_likely_pay_units(folder, report):
     store(folder, f"{WAGE} wage_unit_of_pay", *odd, *borderline, *[(100_000, "Year")] * 13)
     outliers = tuples(report("wage_outliers"), "case_number", "direction")
     assert outliers == list(zip("01234", ["low", "high", "low", "low", "low"]))
-    suggested = tuples(report("pay_unit_suggestions"), "case_number", "suggested_unit", "suggested_wage")
+    columns = ("case_number", "suggested_unit", "suggested_wage")
+    suggested = tuples(report("pay_unit_suggestions"), *columns)
     assert suggested == [("0", "Hour", 104_000), ("1", "Year", 100_000), ("2", "Month", 96_000)]
 
 
 def test_a_tie_at_the_end_of_a_ranking_goes_to_the_smaller_name(folder, report):
     names = [*"ZYXWVUTSRQPONMLKJIHGFEDCBA", "a", "a", None, None, None]
     store(folder, "employer_name job_title", *zip(names, names))
-    employers = tuples(report("top_employers", Selection()), "list_rank", "employer_name", "filings")
+    ranked = report("top_employers", Selection())
+    employers = tuples(ranked, "list_rank", "employer_name", "filings")
     assert (employers[:2], employers[-1]) == ([(1, "a", 2), (2, "A", 1)], (25, "X", 1))
     titles = tuples(report("top_job_titles", Selection()), "list_rank", "job_title_norm", "filings")
     assert (titles[:3], titles[-1]) == ([(1, "", 3), (2, "A", 3), (3, "B", 1)], (25, "X", 1))

@@ -87,7 +87,8 @@ def choice_counts(filings: DataFrame, lists: Sequence[str] = tuple(PICK_LISTS))
 
 def title_choices(counts: DataFrame, k: int = PICK_LIST_SIZE) -> DataFrame:
     """The ``k`` most frequent job titles and occupation titles, from :func:`choice_counts`."""
-    titles = counts.where(F.col("list_name").isin(*TITLE_LISTS)).withColumnRenamed("choice", "title")
+    is_title = F.col("list_name").isin(*TITLE_LISTS)
+    titles = counts.where(is_title).withColumnRenamed("choice", "title")
     return top_per_group(titles, ["list_name"], most_filings_first("title"), k).drop("filings")
 
 

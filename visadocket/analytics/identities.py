@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from visadocket.functions import names
-from visadocket.functions.columns import ColumnOrName, has_values, stacked
+from visadocket.functions.columns import ColumnOrName, has_values
 from visadocket.functions.measures import filing_count, filing_total
 from visadocket.functions.periods import date_label, filing_date
 from visadocket.functions.text import non_empty, normalized
@@ -75,7 +75,9 @@ def _sightings(filings: DataFrame) -> DataFrame:
     )
     day = F.coalesce(date_label(filing_date()), F.lit("undated"))
     return filings.groupBy(*EMPLOYER_FIELDS).agg(
-        filing_count(), F.lit(0).cast(ID).alias("run"), F.min(F.concat(*position, day)).alias("arrival")
+        filing_count(),
+        F.lit(0).cast(ID).alias("run"),
+        F.min(F.concat(*position, day)).alias("arrival"),
     )
 
 
@@ -86,7 +88,8 @@ def _registered(sightings: DataFrame, folder: str) -> DataFrame:
     seen = materialize(sightings.withColumn("description", _description()), "sightings")
     run = table.next_commit()
     new = seen.join(table.read(), "description", "left_anti")
-    table.commit(run, new.withColumns({"run": F.lit(run).cast(ID), "merge_action": F.lit("inserted")}))
+    entry = {"run": F.lit(run).cast(ID), "merge_action": F.lit("inserted")}
+    table.commit(run, new.withColumns(entry))
     counted = table.read().join(seen.select("description", "filings"), "description", "left")
     return counted.fillna({"filings": 0})
 
@@ -140,7 +143,7 @@ def _weak_links(descriptions: DataFrame) -> DataFrame:
     )
 
     def clues(keys: Column, is_seeking: Column) -> DataFrame:
-        rank = F.struct(is_seeking.alias("seeks"), (-F.col("filings")).alias("rarity"), "description")
+        rank = F.struct(is_seeking.alias("seeks"), -F.col("filings"), "description")
         offer = F.struct(rank.alias("rank"), "node").alias("offer")
         return descriptions.select(F.explode(F.array_compact(keys)).alias("clue"), offer)
 

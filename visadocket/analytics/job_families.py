@@ -50,7 +50,8 @@ def _known_jobs(titles: DataFrame, min_filings: int) -> DataFrame:
     part = F.get("parts", 0).alias("part")
     plain = titles.where(F.size("parts") == 1).select(part, "filings")
     plain = plain.withColumn("bare", without_rank("part"))
-    unranked = plain.where(F.col("part") == F.col("bare")).select("bare", F.col("part").alias("job"))
+    job = F.col("part").alias("job")
+    unranked = plain.where(F.col("part") == F.col("bare")).select("bare", job)
     return (
         Lookup(unranked.distinct())
         .join(plain, ["bare"], "left")

@@ -110,7 +110,8 @@ def _first_two_after(
     one decision and two candidates per day.
     """
     first_block = F.floor(F.col("decision_day") / within_days)
-    candidates = top_per_group(cases.drop("decision_day"), ["received_day", *job], ["case_number"], 2)
+    received = cases.drop("decision_day")
+    candidates = top_per_group(received, ["received_day", *job], ["case_number"], 2)
     candidates = candidates.withColumn("block", F.floor(F.col("received_day") / within_days))
     gap = F.col("received_day") - F.col("decision_day")
     refiling = F.struct(

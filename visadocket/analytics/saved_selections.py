@@ -10,7 +10,8 @@ from visadocket.workspace import materialize
 
 def figures_per_selection(filings: DataFrame, selections: SavedSelections) -> DataFrame:
     """The year and headline figures of each selection; one without matches has 0, 0 and null."""
-    matches = selections.match(filings).select("selection_id", "employer_name_norm", "wage_annual_from")
+    columns = ("selection_id", "employer_name_norm", "wage_annual_from")
+    matches = selections.match(filings).select(*columns)
     figures = headline_figures(materialize(matches, "matches"), ["selection_id"])
     merged = merge_summaries(["selection_id"], selections.years().drop("year_type"), figures)
     return merged.fillna({"filings": 0, "employers": 0})

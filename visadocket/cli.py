@@ -86,7 +86,8 @@ def merge(spark: SparkSession, args: Namespace) -> None:
 def retract(spark: SparkSession, args: Namespace) -> None:
     """Take a release out of a store again; its cases fall back to their other versions."""
     store = FilingStore(spark, args.output)
-    changes = store.retract(args.release, load_filings(spark, args.data), *_release_tables(spark, args))
+    stored = load_filings(spark, args.data)
+    changes = store.retract(args.release, stored, *_release_tables(spark, args))
     changes.groupBy("retract_action").count().show()
     if args.publish:
         save_clean_table(store.filings(), args.publish)

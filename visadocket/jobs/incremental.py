@@ -53,7 +53,11 @@ class FilingStore:
         return self.table.read_with_actions(number).drop(*ORIGIN_TYPES)
 
     def retract(
-        self, release_id: int, stored_filings: DataFrame, release_rows: DataFrame, releases: DataFrame
+        self,
+        release_id: int,
+        stored_filings: DataFrame,
+        release_rows: DataFrame,
+        releases: DataFrame,
     ) -> DataFrame:
         """Leave the table as if a release had never arrived, and return what that changed.
 
@@ -71,7 +75,8 @@ class FilingStore:
         versions = _without_origin(stored_filings).unionByName(others).select("*", case)
         winners = latest_per_case(affected.join(versions, ["case"]).drop("retracted_row_id"))
         changes = materialize(
-            affected.table.join(winners.withColumn("retract_action", F.lit("restored")), "case", "left")
+            winners.withColumn("retract_action", F.lit("restored"))
+            .join(affected.table, "case", "right")
             .withColumn("case_number", F.col("case.case_number"))
             .fillna({"retract_action": "removed"}),
             "retraction",

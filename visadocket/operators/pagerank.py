@@ -41,12 +41,13 @@ def _nodes(edges: DataFrame) -> DataFrame:
 
 
 def _step(edges: DataFrame, scores: Lookup, even_share: float, damping: float) -> Lookup:
-    """What each node has ``received`` after one more step; its score is that plus the even share."""
+    """What each node has ``received`` after one more step; its score adds the even share."""
     received = F.col("received")
     flow = damping * (received + even_share) * F.col("weight") / F.col("outbound")
     flows = scores.join(edges.withColumnRenamed("source", "node"), ["node"])
     arrivals = flows.select(F.col("target").alias("node"), flow.alias("received")).unionByName(
-        scores.table.drop("before").withColumnRenamed("received", "before"), allowMissingColumns=True
+        scores.table.drop("before").withColumnRenamed("received", "before"),
+        allowMissingColumns=True,
     )
     totals = (F.zeroifnull(F.sum(name)).alias(name) for name in arrivals.columns[1:])
     return Lookup(

@@ -62,7 +62,7 @@ def upsert_releases(spark: SparkSession, data_dir: str, output_dir: str | None =
 def retract_release(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, release_id: int = 23
 ) -> DataFrame:
-    """Merge all releases into a copy of the stored table, take one out again, and log the changes."""
+    """Merge all releases into a copy of the stored table, take one out, and list the changes."""
     stored, rows, releases = (
         read_table(spark, data_dir, name) for name in ("stored_filings", "release_rows", "releases")
     )

@@ -78,7 +78,8 @@ class KeyedTable:
     def folders(self, number: int | None = None) -> list[Folder]:
         """The folders that make up the table, oldest first, now or after an earlier commit."""
         number = self.next_commit() - 1 if number is None else number
-        return [Folder(*saved) for saved in self._manifest(number)["folders"]] if number >= 0 else []
+        saved = self._manifest(number)["folders"] if number >= 0 else []
+        return [Folder(*fields) for fields in saved]
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -155,7 +156,8 @@ class KeyedTable:
         is_large = folders[-1].rows >= ROWS_PER_BUCKET
         if is_large or len(folders) > self._max_change_folders + 1:
             for index, folder in enumerate(folders[:-1]):
-                if sum(later.rows for later in folders[index + 1 :]) >= _REWRITE_SHARE * folder.rows:
+                later_rows = sum(later.rows for later in folders[index + 1 :])
+                if later_rows >= _REWRITE_SHARE * folder.rows:
                     return index
         return len(folders) - is_large
 
@@ -200,19 +202,20 @@ class KeyedTable:
     def _write(self, rows: DataFrame, buckets: int = 1) -> tuple[Folder, dict[str, int]]:
         """A new folder with all but the ignored rows, and the number of rows per action."""
         name, action = uuid.uuid4().hex, F.col("merge_action")
+        rows = rows.select(*self._types, action, "commit_no")
+        layout = ["bucket"] if buckets > 1 else []
+        if layout:
+            bucket = F.pmod(F.xxhash64(self._keys[0]), buckets)
+            rows = rows.withColumn("bucket", bucket).hint("rebalance", "bucket")
         rows, measured = observed(
-            rows.select(*self._types, action, "commit_no"),
+            rows,
             **{kind: F.count_if(action == kind) for kind in ACTIONS},
             key_bytes=F.sum(F.when(action.isin(_REPLACING), row_bytes(self._keys))),
         )
-        kept = rows.where(action != "ignored")
-        writer = kept.write
-        if buckets > 1:
-            kept = kept.withColumn("bucket", F.pmod(F.xxhash64(self._keys[0]), buckets))
-            writer = kept.hint("rebalance", "bucket").write.partitionBy("bucket")
-        self._files.make_own_folder(f"{self._path}/data/{name}")
-        with tuned(kept.sparkSession):
-            writer.parquet(f"{self._path}/data/{name}", mode="append", compression="snappy")
+        path = f"{self._path}/data/{name}"
+        self._files.make_own_folder(path)
+        with tuned(rows.sparkSession):
+            rows.where(action != "ignored").write.parquet(path, "append", layout, "snappy")
         figures = measured.get
         key_bytes = figures.pop("key_bytes") or 0
         return Folder(name, sum(figures.values()) - figures["ignored"], key_bytes, buckets), figures

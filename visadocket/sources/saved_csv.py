@@ -34,7 +34,7 @@ _TYPES = {**CLEAN_TYPES, **dict.fromkeys(_NORMALIZED, TEXT), "wage_annual_from":
 _DERIVED = {"primary_date", "received_month", *YEAR_COLUMNS.values(), *_TYPES.keys() - CLEAN_TYPES}
 # In ``header``, a file has one bit for each of its columns.
 _BITS = {name: 1 << position for position, name in enumerate(_TYPES)}
-_ORIGIN = {"uri": pa.string(), "file_name": pa.string(), "header": pa.int64(), "record_no": pa.int32()}
+_ORIGIN = dict(uri=pa.string(), file_name=pa.string(), header=pa.int64(), record_no=pa.int32())
 _RECORDS = pa.schema({**_ORIGIN, **dict.fromkeys(_TYPES, pa.string())})
 _RECORDS_PER_BATCH = 5000
 
@@ -72,7 +72,8 @@ def unpack_tables(archive: DataFrame, folder: str) -> None:
 
 def _parse(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     csv.field_size_limit(2**31 - 1)
-    records = (record for batch in files for file in batch.to_pylist() for record in _records(**file))
+    listed = (file for batch in files for file in batch.to_pylist())
+    records = (record for file in listed for record in _records(**file))
     while chunk := list(islice(records, _RECORDS_PER_BATCH)):
         yield pa.record_batch(list(zip(*chunk)), schema=_RECORDS)
 

@@ -17,8 +17,8 @@ _WRITE_BUFFER_BYTES = 2**20
 
 def list_files(spark: SparkSession, path: str, pattern: str) -> DataFrame:
     """The ``uri`` and ``file_name`` of each matching file, dealt to tasks by size but not read."""
-    reader = spark.read.format("binaryFile").options(pathGlobFilter=pattern, recursiveFileLookup=True)
-    return reader.load(path).select(F.col("_metadata.file_path").alias("uri"), "_metadata.file_name")
+    files = spark.read.load(path, "binaryFile", pathGlobFilter=pattern, recursiveFileLookup=True)
+    return files.select(F.col("_metadata.file_path").alias("uri"), "_metadata.file_name")
 
 
 def open_file(uri: str) -> pa.NativeFile:

@@ -44,6 +44,7 @@ class SelectionAlerts(UpsertJob):
         with computed_once(batch):
             batch.count()
             matches = SavedSelections(self._read_selections()).match(batch)
+            action = F.when(F.bool_or("is_new"), "updated").otherwise("ignored")
             totals = (
                 self.table.read()
                 .withColumn("is_new", F.lit(False))
@@ -52,7 +53,7 @@ class SelectionAlerts(UpsertJob):
                 .agg(
                     F.sum("matched_rows").alias("matched_rows"),
                     F.max("last_row_id").alias("last_row_id"),
-                    F.when(F.bool_or("is_new"), "updated").otherwise("ignored").alias("merge_action"),
+                    action.alias("merge_action"),
                 )
             )
             self.table.commit(number, totals)
