@@ -6,7 +6,6 @@ from itertools import combinations, product
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tests.llm.support import documents, link_summary, prose, with_clashing_columns
 from tests.support import broadcast_limit, failing_once, tuples
@@ -37,12 +36,27 @@ def edited(text, seed, edits):
     return " ".join(words)
 
 
+def seated(spark, buckets, core_below):
+    """The seats and core links of nodes that take a tenth of a block each."""
+    rows = [(node, 2, 0.1, list(own)) for node, own in buckets.items()]
+    items = spark.createDataFrame(rows, ["node", "copies", "load", "buckets"])
+    results = seat_in_tiles(
+        items, lambda seats: seats, lambda block, _: block["node"].to_numpy() < core_below
+    )
+    return list(map(tuples, results))
+
+
+def test_the_core_of_a_crowd_meets_only_those_outside_it(spark):
+    seats, core_links = seated(spark, dict.fromkeys(range(3003), [1, 2]), core_below=3000)
+    assert core_links == [(node, 2 * 2999, 0) for node in range(3000)]
+    assert [node for node, *_ in seats if node < 3000] == list(range(3000))
+
+
 def test_each_pair_of_a_bucket_meets_in_one_small_tile(spark):
     chance = random.Random(0)
     buckets = {n: {0 if n % 3 == 0 else -n, *chance.sample(range(1, 900), 2)} for n in range(300)}
-    items = spark.createDataFrame([(n, list(own)) for n, own in buckets.items()], ["node", "buckets"])
     tiles = defaultdict(list)
-    for node, block, *tile in seat_in_tiles(items.withColumn("load", F.lit(0.1))).collect():
+    for node, block, *tile in seated(spark, buckets, core_below=0)[0]:
         tiles[tuple(tile)].append((node, block))
     meetings = Counter(
         (a, b)
@@ -71,7 +85,7 @@ def test_links_and_classes_equal_brute_force(spark, limit):
 
 def test_one_whole_row_of_each_class_stays(spark):
     text = prose(0, 200)
-    rows = [(5, text), (5, text), (7, edited(text, 0, 1)), (7, text), (8, "alone"), (9, "a"), (9, "b")]
+    rows = [(5, text), (5, text), (7, edited(text, 0, 1)), (7, text), (8, "x"), (9, "a"), (9, "b")]
     docs = documents(spark, [*rows, (None, text), (None, text)])
     kept = JaccardJoin().drop_near_duplicates(docs)
     assert kept.dtypes == docs.dtypes
@@ -117,9 +131,11 @@ def test_vector_links_equal_brute_force_at_the_threshold(spark):
     chance = np.random.default_rng(0)
     centres = chance.standard_normal((150, 64))
     points = [at_cosine(chance, c, cosine) for c in centres for cosine in (1, 0.9501, 0.9499)]
-    points += [5 * at_cosine(chance, centres[0], 0.975) for _ in range(120)] + [centres[1]] * 30
+    points += [5 * at_cosine(chance, centres[0], c) for c in [0.975, 0.997] * 60]
+    points += [centres[1]] * 30
     units = np.array(points) / np.linalg.norm(points, axis=1, keepdims=True)
-    summary = link_summary(range(len(points)), np.argwhere(np.triu(units @ units.T >= 0.95, 1)).tolist())
+    links = np.argwhere(np.triu(units @ units.T >= 0.95, 1)).tolist()
+    summary = link_summary(range(len(points)), links)
     table = vectors(spark, list(enumerate(point.tolist() for point in points)))
     assert tuples(near_duplicate_vectors(failing_once(table), block_vectors=25)) == sorted(
         (key, count, root, key == root) for key, (count, root) in summary.items()

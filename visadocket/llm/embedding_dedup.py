@@ -1,7 +1,9 @@
 """Near-duplicate vectors: list each one's cap filters, join on the filters, verify the cosine."""
 
 import hashlib
+import math
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +19,8 @@ THRESHOLD = 0.95
 MISS_RATE = 1e-4
 BLOCK_VECTORS = 1024
 
-_FILTERED = "id long, digest binary, vector array<double>, filters array<long>"
+_FILTERED = "id long, digest binary, vector array<double>, buckets array<long>"
+_ROUNDING = 1e-9
 
 
 def near_duplicate_vectors(
@@ -62,17 +65,18 @@ def near_duplicate_vectors(
     filtered = rows.where(is_usable).mapInArrow(decode, _FILTERED)
     unusable = rows.where(~is_usable).select("id")
     items = Items(filtered.unionByName(unusable, allowMissingColumns=True))
-    seats = seat_in_tiles(
-        items.distinct.select(
-            "node", F.col("filters").alias("buckets"), F.lit(1 / block_vectors).alias("load")
-        )
-    )
-    tiles = (
-        seats.join(items.distinct.select("node", "copies", "vector").hint("merge"), "node")
-        .withColumn("length", F.size("vector"))
-        .groupBy(*TILE, "length")
-    )
-    return items.linked(tiles.applyInArrow(lambda tile: _verify(tile, threshold), LINKS)).select(
+
+    def with_vectors(seats: DataFrame) -> DataFrame:
+        vectors = items.distinct.select("node", "copies", "vector")
+        return seats.drop("copies").join(vectors.hint("merge"), "node")
+
+    # A bucket names the length as well, so that only vectors of one length ever meet.
+    buckets = F.transform("buckets", lambda number: F.struct(number, F.size("vector")))
+    loaded = items.distinct.withColumns({"buckets": buckets, "load": F.lit(1 / block_vectors)})
+    seats, core_links = seat_in_tiles(loaded, with_vectors, partial(_is_in_core, threshold))
+    tiles = with_vectors(seats).groupBy(TILE)
+    links = tiles.applyInArrow(lambda tile: _verify(threshold, tile), LINKS)
+    return items.linked(links.union(core_links)).select(
         F.col("id").alias("vec_id"),
         "n_links",
         F.col("component").alias("component_id"),
@@ -87,12 +91,20 @@ def _with_filters(rows: pa.RecordBatch, codes: ProductCodes, books: np.ndarray)
             "id": rows["id"],
             "digest": [hashlib.sha256(vector).digest()[:16] for vector in vectors],
             "vector": rows["vector"],
-            "filters": codes.list_decode(vectors / norms[:, None], books).to_list(),
+            "buckets": codes.list_decode(vectors / norms[:, None], books).to_list(),
         }
     )
 
 
-def _verify(tile: pa.Table, threshold: float) -> pa.Table:
+def _is_in_core(threshold: float, block: pa.Table, is_witness: np.ndarray) -> np.ndarray:
+    """The centre is the witnesses' mean direction, and the distance is the angle."""
+    vectors, norms = _matrix(block["vector"].combine_chunks())
+    centre = np.sort(vectors[is_witness] / norms[is_witness, None], axis=0).sum(axis=0)
+    least_cosine = math.cos(math.acos(threshold) / 2) + _ROUNDING
+    return vectors @ centre > least_cosine * norms * np.linalg.norm(centre)
+
+
+def _verify(threshold: float, tile: pa.Table) -> pa.Table:
     vectors, norms = _matrix(tile["vector"].combine_chunks())
     left, right, is_pair = tile_sides(tile)
     cosines = vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right])

@@ -32,6 +32,7 @@ from visadocket.workspace import materialize
 # Signatures keep 16 bits of each minimum. A chance match can only keep a candidate, never drop one.
 _VALUE = np.dtype("<u2")
 _WORDS_PER_STEP = 2**20
+_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -87,7 +88,8 @@ class JaccardJoin:
             return untouched
         same_id = Window.partitionBy("id").orderBy(F.xxhash64(F.col("row").cast("string")))
         return untouched.union(
-            marked.where(F.col("stays_once") & (_digest(text_or_empty("row.text")) == marked.digest))
+            marked.where("stays_once")
+            .where(_digest(text_or_empty("row.text")) == F.col("digest"))
             .withColumn("place", F.row_number().over(same_id))
             .where(F.col("place") == 1)
             .select("row.*")
@@ -110,34 +112,36 @@ class JaccardJoin:
     def _linked(self, docs: DataFrame) -> DataFrame:
         schema = "id long, digest binary, n_words long, signature binary"
         items = Items(map_texts(docs, self._sketch, schema))
-        contenders = materialize(self._contenders(items.distinct), "contenders")
-        needed = Lookup(contenders.select(F.col("node").alias("doc_id"), "digest").distinct())
-        texts = (
-            needed.join(id_and_text(docs), ["doc_id"])
-            .where(_digest(F.col("text")) == F.col("digest"))
-            .groupBy(F.col("doc_id").alias("node"))
-            .agg(F.first("text").alias("text"))
-        )
-        tiles = contenders.join(texts.hint("merge"), "node").groupBy(*TILE)
-        return items.linked(tiles.applyInArrow(lambda tile: self._verify(tile), LINKS))
-
-    def _contenders(self, sketches: DataFrame) -> DataFrame:
-        """The texts of each tile that are in a candidate pair after pruning."""
-        width = self.band_rows * _VALUE.itemsize
-        buckets = F.array(
-            [
-                F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width))
-                for band in range(self.bands)
-            ]
-        )
-        load = F.greatest(F.lit(1 / self.block_docs), F.col("n_words") / self.block_words)
-        seats = seat_in_tiles(sketches.select("node", buckets.alias("buckets"), load.alias("load")))
-        seated = seats.join(sketches.drop("n_words").hint("merge"), "node")
+        sketches = items.distinct
+
+        def with_texts(seats: DataFrame) -> DataFrame:
+            needed = Lookup(sketches.select("node", "digest").join(seats, "node", "semi"))
+            texts = (
+                needed.join(id_and_text(docs).toDF("node", "text"), ["node"])
+                .where(_digest(F.col("text")) == F.col("digest"))
+                .groupBy("node")
+                .agg(F.first("text").alias("text"))
+            )
+            return seats.join(texts.hint("merge"), "node")
 
         def prune(tile: pa.Table) -> pa.Table:
             return tile.take(np.union1d(*self._surviving_pairs(tile)))
 
-        return seated.groupBy(*TILE).applyInArrow(prune, seated.schema)
+        seats, core_links = seat_in_tiles(self._in_bands(sketches), with_texts, self._is_in_core)
+        seats = seats.join(sketches.select("node", "copies", "signature").hint("merge"), "node")
+        pruned = seats.groupBy(TILE).applyInArrow(prune, seats.schema)
+        contenders = materialize(pruned, "contenders")
+        tiles = with_texts(contenders).groupBy(TILE)
+        return items.linked(tiles.applyInArrow(lambda t: self._verify(t), LINKS).union(core_links))
+
+    def _in_bands(self, sketches: DataFrame) -> DataFrame:
+        width = self.band_rows * _VALUE.itemsize
+        buckets = [
+            F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width))
+            for band in range(self.bands)
+        ]
+        load = F.greatest(F.lit(1 / self.block_docs), F.col("n_words") / self.block_words)
+        return sketches.withColumns({"buckets": F.array(buckets), "load": load})
 
     def _sketch(self, doc_ids: pa.Array, texts: pa.Array) -> dict:
         words, vocabulary = split_words(pc.utf8_lower(texts))
@@ -189,17 +193,25 @@ class JaccardJoin:
         is_link = common / (sizes[a] + sizes[b] - common) >= self.threshold
         return summarize_links(tile, a[is_link], b[is_link])
 
-    def _shingle_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Each text's number of distinct shingles, and a bit for each that another text has too.
+    def _is_in_core(self, block: pa.Table, is_witness: np.ndarray) -> np.ndarray:
+        """The centre is the set of shingles that most witnesses have."""
+        shingle, text = self._occurrences(block["text"].combine_chunks())
+        centre = 2 * np.bincount(shingle, is_witness[text]) > is_witness.sum()
+        common = np.bincount(text, centre[shingle])
+        distance = 1 - common / (np.bincount(text) + centre.sum() - common)
+        return distance < (1 - self.threshold) / 2 - _ROUNDING
 
-        Shingles are told apart by their words, not by a hash.
-        """
+    def _occurrences(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct pairs of shingle and text. Shingles differ by their words, not by a hash."""
         runs = shingles(split_words(pc.utf8_lower(texts))[0], self.shingle_words)
         flat = Ragged(runs.values.ravel(), np.arange(len(runs.values) + 1) * self.shingle_words)
         numbers = flat.to_binary().dictionary_encode().indices.to_numpy().astype(np.int64)
         entries = np.sort(numbers * len(texts) + runs.row_numbers())
-        shingle, text = np.divmod(entries[np.diff(entries, prepend=-1) > 0], len(texts))
+        return np.divmod(entries[np.diff(entries, prepend=-1) > 0], len(texts))
 
+    def _shingle_sets(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """Each text's number of distinct shingles, and a bit for each that another text has too."""
+        shingle, text = self._occurrences(texts)
         is_shared = np.bincount(shingle) > 1
         bit = (np.cumsum(is_shared) - 1)[shingle][is_shared[shingle]]
         bitsets = np.zeros((len(texts), is_shared.sum() // 64 + 1), np.uint64)

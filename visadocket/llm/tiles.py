@@ -5,20 +5,31 @@ and holds those of their items that share a bucket with the other block. Every c
 meets in exactly one tile, however many buckets it shares, and a crowded bucket is spread over many
 tiles. A task compares a tile's items and reports only each item's number of links and a
 representative of its group there.
+
+A crowd of near copies would still cost the square of its size. But the distances obey the triangle
+inequality: all items within half the link distance of one centre are linked with each other. That
+*core* of a crowd is found in one pass, and its members count as linked without being compared.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from visadocket.operators.components import connected_components
 from visadocket.operators.joins import Lookup, merge_summaries
+from visadocket.operators.ranking import top_per_group
 from visadocket.workspace import materialize
 
 TILE = ["low_block", "high_block"]
 LINKS = "node long, n_links long, root long"
 
+# A crowd's centre is made from this many of its members. Any centre gives the same links.
+_WITNESSES = 7
+_NO_CORE = 0
+
 
 class Items:
     """Rows of ``id``, ``digest`` and content, with equal content reduced to one item.
@@ -29,11 +40,11 @@ class Items:
     """
 
     def __init__(self, rows: DataFrame) -> None:
-        content = F.struct(*(name for name in rows.columns if name not in ("id", "digest")))
+        content = F.struct(rows.drop("id", "digest").columns).alias("content")
         members = (
             rows.groupBy("id")
-            .agg(F.max(F.struct("digest", content.alias("content"))).alias("best"), F.count("*"))
-            .select("id", "best.*", F.col("count(1)").alias("rows"))
+            .agg(F.max(F.struct("digest", content)).alias("best"), F.count("*").alias("rows"))
+            .select("id", "best.*", "rows")
         )
         stored = materialize(members, "members")
         distinct = (
@@ -73,25 +84,106 @@ class Items:
         )
 
 
-def seat_in_tiles(items: DataFrame) -> DataFrame:
-    """``node``, ``TILE`` and ``block`` for each tile that an item is needed in.
+def seat_in_tiles(
+    items: DataFrame,
+    with_content: Callable[[DataFrame], DataFrame],
+    is_in_core: Callable[[pa.Table, np.ndarray], np.ndarray],
+) -> tuple[DataFrame, DataFrame]:
+    """``node``, ``block`` and ``TILE`` wherever an item is needed, and the ``LINKS`` within cores.
 
-    ``items`` has ``node``, the array ``buckets``, and ``load``, the share of a block that it fills.
+    Args:
+        items: ``node``, ``copies``, the array ``buckets``, and ``load``, its share of a block.
+        with_content: Adds to rows with a ``node`` the columns that ``is_in_core`` reads.
+        is_in_core: Given some items, and which of them are witnesses: the items that lie within
+            half the link distance of a centre that depends on the witnesses alone.
     """
-    blocked = _in_blocks(items.select("node", "load", F.explode("buckets").alias("bucket")))
-    visitors = (
-        blocked.groupBy("bucket", "block")
-        .agg((F.count("*") > 1).alias("several"))
-        .groupBy("bucket")
-        .agg(F.sort_array(F.collect_list(F.struct("block", "several"))).alias("visitors"))
+    postings = _anchored(items).withColumn("core", F.lit(_NO_CORE))
+    crowds = _crowds(postings)
+    core_links = postings.select("node", F.lit(0).alias("n_links"), "anchor").limit(0)
+    if not crowds.is_empty:
+        seats = with_content(_crowd_blocks(postings, crowds))
+
+        def select_core(block: pa.Table) -> pa.Table:
+            is_witness = block["is_witness"].to_numpy()
+            members = block.filter(is_in_core(block, is_witness) & ~is_witness)
+            return members.select(["node", "copies", "anchor"])
+
+        schema = "node long, copies long, anchor long"
+        members = seats.groupBy("block").applyInArrow(select_core, schema)
+        cores = Lookup(members.withColumn("core", F.xxhash64("anchor").bitwiseOR(1)))
+        marked = cores.join(postings.drop("core"), members.columns, "left")
+        postings = materialize(marked.fillna({"core": _NO_CORE}), "postings")
+        crowds, core_links = _crowds(postings), _links_within(cores.table)
+    blocked = crowds.join(postings, ["anchor", "core"], "left").withColumn("block", _block())
+    return _seats(blocked), core_links.toDF("node", "n_links", "root")
+
+
+def _anchored(items: DataFrame) -> DataFrame:
+    """A row for each item in each shared bucket, with its smallest bucket mate as ``anchor``.
+
+    Items with the same anchor tend to share their other buckets too, so they share a block.
+    """
+    postings = items.select("node", "copies", "load", F.explode("buckets").alias("bucket"))
+    shared = (
+        postings.groupBy("bucket")
+        .agg(F.min("node").alias("anchor"), F.count("*").alias("size"))
+        .where(F.col("size") > 1)
+        .drop("size")
+    )
+    of_node = Window.partitionBy("node")
+    anchored = {
+        "anchor": F.min("anchor").over(of_node),
+        "is_first": F.row_number().over(of_node.orderBy("bucket")) == 1,
+    }
+    return materialize(Lookup(shared).join(postings, ["bucket"]).withColumns(anchored), "postings")
+
+
+def _crowds(postings: DataFrame) -> Lookup:
+    """The groups that need several ``blocks``."""
+    blocks = F.ceil(F.sum(F.col("load").cast("decimal(20, 9)"))).cast("long").alias("blocks")
+    groups = postings.where("is_first").groupBy("anchor", "core").agg(blocks)
+    return Lookup(groups.where(F.col("blocks") > 1))
+
+
+def _block(part: Column | None = None) -> Column:
+    by_hash = F.pmod(F.xxhash64("node"), F.coalesce("blocks", F.lit(1)))
+    return F.xxhash64("anchor", "core", by_hash if part is None else part)
+
+
+def _crowd_blocks(postings: DataFrame, crowds: Lookup) -> DataFrame:
+    """The members of each crowd in their blocks, and the crowd's witnesses in every one."""
+    members = crowds.join(postings.where("is_first"), ["anchor", "core"])
+    witnesses = (
+        top_per_group(members, ["anchor"], [F.xxhash64("node")], _WITNESSES)
+        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .select("node", "copies", "anchor", _block(F.col("part")), F.lit(True))
+    )
+    seats = members.select("node", "copies", "anchor", _block(), F.lit(False)).union(witnesses)
+    return materialize(seats.toDF("node", "copies", "anchor", "block", "is_witness"), "crowds")
+
+
+def _links_within(cores: DataFrame) -> DataFrame:
+    totals = cores.groupBy("core").agg(F.sum("copies").alias("total"), F.min("node").alias("root"))
+    members = Lookup(totals).join(cores, ["core"])
+    return members.select("node", F.col("total") - F.col("copies"), "root")
+
+
+def _seats(postings: DataFrame) -> DataFrame:
+    """Each node with every block that shares a bucket with it, except those of its own core."""
+    core = F.col("core")
+    strangers = F.filter("visitors", lambda visitor: (core == _NO_CORE) | (visitor.core != core))
+    to_meet = (
+        postings.groupBy("bucket")
+        .agg(F.sort_array(F.collect_set(F.struct("block", "core"))).alias("visitors"))
+        .withColumn("core", F.explode(F.array_distinct("visitors.core")))
+        .select("bucket", "core", strangers["block"].alias("others"))
     )
-    met = F.filter("visitors", lambda visitor: visitor.several | (visitor.block != F.col("block")))
     return (
-        Lookup(visitors)
-        .join(blocked, ["bucket"])
+        Lookup(to_meet)
+        .join(postings, ["bucket", "core"])
         .groupBy("node", "block")
-        .agg(F.array_distinct(F.flatten(F.collect_set(met["block"]))).alias("met"))
-        .select("node", "block", F.explode("met").alias("other"))
+        .agg(F.array_distinct(F.flatten(F.collect_set("others"))).alias("others"))
+        .select("node", "block", F.explode("others").alias("other"))
         .select(
             "node",
             "block",
@@ -101,33 +193,6 @@ def seat_in_tiles(items: DataFrame) -> DataFrame:
     )
 
 
-def _in_blocks(postings: DataFrame) -> DataFrame:
-    """The postings of shared buckets, each with the ``block`` of its node.
-
-    Nodes with the same smallest bucket mate, their anchor, tend to share their other buckets too,
-    so they share a block. An anchor with more than a block's load is split by hash.
-    """
-    shared = (
-        postings.groupBy("bucket")
-        .agg(F.min("node").alias("anchor"), F.count("*").alias("size"))
-        .where(F.col("size") > 1)
-        .drop("size")
-    )
-    smallest_mate = F.min("anchor").over(Window.partitionBy("node"))
-    anchored = Lookup(shared).join(postings, ["bucket"]).withColumn("anchor", smallest_mate)
-    anchored = materialize(anchored, "postings")
-    overfull = (
-        anchored.select("anchor", "node", "load")
-        .distinct()
-        .groupBy("anchor")
-        .agg(F.ceil(F.sum(F.col("load").cast("decimal(20, 9)"))).cast("long").alias("blocks"))
-        .where(F.col("blocks") > 1)
-    )
-    part = F.pmod(F.xxhash64("node"), F.coalesce("blocks", F.lit(1)))
-    block = F.xxhash64("anchor", part).alias("block")
-    return Lookup(overfull).join(anchored, ["anchor"], "left").select("node", "bucket", block)
-
-
 def tile_sides(tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The rows of a tile's two blocks, and a matrix that marks each of their pairs once."""
     block = tile["block"].to_numpy()
