@@ -14,14 +14,16 @@ import numpy as np
 
 from visadocket.llm.ragged import Ragged, offsets_of
 
-FILTERS_PER_CODE = 3
-FILTERS_PER_VECTOR_IN_TABLE = 4096
-LARGEST_CODEBOOK = 512
+# The filters that a vector passes in one code are alike, so many sparse codes find a pair with
+# fewer rows to join than a few dense ones.
+FILTERS_PER_CODE = 1
+FILTERS_PER_VECTOR_IN_TABLE = 512
+LARGEST_CODEBOOK = 1024
 
 # Shorter vectors are padded with zeros, which keeps the caps from getting narrower than the links.
 _LEAST_DIMENSION = 64
 _TRIAL_PAIRS = 4000
-_VECTORS_PER_STEP = 256
+_SCORES_PER_STEP = 2**22
 
 
 @dataclass(frozen=True)
@@ -68,9 +70,9 @@ class ProductCodes:
     def list_decode(self, vectors: np.ndarray, codebooks: np.ndarray) -> Ragged:
         """The numbers of all filters that each unit vector passes."""
         directions = codebooks.reshape(-1, self.dimension)[:, : vectors.shape[1]]
-        filters, counts = [], []
-        for first in range(0, len(vectors), _VECTORS_PER_STEP):
-            scores = vectors[first : first + _VECTORS_PER_STEP].astype(np.float32) @ directions.T
+        filters, counts, step = [], [], 1 + _SCORES_PER_STEP // len(directions)
+        for first in range(0, len(vectors), step):
+            scores = vectors[first : first + step].astype(np.float32) @ directions.T
             task, word = self._passing(scores.reshape(-1, self.parts, self.words))
             filters.append(word * self.codes + task % self.codes)
             counts.append(np.bincount(task // self.codes, minlength=len(scores)))
