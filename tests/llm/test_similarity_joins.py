@@ -98,7 +98,7 @@ def test_the_posterior_is_the_tail_of_a_beta_distribution():
     tail = density[similarity >= 0.8].sum() / density.sum()
     assert posterior(25, 40, 0.8) == pytest.approx(tail, rel=1e-3)
     for compared, fewest in JaccardJoin().fewest_matches.items():
-        assert posterior(fewest - 1, compared, 0.8) < 1e-6 <= posterior(fewest, compared, 0.8)
+        assert posterior(fewest - 1, compared, 0.8) < 1e-9 <= posterior(fewest, compared, 0.8)
 
 
 def test_sample_classes_equal_brute_force(spark, tiny_dir):

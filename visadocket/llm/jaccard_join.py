@@ -7,7 +7,7 @@
 3. Only the texts of surviving candidates are fetched, and their n-gram sets are compared exactly.
 
 So no link is false. With the defaults a pair exactly at the threshold is missed with a probability
-of about 1e-5, and a closer pair far more rarely. Nothing is capped; see
+of about 2e-8, and a closer pair far more rarely. Nothing is capped; see
 :mod:`visadocket.llm.tiles` for how crowded buckets are split.
 """
 
@@ -55,9 +55,9 @@ class JaccardJoin:
 
     threshold: float = 0.8
     shingle_words: int = 5
-    bands: int = 40
+    bands: int = 60
     band_rows: int = 6
-    tolerance: float = 1e-6
+    tolerance: float = 1e-9
     compare_step: int = 40
     block_docs: int = 512
     block_words: int = 400_000
