@@ -1,21 +1,25 @@
 """Folding and rendering chat logs. All conversations are made up."""
 
+import hashlib
 import random
 import re
 
-from pyspark.sql import functions as F
-
 from tests.llm.support import with_clashing_columns
 from tests.support import in_order, plan_of, tuples
 from visadocket.llm import chat, queries
 
 EVENTS = "conv_id long, turn long, seq long, kind string, role string, text string"
-MESSAGES = "conv_id long, turn long, role string, text string"
 CONTROL_PARTS = [*"#\\ben>:\n é😀", "###", "\\h", "</turn>", "</turn"]
 
 
-def table(spark, rows, schema):
-    return with_clashing_columns(spark.createDataFrame(rows, schema).coalesce(3))
+def log(spark, rows):
+    events = spark.createDataFrame(rows, EVENTS).coalesce(3).selectExpr("*", "1 AS message")
+    return with_clashing_columns(events.selectExpr("*", "'clash' AS part"))
+
+
+def finished(spark, turns):
+    """The log of one conversation with these turns, roles and texts."""
+    return log(spark, [(None, turn, 0, chat.MESSAGE, role, text) for turn, role, text in turns])
 
 
 def test_folding_equals_applying_the_events_one_by_one(spark):
@@ -36,18 +40,21 @@ def test_folding_equals_applying_the_events_one_by_one(spark):
         messages[key] = role or earlier_role, text
     chance.shuffle(events)
     expected = [(*key, role, text) for key, (role, text) in messages.items() if text is not None]
-    assert tuples(chat.fold_events(table(spark, events, EVENTS))) == in_order(expected)
+    folded = chat.fold_events(log(spark, events), turns_per_part=3)
+    assert tuples(folded.drop("part", "message")) == in_order(expected)
 
 
 def test_ties_and_null_sequence_numbers(spark):
     events = [(5, "delta", "b"), (5, "delta", "a"), (5, "edit", "new "), (None, "delta", "early")]
     rows = [(1, 0, seq, kind, "user", text) for seq, kind, text in events]
-    assert tuples(chat.fold_events(table(spark, rows, EVENTS)), "text") == [("new ab",)]
+    assert tuples(chat.fold_events(log(spark, rows)), "text") == [("new ab",)]
 
 
 def test_the_template_and_its_mask(spark):
-    rows = [(1, 1, "assistant", "é ### </turn>\\"), (1, 0, "user", None), (1, None, None, "x")]
-    (row,) = chat.render(table(spark, rows, MESSAGES)).collect()
+    rows = [(1, "assistant", "é ### </turn>\\"), (0, "user", None), (-1, None, "x")]
+    rendered = chat.render(chat.fold_events(finished(spark, rows)))
+    assert plan_of(rendered).count("Exchange") == 1
+    (row,) = rendered.collect()
     assert row.formatted == (
         "### :\nx</turn>\n### user:\n</turn>\n### assistant:\né \\h \\e\\b</turn>\n"
     )
@@ -63,8 +70,8 @@ def test_texts_full_of_markers_are_read_back_exactly(spark):
 
     turns = [(chance.choice(["assistant", hostile()]), hostile()) for _ in range(3000)]
     turns.append(("assistant", "long ### " * 300_000))
-    messages = table(spark, [(1, number, *turn) for number, turn in enumerate(turns)], MESSAGES)
-    whole = chat.render(messages)
+    events = finished(spark, [(number, *turn) for number, turn in enumerate(turns)])
+    whole = chat.render(chat.fold_events(events, turns_per_part=10_000))
     formatted, parsed, trained = whole.select(
         whole.formatted,
         chat.parse_turns(whole.formatted),
@@ -74,12 +81,20 @@ def test_texts_full_of_markers_are_read_back_exactly(spark):
     assert trained == [text for role, text in turns if role == "assistant"]
     assert formatted.count("###") == formatted.count("</turn>") == len(turns)
 
-    parts = tuples(chat.render(messages, part=F.floor(F.col("turn") / 500)), "part", "formatted")
+    parts = tuples(chat.render(chat.fold_events(events, turns_per_part=500)), "part", "formatted")
     assert len(parts) == 7
     assert "".join(text for _, text in parts) == formatted
 
 
+def test_the_report_joins_the_parts_of_a_conversation_with_null_turns_last(spark):
+    turns = [(0, "user", "a"), (1, "assistant", "é\\"), (9, "user", ""), (None, "assistant", "z")]
+    spoken = "".join(f"{role}\n{text}\n" for _, role, text in turns)
+    digests = [hashlib.sha256(text.encode()).hexdigest() for text in (spoken, "é\\z")]
+    report = queries.chat_report(finished(spark, turns), turns_per_part=2)
+    assert tuples(report) == [(None, 4, digests[0], 3, digests[1], 87)]
+
+
 def test_an_empty_log_gives_no_report_and_no_python(spark):
-    report = queries.chat_report(table(spark, [], EVENTS))
+    report = queries.chat_report(log(spark, []))
     assert not re.search("Python|Arrow|Pandas", plan_of(report))
     assert report.isEmpty()

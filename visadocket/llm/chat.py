@@ -1,6 +1,8 @@
 r"""Rebuild conversations from a chat service's event log and render them for training.
 
-Only DataFrame functions are used. A turn is rendered as::
+Only DataFrame functions are used, and one shuffle serves both steps. The log is partitioned by
+conversation, and a long conversation by *parts* of a fixed number of turns, so that no task or row
+holds it whole. A message is rendered as::
 
     ### role:
     text</turn>
@@ -17,17 +19,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MESSAGE, DELTA, EDIT, REGENERATE, DELETE = "message", "delta", "edit", "regenerate", "delete"
+TURNS_PER_PART = 1024
 
 _TURN_START, _AFTER_ROLE, _TURN_END = "### ", ":\n", "</turn>\n"
 _TEXT_CODES = (("\\", r"\b"), ("###", r"\h"), ("</turn>", r"\e"))
 _ROLE_CODES = (*_TEXT_CODES, ("\n", r"\n"))
 
 
-def fold_events(events: DataFrame) -> DataFrame:
-    """The final ``conv_id``, ``turn``, ``role`` and ``text`` of each message in a log.
+def part_of_turn(turns_per_part: int = TURNS_PER_PART) -> Column:
+    """The ``part`` that a ``turn`` belongs to; null for a null turn."""
+    return F.call_function("div", F.col("turn"), F.lit(turns_per_part)).alias("part")
 
-    An event has ``conv_id``, ``turn``, ``seq``, ``kind``, ``role`` and ``text``. ``turn``, of any
-    orderable type, names the message and its place. Its events apply in order of ``seq``:
+
+def fold_events(events: DataFrame, turns_per_part: int = TURNS_PER_PART) -> DataFrame:
+    """``conv_id``, ``part``, ``turn``, ``message``, ``role`` and final ``text`` of each message.
+
+    An event has ``conv_id``, ``turn``, ``message``, ``seq``, ``kind``, ``role`` and ``text``. The
+    first three name a message, of which a turn may have several. Its events apply by ``seq``:
 
     - ``message``, ``edit`` and ``regenerate`` replace the text so far with their own.
     - ``delta`` appends its text.
@@ -36,21 +44,21 @@ def fold_events(events: DataFrame) -> DataFrame:
     The role is the last one given. Null texts and roles are empty, a null ``seq`` comes first, and
     null ids are ids like any other. An event that is delivered twice counts once. At one ``seq``
     deltas apply last, and other ties go by kind and text. Other kinds and columns are ignored.
-
-    Messages are independent, so a busy conversation is split by message. Text that a later event
-    replaces is dropped before any is gathered.
+    Text that a later event replaces is dropped before any is gathered.
     """
     is_delta = F.col("kind") == DELTA
     text = F.coalesce("text", F.lit("")).alias("text")
     event = F.struct("seq", is_delta.alias("is_delta"), "kind", text)
-    message = Window.partitionBy("conv_id", "turn")
+    keys = ["conv_id", "part", "turn", "message"]
+    message = Window.partitionBy(keys)
     last_reset = F.max(F.when(~is_delta, event)).over(message)
     last_role = F.max(F.when(F.col("role").isNotNull(), F.struct("seq", "role"))).over(message)
     return (
         events.where(F.col("kind").isin(MESSAGE, DELTA, EDIT, REGENERATE, DELETE))
+        .withColumn("part", part_of_turn(turns_per_part))
+        .repartition("conv_id", "part")
         .select(
-            "conv_id",
-            "turn",
+            *keys,
             event.alias("event"),
             last_reset.alias("reset"),
             F.coalesce(last_role["role"], F.lit("")).alias("role"),
@@ -59,37 +67,31 @@ def fold_events(events: DataFrame) -> DataFrame:
             F.col("reset").isNull()
             | ((F.col("event") >= F.col("reset")) & (F.col("reset.kind") != DELETE))
         )
-        .groupBy("conv_id", "turn", "role")
+        .groupBy(*keys, "role")
         .agg(F.array_join(F.sort_array(F.collect_set("event"))["text"], "").alias("text"))
     )
 
 
-def render(
-    messages: DataFrame, trained_roles: Sequence[str] = ("assistant",), part: Column | None = None
-) -> DataFrame:
-    """Per conversation: ``conv_id``, ``part``, the ``formatted`` text and its ``loss_mask``.
-
-    The mask lists the ``start`` and ``length``, in UTF-8 bytes from 0, of each text of the
-    ``trained_roles``. Messages go by ``turn``, with a null turn first and ties by role and text.
+def render(messages: DataFrame, trained_roles: Sequence[str] = ("assistant",)) -> DataFrame:
+    """``conv_id``, ``part``, the ``formatted`` text and its ``loss_mask``, from folded messages.
 
-    Args:
-        messages: As :func:`fold_events` returns them. Other columns are ignored.
-        trained_roles: The roles that a model should learn to speak for.
-        part: Cuts conversations too long for one row into rows that are rendered in different
-            tasks, as ``floor(turn / 1000)`` does. Joined in order, they are the whole text.
+    Messages go by ``turn``, with null last, and then by ``message``. The parts of a conversation,
+    joined in the same order, are its whole text. The mask lists the ``start`` and ``length``, in
+    UTF-8 bytes from 0, of each text of the ``trained_roles``. Other columns are ignored.
     """
     role, text = (F.coalesce(name, F.lit("")) for name in ("role", "text"))
     head = F.concat(F.lit(_TURN_START), _replaced(role, _ROLE_CODES), F.lit(_AFTER_ROLE))
     turns = messages.select(
         "conv_id",
-        (F.lit(0) if part is None else part).alias("part"),
+        "part",
         "turn",
+        "message",
         F.concat(head, _replaced(text, _TEXT_CODES), F.lit(_TURN_END)).alias("rendered"),
         F.when(role.isin(*trained_roles), F.octet_length(head)).alias("trained_from"),
     )
     so_far = (
         Window.partitionBy("conv_id", "part")
-        .orderBy("turn", "rendered")
+        .orderBy("turn", "message", "rendered")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     size, trained_from = F.octet_length("rendered"), F.col("trained_from")

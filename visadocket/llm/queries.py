@@ -16,6 +16,7 @@ from visadocket.llm.tables import read_corpus_table
 from visadocket.llm.tasks import text_or_empty
 from visadocket.llm.token_counts import count_tokens
 from visadocket.llm.tokenization import tokenizer_path
+from visadocket.operators.joins import Lookup
 from visadocket.workspace import temporary_folder
 
 BYTE_BPE = "byte_bpe_50k.json"
@@ -140,21 +141,49 @@ def _is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
 
 
-def chat_report(events: DataFrame) -> DataFrame:
+def chat_report(events: DataFrame, turns_per_part: int = chat.TURNS_PER_PART) -> DataFrame:
     """Fold and render a chat log; report the turns and trained text read back from the output."""
-    rendered = chat.render(chat.fold_events(events))
-    read_back = rendered.select(
-        "conv_id",
-        "formatted",
-        chat.parse_turns(rendered.formatted).alias("turns"),
-        F.array_join(chat.masked_texts(F.col("formatted"), F.col("loss_mask")), "").alias("loss"),
-    )
+    formatted = F.col("formatted")
     lines = F.transform("turns", lambda turn: F.concat_ws("\n", turn.role, turn.text, F.lit("")))
-    return read_back.select(
+    parts = (
+        chat.render(chat.fold_events(events, turns_per_part))
+        .withColumn("turns", chat.parse_turns(formatted))
+        .select(
+            "conv_id",
+            "part",
+            F.size("turns").cast("long").alias("n_turns"),
+            F.length(formatted).cast("long").alias("formatted_chars"),
+            F.array_join(lines, "").alias("spoken"),
+            F.array_join(chat.masked_texts(formatted, F.col("loss_mask")), "").alias("trained"),
+        )
+    )
+    return _joined_parts(parts, events.select("conv_id", chat.part_of_turn(turns_per_part))).select(
         "conv_id",
-        F.size("turns").cast("long").alias("n_turns"),
-        F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
-        F.length("loss").cast("long").alias("loss_chars"),
-        F.sha2("loss", 256).alias("loss_sha256"),
-        F.length("formatted").cast("long").alias("formatted_chars"),
+        "n_turns",
+        F.sha2("spoken", 256).alias("turns_sha256"),
+        F.length("trained").cast("long").alias("loss_chars"),
+        F.sha2("trained", 256).alias("loss_sha256"),
+        "formatted_chars",
+    )
+
+
+def _joined_parts(parts: DataFrame, places: DataFrame) -> DataFrame:
+    """One row per conversation, as a digest needs. Only those in several parts are shuffled."""
+    # As a struct, a null id joins like any other.
+    key = F.struct("conv_id").alias("key")
+    divided = Lookup(places.distinct().groupBy(key).count().where(F.col("count") > 1))
+    if divided.is_empty:
+        return parts
+
+    def in_order(text: str) -> Column:
+        pieces = F.sort_array(F.collect_list(F.struct(F.isnull("part"), "part", text)))
+        return F.array_join(pieces[text], "").alias(text)
+
+    marked = divided.join(parts.select("*", key), ["key"], "left")
+    totals = (F.sum(name).alias(name) for name in ("n_turns", "formatted_chars"))
+    joined = (
+        marked.where(F.isnotnull("count"))
+        .groupBy("conv_id")
+        .agg(*totals, in_order("spoken"), in_order("trained"))
     )
+    return marked.where(F.isnull("count")).select(joined.columns).union(joined)
