@@ -143,5 +143,14 @@ def test_sample_csv_files_are_split_as_python_splits_them(spark, sample_dir):
     assert tuples(loaded, *expected.columns) == tuples(expected)
 
 
+def test_one_large_csv_file_is_parsed_once_into_parts_for_many_tasks(spark, tmp_path):
+    table = tmp_path / "stored_filings.csv"
+    table.write_text("CASE_NUMBER,END_DATE\n" + "".join(f"{n},1/2/2024\n" for n in range(50_000)))
+    loaded = load_filings(spark, str(tmp_path))
+    table.write_text("")
+    assert loaded.where("fiscal_year = 2024").count() == 50_000
+    assert sum(pq.read_metadata(file).num_row_groups for file in loaded.inputFiles()) > 3
+
+
 def test_no_saved_csv_gives_no_rows(spark, empty_dir):
     assert storage.load_csv_fallback(spark, empty_dir).isEmpty()

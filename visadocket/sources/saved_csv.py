@@ -37,6 +37,8 @@ _BITS = {name: 1 << position for position, name in enumerate(_TYPES)}
 _ORIGIN = dict(uri=pa.string(), file_name=pa.string(), header=pa.int64(), record_no=pa.int32())
 _RECORDS = pa.schema({**_ORIGIN, **dict.fromkeys(_TYPES, pa.string())})
 _RECORDS_PER_BATCH = 5000
+# Spark divides a Parquet file among tasks by its row groups.
+_SMALL_ROW_GROUPS = {"parquet.block.row.count.limit": "20000"}
 
 
 def read_saved_tables(spark: SparkSession, path: str, all_columns: bool = True) -> DataFrame:
@@ -47,7 +49,7 @@ def read_saved_tables(spark: SparkSession, path: str, all_columns: bool = True)
     Locations are never derived. Without ``all_columns``, those that no file has are left out.
     """
     parsed = list_files(spark, path, "*.csv").mapInArrow(_parse, from_arrow_schema(_RECORDS))
-    with tuned(spark):
+    with tuned(spark, _SMALL_ROW_GROUPS):
         cells, found = materialize_measured(parsed, "csv-cells", headers=F.bit_or("header"))
     has_years = (F.count(year_cell(name)).alias(f"{name}s") for name in YEAR_COLUMNS.values())
     years = Lookup(cells.groupBy("uri").agg(*has_years))
