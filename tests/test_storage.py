@@ -75,6 +75,11 @@ def test_a_table_by_year_replaces_earlier_years_and_reads_back_unchanged(spark,
         assert (written.dtypes, tuples(written)) == (saved.dtypes, tuples(saved))
 
 
+def test_a_thin_year_gets_one_file_however_many_tasks_hold_it(spark, tmp_path):
+    write_by_year(filings(spark, ROWS * 20).repartition(8), str(tmp_path))
+    assert len(list(tmp_path.rglob("part-*"))) == 2
+
+
 @pytest.mark.parametrize("name", ["csv_round_trip", "dashboard_report", "year_partitioned_store"])
 def test_a_table_by_year_serves_as_a_data_folder(spark, tiny_dir, tmp_path, name):
     storage.year_partitioned_store(spark, tiny_dir, str(tmp_path))

@@ -13,8 +13,13 @@ YEAR_PARTITIONS = ["fiscal_year", "received_year"]
 
 
 def write_by_year(filings: DataFrame, path: str) -> DataFrame:
-    """Write Snappy Parquet divided by year, replacing earlier output; return the written table."""
-    writer = filings.write.option("partitionOverwriteMode", "static")
+    """Write Snappy Parquet divided by year, replacing earlier output; return the written table.
+
+    Rows are rebalanced by year first. A thin year then gets one file rather than one from every
+    task, and a full year is split into files of even size.
+    """
+    by_year = filings.hint("rebalance", *YEAR_PARTITIONS)
+    writer = by_year.write.option("partitionOverwriteMode", "static")
     with tuned(filings.sparkSession):
         writer.parquet(path, mode="overwrite", partitionBy=YEAR_PARTITIONS, compression="snappy")
     written = filings.sparkSession.read.schema(filings.schema).parquet(path)
