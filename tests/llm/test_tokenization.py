@@ -44,6 +44,13 @@ def test_every_early_character_is_encoded_alike_at_word_borders(name):
     assert ids.to_list().to_pylist() == [[*library_ids(text, name), 0] for text in texts]
 
 
+@pytest.mark.parametrize("name", [queries.BYTE_BPE, queries.WORD_BPE])
+def test_a_huge_word_is_encoded_whole(name):
+    text = "one " + prose(0, 100_000).replace(" ", "")
+    ids = built(JsonEncoder, name).encode(pa.array([text]), end_id=0)
+    assert ids.values.tolist() == [*library_ids(text, name), 0]
+
+
 def test_a_tokenizer_that_looks_across_words_gets_whole_texts():
     changed = json.loads(definition(queries.BYTE_BPE))
     changed["normalizer"] = {"type": "Replace", "pattern": {"String": "a b"}, "content": "c"}

@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from visadocket.llm.tasks import text_or_empty
+from visadocket.functions.text import or_empty
 from visadocket.operators.joins import Lookup
 from visadocket.workspace import materialize
 
@@ -87,7 +87,7 @@ def _with_digests(docs: DataFrame, row: Column, prefix_chars: int, filter_words:
     The surviving groups reach the scan as a bitmap of at most ``filter_words`` 64-bit words, so
     the broadcast is bounded whatever the corpus. A shared bit only costs a needless hash.
     """
-    text = text_or_empty()
+    text = or_empty("text")
     length = F.octet_length(text)
     group = F.xxhash64(length, F.substring(text, 1, prefix_chars)).alias("group")
     sketches = materialize(docs.select(length.alias("length"), group), "prefixes")

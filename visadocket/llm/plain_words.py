@@ -19,6 +19,8 @@ from visadocket.llm.ragged import Ragged, offsets_of
 _HIDDEN_BYTES = dict(enumerate((b for b in range(256) if b == 32 or not chr(b).isprintable()), 256))
 # Letters from here on may combine with each other under Unicode normalization.
 _FIRST_COMBINING_LETTER = 0x1100
+# Merging by rank can take the square of a word's length, so longer words take the ordinary way.
+_LONGEST_WORD_BYTES = 256
 
 
 def token_bytes(token: str) -> bytes:
@@ -75,7 +77,8 @@ class PlainWords:
 
     def accepts(self, words: pa.StringArray) -> np.ndarray:
         """Which words are plain."""
-        return pc.match_substring_regex(words, self._pattern).to_numpy(zero_copy_only=False)
+        matches = pc.match_substring_regex(words, self._pattern).to_numpy(zero_copy_only=False)
+        return matches & (Ragged.of_bytes(words).lengths <= _LONGEST_WORD_BYTES)
 
     def encode(self, words: pa.StringArray) -> Ragged:
         """The ids of each plain word."""

@@ -7,13 +7,13 @@ cheaply. Where plain SQL can state a result, a constant beside the query does so
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from visadocket.functions.text import or_empty
 from visadocket.llm import chat, exact_dedup, packing, quality, token_store, warc
 from visadocket.llm.embedding_dedup import near_duplicate_vectors
 from visadocket.llm.jaccard_join import JaccardJoin
 from visadocket.llm.sentence_pieces import encode_pieces
 from visadocket.llm.subword_model import SubwordModel
 from visadocket.llm.tables import read_corpus_table
-from visadocket.llm.tasks import text_or_empty
 from visadocket.llm.token_counts import count_tokens
 from visadocket.llm.tokenization import tokenizer_path
 from visadocket.operators.joins import Lookup
@@ -88,7 +88,7 @@ WINDOW copies AS (PARTITION BY coalesce(text, ''))
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, how many have exactly its text and which of them stays."""
     docs = read_corpus_table(spark, data_dir, "documents")
-    return exact_dedup.exact_duplicates(docs, [F.sha2(text_or_empty(), 256).alias("text_sha256")])
+    return exact_dedup.exact_duplicates(docs, [F.sha2(or_empty("text"), 256).alias("text_sha256")])
 
 
 def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:

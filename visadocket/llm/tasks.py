@@ -6,20 +6,17 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-SLICE_BYTES = 2 * 2**20
-
+from visadocket.functions.text import or_empty
 
-def text_or_empty(column: str = "text") -> Column:
-    """The text, with null read as empty."""
-    return F.coalesce(F.col(column).cast("string"), F.lit(""))
+SLICE_BYTES = 2 * 2**20
 
 
 def id_and_text(docs: DataFrame) -> DataFrame:
     """Only ``doc_id`` and a non-null ``text``, so that no other column's name can clash."""
-    return docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
+    return docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
 
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:

@@ -23,8 +23,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from visadocket.functions.text import or_empty
 from visadocket.llm import warc_format
-from visadocket.llm.tasks import SLICE_BYTES, slices, text_or_empty
+from visadocket.llm.tasks import SLICE_BYTES, slices
 from visadocket.operators.joins import Lookup
 from visadocket.sources.filesystem import FileSystem
 from visadocket.sources.shared_files import list_files, open_file, published_file
@@ -159,7 +160,7 @@ def _with_revisits_resolved(records: DataFrame, inherited: Iterable[str]) -> Dat
 def _captures(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """Each page with its ``identity``, and that of the ``original`` with the same payload."""
     captures = (
-        pages.select("page_id", "url", text_or_empty("html").cast("binary").alias("payload"))
+        pages.select("page_id", "url", or_empty("html").cast("binary").alias("payload"))
         .withColumn("digest", F.sha1("payload"))
         .withColumn("identity", F.md5(F.to_json(F.struct("page_id", "url", "digest"))))
     )
