@@ -41,6 +41,7 @@ def test_from_workbooks_to_a_filtered_dashboard(spark, tmp_path, caplog):
     [
         ("clean-releases", "stored_filings.csv"),
         ("refresh --year-type fiscal --job engineer", "panels.parquet"),
+        ("validate", "published/1"),
         ("merge", "commits/1.json"),
         ("load --stop-after 1", "commits/0.json"),
         ("query top_employers", "top_employers.parquet"),
@@ -96,6 +97,16 @@ def test_a_merge_can_repair_cells_and_publish(spark, tmp_path, option, wage):
     assert tuples(published, "case_number", "prevailing_wage") == [("A", 5), ("B", wage)]
 
 
+def test_a_later_run_retracts_a_release_and_names_the_old_folders(spark, tmp_path, caplog):
+    write_table(tmp_path, "release_rows", [{"row_id": 1, "release_id": 7, "case_number": "B"}])
+    write_table(tmp_path, "stored_filings", [{"case_number": "A"}])
+    write_table(tmp_path, "releases", [])
+    for command in ("merge", "retract --release 7"):
+        run(f"{command} --data {tmp_path} --output {tmp_path}/store --publish {tmp_path}/clean")
+    assert tuples(load_filings(spark, f"{tmp_path}/clean"), "case_number") == [("A",)]
+    assert caplog.text.count("may hold retracted rows") == 2
+
+
 def test_a_source_needs_a_tag(capsys):
     with pytest.raises(SystemExit):
         run("clean-workbooks --source a.xlsx --output out")

@@ -8,7 +8,7 @@ from tests.awkward_tables import write_table
 from tests.support import assert_matches_sql, crash_before_publishing, release_rows, tuples
 from visadocket.jobs import validate
 from visadocket.jobs.incremental import FilingStore
-from visadocket.jobs.star_schema import REFERENCES, StarSchema
+from visadocket.jobs.star_schema import FOREIGN_KEYS, StarSchema
 from visadocket.operators.enrich import enrich
 from visadocket.plans import cleaning, dashboard, storage
 from visadocket.plans.duckdb_sql import query_sql
@@ -64,13 +64,14 @@ def test_star_keys_last_and_lead_to_the_merged_filings(spark, request, tmp_path,
     merged = enrich(cleaning.upsert_releases(spark, data_dir))
     shared = [f"string({name})" for name in facts.columns if name in merged.columns]
     assert tuples(facts, *shared) == tuples(merged, *shared)
-    all_members, keys = members(), tuples(facts, "case_number", *REFERENCES)
+    all_members, keys = members(), tuples(facts, "case_number", *FOREIGN_KEYS)
     assert first_members <= all_members
     assert (first_members != all_members) == gains
     assert len({(name, *values) for name, _, *values in all_members}) == len(all_members)
 
     star.merge(rows)
-    assert (members(), tuples(star.facts.read(), "case_number", *REFERENCES)) == (all_members, keys)
+    assert members() == all_members
+    assert tuples(star.facts.read(), "case_number", *FOREIGN_KEYS) == keys
 
     places = star.dimensions["place"]
     places.commit(places.next_commit(), places.read().selectExpr("*", "'deleted' AS merge_action"))

@@ -23,7 +23,7 @@ DIMENSIONS = {
 }
 
 # Each key of a fact: its dimension, and the filing's columns that name the member.
-REFERENCES = {
+FOREIGN_KEYS = {
     "employer_key": ("employer", ("employer_name_norm",)),
     "occupation_key": ("occupation", ("soc_code", "soc_title_norm")),
     "employer_place_key": ("place", ("employer_city_norm", "employer_state_norm")),
@@ -38,7 +38,7 @@ MEASURE_TYPES = {
     "wage_annual_from": NUMBER,
 }
 
-_MEMBER_COLUMNS = [name for _, columns in REFERENCES.values() for name in columns]
+_MEMBER_COLUMNS = [name for _, columns in FOREIGN_KEYS.values() for name in columns]
 
 
 class StarSchema:
@@ -49,7 +49,7 @@ class StarSchema:
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        fact_types = {**KEY_TYPES, **dict.fromkeys(REFERENCES, ID), **MEASURE_TYPES}
+        fact_types = {**KEY_TYPES, **dict.fromkeys(FOREIGN_KEYS, ID), **MEASURE_TYPES}
         self.facts = KeyedTable(spark, f"{folder}/filing", fact_types, ["case_number"])
         self.dimensions = {
             name: KeyedTable(
@@ -71,23 +71,23 @@ class StarSchema:
     def flattened(self) -> DataFrame:
         """Each fact with its keys and the values of its members."""
         rows = self.facts.read()
-        for key in REFERENCES:
+        for key in FOREIGN_KEYS:
             rows = Lookup(self._members(key)).join(rows, [key])
-        return rows.select("case_number", *REFERENCES, *_MEMBER_COLUMNS, *MEASURE_TYPES)
+        return rows.select("case_number", *FOREIGN_KEYS, *_MEMBER_COLUMNS, *MEASURE_TYPES)
 
     def check_keys(self) -> None:
         """Raise a ``RuntimeError`` unless every key of every fact finds exactly one member."""
-        used = self.facts.read().unpivot([], list(REFERENCES), "reference", "key")
-        offered = (self._members(key).select(F.lit(key), key, F.lit(1)) for key in REFERENCES)
+        used = self.facts.read().unpivot([], list(FOREIGN_KEYS), "column", "key")
+        offered = (self._members(key).select(F.lit(key), key, F.lit(1)) for key in FOREIGN_KEYS)
         faulty = (
             reduce(DataFrame.union, offered, used.withColumn("members", F.lit(0)))
-            .groupBy("reference", "key")
+            .groupBy("column", "key")
             .agg(F.sum("members").alias("members"))
             .where(F.col("members") != 1)
             .first()
         )
         if faulty:
-            raise RuntimeError(f"{faulty.reference} {faulty.key} finds {faulty.members} members")
+            raise RuntimeError(f"{faulty.column} {faulty.key} finds {faulty.members} members")
 
     def _load(self, filings: DataFrame) -> None:
         names = (name.removesuffix("_norm") for name in _MEMBER_COLUMNS if name.endswith("_norm"))
@@ -98,7 +98,7 @@ class StarSchema:
         facts = materialize(described.select(*columns), "facts")
         for dimension in DIMENSIONS:
             self._add_members(dimension, facts)
-        for key, (_, columns) in REFERENCES.items():
+        for key, (_, columns) in FOREIGN_KEYS.items():
             # Structs are equal even where both have a null, which plain columns are not.
             member = F.struct(*columns).alias("member")
             keys = Lookup(self._members(key).select(key, member))
@@ -107,7 +107,7 @@ class StarSchema:
 
     def _add_members(self, dimension: str, facts: DataFrame) -> None:
         table, columns = self.dimensions[dimension], DIMENSIONS[dimension]
-        uses = (facts.select(*named) for kind, named in REFERENCES.values() if kind == dimension)
+        uses = (facts.select(*named) for kind, named in FOREIGN_KEYS.values() if kind == dimension)
         member = F.struct(*columns).alias("member")
         seen = reduce(DataFrame.union, uses).toDF(*columns).distinct().select(member)
         last_key = table.read().agg(F.zeroifnull(F.max("key"))).scalar()
@@ -120,5 +120,5 @@ class StarSchema:
 
     def _members(self, key: str) -> DataFrame:
         """The dimension that a key of the facts refers to, under the filing's column names."""
-        dimension, columns = REFERENCES[key]
+        dimension, columns = FOREIGN_KEYS[key]
         return self.dimensions[dimension].read().toDF(key, *columns)
