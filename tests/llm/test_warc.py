@@ -111,6 +111,18 @@ def test_segments_are_joined_across_files_and_damage_is_reported(spark, tmp_path
     ]
 
 
+def test_absurd_numbers_in_headers_do_not_stop_the_job(spark, tmp_path):
+    # The damage is made up: lengths beyond any memory, and a number beyond 64 bits.
+    faults = [f"Content-Length: {10**15}", f"Content-Length: {10**30}"]
+    faults.append(f"WARC-Segment-Number: {10**30}\r\nContent-Length: 2")
+    sound = warc_format.format_record({"WARC-Type": "response"}, b"hi")
+    for number, fault in enumerate(faults):
+        damaged = f"WARC/1.1\r\nWARC-Type: response\r\n{fault}\r\n\r\nhi".encode()
+        (tmp_path / f"{number}.warc").write_bytes(sound + damaged)
+    found = tuples(read_archives(spark, str(tmp_path)), "payload", "problem")
+    assert found == [(None, "unreadable archive")] * 3 + [(b"hi", None)] * 3
+
+
 def test_no_pages_give_no_records(spark, tmp_path):
     write_archives(pages(spark, []), str(tmp_path))
     assert read_archives(spark, str(tmp_path)).isEmpty()

@@ -233,7 +233,11 @@ def _archive_rows(uri: str) -> Iterator[dict]:
             for headers, block in warc_format.parse_records(io.BufferedReader(stream)):
                 if headers.get("warc-type") in ("response", "revisit", "continuation"):
                     row = {column: headers.get(name) for column, name in _TEXT_HEADERS.items()}
-                    row |= {c: int(headers[n]) for c, n in _NUMBER_HEADERS.items() if n in headers}
+                    row |= {
+                        column: warc_format.header_number(headers[name])
+                        for column, name in _NUMBER_HEADERS.items()
+                        if name in headers
+                    }
                     row |= {"block": block} if "segment" in row else _decoded(row, block)
                     yield {**row, "archive": uri}
         except (ValueError, EOFError, gzip.BadGzipFile, zlib.error):

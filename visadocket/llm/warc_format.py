@@ -15,6 +15,7 @@ _END_OF_HEAD = re.compile(rb"\r?\n\r?\n")
 _IS_CHUNKED = re.compile(rb"^transfer-encoding:.*\bchunked\s*$", re.IGNORECASE | re.MULTILINE)
 _CHUNK_SIZE = re.compile(rb"([0-9a-fA-F]+)[ \t]*(?:;[^\r\n]*)?\r\n")
 _LONGEST_LINE = 2**24
+_BYTES_PER_READ = 2**24
 
 
 def format_record(headers: Mapping[str, object], block: bytes) -> bytes:
@@ -44,10 +45,18 @@ def parse_records(stream: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:
                 name, _, value = field.partition(":")
                 name = name.lower()
                 headers[name] = value.strip(" \t")
-        length = int(headers.get("content-length", -1))
-        if length < 0 or len(block := stream.read(length)) < length:
-            raise ValueError("A record is cut off")
-        yield headers, block
+        yield headers, _read_block(stream, int(headers.get("content-length", -1)))
+
+
+def header_number(value: str) -> int:
+    """The number in a header.
+
+    Raises:
+        ValueError: If it is not a whole number that fits into 64 bits.
+    """
+    if not -(2**63) <= (number := int(value)) < 2**63:
+        raise ValueError(f"A header's number is out of range: {value}")
+    return number
 
 
 def chunked_response(payload: bytes, chunk_bytes: int) -> bytes:
@@ -78,3 +87,14 @@ def response_payload(block: bytes) -> bytes | None:
         chunks.append(block[start:end])
         at = end + 2
     return None
+
+
+def _read_block(stream: BinaryIO, length: int) -> bytes:
+    """Read in steps, since one read would first reserve all that a damaged length claims."""
+    parts = []
+    while length > 0 and (part := stream.read(min(length, _BYTES_PER_READ))):
+        parts.append(part)
+        length -= len(part)
+    if length:
+        raise ValueError("A record is cut off")
+    return b"".join(parts)
