@@ -25,6 +25,7 @@ from visadocket.workspace import materialize
 
 TILE = ["low_block", "high_block"]
 LINKS = "node long, n_links long, root long"
+BLOCKS_PER_LIST = 2**14
 
 # A crowd's centre is made from this many of its members. Any centre gives the same links.
 _WITNESSES = 7
@@ -88,6 +89,7 @@ def seat_in_tiles(
     items: DataFrame,
     with_content: Callable[[DataFrame], DataFrame],
     is_in_core: Callable[[pa.Table, np.ndarray], np.ndarray],
+    blocks_per_list: int = BLOCKS_PER_LIST,
 ) -> tuple[DataFrame, DataFrame]:
     """``node``, ``block`` and ``TILE`` wherever an item is needed, and the ``LINKS`` within cores.
 
@@ -96,8 +98,11 @@ def seat_in_tiles(
         with_content: Adds to rows with a ``node`` the columns that ``is_in_core`` reads.
         is_in_core: Given some items, and which of them are witnesses: the items that lie within
             half the link distance of a centre that depends on the witnesses alone.
+        blocks_per_list: About the most blocks of one bucket that a row may list. The result does
+            not depend on it.
     """
-    postings = _anchored(items).withColumn("core", F.lit(_NO_CORE))
+    postings, largest_bucket = _anchored(items)
+    postings = postings.withColumn("core", F.lit(_NO_CORE))
     crowds = _crowds(postings)
     core_links = postings.select("node", F.lit(0).alias("n_links"), "anchor").limit(0)
     if not crowds.is_empty:
@@ -115,27 +120,30 @@ def seat_in_tiles(
         postings = materialize(marked.fillna({"core": _NO_CORE}), "postings")
         crowds, core_links = _crowds(postings), _links_within(cores.table)
     blocked = crowds.join(postings, ["anchor", "core"], "left").withColumn("block", _block())
-    return _seats(blocked), core_links.toDF("node", "n_links", "root")
+    seats = _seats(blocked, slices=1 + largest_bucket // blocks_per_list)
+    return seats, core_links.toDF("node", "n_links", "root")
 
 
-def _anchored(items: DataFrame) -> DataFrame:
+def _anchored(items: DataFrame) -> tuple[DataFrame, int]:
     """A row for each item in each shared bucket, with its smallest bucket mate as ``anchor``.
 
     Items with the same anchor tend to share their other buckets too, so they share a block.
+    The second result is the number of items in the largest bucket.
     """
     postings = items.select("node", "copies", "load", F.explode("buckets").alias("bucket"))
-    shared = (
+    shared = Lookup(
         postings.groupBy("bucket")
         .agg(F.min("node").alias("anchor"), F.count("*").alias("size"))
-        .where(F.col("size") > 1)
-        .drop("size")
+        .where(F.col("size") > 1),
+        largest=F.zeroifnull(F.max("size")),
     )
     of_node = Window.partitionBy("node")
     anchored = {
         "anchor": F.min("anchor").over(of_node),
         "is_first": F.row_number().over(of_node.orderBy("bucket")) == 1,
     }
-    return materialize(Lookup(shared).join(postings, ["bucket"]).withColumns(anchored), "postings")
+    postings = shared.join(postings, ["bucket"]).drop("size").withColumns(anchored)
+    return materialize(postings, "postings"), shared.figures["largest"]
 
 
 def _crowds(postings: DataFrame) -> Lookup:
@@ -145,21 +153,19 @@ def _crowds(postings: DataFrame) -> Lookup:
     return Lookup(groups.where(F.col("blocks") > 1))
 
 
-def _block(part: Column | None = None) -> Column:
-    by_hash = F.pmod(F.xxhash64("node"), F.coalesce("blocks", F.lit(1)))
-    return F.xxhash64("anchor", "core", by_hash if part is None else part)
+def _block() -> Column:
+    return F.xxhash64("anchor", "core", F.pmod(F.xxhash64("node"), F.coalesce("blocks", F.lit(1))))
 
 
 def _crowd_blocks(postings: DataFrame, crowds: Lookup) -> DataFrame:
     """The members of each crowd in their blocks, and the crowd's witnesses in every one."""
     members = crowds.join(postings.where("is_first"), ["anchor", "core"])
-    witnesses = (
-        top_per_group(members, ["anchor"], [F.xxhash64("node")], _WITNESSES)
-        .withColumn("part", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("node", "copies", "anchor", _block(F.col("part")), F.lit(True))
-    )
-    seats = members.select("node", "copies", "anchor", _block(), F.lit(False)).union(witnesses)
-    return materialize(seats.toDF("node", "copies", "anchor", "block", "is_witness"), "crowds")
+    members = members.select("node", "copies", "anchor", _block().alias("block"))
+    witnesses = top_per_group(members, ["anchor"], [F.xxhash64("node")], _WITNESSES)
+    blocks = members.select("anchor", "block").distinct()
+    guests = Lookup(witnesses.select("node", "copies", "anchor")).join(blocks, ["anchor"])
+    seats = members.withColumn("is_witness", F.lit(False))
+    return materialize(seats.unionByName(guests.withColumn("is_witness", F.lit(True))), "crowds")
 
 
 def _links_within(cores: DataFrame) -> DataFrame:
@@ -168,20 +174,28 @@ def _links_within(cores: DataFrame) -> DataFrame:
     return members.select("node", F.col("total") - F.col("copies"), "root")
 
 
-def _seats(postings: DataFrame) -> DataFrame:
-    """Each node with every block that shares a bucket with it, except those of its own core."""
+def _seats(postings: DataFrame, slices: int) -> DataFrame:
+    """Each node with every block that shares a bucket with it, except those of its own core.
+
+    A bucket's blocks are listed in ``slices``, so that no row grows with a crowd. A block falls
+    into the same slice in every bucket, which lets a node drop its repeats slice by slice.
+    """
     core = F.col("core")
+    lists = postings.groupBy("bucket", F.pmod("block", slices).alias("slice")).agg(
+        F.sort_array(F.collect_set(F.struct("block", "core"))).alias("visitors")
+    )
+    cores = Lookup(postings.where(core != _NO_CORE).select("bucket", "core").distinct())
     strangers = F.filter("visitors", lambda visitor: (core == _NO_CORE) | (visitor.core != core))
     to_meet = (
-        postings.groupBy("bucket")
-        .agg(F.sort_array(F.collect_set(F.struct("block", "core"))).alias("visitors"))
-        .withColumn("core", F.explode(F.array_distinct("visitors.core")))
-        .select("bucket", "core", strangers["block"].alias("others"))
+        cores.join(lists, ["bucket"])
+        .unionByName(lists.withColumn("core", F.lit(_NO_CORE)))
+        .select("bucket", "core", "slice", strangers["block"].alias("others"))
+        .where(F.size("others") > 0)
     )
     return (
         Lookup(to_meet)
         .join(postings, ["bucket", "core"])
-        .groupBy("node", "block")
+        .groupBy("node", "block", "slice")
         .agg(F.array_distinct(F.flatten(F.collect_set("others"))).alias("others"))
         .select("node", "block", F.explode("others").alias("other"))
         .select(
