@@ -6,10 +6,11 @@ from itertools import combinations, product
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import documents, link_summary, prose, with_clashing_columns
 from tests.support import broadcast_limit, failing_once, tuples
-from visadocket.llm import queries
+from visadocket.llm import embedding_dedup, queries
 from visadocket.llm.cap_filters import ProductCodes
 from visadocket.llm.embedding_dedup import near_duplicate_vectors
 from visadocket.llm.jaccard_join import JaccardJoin, posterior
@@ -36,12 +37,12 @@ def edited(text, seed, edits):
     return " ".join(words)
 
 
-def seated(spark, buckets, core_below):
+def seated(spark, buckets, core_below, **options):
     """The seats and core links of nodes that take a tenth of a block each."""
     rows = [(node, 2, 0.1, list(own)) for node, own in buckets.items()]
     items = spark.createDataFrame(rows, ["node", "copies", "load", "buckets"])
     results = seat_in_tiles(
-        items, lambda seats: seats, lambda block, _: block["node"].to_numpy() < core_below
+        items, lambda rows: rows, lambda block, _: block["node"].to_numpy() < core_below, **options
     )
     return list(map(tuples, results))
 
@@ -52,6 +53,13 @@ def test_the_core_of_a_crowd_meets_only_those_outside_it(spark):
     assert [node for node, *_ in seats if node < 3000] == list(range(3000))
 
 
+def test_cutting_the_block_lists_of_a_crowd_changes_no_seat(spark):
+    buckets = {node: [1, 2 + node % 3] for node in range(200)}
+    whole = seated(spark, buckets, core_below=170)
+    assert seated(spark, buckets, core_below=170, blocks_per_list=8) == whole
+    assert len(whole[0]) > len(buckets)
+
+
 def test_each_pair_of_a_bucket_meets_in_one_small_tile(spark):
     chance = random.Random(0)
     buckets = {n: {0 if n % 3 == 0 else -n, *chance.sample(range(1, 900), 2)} for n in range(300)}
@@ -151,6 +159,17 @@ def test_odd_vectors_link_with_nothing(spark):
     assert [row for row in found if not row[1]] == [(key, 0, key, True) for key, _ in alone]
 
 
+def test_vectors_of_other_lengths_stay_apart_even_under_one_filter(spark, monkeypatch):
+    monkeypatch.setattr(
+        embedding_dedup,
+        "seat_in_tiles",
+        lambda items, *steps: seat_in_tiles(items.withColumn("buckets", F.lit([0])), *steps),
+    )
+    rows = [(key, [1.0, key / 1000, 0.0][: 2 + key % 2]) for key in range(40)]
+    found = near_duplicate_vectors(vectors(spark, rows), block_vectors=8)
+    assert tuples(found) == [(key, 19, key % 2, key < 2) for key in range(40)]
+
+
 def test_empty_tables_have_no_classes(spark):
     assert JaccardJoin().classes(documents(spark, [])).isEmpty()
     assert near_duplicate_vectors(vectors(spark, [])).isEmpty()

@@ -23,7 +23,7 @@ LARGEST_CODEBOOK = 1024
 # Shorter vectors are padded with zeros, which keeps the caps from getting narrower than the links.
 _LEAST_DIMENSION = 64
 _TRIAL_PAIRS = 4000
-_SCORES_PER_STEP = 2**22
+_SCORES_PER_STEP = 2**19
 
 
 @dataclass(frozen=True)
@@ -68,15 +68,22 @@ class ProductCodes:
         return books
 
     def list_decode(self, vectors: np.ndarray, codebooks: np.ndarray) -> Ragged:
-        """The numbers of all filters that each unit vector passes."""
-        directions = codebooks.reshape(-1, self.dimension)[:, : vectors.shape[1]]
-        filters, counts, step = [], [], 1 + _SCORES_PER_STEP // len(directions)
-        for first in range(0, len(vectors), step):
-            scores = vectors[first : first + step].astype(np.float32) @ directions.T
-            task, word = self._passing(scores.reshape(-1, self.parts, self.words))
-            filters.append(word * self.codes + task % self.codes)
-            counts.append(np.bincount(task // self.codes, minlength=len(scores)))
-        return Ragged(np.concatenate(filters), offsets_of(np.concatenate(counts)))
+        """The numbers of all filters that each unit vector passes.
+
+        A step scores a few hundred vectors against one code, so that its scores stay in the cache.
+        """
+        vectors = vectors.astype(np.float32)
+        rows, filters, step = [], [], 1 + _SCORES_PER_STEP // (self.parts * self.words)
+        for code, books in enumerate(codebooks):
+            directions = books.reshape(-1, self.dimension)[:, : vectors.shape[1]]
+            for first in range(0, len(vectors), step):
+                scores = vectors[first : first + step] @ directions.T
+                row, word = self._passing(scores.reshape(-1, self.parts, self.words))
+                rows.append(first + row)
+                filters.append(word * self.codes + code)
+        rows = np.concatenate(rows)
+        counts = np.bincount(rows, minlength=len(vectors))
+        return Ragged(np.concatenate(filters)[rows.argsort(stable=True)], offsets_of(counts))
 
     def _passing(self, scores: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The row and code word of every choice of one score per part that reaches the threshold.
@@ -86,10 +93,12 @@ class ProductCodes:
         """
         best = scores.max(axis=2)
         full_slack = best.sum(axis=1) - self.threshold
-        task = np.flatnonzero(full_slack >= 0)
-        slack, word = full_slack[task], np.zeros(len(task), np.int64)
+        hopeful = np.flatnonzero(full_slack >= 0)
+        scores, best, full_slack = scores[hopeful], best[hopeful], full_slack[hopeful]
+        task, slack, word = np.arange(len(hopeful)), full_slack, np.zeros(len(hopeful), np.int64)
         for part in range(self.parts):
-            rows, options = np.nonzero(scores[:, part] >= (best[:, part] - full_slack)[:, None])
+            is_option = scores[:, part] >= (best[:, part] - full_slack)[:, None]
+            rows, options = np.divmod(np.flatnonzero(is_option), self.words)
             by_row = Ragged(options, offsets_of(np.bincount(rows, minlength=len(scores))))
             extended = by_row.take(task)
             parent, option = extended.row_numbers(), extended.values
@@ -97,7 +106,7 @@ class ProductCodes:
             slack = slack[parent] - (best[task, part] - scores[task, part, option])
             fits = slack >= 0
             task, slack, word = task[fits], slack[fits], (word[parent] * self.words + option)[fits]
-        return task, word
+        return hopeful[task], word
 
     def _hit_rate(self, cosine: float) -> float:
         """A cautious estimate of how often a pair at this angle shares a filter."""

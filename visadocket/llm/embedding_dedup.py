@@ -1,6 +1,5 @@
 """Near-duplicate vectors: list each one's cap filters, join on the filters, verify the cosine."""
 
-import hashlib
 import math
 from collections.abc import Iterator
 from functools import partial
@@ -12,14 +11,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from visadocket.llm.cap_filters import ProductCodes
+from visadocket.llm.ragged import Ragged
 from visadocket.llm.tasks import PerWorker
 from visadocket.llm.tiles import LINKS, TILE, Items, seat_in_tiles, summarize_links, tile_sides
+from visadocket.workspace import materialize
 
 THRESHOLD = 0.95
 MISS_RATE = 1e-4
 BLOCK_VECTORS = 1024
 
-_FILTERED = "id long, digest binary, vector array<double>, buckets array<long>"
+# A vector's length is mixed into these bits of its filters' numbers, to keep lengths apart.
+_LENGTH_SHIFT = 48
+_VECTORS_PER_TASK = 2**16
 _ROUNDING = 1e-9
 
 
@@ -44,12 +47,8 @@ def near_duplicate_vectors(
         block_vectors: About the most vectors in a block; a task holds two blocks.
         seed: Chooses the filters.
     """
-    vector = F.col("embedding").cast("array<double>")
-    rows = embeddings.select(F.col("vec_id").cast("long").alias("id"), vector.alias("vector"))
-    is_usable = (
-        F.forall("vector", lambda x: F.abs(x) < float("inf")) & F.exists("vector", lambda x: x != 0)
-    ).eqNullSafe(True)
-    total = embeddings.count()
+    items = Items(_digested(embeddings))
+    total = items.distinct.count()
     codes_by_length = PerWorker(embeddings.sparkSession, dict, ())
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -62,17 +61,16 @@ def near_duplicate_vectors(
                     known[length] = codes, codes.codebooks()
                 yield _with_filters(batch.filter(pc.equal(lengths, length)), *known[length])
 
-    filtered = rows.where(is_usable).mapInArrow(decode, _FILTERED)
-    unusable = rows.where(~is_usable).select("id")
-    items = Items(filtered.unionByName(unusable, allowMissingColumns=True))
-
     def with_vectors(seats: DataFrame) -> DataFrame:
         vectors = items.distinct.select("node", "copies", "vector")
         return seats.drop("copies").join(vectors.hint("merge"), "node")
 
-    # A bucket names the length as well, so that only vectors of one length ever meet.
-    buckets = F.transform("buckets", lambda number: F.struct(number, F.size("vector")))
-    loaded = items.distinct.withColumns({"buckets": buckets, "load": F.lit(1 / block_vectors)})
+    # Decoding costs far more than the vectors' size suggests, so every core gets a part.
+    distinct = items.distinct.select("node", "copies", "vector")
+    cores = embeddings.sparkSession.sparkContext.defaultParallelism
+    spread = distinct.repartition(max(cores, total // _VECTORS_PER_TASK), "node")
+    decoded = spread.mapInArrow(decode, "node long, copies long, buckets array<long>")
+    loaded = materialize(decoded, "filters").withColumn("load", F.lit(1 / block_vectors))
     seats, core_links = seat_in_tiles(loaded, with_vectors, partial(_is_in_core, threshold))
     tiles = with_vectors(seats).groupBy(TILE)
     links = tiles.applyInArrow(lambda tile: _verify(threshold, tile), LINKS)
@@ -84,36 +82,50 @@ def near_duplicate_vectors(
     )
 
 
+def _digested(embeddings: DataFrame) -> DataFrame:
+    """``id``, ``vector``, and a 128-bit ``digest`` if it is usable. Floats stay that narrow."""
+    is_narrow = embeddings.select("embedding").dtypes[0][1] == "array<float>"
+    vector = F.col("embedding").cast("array<float>" if is_narrow else "array<double>")
+    is_finite = F.forall("vector", lambda x: F.abs(x) < float("inf"))
+    digest = F.struct(*(F.xxhash64(F.lit(half), "vector").alias(half) for half in ("low", "high")))
+    return embeddings.select(
+        F.col("vec_id").cast("long").alias("id"), vector.alias("vector")
+    ).withColumn("digest", F.when(is_finite & F.exists("vector", lambda x: x != 0), digest))
+
+
 def _with_filters(rows: pa.RecordBatch, codes: ProductCodes, books: np.ndarray) -> pa.RecordBatch:
-    vectors, norms = _matrix(rows["vector"])
-    return pa.record_batch(
-        {
-            "id": rows["id"],
-            "digest": [hashlib.sha256(vector).digest()[:16] for vector in vectors],
-            "vector": rows["vector"],
-            "buckets": codes.list_decode(vectors / norms[:, None], books).to_list(),
-        }
-    )
+    vectors, norms, _ = _matrix(rows["vector"])
+    numbers, offsets = codes.list_decode(vectors / norms[:, None], books)
+    buckets = Ragged(numbers ^ np.left_shift(vectors.shape[1], _LENGTH_SHIFT), offsets)
+    return rows.select(["node", "copies"]).append_column("buckets", buckets.to_list())
 
 
 def _is_in_core(threshold: float, block: pa.Table, is_witness: np.ndarray) -> np.ndarray:
-    """The centre is the witnesses' mean direction, and the distance is the angle."""
-    vectors, norms = _matrix(block["vector"].combine_chunks())
-    centre = np.sort(vectors[is_witness] / norms[is_witness, None], axis=0).sum(axis=0)
+    """The centre is the mean direction of the shortest witnesses, and the distance is the angle."""
+    vectors, norms, lengths = _matrix(block["vector"].combine_chunks())
+    length = lengths[is_witness].min()
+    units = vectors[:, :length] / norms[:, None]
+    centre = np.sort(units[is_witness & (lengths == length)], axis=0).sum(axis=0)
     least_cosine = math.cos(math.acos(threshold) / 2) + _ROUNDING
-    return vectors @ centre > least_cosine * norms * np.linalg.norm(centre)
+    return (lengths == length) & (units @ centre > least_cosine * np.linalg.norm(centre))
 
 
 def _verify(threshold: float, tile: pa.Table) -> pa.Table:
-    vectors, norms = _matrix(tile["vector"].combine_chunks())
+    vectors, norms, lengths = _matrix(tile["vector"].combine_chunks())
     left, right, is_pair = tile_sides(tile)
+    is_pair &= lengths[left, None] == lengths[right]
     cosines = vectors[left] @ vectors[right].T / np.outer(norms[left], norms[right])
     rows, columns = np.nonzero(is_pair & (cosines >= threshold))
     return summarize_links(tile, left[rows], right[columns])
 
 
-def _matrix(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    """The vectors and their norms, scaled exactly by powers of two so that no square overflows."""
-    vectors = column.flatten().to_numpy().reshape(len(column), -1)
+def _matrix(column: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The vectors as doubles padded with zeros, their norms and their lengths.
+
+    Each is scaled exactly, by a power of two, so that no square overflows.
+    """
+    lengths = pc.list_value_length(column).to_numpy()
+    vectors = np.zeros((len(column), lengths.max()))
+    vectors[np.arange(lengths.max()) < lengths[:, None]] = column.flatten().to_numpy()
     vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
-    return vectors, np.linalg.norm(vectors, axis=1)
+    return vectors, np.linalg.norm(vectors, axis=1), lengths
