@@ -35,6 +35,16 @@ def test_odd_rows_come_back_in_order_with_wide_ids(spark, tmp_path):
     assert tuples(read_token_store(spark, str(folder))) == expected
 
 
+def test_an_id_with_most_of_the_rows_is_spread_over_shards_in_one_order(spark, tmp_path):
+    rows = [(7 if seed % 4 else seed, prose(seed, 1 + seed % 30)) for seed in range(800)]
+    for shards in (1, 8):
+        write(documents(spark, rows), tmp_path / str(shards), shards=shards)
+    whole, spread = (tuples(read_token_store(spark, str(tmp_path / name))) for name in "18")
+    assert spread == whole
+    sizes = spark.read.parquet(str(tmp_path / "8" / "index.parquet")).groupBy("shard").count()
+    assert max(size for _, size in tuples(sizes)) < 250
+
+
 def test_an_empty_store_can_be_read_but_not_overwritten(spark, tmp_path):
     write(documents(spark, []), tmp_path)
     assert read_token_store(spark, str(tmp_path)).isEmpty()

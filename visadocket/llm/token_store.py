@@ -9,12 +9,15 @@ on serialized id arrays, and each document becomes its own frame against it. A s
 - ``index.parquet``: each document's shard, byte offset and length, and its number of ids.
 - ``manifest.json``: the dictionary's hash, the id type and the ids before each shard. It is written
   last, so a store without it is unfinished.
+
+Documents are compressed where they are read. Only their frames are shuffled into id order.
 """
 
 import hashlib
 import itertools
 import json
 import struct
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -26,17 +29,20 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from visadocket.llm.ragged import Ragged, offsets_of
-from visadocket.llm.tasks import SLICE_BYTES, PerWorker, id_and_text, map_texts, text_slices
+from visadocket.llm.tasks import SLICE_BYTES, PerWorker, id_and_text, map_texts, slices
 from visadocket.llm.tokenization import ID_TYPE, shared_encoder
 from visadocket.sources.filesystem import FileSystem
 from visadocket.sources.shared_files import open_file, published_file
 
 DICTIONARY_BYTES = 112 * 2**10
+DOCS_PER_SHARD = 2**16
 SAMPLE_DOCS = 4000
 SHORT_TEXT_BYTES = 8 * 2**10
 
+_FRAMES = "doc_id long, checksum long, shard int, n_tokens long, frame binary"
 _INDEX = "doc_id long, shard int, byte_offset long, byte_length long, start long, n_tokens long"
 _SKIPPABLE_FRAME_MAGIC = 0x184D2A50
+_LEAST_ID = -(2**63)
 
 
 def write_token_store(
@@ -51,7 +57,7 @@ def write_token_store(
     """Tokenize ``docs`` and save them as a new store.
 
     Every row is a document that ends with ``end_id``, so a null or empty text is that id alone.
-    Null ids come first, and rows with the same id are ordered by a hash of their text.
+    Null ids come first, and rows with the same id are ordered by a checksum of their ids.
 
     Args:
         docs: ``doc_id`` and ``text``. Other columns are ignored.
@@ -61,7 +67,7 @@ def write_token_store(
         level: The Zstandard level.
         sample_docs: The most short documents that the dictionary is trained on. The sample affects
             only the size of the store, never its content.
-        shards: The number of shards; by default Spark chooses it from the size of the data.
+        shards: The number of shards; by default one per ``DOCS_PER_SHARD``, or one per core.
     """
     spark, rows = docs.sparkSession, id_and_text(docs)
     files = FileSystem(spark, folder)
@@ -73,15 +79,20 @@ def write_token_store(
     greatest_id = max(end_id, *Tokenizer.from_file(tokenizer_file).get_vocab().values())
     id_type = "<u2" if greatest_id < 2**16 else ID_TYPE
     serializer = _Serializer(shared_encoder(spark, tokenizer_file), end_id, id_type)
-    dictionary = _train_dictionary(rows, serializer, sample_docs)
+    total = rows.count()
+    dictionary = _train_dictionary(rows, total, serializer, sample_docs)
     with published_file(f"{uri}/dictionary.bin") as stream:
         stream.write(dictionary)
 
-    order = ["doc_id", F.xxhash64("text")]
-    in_order = rows.repartitionByRange(*([shards] if shards else []), *order)
-    in_order.sortWithinPartitions(*order).mapInArrow(
-        lambda batches: _write_shard(batches, uri, serializer, dictionary, level), _INDEX
-    ).write.parquet(f"{folder}/index.parquet")
+    shards = shards or max(spark.sparkContext.defaultParallelism, total // DOCS_PER_SHARD)
+    borders = _shard_borders(rows, shards)
+    (
+        _frames(rows, serializer, dictionary, level, borders)
+        .repartitionById(len(borders) + 1, "shard")
+        .sortWithinPartitions("doc_id", "checksum", "frame")
+        .mapInArrow(lambda batches: _write_shard(batches, uri, dictionary), _INDEX)
+        .write.parquet(f"{folder}/index.parquet")
+    )
 
     sizes = sorted(_index(spark, folder).groupBy("shard").sum("n_tokens").collect())
     starts = itertools.accumulate((size for _, size in sizes), initial=0)
@@ -124,8 +135,10 @@ class _Serializer:
         return Ragged(ids.values.astype(self._id_type), ids.offsets)
 
 
-def _train_dictionary(rows: DataFrame, serialize: _Serializer, sample_docs: int) -> bytes:
-    one_in = max(1, rows.count() // sample_docs)
+def _train_dictionary(
+    rows: DataFrame, total: int, serialize: _Serializer, sample_docs: int
+) -> bytes:
+    one_in = max(1, total // sample_docs)
     draw = F.xxhash64("doc_id")
     sample = (
         rows.where((draw % one_in == 0) & (F.octet_length("text") <= SHORT_TEXT_BYTES))
@@ -141,36 +154,60 @@ def _train_dictionary(rows: DataFrame, serialize: _Serializer, sample_docs: int)
         return bytes(8) + b"".join(arrays)[:DICTIONARY_BYTES]
 
 
+def _shard_borders(rows: DataFrame, shards: int) -> np.ndarray:
+    """The least id of each shard but the first. An id with very many rows begins several shards."""
+    ids = rows.select(F.coalesce("doc_id", F.lit(_LEAST_ID)), F.monotonically_increasing_id())
+    ranged = ids.toDF("doc_id", "row").repartitionByRange(shards, "doc_id", "row")
+    least = ranged.groupBy(F.spark_partition_id()).agg(F.min("doc_id").alias("doc_id"))
+    return np.sort(least.toArrow()["doc_id"].to_numpy())[1:]
+
+
+def _frames(
+    rows: DataFrame, serialize: _Serializer, dictionary: bytes, level: int, borders: np.ndarray
+) -> DataFrame:
+    """Each document's frame and shard. Shards that begin with one id split it by checksum."""
+
+    def compress(doc_ids: pa.Array, texts: pa.Array) -> dict:
+        shared = zstandard.ZstdCompressionDict(dictionary)
+        packer = zstandard.ZstdCompressor(level, shared, write_checksum=True, write_dict_id=False)
+        ids = serialize(texts)
+        arrays = ids.to_binary().to_pylist()
+        checksums = np.fromiter(map(zlib.crc32, arrays), np.int64)
+        keys = doc_ids.fill_null(_LEAST_ID).to_numpy()
+        last = borders.searchsorted(keys, "right")
+        first = np.minimum(borders.searchsorted(keys) + 1, last)
+        return {
+            "doc_id": doc_ids,
+            "checksum": checksums,
+            "shard": (first + checksums * (last - first + 1) // 2**32).astype(np.int32),
+            "n_tokens": ids.lengths,
+            "frame": list(map(packer.compress, arrays)),
+        }
+
+    return map_texts(rows, compress, _FRAMES)
+
+
 def _write_shard(
-    batches: Iterator[pa.RecordBatch],
-    uri: str,
-    serialize: _Serializer,
-    dictionary: bytes,
-    level: int,
+    batches: Iterator[pa.RecordBatch], uri: str, dictionary: bytes
 ) -> Iterator[pa.RecordBatch]:
     """Write this task's shard and yield its index rows, with ``start`` counted within the shard."""
     shard = TaskContext.get().partitionId()
-    compressor = zstandard.ZstdCompressor(
-        level, zstandard.ZstdCompressionDict(dictionary), write_checksum=True, write_dict_id=False
-    )
     with published_file(_shard_uri(uri, shard)) as stream:
         position, tokens = stream.write(_shard_header(dictionary)), 0
-        for part in text_slices(batches):
-            ids = serialize(part["text"])
-            frames = list(map(compressor.compress, ids.to_binary().to_pylist()))
-            sizes = np.fromiter(map(len, frames), np.int64)
+        for part in (batch[rows] for batch in batches for rows in slices(batch["frame"])):
+            frames, starts = Ragged.of_bytes(part["frame"]), offsets_of(part["n_tokens"].to_numpy())
             yield pa.record_batch(
                 {
                     "doc_id": part["doc_id"],
                     "shard": np.full(len(part), shard, np.int32),
-                    "byte_offset": position + offsets_of(sizes)[:-1],
-                    "byte_length": sizes,
-                    "start": tokens + ids.offsets[:-1],
-                    "n_tokens": ids.lengths,
+                    "byte_offset": position + frames.offsets[:-1],
+                    "byte_length": frames.lengths,
+                    "start": tokens + starts[:-1],
+                    "n_tokens": part["n_tokens"],
                 }
             )
-            position += stream.write(b"".join(frames))
-            tokens += len(ids.values)
+            position += stream.write(frames.values)
+            tokens += starts[-1]
 
 
 def _read_frames(
