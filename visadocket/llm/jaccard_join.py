@@ -22,9 +22,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from visadocket.functions.text import or_empty
 from visadocket.llm.ragged import Ragged
-from visadocket.llm.tasks import id_and_text, map_texts
+from visadocket.llm.tasks import id_and_text, map_texts, readable
 from visadocket.llm.tiles import LINKS, TILE, Items, seat_in_tiles, summarize_links, tile_sides
 from visadocket.llm.words import extend_hashes, hash_words, shingles, split_words
 from visadocket.operators.joins import Lookup
@@ -90,7 +89,7 @@ class JaccardJoin:
         same_id = Window.partitionBy("id").orderBy(F.xxhash64(F.col("row").cast("string")))
         return untouched.union(
             marked.where("stays_once")
-            .where(_digest(or_empty("row.text")) == F.col("digest"))
+            .where(_digest(readable("row.text")) == F.col("digest"))
             .withColumn("place", F.row_number().over(same_id))
             .where(F.col("place") == 1)
             .select("row.*")

@@ -7,9 +7,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from visadocket.functions.text import or_empty
 from visadocket.llm.subword_model import Example, Recipe, SubwordModel
-from visadocket.llm.tasks import PerWorker, id_and_text, slices, text_slices
+from visadocket.llm.tasks import PerWorker, id_and_text, readable, slices, text_slices
 
 SAMPLE_DOCS = 6000
 SAMPLE_FEATURES = 24_000_000
@@ -101,7 +100,7 @@ def _score(docs: DataFrame, model: SubwordModel) -> Column:
         scores = [shared.get().probabilities(texts[rows])[:, 1] for rows in slices(texts)]
         return pa.array(np.concatenate(scores))
 
-    return quality_score(or_empty("text"))
+    return quality_score(readable("text"))
 
 
 def _examples(batches: Iterator[pa.RecordBatch], room: int) -> Iterator[Example]:

@@ -6,7 +6,7 @@ from typing import Any
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visadocket.functions.text import or_empty
@@ -14,9 +14,17 @@ from visadocket.functions.text import or_empty
 SLICE_BYTES = 2 * 2**20
 
 
+def readable(text: str) -> Column:
+    """A text as tasks get it: empty if it is null, and with U+FFFD for bytes that are not UTF-8.
+
+    Spark's strings may hold any bytes, while Python and Arrow refuse to decode a stray one.
+    """
+    return F.make_valid_utf8(or_empty(text))
+
+
 def id_and_text(docs: DataFrame) -> DataFrame:
-    """Only ``doc_id`` and a non-null ``text``, so that no other column's name can clash."""
-    return docs.select(F.col("doc_id").cast("long"), or_empty("text").alias("text"))
+    """Only ``doc_id`` and a :func:`readable` ``text``, so that no other column's name can clash."""
+    return docs.select(F.col("doc_id").cast("long"), readable("text").alias("text"))
 
 
 def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:

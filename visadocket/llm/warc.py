@@ -81,7 +81,8 @@ def write_archives(
     The payload is the html in UTF-8, empty if it is null. Of equal payloads with at least
     ``min_revisit_bytes``, the largest ``page_id`` is the response and the others revisit it. A
     repeated row is written again under the same record id. A null url becomes ``about:blank``, and
-    characters that a URI may not hold are percent-encoded. Other columns are ignored.
+    bytes that a URI may not hold are percent-encoded. Bytes that are not UTF-8 stay in the payload
+    as they are. Other columns are ignored.
 
     Raises:
         FileExistsError: If ``folder`` is not empty.
@@ -159,8 +160,9 @@ def _with_revisits_resolved(records: DataFrame, inherited: Iterable[str]) -> Dat
 
 def _captures(pages: DataFrame, min_revisit_bytes: int) -> DataFrame:
     """Each page with its ``identity``, and that of the ``original`` with the same payload."""
+    url, payload = F.col("url").cast("binary"), or_empty("html").cast("binary").alias("payload")
     captures = (
-        pages.select("page_id", "url", or_empty("html").cast("binary").alias("payload"))
+        pages.select("page_id", url, payload)
         .withColumn("digest", F.sha1("payload"))
         .withColumn("identity", F.md5(F.to_json(F.struct("page_id", "url", "digest"))))
     )
