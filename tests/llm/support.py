@@ -35,6 +35,7 @@ ODD_TEXTS = [
 ]
 
 _AWKWARD_PARTS = [
+    *"/;-",
     *"ab Z.,!'\n\t\r1é▁İΣ日😀́ \u0085\u001c᠎​ 　가क़\0",
     *("  ", "'s", "'re", "'ll", "'v", "'l", " the", "ing", "ﬁ", "¨", "<|endoftext|>", "<s>"),
 ]

@@ -76,3 +76,15 @@ def test_without_labels_every_document_stays(spark):
     model = quality.train_quality_model(docs, labels(spark, []))
     assert tuples(quality.score_quality(docs, model)) == [(1, 0.5, 1), (2, 0.5, 1)]
     assert quality.score_quality(documents(spark, []), model).isEmpty()
+
+
+def test_a_saved_model_keeps_its_recipe_and_is_never_replaced(spark, tmp_path):
+    chance, recipe = np.random.default_rng(0), Recipe(bucket_bits=10, char_ngrams=(3, 5))
+    model = SubwordModel(recipe, chance.normal(size=(1024, 8)), chance.normal(size=(8, 2)))
+    path, texts = str(tmp_path / "my models" / "quality.npz"), pa.array(ODD_TEXTS[1:])
+    quality.save_model(spark, model, path)
+    with pytest.raises(FileExistsError):
+        quality.save_model(spark, SubwordModel.fit([], 2, recipe), path)
+    loaded = quality.load_model(spark, path)
+    assert loaded.recipe == recipe
+    assert np.array_equal(loaded.probabilities(texts), model.probabilities(texts))

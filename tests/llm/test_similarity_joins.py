@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter, defaultdict
+from fractions import Fraction
 from itertools import combinations, product
 
 import numpy as np
@@ -18,14 +19,18 @@ from visadocket.llm.tables import read_corpus_table
 from visadocket.llm.tiles import seat_in_tiles
 
 
-def jaccard_classes(rows):
+def jaccard_classes(rows, threshold="0.8"):
     def shingles(text):
         words = (text or "").lower().split()
         return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, 1))}
 
     sets = {key: shingles(text) for key, text in rows}
     shared = {(a, b): len(sets[a] & sets[b]) for a, b in combinations(sets, 2)}
-    links = [(a, b) for (a, b), n in shared.items() if 9 * n >= 4 * (len(sets[a]) + len(sets[b]))]
+    links = [
+        (a, b)
+        for (a, b), n in shared.items()
+        if Fraction(n, len(sets[a]) + len(sets[b]) - n) >= Fraction(threshold)
+    ]
     summary = link_summary(sets, links)
     return sorted((key, root, count, key == root) for key, (count, root) in summary.items())
 
@@ -91,6 +96,21 @@ def test_links_and_classes_equal_brute_force(spark, limit):
         assert tuples(classes) == jaccard_classes(rows)
 
 
+@pytest.mark.parametrize("threshold", ["0.4", "0.9"])
+def test_no_link_is_lost_at_another_threshold(spark, threshold):
+    texts = [prose(seed, 104).split()[:size] for seed in range(20) for size in (104, 94, 44, 43)]
+    rows = list(enumerate(map(" ".join, texts)))
+    classes = JaccardJoin(float(threshold)).classes(documents(spark, rows))
+    assert tuples(classes) == jaccard_classes(rows, threshold)
+
+
+def test_bands_shorten_with_the_threshold():
+    assert [JaccardJoin(level).band_rows for level in (1, 0.9, 0.8, 0.7, 0.4)] == [360, 9, 6, 4, 2]
+    for impossible in (0, 0.01, 1.5):
+        with pytest.raises(ValueError, match="threshold"):
+            JaccardJoin(impossible)
+
+
 def test_one_whole_row_of_each_class_stays(spark):
     text = prose(0, 200)
     rows = [(5, text), (5, text), (7, edited(text, 0, 1)), (7, text), (8, "x"), (9, "a"), (9, "b")]

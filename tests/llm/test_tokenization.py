@@ -1,5 +1,6 @@
 """The cached encoder and the counting transducers against the tokenizers library."""
 
+import base64
 import json
 import random
 
@@ -39,7 +40,7 @@ def test_cached_ids_are_the_librarys(name, texts):
 
 @pytest.mark.parametrize("name", [queries.BYTE_BPE, queries.WORD_BPE])
 def test_every_early_character_is_encoded_alike_at_word_borders(name):
-    texts = [f"x {c} a{c}. {c}b,\n{c}{c}\n" for c in map(chr, range(0x1200))]
+    texts = [f"x {c} a{c}. {c}b,\n{c}{c}\n{c}/{c};{c}-{c}" for c in map(chr, range(0x1200))]
     ids = built(JsonEncoder, name).encode(pa.array(texts), end_id=0)
     assert ids.to_list().to_pylist() == [[*library_ids(text, name), 0] for text in texts]
 
@@ -51,6 +52,16 @@ def test_a_huge_word_is_encoded_whole(name):
     assert ids.values.tolist() == [*library_ids(text, name), 0]
 
 
+@pytest.mark.parametrize("name", [queries.BYTE_BPE, queries.WORD_BPE])
+@pytest.mark.parametrize("encode", [base64.b64encode, base64.urlsafe_b64encode])
+def test_an_embedded_file_reaches_the_library_in_short_pieces(monkeypatch, name, encode):
+    text, encoder = encode(random.Random(0).randbytes(60_000)).decode(), built(JsonEncoder, name)
+    asked, ask = [], encoder._ask_library
+    monkeypatch.setattr(encoder, "_ask_library", lambda words: asked.extend(words) or ask(words))
+    assert encoder.encode(pa.array([text]), 0).values.tolist() == [*library_ids(text, name), 0]
+    assert max(map(len, asked)) < 1000
+
+
 def test_a_tokenizer_that_looks_across_words_gets_whole_texts():
     changed = json.loads(definition(queries.BYTE_BPE))
     changed["normalizer"] = {"type": "Replace", "pattern": {"String": "a b"}, "content": "c"}

@@ -205,3 +205,180 @@ def test_refilings_on_the_boundary_days(folder, report):
         ("c", None, None, None),
         ("d", "d1", "", 4),
     ]
+
+
+def test_pick_lists(folder, report):
+    store(
+        folder,
+        "worksite_state received_date job_title",
+        ("ca", "2023-09-30", " cook "),
+        ("CA ", "2023-10-01", "COOK"),
+        ("ca", "2023-12-31 23:59:59", "Baker"),
+        (None, "2023-01-01", None),
+        ("", None, "Cook"),
+    )
+    assert tuples(report("available_states")) == [("", 1), ("CA ", 2), ("ca", 3)]
+    assert tuples(report("filings_by_state")) == [("CA ", 1, 2), ("ca", 2, 1)]
+    assert tuples(report("available_years")) == [
+        (CALENDAR, 2023, date(2023, 1, 1), date(2023, 12, 31), True),
+        (FISCAL, 2023, date(2022, 10, 1), date(2023, 9, 30), False),
+        (FISCAL, 2024, date(2023, 10, 1), date(2024, 9, 30), True),
+    ]
+    assert tuples(report("popular_titles")) == [
+        ("job_title", "", 2),
+        ("job_title", "BAKER", 3),
+        ("job_title", "COOK", 1),
+        ("soc_title", "", 1),
+    ]
+
+
+def test_searches_and_the_preview(folder, report):
+    store(
+        folder,
+        "employer_name job_title received_date decision_date",
+        ("Softer  inc", "data clerk", "2023-10-01", None),
+        ("Acme Systems", "Big Data C", "2023-01-01", "2023-06-01"),
+        (None, "C++ Engineer", "2023-03-01", None),
+        ("Systems", "engineer - c++", "2022-10-01", "2023-03-01"),
+    )
+    found = [("0", "Softer  inc", "data clerk", "2023-10-01", 1, "FY2024")]
+    assert tuples(report("search_employer_and_job")) == found
+    literal = tuples(report("search_job_titles_literal"), "case_number", "job_title_norm")
+    assert literal == [("2", "C++ ENGINEER"), ("3", "ENGINEER - C++")]
+    preview = tuples(report("preview_selection"), "row_no", "primary_date_str", "fiscal_quarter")
+    assert preview == [(1, "2023-03-01", 2), (2, "2022-10-01", 1), (3, "2023-01-01", 2)]
+
+
+def test_rankings_and_the_cube_with_missing_names_and_places(folder, report):
+    store(
+        folder,
+        f"employer_name worksite_city worksite_state soc_code soc_title {WAGE}",
+        ("b", "reno", "NV", "2", "Cook", 10),
+        ("B", " Reno", "NV", "2", " cook", 40),
+        (None, "Elko", "NV", "2", None, None),
+        ("b", "", "NV", "1", "Cook", 20),
+        ("C", "Reno", None, None, "Cook", 90),
+    )
+    occupations = [("1", "COOK", 1, 2), ("2", "", 1, 3), ("2", "COOK", 2, 1)]
+    assert tuples(report("top_occupations")) == occupations
+    employers = [(2023, "NV", 1, "b", 2, 2 / 3), (2023, "NV", 2, "B", 1, 1 / 3)]
+    assert_same_rows(tuples(report("top_employers_per_state_year")), employers)
+    places = [(2023, 1, "RENO, NV", 2, 1, 25), (2023, 2, "ELKO, NV", 1, 1, None)]
+    assert tuples(report("top_worksite_locations")) == places
+    assert tuples(report("kpi_cube")) == [
+        (year_type, 2023, *figures)
+        for year_type in (CALENDAR, FISCAL)
+        for figures in [(False, "NV", 4, 2, 20), (True, None, 5, 3, 30)]
+    ]
+
+
+def test_employer_profiles(folder, report):
+    store(
+        folder,
+        f"employer_name received_date worksite_state soc_code {WAGE}",
+        ("a", "2021-01-01", "CA", "9", 10),
+        ("A ", "2023-01-01", "ca", "10", 15),
+        ("A", None, None, None, None),
+        ("B", None, None, None, None),
+        (" ", "2020-01-01", "CA", "1", 1),
+    )
+    assert tuples(report("employer_profiles")) == [
+        ("A", 3, day("2021-01-01"), day("2023-01-01"), 2, "10", 12.5),
+        ("B", 1, None, None, 0, None, None),
+    ]
+
+
+def test_growth_over_a_year_with_empty_months(folder, report):
+    rows = [("CA", "2022-01-31")] * 2 + [("CA", "2023-01-01")] * 3 + [("TX", "2023-02-01")]
+    store(folder, "worksite_state received_date", *rows)
+    series = tuples(report("state_monthly_growth"))
+    assert len(series) == 2 * 14
+    assert series[11:15] == [
+        ("CA", "2022-12", 0, 2, None),
+        ("CA", "2023-01", 3, 3, 0.5),
+        ("CA", "2023-02", 0, 3, None),
+        ("TX", "2022-01", 0, 0, None),
+    ]
+
+
+def test_outcomes_count_days_to_the_first_decision(folder, report):
+    store(
+        folder,
+        "case_status received_date original_cert_date decision_date",
+        (" certified", "2023-03-01 23:00:00", None, "2023-03-02"),
+        ("Certified -  Withdrawn", "2023-03-01", "2023-03-09", "2023-09-01"),
+        ("Denied", "2023-03-01", None, "2023-02-28"),
+        (None, "2023-03-01", None, None),
+        ("Denied", None, None, None),
+    )
+    assert tuples(report("case_outcomes")) == [(2023, None, 4, 1, 1, 0, 1, 1, 0.25, 4.5)]
+
+
+def test_only_positive_numbers_are_positions(folder, report):
+    columns = "new_employment change_employer amended_petition received_date"
+    rows = [(2, -5, "Y", "2023-03-01"), (1, None, "1", "2023-03-01"), (0, 0, "0", "2024-03-01")]
+    store(folder, columns, *rows)
+    mix = tuples(report("employment_type_mix"))
+    grounds = [(2023, "amended_petition", 1, 0.25), (2023, "new_employment", 3, 0.75)]
+    assert [row for row in mix if row[2]] == grounds
+    assert [row[2:] for row in mix if not row[2]] == [(0, 0)] * 4 + [(0, None)] * 6
+
+
+def test_pay_units_and_wage_floors(folder, report):
+    store(
+        folder,
+        f"{WAGE} wage_unit_of_pay prevailing_wage pw_unit_of_pay",
+        (100, "Bi-Weekly", 5, "Hour"),
+        (0, "Bi-Weekly", 5, "Hour"),
+        (99, "Year", 100, "Year"),
+        (7, None, 1, "Year"),
+    )
+    assert tuples(report("biweekly_wage_correction")) == [
+        (None, 1, None, None, None, None),
+        ("Bi-Weekly", 2, 52, 26, 2600, 1300),
+        ("Year", 1, 1, 1, 99, 99),
+    ]
+    assert_same_rows(tuples(report("wage_against_prevailing")), [(2023, None, 2, 1, 0.745)])
+
+
+def test_a_wage_trend_needs_twenty_plausible_wages_in_two_years(folder, report):
+    early, late = (10_000, "2021-03-01"), (12_100, "2023-03-01")
+    wages = {
+        "growing": [early] * 15 + [late] * 5 + [(1_000_001, "2023-03-01")],
+        "too few": [early] * 14 + [late] * 5 + [(9999, "2021-03-01")],
+        "one year": [late] * 20,
+    }
+    rows = ((code, *wage) for code, listed in wages.items() for wage in listed)
+    store(folder, f"soc_code {WAGE} received_date", *rows)
+    assert_same_rows(tuples(report("occupation_wage_trend")), [("growing", 20, 1.1)])
+
+
+def test_rows_around_the_quarter_of_their_release(folder, report):
+    quarter = {"period_start": date(2024, 1, 1), "period_end": date(2024, 3, 31)}
+    write_table(folder, "releases", [{"release_id": 1, "source_tag": "Q", **quarter}])
+    release(
+        folder,
+        "case_number release_id received_date decision_date",
+        ("A", 1, "2023-12-31 23:59:59", None),
+        ("A", 1, "2020-01-01", "2024-03-31 23:59:59"),
+        ("A", 1, "soon", None),
+        (None, 1, "2024-04-01", None),
+        (None, 1, "12/28/2023", None),
+        ("N/A", 2, "2024-04-01", None),
+    )
+    assert tuples(report("late_rows_by_release")) == [(1, "Q", 1, 2, 1, 1, 2.5)]
+    assert tuples(report("latest_dated_versions").drop("case_status")) == [
+        (None, 5, 2, day("2024-04-01"), 3, False),
+        ("A", 1, 1, day("2024-03-31 23:59:59"), 3, True),
+    ]
+
+
+def test_unreadable_cells_and_their_repairs(folder, report):
+    cells = ["1", "1.0", "N/A", None, " N/A", "$1,000", "inf"]
+    release(folder, f"release_id {WAGE}", *((1, cell) for cell in cells))
+    unreadable = [(row, WAGE, 1, "number", cells[row]) for row in (4, 5, 6)]
+    assert tuples(report("unreadable_cells")) == unreadable
+    assert [row[-2:] for row in tuples(report("cell_repairs"))] == [("money", "1000")]
+    profile = {row[1]: row[2:] for row in tuples(report("release_column_profile"))}
+    assert profile.pop(WAGE) == (7, 2, 3, 1, 6)
+    assert list(profile.values()) == [(7, 7, 0, 0, None)] * 37

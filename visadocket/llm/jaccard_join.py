@@ -6,8 +6,8 @@
    Parthasarathy, "Bayesian Locality Sensitive Hashing for Fast Similarity Search", 2012).
 3. Only the texts of surviving candidates are fetched, and their n-gram sets are compared exactly.
 
-So no link is false. With the defaults a pair exactly at the threshold is missed with a probability
-of about 2e-8, and a closer pair far more rarely. Nothing is capped; see
+So no link is false. The bands follow from the threshold, so that a pair exactly at it is missed
+with a probability of about 2e-8, and a closer pair far more rarely. Nothing is capped; see
 :mod:`visadocket.llm.tiles` for how crowded buckets are split.
 """
 
@@ -45,23 +45,32 @@ class JaccardJoin:
     Attributes:
         threshold: The least similarity of a link.
         shingle_words: The n of the n-grams.
-        bands: The number of bands in a signature.
-        band_rows: The MinHash values in a band. Lower it together with the threshold.
+        signature_values: The MinHash values in a signature.
+        miss_rate: The greatest chance that a pair at the threshold agrees on no band.
         tolerance: A candidate is dropped when its posterior falls below this.
         compare_step: The values compared between two looks at the posterior.
         block_docs: About the most documents in a block; a task holds two blocks.
         block_words: About the most words in a block.
+
+    Raises:
+        ValueError: If the threshold is not above 0 and at most 1, or needs a longer signature.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
-    bands: int = 60
-    band_rows: int = 6
+    signature_values: int = 360
+    miss_rate: float = 2e-8
     tolerance: float = 1e-9
     compare_step: int = 40
     block_docs: int = 512
     block_words: int = 400_000
 
+    def __post_init__(self) -> None:
+        if not 0 < self.threshold <= 1:
+            raise ValueError(f"The threshold must be above 0 and at most 1: {self.threshold}")
+        if self._chance_to_miss(band_rows=1) > self.miss_rate:
+            raise ValueError(f"A threshold of {self.threshold} needs more signature_values")
+
     def classes(self, docs: DataFrame) -> DataFrame:
         """``doc_id``, ``class_id``, ``n_links`` and ``kept``, one row per distinct ``doc_id``.
 
@@ -95,10 +104,16 @@ class JaccardJoin:
             .select("row.*")
         )
 
+    @cached_property
+    def band_rows(self) -> int:
+        """The values in a band: the most that ``miss_rate`` allows, for the fewest candidates."""
+        longest_first = range(self.signature_values, 0, -1)
+        return next(rows for rows in longest_first if self._chance_to_miss(rows) <= self.miss_rate)
+
     @cached_property
     def fewest_matches(self) -> dict[int, int]:
         """For each number of values compared, the fewest matches with which a candidate stays."""
-        total = self.bands * self.band_rows
+        total = self.signature_values
         return {
             compared: next(
                 matches
@@ -109,6 +124,9 @@ class JaccardJoin:
             for compared in [*range(self.compare_step, total, self.compare_step), total]
         }
 
+    def _chance_to_miss(self, band_rows: int) -> float:
+        return (1 - self.threshold**band_rows) ** (self.signature_values // band_rows)
+
     def _linked(self, docs: DataFrame) -> DataFrame:
         schema = "id long, digest binary, n_words long, signature binary"
         items = Items(map_texts(docs, self._sketch, schema))
@@ -138,7 +156,7 @@ class JaccardJoin:
         width = self.band_rows * _VALUE.itemsize
         buckets = [
             F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width))
-            for band in range(self.bands)
+            for band in range(self.signature_values // self.band_rows)
         ]
         load = F.greatest(F.lit(1 / self.block_docs), F.col("n_words") / self.block_words)
         return sketches.withColumns({"buckets": F.array(buckets), "load": load})
@@ -153,7 +171,7 @@ class JaccardJoin:
         odd_keys = (hashes >> np.uint64(32)).astype(np.uint32) | 1
 
         # Multiplying by an odd number permutes the odd 32-bit keys.
-        seeds = hashlib.shake_128(b"minhash").digest(4 * self.bands * self.band_rows)
+        seeds = hashlib.shake_128(b"minhash").digest(4 * self.signature_values)
         multipliers = np.frombuffer(seeds, "<u4") | 1
         permuted = np.empty_like(odd_keys)
         minima = [

@@ -4,11 +4,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visadocket.llm.subword_model import Example, Recipe, SubwordModel
 from visadocket.llm.tasks import PerWorker, id_and_text, readable, slices, text_slices
+from visadocket.sources.filesystem import FileSystem
+from visadocket.sources.shared_files import open_file, published_file
 
 SAMPLE_DOCS = 6000
 SAMPLE_FEATURES = 24_000_000
@@ -38,9 +40,7 @@ def train_quality_model(
     """
     draw = F.xxhash64("doc_id").alias("draw")
     chosen = (
-        labels.where(F.col("quality").isin(0, 1))
-        .groupBy("doc_id")
-        .agg(F.max("quality").cast("int").alias("label"))
+        _one_label_each(labels)
         .join(docs.select("doc_id").distinct(), "doc_id", "semi")
         .orderBy(draw)
         .limit(sample_docs)
@@ -91,6 +91,45 @@ def keep_good_documents(
     return docs.where(_score(docs, model) >= accept_from)
 
 
+def acceptance_by_label(docs: DataFrame, labels: DataFrame, model: SubwordModel) -> DataFrame:
+    """For each ``label``, its ``documents`` and the share of them that the model has ``accepted``.
+
+    On labels that the model never saw, this tells what filtering would lose and let through.
+    Labels are read as in training, and every row of ``docs`` that has one counts.
+    """
+    labelled = docs.select("doc_id", "text").join(_one_label_each(labels), "doc_id")
+    is_accepted = (_score(docs, model) >= ACCEPT_FROM).cast("int").alias("is_accepted")
+    return (
+        labelled.select("label", is_accepted)
+        .groupBy("label")
+        .agg(F.count("*").alias("documents"), F.avg("is_accepted").alias("accepted"))
+    )
+
+
+def save_model(spark: SparkSession, model: SubwordModel, path: str) -> None:
+    """Save a model as one file, to filter other corpora with later.
+
+    Raises:
+        FileExistsError: If ``path`` exists.
+    """
+    files = FileSystem(spark, path)
+    if files.exists(path):
+        raise FileExistsError(path)
+    with published_file(files.uri(path)) as stream:
+        stream.write(model.to_bytes())
+
+
+def load_model(spark: SparkSession, path: str) -> SubwordModel:
+    """The model that :func:`save_model` wrote."""
+    with open_file(FileSystem(spark, path).uri(path)) as stream:
+        return SubwordModel.from_bytes(stream.read())
+
+
+def _one_label_each(labels: DataFrame) -> DataFrame:
+    usable = labels.where(F.col("quality").isin(0, 1))
+    return usable.groupBy("doc_id").agg(F.max("quality").cast("int").alias("label"))
+
+
 def _score(docs: DataFrame, model: SubwordModel) -> Column:
     recipe, weights = model.recipe, (model.embeddings, model.output)
     shared = PerWorker(docs.sparkSession, lambda arrays: SubwordModel(recipe, *arrays), weights)

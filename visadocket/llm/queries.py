@@ -129,15 +129,16 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_corpus_table(spark, data_dir, "documents")
     model = quality_model(docs, read_corpus_table(spark, data_dir, "labels"))
     scores = quality.score_quality(docs, model)
-    return scores.select("doc_id", _is_held_out().alias("held_out"), "score", "predicted")
+    return scores.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
 
 
 def quality_model(docs: DataFrame, labels: DataFrame) -> SubwordModel:
     """A classifier that leaves a fixed third of the labels unseen, to measure it on."""
-    return quality.train_quality_model(docs, labels.where(~_is_held_out()))
+    return quality.train_quality_model(docs, labels.where(~is_held_out()))
 
 
-def _is_held_out() -> Column:
+def is_held_out() -> Column:
+    """Whether a ``doc_id`` belongs to the third whose labels :func:`quality_model` never sees."""
     return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
 
 

@@ -3,8 +3,10 @@
 It follows Joulin et al., "Bag of Tricks for Efficient Text Classification" (2017).
 """
 
+import io
+import json
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from functools import cached_property
 from itertools import pairwise
 from typing import NamedTuple
@@ -123,6 +125,20 @@ class SubwordModel:
             output -= np.outer(average, error)
         return cls(recipe, embeddings, output)
 
+    @classmethod
+    def from_bytes(cls, saved: bytes) -> "SubwordModel":
+        """The model that :meth:`to_bytes` wrote."""
+        with np.load(io.BytesIO(saved)) as arrays:
+            settings = json.loads(arrays["recipe"].item())
+            recipe = Recipe(**{**settings, "char_ngrams": tuple(settings["char_ngrams"])})
+            return cls(recipe, arrays["embeddings"], arrays["output"])
+
+    def to_bytes(self) -> bytes:
+        """The recipe and the weights as an ``.npz`` file, which holds no code."""
+        saved, recipe = io.BytesIO(), json.dumps(asdict(self.recipe))
+        np.savez(saved, recipe=recipe, embeddings=self.embeddings, output=self.output)
+        return saved.getvalue()
+
     def probabilities(self, texts: pa.Array) -> np.ndarray:
         """The probability of each class for each whole text."""
         words, subwords, pairs = self.recipe.features(texts)

@@ -20,7 +20,9 @@ from visadocket.llm.ragged import Ragged, offsets_of
 from visadocket.llm.tasks import PerWorker, slices
 
 ID_TYPE = "<u4"
-WORD_OPENERS = " \n.,"
+# The last three also break up base64, links and minified code. The library needs about 300 bytes of
+# memory for each byte that it gets in one piece.
+WORD_OPENERS = " \n.,/;-"
 CACHE_BYTES = 64 * 2**20
 _CACHE_ENTRY_BYTES = 140
 _LIBRARY_CALL_BYTES = 128 * 2**10
