@@ -69,6 +69,18 @@ def test_a_tokenizer_that_looks_across_words_gets_whole_texts():
     assert ids.values.tolist() == [*library_ids("c a"), 0]
 
 
+@pytest.mark.parametrize("added", ["</s>", "docket"])
+def test_added_tokens_stay_whole_while_texts_go_word_by_word(monkeypatch, added):
+    library = Tokenizer.from_str(definition(queries.BYTE_BPE))
+    library.add_tokens([added])
+    text, encoder = f"a/b {added} c{added}d, {prose(0, 50)}", JsonEncoder(library.to_str())
+    asked, ask = [], encoder._ask_library
+    monkeypatch.setattr(encoder, "_ask_library", lambda words: asked.extend(words) or ask(words))
+    expected = library.encode(text, add_special_tokens=False).ids
+    assert encoder.encode(pa.array([text]), end_id=0).values.tolist() == [*expected, 0]
+    assert max(map(len, asked)) < 20
+
+
 @pytest.mark.parametrize(("room", "asked_again"), [(10_000, []), (0, ["b", " a"])])
 def test_the_word_cache_asks_once_per_word_while_it_has_room(room, asked_again):
     asked = []

@@ -119,8 +119,12 @@ class JsonEncoder:
         self._library.no_padding()
         parsed = json.loads(definition)
         self._word_by_word = _works_word_by_word(parsed)
+        added = "".join(token["content"] for token in parsed["added_tokens"])
+        self._in_added_tokens = set(added + self._normalized(added))
         self._plain = None
-        if self._word_by_word and merges_by_rank(parsed["model"], self._library):
+        has_added_word = any(token["content"].isalpha() for token in parsed["added_tokens"])
+        is_suitable = self._word_by_word and not has_added_word
+        if is_suitable and merges_by_rank(parsed["model"], self._library):
             self._plain = PlainWords(parsed["model"], self._library)
         self._words = WordCache(self._encode_words, self._may_cut)
 
@@ -130,14 +134,17 @@ class JsonEncoder:
         return Ragged(np.insert(ids.values, ids.offsets[1:], end_id), offsets_of(ids.lengths + 1))
 
     def _may_cut(self, last: str, opener: str) -> bool:
-        if not self._word_by_word or last.isspace():
+        if not self._word_by_word or last.isspace() or opener in self._in_added_tokens:
             return False
         return self._split(2 * last + opener) == self._split(2 * last) + self._split(opener)
 
+    def _normalized(self, text: str) -> str:
+        normalizer = self._library.normalizer
+        return text if normalizer is None else normalizer.normalize_str(text)
+
     def _split(self, text: str) -> list[str]:
-        if self._library.normalizer is not None:
-            text = self._library.normalizer.normalize_str(text)
-        return [word for word, _ in self._library.pre_tokenizer.pre_tokenize_str(text)]
+        words = self._library.pre_tokenizer.pre_tokenize_str(self._normalized(text))
+        return [word for word, _ in words]
 
     def _encode_words(self, words: pa.StringArray) -> Ragged:
         if self._plain is None:
@@ -164,7 +171,7 @@ def _works_word_by_word(definition: dict) -> bool:
         and splitter.get("pretokenizers", [splitter])
         == (_DROPS_SPACES if marks_ends else _KEEPS_SPACES)
         and all(
-            is_plain_literal(token) and set(token["content"]).isdisjoint(WORD_OPENERS)
+            is_plain_literal(token) and not any(map(str.isspace, token["content"]))
             for token in definition["added_tokens"]
         )
     )
