@@ -111,6 +111,30 @@ def test_segments_are_joined_across_files_and_damage_is_reported(spark, tmp_path
     ]
 
 
+def test_segments_without_ids_stay_apart_and_revisits_share_the_damage(spark, tmp_path):
+    revisit = {"WARC-Type": "revisit", "WARC-Record-ID": "again", "WARC-Refers-To": "open"}
+    last = {"WARC-Type": "continuation", "WARC-Segment-Number": 2, "WARC-Segment-Total-Length": 2}
+    records = [
+        warc_format.format_record({"WARC-Type": "response", "WARC-Segment-Number": 1}, b"a"),
+        warc_format.format_record(last, b"b"),
+        warc_format.format_record(revisit, b""),
+        segment("open", 1, b"c"),
+    ]
+    (tmp_path / "a.warc").write_bytes(b"".join(records))
+    found = tuples(read_archives(spark, str(tmp_path)), "record_id", "payload", "problem")
+    assert found == [(name, None, "missing segment") for name in (None, None, "again", "open")]
+
+
+@pytest.mark.parametrize("limit", [0, 10**6])
+def test_each_copy_of_a_segmented_record_keeps_its_own_archive(spark, tmp_path, limit):
+    for name in "ab":
+        record = segment("hot", 1, b"h") + segment("hot", 2, b"i", 2)
+        (tmp_path / f"{name}.warc").write_bytes(50 * record)
+    with broadcast_limit(spark, limit):
+        found = tuples(read_archives(spark, str(tmp_path)), "right(archive, 6)", "payload")
+    assert found == [("a.warc", b"hi")] * 50 + [("b.warc", b"hi")] * 50
+
+
 def test_absurd_numbers_in_headers_do_not_stop_the_job(spark, tmp_path):
     # The damage is made up: lengths beyond any memory, and a number beyond 64 bits.
     faults = [f"Content-Length: {10**15}", f"Content-Length: {10**30}"]

@@ -116,7 +116,8 @@ def read_archives(
 
     The columns are ``page_id``, ``url``, ``captured_at``, ``record_type``, ``record_id``,
     ``refers_to_id``, ``archive``, ``problem``, ``payload`` and ``refers_to``. A revisit has the
-    payload of its response and that page's id as ``refers_to``, or nulls if the folder lacks it.
+    payload and problem of its response and that page's id as ``refers_to``, or nulls if the folder
+    lacks it. A record that was stored several times has a row for each time.
 
     Damage never stops the job. It gives a row without payload, whose ``problem`` is 'missing
     segment', 'wrong total length', 'broken framing' or, for the rest of a file, 'unreadable
@@ -136,11 +137,24 @@ def read_archives(
     records = materialize(scanned.select(*others, *results), "warc-records")
 
     is_whole = F.col("segment").isNull()
-    blocks = _reassembled(records.where(~is_whole)).withColumnRenamed("block", "payload")
+    segments = records.where(~is_whole).withColumn("origin", F.coalesce("origin_id", "record_id"))
+    blocks = _reassembled(segments).withColumnRenamed("block", "payload")
     decoded = blocks.mapInArrow(_without_framing, blocks.schema.toNullable())
-    joined = materialize(decoded.select(*_DESCRIPTION, "problem", *results), "warc-joined")
+    joined = _once_per_copy(decoded.select(*_DESCRIPTION, "problem", *results, "copies"), segments)
     whole = records.where(is_whole).select(joined.columns)
-    return _with_revisits_resolved(whole.union(joined), wanted)
+    return _with_revisits_resolved(whole.union(joined), [*wanted, "problem"])
+
+
+def _once_per_copy(decoded: DataFrame, segments: DataFrame) -> DataFrame:
+    """Hand a record that has several ``copies`` to each of its first segments, where they lie."""
+    stored, is_repeated = materialize(decoded, "warc-joined"), F.col("copies") > 1
+    single = stored.where(~is_repeated).drop("copies")
+    repeated = stored.where(is_repeated).withColumn("origin", F.col("record_id"))
+    contents = Lookup(repeated.drop("copies", *_DESCRIPTION))
+    if contents.is_empty:
+        return single
+    firsts = segments.where(F.col("segment") == 1).select("origin", *_DESCRIPTION)
+    return single.unionByName(contents.join(firsts, ["origin"]).drop("origin"))
 
 
 def _with_revisits_resolved(records: DataFrame, inherited: Iterable[str]) -> DataFrame:
@@ -226,7 +240,7 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _archive_rows(uri: str) -> Iterator[dict]:
-    """The records of one file, streamed. Segments keep their block, and others are decoded."""
+    """The records of one file, streamed."""
     with open_file(uri) as file:
         raw = io.BufferedReader(file, SLICE_BYTES)
         stream = gzip.open(raw) if file.read_at(2, 0) == _GZIP_MAGIC else raw
@@ -240,18 +254,26 @@ def _archive_rows(uri: str) -> Iterator[dict]:
                         for column, name in _NUMBER_HEADERS.items()
                         if name in headers
                     }
-                    row |= {"block": block} if "segment" in row else _decoded(row, block)
-                    yield {**row, "archive": uri}
+                    yield {**row, **_content(row, block), "archive": uri}
         except (ValueError, EOFError, gzip.BadGzipFile, zlib.error):
             yield {"archive": uri, "problem": "unreadable archive"}
 
 
+def _content(record: dict, block: bytes) -> dict:
+    """A whole record is decoded. A segment keeps its block, if an id ties it to the others."""
+    if "segment" not in record:
+        return _decoded(record, block)
+    if record["origin_id"] or record["record_id"]:
+        return {"block": block}
+    return {"segment": None, "problem": "missing segment"}
+
+
 def _reassembled(segments: DataFrame) -> DataFrame:
     """The whole block of each segmented record. A segment that was stored twice counts once."""
     is_first = F.col("segment") == 1
     # As strings the bytes stay as they are, but compare by content and join in one step.
     part = F.struct("segment", F.col("block").cast("string").alias("bytes"))
-    grouped = segments.groupBy(F.coalesce("origin_id", "record_id").alias("origin")).agg(
+    grouped = segments.groupBy("origin").agg(
         F.array_sort(F.collect_set(part)).alias("parts"),
         F.max(F.when(is_first, F.struct(*_DESCRIPTION))).alias("first"),
         F.count_if(is_first).alias("copies"),
@@ -263,8 +285,8 @@ def _reassembled(segments: DataFrame) -> DataFrame:
         F.length(block) != F.col("total_length"), "wrong total length"
     )
     return (
-        grouped.withColumn("copy", F.explode(F.sequence(F.lit(1), F.greatest("copies", F.lit(1)))))
-        .select("first.*", "origin", block.alias("block"), problem.alias("problem"))
+        grouped.withColumns({"block": block, "problem": problem})
+        .select("first.*", "origin", "copies", "block", "problem")
         .withColumn("record_id", F.col("origin"))
         .drop("origin")
     )
