@@ -19,6 +19,7 @@ from visadocket.plans.duckdb_sql import query_sql
 from visadocket.schema import CELL_TYPES, ID, TEXT
 from visadocket.sources.csv_table import read_csv, read_csv_cells, write_csv
 from visadocket.sources.parquet_table import read_parquet, write_by_year
+from visadocket.sources.shared_files import published_file
 from visadocket.sources.tables import load_filings
 from visadocket.workspace import scratch_folder
 
@@ -157,5 +158,15 @@ def test_one_large_csv_file_is_parsed_once_into_parts_for_many_tasks(spark, tmp_
     assert sum(pq.read_metadata(file).num_row_groups for file in loaded.inputFiles()) > 3
 
 
+def test_a_failed_writer_leaves_the_published_file_and_no_draft(tmp_path):
+    uri = (tmp_path / "part").as_uri()
+    with published_file(uri) as stream:
+        stream.write(b"whole")
+    with pytest.raises(RuntimeError), published_file(uri) as stream:
+        stream.write(b"ha")
+        raise RuntimeError("simulated crash")
+    assert {path.name: path.read_bytes() for path in tmp_path.iterdir()} == {"part": b"whole"}
+
+
 def test_no_saved_csv_gives_no_rows(spark, empty_dir):
     assert storage.load_csv_fallback(spark, empty_dir).isEmpty()

@@ -4,7 +4,7 @@ import posixpath
 import string
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -29,13 +29,21 @@ def open_file(uri: str) -> pa.NativeFile:
 
 @contextmanager
 def published_file(uri: str) -> Iterator[pa.NativeFile]:
-    """Write a file that appears only when complete, so that lost or repeated tasks do no harm."""
+    """Write a file that appears only when complete, so that lost or repeated tasks do no harm.
+
+    A writer that fails removes its own hidden draft. Only one that is killed leaves it behind.
+    """
     storage, path = _locate(uri)
     folder = posixpath.dirname(path)
     draft = f"{folder}/.draft-{uuid.uuid4().hex}"
     storage.create_dir(folder)
-    with storage.open_output_stream(draft, None, _WRITE_BUFFER_BYTES) as stream:
-        yield stream
+    try:
+        with storage.open_output_stream(draft, None, _WRITE_BUFFER_BYTES) as stream:
+            yield stream
+    except BaseException:
+        with suppress(OSError):
+            storage.delete_file(draft)
+        raise
     storage.move(draft, path)
 
 
