@@ -10,17 +10,32 @@ On request a last pass guarantees each list, by the prefix bound of Anastasiu an
 cosine is at most the product of their norms from f on. That pass grows faster than the items do.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from visadocket.functions.columns import stacked
 from visadocket.operators.joins import Lookup, salted_join
 from visadocket.operators.ranking import top_per_group
+from visadocket.session import session_defaults
 from visadocket.workspace import materialize, materialize_measured
 
 _SIGNATURES = 6
 _NORM_LEVELS = 8
 _PROBES_PER_SLICE = 2_000
+_WEIGHTS_PER_TASK = 250_000
+
+# Lets a join on item and feature use partitions by item alone, rather than shuffle again.
+_JOIN_IN_PLACE = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+
+
+class _Profiles(NamedTuple):
+    """Unit profiles with a row per weight, and with a row per item; how many tasks share them."""
+
+    weights: DataFrame
+    packed: DataFrame
+    tasks: int
 
 
 def nearest_neighbours(
@@ -37,26 +52,37 @@ def nearest_neighbours(
     """
     if quality is not None and not 0 < quality <= 1:
         raise ValueError(f"quality must be above 0 and at most 1: {quality}")
-    profiles = Lookup(_unit_weights(materialize(counts, "counts")))
+    profiles = _profiles(materialize(counts, "counts"))
+    weights = profiles.weights
 
     def improved(lists: DataFrame | None, pairs: DataFrame) -> tuple[DataFrame, float]:
         best = _best(_cosines(pairs, profiles), k).withColumn("is_new", F.lit(True))
         if lists is not None:
             both = lists.withColumn("is_new", F.lit(False)).union(best).groupBy("item", "neighbour")
             best = _best(both.agg(*(F.min(name).alias(name) for name in best.columns[2:])), k)
-        best, figures = materialize_measured(best, "neighbours", total=F.sum("similarity"))
+        with session_defaults(counts.sparkSession, _JOIN_IN_PLACE):
+            best, figures = materialize_measured(best, "neighbours", total=F.sum("similarity"))
         return best, figures["total"] or 0.0
 
-    (lists, total), earlier = improved(None, _likely_pairs(profiles.table, k)), 0.0
+    (lists, total), earlier = improved(None, _likely_pairs(weights, k)), 0.0
     while total > earlier * (1 + min_gain):
         earlier = total
-        lists, total = improved(lists, _neighbours_of_neighbours(lists, profiles.table, k))
+        lists, total = improved(lists, _neighbours_of_neighbours(lists, weights, k))
     if quality is not None:
         bar = F.when(F.count("*") == k, F.min("similarity") / quality).alias("bar")
-        lists, _ = improved(lists, _pairs_above_bar(profiles.table, lists.groupBy("item").agg(bar)))
+        lists, _ = improved(lists, _pairs_above_bar(weights, lists.groupBy("item").agg(bar)))
     return lists.drop("is_new")
 
 
+def _profiles(counts: DataFrame) -> _Profiles:
+    weights, figures = materialize_measured(_unit_weights(counts), "weights", total=F.count("*"))
+    terms = F.sort_array(F.collect_list(F.struct("weight", "feature"))).alias("terms")
+    packed = weights.groupBy("item").agg(terms).select("item", "terms.feature", "terms.weight")
+    cores = counts.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, figures["total"] // _WEIGHTS_PER_TASK)
+    return _Profiles(weights, materialize(packed, "profiles"), tasks)
+
+
 def _unit_weights(counts: DataFrame) -> DataFrame:
     """Each profile at unit length, with its ``size`` and its norm from each feature on."""
     popularity = counts.groupBy("feature").agg(F.count("*").alias("items"))
@@ -145,28 +171,32 @@ def _pairs_above_bar(weights: DataFrame, bars: DataFrame) -> DataFrame:
     return pairs.where(tail * F.col("other_tail") > bar)
 
 
-def _cosines(pairs: DataFrame, profiles: Lookup) -> DataFrame:
+def _cosines(pairs: DataFrame, profiles: _Profiles) -> DataFrame:
     """The cosine of each pair, in both directions.
 
     The shorter profile is looked up in the longer, so a giant costs no more than its partner, and
-    no join key has more rows than there are items.
+    no join key has more rows than there are items. It travels to the longer one's task as a single
+    row, and is unpacked, multiplied and summed there: the terms of a product are never shuffled.
     """
     other_end = F.struct(F.col("other_size").alias("size"), F.col("neighbour").alias("item"))
     ends = (F.struct("size", "item"), other_end)
     distinct_pairs = (
         pairs.where(F.col("item") != F.col("neighbour"))
-        .select(F.least(*ends)["item"].alias("item"), F.greatest(*ends)["item"].alias("longer"))
+        .select(F.least(*ends)["item"].alias("shorter"), F.greatest(*ends)["item"].alias("item"))
         .distinct()
     )
+    packed = profiles.packed.toDF("shorter", "features", "weights").hint("merge")
     terms = (
-        distinct_pairs.join(profiles.hinted(), "item")
-        .select("item", "longer", "feature", "weight")
+        distinct_pairs.join(packed, "shorter")
+        .repartition(profiles.tasks, "item")
+        .select("shorter", "item", F.inline(F.arrays_zip("features", "weights")))
         .toDF("shorter", "item", "feature", "other_weight")
     )
+    longer = profiles.weights.repartition(profiles.tasks, "item").hint("shuffle_hash")
     dot_product = F.sum(F.col("weight") * F.col("other_weight"))
     both_ways = stacked(("shorter", "item"), ("item", "shorter")).alias("item", "neighbour")
     return (
-        terms.join(profiles.hinted(), ["feature", "item"])
+        terms.join(longer, ["feature", "item"])
         .groupBy("shorter", "item")
         .agg(F.least(dot_product, F.lit(1.0)).alias("similarity"))
         .select(both_ways, "similarity")
