@@ -3,8 +3,13 @@
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from tests.support import broadcast_limit
+import pytest
+
+from tests.support import broadcast_limit, frame, release_rows, tuples
+from visadocket.jobs.incremental import FilingStore
 from visadocket.operators.cosine_neighbours import nearest_neighbours
+from visadocket.operators.joins import split_by_keys
+from visadocket.schema import ID, STORED_TYPES, TEXT
 
 
 @contextmanager
@@ -31,3 +36,32 @@ def test_the_terms_of_cosines_are_not_shuffled(spark):
     with broadcast_limit(spark, 0), shuffled_rows(spark) as shuffled:
         assert nearest_neighbours(counts, 5).count() == 5 * items
     assert max(shuffled) <= 2 * items * features
+
+
+def cases(numbers):
+    return [{"case_number": str(number)} for number in numbers]
+
+
+@pytest.mark.parametrize("limit", [0, 10_000])
+def test_a_key_filter_loses_no_row_however_crowded_it_is(spark, limit):
+    rows = spark.range(1000).selectExpr("nullif(id % 500, 0) key")
+    keys = rows.where("key IS NULL OR key < 50")
+    with broadcast_limit(spark, limit):
+        doubtful, others = split_by_keys(rows, keys, key_bytes=8000)
+    assert tuples(doubtful.union(others)) == tuples(rows)
+    assert not set(tuples(others)) & set(tuples(keys))
+
+
+def test_a_retraction_shuffles_little_more_than_its_own_cases(spark, tmp_path):
+    stored = frame(spark, STORED_TYPES, [{}, *cases(range(3000))])
+    faulty = [row | {"release_id": 2} for row in [{}, *cases(range(2950, 3050))]]
+    rows = release_rows(spark, [*cases(range(4000, 7000)), *faulty])
+    releases = frame(spark, {"release_id": ID, "source_tag": TEXT}, [])
+    store = FilingStore(spark, str(tmp_path))
+    store.start_from(stored)
+    store.merge(rows, releases)
+    with broadcast_limit(spark, 2000), shuffled_rows(spark) as shuffled:
+        changes = store.retract(2, stored, rows, releases)
+    assert tuples(changes.groupBy("retract_action").count()) == [("removed", 50), ("restored", 51)]
+    assert store.filings().count() == 6001
+    assert max(shuffled) < 600

@@ -73,7 +73,8 @@ class FilingStore:
         affected = Lookup(decided.select(case, F.col("row_id").alias("retracted_row_id")))
         others = tag_sources(type_cells(release_rows.where(~is_retracted)), releases)
         versions = _without_origin(stored_filings).unionByName(others).select("*", case)
-        winners = latest_per_case(affected.join(versions, ["case"]).drop("retracted_row_id"))
+        rivals = affected.join(affected.candidates(versions, ["case"]), ["case"])
+        winners = latest_per_case(rivals.drop("retracted_row_id"))
         changes = materialize(
             winners.withColumn("retract_action", F.lit("restored"))
             .join(affected.table, "case", "right")

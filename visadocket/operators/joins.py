@@ -13,6 +13,8 @@ BROADCAST_LIMIT_SETTING = "spark.visadocket.maxBroadcastBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 2**20
 ROWS_PER_SLICE = 1_000_000
 _HASH_ENTRY_BYTES = 48
+_FILTER_WORD_BYTES = _HASH_ENTRY_BYTES + 16
+_FILTER_BITS_PER_KEY = 4
 
 
 def row_bytes(columns: Sequence[str]) -> Column:
@@ -22,7 +24,35 @@ def row_bytes(columns: Sequence[str]) -> Column:
 
 def may_broadcast(spark: SparkSession, total_bytes: int) -> bool:
     """Whether a table whose :func:`row_bytes` have this sum is small enough to broadcast."""
-    return total_bytes <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    return total_bytes <= _broadcast_limit(spark)
+
+
+def _broadcast_limit(spark: SparkSession) -> int:
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+
+
+def split_by_keys(rows: DataFrame, keys: DataFrame, key_bytes: int) -> tuple[DataFrame, DataFrame]:
+    """The rows that may have one of the ``keys``, and those that surely have none.
+
+    This spares most rows the shuffle of a join with keys that are too many to broadcast. What is
+    broadcast instead is a Bloom filter, as a table of 64-bit words within the usual limit. A
+    crowded filter only puts more rows into the first part.
+
+    Args:
+        rows: They have all columns of ``keys``, with the same types. Null matches null.
+        keys: Only the key columns.
+        key_bytes: The sum of their :func:`row_bytes`, from which the filter's size follows.
+    """
+    room = min(key_bytes // 4, _broadcast_limit(rows.sparkSession))
+    word = F.pmod(F.xxhash64(*keys.columns), max(room // _FILTER_WORD_BYTES, 1))
+    draws = (F.xxhash64(*keys.columns, F.lit(n)) for n in range(_FILTER_BITS_PER_KEY))
+    one = F.lit(1).cast("long")
+    bits = (F.call_function("shiftleft", one, F.pmod(draw, 64).cast("int")) for draw in draws)
+    mask = reduce(lambda left, right: left.bitwiseOR(right), bits)
+    words = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    probed = rows.join(F.broadcast(words), word == F.col("_word"), "left")
+    may_match = F.col("_bits").bitwiseAND(mask).eqNullSafe(mask)
+    return tuple(probed.where(part).drop(*words.columns) for part in (may_match, ~may_match))
 
 
 class Lookup:
@@ -42,6 +72,12 @@ class Lookup:
         """The table for a plain join, marked for broadcast if it fits and against it if not."""
         return self.table.hint("broadcast" if self._fits else "merge")
 
+    def candidates(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """At least the ``rows`` that have a match, so that a selective join shuffles few others."""
+        if self._fits:
+            return rows
+        return split_by_keys(rows, self.table.select(*keys), self.figures["total_bytes"] or 0)[0]
+
     def join(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
         """Inner or left join: a broadcast that leaves ``rows`` in place if it fits, else salted.
 

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visadocket.functions.columns import same_keys
-from visadocket.operators.joins import Lookup, may_broadcast, row_bytes
+from visadocket.operators.joins import Lookup, may_broadcast, row_bytes, split_by_keys
 from visadocket.schema import ID, TEXT, ddl
 from visadocket.session import tuned
 from visadocket.sources.filesystem import FileSystem
@@ -171,13 +171,20 @@ class KeyedTable:
         return rows.where(F.col("merge_action") != "deleted").select(*self._types, *more)
 
     def _resolve(self, folders: Sequence[Folder], wanted: Lookup | None = None) -> DataFrame:
-        """The rows that no later commit replaced. While those are few, nothing is shuffled."""
-        rows = self._scan(folders, wanted)
+        """The rows that no later commit replaced.
+
+        While those are few, nothing is shuffled; after that, only the rows that may be among them.
+        """
         if not (key_bytes := sum(folder.key_bytes for folder in folders[1:])):
-            return rows
+            return self._scan(folders, wanted)
         later = self._scan(folders[1:], wanted).where(F.col("merge_action").isin(_REPLACING))
         if may_broadcast(self._spark, key_bytes):
-            later = F.broadcast(later)
+            return self._not_replaced(self._scan(folders, wanted), F.broadcast(later))
+        earlier, newest = self._scan(folders[:-1], wanted), self._scan(folders[-1:], wanted)
+        doubtful, untouched = split_by_keys(earlier, later.select(*self._keys), key_bytes)
+        return self._not_replaced(doubtful, later).union(untouched).union(newest)
+
+    def _not_replaced(self, rows: DataFrame, later: DataFrame) -> DataFrame:
         is_older = F.col("earlier.commit_no") < F.col("later.commit_no")
         is_replaced = same_keys("earlier", "later", self._keys) & is_older
         return rows.alias("earlier").join(later.alias("later"), is_replaced, "left_anti")
