@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from unittest.mock import patch
 
 import pytest
 
@@ -10,6 +11,7 @@ from visadocket.jobs.incremental import FilingStore
 from visadocket.operators.cosine_neighbours import nearest_neighbours
 from visadocket.operators.joins import split_by_keys
 from visadocket.schema import ID, STORED_TYPES, TEXT
+from visadocket.sources import keyed_table
 
 
 @contextmanager
@@ -42,6 +44,23 @@ def cases(numbers):
     return [{"case_number": str(number)} for number in numbers]
 
 
+def rows_in_files(spark, folder):
+    return spark.read.parquet(str(folder), recursiveFileLookup=True).count()
+
+
+def test_a_large_merge_writes_each_row_once_and_shuffles_few_to_read_them(spark, tmp_path):
+    store = FilingStore(spark, str(tmp_path))
+    releases = frame(spark, {"release_id": ID, "source_tag": TEXT}, [])
+    with patch.object(keyed_table, "ROWS_PER_BUCKET", 100), broadcast_limit(spark, 2000):
+        store.start_from(frame(spark, STORED_TYPES, [{}, *cases(range(1999))]))
+        merged = store.merge(release_rows(spark, [{}, *cases(range(1900, 3899))]), releases)
+        with shuffled_rows(spark) as shuffled:
+            actions = dict(tuples(merged.groupBy("merge_action").count()))
+    assert actions == {"kept": 1900, "updated": 100, "inserted": 1900}
+    assert rows_in_files(spark, tmp_path / "data") == 4000
+    assert sum(shuffled) < 600
+
+
 @pytest.mark.parametrize("limit", [0, 10_000])
 def test_a_key_filter_loses_no_row_however_crowded_it_is(spark, limit):
     rows = spark.range(1000).selectExpr("nullif(id % 500, 0) key")

@@ -5,9 +5,11 @@ then publishes a small JSON manifest naming the folders that make up the table.
 newest manifest. A job that stops half-way thus leaves the earlier table readable, and its restart
 can tell from the manifests which commits are done. One job at a time may write to a table.
 
-The cost of a commit follows its batch, not the table. A large folder is divided into buckets by a
-hash of the first key, and a batch opens only its own buckets. A folder is rewritten only once the
-later ones amount to a quarter of it; until then, small folders are merged with each other.
+The cost of a commit follows its batch, not the table. A batch of a quarter of the table or more can
+afford to read all keys, and is simply written once. When a smaller one comes, each large folder is
+divided, once, into buckets by a hash of the first key, and later batches open only their own.
+Folders are merged when there are too many, and each only once the later ones amount to a quarter
+of it; until then, small folders are merged with each other.
 """
 
 import json
@@ -31,6 +33,10 @@ ACTIONS = ("inserted", "updated", "deleted", "ignored")
 MAX_CHANGE_FOLDERS = 16
 ROWS_PER_BUCKET = 1_000_000
 
+# Whole rows take about twenty times their size in Parquet. A task that sorts them to pick the
+# changes would spill a split of Spark's default size to disk.
+COMMIT_SETTINGS = {"spark.sql.files.maxPartitionBytes": str(16 * 2**20)}
+
 _REWRITE_SHARE = 0.25
 _REPLACING = ["updated", "deleted"]
 
@@ -88,7 +94,7 @@ class KeyedTable:
     def read_near(self, first_keys: DataFrame) -> DataFrame:
         """At least those current rows whose first key is in the only column of ``first_keys``.
 
-        Only their buckets are opened. A table that is too small for buckets is returned whole.
+        Only their buckets are opened. A table without buckets is returned whole.
         """
         folders = self.folders()
         finest = max((folder.buckets for folder in folders), default=1)
@@ -128,13 +134,17 @@ class KeyedTable:
             raise ValueError(f"{self._path} already has commit {number} or a later one")
         written, figures = self._write(changes.withColumn("commit_no", F.lit(number).cast(ID)))
         folders = [*self.folders(), written]
+        earlier_rows = sum(folder.rows for folder in folders[:-1])
+        is_small = not rewrite and 0 < sum(figures.values()) < _REWRITE_SHARE * earlier_rows
         first = 0 if rewrite else self._first_to_rewrite(folders)
         if first < len(folders):
             rows = self._resolve(folders[first:])
             if first == 0:
                 rows = rows.where(F.col("merge_action") != "deleted")
             size = sum(folder.rows for folder in folders[first:])
-            folders[first:] = [self._write(rows, 1 << (size // ROWS_PER_BUCKET).bit_length())[0]]
+            folders[first:] = [self._write(rows, _buckets_for(size) if is_small else 1)[0]]
+        if is_small:
+            folders = [self._divided(folder) for folder in folders]
         manifest = {"folders": folders, "changes": written, "figures": figures | notes}
         self._files.publish_text(self._manifest_path(number), json.dumps(manifest))
 
@@ -152,14 +162,19 @@ class KeyedTable:
         return self.unused_folders()
 
     def _first_to_rewrite(self, folders: Sequence[Folder]) -> int:
-        """From which folder on to merge, if there are too many or the newest needs buckets."""
-        is_large = folders[-1].rows >= ROWS_PER_BUCKET
-        if is_large or len(folders) > self._max_change_folders + 1:
+        """From which folder on to merge, if there are too many."""
+        if len(folders) > self._max_change_folders + 1:
             for index, folder in enumerate(folders[:-1]):
                 later_rows = sum(later.rows for later in folders[index + 1 :])
                 if later_rows >= _REWRITE_SHARE * folder.rows:
                     return index
-        return len(folders) - is_large
+        return len(folders)
+
+    def _divided(self, folder: Folder) -> Folder:
+        """The folder itself, or a copy in buckets if it is large and has none."""
+        if folder.buckets > 1 or folder.rows < ROWS_PER_BUCKET:
+            return folder
+        return self._write(self._scan([folder]), _buckets_for(folder.rows))[0]
 
     def _manifest_path(self, number: int) -> str:
         return f"{self._path}/commits/{number}.json"
@@ -221,7 +236,7 @@ class KeyedTable:
         )
         path = f"{self._path}/data/{name}"
         self._files.make_own_folder(path)
-        with tuned(rows.sparkSession):
+        with tuned(rows.sparkSession, COMMIT_SETTINGS):
             rows.where(action != "ignored").write.parquet(path, "append", layout, "snappy")
         figures = measured.get
         key_bytes = figures.pop("key_bytes") or 0
@@ -230,3 +245,7 @@ class KeyedTable:
     def _no_rows(self, types: Mapping[str, str]) -> DataFrame:
         row = F.lit(None).cast(f"struct<{ddl(types)}>").alias("row")
         return self._spark.range(0).limit(0).select(row).select("row.*")
+
+
+def _buckets_for(rows: int) -> int:
+    return 1 << (rows // ROWS_PER_BUCKET).bit_length()
