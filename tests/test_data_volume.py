@@ -12,6 +12,8 @@ from visadocket.operators.cosine_neighbours import nearest_neighbours
 from visadocket.operators.joins import split_by_keys
 from visadocket.schema import ID, STORED_TYPES, TEXT
 from visadocket.sources import keyed_table
+from visadocket.streaming.cases import LatestFilings
+from visadocket.streaming.replay import replay_release_rows
 
 
 @contextmanager
@@ -84,3 +86,12 @@ def test_a_retraction_shuffles_little_more_than_its_own_cases(spark, tmp_path):
     assert tuples(changes.groupBy("retract_action").count()) == [("removed", 50), ("restored", 51)]
     assert store.filings().count() == 6001
     assert max(shuffled) < 600
+
+
+def test_a_backfill_writes_each_arriving_case_once(spark, tmp_path):
+    rows, job = release_rows(spark, cases(range(1500))), LatestFilings(spark, str(tmp_path))
+    with patch.object(keyed_table, "ROWS_PER_BUCKET", 100):
+        latest = replay_release_rows(rows, job)
+    assert tuples(latest, "case_number", "row_id") == tuples(rows, "case_number", "row_id")
+    assert rows_in_files(spark, tmp_path / "table/data") == 1500
+    assert job.settings().items() >= keyed_table.COMMIT_SETTINGS.items()

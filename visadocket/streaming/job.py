@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from visadocket.session import is_local, tuned
-from visadocket.sources.keyed_table import KeyedTable
+from visadocket.sources.keyed_table import COMMIT_SETTINGS, KeyedTable
 
 # State that never expires must not live on the executors' heap.
 _STATE_SETTINGS = {
@@ -78,6 +78,10 @@ class UpsertJob(StreamJob):
         super().__init__(spark, folder)
         self.table = KeyedTable(spark, f"{folder}/table", self.TYPES, self.KEYS)
 
+    def settings(self) -> dict[str, str]:
+        # A batch's files are cut into splits before its commit begins.
+        return super().settings() | COMMIT_SETTINGS
+
     @abstractmethod
     def transform(self, stream: DataFrame) -> DataFrame:
         """The stream whose batches reach :meth:`apply`."""
