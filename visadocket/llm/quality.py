@@ -8,7 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from visadocket.llm.subword_model import Example, Recipe, SubwordModel
-from visadocket.llm.tasks import PerWorker, id_and_text, readable, slices, text_slices
+from visadocket.llm.tasks import (
+    PerWorker,
+    id_and_text,
+    readable,
+    release_free_memory,
+    send_in_slices,
+    slices,
+    text_slices,
+)
 from visadocket.sources.filesystem import FileSystem
 from visadocket.sources.shared_files import open_file, published_file
 
@@ -63,8 +71,10 @@ def train_quality_model(
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = SubwordModel.fit(list(_examples(batches, sample_features)), 2, recipe)
         weights = {"embeddings": [model.embeddings.tobytes()], "output": [model.output.tobytes()]}
+        release_free_memory()
         yield pa.record_batch(weights)
 
+    send_in_slices(docs.sparkSession)
     fitted = (
         sample.mapInArrow(featurize, "draw long, label int, buckets binary, shares binary")
         .repartition(1)
@@ -139,6 +149,7 @@ def _score(docs: DataFrame, model: SubwordModel) -> Column:
         scores = [shared.get().probabilities(texts[rows])[:, 1] for rows in slices(texts)]
         return pa.array(np.concatenate(scores))
 
+    send_in_slices(docs.sparkSession)
     return quality_score(readable("text"))
 
 

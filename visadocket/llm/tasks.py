@@ -1,5 +1,8 @@
 """What the operators' Python tasks share: bounded slices of texts, and one model per worker."""
 
+import ctypes
+import gc
+import sys
 from collections.abc import Callable, Iterable, Iterator
 from typing import Any
 
@@ -12,6 +15,24 @@ from pyspark.sql import functions as F
 from visadocket.functions.text import or_empty
 
 SLICE_BYTES = 2 * 2**20
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def send_in_slices(spark: SparkSession) -> None:
+    """Have Spark hand Python one slice at a time, unless the session sets a limit of its own.
+
+    A batch is held several times over, outside the executor's heap. The setting stays in place,
+    because Spark reads it only when the caller evaluates an operator's result.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, str(SLICE_BYTES))
+
+
+def release_free_memory() -> None:
+    """Give back the pages that allocators keep in reserve; a worker outlives its tasks."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+        libc.malloc_trim(0)
 
 
 def readable(text: str) -> Column:
@@ -36,7 +57,9 @@ def slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
 
 def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The batches in :func:`slices` by their column ``text``."""
-    return (batch[rows] for batch in batches for rows in slices(batch["text"]))
+    release_free_memory()
+    yield from (batch[rows] for batch in batches for rows in slices(batch["text"]))
+    release_free_memory()
 
 
 def map_texts(
@@ -51,6 +74,7 @@ def map_texts(
         for part in text_slices(batches):
             yield pa.record_batch(convert(part["doc_id"], part["text"]))
 
+    send_in_slices(docs.sparkSession)
     return id_and_text(docs).mapInArrow(run, schema)
 
 
@@ -68,5 +92,8 @@ class PerWorker:
         """This worker's copy."""
         slot = self._shared.value
         if "built" not in slot:
+            # The model of an earlier job must not wait for the collector beside this one.
+            gc.collect()
             slot["built"] = self._build(slot["source"])
+            release_free_memory()
         return slot["built"]

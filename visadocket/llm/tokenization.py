@@ -6,6 +6,7 @@ slice is looked up in a bounded cache, and Arrow puts the words' ids together ag
 
 import json
 import os
+import weakref
 from collections.abc import Callable
 from pathlib import Path
 
@@ -126,7 +127,12 @@ class JsonEncoder:
         is_suitable = self._word_by_word and not has_added_word
         if is_suitable and merges_by_rank(parsed["model"], self._library):
             self._plain = PlainWords(parsed["model"], self._library)
-        self._words = WordCache(self._encode_words, self._may_cut)
+        # Without a reference cycle, the vocabulary and the cache go as soon as the encoder does.
+        this = weakref.proxy(self)
+        self._words = WordCache(
+            lambda words: this._encode_words(words),
+            lambda last, opener: this._may_cut(last, opener),
+        )
 
     def encode(self, texts: pa.Array, end_id: int) -> Ragged:
         """The ids of each text, followed by ``end_id``."""
